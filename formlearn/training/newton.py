@@ -1,0 +1,84 @@
+"""Newton's method for linear softmax models.
+
+Unscaled features can make gradient descent take thousands of passes to reach the optimum. Using
+the curvature takes about ten, and on a large table the passes are what costs.
+"""
+
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+
+from formlearn.training.blocks import Block, TrainingBlocks
+from formlearn.training.descent import Progress, Step
+from formlearn.training.network import Network, weight_coordinates
+
+# Each task returns a matrix of this many weights squared per step length.
+_MAX_WEIGHTS = 500
+# One pass tries all these lengths of the Newton step, so the line search costs no further pass.
+_STEP_LENGTHS = np.array([4.0, 2.0, 1.0, 0.5, 0.125])
+
+
+class NotConvergedError(RuntimeError):
+    """Training used up its passes before the stopping rule was met."""
+
+    def __init__(self, largest_derivative: float, progress: Progress):
+        super().__init__(
+            f"No convergence after {progress.epochs_done} passes: "
+            f"the largest derivative is still {largest_derivative:.3g}"
+        )
+        self.progress = progress
+
+
+def minimize(
+    blocks: TrainingBlocks, network: Network, tolerance: float, max_passes: int
+) -> tuple[Network, Progress]:
+    """Improve a linear model until no derivative of its loss exceeds `tolerance`.
+
+    The history has one line per pass: the step length chosen and the loss reached.
+    """
+    size = len(network.weights)
+    if len(network.sizes) > 2 or size > _MAX_WEIGHTS:
+        raise ValueError(f"Newton's method takes linear models of up to {_MAX_WEIGHTS} weights")
+    ridge = np.diag(network.regularization * (weight_coordinates(network.sizes)["i"] > 0))
+    progress, direction, lengths = Progress(), np.zeros(size), np.zeros(1)
+    loss = steepest = np.inf
+
+    while steepest > tolerance:
+        if progress.epochs_done == max_passes:
+            raise NotConvergedError(steepest, progress)
+        trials = [replace(network, weights=network.weights + step * direction) for step in lengths]
+        total = blocks.sum_blocks(partial(_second_order_sums, trials))
+        means = total[1:].reshape(len(trials), -1) / total[0]
+        objectives = means[:, : 1 + size] + [trial.penalty() for trial in trials]
+        slopes = np.abs(objectives[:, 1:]).max(axis=1)
+        best = np.lexsort((objectives[:, 0], slopes > tolerance))[0]
+
+        if objectives[best, 0] < loss or slopes[best] <= tolerance:
+            network, loss, steepest = trials[best], objectives[best, 0], slopes[best]
+            hessian = means[best, 1 + size :].reshape(size, size) + ridge
+            # Shifting all biases alike changes nothing, so the matrix is singular.
+            direction = -np.linalg.lstsq(hessian, objectives[best, 1:])[0]
+            taken, lengths = lengths[best], _STEP_LENGTHS
+        else:
+            taken, lengths = 0.0, lengths / 64
+        line = Step(progress.epochs_done, 0, float(total[0]), float(taken), float(loss))
+        progress.history.append(line)
+        progress.epochs_done += 1
+    return network, progress
+
+
+def _second_order_sums(networks: list[Network], block: Block) -> np.ndarray:
+    """The block's size, then each network's summed loss, gradient and Hessian."""
+    inputs = np.column_stack([np.ones(len(block.features)), block.features])
+    mass = block.targets.sum(axis=1)
+    n_inputs, n_classes = inputs.shape[1], block.targets.shape[1]
+    sums = [[block.weights.sum()]]
+    for network in networks:
+        shares = np.exp(network.forward(block.features)[0])
+        hessian = np.empty((n_inputs, n_classes, n_inputs, n_classes))
+        for one, other in zip(*np.triu_indices(n_classes)):
+            curvature = mass * shares[:, one] * ((one == other) - shares[:, other])
+            hessian[:, one, :, other] = hessian[:, other, :, one] = (inputs.T * curvature) @ inputs
+        sums += [network.loss_sums(block.features, block.targets), hessian.ravel()]
+    return np.concatenate(sums)
