@@ -137,10 +137,10 @@ def _home_cell(cells: dict[str, Cells]) -> Column:
     """The cell that a row's vector falls into."""
 
     def locate(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        matrix, homes = to_matrix(vectors), np.zeros(len(vectors), np.int32)
+        homes = np.zeros(len(vectors), np.int32)
         for group, rows in rows_by_value(groups).items():
             if group in cells:
-                homes[rows] = cells[group].locate(matrix[rows])
+                homes[rows] = cells[group].locate(to_matrix(vectors.take(rows)))
         return pa.array(homes)
 
     return F.arrow_udf(locate, "int")("_group", "_vector")
@@ -150,17 +150,17 @@ def _other_cells(cells: dict[str, Cells]) -> Column:
     """The cells besides its own that could hold something nearer than a query's limit."""
 
     def reach(groups: pa.Array, vectors: pa.Array, limits: pa.Array) -> pa.Array:
-        matrix, limits = to_matrix(vectors), limits.to_numpy()
         visitors, visited = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         for group, rows in rows_by_value(groups).items():
             if group not in cells:
                 continue
-            homes = cells[group].locate(matrix[rows])
-            for cell, askers, _ in cells[group].within(matrix[rows], limits[rows]):
+            queries = to_matrix(vectors.take(rows))
+            homes = cells[group].locate(queries)
+            for cell, askers, _ in cells[group].within(queries, limits.to_numpy()[rows]):
                 visitors.append(rows[askers[homes[askers] != cell]])
                 visited.append(np.full(len(visitors[-1]), cell, np.int32))
         visitors, visited = np.concatenate(visitors), np.concatenate(visited)
-        return to_lists(visited[np.argsort(visitors)], np.bincount(visitors, minlength=len(matrix)))
+        return to_lists(visited[np.argsort(visitors)], np.bincount(visitors, minlength=len(vectors)))
 
     limit = F.expr("_limit / pow(1 + _slack, 2)")
     return F.arrow_udf(reach, "array<int>")("_group", "_vector", limit)

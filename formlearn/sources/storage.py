@@ -69,9 +69,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Mapping | list[Mapping], schema: str) -> DataFrame:
     """Turn model-sized results, given by column or by row, into a single-partition DataFrame."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    columns = StructType.fromDDL(schema)
     build = pa.Table.from_pydict if isinstance(rows, Mapping) else pa.Table.from_pylist
-    return spark.createDataFrame(build(rows, schema=arrow_schema)).coalesce(1)
+    return spark.createDataFrame(build(rows, to_arrow_schema(columns)), columns).coalesce(1)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
