@@ -13,6 +13,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
-def answer_text(*answers: Column | str) -> Column:
+def answer_text(*answers: str) -> Column:
     """Free-text answers as one text. Missing ones are left out and no word spans two answers."""
     return F.concat_ws(" ", *(null_if_missing(answer) for answer in answers))

@@ -1,36 +1,31 @@
 """Expressions over numeric arrays: shape checks, one-hot rows and decoding of class scores."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formlearn.functions.answers import quoted
 
-def is_finite_vector(vector: Column | str, size: int | None = None) -> Column:
+
+def is_finite_vector(vector: str, size: int) -> Column:
     """True if the array exists, has `size` values and holds no null, NaN or infinity.
 
     Written without lambdas, which would take the filter out of whole-stage code generation.
     """
+    name = quoted(vector)
     # Searching for NaN gives null rather than false when the array holds a null.
-    finite = (
-        ~F.array_contains(vector, math.nan)
-        & (F.array_min(vector) > -math.inf)
-        & (F.array_max(vector) < math.inf)
+    return F.expr(
+        f"""coalesce(size({name}) = {size} AND NOT array_contains({name}, double('NaN'))
+                     AND array_min({name}) > double('-inf') AND array_max({name}) < double('inf'),
+                     false)"""
     )
-    if size is not None:
-        finite = (F.size(vector) == size) & finite
-    return F.coalesce(finite, F.lit(False))
-
-
-def first_maximum(scores: Column | str) -> Column:
-    """The position, from 0, at which the largest score first occurs."""
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
 def top_class(scores: Column | str, classes: Sequence) -> Column:
     """The class with the largest score; the earlier class wins a tie."""
-    return F.get(F.lit(list(classes)), first_maximum(scores))
+    first_maximum = F.array_position(scores, F.array_max(scores)).cast("int")
+    return F.element_at(F.lit(list(classes)), first_maximum)
 
 
 def one_hot(index: Column, size: int) -> Column:

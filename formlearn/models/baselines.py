@@ -42,7 +42,9 @@ class MajorityClassifier(Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> "ConstantModel":
         s = self.settings
-        return ConstantModel(label=commonest_label(dataset, s.label_col), prediction_col=s.prediction_col)
+        return ConstantModel(
+            label=commonest_label(dataset, s.label_col), prediction_col=s.prediction_col
+        )
 
 
 class ConstantModel(Stage, Model):
@@ -62,12 +64,16 @@ class FunctionPredictor(Transformer):
     Returning more, fewer or null labels fails the job instead of misaligning predictions.
     """
 
-    def __init__(self, predict: Callable[[pd.DataFrame], Sequence[str]], input_cols: Sequence[str] = ()):
+    def __init__(
+        self, predict: Callable[[pd.DataFrame], Sequence[str]], input_cols: Sequence[str] = ()
+    ):
         super().__init__()
         self._predict, self._input_cols = predict, input_cols
 
     @classmethod
-    def per_row(cls, predict: Callable[[dict], str], input_cols: Sequence[str] = ()) -> "FunctionPredictor":
+    def per_row(
+        cls, predict: Callable[[dict], str], input_cols: Sequence[str] = ()
+    ) -> "FunctionPredictor":
         """Wrap a function that labels a single row, given as a dict. Slower than whole batches."""
         return cls(lambda rows: list(map(predict, rows.to_dict("records"))), input_cols)
 

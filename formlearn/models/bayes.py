@@ -1,5 +1,6 @@
 """A naive Bayes classifier whose vocabulary is a table, so that no term has to be dropped."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -68,23 +69,26 @@ class NaiveBayesModel(_BayesStage, Model):
         super().__init__(**settings)
         self.vocabulary = vocabulary
 
-    def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        return {"vocabulary": self.vocabulary}
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def predict(self, dataset: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Just each id, its `keep` columns and its prediction; cheaper than `transform` by a join."""
         s = self.settings
-        occurrences = _term_occurrences(dataset, s.terms_col, s.id_col)
+        occurrences = _term_occurrences(dataset, s.terms_col, s.id_col, *keep)
         vocabulary = SizedTable.of_stored(self.vocabulary.drop("n"))
         sums = F.array(*(F.expr(f"sum(evidence[{place}])") for place in range(len(s.classes))))
-        predictions = (
+        return (
             lookup_join(occurrences, vocabulary, ["question", "term"], "inner")
-            .groupBy(s.id_col)
+            .groupBy(s.id_col, *keep)
             .agg(top_class(sums, s.classes).alias(s.prediction_col))
         )
-        return lookup_join(dataset, predictions, [s.id_col])
+
+    def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        return {"vocabulary": self.vocabulary}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return lookup_join(dataset, self.predict(dataset), [self.settings.id_col])
 
 
-def _term_occurrences(dataset: DataFrame, terms_col: str, keep: str) -> DataFrame:
+def _term_occurrences(dataset: DataFrame, terms_col: str, *keep: str) -> DataFrame:
     terms = F.map_concat(terms_col, F.create_map(F.lit(PRIOR_QUESTION), F.lit([""])))
-    lists = dataset.select(keep, F.explode(terms).alias("question", "listed"))
-    return lists.select(keep, "question", F.explode("listed").alias("term"))
+    lists = dataset.select(*keep, F.explode(terms).alias("question", "listed"))
+    return lists.select(*keep, "question", F.explode("listed").alias("term"))

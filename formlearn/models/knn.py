@@ -77,6 +77,8 @@ class KnnModel(_KnnStage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
+        if self._spec() != self.search.spec:
+            raise ValueError("k and the input columns are fixed by fitting; fit a new model")
         labels = F.col("neighbours")[s.label_col]
         winner = majority_label(labels)
         answers = [winner.alias(s.prediction_col)]

@@ -42,7 +42,9 @@ class NetworkModel(NetworkStage, Model):
 
     n_features = Setting("the length of the input vectors")
 
-    def __init__(self, weights: np.ndarray | pa.Table, progress: Progress | None = None, **settings: Any):
+    def __init__(
+        self, weights: np.ndarray | pa.Table, progress: Progress | None = None, **settings: Any
+    ):
         """Take the weights as a flat vector, or as a table that is checked against the settings."""
         super().__init__(**settings)
         self.progress = progress or Progress()
@@ -74,7 +76,11 @@ class NetworkModel(NetworkStage, Model):
         """The `learning_rate` of each `epoch` and its `loss`, the mean over its batches' rows."""
         epochs = [list(steps) for _, steps in groupby(self.progress.history, lambda s: s.epoch)]
         return [
-            {"epoch": steps[0].epoch, "learning_rate": steps[0].learning_rate, "loss": _mean_loss(steps)}
+            {
+                "epoch": steps[0].epoch,
+                "learning_rate": steps[0].learning_rate,
+                "loss": _mean_loss(steps),
+            }
             for steps in epochs
         ]
 
@@ -84,7 +90,9 @@ class NetworkModel(NetworkStage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
-        scored = dataset.withColumn(s.probability_col, class_probabilities(s.features_col, self.network))
+        scored = dataset.withColumn(
+            s.probability_col, class_probabilities(s.features_col, self.network)
+        )
         return scored.withColumn(s.prediction_col, top_class(s.probability_col, s.classes))
 
     def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:
@@ -104,13 +112,17 @@ def weight_vectors(table: pa.Table, sizes: tuple[int, ...]) -> dict[str, np.ndar
 
     The table must have exactly one finite value for each weight that the layer sizes call for.
     """
-    table, expected = table.sort_by([(name, "ascending") for name in COORDINATES]), weight_coordinates(sizes)
+    table, expected = table.sort_by(
+        [(name, "ascending") for name in COORDINATES]
+    ), weight_coordinates(sizes)
     if not all(np.array_equal(table[name].to_numpy(), expected[name]) for name in COORDINATES):
         raise ValueError(
             f"The {len(table)} stored rows don't match the {len(expected['i'])} weights "
             f"of a network with layers of sizes {sizes}"
         )
-    values = {name: np.array(table[name], float) for name in table.drop_columns(COORDINATES).column_names}
+    values = {
+        name: np.array(table[name], float) for name in table.drop_columns(COORDINATES).column_names
+    }
     if not all(np.isfinite(vector).all() for vector in values.values()):
         raise ValueError(f"The stored {' and '.join(values)} values are not all finite")
     return values

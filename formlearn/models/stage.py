@@ -89,7 +89,9 @@ class _StageReader(MLReader):
         spark = self.sparkSession
         metadata = read_json(spark, f"{path}/{_METADATA}")
         if metadata["class"] != _class_name(self._stage_class):
-            raise TypeError(f"{path} holds a {metadata['class']}, not a {self._stage_class.__name__}")
+            raise TypeError(
+                f"{path} holds a {metadata['class']}, not a {self._stage_class.__name__}"
+            )
         tables = {
             name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}")
             for name, schema in metadata["schemas"].items()

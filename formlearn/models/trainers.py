@@ -40,8 +40,14 @@ class _NetworkEstimator(NetworkStage, Estimator):
         settings = _network_settings(self)
         settings["classes"] = list(settings["classes"] or range(blocks.n_classes))
         s = self.settings
-        sizes = (blocks.n_features, *[s.hidden_size] * s.num_hidden_layers, len(settings["classes"]))
-        return NetworkModel(initial_weights(sizes, s.seed), n_features=blocks.n_features, **settings)
+        sizes = (
+            blocks.n_features,
+            *[s.hidden_size] * s.num_hidden_layers,
+            len(settings["classes"]),
+        )
+        return NetworkModel(
+            initial_weights(sizes, s.seed), n_features=blocks.n_features, **settings
+        )
 
 
 class NetworkClassifier(_NetworkEstimator):
@@ -70,9 +76,13 @@ class NetworkClassifier(_NetworkEstimator):
         estimator._start = model
         return estimator
 
-    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, NetworkModel]]:
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict]
+    ) -> Iterator[tuple[int, NetworkModel]]:
         """Train one model per parameter map, in shared passes over the rows."""
-        return iter(list(enumerate(fit_together([self.copy(params) for params in paramMaps], dataset))))
+        return iter(
+            list(enumerate(fit_together([self.copy(params) for params in paramMaps], dataset)))
+        )
 
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         return fit_together([self], dataset)[0]
@@ -81,6 +91,8 @@ class NetworkClassifier(_NetworkEstimator):
         s = self.settings
         if s.batching not in ("consecutive", "sharded"):
             raise ValueError(f"Unknown batching {s.batching!r}; use 'consecutive' or 'sharded'")
+        if s.batch_size is not None and s.batch_size < 1:
+            raise ValueError(f"A batch needs at least one row, not {s.batch_size}")
         return s.batching == "sharded" and s.batch_size is not None
 
     def _layout(self) -> tuple:
@@ -94,7 +106,9 @@ class NetworkClassifier(_NetworkEstimator):
         if self._is_sharded():
             return TrainingBlocks.shards(self._examples(dataset, s.id_col), s.id_col, s.seed)
         if s.batch_size is not None:
-            return TrainingBlocks.consecutive(self._examples(dataset, s.id_col), s.id_col, s.batch_size)
+            return TrainingBlocks.consecutive(
+                self._examples(dataset, s.id_col), s.id_col, s.batch_size
+            )
         return TrainingBlocks.whole(self._examples(dataset))
 
 
@@ -134,7 +148,9 @@ class _Training:
 
     def __init__(self, estimator: NetworkClassifier, blocks: TrainingBlocks, dataset: DataFrame):
         s = estimator.settings
-        self._epochs = BatchFolder(dataset.sparkSession, s.progress_folder) if s.progress_folder else None
+        self._epochs = BatchFolder(
+            dataset.sparkSession, s.progress_folder
+        ) if s.progress_folder else None
         if self._epochs and (saved := self._epochs.committed()):
             start = NetworkModel.load(self._epochs.path(saved[-1]))
         else:
@@ -158,7 +174,9 @@ class _Training:
 
 
 def _network_settings(stage: NetworkStage) -> dict[str, Any]:
-    return {name: value for name, value in vars(stage.settings).items() if hasattr(NetworkStage, name)}
+    return {
+        name: value for name, value in vars(stage.settings).items() if hasattr(NetworkStage, name)
+    }
 
 
 def _checked(model: NetworkModel, blocks: TrainingBlocks) -> NetworkModel:

@@ -9,6 +9,10 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formlearn.operators.evaluation import accuracy
+from formlearn.operators.neighbours.search import SearchSpec
+from formlearn.operators.neighbours.voting import knn_outcomes, majority_label
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -73,3 +77,18 @@ def grid_search(
     hits = (f"count_if(_hit_{index})" for index in range(len(models)))
     n, *n_correct = scored.selectExpr("count(*)", *hits).first()
     return SearchResult(list(map(Trial, combinations, [n] * len(models), n_correct, models)))
+
+
+def search_k(choices: Sequence[int], train: DataFrame, validation: DataFrame) -> SearchResult:
+    """Score the nearest-neighbour vote for each k, in ascending order, from a single search.
+
+    The search is for the largest k, and the smaller ones vote among its first few neighbours.
+    """
+    choices = sorted(set(choices))
+    outcomes = (
+        knn_outcomes(validation, train, SearchSpec(choices[-1]))
+        .withColumn("k", F.explode(F.lit(choices)))
+        .withColumn("prediction", majority_label(F.slice("neighbours.label", 1, F.col("k"))))
+    )
+    scores = sorted(accuracy(outcomes, ["k"], weight="n").collect())
+    return SearchResult([Trial({"k": row.k}, row.n, row.n_correct) for row in scores])

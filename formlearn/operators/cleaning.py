@@ -1,13 +1,14 @@
 """Checks on response tables: needed columns, complete rows and what incompleteness costs."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from formlearn.functions.answers import is_missing
-from formlearn.operators.joins import quoted
+from formlearn.functions.answers import is_missing, quoted
 
 
 def require_columns(df: DataFrame, needed: Iterable[str]) -> None:
@@ -19,10 +20,7 @@ def require_columns(df: DataFrame, needed: Iterable[str]) -> None:
 
 def complete_rows(df: DataFrame) -> DataFrame:
     """Keep the rows in which no cell is missing, whether or not a model uses the column."""
-    complete = F.lit(True)
-    for field in df.schema:
-        complete &= ~_is_missing_cell(field)
-    return df.where(complete)
+    return df.where(~reduce(or_, map(_is_missing_cell, df.schema)))
 
 
 def missing_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,7 +46,7 @@ def missing_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _is_missing_cell(field: StructField) -> Column:
     name = quoted(field.name)
     if isinstance(field.dataType, StringType):
-        return is_missing(name)
+        return is_missing(field.name)
     if isinstance(field.dataType, (FloatType, DoubleType)):
         return F.isnull(name) | F.isnan(name)
     return F.isnull(name)

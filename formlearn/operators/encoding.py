@@ -44,11 +44,16 @@ def assemble(
     readable = F.lit(True)
     for value in values:
         readable &= value.isNotNull()
-    values += [holds(answer, option).cast("int") for answer in options for option in options[answer]]
+    values += [
+        holds(answer, option).cast("int") for answer in options for option in options[answer]
+    ]
     features = F.when(readable, F.array(*values).cast("array<double>"))
     return rated.withColumn(features_col, features).drop(*ratings.values())
 
 
 def feature_names(rating_cols: Sequence[str], options: Mapping[str, Sequence[str]]) -> list[str]:
     """The names of the values in an assembled vector; a flag is called `<column>:<option>`."""
-    return [*rating_cols, *(f"{answer}:{option}" for answer in options for option in options[answer])]
+    return [
+        *rating_cols,
+        *(f"{answer}:{option}" for answer in options for option in options[answer]),
+    ]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from formlearn.functions.answers import quoted
 from formlearn.session import BROADCAST_BYTES, ROWS_PER_KEY
 from formlearn.sources.storage import checkpoint
 
@@ -66,11 +67,6 @@ def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame
     return stored.where(F.col(key).between(low, high))
 
 
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, even if it holds dots or spaces."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     rows_per_key = ROWS_PER_KEY.of(rows.sparkSession)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))

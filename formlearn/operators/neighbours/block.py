@@ -11,11 +11,9 @@ from formlearn.operators.neighbours.cells import Cells
 
 QUERY_COLUMNS = ["_group", "_vector", "_owner", "_limit", "_slack"]
 
-_CELL_ROWS = 384
+_CELL_ROWS = 512
 _MATRIX_ENTRIES = 2**17
-_PENDING_CANDIDATES = 2**16
-# Bounds the error of a squared distance computed from dot products, relative to squared lengths.
-_DOT_PRODUCT_ERROR = 1e-12
+_PENDING_CANDIDATES = 2**13
 _NOBODY = np.iinfo(np.int64).max
 
 
@@ -86,8 +84,8 @@ class _Shortlist:
         self, block: ExampleBlock, queries: np.ndarray, limits: np.ndarray, owners: np.ndarray, k: int
     ):
         self.block, self.queries, self.owners, self.k = block, queries, owners, k
-        self.lengths = np.square(queries).sum(axis=1)
-        self.extended = np.column_stack([-2 * queries, np.ones(len(queries))])
+        self.has_owners = owners.max() >= 0
+        self.sieve = _Sieve(queries, block.vectors)
         self.distances = np.repeat(limits[:, None], k, axis=1)
         self.rows = np.full((len(queries), k), _NOBODY)
         self.candidates, self.n_candidates = [], 0
@@ -98,25 +96,21 @@ class _Shortlist:
         return self.distances[:, -1]
 
     def scan(self, askers: np.ndarray, members: np.ndarray) -> None:
-        """Note a cell's examples as candidates, bar those a matrix product shows to be too far."""
-        if not len(askers):
-            return
-        vectors = self.block.vectors[members]
-        lengths = np.square(vectors).sum(axis=1)
-        extended = np.column_stack([vectors, lengths]).T
-        step = max(1, _MATRIX_ENTRIES // len(members))
+        """Note a cell's examples as candidates, bar those that the sieve shows to be too far."""
+        step, n_groups = max(1, _MATRIX_ENTRIES // len(members)), 4 * self.k
         for start in range(0, len(askers), step):
             asking = askers[start : start + step]
-            estimates = self.extended[asking] @ extended
-            if self.owners[asking].max() >= 0:
-                estimates[self.owners[asking, None] == self.block.owners[members]] = np.inf
-            margin = _DOT_PRODUCT_ERROR * (self.lengths[asking] + lengths.max())
-            reach = self.distances[asking, -1] - self.lengths[asking] + margin
-            too_far = estimates > reach[:, None]
-            if too_far.size - np.count_nonzero(too_far) > 4 * self.k * len(asking):
-                kth = np.partition(estimates, self.k - 1, axis=1)[:, self.k - 1]
-                too_far |= estimates > (kth + margin)[:, None]
-            asker, member = np.divmod(np.flatnonzero(~too_far), len(members))
+            floors = self.sieve.floors(members, asking)
+            if self.has_owners:
+                floors[self.block.owners[members, None] == self.owners[asking]] = np.inf
+            limits = self.distances[asking, -1]
+            if len(members) >= n_groups and np.isinf(limits).any():
+                # The k-th best of a few groups' winners is no better than the k-th best of all.
+                groups = floors[len(members) % n_groups :].reshape(-1, n_groups, len(asking))
+                kth = np.partition(groups.min(axis=0), self.k - 1, axis=0)[self.k - 1]
+                limits = np.fmin(limits, self.sieve.ceilings(kth, asking))
+            too_far = floors > self.sieve.widened(limits)
+            member, asker = np.divmod(np.flatnonzero(~too_far), len(asking))
             self.candidates.append((asking[asker], members[member]))
             self.n_candidates += len(asker)
             if self.n_candidates > _PENDING_CANDIDATES:
@@ -131,14 +125,47 @@ class _Shortlist:
             return
         queries, rows = (np.concatenate(side) for side in zip(*self.candidates))
         self.candidates, self.n_candidates = [], 0
-        foreign = self.owners[queries] != self.block.owners[rows]
-        queries, rows = queries[foreign], rows[foreign]
-        squares = np.square(self.queries[queries] - self.block.vectors[rows])
+        offsets = self.queries.take(queries, axis=0) - self.block.vectors.take(rows, axis=0)
+        distances = np.square(offsets, out=offsets).cumsum(axis=1, out=offsets)[:, -1]
+        limits, last_rows = self.distances[queries, -1], self.rows[queries, -1]
+        better = (distances < limits) | (distances == limits) & (rows < last_rows)
+        better &= self.owners[queries] != self.block.owners[rows]
+        queries, rows, distances = queries[better], rows[better], distances[better]
 
         touched = np.flatnonzero(np.bincount(queries))
         queries = np.concatenate([queries, np.repeat(touched, self.k)])
         rows = np.concatenate([rows, self.rows[touched].ravel()])
-        distances = np.concatenate([squares.cumsum(axis=1)[:, -1], self.distances[touched].ravel()])
+        distances = np.concatenate([distances, self.distances[touched].ravel()])
         order = np.lexsort((rows, distances, queries))
         kept = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self.k)]
         self.rows[touched], self.distances[touched] = rows[kept], distances[kept]
+
+
+class _Sieve:
+    """Cheap lower bounds on squared distances, from single-precision matrix products."""
+
+    def __init__(self, queries: np.ndarray, examples: np.ndarray):
+        origin = np.median(examples[:: max(1, len(examples) // 64)], axis=0)
+        queries, examples = queries - origin, examples - origin
+        self._lengths, lengths = (np.einsum("ij,ij->i", side, side) for side in (queries, examples))
+        self._type = np.float32 if max(self._lengths.max(), lengths.max()) < 1e36 else np.float64
+        # Bounds the error of a product, relative to the squared lengths of its two vectors.
+        self._error = 4 * (queries.shape[1] + 4) * float(np.finfo(self._type).eps)
+        kept = 1 - self._error
+        left = [-2 * queries, np.ones((len(queries), 1)), kept * self._lengths[:, None]]
+        right = [examples, kept * lengths[:, None], np.ones((len(examples), 1))]
+        self._queries, self._examples = (
+            np.hstack(side, dtype=self._type) for side in (left, right)
+        )
+
+    def floors(self, examples: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """A matrix of examples by queries that does not exceed their true distances."""
+        return self._examples.take(examples, axis=0) @ self._queries.take(queries, axis=0).T
+
+    def ceilings(self, floors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The largest true distance that each query's floor can stand for."""
+        return (floors + 6 * self._error * self._lengths[queries]) / (1 - 4 * self._error)
+
+    def widened(self, limits: np.ndarray) -> np.ndarray:
+        """Limits in the precision of the floors, with room for values too small to represent."""
+        return (limits * (1 + self._error) + 1e-30).astype(self._type)

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _SAMPLES_PER_CUT = 128
+# Keeps floating-point error from hiding an example that lies exactly at a query's limit.
+_LEEWAY = 1e-9
 
 
 class Cells:
@@ -49,23 +51,36 @@ class Cells:
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield each cell with the queries whose limit reaches its box, and how far it is.
 
-        Limits and distances are squared. Distances are shaved a little, so that floating-point
-        error never hides an example that lies exactly at the limit.
+        Limits and distances are squared. On the way down, a query's distance grows only by what
+        each cut adds along its axis; the whole box is measured for the cells that it reaches.
         """
-        pending = [(0, np.arange(len(queries)))]
+        by_axis = np.ascontiguousarray(queries.T)
+        pending = [(0, np.arange(len(queries)), np.zeros(len(queries)))]
         while pending:
-            part, askers = pending.pop()
-            gaps = queries[askers]
-            gaps -= np.minimum(np.maximum(gaps, self.low[part]), self.high[part])
-            distances = np.einsum("ij,ij->i", gaps, gaps) * (1 - 1e-12)
-            reached = distances <= limits[askers]
-            if not reached.any():
-                continue
-            askers, half = askers[reached], self.first_half[part]
-            if half:
-                pending += [(half, askers), (half + 1, askers)]
+            part, askers, distances = pending.pop()
+            if first := self.first_half[part]:
+                axis, parts = self.axis[part], [part, first, first + 1]
+                gaps = _squared_gaps(
+                    by_axis[axis].take(askers), self.low[parts, axis], self.high[parts, axis]
+                )
+                allowed = limits.take(askers) * (1 + 2 * _LEEWAY)
+                for half, distance in enumerate(gaps[1:] - gaps[0] + distances, start=first):
+                    if len(near := np.flatnonzero(~(distance > allowed))):
+                        pending.append((half, askers.take(near), distance.take(near)))
             else:
-                yield part, askers, distances[reached]
+                gaps = _squared_gaps(by_axis.take(askers, axis=1), self.low[part], self.high[part])
+                distances = gaps.sum(axis=0) * (1 - _LEEWAY)
+                near = distances <= limits.take(askers)
+                yield part, askers[near], distances[near]
+
+
+def _squared_gaps(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How far values lie outside each range, squared."""
+    gaps = np.maximum(values, low[:, None])
+    np.minimum(gaps, high[:, None], out=gaps)
+    gaps -= values
+    gaps *= gaps
+    return gaps
 
 
 def _best_cut(sample: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:

@@ -19,13 +19,14 @@ from formlearn.arrays import rows_by_value, to_lists, to_matrix
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.operators.neighbours.block import QUERY_COLUMNS, ExampleBlock
 from formlearn.operators.neighbours.cells import Cells
-from formlearn.session import ROWS_PER_CELL
+from formlearn.session import ROWS_PER_CELL, parallelism
 from formlearn.sources.storage import checkpoint
 
 # Cells are drawn from a sample of at most this size, which also bounds what tasks are sent.
 _SAMPLE_BYTES = 64 * 2**20
 _SAMPLES_PER_CELL = 512
 _MIN_SAMPLES_PER_CELL = 8
+_TASKS_PER_CORE = 8
 
 _CELL = ["_group", "_cell"]
 _TILE = [*_CELL, "_block", "_chunk"]
@@ -37,10 +38,10 @@ class PartitionedExamples:
     def __init__(self, examples: SizedTable, k: int, tie_break: Sequence[str], result: StructField):
         self._k, self._tie_break, self._result = k, tie_break, result
         cell_rows = ROWS_PER_CELL.of(examples.rows.sparkSession)
-        self._tile_rows = 2 * cell_rows
+        self._chunk_rows = cell_rows
         self._cells = _draw_cells(examples, cell_rows)
         self._examples = checkpoint(examples.rows.withColumn("_cell", _home_cell(self._cells)))
-        self._blocks = checkpoint(self._tiles_needed(self._examples, "_blocks"))
+        self._blocks = checkpoint(_pieces(self._examples, 2 * cell_rows, "_blocks"))
         _measure_boxes(self._examples, self._cells)
 
     def attach(self, queries: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ class PartitionedExamples:
         chunks. A tile reports at most k examples per visitor, and only those within its limit.
         """
         k, tie_break = self._k, self._tie_break
-        layout = SizedTable.compute(self._tiles_needed(visits, "_chunks").join(self._blocks, _CELL))
+        layout = _pieces(visits, self._chunk_rows, "_chunks").join(self._blocks, _CELL)
+        layout = SizedTable.compute(layout)
         visits = lookup_join(visits, layout, _CELL, "inner").selectExpr(
             *visits.columns,
             "explode(sequence(0L, _blocks - 1)) AS _block",
@@ -97,10 +99,17 @@ class PartitionedExamples:
             return found.filter(pc.greater(pc.list_value_length(neighbours), 0))
 
         schema = StructType([StructField("_point", LongType()), self._result])
-        return visits.groupBy(*_TILE).cogroup(examples.groupBy(*_TILE)).applyInArrow(search, schema)
+        # Tiles are heavy for their size, so few of them should hash to the same task.
+        n_tasks = max(1, min(4 * layout.n_rows, _TASKS_PER_CORE * parallelism(visits.sparkSession)))
+        chunks, blocks = (
+            side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (visits, examples)
+        )
+        return chunks.cogroup(blocks).applyInArrow(search, schema)
+
 
-    def _tiles_needed(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / self._tile_rows).alias(name))
+def _pieces(rows: DataFrame, piece_rows: int, name: str) -> DataFrame:
+    """The number of pieces that each cell's rows must be cut into."""
+    return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / piece_rows).alias(name))
 
 
 def _draw_cells(examples: SizedTable, cell_rows: int) -> dict[str, Cells]:
@@ -128,7 +137,11 @@ def _measure_boxes(examples: DataFrame, cells: dict[str, Cells]) -> None:
     for group, rows in rows_by_value(boxes["_group"].combine_chunks()).items():
         n_axes = cells[group].low.shape[1]
         ids, low, high = (
-            boxes[name].take(rows).to_numpy().reshape(-1, n_axes) for name in ("_cell", "low", "high")
+            boxes[name].take(rows).to_numpy().reshape(-1, n_axes) for name in (
+                "_cell",
+                "low",
+                "high",
+            )
         )
         cells[group].set_boxes(ids[:, 0], low, high)
 
@@ -160,7 +173,9 @@ def _other_cells(cells: dict[str, Cells]) -> Column:
                 visitors.append(rows[askers[homes[askers] != cell]])
                 visited.append(np.full(len(visitors[-1]), cell, np.int32))
         visitors, visited = np.concatenate(visitors), np.concatenate(visited)
-        return to_lists(visited[np.argsort(visitors)], np.bincount(visitors, minlength=len(vectors)))
+        return to_lists(
+            visited[np.argsort(visitors)], np.bincount(visitors, minlength=len(vectors))
+        )
 
     limit = F.expr("_limit / pow(1 + _slack, 2)")
     return F.arrow_udf(reach, "array<int>")("_group", "_vector", limit)

@@ -15,7 +15,7 @@ from formlearn.arrays import rows_by_value, to_lists
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.operators.neighbours.block import QUERY_COLUMNS, ExampleBlock
 from formlearn.operators.neighbours.partitioned import PartitionedExamples
-from formlearn.session import parallelism
+from formlearn.session import ROWS_PER_CELL, parallelism
 from formlearn.sources.storage import checkpoint
 
 _QUERIES_PER_BATCH = 100_000
@@ -105,12 +105,13 @@ class NeighbourSearch:
         """Add expressions over `neighbours` to every row, searching each distinct vector once.
 
         They are null where a row's vector, group or owner is null. With `recall` below 1, only
-        about that share of the neighbours are the true ones.
+        about that share of the neighbours need be the true ones. Examples that fit one cell are
+        searched exactly even so, as that costs less than finding out what can be skipped.
         """
         point = self.spec.point
         points = rows.groupBy(*point).agg(F.count(self.spec.features).alias("_n")).where("_n > 0")
         slack = F.lit(0.0)
-        if recall < 1:
+        if recall < 1 and self.examples.n_rows > ROWS_PER_CELL.of(rows.sparkSession):
             points = checkpoint(points)
             # A miss on a vector that many rows share would count many times, so it gets no slack.
             slack = F.when(F.col("_n") == 1, self._slack_for(points, recall)).otherwise(slack)

@@ -20,6 +20,12 @@ def majority_label(labels: Column | str = "neighbours.label") -> Column:
     return F.array_min(F.transform(labels, ranked))["label"]
 
 
+def vote_shares(classes: Sequence, labels: Column | str = "neighbours.label") -> Column:
+    """The share of an array's labels that each class has, in the order of `classes`."""
+    votes = (F.size(labels) - F.size(F.array_remove(labels, name)) for name in classes)
+    return F.array(*(count / F.size(labels) for count in votes))
+
+
 def require_quorum(search: NeighbourSearch) -> NeighbourSearch:
     """Refuse to vote with fewer examples than neighbours."""
     if search.examples.n_rows < search.spec.k:

@@ -21,7 +21,7 @@ from formlearn.training.network import Network, weight_coordinates
 _SLICE_ROWS = 512
 
 
-def class_probabilities(features: Column | str, network: Network) -> Column:
+def class_probabilities(features: str, network: Network) -> Column:
     """The network's probabilities, or null for a vector of the wrong length or not finite."""
     n_classes = network.sizes[-1]
 
@@ -33,8 +33,7 @@ def class_probabilities(features: Column | str, network: Network) -> Column:
         offsets = pa.array(n_classes * np.concatenate([[0], np.cumsum(present)]), pa.int32())
         return pa.ListArray.from_arrays(offsets, values, mask=vectors.is_null())
 
-    vector = F.col(features) if isinstance(features, str) else features
-    well_formed = F.when(is_finite_vector(vector, network.sizes[0]), vector)
+    well_formed = F.when(is_finite_vector(features, network.sizes[0]), F.col(features))
     return F.arrow_udf(score, "array<double>")(well_formed)
 
 
@@ -80,7 +79,10 @@ def loss_gradients(examples: DataFrame, networks: Mapping[str, Network]) -> Data
         return network.loss_sums(to_matrix(batch["features"]), to_matrix(batch["target"]))[1:]
 
     def columns(network: Network, total: np.ndarray) -> dict:
-        return weight_coordinates(network.sizes) | {"total": total, "penalty": network.penalty()[1:]}
+        return weight_coordinates(network.sizes) | {
+            "total": total,
+            "penalty": network.penalty()[1:],
+        }
 
     schema = "layer int, i int, j int, total double, penalty double"
     return (

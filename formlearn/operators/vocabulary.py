@@ -46,10 +46,19 @@ def new_words(df: DataFrame, text: Column | str, vocabulary: DataFrame) -> DataF
 
 
 def word_counts(
-    df: DataFrame, text: Column | str, vocabulary: DataFrame, key: Sequence[str]
+    df: DataFrame, text: Column | str, vocabulary: DataFrame, keep: Sequence[str]
 ) -> DataFrame:
-    """Count each vocabulary word in each row: `key`, `word`, `n` and `word_id`."""
-    counts = word_occurrences(df, text, *key).groupBy(*key, "word").agg(F.count("*").alias("n"))
+    """Count each vocabulary word in each row: the `keep` columns, `word`, `n` and `word_id`.
+
+    The counts are the lengths of the runs in a row's sorted words, so they take no shuffle.
+    """
+    run_ends = "filter(sequence(0, size(found)), i -> i > 0 AND NOT get(found, i) <=> found[i - 1])"
+    run = "struct(found[stop - 1], bigint(stop - coalesce(get(run_ends, i - 1), 0)))"
+    counts = (
+        df.select(*keep, F.sort_array(words(text)).alias("found"))
+        .withColumn("run_ends", F.expr(run_ends))
+        .selectExpr(*keep, f"inline(transform(run_ends, (stop, i) -> {run})) AS (word, n)")
+    )
     return lookup_join(counts, SizedTable.of_stored(vocabulary), ["word"], "inner")
 
 

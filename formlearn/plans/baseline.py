@@ -10,9 +10,20 @@ from formlearn.models.encoders import AnswerEncoder
 from formlearn.models.knn import KnnClassifier
 from formlearn.operators.evaluation import accuracy, confusion_matrix
 from formlearn.operators.neighbours.search import NeighbourSearch, SearchSpec, knn_join
-from formlearn.operators.neighbours.voting import knn_outcomes, tally, vote_on_tally
+from formlearn.operators.neighbours.voting import (
+    knn_outcomes,
+    require_quorum,
+    tally,
+    vote_on_tally,
+    vote_shares,
+)
 from formlearn.operators.splitting import TRAIN_FRACTION, Split, ordered_split, ranked_split
-from formlearn.plans.inputs import answer_encoder, baseline_split, encode_responses, usable_responses
+from formlearn.plans.inputs import (
+    answer_encoder,
+    baseline_split,
+    encode_responses,
+    usable_responses,
+)
 from formlearn.sources.storage import materialize, output_folder, write_tables, write_text
 from formlearn.sources.tables import read_table, table_path
 
@@ -33,7 +44,9 @@ def evaluate_responses(
     """
     examples = encode_responses(responses, encoder)
     scores = split_accuracy(ordered_split(examples.rows, fraction=fraction), SearchSpec(k))
-    return report_accuracy(scores, output_folder(responses.sparkSession, output), quarantine=examples.quarantine)
+    return report_accuracy(
+        scores, output_folder(responses.sparkSession, output), quarantine=examples.quarantine
+    )
 
 
 def split_accuracy(split: Split, spec: SearchSpec = SearchSpec()) -> DataFrame:
@@ -88,6 +101,13 @@ def knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_join(split.test, split.train, carry=["label"])
 
 
+def knn_class_scores(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Give every test response one score per assistant, as networks do: its share of the votes."""
+    split = baseline_split(spark, data_dir)
+    search = require_quorum(NeighbourSearch.over(split.train, SearchSpec(k)))
+    return search.annotate(split.test, vote_shares(CLASSES).alias("scores")).drop("features")
+
+
 def knn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which assistants the baseline mistakes for which on the test responses."""
     split = baseline_split(spark, data_dir)

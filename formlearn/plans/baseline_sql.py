@@ -1,7 +1,14 @@
 """The expected results of the jobs in `baseline`, as DuckDB SQL."""
 
-from formlearn.form import ALL_OPTIONS, ALL_RATINGS
-from formlearn.plans.inputs_sql import WITH_BASELINE_SPLIT, accuracy, neighbours, usable, vote, with_split
+from formlearn.form import ALL_OPTIONS, ALL_RATINGS, CLASSES
+from formlearn.plans.inputs_sql import (
+    WITH_BASELINE_SPLIT,
+    accuracy,
+    neighbours,
+    usable,
+    vote,
+    with_split,
+)
 
 BASELINE_ACCURACY = f"""{WITH_BASELINE_SPLIT}
     {accuracy(vote(neighbours("examples", "train")), "split")}"""
@@ -27,6 +34,11 @@ NEIGHBOURS = f"""{WITH_BASELINE_SPLIT}
     SELECT q.row_id, rank::INT AS rank, neighbour_id, neighbour_label, dist2
     FROM {neighbours("test", "train")}"""
 
+CLASS_SCORES = f"""{WITH_BASELINE_SPLIT}
+    SELECT q.row_id, q.label,
+        [{", ".join(f"avg((neighbour_label = '{name}')::INT)" for name in CLASSES)}] AS scores
+    FROM {neighbours("test", "train")} GROUP BY ALL"""
+
 CONFUSION_MATRIX = f"""{WITH_BASELINE_SPLIT}
     SELECT label, prediction, count(*) AS n,
         n / sum(n) OVER (PARTITION BY label) AS share_of_label,

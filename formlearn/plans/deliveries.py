@@ -13,11 +13,10 @@ from pyspark.sql.types import StructType
 from formlearn.form import QUESTION_HEADERS, SCORING_COLUMNS, TRAINING_COLUMNS
 from formlearn.models.encoders import AnswerEncoder
 from formlearn.plans.inputs import Sorted, answer_encoder
-from formlearn.session import spread
 from formlearn.sources.batches import BatchFolder
 from formlearn.sources.csv_files import open_files, read_records
 from formlearn.sources.storage import materialize, output_folder, write_table, write_tables
-from formlearn.sources.tables import ANSWER_SCHEMA, read_table
+from formlearn.sources.tables import ANSWER_SCHEMA
 
 Files = str | DataFrame
 
@@ -29,19 +28,15 @@ QUARANTINE_SCHEMA = "file_name string, record_no bigint, reason string, record s
 _NEEDED_COLUMNS = {"training": TRAINING_COLUMNS, "scoring": SCORING_COLUMNS}
 
 
-def packed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The "training" or "scoring" files that are packed into the table `response_files`."""
-    files = read_table(spark, data_dir, "response_files").where(F.col("kind") == kind)
-    return spread(files.select("file_name", "content"))
-
-
 def readable_records(spark: SparkSession, files: Files, columns: Sequence[str]) -> Sorted:
     """The given columns of every record, however incomplete; broken records are quarantined."""
     records = _records(spark, files, columns).where("record_no > 0")
     return _sorted(_store(records, columns, _broken_shape()))
 
 
-def training_examples(spark: SparkSession, files: Files, encoder: AnswerEncoder | None = None) -> Sorted:
+def training_examples(
+    spark: SparkSession, files: Files, encoder: AnswerEncoder | None = None
+) -> Sorted:
     """The `features` and `label` of every complete record.
 
     Files that lack a needed column, broken records and unreadable ratings are quarantined. A
@@ -51,7 +46,9 @@ def training_examples(spark: SparkSession, files: Files, encoder: AnswerEncoder
     needed = [*encoder.settings.rating_cols, *encoder.settings.options, "label"]
     skipped_file = F.expr("record_no = 0 AND size(absent_columns) > 0")
     example = F.expr("complete AND size(absent_columns) = 0")
-    records = _records(spark, files, needed).where(skipped_file | example | _broken_shape().isNotNull())
+    records = _records(spark, files, needed).where(
+        skipped_file | example | _broken_shape().isNotNull()
+    )
     reason = F.coalesce(
         F.when(skipped_file, F.expr("'missing_columns: ' || array_join(absent_columns, ', ')")),
         _broken_shape(),
@@ -101,7 +98,9 @@ def load_files(
     columns = StructType.fromDDL(RECORD_SCHEMA).names
     parts = []
     for kind, files in _by_kind(training, scoring).items():
-        new = open_files(spark, files).join(loaded.where(F.col("kind") == kind), "file_name", "left_anti")
+        new = open_files(spark, files).join(
+            loaded.where(F.col("kind") == kind), "file_name", "left_anti"
+        )
         parts.append(_records(spark, new, columns).withColumn("kind", F.lit(kind)))
     parsed = _store(reduce(DataFrame.unionByName, parts), ["kind", *columns], _broken_shape())
     records, quarantine = _sorted(parsed.where("record_no > 0"))
@@ -133,7 +132,9 @@ def _broken_shape() -> Column:
 def _store(records: DataFrame, columns: Sequence[str], reason: Column) -> DataFrame:
     """Parse once for both outputs. The raw text is kept only where there is a reason to."""
     raw = F.expr("if(reason IS NULL, NULL, record) AS record")
-    return materialize(records.withColumn("reason", reason).select(*POSITION, *columns, "reason", raw))
+    return materialize(
+        records.withColumn("reason", reason).select(*POSITION, *columns, "reason", raw)
+    )
 
 
 def _sorted(stored: DataFrame) -> Sorted:

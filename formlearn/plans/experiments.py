@@ -15,12 +15,11 @@ from formlearn.models.baselines import MajorityClassifier
 from formlearn.models.encoders import TargetCoder
 from formlearn.models.network import NetworkModel
 from formlearn.models.trainers import NetworkClassifier
-from formlearn.models.tuning import SearchResult, Trial
+from formlearn.models.tuning import search_k
 from formlearn.operators.evaluation import accuracy, compare_models
 from formlearn.operators.neighbours.search import NeighbourSearch, SearchSpec, compact_examples
 from formlearn.operators.neighbours.voting import (
     knn_outcomes,
-    majority_label,
     predict_from_others,
     require_quorum,
     tally,
@@ -37,7 +36,9 @@ from formlearn.sources.tables import read_table
 
 def knn_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Cross-validate the baseline in folds that keep each respondent's answers together."""
-    examples = encode_responses(read_table(spark, data_dir, "responses"), keep=["respondent_id"]).rows
+    examples = encode_responses(
+        read_table(spark, data_dir, "responses"), keep=["respondent_id"]
+    ).rows
     rows = examples.withColumn("fold", F.pmod("respondent_id", n_folds).cast("int"))
     spec = SearchSpec(by=["fold"])
     other_folds = F.explode(F.array_remove(F.lit(list(range(n_folds))), F.col("fold")))
@@ -46,7 +47,9 @@ def knn_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -
 
     outcomes = vote_on_tally(tally(rows, "fold", "features", "label"), search)
     scores = accuracy(outcomes, ["fold"], weight="n")
-    return scores.select("fold", (n_rows - F.col("n")).alias("n_train"), "n", "n_correct", "accuracy")
+    return scores.select(
+        "fold", (n_rows - F.col("n")).alias("n_train"), "n", "n_correct", "accuracy"
+    )
 
 
 def knn_leave_respondent_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,9 @@ def knn_leave_respondent_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This accuracy owes nothing to self-matches or double submissions.
     """
-    examples = encode_responses(read_table(spark, data_dir, "responses"), keep=["respondent_id"]).rows
+    examples = encode_responses(
+        read_table(spark, data_dir, "responses"), keep=["respondent_id"]
+    ).rows
     predicted = predict_from_others(examples, owner="respondent_id")
     return accuracy(predicted.where("prediction IS NOT NULL"), ["respondent_id"])
 
@@ -71,7 +76,9 @@ def knn_learning_curve(
     steps = F.inline(
         F.array(
             *(
-                F.expr(f"struct({percent} AS train_percent, {size}L AS n_train, {last}L AS last_id)")
+                F.expr(
+                    f"struct({percent} AS train_percent, {size}L AS n_train, {last}L AS last_id)"
+                )
                 for percent, size, last in zip(percents, sizes, ranks.keys_at(sizes))
             )
         )
@@ -98,20 +105,16 @@ def knn_question_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_knn_k(
-    spark: SparkSession, data_dir: str, output: str | None = None, choices: Sequence[int] = (1, 3, 5, 7)
+    spark: SparkSession, data_dir: str, output: str | None = None, choices: Sequence[int] = (
+        1,
+        3,
+        5,
+        7,
+    )
 ) -> DataFrame:
-    """Choose the number of neighbours on a validation set cut from the training rows.
-
-    One search for the largest k serves all choices, as the smaller ones vote among its first few.
-    """
+    """Choose the number of neighbours on a validation set cut from the training rows."""
     split = ordered_split(baseline_split(spark, data_dir).train)
-    outcomes = (
-        knn_outcomes(split.test, split.train, SearchSpec(max(choices)))
-        .withColumn("k", F.explode(F.lit(list(choices))))
-        .withColumn("prediction", majority_label(F.slice("neighbours.label", 1, F.col("k"))))
-    )
-    scores = sorted(accuracy(outcomes, ["k"], weight="n").collect())
-    result = SearchResult([Trial({"k": row.k}, row.n, row.n_correct) for row in scores])
+    result = search_k(choices, split.train, split.test)
     return report_search(spark, result, "k int", output_folder(spark, output))
 
 

@@ -1,6 +1,13 @@
 """The expected results of the jobs in `experiments`, as DuckDB SQL."""
 
-from formlearn.plans.inputs_sql import WITH_BASELINE_SPLIT, accuracy, neighbours, usable, vote, with_split
+from formlearn.plans.inputs_sql import (
+    WITH_BASELINE_SPLIT,
+    accuracy,
+    neighbours,
+    usable,
+    vote,
+    with_split,
+)
 
 CROSS_VALIDATION = f"""
     WITH examples AS (

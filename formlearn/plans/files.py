@@ -23,27 +23,38 @@ from formlearn.operators.neighbours.search import SearchSpec
 from formlearn.operators.splitting import ranked_split
 from formlearn.operators.vocabulary import build_vocabulary
 from formlearn.plans.baseline import report_accuracy, split_accuracy
-from formlearn.plans.deliveries import POSITION, Files, packed_files, readable_records, training_examples
-from formlearn.plans.inputs import answer_encoder
+from formlearn.plans.deliveries import POSITION, Files, readable_records, training_examples
+from formlearn.plans.inputs import answer_encoder, packed_files
 from formlearn.plans.tuning import standard_network
+from formlearn.session import run_together
 from formlearn.sources.storage import output_folder, write_table, write_tables
 from formlearn.sources.tables import ANSWER_SCHEMA
 
 Predictor = Callable[[pd.DataFrame], Sequence[str]]
 
 
-def evaluate_files(spark: SparkSession, folder: Files, output: str | None = None, k: int = 3) -> DataFrame:
+def evaluate_files(
+    spark: SparkSession, folder: Files, output: str | None = None, k: int = 3
+) -> DataFrame:
     """Report the baseline's train and test accuracy on training files, split in file order."""
     examples = training_examples(spark, folder)
-    scores = split_accuracy(ranked_split(examples.rows, POSITION), SearchSpec(k, tie_break=["position"]))
+    scores = split_accuracy(
+        ranked_split(examples.rows, POSITION), SearchSpec(k, tie_break=["position"])
+    )
     return report_accuracy(scores, output_folder(spark, output), quarantine=examples.quarantine)
 
 
 def fit_knn(spark: SparkSession, folder: Files, output: str, k: int = 3) -> str:
     """Fit the nearest-neighbour model on training files; return the folder it is saved in."""
     examples = training_examples(spark, folder)
-    write_table(examples.quarantine, f"{output}/quarantine")
-    model = KnnClassifier(k=k, tie_break=POSITION, fallback_col="fallback").fit(examples.rows)
+    classifier = KnnClassifier(k=k, tie_break=POSITION, fallback_col="fallback")
+    model, _ = run_together(
+        spark,
+        [
+            lambda: classifier.fit(examples.rows),
+            lambda: write_table(examples.quarantine, f"{output}/quarantine"),
+        ],
+    )
     PipelineModel([answer_encoder(), model]).save(f"{output}/model")
     return f"{output}/model"
 
@@ -57,13 +68,20 @@ def fit_network(spark: SparkSession, folder: Files, output: str, hidden_size: in
     examples = training_examples(spark, folder)
     split = ranked_split(examples.rows, POSITION)
     coder = TargetCoder().fit(split.train)
-    classifier = standard_network(classes=coder.settings.classes, hidden_size=hidden_size, id_col="position")
+    classifier = standard_network(
+        classes=coder.settings.classes, hidden_size=hidden_size, id_col="position"
+    )
     trained = classifier.fit(coder.transform(split.train))
     PipelineModel([answer_encoder(fill_rating=NEUTRAL_RATING), trained]).save(f"{output}/model")
 
     network = PipelineModel.load(f"{output}/model").stages[-1]
     held_out = network.transform(split.test).select(*POSITION, "label", "prediction")
-    write_tables(output, history=network.history(spark), test_predictions=held_out, quarantine=examples.quarantine)
+    write_tables(
+        output,
+        history=network.history(spark),
+        test_predictions=held_out,
+        quarantine=examples.quarantine,
+    )
     return f"{output}/model"
 
 
@@ -85,10 +103,14 @@ def score_files(
     scored = model.transform(records.rows)
     predictions = scored.select(*POSITION, "prediction", *{"fallback"}.intersection(scored.columns))
     output = output_folder(spark, output)
-    return write_tables(output, predictions=predictions, quarantine=records.quarantine)["predictions"]
+    return write_tables(
+        output, predictions=predictions, quarantine=records.quarantine
+    )["predictions"]
 
 
-def guess_files(spark: SparkSession, folder: Files, seed: int = 42, output: str | None = None) -> DataFrame:
+def guess_files(
+    spark: SparkSession, folder: Files, seed: int = 42, output: str | None = None
+) -> DataFrame:
     """Give every record a uniformly random assistant; the same seed gives the same guesses."""
     model = RandomClassifier(classes=CLASSES, key_cols=POSITION, seed=seed)
     return score_files(spark, folder, model, output, columns=())
@@ -113,7 +135,9 @@ def rule_of_thumb(records: pd.DataFrame) -> Sequence[str]:
     return np.select([codes, studies], ["Claude", "ChatGPT"], "Gemini")
 
 
-def build_file_vocabulary(spark: SparkSession, folder: Files, output: str | None = None) -> DataFrame:
+def build_file_vocabulary(
+    spark: SparkSession, folder: Files, output: str | None = None
+) -> DataFrame:
     """Write a vocabulary of the free-text answers of all records, incomplete ones too."""
     records = readable_records(spark, folder, FREE_TEXTS)
     vocabulary = build_vocabulary(records.rows, answer_text(*FREE_TEXTS))
@@ -126,7 +150,9 @@ def baseline_from_files(spark: SparkSession, data_dir: str, output: str | None =
     return evaluate_files(spark, packed_files(spark, data_dir, "training"), output)
 
 
-def random_predictions_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def random_predictions_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run `guess_files` on the packed scoring files."""
     return guess_files(spark, packed_files(spark, data_dir, "scoring"), output=output)
 
@@ -138,26 +164,36 @@ def custom_predictions_from_files(
     return score_files_with(spark, packed_files(spark, data_dir, "scoring"), predictor, output)
 
 
-def knn_predictions_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def knn_predictions_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run `fit_knn` on the packed training files, then score the packed scoring files."""
     output = output_folder(spark, output)
     model = fit_knn(spark, packed_files(spark, data_dir, "training"), f"{output}/training")
     return score_files(spark, packed_files(spark, data_dir, "scoring"), model, f"{output}/scoring")
 
 
-def network_predictions_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def network_predictions_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run `fit_network` on the packed training files, then score the packed scoring files.
 
     Returns the predictions of both steps, with the `role` "test" or "scoring".
     """
     output = output_folder(spark, output)
     model = fit_network(spark, packed_files(spark, data_dir, "training"), f"{output}/training")
-    scored = score_files(spark, packed_files(spark, data_dir, "scoring"), model, f"{output}/scoring")
+    scored = score_files(
+        spark, packed_files(spark, data_dir, "scoring"), model, f"{output}/scoring"
+    )
     held_out = spark.read.schema(scored.schema).parquet(f"{output}/training/test_predictions")
-    both = held_out.withColumn("role", F.lit("test")).union(scored.withColumn("role", F.lit("scoring")))
+    both = held_out.withColumn("role", F.lit("test")).union(
+        scored.withColumn("role", F.lit("scoring"))
+    )
     return both.select(*POSITION, "role", "prediction")
 
 
-def vocabulary_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def vocabulary_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run `build_file_vocabulary` on the packed training files."""
     return build_file_vocabulary(spark, packed_files(spark, data_dir, "training"), output)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.form import BASELINE_RATINGS, CLASSES, SELECTIONS, TARGET_OPTIONS
+from formlearn.functions.answers import quoted
 from formlearn.functions.vectors import is_finite_vector, top_class
 from formlearn.models.catalog import load_networks
 from formlearn.models.encoders import AnswerEncoder
@@ -14,6 +15,7 @@ from formlearn.models.network import NetworkModel
 from formlearn.operators.cleaning import complete_rows, require_columns
 from formlearn.operators.encoding import readable_rows
 from formlearn.operators.splitting import Split, ordered_split
+from formlearn.session import spread
 from formlearn.sources.storage import materialize
 from formlearn.sources.tables import FEATURE_SIZE, read_table
 
@@ -26,7 +28,9 @@ class Sorted(NamedTuple):
 
 
 def answer_encoder(
-    rating_cols: Sequence[str] = BASELINE_RATINGS, options: Sequence[str] = TARGET_OPTIONS, **settings: Any
+    rating_cols: Sequence[
+        str
+    ] = BASELINE_RATINGS, options: Sequence[str] = TARGET_OPTIONS, **settings: Any
 ) -> AnswerEncoder:
     """The baseline's encoding: two ratings, then four flags for each multi-select question."""
     flagged = dict.fromkeys(SELECTIONS, sorted(options))
@@ -50,19 +54,31 @@ def encode_responses(
     ratings, selections = encoder.settings.rating_cols, encoder.settings.options
     require_columns(responses, ["row_id", *ratings, *selections, "label", *keep])
     columns = ["row_id", "features", "label", *keep]
-    unreadable = F.when(F.isnull("features"), F.to_json(F.struct(*ratings))).alias("ratings")
+    unreadable = F.when(
+        F.isnull("features"), F.concat_ws(" | ", *map(quoted, ratings))
+    ).alias("ratings")
     stored = materialize(encoder.transform(complete_rows(responses)).select(*columns, unreadable))
     return Sorted(
         stored.where("ratings IS NULL").drop("ratings"),
-        stored.where("ratings IS NOT NULL").selectExpr("row_id", "'unreadable_rating' AS reason", "ratings"),
+        stored.where("ratings IS NOT NULL").selectExpr(
+            "row_id", "'unreadable_rating' AS reason", "ratings"
+        ),
     )
 
 
-def baseline_split(spark: SparkSession, data_dir: str, encoder: AnswerEncoder | None = None) -> Split:
+def baseline_split(
+    spark: SparkSession, data_dir: str, encoder: AnswerEncoder | None = None
+) -> Split:
     """The encoded responses, of which the first 70% by `row_id` are for training."""
     return ordered_split(encode_responses(read_table(spark, data_dir, "responses"), encoder).rows)
 
 
+def packed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The "training" or "scoring" files that are packed into the table `response_files`."""
+    files = read_table(spark, data_dir, "response_files").where(F.col("kind") == kind)
+    return spread(files.select("file_name", "content"))
+
+
 def has_features() -> Column:
     """True for a feature row whose vector has the right length and is finite."""
     return is_finite_vector("features", FEATURE_SIZE)

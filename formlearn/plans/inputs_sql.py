@@ -24,7 +24,9 @@ def features(
     ratings: Sequence[str] = BASELINE_RATINGS, options: Sequence[str] = TARGET_OPTIONS
 ) -> str:
     """The feature vector of a response."""
-    flags = (f"coalesce(contains({c}, '{o}'), false)::INT" for c in SELECTIONS for o in sorted(options))
+    flags = (
+        f"coalesce(contains({c}, '{o}'), false)::INT" for c in SELECTIONS for o in sorted(options)
+    )
     return f"[{', '.join([*map(rating, ratings), *flags])}]::DOUBLE[]"
 
 

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from formlearn.form import CLASSES
 from formlearn.functions.vectors import top_class
-from formlearn.operators.networks import class_probabilities, evaluate_networks, loss_gradients, unit_activity
+from formlearn.operators.networks import (
+    class_probabilities,
+    evaluate_networks,
+    loss_gradients,
+    unit_activity,
+)
 from formlearn.plans.inputs import has_features, has_target, in_set, labelled, stored_networks
 from formlearn.sources.storage import output_folder, write_table
 from formlearn.sources.tables import read_table
@@ -17,9 +22,17 @@ def network_scores(spark: SparkSession, data_dir: str, output: str | None = None
     networks = _networks(spark, data_dir)
     scores = (
         read_table(spark, data_dir, "feature_vectors")
-        .select("row_id", *(class_probabilities("features", n).alias(name) for name, n in networks.items()))
+        .select(
+            "row_id",
+            *(class_probabilities("features", n).alias(name) for name, n in networks.items()),
+        )
         .unpivot("row_id", None, "model_name", "probability")
-        .select("model_name", "row_id", "probability", top_class("probability", CLASSES).alias("prediction"))
+        .select(
+            "model_name",
+            "row_id",
+            "probability",
+            top_class("probability", CLASSES).alias("prediction"),
+        )
     )
     return write_table(scores, f"{output_folder(spark, output)}/scores")
 

@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from formlearn.form import BASELINE_RATINGS, CLASSES, TARGET_OPTIONS, TRAINING_COLUMNS
 from formlearn.functions.answers import is_missing
-from formlearn.models.encoders import AnswerEncoder, MultiHotEncoder, MultiHotModel, TargetCoder, TargetModel
+from formlearn.models.encoders import (
+    AnswerEncoder,
+    MultiHotEncoder,
+    MultiHotModel,
+    TargetCoder,
+    TargetModel,
+)
 from formlearn.operators.cleaning import complete_rows, missing_report
 from formlearn.operators.encoding import with_ratings, with_selections
 from formlearn.operators.splitting import ordered_split
 from formlearn.plans.inputs import answer_encoder, baseline_split, usable_responses
-from formlearn.sources.storage import materialize, output_folder, write_json, write_table, write_tables
+from formlearn.sources.storage import (
+    materialize,
+    output_folder,
+    write_json,
+    write_table,
+    write_tables,
+)
 from formlearn.sources.tables import read_table
 
 _FLAG_COLUMNS = {"best_tasks": "best_flags", "subopt_tasks": "subopt_flags"}
@@ -30,8 +42,14 @@ def missing_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every response's rating answers, such as `3 - Sometimes`, into numbers or null."""
-    names = {"academic_use": "academic_rating", "subopt_freq": "subopt_rating", "check_freq": "check_rating"}
-    return with_ratings(read_table(spark, data_dir, "responses"), names).select("row_id", *names.values())
+    names = {
+        "academic_use": "academic_rating",
+        "subopt_freq": "subopt_rating",
+        "check_freq": "check_rating",
+    }
+    return with_ratings(read_table(spark, data_dir, "responses"), names).select(
+        "row_id", *names.values()
+    )
 
 
 def selected_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +59,9 @@ def selected_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_selections(responses, names, TARGET_OPTIONS).select("row_id", *names.values())
 
 
-def multi_hot_new_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def multi_hot_new_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn and save each multi-select question's flag columns, then encode new responses."""
     folder = f"{output_folder(spark, output)}/encoder"
     _learn_options(complete_rows(read_table(spark, data_dir, "responses"))).save(folder)
@@ -57,7 +77,9 @@ def feature_table(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output_folder(spark, output)
     complete = complete_rows(read_table(spark, data_dir, "responses"))
     answers = materialize(complete.select("row_id", *TRAINING_COLUMNS))
-    encoder = AnswerEncoder(rating_cols=BASELINE_RATINGS, options=_learn_options(answers).settings.options)
+    encoder = AnswerEncoder(
+        rating_cols=BASELINE_RATINGS, options=_learn_options(answers).settings.options
+    )
     write_json(spark, f"{output}/feature_names.json", encoder.feature_names())
 
     encoded = encoder.transform(answers)
@@ -70,7 +92,9 @@ def feature_table(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def label_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn labels into one-hot target rows, and save the class order."""
-    labels = read_table(spark, data_dir, "responses").select("row_id", "label").where(~is_missing("label"))
+    labels = read_table(
+        spark, data_dir, "responses"
+    ).select("row_id", "label").where(~is_missing("label"))
     coder = TargetCoder().fit(labels)
     coder.save(f"{output_folder(spark, output)}/classes")
     return coder.transform(labels)
@@ -92,7 +116,9 @@ def split_responses(
     return write_table(split.rows, folder, partition_by="split").select("row_id", "split")
 
 
-def split_responses_roughly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def split_responses_roughly(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Split like `split_responses` in fewer passes, with the boundary off by 0.1% at most."""
     return split_responses(spark, data_dir, output, error=0.001)
 
@@ -102,7 +128,9 @@ def split_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     names = answer_encoder().feature_names()
     means = F.array(*(F.expr(f"avg(features[{place}])") for place in range(len(names))))
     groups = baseline_split(spark, data_dir).rows.groupBy("split", "label")
-    profile = groups.agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(names), means).alias("means"))
+    profile = groups.agg(
+        F.count("*").alias("n"), F.map_from_arrays(F.lit(names), means).alias("means")
+    )
     by_feature = profile.select("*", F.explode("means").alias("feature", "mean"))
     return by_feature.select("split", "label", "feature", "n", "mean")
 

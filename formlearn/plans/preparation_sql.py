@@ -54,7 +54,10 @@ DECODED_CLASS_ROWS = f"""
 
 SPLIT_RESPONSES = f"{WITH_BASELINE_SPLIT} SELECT row_id, split FROM examples"
 
-_FEATURE_NAMES = [*BASELINE_RATINGS, *(f"{c}:{o}" for c in SELECTIONS for o in sorted(TARGET_OPTIONS))]
+_FEATURE_NAMES = [
+    *BASELINE_RATINGS,
+    *(f"{c}:{o}" for c in SELECTIONS for o in sorted(TARGET_OPTIONS)),
+]
 
 SPLIT_FEATURE_PROFILE = f"""{WITH_BASELINE_SPLIT}
     SELECT split, label, feature, count(*) AS n, avg(value) AS mean

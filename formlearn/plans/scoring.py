@@ -11,7 +11,12 @@ from formlearn.models.knn import KnnClassifier
 from formlearn.operators.evaluation import accuracy, precision_recall
 from formlearn.operators.labels import current_labels, latest_report
 from formlearn.operators.neighbours.voting import tally, vote_on_tally
-from formlearn.plans.inputs import answer_encoder, baseline_split, encode_responses, usable_responses
+from formlearn.plans.inputs import (
+    answer_encoder,
+    baseline_split,
+    encode_responses,
+    usable_responses,
+)
 from formlearn.session import run_together
 from formlearn.sources.batches import BatchFolder, KeyedTable
 from formlearn.sources.storage import output_folder, write_table
@@ -27,17 +32,23 @@ def fit_on_responses(spark: SparkSession, data_dir: str, **settings: Any) -> Pip
     """Fit the encoder and nearest-neighbour vote on all usable labelled responses."""
     encoder = answer_encoder()
     examples = encode_responses(read_table(spark, data_dir, "responses"), encoder).rows
-    return PipelineModel([encoder, KnnClassifier(fallback_col="fallback", **settings).fit(examples)])
+    return PipelineModel(
+        [encoder, KnnClassifier(fallback_col="fallback", **settings).fit(examples)]
+    )
 
 
 def knn_compact_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export a small model that predicts exactly like all responses, and list what it holds."""
     folder = f"{output_folder(spark, output)}/model"
     fit_on_responses(spark, data_dir, count_alike=True).save(folder)
-    return PipelineModel.load(folder).stages[-1].examples.select("row_id", "features", "label", "n_alike")
+    return PipelineModel.load(folder).stages[-1].examples.select(
+        "row_id", "features", "label", "n_alike"
+    )
 
 
-def knn_score_new_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def knn_score_new_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit, save and reload the model, and write one prediction for every new response.
 
     A response without readable ratings gets the commonest label and is marked as `fallback`.
@@ -45,14 +56,18 @@ def knn_score_new_responses(spark: SparkSession, data_dir: str, output: str | No
     output = output_folder(spark, output)
     fit_on_responses(spark, data_dir).save(f"{output}/model")
     predicted = PipelineModel.load(f"{output}/model").transform(_new_answers(spark, data_dir))
-    return write_table(predicted.select("row_id", "prediction", "fallback"), f"{output}/predictions")
+    return write_table(
+        predicted.select("row_id", "prediction", "fallback"), f"{output}/predictions"
+    )
 
 
 def grade_new_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the predictions for new responses against labels that arrived later."""
     predicted = fit_on_responses(spark, data_dir).transform(_new_answers(spark, data_dir))
     labels = current_labels(read_table(spark, data_dir, "late_labels"))
-    return precision_recall(predicted.select("row_id", "prediction").distinct().join(labels, "row_id"))
+    return precision_recall(
+        predicted.select("row_id", "prediction").distinct().join(labels, "row_id")
+    )
 
 
 def merge_examples(spark: SparkSession, folder: str, examples: DataFrame) -> DataFrame:
@@ -62,7 +77,9 @@ def merge_examples(spark: SparkSession, folder: str, examples: DataFrame) -> Dat
     """
 
     def latest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("row_id", "origin").agg(F.first("features").alias("features"), latest_report().alias("latest"))
+        merged = rows.groupBy("row_id", "origin").agg(
+            F.first("features").alias("features"), latest_report().alias("latest")
+        )
         return merged.select("row_id", "origin", "features", "latest.*")
 
     table = KeyedTable(BatchFolder(spark, folder), "examples", _TRAINING_SCHEMA, latest)
@@ -71,7 +88,9 @@ def merge_examples(spark: SparkSession, folder: str, examples: DataFrame) -> Dat
     return table.read()
 
 
-def knn_refit_with_late_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def knn_refit_with_late_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add newly labelled responses to the training table, refit, and compare test accuracy.
 
     The job can be rerun on the same output; each run saves its model as a new batch of `models`.
@@ -80,20 +99,31 @@ def knn_refit_with_late_labels(spark: SparkSession, data_dir: str, output: str |
     split, encoder = baseline_split(spark, data_dir), answer_encoder()
     new = encoder.transform(usable_responses(read_table(spark, data_dir, "new_responses")))
     labels = current_labels(read_table(spark, data_dir, "late_labels"))
-    added = new.selectExpr("row_id", "'added' AS origin", "features").distinct().join(labels, "row_id")
+    added = new.selectExpr(
+        "row_id", "'added' AS origin", "features"
+    ).distinct().join(labels, "row_id")
     original = split.train.withColumn("origin", F.lit("original"))
-    merged = merge_examples(spark, f"{output}/training", added.unionByName(original, allowMissingColumns=True))
+    merged = merge_examples(
+        spark, f"{output}/training", added.unionByName(original, allowMissingColumns=True)
+    )
 
     classifier = KnnClassifier(tie_break=("origin", "row_id"), fallback_col="fallback")
     before, after, n_before, n_after = run_together(
-        spark, [lambda: classifier.fit(original), lambda: classifier.fit(merged), original.count, merged.count]
+        spark, [
+            lambda: classifier.fit(original),
+            lambda: classifier.fit(merged),
+            original.count,
+            merged.count,
+        ]
     )
     with BatchFolder(spark, f"{output}/models").commit() as batch:
         PipelineModel([encoder, after]).save(batch.folder)
 
     test = tally(split.test, "features", "label")
     outcomes = [
-        vote_on_tally(test, model.search).selectExpr(f"'{name}' AS model", f"{size}L AS n_examples", "*")
+        vote_on_tally(test, model.search).selectExpr(
+            f"'{name}' AS model", f"{size}L AS n_examples", "*"
+        )
         for name, model, size in [("before", before, n_before), ("after", after, n_after)]
     ]
     return accuracy(outcomes[0].union(outcomes[1]), ["model", "n_examples"], weight="n")

@@ -19,6 +19,7 @@ from formlearn.session import run_together
 from formlearn.sources.batches import write_once
 from formlearn.sources.storage import output_folder, small_table, write_table
 from formlearn.sources.tables import FEATURE_SIZE, read_table
+from formlearn.training.optimizers import OPTIMIZERS
 
 # The schedules that `train_schedules` compares, shortened to suit a run of ten epochs.
 COMPARED_SCHEDULES = (
@@ -35,7 +36,9 @@ def train_stored_network(
     spark: SparkSession, data_dir: str, model_name: str, output: str | None = None, **settings: Any
 ) -> DataFrame:
     """Train one stored network further, with any settings of `NetworkClassifier`."""
-    classifier = NetworkClassifier.continuing(stored_network(spark, data_dir, model_name), **settings)
+    classifier = NetworkClassifier.continuing(
+        stored_network(spark, data_dir, model_name), **settings
+    )
     return _save(spark, classifier.fit(_train_rows(spark, data_dir)), output)
 
 
@@ -47,7 +50,9 @@ def train_sgd(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def train_momentum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the sigmoid network for ten epochs with momentum, at an exponentially falling rate."""
     rate = {"name": "exponential", "initial": 0.03}
-    return train_stored_network(spark, data_dir, "sigmoid_small", output, optimizer="momentum", learning_rate=rate)
+    return train_stored_network(
+        spark, data_dir, "sigmoid_small", output, optimizer="momentum", learning_rate=rate
+    )
 
 
 def train_adam(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,15 +68,22 @@ def train_rmsprop(spark: SparkSession, data_dir: str, output: str | None = None)
 def train_schedules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the linear model under all six schedules in shared passes; write their `histories`."""
     classifier = NetworkClassifier.continuing(stored_network(spark, data_dir, "linear"))
-    variants = [{classifier.learning_rate: schedule} for schedule in COMPARED_SCHEDULES]
-    models = classifier.fit(_train_rows(spark, data_dir), variants)
-    lines = [
-        {"schedule": schedule["name"], **line}
-        for schedule, model in zip(COMPARED_SCHEDULES, models)
-        for line in model.epoch_history()
-    ]
-    histories = small_table(spark, lines, f"schedule string, {HISTORY_SCHEMA}")
-    return write_table(histories, f"{output_folder(spark, output)}/histories")
+    variants = {rate["name"]: {classifier.learning_rate: rate} for rate in COMPARED_SCHEDULES}
+    return _compare(classifier, _train_rows(spark, data_dir), "schedule", variants, output)
+
+
+def train_optimizers(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_name: str = "relu_deep",
+    learning_rate: float = 0.01,
+) -> DataFrame:
+    """Train one network under all four update rules in shared passes; write their `histories`."""
+    start = stored_network(spark, data_dir, model_name)
+    classifier = NetworkClassifier.continuing(start, learning_rate=learning_rate)
+    variants = {name: {classifier.optimizer: name} for name in OPTIMIZERS}
+    return _compare(classifier, _train_rows(spark, data_dir), "optimizer", variants, output)
 
 
 def train_mini_batch(
@@ -100,7 +112,10 @@ def train_resume(
     output goes on from the last finished one.
     """
     output = output_folder(spark, output)
-    tables = (read_table(spark, data_dir, name) for name in ("networks", "network_weights", "adam_moments"))
+    tables = (
+        read_table(spark, data_dir, name)
+        for name in ("networks", "network_weights", "adam_moments")
+    )
     own_rows = (table.where(F.col("model_name") == model_name) for table in tables)
     classifier = NetworkClassifier.continuing(
         load_stopped_run(*own_rows, FEATURE_SIZE, CLASSES),
@@ -113,22 +128,30 @@ def train_resume(
     return model.history(spark)
 
 
-def train_to_convergence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_to_convergence(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train a regularized linear model until no derivative exceeds 1e-5; return its weights.
 
     Raises `NotConvergedError` if that is not reached.
     """
-    model = SoftmaxRegression(classes=CLASSES, regularization=0.01).fit(_train_rows(spark, data_dir))
+    model = SoftmaxRegression(classes=CLASSES, regularization=0.01).fit(
+        _train_rows(spark, data_dir)
+    )
     _save(spark, model, output)
     loss = F.lit(model.progress.history[-1].loss).alias("loss")
     return model.weight_table(spark).select("i", "j", "weight", loss)
 
 
-def network_train_save_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def network_train_save_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train all stored networks for three shared epochs, save each, and load its weights back."""
     output = output_folder(spark, output)
     networks = stored_networks(spark, data_dir)
-    classifiers = [NetworkClassifier.continuing(m, learning_rate=0.1, n_epochs=3) for m in networks.values()]
+    classifiers = [
+        NetworkClassifier.continuing(m, learning_rate=0.1, n_epochs=3) for m in networks.values()
+    ]
     trained = fit_together(classifiers, _train_rows(spark, data_dir))
 
     def save_and_load(name: str, model: NetworkModel) -> DataFrame:
@@ -144,7 +167,22 @@ def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_table(spark, data_dir, "feature_vectors"), "train")
 
 
+def _compare(
+    classifier: NetworkClassifier, train: DataFrame, column: str, variants: dict[
+        str, dict
+    ], output: str | None
+) -> DataFrame:
+    spark = train.sparkSession
+    models = dict(zip(variants, classifier.fit(train, list(variants.values()))))
+    lines = [{column: name, **line} for name in models for line in models[name].epoch_history()]
+    histories = small_table(spark, lines, f"{column} string, {HISTORY_SCHEMA}")
+    return write_table(histories, f"{output_folder(spark, output)}/histories")
+
+
 def _save(spark: SparkSession, model: NetworkModel, output: str | None) -> DataFrame:
     output, history = output_folder(spark, output), model.history(spark)
-    run_together(spark, [lambda: model.save(f"{output}/model"), lambda: write_table(history, f"{output}/history")])
+    run_together(
+        spark,
+        [lambda: model.save(f"{output}/model"), lambda: write_table(history, f"{output}/history")],
+    )
     return history

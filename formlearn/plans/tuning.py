@@ -1,4 +1,4 @@
-"""Jobs that choose a network's settings on the "validation" rows of the feature table."""
+"""Jobs that choose a model's settings on the "validation" rows of the feature table."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,16 @@ from formlearn.form import CLASSES
 from formlearn.functions.vectors import is_finite_vector, top_class
 from formlearn.models.network import HISTORY_SCHEMA, NetworkModel
 from formlearn.models.trainers import NetworkClassifier
-from formlearn.models.tuning import SearchResult, Trial, grid_search
+from formlearn.models.tuning import SearchResult, Trial, grid_search, search_k
 from formlearn.operators.networks import evaluate_networks
 from formlearn.plans.inputs import Sorted, labelled, stored_network
-from formlearn.sources.storage import output_folder, small_table, write_json, write_table, write_tables
+from formlearn.sources.storage import (
+    output_folder,
+    small_table,
+    write_json,
+    write_table,
+    write_tables,
+)
 from formlearn.sources.tables import FEATURE_SIZE, read_table
 
 _SCORE_SCHEMA = "n bigint, n_correct bigint, accuracy double, is_best boolean"
@@ -36,7 +42,9 @@ def standard_network(**settings: Any) -> NetworkClassifier:
     return NetworkClassifier(**defaults | settings)
 
 
-def report_search(spark: SparkSession, result: SearchResult, settings_schema: str, output: str) -> DataFrame:
+def report_search(
+    spark: SparkSession, result: SearchResult, settings_schema: str, output: str
+) -> DataFrame:
     """Write `best_settings.json` and the `scores` of all trials, and return these."""
     write_json(spark, f"{output}/best_settings.json", result.best.settings)
     scores = small_table(spark, result.scores(), f"{settings_schema}, {_SCORE_SCHEMA}")
@@ -49,19 +57,25 @@ def tune_architecture(spark: SparkSession, data_dir: str, output: str | None = N
     grid = {"num_hidden_layers": [1, 2], "hidden_size": [8, 32], "activation": ["relu", "tanh"]}
     result = grid_search(standard_network(), grid, *_train_and_validation(spark, data_dir))
     result.best.model.save(f"{output}/model")
-    return report_search(spark, result, "num_hidden_layers int, hidden_size int, activation string", output)
+    return report_search(
+        spark, result, "num_hidden_layers int, hidden_size int, activation string", output
+    )
 
 
 def tune_rate_and_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the linear model's schedule and batch size, and write every trial's `histories`."""
     output = output_folder(spark, output)
-    classifier = NetworkClassifier.continuing(stored_network(spark, data_dir, "linear"), n_epochs=3, batching="sharded")
+    classifier = NetworkClassifier.continuing(
+        stored_network(spark, data_dir, "linear"), n_epochs=3, batching="sharded"
+    )
     schedules = [{"name": "constant", "initial": 0.01}, {"name": "exponential", "initial": 0.03}]
     grid = {"learning_rate": schedules, "batch_size": [32, 64]}
     searched = grid_search(classifier, grid, *_train_and_validation(spark, data_dir))
 
     trials = [
-        replace(trial, settings={"schedule": trial.settings["learning_rate"]["name"], **trial.settings})
+        replace(
+            trial, settings={"schedule": trial.settings["learning_rate"]["name"], **trial.settings}
+        )
         for trial in searched.trials
     ]
     schema = "schedule string, batch_size int"
@@ -81,11 +95,17 @@ def tune_regularization(
     classifier = NetworkClassifier(classes=CLASSES, learning_rate=0.2)
     models = classifier.fit(train, [{classifier.regularization: value} for value in strengths])
     networks = {str(index): model.network for index, model in enumerate(models)}
-    measured = sorted(evaluate_networks(validation, networks).collect(), key=lambda r: int(r.model_name))
+    measured = sorted(
+        evaluate_networks(validation, networks).collect(), key=lambda r: int(r.model_name)
+    )
 
-    result = SearchResult([Trial({"regularization": v}, r.n, r.n_correct) for v, r in zip(strengths, measured)])
+    result = SearchResult(
+        [Trial({"regularization": v}, r.n, r.n_correct) for v, r in zip(strengths, measured)]
+    )
     write_json(spark, f"{output_folder(spark, output)}/best_settings.json", result.best.settings)
-    scores = [score | {"validation_loss": row.loss} for score, row in zip(result.scores(), measured)]
+    scores = [
+        score | {"validation_loss": row.loss} for score, row in zip(result.scores(), measured)
+    ]
     return small_table(
         spark,
         scores,
@@ -94,6 +114,19 @@ def tune_regularization(
     )
 
 
+def tune_dense_knn_k(
+    spark: SparkSession, data_dir: str, output: str | None = None, choices: Sequence[int] = (
+        1,
+        3,
+        7,
+        15,
+    )
+) -> DataFrame:
+    """Choose the number of neighbours, which shows the accuracy that a network has to beat."""
+    result = search_k(choices, *_train_and_validation(spark, data_dir))
+    return report_search(spark, result, "k int", output_folder(spark, output))
+
+
 def tune_and_predict(
     train: DataFrame,
     validation: DataFrame,
@@ -118,7 +151,10 @@ def tune_and_predict(
     result = grid_search(standard_network(classes=classes), grid, train, validation)
     result.best.model.save(f"{model_folder}/model")
     write_json(spark, f"{model_folder}/best_settings.json", result.best.settings)
-    scores = [score | {"settings": json.dumps(t.settings)} for score, t in zip(result.scores(), result.trials)]
+    scores = [
+        score | {"settings": json.dumps(t.settings)}
+        for score, t in zip(result.scores(), result.trials)
+    ]
 
     model = NetworkModel.load(f"{model_folder}/model")
     return write_tables(
@@ -144,7 +180,9 @@ def _train_and_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def _check_shapes(rows: DataFrame, set_name: str, sizes: Mapping[str, int]) -> Sorted:
-    faults = (F.when(~is_finite_vector(name, size), f"malformed_{name}") for name, size in sizes.items())
+    faults = (
+        F.when(~is_finite_vector(name, size), f"malformed_{name}") for name, size in sizes.items()
+    )
     reason = F.coalesce(*faults)
     quarantine = rows.select("row_id", F.lit(set_name).alias("set_name"), reason.alias("reason"))
     return Sorted(rows.where(reason.isNull()), quarantine.where("reason IS NOT NULL"))

@@ -10,15 +10,16 @@ table into which many small files were packed. Files too large to hold in a row
 instead of their content.
 """
 
+import re
 from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StructField, StructType, TimestampNTZType
 
-from formlearn.functions.answers import missing_marks, null_if_missing
-from formlearn.operators.joins import lookup_join
+from formlearn.functions.answers import MISSING_MARKS, null_if_missing, quoted
+from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.session import WHOLE_FILE_BYTES
 from formlearn.sources.storage import materialize, small_table
 
@@ -29,6 +30,11 @@ _FIELD = r'\G((?:"[^"]*+")++|[^",]*+),'
 _BYTE_ORDER_MARK = "\ufeff"
 _INTEGER = r"^[+-]?\d+\z"
 _TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_SHAPE = """CASE WHEN first_no + offset = 0 THEN 'header'
+                 WHEN size(raw) = 0 OR concat_ws(',', raw) != record THEN 'malformed'
+                 WHEN size(raw) > width THEN 'overlong'
+                 WHEN size(raw) < width THEN 'short'
+                 ELSE 'regular' END"""
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -55,7 +61,9 @@ def open_files(spark: SparkSession, files: str | DataFrame) -> DataFrame:
     return read_folder(spark, files) if isinstance(files, str) else files
 
 
-def read_records(files: DataFrame, schema: StructType | str, headers: Mapping[str, str] = {}) -> DataFrame:
+def read_records(
+    files: DataFrame, schema: StructType | str, headers: Mapping[str, str] = {}
+) -> DataFrame:
     """Parse files into the columns of `schema`, found by exact header text in any order.
 
     `headers` gives the header of the columns that are not headed by their own name. An absent
@@ -70,42 +78,34 @@ def read_records(files: DataFrame, schema: StructType | str, headers: Mapping[st
     - `record`: the raw text.
     """
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    wanted = F.lit([headers.get(field.name, field.name) for field in fields]).cast("array<string>")
+    texts = (headers.get(field.name, field.name) for field in fields)
+    places = F.array(*(F.array_position("header", text) for text in texts)).cast("array<int>")
     names = F.lit([field.name for field in fields]).cast("array<string>")
-    located = (
-        _record_runs(files)
-        .withColumn("header", _unquoted(_raw_fields("header")))
-        .withColumn("places", F.transform(wanted, lambda text: F.array_position("header", text)))
-        .select(
+    runs = _record_runs(files).withColumn("header", F.expr(_cells(_raw_fields("header"))))
+    records = runs.withColumns({"places": places, "names": names}).selectExpr(
+        "* EXCEPT (header, names)",
+        "size(header) AS width",
+        "filter(names, (name, i) -> places[i] = 0) AS absent_columns",
+    )
+    # Generators keep later filters from being pushed down, which would repeat the parsing.
+    parsed = (
+        records.selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, record)")
+        .selectExpr("*", f"explode(array({_raw_fields('record')})) AS raw")
+        .selectExpr("*", f"inline(array(struct({_SHAPE} AS shape, {_cells('raw')} AS cells)))")
+        .selectExpr(
             "file_name",
-            "first_no",
-            "records",
-            F.col("places").cast("array<int>"),
-            F.size("header").alias("width"),
-            F.filter(names, lambda _, i: F.get("places", i) == 0).alias("absent_columns"),
+            "first_no + offset AS record_no",
+            "absent_columns",
+            "shape",
+            f"shape = 'regular' AND NOT exists(cells, cell -> cell IN {MISSING_MARKS}) AS complete",
+            "record",
+            *(
+                f"if(shape = 'header', NULL, get(cells, places[{i}] - 1)) AS {quoted(field.name)}"
+                for i, field in enumerate(fields)
+            ),
         )
     )
-    records = located.select("*", F.posexplode("records").alias("offset", "record")).drop("records")
-    # A generator keeps later filters from being pushed down, which would repeat the parsing.
-    split = records.withColumn("raw", F.explode(F.array(_raw_fields("record"))))
-    shape = F.expr(
-        """CASE WHEN first_no + offset = 0 THEN 'header'
-                WHEN size(raw) = 0 OR array_join(raw, ',') != record THEN 'malformed'
-                WHEN size(raw) > width THEN 'overlong'
-                WHEN size(raw) < width THEN 'short'
-                ELSE 'regular' END AS shape"""
-    )
-    parsed = split.select("*", F.inline(F.array(F.struct(shape, _unquoted("raw").alias("cells")))))
-    cells = [F.expr(f"if(shape = 'header', NULL, get(cells, places[{i}] - 1))") for i in range(len(fields))]
-    return parsed.select(
-        "file_name",
-        F.expr("first_no + offset AS record_no"),
-        "absent_columns",
-        "shape",
-        (F.expr("shape = 'regular'") & ~F.arrays_overlap("cells", missing_marks())).alias("complete"),
-        "record",
-        *(_typed(cell, field.dataType).alias(field.name) for cell, field in zip(cells, fields)),
-    )
+    return parsed.withColumns({field.name: _typed(field) for field in fields})
 
 
 def read_csv(
@@ -118,8 +118,8 @@ def read_csv(
 
 
 def _as_files(scan: DataFrame) -> DataFrame:
-    # The source checks a file's length before it opens the file.
-    is_small = F.col("length") <= WHOLE_FILE_BYTES.of(scan.sparkSession)
+    # Spark applies this filter to the listing, so no large file is opened here.
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(scan.sparkSession)
     small = scan.where(is_small).select(_file_name("path"), F.col("content").cast("string"))
     large = scan.where(~is_small).select(_file_name("path"), "path")
     return small.unionByName(large, allowMissingColumns=True)
@@ -127,23 +127,32 @@ def _as_files(scan: DataFrame) -> DataFrame:
 
 def _record_runs(files: DataFrame) -> DataFrame:
     """Runs of consecutive `records` from number `first_no` on, with their file's raw `header`."""
-    large_paths = []
-    if "path" in files.columns:
-        # One short string per file of many megabytes, which planning a scan needs anyway.
-        large_paths = [row.path for row in files.select("path").dropna().collect()]
-        files = files.where("path IS NULL")
-    text = F.coalesce("content", F.lit(""))
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    runs = files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("found"))
-    runs = runs.selectExpr("file_name", "explode(array(if(size(found) = 0, array(''), found))) records")
-    runs = runs.selectExpr("file_name", "records[0] AS header", "0L AS first_no", "records")
-    if not large_paths:
-        return runs
-
-    records = _split_large_files(files.sparkSession, large_paths)
-    heads = records.where("record_no = 0").selectExpr("file_name", "record AS header")
+    if "path" not in files.columns:
+        return _split_whole_files(files)
+    small, large = files.where("path IS NULL"), files.where("path IS NOT NULL")
+    # One short string per file of many megabytes, which planning a scan needs anyway.
+    paths = [row.path for row in large.select("path").collect()]
+    if not paths:
+        return _split_whole_files(small)
+
+    records = _split_large_files(files.sparkSession, paths)
+    heads = SizedTable.compute(
+        records.where("record_no = 0").selectExpr("file_name", "record AS header")
+    )
     singles = records.selectExpr("file_name", "record_no AS first_no", "array(record) AS records")
-    return runs.unionByName(lookup_join(singles, heads, ["file_name"], "inner"))
+    only_blank_lines = large.join(heads.rows, "file_name", "left_anti")
+    whole = _split_whole_files(small.unionByName(only_blank_lines))
+    return whole.unionByName(lookup_join(singles, heads, ["file_name"], "inner"))
+
+
+def _split_whole_files(files: DataFrame) -> DataFrame:
+    text = f"if(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
+    found = f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+    return (
+        files.selectExpr("file_name", f"explode(array({found})) AS found")
+        .selectExpr("file_name", "if(size(found) > 0, found, array('')) AS records")
+        .selectExpr("file_name", "records[0] AS header", "0L AS first_no", "records")
+    )
 
 
 def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -153,11 +162,12 @@ def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     cannot know whether it begins inside quotes, so it counts its records for both cases; one
     summary row per split then settles which case holds and how many records came before.
     """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
-        "value AS line",
+        "make_valid_utf8(value) AS line",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
         r"value NOT IN ('', '\r') AS filled",
     )
@@ -192,22 +202,21 @@ def _file_name(path: str) -> Column:
     return F.substring_index(path, "/", -1).alias("file_name")
 
 
-def _raw_fields(record: str) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
+def _raw_fields(record: str) -> str:
+    """SQL for the fields of a record, still in their quotes."""
+    return f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
 
-def _unquoted(raw_fields: Column | str) -> Column:
-    def unquote_field(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(raw_fields, unquote_field)
+def _cells(raw_fields: str) -> str:
+    """SQL for fields without their enclosing quotes, and with doubled quotes undone."""
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    return f"""transform({raw_fields}, field -> if(startswith(field, '"'), {inner}, field))"""
 
 
-def _typed(cell: Column, kind: DataType) -> Column:
+def _typed(field: StructField) -> Column:
     """Convert a cell strictly: a plain cast would accept padding and partial times."""
-    if isinstance(kind, IntegralType):
-        return F.when(cell.rlike(_INTEGER), cell.try_cast(kind))
-    if isinstance(kind, TimestampNTZType):
-        return F.when(cell.rlike(_TIME), cell.try_cast(kind))
-    return null_if_missing(cell).try_cast(kind)
+    for kind, form in [(IntegralType, _INTEGER), (TimestampNTZType, _TIME)]:
+        if isinstance(field.dataType, kind):
+            cell = F.col(quoted(field.name))
+            return F.when(cell.rlike(form), cell.try_cast(field.dataType))
+    return null_if_missing(field.name).try_cast(field.dataType)

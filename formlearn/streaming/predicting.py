@@ -31,7 +31,9 @@ def stream_knn_scoring(
     predictions = KeyedTable(store, "predictions", schema, merge=DataFrame.distinct)
 
     def upsert(responses: DataFrame, batch: Batch) -> None:
-        predictions.upsert(model.transform(responses).select("row_id", "prediction", "fallback"), batch)
+        predictions.upsert(
+            model.transform(responses).select("row_id", "prediction", "fallback"), batch
+        )
 
     stream = stream_table(spark, data_dir, "new_responses").select("row_id", *SCORING_COLUMNS)
     run_stream(stream, store, upsert, poll_seconds)
@@ -53,8 +55,12 @@ def stream_network_scoring(
         scored = model.transform(rows.where(has_features()))
         write_tables(
             batch.folder,
-            predictions=scored.select("row_id", "prediction", F.array_max("probability").alias("confidence")),
-            quarantine=rows.where(~has_features()).withColumn("reason", F.lit("malformed_features")),
+            predictions=scored.select(
+                "row_id", "prediction", F.array_max("probability").alias("confidence")
+            ),
+            quarantine=rows.where(~has_features()).withColumn(
+                "reason", F.lit("malformed_features")
+            ),
         )
 
     stream = stream_table(spark, data_dir, "feature_vectors").select("row_id", "features")

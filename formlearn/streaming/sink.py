@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from formlearn.session import parallelism, temporary_settings
 from formlearn.sources.batches import Batch, BatchFolder
 
 
@@ -24,6 +25,11 @@ def run_stream(
             with store.commit(number) as batch:
                 write_batch(rows, batch)
 
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    trigger = {
+        "processingTime": f"{poll_seconds} seconds"
+    } if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    writer.option("checkpointLocation", f"{store.folder}/checkpoint").start().awaitTermination()
+    # By default Spark spends one task on each file of a batch just to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(store.spark)}
+    with temporary_settings(store.spark, listing):
+        writer.option("checkpointLocation", f"{store.folder}/checkpoint").start().awaitTermination()

@@ -64,10 +64,8 @@ class TrainingBlocks:
     def consecutive(cls, rows: DataFrame, key: str, batch_size: int) -> "TrainingBlocks":
         """Batches of consecutive rows in key order, each of them dealt over all tasks."""
         numbered = with_position(rows, [key])
-        n_tasks = max(
-            min(parallelism(rows.sparkSession), math.ceil(batch_size / _MIN_TASK_ROWS)),
-            math.ceil(numbered.count() / _MAX_TASK_ROWS),
-        )
+        busy_tasks = min(parallelism(rows.sparkSession), batch_size // _MIN_TASK_ROWS)
+        n_tasks = max(2, busy_tasks, math.ceil(numbered.count() / _MAX_TASK_ROWS))
         batched = numbered.withColumn("batch", F.expr(f"position div {batch_size}"))
         return cls(batched.repartition(n_tasks, "position").sortWithinPartitions("position"))
 
@@ -75,7 +73,7 @@ class TrainingBlocks:
     def shards(cls, rows: DataFrame, key: str, seed: int) -> "TrainingBlocks":
         """Random shards of bounded size, which depend on the rows but not on the cluster."""
         n_rows = rows.count()
-        n_shards = max(1, math.isqrt(n_rows // 1000), math.ceil(n_rows / _MAX_TASK_ROWS))
+        n_shards = max(2, math.isqrt(n_rows // 1000), math.ceil(n_rows / _MAX_TASK_ROWS))
         draw = F.xxhash64(key, F.lit(seed))
         dealt = rows.repartition(n_shards, draw).sortWithinPartitions(draw, key)
         return cls(dealt.withColumn("batch", F.lit(0)))

@@ -16,7 +16,14 @@ import pyarrow.parquet as pq
 
 from formlearn.form import ALL_OPTIONS, CLASSES, QUESTION_HEADERS
 
-_RATINGS = [f"{n} - So-so" for n in range(1, 6)] * 8 + ["007", "100%", "4000000", "-2", "1.#IND", None]
+_RATINGS = [f"{n} - So-so" for n in range(1, 6)] * 8 + [
+    "007",
+    "100%",
+    "4000000",
+    "-2",
+    "1.#IND",
+    None,
+]
 _LABELS = [*CLASSES] * 10 + ["claude", "Gemini ", "\U0001d400", "Ａ", "NA", None]
 _WORDS = ["Code", "code", "naïve", "ÉCOLE", "é", "it's", "a_b", "42", "٣", "слово", "\U0001d400",
           "ａ", '"quoted"', "back\\slash\\", "two\r\nlines", "gap\n\nbelow", "a,b", "🙂"]
@@ -31,17 +38,29 @@ def write_awkward_tables(folder, networks_from):
         shutil.copyfile(networks_from / f"{name}.parquet", folder / f"{name}.parquet")
     new = [{"row_id": row_id, **_answers(rng)} for row_id in _ids(rng, 80)]
     tables = {
-        "responses": [{"row_id": i, **_answers(rng), "label": rng.choice(_LABELS)} for i in _ids(rng, 330)],
+        "responses": [
+            {"row_id": i, **_answers(rng), "label": rng.choice(_LABELS)} for i in _ids(rng, 330)
+        ],
         "new_responses": new + new[:5] + new[:1] * 40,
-        "late_labels": [_report(rng, row["row_id"]) for row in new[:60] * 2 + new[:1] * 60 + [{"row_id": 1}]],
+        "late_labels": [
+            _report(rng, row["row_id"]) for row in new[:60] * 2 + new[:1] * 60 + [{"row_id": 1}]
+        ],
         "response_files": [_file(rng, number) for number in range(16)],
         "feature_vectors": [_feature_row(rng, row_id) for row_id in _ids(rng, 300)],
         "embeddings": [
-            {"vec_id": i, "embedding": _vector(rng, 64), "label": rng.choice([2, 10, -1, 2, 10, None])}
+            {
+                "vec_id": i,
+                "embedding": _vector(rng, 64),
+                "label": rng.choice([2, 10, -1, 2, 10, None]),
+            }
             for i in _ids(rng, 120)
         ],
-        "known_words": [{"word": w, "word_id": i} for w, i in [("code", 2**40), ("École", -5), ("42", 0)]],
-        "documents": [{"doc_id": i, "text": rng.choice([_text(rng), "NULL", None])} for i in range(40)],
+        "known_words": [
+            {"word": w, "word_id": i} for w, i in [("code", 2**40), ("École", -5), ("42", 0)]
+        ],
+        "documents": [
+            {"doc_id": i, "text": rng.choice([_text(rng), "NULL", None])} for i in range(40)
+        ],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -61,7 +80,9 @@ def _text(rng):
 def _answers(rng):
     answers = {
         "respondent_id": rng.randrange(-20, 20),
-        "cohort": rng.choice(["big"] * 30 + ["Big", "big ", " ", "two\nlines"] * 3 + ["tiny", "N/A"]),
+        "cohort": rng.choice(
+            ["big"] * 30 + ["Big", "big ", " ", "two\nlines"] * 3 + ["tiny", "N/A"]
+        ),
         "submitted_at": rng.choice([_START + timedelta(hours=9 * n) for n in range(25)] + [None]),
         "usage_text": rng.choice([_text(rng)] * 20 + [" ", "?!", "null"]),
         "academic_use": rng.choice(_RATINGS),
@@ -84,34 +105,60 @@ def _report(rng, row_id):
 
 def _file(rng, number):
     kind = "scoring" if number % 3 == 2 else "training"
-    columns = [*_answers(rng), *["label"] * (kind == "training"), *['A "note",\nif any'] * (number % 2)]
+    columns = [
+        *_answers(rng),
+        *["label"] * (kind == "training"),
+        *['A "note",\nif any'] * (number % 2),
+    ]
     if number in (4, 5):
         columns.remove("academic_use")
     rng.shuffle(columns)
     text = io.StringIO()
     quoting = csv.QUOTE_ALL if number % 5 == 0 else csv.QUOTE_MINIMAL
     writer = csv.writer(text, lineterminator="\r\n" if number % 4 < 2 else "\n", quoting=quoting)
-    writer.writerows([[]] * (number == 7) + [[QUESTION_HEADERS.get(name, name) for name in columns]])
+    writer.writerows(
+        [[]] * (number == 7) + [[QUESTION_HEADERS.get(name, name) for name in columns]]
+    )
     for _ in range({0: 90, 13: 0}.get(number, 15)):
         answers = _answers(rng) | {"label": rng.choice(_LABELS)}
-        answers["respondent_id"] = rng.choice([answers["respondent_id"]] * 8 + [" 7", "1.5", "9" * 20])
-        answers["submitted_at"] = rng.choice([answers["submitted_at"]] * 8 + ["2025-02-30 10:00:00", "2025-01-31"])
+        answers["respondent_id"] = rng.choice(
+            [answers["respondent_id"]] * 8 + [" 7", "1.5", "9" * 20]
+        )
+        answers["submitted_at"] = rng.choice(
+            [answers["submitted_at"]] * 8 + ["2025-02-30 10:00:00", "2025-01-31"]
+        )
         cells = [answers.get(name, rng.choice(["fine"] * 9 + [""])) for name in columns]
         writer.writerow(rng.choice([cells] * 16 + [cells[:-2], cells + [""], [], [" "]]))
-    content = "﻿" * (number % 5 < 2) + (text.getvalue().rstrip("\r\n") if number % 2 else text.getvalue())
+    content = "﻿" * (number % 5 < 2) + (
+        text.getvalue().rstrip("\r\n") if number % 2 else text.getvalue()
+    )
     name = f"{'Za'[number % 2]}_{number}.csv"
     return {"file_name": name, "kind": kind, "content": {14: None, 15: ""}.get(number, content)}
 
 
 def _vector(rng, size):
     values = [rng.randrange(-8, 9) / 8 for _ in range(size)]
-    broken = [None, [], values[1:], [math.nan, *values[1:]], [*values[1:], -math.inf], [None, *values[1:]]]
+    broken = [
+        None,
+        [],
+        values[1:],
+        [math.nan, *values[1:]],
+        [*values[1:], -math.inf],
+        [None, *values[1:]],
+    ]
     return rng.choice([values] * 35 + [[0.0] * size] * 20 + [[1000 * v for v in values]] + broken)
 
 
 def _feature_row(rng, row_id):
     one_hot = [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
-    odd = [[0.5, 0.5, 0.0], [0.2, 0.9, 0.9], [0.0, 0.0, 0.0], [1.0, 0.0], [math.nan, 0.0, 1.0], None]
+    odd = [
+        [0.5, 0.5, 0.0],
+        [0.2, 0.9, 0.9],
+        [0.0, 0.0, 0.0],
+        [1.0, 0.0],
+        [math.nan, 0.0, 1.0],
+        None,
+    ]
     return {
         "row_id": row_id,
         "set_name": rng.choice(["train"] * 12 + ["validation", "test"] * 3 + ["Train", None]),

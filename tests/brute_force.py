@@ -40,7 +40,9 @@ def rating(answer):
 
 def features(row):
     ratings = [rating(row.get(name)) for name in BASELINE_RATINGS]
-    flags = [option in (row.get(name) or "") for name in SELECTIONS for option in sorted(TARGET_OPTIONS)]
+    flags = [
+        option in (row.get(name) or "") for name in SELECTIONS for option in sorted(TARGET_OPTIONS)
+    ]
     return None if None in ratings else [float(value) for value in ratings + flags]
 
 
@@ -62,7 +64,9 @@ def nearest(vectors, query, k=3):
 
 def knn_predict(examples, queries, k=3):
     vectors = np.array([row["features"] for row in examples])
-    return [commonest(examples[p]["label"] for p in nearest(vectors, query, k)[0]) for query in queries]
+    return [
+        commonest(examples[p]["label"] for p in nearest(vectors, query, k)[0]) for query in queries
+    ]
 
 
 def split_csv(content):
@@ -168,14 +172,18 @@ class Net:
 
     def loss(self, x, t):
         squares = sum(np.square(layer[1:]).sum() for layer in self.layers)
-        return float(-(t * self.log_probabilities(x)).sum() / len(x) + self.regularization / 2 * squares)
+        return float(
+            -(t * self.log_probabilities(x)).sum() / len(x) + self.regularization / 2 * squares
+        )
 
     def gradients(self, x, t):
         steps, gradients = self.trace(x), []
         delta = (np.exp(self.log_probabilities(x)) * t.sum(axis=1)[:, None] - t) / len(x)
         for layer in self.layers[::-1]:
             inputs, _ = steps.pop()
-            gradients.insert(0, inputs.T @ delta + self.regularization * np.insert(layer[1:], 0, 0, axis=0))
+            gradients.insert(
+                0, inputs.T @ delta + self.regularization * np.insert(layer[1:], 0, 0, axis=0)
+            )
             if steps:
                 delta = delta @ layer[1:].T * self.activate(steps[-1][1])[1]
         return gradients

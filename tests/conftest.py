@@ -3,12 +3,11 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from formlearn.session import get_session
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import large_scale_strategies
+from tests.helpers import duck_tables, large_scale_strategies
 
 
 def pytest_addoption(parser):
@@ -21,7 +20,9 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
+        metafunc.parametrize(
+            "data_dir", metafunc.config.getoption("tables").split(","), indirect=True
+        )
 
 
 @pytest.fixture(scope="session")
@@ -79,10 +80,7 @@ def any_strategy(request, spark):
 
 @pytest.fixture
 def duck(data_dir):
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
-        yield connection
+    return duck_tables(data_dir)
 
 
 @pytest.fixture

@@ -2,32 +2,41 @@
 
 import json
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
+from functools import cache
 from io import StringIO
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from formlearn.session import BROADCAST_BYTES, ROWS_PER_CELL, ROWS_PER_KEY, WHOLE_FILE_BYTES
-
-
-@contextmanager
-def spark_settings(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+from formlearn.session import (
+    BROADCAST_BYTES,
+    ROWS_PER_CELL,
+    ROWS_PER_KEY,
+    WHOLE_FILE_BYTES,
+    temporary_settings,
+)
 
 
 def large_scale_strategies(spark):
     """Lower every limit, so that tiny inputs are salted, partitioned and split like huge ones."""
     limits = {BROADCAST_BYTES: 0, ROWS_PER_KEY: 10, ROWS_PER_CELL: 24, WHOLE_FILE_BYTES: 0}
-    return spark_settings(spark, {limit.key: value for limit, value in limits.items()})
+    settings = {limit.key: value for limit, value in limits.items()}
+    return temporary_settings(
+        spark, settings | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+
+
+@cache
+def duck_tables(data_dir):
+    """A DuckDB connection with a view of each table in a folder."""
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
+    return connection
 
 
 def rows_of(table):

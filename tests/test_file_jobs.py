@@ -8,6 +8,7 @@ import pytest
 
 from formlearn.form import CLASSES, SCORING_COLUMNS, TRAINING_COLUMNS
 from formlearn.plans import deliveries, files
+from formlearn.plans.inputs import packed_files
 from formlearn.sources import batches
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, rows_of, share_correct
@@ -89,17 +90,24 @@ def test_baseline_from_a_folder_and_from_packed_files(spark, data_dir, folders,
 
     report = [f"{row['split']} accuracy: {row['accuracy']:.3f}" for row in expected]
     assert Path(output, "report.txt").read_text().splitlines() == report
-    overlong = [position(row) for row in rows_of(f"{output}/quarantine") if row["reason"] == "overlong"]
+    overlong = [
+        position(row) for row in rows_of(f"{output}/quarantine") if row["reason"] == "overlong"
+    ]
     assert sorted(overlong) == overlong_positions(data_dir, "training")
 
 
 def test_knn_predictions(spark, data_dir):
     examples, records = plain.file_examples(data_dir), plain.readable_records(data_dir, "scoring")
-    voted = iter(plain.knn_predict(examples, [row["features"] for row in records if row["features"]]))
+    voted = iter(
+        plain.knn_predict(examples, [row["features"] for row in records if row["features"]])
+    )
     fallback = plain.commonest(row["label"] for row in examples)
     expected = [
         {"file_name": row["file_name"], "record_no": row["record_no"]}
-        | {"prediction": next(voted) if row["features"] else fallback, "fallback": not row["features"]}
+        | {
+            "prediction": next(voted) if row["features"] else fallback,
+            "fallback": not row["features"],
+        }
         for row in records
     ]
     assert_same_rows(files.knn_predictions_from_files(spark, data_dir), expected)
@@ -107,18 +115,28 @@ def test_knn_predictions(spark, data_dir):
 
 def test_random_guesses_are_uniform_and_repeatable(spark, data_dir, folders, output):
     guesses = rows_of(files.random_predictions_from_files(spark, data_dir))
-    assert sorted(map(position, guesses)) == list(map(position, plain.readable_records(data_dir, "scoring")))
+    assert sorted(map(position, guesses)) == list(
+        map(position, plain.readable_records(data_dir, "scoring"))
+    )
     counts, n = Counter(row["prediction"] for row in guesses), len(guesses)
     assert all(abs(counts[name] - n / 3) <= 5 * math.sqrt(2 * n / 9) for name in CLASSES)
     assert_same_rows(files.guess_files(spark, folders["scoring"], 42, output), guesses)
-    assert sorted(map(position, rows_of(f"{output}/quarantine"))) == overlong_positions(data_dir, "scoring")
+    assert sorted(
+        map(position, rows_of(f"{output}/quarantine"))
+    ) == overlong_positions(data_dir, "scoring")
 
 
 def test_custom_predictor_sees_each_record(spark, data_dir, folders):
     records = plain.readable_records(data_dir, "scoring")
-    echoed = files.score_files_with(spark, folders["scoring"], lambda rows: rows["cohort"].fillna("?"))
+    echoed = files.score_files_with(
+        spark, folders["scoring"], lambda rows: rows["cohort"].fillna("?")
+    )
     expected = [
-        {"file_name": row["file_name"], "record_no": row["record_no"], "prediction": row.get("cohort") or "?"}
+        {
+            "file_name": row["file_name"],
+            "record_no": row["record_no"],
+            "prediction": row.get("cohort") or "?",
+        }
         for row in records
     ]
     assert_same_rows(echoed, expected)
@@ -129,7 +147,11 @@ def test_custom_predictor_sees_each_record(spark, data_dir, folders):
 
 
 def test_vocabulary(spark, data_dir):
-    used = {word for row in plain.readable_records(data_dir, "training") for word in plain.answer_words(row)}
+    used = {
+        word
+        for row in plain.readable_records(data_dir, "training")
+        for word in plain.answer_words(row)
+    }
     expected = [{"word": word, "word_id": place} for place, word in enumerate(sorted(used))]
     assert_same_rows(files.vocabulary_from_files(spark, data_dir), expected)
 
@@ -145,14 +167,14 @@ def test_network_predicts_every_held_out_and_scoring_record(spark, data_dir):
 
 
 def test_network_learns_from_files(spark, learning_dir, output):
-    files.fit_network(spark, deliveries.packed_files(spark, learning_dir, "training"), output)
+    files.fit_network(spark, packed_files(spark, learning_dir, "training"), output)
     assert share_correct(f"{output}/test_predictions") >= 0.55
     first, *_, last = rows_of(f"{output}/history")
     assert last["loss"] < first["loss"]
 
 
 def test_training_quarantine_names_every_kind_of_fault(spark, awkward_dir):
-    packed = deliveries.packed_files(spark, awkward_dir, "training")
+    packed = packed_files(spark, awkward_dir, "training")
     quarantine = rows_of(deliveries.training_examples(spark, packed).quarantine)
     skipped = {row["file_name"]: row["reason"] for row in quarantine if row["record_no"] == 0}
     assert skipped == {
@@ -164,4 +186,6 @@ def test_training_quarantine_names_every_kind_of_fault(spark, awkward_dir):
         for row in plain.file_records(awkward_dir, "training")
         if row["complete"] and not row["features"] and row["file_name"] not in skipped
     ]
-    assert sorted(position(row) for row in quarantine if row["reason"] == "unreadable_rating") == unreadable
+    assert sorted(
+        position(row) for row in quarantine if row["reason"] == "unreadable_rating"
+    ) == unreadable

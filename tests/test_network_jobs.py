@@ -27,7 +27,14 @@ def test_scores(spark, data_dir):
             if plain.is_finite(row["features"], 16):
                 shares = np.exp(net.log_probabilities([row["features"]]))[0].tolist()
                 best = CLASSES[np.argmax(shares)]
-            expected.append({"model_name": name, "row_id": row["row_id"], "probability": shares, "prediction": best})
+            expected.append(
+                {
+                    "model_name": name,
+                    "row_id": row["row_id"],
+                    "probability": shares,
+                    "prediction": best,
+                }
+            )
     assert_same_rows(networks.network_scores(spark, data_dir), expected)
 
 
@@ -38,7 +45,12 @@ def test_evaluation(spark, data_dir):
         for name, net in Net.stored(data_dir).items() if len(x) else ():
             net.regularization = 0
             hits = int((net.log_probabilities(x).argmax(1) == t.argmax(1)).sum())
-            scores = {"n": len(x), "loss": net.loss(x, t), "n_correct": hits, "accuracy": hits / len(x)}
+            scores = {
+                "n": len(x),
+                "loss": net.loss(x, t),
+                "n_correct": hits,
+                "accuracy": hits / len(x),
+            }
             expected.append({"model_name": name, "set_name": set_name, **scores})
     assert_same_rows(networks.network_evaluation(spark, data_dir), expected)
 
@@ -46,7 +58,9 @@ def test_evaluation(spark, data_dir):
 def test_gradients(spark, data_dir):
     x, t = train_set(data_dir)
     expected = [
-        row for name, net in Net.stored(data_dir).items() for row in plain.as_rows(name, net.gradients(x, t), "gradient")
+        row for name, net in Net.stored(data_dir).items() for row in plain.as_rows(
+            name, net.gradients(x, t), "gradient"
+        )
     ]
     assert_same_rows(networks.network_gradients(spark, data_dir), expected)
 
@@ -87,7 +101,9 @@ def test_schedules(spark, data_dir):
         "exponential": lambda s: 0.1 * 0.95**s,
         "cosine": lambda s: 0.01 + 0.09 * math.cos(math.pi * s / 20) ** 2,
         "polynomial": lambda s: 0.01 + 0.0009 * (10 - s) ** 2,
-        "warmup_cosine": lambda s: 0.01 + 0.09 * math.cos(math.pi * max(s - 2, 0) / 16) ** 2 if s else 0.05,
+        "warmup_cosine": lambda s: 0.01 + 0.09 * math.cos(
+            math.pi * max(s - 2, 0) / 16
+        ) ** 2 if s else 0.05,
     }
     x, t = train_set(data_dir)
     expected = [
@@ -98,6 +114,16 @@ def test_schedules(spark, data_dir):
     assert_same_rows(training.train_schedules(spark, data_dir), expected)
 
 
+def test_optimizers_side_by_side(spark, data_dir):
+    x, t = train_set(data_dir)
+    expected = [
+        {"optimizer": rule, **line}
+        for rule in ("sgd", "momentum", "rmsprop", "adam")
+        for line in Net.stored(data_dir)["relu_deep"].train(x, t, [0.01] * 10, rule)
+    ]
+    assert_same_rows(training.train_optimizers(spark, data_dir), expected)
+
+
 def test_mini_batches(spark, data_dir, output):
     (x, t), net, expected = train_set(data_dir), Net.stored(data_dir)["relu_wide"], []
     size = math.ceil(len(x) / 4)
@@ -105,7 +131,9 @@ def test_mini_batches(spark, data_dir, output):
         for batch, start in enumerate(range(0, len(x), size)):
             rows = slice(start, start + size)
             [line] = net.train(x[rows], t[rows], [0.01])
-            expected.append({"epoch": epoch, "batch": batch, "n": len(x[rows]), "loss": line["loss"]})
+            expected.append(
+                {"epoch": epoch, "batch": batch, "n": len(x[rows]), "loss": line["loss"]}
+            )
     assert_same_rows(training.train_mini_batch(spark, data_dir, output), expected)
     first_epoch = sum(row["n"] * row["loss"] for row in expected if row["epoch"] == 0) / len(x)
     assert rows_of(f"{output}/history")[0]["loss"] == pytest.approx(first_epoch)
@@ -115,7 +143,9 @@ def test_resumed_run_survives_another_stop(spark, data_dir, output, monkeypatch)
     moments = plain.table(data_dir, "adam_moments")
     m, v = (plain.as_layers(moments, name) for name in "mv")
     rates = [0.01 * math.cos(math.pi * epoch / 20) ** 2 for epoch in range(4, 10)]
-    expected = Net.stored(data_dir)["tanh_small"].train(*train_set(data_dir), rates, "adam", 4, m, v)
+    expected = Net.stored(data_dir)["tanh_small"].train(
+        *train_set(data_dir), rates, "adam", 4, m, v
+    )
     save, saved_epochs = NetworkModel.save, []
 
     def save_and_crash_once(model, path):
@@ -167,7 +197,10 @@ def test_regularization_search(spark, data_dir, output):
 
 
 def test_softmax_and_model_comparison(spark, data_dir, duck):
-    train, test = (rows_of(duck.sql(f"{WITH_BASELINE_SPLIT} FROM {s} ORDER BY row_id")) for s in ("train", "test"))
+    train, test = (
+        rows_of(duck.sql(f"{WITH_BASELINE_SPLIT} FROM {s} ORDER BY row_id"))
+        for s in ("train", "test")
+    )
     classes = sorted({row["label"] for row in train})
     targets = np.array([[row["label"] == name for name in classes] for row in train], float)
     net = Net([np.zeros((11, len(classes)))])
@@ -218,15 +251,23 @@ def test_rate_and_batch_search(spark, tables_root, output):
 
 
 def test_life_cycle(spark, learning_dir, output):
-    predicted = {row["row_id"]: row for row in rows_of(tuning.network_lifecycle(spark, learning_dir, output))}
-    assert set(predicted) == {row["row_id"] for row in plain.vectors(learning_dir, "test", labelled=False)}
+    predicted = {
+        row["row_id"]: row for row in rows_of(tuning.network_lifecycle(spark, learning_dir, output))
+    }
+    assert set(predicted) == {
+        row["row_id"] for row in plain.vectors(learning_dir, "test", labelled=False)
+    }
     for row in predicted.values():
         assert sum(row["probability"]) == pytest.approx(1)
         assert row["prediction"] == CLASSES[np.argmax(row["probability"])]
-    assert share_correct([row | predicted[row["row_id"]] for row in plain.vectors(learning_dir, "test")]) >= 0.75
+    assert share_correct(
+        [row | predicted[row["row_id"]] for row in plain.vectors(learning_dir, "test")]
+    ) >= 0.75
 
     used = len(predicted) + len(plain.vectors(learning_dir, "train", "validation"))
     named = sum(row["set_name"] is not None for row in plain.table(learning_dir, "feature_vectors"))
     assert len(rows_of(f"{output}/quarantine")) == named - used
     assert len(rows_of(f"{output}/scores")) == 4
-    assert {"best_settings.json", "history", "model"} <= {path.name for path in Path(output).iterdir()}
+    assert {"best_settings.json", "history", "model"} <= {
+        path.name for path in Path(output).iterdir()
+    }

@@ -18,7 +18,9 @@ def test_approximate_neighbours(spark, data_dir):
     train, test = (plain.vectors(data_dir, name, labelled=False) for name in ("train", "test"))
     by_id = {row["row_id"]: np.array(row["features"]) for row in train}
     vectors, found, n_true = np.array(list(by_id.values())), defaultdict(list), 0
-    for row in sorted(rows_of(dense.approx_dense_neighbours(spark, data_dir)), key=lambda r: r["rank"]):
+    for row in sorted(
+        rows_of(dense.approx_dense_neighbours(spark, data_dir)), key=lambda r: r["rank"]
+    ):
         found[row["row_id"]].append((row["dist2"], row["neighbour_id"]))
     assert set(found) == {row["row_id"] for row in test}
     for row in test:
@@ -32,11 +34,17 @@ def test_approximate_neighbours(spark, data_dir):
 
 
 def test_approximate_vote(spark, data_dir):
-    train, held_out = plain.vectors(data_dir, "train"), plain.vectors(data_dir, "validation", "test")
+    train, held_out = plain.vectors(data_dir, "train"), plain.vectors(
+        data_dir, "validation", "test"
+    )
     exact = plain.knn_predict(train, [row["features"] for row in held_out])
-    predicted = sorted(rows_of(dense.approx_knn_predictions(spark, data_dir)), key=lambda r: r["row_id"])
+    predicted = sorted(
+        rows_of(dense.approx_knn_predictions(spark, data_dir)), key=lambda r: r["row_id"]
+    )
     columns = ("row_id", "set_name", "label")
-    assert [[row[c] for c in columns] for row in predicted] == [[row[c] for c in columns] for row in held_out]
+    assert [[row[c] for c in columns] for row in predicted] == [
+        [row[c] for c in columns] for row in held_out
+    ]
     differing = sum(row["prediction"] != label for row, label in zip(predicted, exact))
     assert differing <= max(2, 0.05 * len(exact))
 
@@ -71,8 +79,12 @@ def test_vocabulary_sizes(spark, data_dir):
 
 @pytest.mark.parametrize("share", [0.001, 0.02])
 def test_frequent_words(spark, data_dir, share):
-    counts = Counter(word for row in plain.table(data_dir, "responses") for word in plain.answer_words(row))
-    reported, threshold = text.approx_frequent_words(spark, data_dir, share).collect(), share * counts.total()
+    counts = Counter(
+        word for row in plain.table(data_dir, "responses") for word in plain.answer_words(row)
+    )
+    reported, threshold = text.approx_frequent_words(
+        spark, data_dir, share
+    ).collect(), share * counts.total()
     assert {word for word, n in counts.items() if n >= threshold} <= {row.word for row in reported}
     for row in reported:
         assert row.total == counts.total()
@@ -82,7 +94,10 @@ def test_frequent_words(spark, data_dir, share):
 @pytest.mark.parametrize("job", [text.text_classifier, text.all_answers_classifier])
 def test_text_models_predict_a_training_label_for_every_test_row(spark, data_dir, duck, job):
     predicted = job(spark, data_dir)
-    assert_same_rows(predicted.drop("prediction"), duck.sql(f"{WITH_BASELINE_SPLIT} SELECT row_id, label FROM test"))
+    assert_same_rows(
+        predicted.drop("prediction"),
+        duck.sql(f"{WITH_BASELINE_SPLIT} SELECT row_id, label FROM test"),
+    )
     known = duck.sql(f"{WITH_BASELINE_SPLIT} SELECT label FROM train").fetchall()
     assert set(map(tuple, predicted.select("prediction").collect())) <= set(known)
 
