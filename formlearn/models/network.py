@@ -14,7 +14,7 @@ from formlearn.models.stage import Setting, Stage
 from formlearn.operators.networks import class_probabilities
 from formlearn.sources.storage import small_table
 from formlearn.training.descent import Progress, Step
-from formlearn.training.network import Network, weight_coordinates
+from formlearn.training.network import Network, initial_weights, weight_coordinates
 
 COORDINATES = ("layer", "i", "j")
 HISTORY_SCHEMA = "epoch int, learning_rate double, loss double"
@@ -33,6 +33,11 @@ class NetworkStage(Stage):
     probability_col = Setting("the column of class probabilities to add", "probability")
     prediction_col = Setting("the column of most probable classes to add", "prediction")
 
+    def network_settings(self) -> dict[str, Any]:
+        """The values of just these settings."""
+        settings = vars(self.settings)
+        return {name: settings[name] for name in settings if hasattr(NetworkStage, name)}
+
 
 class NetworkModel(NetworkStage, Model):
     """Add class probabilities and a prediction to every row, without a shuffle.
@@ -54,6 +59,13 @@ class NetworkModel(NetworkStage, Model):
             self.progress.moments |= values
         self.weights = weights
 
+    @classmethod
+    def untrained(cls, seed: int = 0, **settings: Any) -> "NetworkModel":
+        """A network with starting weights."""
+        model = cls(np.empty(0), **settings)
+        model.weights = initial_weights(model.sizes, seed)
+        return model
+
     @property
     def sizes(self) -> tuple[int, ...]:
         """The number of units in each layer, from input to output."""

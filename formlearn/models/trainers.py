@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.models.network import NetworkModel, NetworkStage
@@ -13,19 +13,18 @@ from formlearn.models.stage import Setting
 from formlearn.sources.batches import BatchFolder
 from formlearn.training.blocks import TrainingBlocks
 from formlearn.training.descent import Run, descend_in_shards, descend_in_step
-from formlearn.training.network import initial_weights
 from formlearn.training.newton import minimize
 from formlearn.training.optimizers import make_optimizer
 from formlearn.training.schedules import epoch_rates
 
+_EPOCH_RUNNERS = {"consecutive": descend_in_step, "sharded": descend_in_shards}
+
 
 class _NetworkEstimator(NetworkStage, Estimator):
     """The loss is the mean cross-entropy plus the L2 penalty; targets may be soft."""
 
     target_col = Setting("the target vectors, one share per class", "target")
     weight_col = Setting("if set, a column that says how many equal rows a row stands for")
-    id_col = Setting("identifies a row; only needed for mini-batches", "row_id")
-    seed = Setting("decides the starting weights and the shards", 0)
 
     def _examples(self, dataset: DataFrame, *keep: str) -> DataFrame:
         s = self.settings
@@ -36,34 +35,31 @@ class _NetworkEstimator(NetworkStage, Estimator):
             (F.col(s.weight_col) if s.weight_col else F.lit(1)).cast("double").alias("weight"),
         )
 
-    def _untrained(self, blocks: TrainingBlocks) -> NetworkModel:
-        settings = _network_settings(self)
-        settings["classes"] = list(settings["classes"] or range(blocks.n_classes))
-        s = self.settings
-        sizes = (
-            blocks.n_features,
-            *[s.hidden_size] * s.num_hidden_layers,
-            len(settings["classes"]),
-        )
-        return NetworkModel(
-            initial_weights(sizes, s.seed), n_features=blocks.n_features, **settings
-        )
+    def _model_settings(self, blocks: TrainingBlocks) -> dict[str, Any]:
+        classes = list(self.settings.classes or range(blocks.n_classes))
+        if len(classes) != blocks.n_classes:
+            raise ValueError(f"There are {len(classes)} classes but {blocks.n_classes} targets")
+        return self.network_settings() | {"n_features": blocks.n_features, "classes": classes}
 
 
 class NetworkClassifier(_NetworkEstimator):
     """Train a network by gradient descent.
 
-    Without a `batch_size`, an epoch is one exact step over all rows. With one, `batching` decides:
-    "consecutive" batches follow `id_col` and each is an exact step and a Spark job of its own,
-    which suits large batches; "sharded" batches run side by side and are averaged once per epoch,
-    which suits small ones.
+    With "consecutive" batching, batches follow `id_col` and each is an exact step and a Spark job
+    of its own. That suits large batches, and without a `batch_size` all rows form one.
+
+    With "sharded" batching, random shards step through their own batches side by side and are
+    averaged once per epoch. That suits small batches, and without a `batch_size` each shard picks
+    one that fits its size.
     """
 
     optimizer = Setting("an update rule's name, or a mapping of name and options", "sgd")
     learning_rate = Setting("a number, a named schedule or a function of epoch and epochs", 0.001)
     n_epochs = Setting("the number of epochs, including those a continued model has done", 10)
-    batch_size = Setting("rows per update; None for all")
+    batch_size = Setting("rows per update")
     batching = Setting("consecutive or sharded", "consecutive")
+    id_col = Setting("identifies a row; only needed for mini-batches", "row_id")
+    seed = Setting("decides the starting weights and the shards", 0)
     max_gradient_norm = Setting("if set, longer gradients are scaled down to this length")
     progress_folder = Setting("if set, every epoch is saved here, and a rerun goes on from it")
 
@@ -72,7 +68,7 @@ class NetworkClassifier(_NetworkEstimator):
     @classmethod
     def continuing(cls, model: NetworkModel, **settings: Any) -> "NetworkClassifier":
         """Go on from a model's weights, moments and epoch count. The model is left as it is."""
-        estimator = cls(**_network_settings(model) | settings)
+        estimator = cls(**model.network_settings() | settings)
         estimator._start = model
         return estimator
 
@@ -80,36 +76,28 @@ class NetworkClassifier(_NetworkEstimator):
         self, dataset: DataFrame, paramMaps: Sequence[dict]
     ) -> Iterator[tuple[int, NetworkModel]]:
         """Train one model per parameter map, in shared passes over the rows."""
-        return iter(
-            list(enumerate(fit_together([self.copy(params) for params in paramMaps], dataset)))
-        )
+        return enumerate(fit_together([self.copy(params) for params in paramMaps], dataset))
 
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         return fit_together([self], dataset)[0]
 
-    def _is_sharded(self) -> bool:
-        s = self.settings
-        if s.batching not in ("consecutive", "sharded"):
-            raise ValueError(f"Unknown batching {s.batching!r}; use 'consecutive' or 'sharded'")
-        if s.batch_size is not None and s.batch_size < 1:
-            raise ValueError(f"A batch needs at least one row, not {s.batch_size}")
-        return s.batching == "sharded" and s.batch_size is not None
-
     def _layout(self) -> tuple:
         """Estimators with the same layout can train on the same blocks."""
         s = self.settings
-        batches = ("sharded", s.seed) if self._is_sharded() else s.batch_size
-        return s.features_col, s.target_col, s.weight_col, s.id_col, batches
+        if s.batching not in _EPOCH_RUNNERS:
+            raise ValueError(f"Unknown batching {s.batching!r}; use one of {list(_EPOCH_RUNNERS)}")
+        if s.batch_size is not None and s.batch_size < 1:
+            raise ValueError(f"A batch needs at least one row, not {s.batch_size}")
+        arrangement = s.seed if s.batching == "sharded" else s.batch_size
+        return s.features_col, s.target_col, s.weight_col, s.id_col, s.batching, arrangement
 
     def _blocks(self, dataset: DataFrame) -> TrainingBlocks:
         s = self.settings
-        if self._is_sharded():
+        if s.batching == "sharded":
             return TrainingBlocks.shards(self._examples(dataset, s.id_col), s.id_col, s.seed)
-        if s.batch_size is not None:
-            return TrainingBlocks.consecutive(
-                self._examples(dataset, s.id_col), s.id_col, s.batch_size
-            )
-        return TrainingBlocks.whole(self._examples(dataset))
+        if s.batch_size is None:
+            return TrainingBlocks.whole(self._examples(dataset))
+        return TrainingBlocks.consecutive(self._examples(dataset, s.id_col), s.id_col, s.batch_size)
 
 
 class SoftmaxRegression(_NetworkEstimator):
@@ -121,42 +109,42 @@ class SoftmaxRegression(_NetworkEstimator):
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         s = self.settings
         with TrainingBlocks.whole(self._examples(dataset)) as blocks:
-            model = _checked(self._untrained(blocks), blocks)
-            network, progress = minimize(blocks, model.network, s.tolerance, s.max_passes)
-        return NetworkModel(network.weights, progress, **vars(model.settings))
+            settings = self._model_settings(blocks)
+            start = NetworkModel.untrained(**settings).network
+            network, progress = minimize(blocks, start, s.tolerance, s.max_passes)
+        return NetworkModel(network.weights, progress, **settings)
 
 
 def fit_together(estimators: Sequence[NetworkClassifier], dataset: DataFrame) -> list[NetworkModel]:
-    """Train several networks for the price of one: each Spark job advances all of them."""
+    """Train several networks in shared passes: each Spark job advances all of them."""
     models = {}
     for layout in dict.fromkeys(estimator._layout() for estimator in estimators):
-        group = {place: e for place, e in enumerate(estimators) if e._layout() == layout}
-        leader = next(iter(group.values()))
-        descend = descend_in_shards if leader._is_sharded() else descend_in_step
-        with leader._blocks(dataset) as blocks:
-            trainings = {place: _Training(e, blocks, dataset) for place, e in group.items()}
-            while going := [t for t in trainings.values() if not t.run.finished]:
-                descend(blocks, [training.run for training in going])
+        group = [estimator for estimator in estimators if estimator._layout() == layout]
+        run_epoch = _EPOCH_RUNNERS[group[0].settings.batching]
+        with group[0]._blocks(dataset) as blocks:
+            trainings = [_Training(dataset.sparkSession, estimator, blocks) for estimator in group]
+            while going := [training for training in trainings if not training.run.finished]:
+                run_epoch(blocks, [training.run for training in going])
                 for training in going:
                     training.save_epoch()
-        models |= {place: training.model for place, training in trainings.items()}
-    return [models[place] for place in range(len(estimators))]
+        models |= {estimator: training.model for estimator, training in zip(group, trainings)}
+    return [models[estimator] for estimator in estimators]
 
 
 class _Training:
     """One estimator's model and the run that updates its weights and progress in place."""
 
-    def __init__(self, estimator: NetworkClassifier, blocks: TrainingBlocks, dataset: DataFrame):
-        s = estimator.settings
-        self._epochs = BatchFolder(
-            dataset.sparkSession, s.progress_folder
-        ) if s.progress_folder else None
+    def __init__(self, spark: SparkSession, estimator: NetworkClassifier, blocks: TrainingBlocks):
+        s, start = estimator.settings, estimator._start
+        self._epochs = BatchFolder(spark, s.progress_folder) if s.progress_folder else None
         if self._epochs and (saved := self._epochs.committed()):
             start = NetworkModel.load(self._epochs.path(saved[-1]))
-        else:
-            start = estimator._start or estimator._untrained(blocks)
-        settings = vars(_checked(start, blocks).settings) | {"regularization": s.regularization}
-        self.model = NetworkModel(start.weights.copy(), copy.deepcopy(start.progress), **settings)
+
+        self.model = NetworkModel.untrained(s.seed, **estimator._model_settings(blocks))
+        if start is not None:
+            if start.sizes != self.model.sizes:
+                raise ValueError(f"Cannot continue layers of {start.sizes} as {self.model.sizes}")
+            self.model.weights, self.model.progress = copy.deepcopy((start.weights, start.progress))
         self.run = Run(
             self.model.network,
             self.model.progress,
@@ -171,19 +159,3 @@ class _Training:
         if self._epochs:
             with self._epochs.commit(self.model.progress.epochs_done) as batch:
                 self.model.save(batch.folder)
-
-
-def _network_settings(stage: NetworkStage) -> dict[str, Any]:
-    return {
-        name: value for name, value in vars(stage.settings).items() if hasattr(NetworkStage, name)
-    }
-
-
-def _checked(model: NetworkModel, blocks: TrainingBlocks) -> NetworkModel:
-    n_features, *_, n_classes = model.sizes
-    if (n_features, n_classes) != (blocks.n_features, blocks.n_classes):
-        raise ValueError(
-            f"The network takes {n_features} features and {n_classes} classes, "
-            f"but the rows have {blocks.n_features} and {blocks.n_classes}"
-        )
-    return model

@@ -35,7 +35,6 @@ def standard_network(**settings: Any) -> NetworkClassifier:
         "optimizer": "adam",
         "learning_rate": {"name": "cosine", "initial": 0.03},
         "n_epochs": 6,
-        "batch_size": 64,
         "batching": "sharded",
         "max_gradient_norm": 1.0,
     }

@@ -27,7 +27,7 @@ class Limit:
 
 
 # The largest measured table that is broadcast; anything larger is joined through a shuffle.
-BROADCAST_BYTES = Limit("spark.formlearn.broadcastBytes", 32 * 2**20)
+BROADCAST_BYTES = Limit("spark.formlearn.broadcastBytes", 64 * 2**20)
 # The most rows of a single join key that go to one task before the key is salted.
 ROWS_PER_KEY = Limit("spark.formlearn.rowsPerKey", 1_000_000)
 # The number of examples per cell that the partitioned neighbour search aims for.

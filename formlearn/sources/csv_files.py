@@ -8,6 +8,9 @@ shuffle. Large files are read in splits, and a running count of quotes tells whe
 A set of files is a DataFrame of `file_name` and `content`. A folder yields one, and so does a
 table into which many small files were packed. Files too large to hold in a row have a `path`
 instead of their content.
+
+Files are UTF-8 with RFC 4180 quoting. A quote that is never closed makes everything up to the next
+quote one malformed record, and a single record has to fit in a task's memory.
 """
 
 import re
@@ -20,7 +23,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType, TimestampNT
 
 from formlearn.functions.answers import MISSING_MARKS, null_if_missing, quoted
 from formlearn.operators.joins import SizedTable, lookup_join
-from formlearn.session import WHOLE_FILE_BYTES
+from formlearn.session import WHOLE_FILE_BYTES, parallelism
 from formlearn.sources.storage import materialize, small_table
 
 # A record runs to the first line end outside quotes; empty lines match nothing.
@@ -36,6 +39,8 @@ _SHAPE = """CASE WHEN first_no + offset = 0 THEN 'header'
                  WHEN size(raw) < width THEN 'short'
                  ELSE 'regular' END"""
 
+_PACKED_FILE_BYTES = 2 * 2**20
+_RUN_RECORDS = 1000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -128,7 +133,7 @@ def _as_files(scan: DataFrame) -> DataFrame:
 def _record_runs(files: DataFrame) -> DataFrame:
     """Runs of consecutive `records` from number `first_no` on, with their file's raw `header`."""
     if "path" not in files.columns:
-        return _split_whole_files(files)
+        return _split_packed_files(files)
     small, large = files.where("path IS NULL"), files.where("path IS NOT NULL")
     # One short string per file of many megabytes, which planning a scan needs anyway.
     paths = [row.path for row in large.select("path").collect()]
@@ -136,9 +141,8 @@ def _record_runs(files: DataFrame) -> DataFrame:
         return _split_whole_files(small)
 
     records = _split_large_files(files.sparkSession, paths)
-    heads = SizedTable.compute(
-        records.where("record_no = 0").selectExpr("file_name", "record AS header")
-    )
+    first_records = records.where("record_no = 0").selectExpr("file_name", "record AS header")
+    heads = SizedTable.compute(first_records)
     singles = records.selectExpr("file_name", "record_no AS first_no", "array(record) AS records")
     only_blank_lines = large.join(heads.rows, "file_name", "left_anti")
     whole = _split_whole_files(small.unionByName(only_blank_lines))
@@ -155,6 +159,23 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _split_packed_files(files: DataFrame) -> DataFrame:
+    """Deal the records of an oversized packed file over all tasks; other files stay in place."""
+    is_oversized = F.expr(f"coalesce(octet_length(content), 0) > {_PACKED_FILE_BYTES}")
+    runs = (
+        _split_whole_files(files.where(is_oversized))
+        .withColumn("starts", F.expr(f"sequence(0, size(records) - 1, {_RUN_RECORDS})"))
+        .selectExpr(
+            "file_name",
+            "header",
+            f"""inline(transform(starts, i -> (bigint(i), slice(records, i + 1, {_RUN_RECORDS}))))
+                AS (first_no, records)""",
+        )
+        .repartition(parallelism(files.sparkSession), "file_name", "first_no")
+    )
+    return _split_whole_files(files.where(~is_oversized)).unionByName(runs)
+
+
 def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Number the records of files that many tasks read, each a split of the lines.
 

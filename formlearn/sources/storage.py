@@ -8,7 +8,9 @@ that Spark can read works the same way.
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from typing import Any
 
@@ -19,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from formlearn.session import run_together
 
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -55,12 +59,28 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into scratch Parquet, for later passes that read some columns only."""
     spark = df.sparkSession
     scratch = _scratch_folder(shared_folder(spark))
-    stored = write_table(df, f"{scratch}/{uuid.uuid4().hex}")
+    table = f"{scratch}/{uuid.uuid4().hex}"
+    _scoped_tables.get([]).append(table)
+    stored = write_table(df, table)
     file_system, path = _locate(spark, scratch)
     file_system.deleteOnExit(path)
     return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, so a long run piles none up."""
+    made: list[str] = []
+    outer = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for table in made:
+            file_system, path = _locate(spark, table)
+            file_system.delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once into a reliable checkpoint, which keeps its partitions as they are."""
     shared_folder(df.sparkSession)

@@ -11,7 +11,7 @@ from formlearn.plans.deliveries import training_examples
 from formlearn.session import spread
 from formlearn.sources.batches import Batch, BatchFolder, KeyedTable
 from formlearn.sources.csv_files import stream_folder
-from formlearn.sources.storage import checkpoint, output_folder, write_table, write_tables
+from formlearn.sources.storage import checkpoint, output_folder, write_tables
 from formlearn.sources.tables import stream_table
 from formlearn.streaming.sink import run_stream
 
@@ -45,11 +45,12 @@ def stream_vocabulary(
     """
     store = BatchFolder(spark, output_folder(spark, output))
     vocabulary = KeyedTable(store, "vocabulary", VOCABULARY_SCHEMA, _add_counts)
+    seen = KeyedTable(store, "seen", "row_id bigint", merge=DataFrame.distinct)
 
     def merge(responses: DataFrame, batch: Batch) -> None:
-        seen = within_key_range(store.read("seen", "row_id bigint"), responses, "row_id")
-        fresh = checkpoint(responses.distinct().join(seen, "row_id", "left_anti"))
-        write_table(fresh.select("row_id"), f"{batch.folder}/seen")
+        earlier = within_key_range(seen.versions(), responses, "row_id")
+        fresh = checkpoint(responses.distinct().join(earlier, "row_id", "left_anti"))
+        seen.upsert(fresh.select("row_id"), batch)
 
         known = vocabulary.read().select("word", "word_id")
         used = spread(fresh).select(F.explode(F.array_distinct(words("text"))).alias("word"))

@@ -35,7 +35,6 @@ def train_online(
                 optimizer="adam",
                 learning_rate=0.01,
                 n_epochs=model.progress.epochs_done + epochs_per_batch,
-                batch_size=32,
                 batching="sharded",
                 max_gradient_norm=1.0,
             ).fit(rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from formlearn.session import parallelism, temporary_settings
 from formlearn.sources.batches import Batch, BatchFolder
+from formlearn.sources.storage import scratch_scope
 
 
 def run_stream(
@@ -22,7 +23,7 @@ def run_stream(
 
     def process(rows: DataFrame, number: int) -> None:
         if not store.has(number):
-            with store.commit(number) as batch:
+            with scratch_scope(store.spark), store.commit(number) as batch:
                 write_batch(rows, batch)
 
     trigger = {

@@ -123,14 +123,19 @@ def _descend_locally(runs: Sequence[Run], shard: Block) -> np.ndarray:
     for run in copy.deepcopy(runs):
         order = np.random.default_rng(run.progress.epochs_done).permutation(len(shard.weights))
         features, targets, weights = (values[order] for values in shard)
-        loss = 0.0
-        for start in range(0, len(order), run.batch_size):
-            batch = slice(start, start + run.batch_size)
+        loss, batch_size = 0.0, run.batch_size or _fitting_batch_size(len(order))
+        for start in range(0, len(order), batch_size):
+            batch = slice(start, start + batch_size)
             size = weights[batch].sum()
             loss += size * run.update(run.network.loss_sums(features[batch], targets[batch]), size)
         results += [[loss / n, run.progress.n_updates], *run.state]
     return n * np.concatenate(results)
 
 
+def _fitting_batch_size(n_rows: int) -> int:
+    """Small shards still take dozens of steps, and large ones get efficient matrix products."""
+    return min(max(n_rows // 64, 16), 512)
+
+
 def _cut(vector: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return np.split(vector, np.cumsum(sizes)[:-1])

@@ -72,6 +72,14 @@ def test_a_large_file_is_read_in_splits_that_start_anywhere(spark, tmp_path):
         )
 
 
+def test_an_oversized_packed_file_is_parsed_by_many_tasks(spark):
+    content = as_csv("ab", [[number, "x" * 200] for number in range(1, 20_000)], "\n")
+    packed = spark.createDataFrame([("big.csv", content)], ["file_name", "content"])
+    parsed = read_csv(spark, packed, "a bigint").selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(row[1:3] for row in parsed) == [(number, number) for number in range(1, 20_000)]
+    assert len({row[3] for row in parsed}) > 2
+
+
 def test_a_very_long_field_is_kept_whole(spark, tmp_path):
     field = 'say "hi",\n' * 200_000
     (tmp_path / "long.csv").write_text(as_csv("a", [[field]], "\n"))
