@@ -75,14 +75,14 @@ def _parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         for parameter in filter(_value_type, inspect.signature(job).parameters.values()):
-            required = parameter.default is parameter.empty
+            has_plain_default = isinstance(parameter.default, (int, float, str, tuple))
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_value_type(parameter),
                 nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-                required=required,
+                required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                help=None if required or parameter.default is None else f"default: {parameter.default}",
+                help=f"default: {parameter.default}" if has_plain_default else None,
             )
         command.add_argument("--result", help="write the returned table here instead of showing it")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")

@@ -23,9 +23,9 @@ def is_finite_vector(vector: str, size: int) -> Column:
 
 
 def top_class(scores: Column | str, classes: Sequence) -> Column:
-    """The class with the largest score; the earlier class wins a tie."""
-    first_maximum = F.array_position(scores, F.array_max(scores)).cast("int")
-    return F.element_at(F.lit(list(classes)), first_maximum)
+    """The class with the largest score; the earlier class wins a tie, and null scores give null."""
+    first_maximum = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+    return F.get(F.lit(list(classes)), first_maximum)
 
 
 def one_hot(index: Column, size: int) -> Column:

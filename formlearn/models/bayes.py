@@ -70,7 +70,7 @@ class NaiveBayesModel(_BayesStage, Model):
         self.vocabulary = vocabulary
 
     def predict(self, dataset: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Just each id, its `keep` columns and its prediction; cheaper than `transform` by a join."""
+        """Each id with its `keep` columns and prediction; cheaper than `transform` by a join."""
         s = self.settings
         occurrences = _term_occurrences(dataset, s.terms_col, s.id_col, *keep)
         vocabulary = SizedTable.of_stored(self.vocabulary.drop("n"))

@@ -22,6 +22,10 @@ class AnswerEncoder(Stage, Transformer):
     fill_rating = Setting("stand-in for an unreadable rating; if None the vector is null")
     features_col = Setting("the column to add", "features")
 
+    def input_columns(self) -> list[str]:
+        """The answer columns that the encoder reads."""
+        return [*self.settings.rating_cols, *self.settings.options]
+
     def feature_names(self) -> list[str]:
         """The name of each feature, in vector order."""
         return feature_names(self.settings.rating_cols, self.settings.options)

@@ -58,6 +58,7 @@ class KnnModel(_KnnStage, Model):
     """Predict by unweighted majority vote; the smallest label wins a tied vote.
 
     Every row gets a prediction: one without a vector gets the commonest training label.
+    Predicting from fewer than k examples is an error.
     """
 
     fallback_label = Setting("the prediction for a row without a vector")
@@ -65,7 +66,7 @@ class KnnModel(_KnnStage, Model):
     def __init__(self, examples: DataFrame | SizedTable, **settings: Any):
         super().__init__(**settings)
         sized = examples if isinstance(examples, SizedTable) else SizedTable.of_stored(examples)
-        self.search = require_quorum(NeighbourSearch(sized, self._spec()))
+        self.search = NeighbourSearch(sized, self._spec())
 
     @property
     def examples(self) -> DataFrame:
@@ -87,7 +88,8 @@ class KnnModel(_KnnStage, Model):
         added = {s.prediction_col: F.coalesce(s.prediction_col, F.lit(s.fallback_label))}
         if s.fallback_col:
             added[s.fallback_col] = F.isnull(s.features_col)
-        return self.search.annotate(dataset, *answers, recall=s.recall).withColumns(added)
+        search = require_quorum(self.search)
+        return search.annotate(dataset, *answers, recall=s.recall).withColumns(added)
 
 
 def _refuse_null(examples: DataFrame, features_col: str) -> DataFrame:

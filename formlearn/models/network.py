@@ -102,9 +102,8 @@ class NetworkModel(NetworkStage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
-        scored = dataset.withColumn(
-            s.probability_col, class_probabilities(s.features_col, self.network)
-        )
+        probabilities = class_probabilities(s.features_col, self.network)
+        scored = dataset.withColumn(s.probability_col, probabilities)
         return scored.withColumn(s.prediction_col, top_class(s.probability_col, s.classes))
 
     def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:
@@ -124,9 +123,8 @@ def weight_vectors(table: pa.Table, sizes: tuple[int, ...]) -> dict[str, np.ndar
 
     The table must have exactly one finite value for each weight that the layer sizes call for.
     """
-    table, expected = table.sort_by(
-        [(name, "ascending") for name in COORDINATES]
-    ), weight_coordinates(sizes)
+    table = table.sort_by([(name, "ascending") for name in COORDINATES])
+    expected = weight_coordinates(sizes)
     if not all(np.array_equal(table[name].to_numpy(), expected[name]) for name in COORDINATES):
         raise ValueError(
             f"The {len(table)} stored rows don't match the {len(expected['i'])} weights "

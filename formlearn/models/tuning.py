@@ -1,7 +1,8 @@
 """Grid search on a validation set that the caller provides."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import product
 from typing import Any
 
@@ -16,18 +17,23 @@ from formlearn.operators.neighbours.voting import knn_outcomes, majority_label
 
 @dataclass(frozen=True)
 class Trial:
-    """One combination of settings and how it did on the validation rows."""
+    """One combination of settings, how it did, and any `details` that a report should show."""
 
     settings: dict[str, Any]
     n: int
     n_correct: int
     model: Model | None = None
+    details: dict[str, Any] = field(default_factory=dict)
 
     @property
     def accuracy(self) -> float:
         """The share of validation rows predicted correctly."""
         return self.n_correct / self.n
 
+    def settings_json(self) -> str:
+        """The settings as JSON; a function, such as a custom schedule, is described by its repr."""
+        return json.dumps(self.settings, default=repr)
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -45,11 +51,17 @@ class SearchResult:
         return max(self.trials, key=lambda trial: trial.n_correct)
 
     def scores(self) -> list[dict[str, Any]]:
-        """Each trial's `grid_index`, settings, `n`, `n_correct`, `accuracy` and `is_best`."""
+        """Each trial's settings, details, `grid_index`, counts, `accuracy` and `is_best`."""
         return [
-            trial.settings
-            | {"grid_index": index, "n": trial.n, "n_correct": trial.n_correct}
-            | {"accuracy": trial.accuracy, "is_best": trial is self.best}
+            {
+                **trial.settings,
+                **trial.details,
+                "grid_index": index,
+                "n": trial.n,
+                "n_correct": trial.n_correct,
+                "accuracy": trial.accuracy,
+                "is_best": trial is self.best,
+            }
             for index, trial in enumerate(self.trials)
         ]
 

@@ -49,11 +49,23 @@ class ExampleBlock:
         asked = np.column_stack(
             [queries["_limit"], queries["_slack"], owners, to_matrix(queries["_vector"])]
         )
+        # Equal queries are searched once.
         as_bytes = np.ascontiguousarray(asked).view(f"V{asked[0].nbytes}").ravel()
         _, distinct, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
         limits, slack, owners = asked[distinct, :3].T
         best = _Shortlist(self, asked[distinct, 3:], limits, owners, k)
+        self._search(best, slack)
 
+        distances, rows = best.distances[copy_of], best.rows[copy_of]
+        found = rows != _NOBODY
+        neighbours = pa.StructArray.from_arrays(
+            [distances[found], *self.reported.take(rows[found]).flatten()],
+            names=["dist2", *self.reported.type.names],
+        )
+        return to_lists(neighbours, found.sum(axis=1))
+
+    def _search(self, best: "_Shortlist", slack: np.ndarray) -> None:
+        """Scan each query's own cell, then the cells that could still improve on it."""
         homes = self.cells.locate(best.queries)
         for cell, askers in rows_by_value(homes).items():
             best.scan(askers, self.members[cell])
@@ -68,20 +80,17 @@ class ExampleBlock:
             covered = reach
         best.merge()
 
-        distances, rows = best.distances[copy_of], best.rows[copy_of]
-        found = rows != _NOBODY
-        neighbours = pa.StructArray.from_arrays(
-            [distances[found], *self.reported.take(rows[found]).flatten()],
-            names=["dist2", *self.reported.type.names],
-        )
-        return to_lists(neighbours, found.sum(axis=1))
-
 
 class _Shortlist:
     """The `k` best examples so far for each query; free places hold the query's limit."""
 
     def __init__(
-        self, block: ExampleBlock, queries: np.ndarray, limits: np.ndarray, owners: np.ndarray, k: int
+        self,
+        block: ExampleBlock,
+        queries: np.ndarray,
+        limits: np.ndarray,
+        owners: np.ndarray,
+        k: int,
     ):
         self.block, self.queries, self.owners, self.k = block, queries, owners, k
         self.has_owners = owners.max() >= 0
@@ -154,9 +163,8 @@ class _Sieve:
         kept = 1 - self._error
         left = [-2 * queries, np.ones((len(queries), 1)), kept * self._lengths[:, None]]
         right = [examples, kept * lengths[:, None], np.ones((len(examples), 1))]
-        self._queries, self._examples = (
-            np.hstack(side, dtype=self._type) for side in (left, right)
-        )
+        self._queries = np.hstack(left, dtype=self._type)
+        self._examples = np.hstack(right, dtype=self._type)
 
     def floors(self, examples: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """A matrix of examples by queries that does not exceed their true distances."""

@@ -135,14 +135,9 @@ def _measure_boxes(examples: DataFrame, cells: dict[str, Cells]) -> None:
         .sort_by([("_cell", "ascending"), ("axis", "ascending")])
     )
     for group, rows in rows_by_value(boxes["_group"].combine_chunks()).items():
-        n_axes = cells[group].low.shape[1]
-        ids, low, high = (
-            boxes[name].take(rows).to_numpy().reshape(-1, n_axes) for name in (
-                "_cell",
-                "low",
-                "high",
-            )
-        )
+        shape = (-1, cells[group].low.shape[1])
+        columns = boxes.select(["_cell", "low", "high"]).take(rows).columns
+        ids, low, high = (column.to_numpy().reshape(shape) for column in columns)
         cells[group].set_boxes(ids[:, 0], low, high)
 
 
@@ -173,9 +168,8 @@ def _other_cells(cells: dict[str, Cells]) -> Column:
                 visitors.append(rows[askers[homes[askers] != cell]])
                 visited.append(np.full(len(visitors[-1]), cell, np.int32))
         visitors, visited = np.concatenate(visitors), np.concatenate(visited)
-        return to_lists(
-            visited[np.argsort(visitors)], np.bincount(visitors, minlength=len(vectors))
-        )
+        n_visits = np.bincount(visitors, minlength=len(vectors))
+        return to_lists(visited[np.argsort(visitors)], n_visits)
 
     limit = F.expr("_limit / pow(1 + _slack, 2)")
     return F.arrow_udf(reach, "array<int>")("_group", "_vector", limit)

@@ -20,6 +20,7 @@ from formlearn.operators.neighbours.voting import (
 from formlearn.operators.splitting import TRAIN_FRACTION, Split, ordered_split, ranked_split
 from formlearn.plans.inputs import (
     answer_encoder,
+    baseline_examples,
     baseline_split,
     encode_responses,
     usable_responses,
@@ -44,9 +45,8 @@ def evaluate_responses(
     """
     examples = encode_responses(responses, encoder)
     scores = split_accuracy(ordered_split(examples.rows, fraction=fraction), SearchSpec(k))
-    return report_accuracy(
-        scores, output_folder(responses.sparkSession, output), quarantine=examples.quarantine
-    )
+    output = output_folder(responses.sparkSession, output)
+    return report_accuracy(scores, output, quarantine=examples.quarantine)
 
 
 def split_accuracy(split: Split, spec: SearchSpec = SearchSpec()) -> DataFrame:
@@ -73,7 +73,9 @@ def baseline_accuracy(spark: SparkSession, data_dir: str, output: str | None = N
 
 def knn_all_choices_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the baseline when it uses every rating and every option of the form."""
-    return split_accuracy(baseline_split(spark, data_dir, answer_encoder(ALL_RATINGS, ALL_OPTIONS)))
+    responses = read_table(spark, data_dir, "responses")
+    examples = encode_responses(responses, answer_encoder(ALL_RATINGS, ALL_OPTIONS))
+    return split_accuracy(ordered_split(examples.rows))
 
 
 def baseline_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,7 @@ def baseline_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cohorts with fewer than three training rows are left out.
     """
-    examples = encode_responses(read_table(spark, data_dir, "responses"), keep=["cohort"]).rows
-    split = ranked_split(examples, ["row_id"], by=["cohort"])
+    split = ranked_split(baseline_examples(spark, data_dir, "cohort"), ["row_id"], by=["cohort"])
     search = NeighbourSearch.over(split.train, SearchSpec(by=["cohort"]))
     outcomes = vote_on_tally(tally(split.rows, "cohort", "features", "split", "label"), search)
     return accuracy(outcomes, ["cohort", "split"], weight="n")

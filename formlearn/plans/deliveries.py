@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from formlearn.form import QUESTION_HEADERS, SCORING_COLUMNS, TRAINING_COLUMNS
 from formlearn.models.encoders import AnswerEncoder
-from formlearn.plans.inputs import Sorted, answer_encoder
+from formlearn.plans.inputs import Screened, answer_encoder
 from formlearn.sources.batches import BatchFolder
 from formlearn.sources.csv_files import open_files, read_records
 from formlearn.sources.storage import materialize, output_folder, write_table, write_tables
@@ -23,46 +23,46 @@ Files = str | DataFrame
 POSITION = ("file_name", "record_no")
 RECORD_SCHEMA = f"{ANSWER_SCHEMA}, label string"
 LOADED_SCHEMA = f"file_name string, record_no bigint, kind string, {RECORD_SCHEMA}"
-QUARANTINE_SCHEMA = "file_name string, record_no bigint, reason string, record string"
 
 _NEEDED_COLUMNS = {"training": TRAINING_COLUMNS, "scoring": SCORING_COLUMNS}
 
 
-def readable_records(spark: SparkSession, files: Files, columns: Sequence[str]) -> Sorted:
+def readable_records(spark: SparkSession, files: Files, columns: Sequence[str]) -> Screened:
     """The given columns of every record, however incomplete; broken records are quarantined."""
     records = _records(spark, files, columns).where("record_no > 0")
-    return _sorted(_store(records, columns, _broken_shape()))
+    return _screened(_store(records, columns, _broken_shape()))
 
 
 def training_examples(
     spark: SparkSession, files: Files, encoder: AnswerEncoder | None = None
-) -> Sorted:
+) -> Screened:
     """The `features` and `label` of every complete record.
 
     Files that lack a needed column, broken records and unreadable ratings are quarantined. A
     skipped file is listed once, by its header.
     """
     encoder = encoder or answer_encoder()
-    needed = [*encoder.settings.rating_cols, *encoder.settings.options, "label"]
+    records = _records(spark, files, [*encoder.input_columns(), "label"])
     skipped_file = F.expr("record_no = 0 AND size(absent_columns) > 0")
     example = F.expr("complete AND size(absent_columns) = 0")
-    records = _records(spark, files, needed).where(
-        skipped_file | example | _broken_shape().isNotNull()
-    )
+    records = records.where(skipped_file | example | _broken_shape().isNotNull())
     reason = F.coalesce(
         F.when(skipped_file, F.expr("'missing_columns: ' || array_join(absent_columns, ', ')")),
         _broken_shape(),
         F.when(F.isnull("features"), "unreadable_rating"),
     )
-    return _sorted(_store(encoder.transform(records), ["features", "label"], reason))
+    return _screened(_store(encoder.transform(records), ["features", "label"], reason))
 
 
 def check_files(
-    spark: SparkSession, training: Files | None = None, scoring: Files | None = None, output: str | None = None
+    spark: SparkSession,
+    training: Files | None = None,
+    scoring: Files | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Write a report on each delivered file: its `status`, absent columns and record counts.
 
-    The status is "empty", "missing_columns" or "ok". No file, however broken, stops the run.
+    The status is "empty", "missing_columns" or "ok". A bad file does not stop the run.
     """
     reports = []
     for kind, files in _by_kind(training, scoring).items():
@@ -86,7 +86,10 @@ def check_files(
 
 
 def load_files(
-    spark: SparkSession, training: Files | None = None, scoring: Files | None = None, output: str | None = None
+    spark: SparkSession,
+    training: Files | None = None,
+    scoring: Files | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Load files into one typed table with short column names, and return all of that table.
 
@@ -98,12 +101,11 @@ def load_files(
     columns = StructType.fromDDL(RECORD_SCHEMA).names
     parts = []
     for kind, files in _by_kind(training, scoring).items():
-        new = open_files(spark, files).join(
-            loaded.where(F.col("kind") == kind), "file_name", "left_anti"
-        )
+        done = loaded.where(F.col("kind") == kind)
+        new = open_files(spark, files).join(done, "file_name", "left_anti")
         parts.append(_records(spark, new, columns).withColumn("kind", F.lit(kind)))
     parsed = _store(reduce(DataFrame.unionByName, parts), ["kind", *columns], _broken_shape())
-    records, quarantine = _sorted(parsed.where("record_no > 0"))
+    records, quarantine = _screened(parsed.where("record_no > 0"))
     with store.commit() as batch:
         names = parsed.where("record_no = 0").select("file_name", "kind")
         write_tables(batch.folder, records=records, quarantine=quarantine, files=names)
@@ -132,13 +134,12 @@ def _broken_shape() -> Column:
 def _store(records: DataFrame, columns: Sequence[str], reason: Column) -> DataFrame:
     """Parse once for both outputs. The raw text is kept only where there is a reason to."""
     raw = F.expr("if(reason IS NULL, NULL, record) AS record")
-    return materialize(
-        records.withColumn("reason", reason).select(*POSITION, *columns, "reason", raw)
-    )
+    judged = records.withColumn("reason", reason)
+    return materialize(judged.select(*POSITION, *columns, "reason", raw))
 
 
-def _sorted(stored: DataFrame) -> Sorted:
-    return Sorted(
+def _screened(stored: DataFrame) -> Screened:
+    return Screened(
         stored.where("reason IS NULL").drop("reason", "record"),
         stored.where("reason IS NOT NULL").select(*POSITION, "reason", "record"),
     )

@@ -33,9 +33,8 @@ def approx_knn_predictions(spark: SparkSession, data_dir: str, recall: float = 0
 def knn_embedding_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ordered split and the vote on wide embeddings with integer labels."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    usable = embeddings.where("label IS NOT NULL").where(
-        is_finite_vector("embedding", EMBEDDING_SIZE)
-    )
+    well_formed = embeddings.where(is_finite_vector("embedding", EMBEDDING_SIZE))
+    usable = well_formed.where("label IS NOT NULL")
     split = ordered_split(usable, "vec_id")
     model = KnnClassifier(features_col="embedding", tie_break=["vec_id"]).fit(split.train)
     return model.transform(split.rows).select("vec_id", "split", "label", "prediction")

@@ -16,4 +16,5 @@ EMBEDDING_PREDICTIONS = f"""
         WHERE label IS NOT NULL AND {finite("embedding", 64)}),
     examples AS {with_split("vectors")},
     train AS (FROM examples WHERE split = 'train')
-    SELECT row_id AS vec_id, split, label, prediction FROM {vote(neighbours("examples", "train"))}"""
+    SELECT row_id AS vec_id, split, label, prediction
+    FROM {vote(neighbours("examples", "train"))}"""

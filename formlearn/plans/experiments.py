@@ -27,18 +27,15 @@ from formlearn.operators.neighbours.voting import (
 )
 from formlearn.operators.ordering import KeyRanks
 from formlearn.operators.splitting import ordered_split
-from formlearn.plans.inputs import answer_encoder, baseline_split, encode_responses
-from formlearn.plans.tuning import report_search
+from formlearn.plans.inputs import answer_encoder, baseline_examples, baseline_split
+from formlearn.plans.tuning import SCORE_SCHEMA, report_search
 from formlearn.session import run_together
 from formlearn.sources.storage import checkpoint, output_folder, write_table
-from formlearn.sources.tables import read_table
 
 
 def knn_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Cross-validate the baseline in folds that keep each respondent's answers together."""
-    examples = encode_responses(
-        read_table(spark, data_dir, "responses"), keep=["respondent_id"]
-    ).rows
+    examples = baseline_examples(spark, data_dir, "respondent_id")
     rows = examples.withColumn("fold", F.pmod("respondent_id", n_folds).cast("int"))
     spec = SearchSpec(by=["fold"])
     other_folds = F.explode(F.array_remove(F.lit(list(range(n_folds))), F.col("fold")))
@@ -47,9 +44,7 @@ def knn_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -
 
     outcomes = vote_on_tally(tally(rows, "fold", "features", "label"), search)
     scores = accuracy(outcomes, ["fold"], weight="n")
-    return scores.select(
-        "fold", (n_rows - F.col("n")).alias("n_train"), "n", "n_correct", "accuracy"
-    )
+    return scores.selectExpr("fold", f"{n_rows} - n AS n_train", "n", "n_correct", "accuracy")
 
 
 def knn_leave_respondent_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +52,7 @@ def knn_leave_respondent_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This accuracy owes nothing to self-matches or double submissions.
     """
-    examples = encode_responses(
-        read_table(spark, data_dir, "responses"), keep=["respondent_id"]
-    ).rows
+    examples = baseline_examples(spark, data_dir, "respondent_id")
     predicted = predict_from_others(examples, owner="respondent_id")
     return accuracy(predicted.where("prediction IS NOT NULL"), ["respondent_id"])
 
@@ -73,16 +66,11 @@ def knn_learning_curve(
         spark, [lambda: _compacted(split.train), lambda: KeyRanks(split.train, "row_id")]
     )
     sizes = [max(spec.k, len(ranks) * percent // 100) for percent in percents]
-    steps = F.inline(
-        F.array(
-            *(
-                F.expr(
-                    f"struct({percent} AS train_percent, {size}L AS n_train, {last}L AS last_id)"
-                )
-                for percent, size, last in zip(percents, sizes, ranks.keys_at(sizes))
-            )
-        )
+    prefixes = ", ".join(
+        f"({percent} AS train_percent, {size}L AS n_train, {last_id}L AS last_id)"
+        for percent, size, last_id in zip(percents, sizes, ranks.keys_at(sizes))
     )
+    steps = F.expr(f"inline(array({prefixes}))")
     # Compaction keeps the earliest rows of each vector, so it serves every prefix as well.
     search = NeighbourSearch.over(compacted.select("*", steps).where("row_id <= last_id"), spec)
     outcomes = vote_on_tally(tally(split.test, "features", "label").select("*", steps), search)
@@ -105,17 +93,15 @@ def knn_question_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_knn_k(
-    spark: SparkSession, data_dir: str, output: str | None = None, choices: Sequence[int] = (
-        1,
-        3,
-        5,
-        7,
-    )
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    choices: Sequence[int] = (1, 3, 5, 7),
 ) -> DataFrame:
     """Choose the number of neighbours on a validation set cut from the training rows."""
     split = ordered_split(baseline_split(spark, data_dir).train)
     result = search_k(choices, split.train, split.test)
-    return report_search(spark, result, "k int", output_folder(spark, output))
+    return report_search(spark, result, f"k int, {SCORE_SCHEMA}", output_folder(spark, output))
 
 
 def softmax_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

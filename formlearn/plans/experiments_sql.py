@@ -32,7 +32,8 @@ LEARNING_CURVE = f"""{WITH_BASELINE_SPLIT},
 QUESTION_ABLATION = f"""{WITH_BASELINE_SPLIT},
     variants AS (
         SELECT row_id, label, split,
-            unnest(['none', 'academic_use', 'subopt_freq', 'best_tasks', 'subopt_tasks']) AS dropped,
+            unnest(['none', 'academic_use', 'subopt_freq', 'best_tasks', 'subopt_tasks'])
+                AS dropped,
             unnest([f, f[2:], f[:1] || f[3:], f[:2] || f[7:], f[:6]]) AS features
         FROM (SELECT * RENAME (features AS f) FROM examples)),
     asked AS (FROM variants WHERE split = 'test'),

@@ -38,9 +38,8 @@ def evaluate_files(
 ) -> DataFrame:
     """Report the baseline's train and test accuracy on training files, split in file order."""
     examples = training_examples(spark, folder)
-    scores = split_accuracy(
-        ranked_split(examples.rows, POSITION), SearchSpec(k, tie_break=["position"])
-    )
+    split = ranked_split(examples.rows, POSITION)
+    scores = split_accuracy(split, SearchSpec(k, tie_break=["position"]))
     return report_accuracy(scores, output_folder(spark, output), quarantine=examples.quarantine)
 
 
@@ -101,11 +100,9 @@ def score_files(
         model = PipelineModel.load(model)
     records = readable_records(spark, folder, columns)
     scored = model.transform(records.rows)
-    predictions = scored.select(*POSITION, "prediction", *{"fallback"}.intersection(scored.columns))
-    output = output_folder(spark, output)
-    return write_tables(
-        output, predictions=predictions, quarantine=records.quarantine
-    )["predictions"]
+    outputs = [name for name in ("prediction", "fallback") if name in scored.columns]
+    tables = {"predictions": scored.select(*POSITION, *outputs), "quarantine": records.quarantine}
+    return write_tables(output_folder(spark, output), **tables)["predictions"]
 
 
 def guess_files(
@@ -158,7 +155,10 @@ def random_predictions_from_files(
 
 
 def custom_predictions_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, predictor: Predictor | str = rule_of_thumb
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    predictor: Predictor | str = rule_of_thumb,
 ) -> DataFrame:
     """Run `score_files_with` on the packed scoring files."""
     return score_files_with(spark, packed_files(spark, data_dir, "scoring"), predictor, output)
@@ -181,15 +181,15 @@ def network_predictions_from_files(
     Returns the predictions of both steps, with the `role` "test" or "scoring".
     """
     output = output_folder(spark, output)
-    model = fit_network(spark, packed_files(spark, data_dir, "training"), f"{output}/training")
-    scored = score_files(
-        spark, packed_files(spark, data_dir, "scoring"), model, f"{output}/scoring"
-    )
+    training, scoring = (packed_files(spark, data_dir, kind) for kind in ("training", "scoring"))
+    model = fit_network(spark, training, f"{output}/training")
+    scored = score_files(spark, scoring, model, f"{output}/scoring")
     held_out = spark.read.schema(scored.schema).parquet(f"{output}/training/test_predictions")
-    both = held_out.withColumn("role", F.lit("test")).union(
-        scored.withColumn("role", F.lit("scoring"))
+    return (
+        held_out.withColumn("role", F.lit("test"))
+        .union(scored.withColumn("role", F.lit("scoring")))
+        .select(*POSITION, "role", "prediction")
     )
-    return both.select(*POSITION, "role", "prediction")
 
 
 def vocabulary_from_files(

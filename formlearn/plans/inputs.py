@@ -20,17 +20,17 @@ from formlearn.sources.storage import materialize
 from formlearn.sources.tables import FEATURE_SIZE, read_table
 
 
-class Sorted(NamedTuple):
-    """Input rows sorted into those a job goes on with and those it sets aside, with a `reason`."""
+class Screened(NamedTuple):
+    """The input rows that a job goes on with, and those that it sets aside with a `reason`."""
 
     rows: DataFrame
     quarantine: DataFrame
 
 
 def answer_encoder(
-    rating_cols: Sequence[
-        str
-    ] = BASELINE_RATINGS, options: Sequence[str] = TARGET_OPTIONS, **settings: Any
+    rating_cols: Sequence[str] = BASELINE_RATINGS,
+    options: Sequence[str] = TARGET_OPTIONS,
+    **settings: Any,
 ) -> AnswerEncoder:
     """The baseline's encoding: two ratings, then four flags for each multi-select question."""
     flagged = dict.fromkeys(SELECTIONS, sorted(options))
@@ -44,33 +44,42 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 def encode_responses(
     responses: DataFrame, encoder: AnswerEncoder | None = None, keep: Sequence[str] = ()
-) -> Sorted:
+) -> Screened:
     """Encode the complete responses as `row_id`, `features`, `label` and the `keep` columns.
 
     Completeness depends on every column, long texts included. The wide table is therefore read
     once, and all later passes use the narrow result. Unreadable ratings are quarantined.
     """
     encoder = encoder or answer_encoder()
-    ratings, selections = encoder.settings.rating_cols, encoder.settings.options
-    require_columns(responses, ["row_id", *ratings, *selections, "label", *keep])
-    columns = ["row_id", "features", "label", *keep]
-    unreadable = F.when(
-        F.isnull("features"), F.concat_ws(" | ", *map(quoted, ratings))
-    ).alias("ratings")
-    stored = materialize(encoder.transform(complete_rows(responses)).select(*columns, unreadable))
-    return Sorted(
-        stored.where("ratings IS NULL").drop("ratings"),
-        stored.where("ratings IS NOT NULL").selectExpr(
-            "row_id", "'unreadable_rating' AS reason", "ratings"
-        ),
+    require_columns(responses, ["row_id", *encoder.input_columns(), "label", *keep])
+    encoded = mark_unreadable(encoder, complete_rows(responses))
+    narrow = encoded.select("row_id", "features", "label", *keep, "ratings")
+    return screen_ratings(materialize(narrow))
+
+
+def mark_unreadable(encoder: AnswerEncoder, answers: DataFrame) -> DataFrame:
+    """Add `features`, and `ratings`, which holds the raw ratings wherever one is unreadable."""
+    raw = F.concat_ws(" | ", *map(quoted, encoder.settings.rating_cols))
+    return encoder.transform(answers).withColumn("ratings", F.when(F.isnull("features"), raw))
+
+
+def screen_ratings(marked: DataFrame) -> Screened:
+    """Set aside the rows that `mark_unreadable` has marked."""
+    unreadable = marked.where("ratings IS NOT NULL")
+    return Screened(
+        marked.where("ratings IS NULL").drop("ratings"),
+        unreadable.selectExpr("row_id", "'unreadable_rating' AS reason", "ratings"),
     )
 
 
-def baseline_split(
-    spark: SparkSession, data_dir: str, encoder: AnswerEncoder | None = None
-) -> Split:
-    """The encoded responses, of which the first 70% by `row_id` are for training."""
-    return ordered_split(encode_responses(read_table(spark, data_dir, "responses"), encoder).rows)
+def baseline_examples(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The usable responses in the baseline's encoding."""
+    return encode_responses(read_table(spark, data_dir, "responses"), keep=keep).rows
+
+
+def baseline_split(spark: SparkSession, data_dir: str) -> Split:
+    """The baseline's examples, of which the first 70% by `row_id` are for training."""
+    return ordered_split(baseline_examples(spark, data_dir))
 
 
 def packed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -110,4 +119,7 @@ def stored_networks(spark: SparkSession, data_dir: str, *names: str) -> dict[str
 
 def stored_network(spark: SparkSession, data_dir: str, name: str) -> NetworkModel:
     """One stored network."""
-    return stored_networks(spark, data_dir, name)[name]
+    found = stored_networks(spark, data_dir, name)
+    if not found:
+        raise ValueError(f"There is no stored network called {name!r}")
+    return found[name]

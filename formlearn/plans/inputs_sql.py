@@ -67,8 +67,10 @@ def with_split(rows: str, key: str = "row_id", group: str = "true") -> str:
 def neighbours(queries: str, examples: str, k: int = 3, eligible: str = "true") -> str:
     """Each query row as the struct `q`, with the `rank`, `dist2` and columns of its neighbours."""
     return f"""(
-        SELECT q, rank, nearest[rank].row_id AS neighbour_id, nearest[rank].label AS neighbour_label,
-            list_sum([(p[1] - p[2]) ** 2 FOR p IN list_zip(q.features, nearest[rank].features)]) AS dist2
+        SELECT q, rank, nearest[rank].row_id AS neighbour_id,
+            nearest[rank].label AS neighbour_label,
+            list_sum([(p[1] - p[2]) ** 2 FOR p IN list_zip(q.features, nearest[rank].features)])
+                AS dist2
         FROM (
             SELECT any_value(q) AS q,
                 min_by(struct_pack(e.row_id, e.label, e.features),
@@ -102,4 +104,5 @@ WITH_BASELINE_SPLIT = f"""
 
 CURRENT_LABELS = f"""(
     FROM late_labels WHERE {present("label")}
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY labelled_at DESC NULLS LAST, label) = 1)"""
+    QUALIFY row_number()
+        OVER (PARTITION BY row_id ORDER BY labelled_at DESC NULLS LAST, label) = 1)"""

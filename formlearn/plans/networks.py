@@ -1,7 +1,6 @@
 """Jobs that apply the stored networks, as they are, to the feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formlearn.form import CLASSES
 from formlearn.functions.vectors import top_class
@@ -20,19 +19,13 @@ from formlearn.training.network import Network
 def network_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every network's probabilities and prediction for every row; null if it is malformed."""
     networks = _networks(spark, data_dir)
+    by_network = (class_probabilities("features", networks[name]).alias(name) for name in networks)
     scores = (
         read_table(spark, data_dir, "feature_vectors")
-        .select(
-            "row_id",
-            *(class_probabilities("features", n).alias(name) for name, n in networks.items()),
-        )
+        .select("row_id", *by_network)
         .unpivot("row_id", None, "model_name", "probability")
-        .select(
-            "model_name",
-            "row_id",
-            "probability",
-            top_class("probability", CLASSES).alias("prediction"),
-        )
+        .select("model_name", "row_id", "probability")
+        .withColumn("prediction", top_class("probability", CLASSES))
     )
     return write_table(scores, f"{output_folder(spark, output)}/scores")
 

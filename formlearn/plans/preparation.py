@@ -15,7 +15,13 @@ from formlearn.models.encoders import (
 from formlearn.operators.cleaning import complete_rows, missing_report
 from formlearn.operators.encoding import with_ratings, with_selections
 from formlearn.operators.splitting import ordered_split
-from formlearn.plans.inputs import answer_encoder, baseline_split, usable_responses
+from formlearn.plans.inputs import (
+    answer_encoder,
+    baseline_split,
+    mark_unreadable,
+    screen_ratings,
+    usable_responses,
+)
 from formlearn.sources.storage import (
     materialize,
     output_folder,
@@ -47,9 +53,8 @@ def rating_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "subopt_freq": "subopt_rating",
         "check_freq": "check_rating",
     }
-    return with_ratings(read_table(spark, data_dir, "responses"), names).select(
-        "row_id", *names.values()
-    )
+    responses = read_table(spark, data_dir, "responses")
+    return with_ratings(responses, names).select("row_id", *names.values())
 
 
 def selected_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,24 +82,18 @@ def feature_table(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output_folder(spark, output)
     complete = complete_rows(read_table(spark, data_dir, "responses"))
     answers = materialize(complete.select("row_id", *TRAINING_COLUMNS))
-    encoder = AnswerEncoder(
-        rating_cols=BASELINE_RATINGS, options=_learn_options(answers).settings.options
-    )
+    observed = _learn_options(answers).settings.options
+    encoder = AnswerEncoder(rating_cols=BASELINE_RATINGS, options=observed)
     write_json(spark, f"{output}/feature_names.json", encoder.feature_names())
-
-    encoded = encoder.transform(answers)
-    usable = encoded.where("features IS NOT NULL").select("row_id", "features", "label")
-    unreadable = encoded.where("features IS NULL").selectExpr(
-        "row_id", "'unreadable_rating' AS reason", f"to_json(struct({', '.join(BASELINE_RATINGS)})) AS ratings"
-    )
+    encoded, unreadable = screen_ratings(mark_unreadable(encoder, answers))
+    usable = encoded.select("row_id", "features", "label")
     return write_tables(output, features=usable, quarantine=unreadable)["features"]
 
 
 def label_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn labels into one-hot target rows, and save the class order."""
-    labels = read_table(
-        spark, data_dir, "responses"
-    ).select("row_id", "label").where(~is_missing("label"))
+    responses = read_table(spark, data_dir, "responses")
+    labels = responses.select("row_id", "label").where(~is_missing("label"))
     coder = TargetCoder().fit(labels)
     coder.save(f"{output_folder(spark, output)}/classes")
     return coder.transform(labels)
@@ -124,15 +123,16 @@ def split_responses_roughly(
 
 
 def split_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each feature's mean by split and label, to see whether the ordered split is biased."""
+    """Compare each feature's mean by split and label, to see whether the split is biased."""
     names = answer_encoder().feature_names()
     means = F.array(*(F.expr(f"avg(features[{place}])") for place in range(len(names))))
-    groups = baseline_split(spark, data_dir).rows.groupBy("split", "label")
-    profile = groups.agg(
-        F.count("*").alias("n"), F.map_from_arrays(F.lit(names), means).alias("means")
+    return (
+        baseline_split(spark, data_dir)
+        .rows.groupBy("split", "label")
+        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(names), means).alias("means"))
+        .select("*", F.explode("means").alias("feature", "mean"))
+        .select("split", "label", "feature", "n", "mean")
     )
-    by_feature = profile.select("*", F.explode("means").alias("feature", "mean"))
-    return by_feature.select("split", "label", "feature", "n", "mean")
 
 
 def _learn_options(complete: DataFrame) -> MultiHotModel:

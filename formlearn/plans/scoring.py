@@ -1,5 +1,6 @@
 """Jobs that put the nearest-neighbour model to work: export, score, grade and refit."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.form import SCORING_COLUMNS
-from formlearn.models.knn import KnnClassifier
+from formlearn.models.knn import KnnClassifier, KnnModel
 from formlearn.operators.evaluation import accuracy, precision_recall
 from formlearn.operators.labels import current_labels, latest_report
-from formlearn.operators.neighbours.voting import tally, vote_on_tally
+from formlearn.operators.neighbours.voting import require_quorum, tally, vote_on_tally
 from formlearn.plans.inputs import (
     answer_encoder,
+    baseline_examples,
     baseline_split,
-    encode_responses,
     usable_responses,
 )
 from formlearn.session import run_together
@@ -30,20 +31,16 @@ _TRAINING_SCHEMA = (
 
 def fit_on_responses(spark: SparkSession, data_dir: str, **settings: Any) -> PipelineModel:
     """Fit the encoder and nearest-neighbour vote on all usable labelled responses."""
-    encoder = answer_encoder()
-    examples = encode_responses(read_table(spark, data_dir, "responses"), encoder).rows
-    return PipelineModel(
-        [encoder, KnnClassifier(fallback_col="fallback", **settings).fit(examples)]
-    )
+    classifier = KnnClassifier(fallback_col="fallback", **settings)
+    return PipelineModel([answer_encoder(), classifier.fit(baseline_examples(spark, data_dir))])
 
 
 def knn_compact_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export a small model that predicts exactly like all responses, and list what it holds."""
     folder = f"{output_folder(spark, output)}/model"
     fit_on_responses(spark, data_dir, count_alike=True).save(folder)
-    return PipelineModel.load(folder).stages[-1].examples.select(
-        "row_id", "features", "label", "n_alike"
-    )
+    _, model = PipelineModel.load(folder).stages
+    return model.examples.select("row_id", "features", "label", "n_alike")
 
 
 def knn_score_new_responses(
@@ -65,9 +62,8 @@ def grade_new_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the predictions for new responses against labels that arrived later."""
     predicted = fit_on_responses(spark, data_dir).transform(_new_answers(spark, data_dir))
     labels = current_labels(read_table(spark, data_dir, "late_labels"))
-    return precision_recall(
-        predicted.select("row_id", "prediction").distinct().join(labels, "row_id")
-    )
+    graded = predicted.select("row_id", "prediction").distinct().join(labels, "row_id")
+    return precision_recall(graded)
 
 
 def merge_examples(spark: SparkSession, folder: str, examples: DataFrame) -> DataFrame:
@@ -96,37 +92,31 @@ def knn_refit_with_late_labels(
     The job can be rerun on the same output; each run saves its model as a new batch of `models`.
     """
     output = output_folder(spark, output)
-    split, encoder = baseline_split(spark, data_dir), answer_encoder()
-    new = encoder.transform(usable_responses(read_table(spark, data_dir, "new_responses")))
-    labels = current_labels(read_table(spark, data_dir, "late_labels"))
-    added = new.selectExpr(
-        "row_id", "'added' AS origin", "features"
-    ).distinct().join(labels, "row_id")
+    split = baseline_split(spark, data_dir)
     original = split.train.withColumn("origin", F.lit("original"))
-    merged = merge_examples(
-        spark, f"{output}/training", added.unionByName(original, allowMissingColumns=True)
-    )
+    examples = _added_examples(spark, data_dir).unionByName(original, allowMissingColumns=True)
+    merged = merge_examples(spark, f"{output}/training", examples)
+    test = tally(split.test, "features", "label")
 
-    classifier = KnnClassifier(tie_break=("origin", "row_id"), fallback_col="fallback")
-    before, after, n_before, n_after = run_together(
-        spark, [
-            lambda: classifier.fit(original),
-            lambda: classifier.fit(merged),
-            original.count,
-            merged.count,
-        ]
-    )
+    def fit_and_test(name: str, train: DataFrame) -> tuple[KnnModel, DataFrame]:
+        model = KnnClassifier(tie_break=("origin", "row_id"), fallback_col="fallback").fit(train)
+        outcomes = vote_on_tally(test, require_quorum(model.search))
+        about = {"model": F.lit(name), "n_examples": F.lit(train.count()).cast("bigint")}
+        return model, outcomes.withColumns(about)
+
+    fits = [partial(fit_and_test, "before", original), partial(fit_and_test, "after", merged)]
+    (_, before), (refitted, after) = run_together(spark, fits)
     with BatchFolder(spark, f"{output}/models").commit() as batch:
-        PipelineModel([encoder, after]).save(batch.folder)
+        PipelineModel([answer_encoder(), refitted]).save(batch.folder)
+    return accuracy(before.union(after), ["model", "n_examples"], weight="n")
 
-    test = tally(split.test, "features", "label")
-    outcomes = [
-        vote_on_tally(test, model.search).selectExpr(
-            f"'{name}' AS model", f"{size}L AS n_examples", "*"
-        )
-        for name, model, size in [("before", before, n_before), ("after", after, n_after)]
-    ]
-    return accuracy(outcomes[0].union(outcomes[1]), ["model", "n_examples"], weight="n")
+
+def _added_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable new responses that have a label by now, once each."""
+    usable = usable_responses(read_table(spark, data_dir, "new_responses"))
+    encoded = answer_encoder().transform(usable).selectExpr("row_id", "'added' origin", "features")
+    labels = current_labels(read_table(spark, data_dir, "late_labels"))
+    return encoded.distinct().join(labels, "row_id")
 
 
 def _new_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ NEW_RESPONSE_PREDICTIONS = f"""
 PREDICTION_GRADES = f"""
     WITH graded AS (
         SELECT prediction, label AS truth
-        FROM (SELECT DISTINCT * FROM ({NEW_RESPONSE_PREDICTIONS})) JOIN {CURRENT_LABELS} USING (row_id)),
+        FROM (SELECT DISTINCT * FROM ({NEW_RESPONSE_PREDICTIONS}))
+        JOIN {CURRENT_LABELS} USING (row_id)),
     labels AS (SELECT truth AS label FROM graded UNION SELECT prediction FROM graded)
     SELECT label, count(*) FILTER (truth = label) AS n_true,
         count(*) FILTER (prediction = label) AS n_predicted,
@@ -41,7 +42,8 @@ REFIT_ACCURACY = f"""{WITH_BASELINE_SPLIT},
         SELECT DISTINCT row_id, features, label
         FROM {usable("new_responses")} JOIN {CURRENT_LABELS} USING (row_id)),
     known AS (
-        SELECT unnest(['before', 'after']) AS model, [1, row_id] AS row_id, features, label FROM train
+        SELECT unnest(['before', 'after']) AS model, [1, row_id] AS row_id, features, label
+        FROM train
         UNION ALL SELECT 'after', [0, row_id], features, label FROM added),
     asked AS (FROM test, (SELECT model, count(*) AS n_examples FROM known GROUP BY model)),
     predicted AS {vote(neighbours("asked", "known", eligible="q.model = e.model"))}

@@ -10,8 +10,10 @@ EXTENDED_VOCABULARY = f"""
     SELECT word, word_id, false AS is_new FROM known_words
     UNION ALL
     SELECT word,
-        (SELECT coalesce(max(word_id), -1) FROM known_words) + row_number() OVER (ORDER BY word), true
-    FROM (SELECT unnest({answer_words()}) AS word FROM responses EXCEPT SELECT word FROM known_words)"""
+        (SELECT coalesce(max(word_id), -1) FROM known_words) + row_number() OVER (ORDER BY word),
+        true
+    FROM (SELECT unnest({answer_words()}) AS word FROM responses
+          EXCEPT SELECT word FROM known_words)"""
 
 WORD_IDS = f"""
     WITH texts AS (
@@ -19,13 +21,15 @@ WORD_IDS = f"""
         FROM new_responses),
     encoded AS (
         SELECT serial, list(word_id ORDER BY place) AS ids
-        FROM (SELECT serial, unnest(found) AS word, generate_subscripts(found, 1) AS place FROM texts)
+        FROM (SELECT serial, unnest(found) AS word, generate_subscripts(found, 1) AS place
+              FROM texts)
         LEFT JOIN known_words USING (word) GROUP BY serial)
     SELECT row_id, coalesce(ids, []) AS word_ids, len(word_ids) - list_count(word_ids) AS n_unknown
     FROM texts LEFT JOIN encoded USING (serial)"""
 
 BAG_OF_WORDS = f"""
-    WITH used AS (SELECT row_id, split, unnest({answer_words()}) AS word FROM {with_split(usable())}),
+    WITH used AS (
+        SELECT row_id, split, unnest({answer_words()}) AS word FROM {with_split(usable())}),
     vocabulary AS (
         SELECT word, row_number() OVER (ORDER BY word) - 1 AS word_id
         FROM (SELECT DISTINCT word FROM used WHERE split = 'train'))

@@ -4,6 +4,7 @@ Unless stated otherwise, a job saves the trained `model` and its `history`, and
 the rate of each epoch and the loss before its update.
 """
 
+import math
 from functools import partial, reduce
 from typing import Any
 
@@ -36,9 +37,8 @@ def train_stored_network(
     spark: SparkSession, data_dir: str, model_name: str, output: str | None = None, **settings: Any
 ) -> DataFrame:
     """Train one stored network further, with any settings of `NetworkClassifier`."""
-    classifier = NetworkClassifier.continuing(
-        stored_network(spark, data_dir, model_name), **settings
-    )
+    start = stored_network(spark, data_dir, model_name)
+    classifier = NetworkClassifier.continuing(start, **settings)
     return _save(spark, classifier.fit(_train_rows(spark, data_dir)), output)
 
 
@@ -95,7 +95,7 @@ def train_mini_batch(
         stored_network(spark, data_dir, "relu_wide"),
         learning_rate=0.01,
         n_epochs=3,
-        batch_size=max(1, -(-train.count() // n_batches)),
+        batch_size=max(1, math.ceil(train.count() / n_batches)),
     )
     model = classifier.fit(train)
     _save(spark, model, output)
@@ -112,10 +112,8 @@ def train_resume(
     output goes on from the last finished one.
     """
     output = output_folder(spark, output)
-    tables = (
-        read_table(spark, data_dir, name)
-        for name in ("networks", "network_weights", "adam_moments")
-    )
+    names = ("networks", "network_weights", "adam_moments")
+    tables = (read_table(spark, data_dir, name) for name in names)
     own_rows = (table.where(F.col("model_name") == model_name) for table in tables)
     classifier = NetworkClassifier.continuing(
         load_stopped_run(*own_rows, FEATURE_SIZE, CLASSES),
@@ -135,9 +133,8 @@ def train_to_convergence(
 
     Raises `NotConvergedError` if that is not reached.
     """
-    model = SoftmaxRegression(classes=CLASSES, regularization=0.01).fit(
-        _train_rows(spark, data_dir)
-    )
+    regression = SoftmaxRegression(classes=CLASSES, regularization=0.01, tolerance=1e-5)
+    model = regression.fit(_train_rows(spark, data_dir))
     _save(spark, model, output)
     loss = F.lit(model.progress.history[-1].loss).alias("loss")
     return model.weight_table(spark).select("i", "j", "weight", loss)
@@ -168,9 +165,11 @@ def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(
-    classifier: NetworkClassifier, train: DataFrame, column: str, variants: dict[
-        str, dict
-    ], output: str | None
+    classifier: NetworkClassifier,
+    train: DataFrame,
+    column: str,
+    variants: dict[str, dict],
+    output: str | None,
 ) -> DataFrame:
     spark = train.sparkSession
     models = dict(zip(variants, classifier.fit(train, list(variants.values()))))

@@ -1,8 +1,6 @@
 """Jobs that choose a model's settings on the "validation" rows of the feature table."""
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +12,17 @@ from formlearn.models.network import HISTORY_SCHEMA, NetworkModel
 from formlearn.models.trainers import NetworkClassifier
 from formlearn.models.tuning import SearchResult, Trial, grid_search, search_k
 from formlearn.operators.networks import evaluate_networks
-from formlearn.plans.inputs import Sorted, labelled, stored_network
+from formlearn.plans.inputs import Screened, labelled, stored_network
 from formlearn.sources.storage import (
     output_folder,
     small_table,
-    write_json,
     write_table,
     write_tables,
+    write_text,
 )
 from formlearn.sources.tables import FEATURE_SIZE, read_table
 
-_SCORE_SCHEMA = "n bigint, n_correct bigint, accuracy double, is_best boolean"
+SCORE_SCHEMA = "n bigint, n_correct bigint, accuracy double, is_best boolean"
 
 
 def standard_network(**settings: Any) -> NetworkClassifier:
@@ -41,13 +39,10 @@ def standard_network(**settings: Any) -> NetworkClassifier:
     return NetworkClassifier(**defaults | settings)
 
 
-def report_search(
-    spark: SparkSession, result: SearchResult, settings_schema: str, output: str
-) -> DataFrame:
-    """Write `best_settings.json` and the `scores` of all trials, and return these."""
-    write_json(spark, f"{output}/best_settings.json", result.best.settings)
-    scores = small_table(spark, result.scores(), f"{settings_schema}, {_SCORE_SCHEMA}")
-    return write_table(scores, f"{output}/scores")
+def report_search(spark: SparkSession, result: SearchResult, schema: str, output: str) -> DataFrame:
+    """Write `best_settings.json` and the given columns of all `scores`, and return these."""
+    write_text(spark, f"{output}/best_settings.json", result.best.settings_json())
+    return write_table(small_table(spark, result.scores(), schema), f"{output}/scores")
 
 
 def tune_architecture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,31 +51,25 @@ def tune_architecture(spark: SparkSession, data_dir: str, output: str | None = N
     grid = {"num_hidden_layers": [1, 2], "hidden_size": [8, 32], "activation": ["relu", "tanh"]}
     result = grid_search(standard_network(), grid, *_train_and_validation(spark, data_dir))
     result.best.model.save(f"{output}/model")
-    return report_search(
-        spark, result, "num_hidden_layers int, hidden_size int, activation string", output
-    )
+    schema = f"num_hidden_layers int, hidden_size int, activation string, {SCORE_SCHEMA}"
+    return report_search(spark, result, schema, output)
 
 
 def tune_rate_and_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the linear model's schedule and batch size, and write every trial's `histories`."""
     output = output_folder(spark, output)
-    classifier = NetworkClassifier.continuing(
-        stored_network(spark, data_dir, "linear"), n_epochs=3, batching="sharded"
-    )
+    start = stored_network(spark, data_dir, "linear")
+    classifier = NetworkClassifier.continuing(start, n_epochs=3, batching="sharded")
     schedules = [{"name": "constant", "initial": 0.01}, {"name": "exponential", "initial": 0.03}]
     grid = {"learning_rate": schedules, "batch_size": [32, 64]}
-    searched = grid_search(classifier, grid, *_train_and_validation(spark, data_dir))
+    result = grid_search(classifier, grid, *_train_and_validation(spark, data_dir))
 
-    trials = [
-        replace(
-            trial, settings={"schedule": trial.settings["learning_rate"]["name"], **trial.settings}
-        )
-        for trial in searched.trials
-    ]
-    schema = "schedule string, batch_size int"
-    lines = [trial.settings | line for trial in trials for line in trial.model.epoch_history()]
-    write_table(small_table(spark, lines, f"{schema}, {HISTORY_SCHEMA}"), f"{output}/histories")
-    return report_search(spark, SearchResult(trials), schema, output)
+    keys, lines = "schedule string, batch_size int", []
+    for trial in result.trials:
+        trial.details["schedule"] = trial.settings["learning_rate"]["name"]
+        lines += [trial.settings | trial.details | line for line in trial.model.epoch_history()]
+    write_table(small_table(spark, lines, f"{keys}, {HISTORY_SCHEMA}"), f"{output}/histories")
+    return report_search(spark, result, f"{keys}, {SCORE_SCHEMA}", output)
 
 
 def tune_regularization(
@@ -94,36 +83,28 @@ def tune_regularization(
     classifier = NetworkClassifier(classes=CLASSES, learning_rate=0.2)
     models = classifier.fit(train, [{classifier.regularization: value} for value in strengths])
     networks = {str(index): model.network for index, model in enumerate(models)}
-    measured = sorted(
-        evaluate_networks(validation, networks).collect(), key=lambda r: int(r.model_name)
-    )
-
-    result = SearchResult(
-        [Trial({"regularization": v}, r.n, r.n_correct) for v, r in zip(strengths, measured)]
-    )
-    write_json(spark, f"{output_folder(spark, output)}/best_settings.json", result.best.settings)
-    scores = [
-        score | {"validation_loss": row.loss} for score, row in zip(result.scores(), measured)
+    measured = evaluate_networks(validation, networks).collect()
+    measured.sort(key=lambda row: int(row.model_name))
+    trials = [
+        Trial({"regularization": value}, row.n, row.n_correct, model, {"validation_loss": row.loss})
+        for value, model, row in zip(strengths, models, measured)
     ]
-    return small_table(
-        spark,
-        scores,
+    schema = (
         "grid_index int, regularization double, n bigint, validation_loss double, "
-        "n_correct bigint, accuracy double, is_best boolean",
+        "n_correct bigint, accuracy double, is_best boolean"
     )
+    return report_search(spark, SearchResult(trials), schema, output_folder(spark, output))
 
 
 def tune_dense_knn_k(
-    spark: SparkSession, data_dir: str, output: str | None = None, choices: Sequence[int] = (
-        1,
-        3,
-        7,
-        15,
-    )
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    choices: Sequence[int] = (1, 3, 7, 15),
 ) -> DataFrame:
     """Choose the number of neighbours, which shows the accuracy that a network has to beat."""
     result = search_k(choices, *_train_and_validation(spark, data_dir))
-    return report_search(spark, result, "k int", output_folder(spark, output))
+    return report_search(spark, result, f"k int, {SCORE_SCHEMA}", output_folder(spark, output))
 
 
 def tune_and_predict(
@@ -149,17 +130,14 @@ def tune_and_predict(
     validation = validation.withColumn("label", top_class("target", classes))
     result = grid_search(standard_network(classes=classes), grid, train, validation)
     result.best.model.save(f"{model_folder}/model")
-    write_json(spark, f"{model_folder}/best_settings.json", result.best.settings)
-    scores = [
-        score | {"settings": json.dumps(t.settings)}
-        for score, t in zip(result.scores(), result.trials)
-    ]
+    for trial in result.trials:
+        trial.details["settings"] = trial.settings_json()
+    report_search(spark, result, f"settings string, {SCORE_SCHEMA}", model_folder)
 
     model = NetworkModel.load(f"{model_folder}/model")
     return write_tables(
         model_folder,
         predictions=model.transform(test).select("row_id", "probability", "prediction"),
-        scores=small_table(spark, scores, f"settings string, {_SCORE_SCHEMA}"),
         history=model.history(spark),
         quarantine=bad_train.union(bad_validation).union(bad_test),
     )["predictions"]
@@ -178,10 +156,10 @@ def _train_and_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return labelled(vectors, "train"), labelled(vectors, "validation")
 
 
-def _check_shapes(rows: DataFrame, set_name: str, sizes: Mapping[str, int]) -> Sorted:
+def _check_shapes(rows: DataFrame, set_name: str, sizes: Mapping[str, int]) -> Screened:
     faults = (
         F.when(~is_finite_vector(name, size), f"malformed_{name}") for name, size in sizes.items()
     )
     reason = F.coalesce(*faults)
     quarantine = rows.select("row_id", F.lit(set_name).alias("set_name"), reason.alias("reason"))
-    return Sorted(rows.where(reason.isNull()), quarantine.where("reason IS NOT NULL"))
+    return Screened(rows.where(reason.isNull()), quarantine.where("reason IS NOT NULL"))

@@ -60,9 +60,8 @@ def stream_vocabulary(
         vocabulary.upsert(matched.where("word_id IS NOT NULL").unionByName(added), batch)
 
     stream = stream_table(spark, data_dir, "new_responses")
-    run_stream(
-        stream.select("row_id", answer_text(*FREE_TEXTS).alias("text")), store, merge, poll_seconds
-    )
+    texts = stream.select("row_id", answer_text(*FREE_TEXTS).alias("text"))
+    run_stream(texts, store, merge, poll_seconds)
     return vocabulary.read()
 
 

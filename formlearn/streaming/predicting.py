@@ -31,9 +31,8 @@ def stream_knn_scoring(
     predictions = KeyedTable(store, "predictions", schema, merge=DataFrame.distinct)
 
     def upsert(responses: DataFrame, batch: Batch) -> None:
-        predictions.upsert(
-            model.transform(responses).select("row_id", "prediction", "fallback"), batch
-        )
+        scored = model.transform(responses)
+        predictions.upsert(scored.select("row_id", "prediction", "fallback"), batch)
 
     stream = stream_table(spark, data_dir, "new_responses").select("row_id", *SCORING_COLUMNS)
     run_stream(stream, store, upsert, poll_seconds)
@@ -53,15 +52,9 @@ def stream_network_scoring(
 
     def append(rows: DataFrame, batch: Batch) -> None:
         scored = model.transform(rows.where(has_features()))
-        write_tables(
-            batch.folder,
-            predictions=scored.select(
-                "row_id", "prediction", F.array_max("probability").alias("confidence")
-            ),
-            quarantine=rows.where(~has_features()).withColumn(
-                "reason", F.lit("malformed_features")
-            ),
-        )
+        predictions = scored.selectExpr("row_id", "prediction", "array_max(probability) confidence")
+        malformed = rows.where(~has_features()).withColumn("reason", F.lit("malformed_features"))
+        write_tables(batch.folder, predictions=predictions, quarantine=malformed)
 
     stream = stream_table(spark, data_dir, "feature_vectors").select("row_id", "features")
     run_stream(stream, store, append, poll_seconds)

@@ -26,10 +26,11 @@ def run_stream(
             with scratch_scope(store.spark), store.commit(number) as batch:
                 write_batch(rows, batch)
 
-    trigger = {
-        "processingTime": f"{poll_seconds} seconds"
-    } if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process)
+    if poll_seconds:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     # By default Spark spends one task on each file of a batch just to look up its size.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(store.spark)}
     with temporary_settings(store.spark, listing):

@@ -75,9 +75,8 @@ def test_words(spark):
     row = spark.createDataFrame(
         [("It's ÉTÉ_2, cafés ½", "None", "x")], "a string, b string, c string"
     )
-    assert row.select(
-        words(answer_text("a", "b", "c"))
-    ).first()[0] == "it s été 2 cafe s ½ x".split()
+    [found] = row.select(words(answer_text("a", "b", "c"))).first()
+    assert found == "it s été 2 cafe s ½ x".split()
 
 
 def test_finite_vectors(spark):
@@ -92,16 +91,13 @@ def test_finite_vectors(spark):
         [-math.inf, 1.0],
     ]
     table = spark.createDataFrame([(vector,) for vector in vectors], "v array<double>")
-    assert [
-        ok for (ok,) in table.select(is_finite_vector("v", 2)).collect()
-    ] == [True] + [False] * 7
+    assert table.select(is_finite_vector("v", 2)).collect() == [(True,)] + [(False,)] * 7
 
 
 def test_multi_hot_columns_are_the_observed_options_in_alphabetical_order(spark, output):
     seen = spark.createDataFrame([("pear,fig", "other")], "a string, b string")
-    MultiHotEncoder(
-        columns={"a": "x", "b": "y"}, candidates=["pear", "lime", "fig"]
-    ).fit(seen).save(output)
+    encoder = MultiHotEncoder(columns={"a": "x", "b": "y"}, candidates=["pear", "lime", "fig"])
+    encoder.fit(seen).save(output)
     new = spark.createDataFrame([("lime,pear", "fig"), (None, None)], seen.schema)
     encoded = MultiHotModel.load(output).transform(new)
     assert encoded.select("x", "y").collect() == [([0, 1], []), ([0, 0], [])]

@@ -97,7 +97,8 @@ def test_bad_files_are_described_and_stop_nothing(spark, tmp_path, any_strategy)
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     records = read_records(read_folder(spark, str(tmp_path)), "a int")
-    assert sorted(records.select("file_name", "record_no", "absent_columns", "shape").collect()) == [
+    described = records.select("file_name", "record_no", "absent_columns", "shape")
+    assert sorted(described.collect()) == [
         ("binary.csv", 0, ["a"], "header"),
         ("binary.csv", 1, ["a"], "regular"),
         ("blank.csv", 0, ["a"], "header"),

@@ -121,9 +121,8 @@ def test_random_guesses_are_uniform_and_repeatable(spark, data_dir, folders, out
     counts, n = Counter(row["prediction"] for row in guesses), len(guesses)
     assert all(abs(counts[name] - n / 3) <= 5 * math.sqrt(2 * n / 9) for name in CLASSES)
     assert_same_rows(files.guess_files(spark, folders["scoring"], 42, output), guesses)
-    assert sorted(
-        map(position, rows_of(f"{output}/quarantine"))
-    ) == overlong_positions(data_dir, "scoring")
+    quarantine = rows_of(f"{output}/quarantine")
+    assert sorted(map(position, quarantine)) == overlong_positions(data_dir, "scoring")
 
 
 def test_custom_predictor_sees_each_record(spark, data_dir, folders):
@@ -186,6 +185,5 @@ def test_training_quarantine_names_every_kind_of_fault(spark, awkward_dir):
         for row in plain.file_records(awkward_dir, "training")
         if row["complete"] and not row["features"] and row["file_name"] not in skipped
     ]
-    assert sorted(
-        position(row) for row in quarantine if row["reason"] == "unreadable_rating"
-    ) == unreadable
+    set_aside = [position(row) for row in quarantine if row["reason"] == "unreadable_rating"]
+    assert sorted(set_aside) == unreadable

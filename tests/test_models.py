@@ -70,7 +70,9 @@ def test_an_estimator_with_a_named_schedule_can_be_saved(spark, output):
 
 def test_generic_grid_search_agrees_with_the_shared_search_for_k(spark):
     rows = spark.range(90).selectExpr(
-        "id AS row_id", "array(sin(id), cos(3 * id)) AS features", "int(sin(id) > 0 OR id % 7 = 0) AS label"
+        "id AS row_id",
+        "array(sin(id), cos(3 * id)) AS features",
+        "int(sin(id) > 0 OR id % 7 = 0) AS label",
     )
     train, validation = rows.where("row_id < 60"), rows.where("row_id >= 60")
     searched = grid_search(KnnClassifier(), {"k": [1, 5]}, train, validation)
@@ -106,9 +108,8 @@ def test_naive_bayes_is_not_misled_by_a_tiny_class(spark, any_strategy, output):
     train = spark.createDataFrame(
         [(i, *row) for i, row in enumerate(texts)], ["row_id", "text", "label"]
     )
-    Pipeline(
-        stages=[TermEncoder(text_cols=["text"]), NaiveBayesClassifier()]
-    ).fit(train).save(output)
+    pipeline = Pipeline(stages=[TermEncoder(text_cols=["text"]), NaiveBayesClassifier()])
+    pipeline.fit(train).save(output)
     asked = [(1, "RED red"), (1, "RED red"), (2, "blue odd"), (3, "unheard of"), (4, None)]
     predicted = PipelineModel.load(output).transform(
         spark.createDataFrame(asked, ["row_id", "text"])

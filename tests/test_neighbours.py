@@ -64,12 +64,8 @@ def test_slack_bounds_how_much_farther_a_neighbour_can_be():
     rng = np.random.default_rng(2)
     examples, queries = rng.normal(size=(20_000, 6)), rng.normal(size=(300, 6))
     block = ExampleBlock(arrow_rows(examples, [None] * 20_000), ["row"])
-    exact, rough = (
-        block.nearest(
-            arrow_rows(queries, [None] * 300, slack), 3
-        ).flatten().field("dist2").to_numpy()
-        for slack in (0.0, 2.0)
-    )
+    found = (block.nearest(arrow_rows(queries, [None] * 300, slack), 3) for slack in (0.0, 2.0))
+    exact, rough = (neighbours.flatten().field("dist2").to_numpy() for neighbours in found)
     assert (exact <= rough).all() and (exact < rough).any() and (rough <= 9 * exact).all()
 
 
@@ -93,10 +89,9 @@ def test_join_is_exact_with_a_hot_vector(spark, any_strategy, cloud):
 def test_approximate_join_keeps_its_recall(spark, any_strategy, cloud):
     rng = np.random.default_rng(4)
     examples, queries = CLOUDS[cloud](rng, 3000), CLOUDS[cloud](rng, 1500)
+    tables = vector_table(spark, queries), vector_table(spark, examples)
     with temporary_settings(spark, {ROWS_PER_CELL.key: 500}):
-        found = knn_join(
-            vector_table(spark, queries), vector_table(spark, examples), recall=0.95
-        ).collect()
+        found = knn_join(*tables, recall=0.95).collect()
     limits = [plain.nearest(examples, query)[1][-1] for query in queries]
     assert len(found) == 3 * len(queries)
     assert np.mean([row.dist2 <= limits[row.row_id] for row in found]) >= 0.93
@@ -125,9 +120,9 @@ def test_ties_and_fallback_survive_saving(spark, tied_examples, output):
     assert sorted(row.row_id for row in model.examples.collect()) == [1, 2, 3, 4, 6]
 
 
-def test_fitting_needs_k_rows(tied_examples):
+def test_voting_needs_k_rows(tied_examples):
     with pytest.raises(ValueError, match="needs as many training rows"):
-        KnnClassifier(k=7).fit(tied_examples)
+        KnnClassifier(k=7).fit(tied_examples).transform(tied_examples)
 
 
 def test_fitting_refuses_rows_without_features(tied_examples):

@@ -260,9 +260,8 @@ def test_life_cycle(spark, learning_dir, output):
     for row in predicted.values():
         assert sum(row["probability"]) == pytest.approx(1)
         assert row["prediction"] == CLASSES[np.argmax(row["probability"])]
-    assert share_correct(
-        [row | predicted[row["row_id"]] for row in plain.vectors(learning_dir, "test")]
-    ) >= 0.75
+    graded = [row | predicted[row["row_id"]] for row in plain.vectors(learning_dir, "test")]
+    assert share_correct(graded) >= 0.75
 
     used = len(predicted) + len(plain.vectors(learning_dir, "train", "validation"))
     named = sum(row["set_name"] is not None for row in plain.table(learning_dir, "feature_vectors"))

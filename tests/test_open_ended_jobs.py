@@ -59,8 +59,8 @@ def test_rough_split(spark, data_dir, duck, output):
 
 
 def test_random_guessing(spark, data_dir, duck):
-    sizes = f"SELECT split, count(*), count(*) FILTER (label IN {CLASSES}) FROM examples GROUP BY 1 ORDER BY 1"
-    expected = duck.sql(f"{WITH_BASELINE_SPLIT} {sizes}").fetchall()
+    sizes = f"SELECT split, count(*), count(*) FILTER (label IN {CLASSES}) FROM examples"
+    expected = duck.sql(f"{WITH_BASELINE_SPLIT} {sizes} GROUP BY 1 ORDER BY 1").fetchall()
     scores = sorted(baseline.random_baseline_accuracy(spark, data_dir).collect())
     for row, (split, n, guessable) in zip(scores, expected, strict=True):
         assert (row.split, row.n, row.accuracy) == (split, n, row.n_correct / n)
@@ -82,9 +82,8 @@ def test_frequent_words(spark, data_dir, share):
     counts = Counter(
         word for row in plain.table(data_dir, "responses") for word in plain.answer_words(row)
     )
-    reported, threshold = text.approx_frequent_words(
-        spark, data_dir, share
-    ).collect(), share * counts.total()
+    reported = text.approx_frequent_words(spark, data_dir, share).collect()
+    threshold = share * counts.total()
     assert {word for word, n in counts.items() if n >= threshold} <= {row.word for row in reported}
     for row in reported:
         assert row.total == counts.total()

@@ -49,10 +49,9 @@ def test_the_split_boundary_reaches_the_scan(spark, learning_dir):
     assert "GreaterThan(row_id," in plan_of(split.test)
 
 
-def test_small_files_are_parsed_once_without_a_shuffle(spark, learning_dir):
-    parsed = read_csv(
-        spark, read_table(spark, learning_dir, "response_files"), "label string"
-    ).dropna()
+def test_small_files_are_parsed_once_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("label\na")
+    parsed = read_csv(spark, str(tmp_path), "label string").dropna()
     assert shuffles(parsed) == []
     assert plan_of(parsed).count("regexp_extract_all(concat(record#") == 1
 

@@ -115,9 +115,8 @@ def test_vocabulary_keeps_its_ids(awkward_dir, replay):
 
 def test_network_scoring(spark, awkward_dir, replay, output):
     *_, final = replay(predicting.stream_network_scoring, awkward_dir, "feature_vectors")
-    table, net = plain.table(
-        awkward_dir, "feature_vectors"
-    ), plain.Net.stored(awkward_dir)["relu_wide"]
+    table = plain.table(awkward_dir, "feature_vectors")
+    net = plain.Net.stored(awkward_dir)["relu_wide"]
     rows = [row for row in table if plain.is_finite(row["features"], 16)]
     expected = [
         {
@@ -139,9 +138,8 @@ def test_online_training_learns_from_each_row_once(spark, learning_dir, replay,
     assert set(predicted) == {
         row["row_id"] for row in plain.vectors(learning_dir, "test", labelled=False)
     }
-    assert share_correct(
-        [row | predicted[row["row_id"]] for row in plain.vectors(learning_dir, "test")]
-    ) >= 0.6
+    graded = [row | predicted[row["row_id"]] for row in plain.vectors(learning_dir, "test")]
+    assert share_correct(graded) >= 0.6
 
     progress = NetworkModel.load(BatchFolder(spark, output).path(2)).progress
     assert set(progress.moments) == {"m", "v"}
@@ -194,9 +192,8 @@ def test_a_keyed_table_needs_no_batch_before_its_latest_snapshot(spark, output):
 def test_extending_a_vocabulary_again_changes_no_id(awkward_dir, replay, spark, tmp_path, output):
     first, _, final = replay(text.vocabulary_extend, awkward_dir, "responses")
     assert all(row in final for row in first)
-    assert len({row["word"] for row in final}) == len(
-        {row["word_id"] for row in final}
-    ) == len(final)
+    for column in ("word", "word_id"):
+        assert len({row[column] for row in final}) == len(final)
     assert_same_rows(text.vocabulary_extend(spark, str(tmp_path), output), final)
 
 

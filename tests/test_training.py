@@ -130,9 +130,8 @@ def test_continuing_equals_training_in_one_go(examples):
     halfway = NetworkClassifier(n_epochs=2, **settings).fit(examples)
     before = halfway.weights.copy()
     continued = NetworkClassifier.continuing(halfway, n_epochs=4, **settings).fit(examples)
-    assert continued.progress.history == NetworkClassifier(
-        n_epochs=4, **settings
-    ).fit(examples).progress.history
+    in_one_go = NetworkClassifier(n_epochs=4, **settings).fit(examples)
+    assert continued.progress.history == in_one_go.progress.history
     np.testing.assert_array_equal(halfway.weights, before)
 
 
