@@ -64,17 +64,24 @@ def holds(answer: str, option: str) -> Column:
 
     Options may contain the delimiter themselves, so answers are searched and never split.
     """
-    could_match_a_mark = any(option in mark for mark in MISSING_MARKS)
-    text = null_if_missing(answer) if could_match_a_mark else quoted(answer)
-    return F.coalesce(F.contains(text, F.lit(option)), F.lit(False))
+    return F.expr(_holds(answer, option))
 
 
 def option_flags(answer: str, options: Sequence[str]) -> Column:
     """One 0 or 1 per option, in the given order. A missing answer gives zeros."""
-    return F.array(*(holds(answer, option) for option in options)).cast("array<int>")
+    flags = ", ".join(f"int({_holds(answer, option)})" for option in options)
+    return F.expr(f"CAST(array({flags}) AS array<int>)")
 
 
 def selected_options(answer: str, options: Sequence[str]) -> Column:
     """The options that an answer holds, in the given order. A missing answer gives none."""
     ticked = (F.when(holds(answer, option), option) for option in options)
     return F.array_compact(F.array(*ticked).cast("array<string>"))
+
+
+def _holds(answer: str, option: str) -> str:
+    escaped = option.replace("\\", "\\\\").replace("'", "\\'")
+    found = f"contains({quoted(answer)}, '{escaped}')"
+    if any(option in mark for mark in MISSING_MARKS):
+        found += f" AND {quoted(answer)} NOT IN {MISSING_MARKS}"
+    return f"coalesce({found}, false)"

@@ -20,6 +20,7 @@ class AnswerEncoder(Stage, Transformer):
     rating_cols = Setting("rating answers, which come first in the vector", ())
     options = Setting("for each multi-select column, the options that get a flag", {})
     fill_rating = Setting("stand-in for an unreadable rating; if None the vector is null")
+    value_type = Setting("double, or bigint, which Spark sorts and groups twice as fast", "double")
     features_col = Setting("the column to add", "features")
 
     def input_columns(self) -> list[str]:
@@ -32,7 +33,9 @@ class AnswerEncoder(Stage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
-        return assemble(dataset, s.rating_cols, s.options, s.features_col, s.fill_rating)
+        return assemble(
+            dataset, s.rating_cols, s.options, s.features_col, s.fill_rating, s.value_type
+        )
 
 
 class MultiHotEncoder(Stage, Estimator):
@@ -77,6 +80,11 @@ class TermEncoder(Stage, Transformer):
     options = Setting("for each multi-select column, its options", {})
     terms_col = Setting("the map from question to terms to add", "terms")
 
+    def input_columns(self) -> list[str]:
+        """The answer columns that the encoder reads."""
+        s = self.settings
+        return [*s.text_cols, *s.rating_cols, *s.options]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
         terms = {answer: F.array_distinct(words(null_if_missing(answer))) for answer in s.text_cols}

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlearn.functions.answers import holds, rating, selected_options
+from formlearn.functions.answers import option_flags, rating, selected_options
 
 
 def with_ratings(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -33,22 +33,20 @@ def assemble(
     options: Mapping[str, Sequence[str]],
     features_col: str = "features",
     fill_rating: float | None = None,
+    value_type: str = "double",
 ) -> DataFrame:
     """Add a vector of the unscaled ratings followed by each multi-select column's option flags.
 
     A rating that is missing or unreadable becomes `fill_rating`; without one, the vector is null.
     """
-    ratings = {answer: f"_rating_{position}" for position, answer in enumerate(rating_cols)}
-    rated = with_ratings(df, ratings)
-    values = [F.coalesce(name, F.lit(fill_rating)) for name in ratings.values()]
-    readable = F.lit(True)
-    for value in values:
-        readable &= value.isNotNull()
-    values += [
-        holds(answer, option).cast("int") for answer in options for option in options[answer]
-    ]
-    features = F.when(readable, F.array(*values).cast("array<double>"))
-    return rated.withColumn(features_col, features).drop(*ratings.values())
+    names = {answer: f"_rating_{position}" for position, answer in enumerate(rating_cols)}
+    ratings = F.array(*(F.coalesce(name, F.lit(fill_rating)) for name in names.values()))
+    flags = (option_flags(answer, options[answer]) for answer in options)
+    features = F.concat(ratings, *flags).cast(f"array<{value_type}>")
+    if names and fill_rating is None:
+        readable = " AND ".join(f"{name} IS NOT NULL" for name in names.values())
+        features = F.when(F.expr(readable), features)
+    return with_ratings(df, names).withColumn(features_col, features).drop(*names.values())
 
 
 def feature_names(rating_cols: Sequence[str], options: Mapping[str, Sequence[str]]) -> list[str]:

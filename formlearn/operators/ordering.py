@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from formlearn.operators.joins import lookup_join
 from formlearn.sources.storage import checkpoint
 
-# Each counting pass cuts a key range into at most 2**14 + 1 buckets.
-_BUCKET_BITS = 14
+# Each counting pass cuts a key range into at most 2**16 + 1 buckets.
+_BUCKET_BITS = 16
+# The narrowest buckets span 2**6 values, so that one 64-bit mask lists all their keys.
+_MASK_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -23,13 +25,19 @@ class _KeyRange:
     size: int
     before: int = 0
 
+    def pick(self, rank: int, mask: int) -> "_KeyRange":
+        """The single key at a rank, given a mask with one bit for each key that exists."""
+        present = [key for key in range(self.low, self.high + 1) if mask >> (key % 64) & 1]
+        key = present[rank - 1 - self.before]
+        return _KeyRange(key, key, 1, rank - 1)
+
 
 class KeyRanks:
     """Order statistics of a column of unique integers, such as row ids.
 
     The key at a given rank is found by histograms that zoom in on it. Every pass reads the key
     column alone and shuffles only bucket counts; later passes skip most files by key range.
-    Consecutive ids take one pass per 14 bits, however many rows there are.
+    Four million consecutive ids take one such pass, and no set of keys takes more than four.
     """
 
     def __init__(self, df: DataFrame, key: str):
@@ -56,21 +64,24 @@ class KeyRanks:
     def _zoom(self, ranges: dict[int, _KeyRange]) -> dict[int, _KeyRange]:
         """Narrow each rank's range to the histogram bucket that holds the rank."""
         distinct = set(ranges.values())
-        shift = max(0, max((r.high - r.low).bit_length() for r in distinct) - _BUCKET_BITS)
+        widest = max((keys.high - keys.low).bit_length() for keys in distinct)
+        shift = max(_MASK_BITS, widest - _BUCKET_BITS)
+        mask = F.expr("bit_or(shiftleft(1L, int(key & 63)))")
         histogram = (
             self._keys.where(" OR ".join(f"key BETWEEN {r.low}L AND {r.high}L" for r in distinct))
             .groupBy(F.shiftright("key", shift).alias("bucket"))
-            .agg(F.min("key"), F.max("key"), F.count("*"))
+            .agg(F.min("key"), F.max("key"), F.count("*"), mask)
             .toArrow()
             .sort_by("bucket")
         )
-        _, lows, highs, sizes = (column.to_numpy() for column in histogram.columns)
+        _, lows, highs, sizes, masks = (column.to_numpy() for column in histogram.columns)
         starts = np.cumsum(sizes) - sizes
         narrowed = {}
         for rank, keys in ranges.items():
             before = starts - starts[np.searchsorted(lows, keys.low)] + keys.before
-            bucket = np.searchsorted(before, rank) - 1
-            narrowed[rank] = _KeyRange(*(int(v[bucket]) for v in (lows, highs, sizes, before)))
+            place = np.searchsorted(before, rank) - 1
+            bucket = _KeyRange(*(int(column[place]) for column in (lows, highs, sizes, before)))
+            narrowed[rank] = bucket.pick(rank, int(masks[place])) if shift == _MASK_BITS else bucket
         return narrowed
 
 

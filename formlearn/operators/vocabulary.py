@@ -89,9 +89,9 @@ def encode_words(df: DataFrame, text: Column | str, vocabulary: DataFrame) -> Da
 
 def estimate_vocabulary_sizes(df: DataFrame, text: Column | str, by: Sequence[str]) -> DataFrame:
     """Per group: the exact `n_words` and `n_distinct`, estimated to about 1% by HyperLogLog."""
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("word", 14))
-    occurrences = word_occurrences(df, text, *by).groupBy(*by)
-    return occurrences.agg(F.count("*").alias("n_words"), distinct.alias("n_distinct"))
+    sketches = _partial_sketches(df, text, by, F.hll_sketch_agg("word", 14))
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy(*by).agg(F.sum("n").alias("n_words"), distinct.alias("n_distinct"))
 
 
 def estimate_frequent_words(df: DataFrame, text: Column | str, share: float = 0.001) -> DataFrame:
@@ -102,14 +102,22 @@ def estimate_frequent_words(df: DataFrame, text: Column | str, share: float = 0.
     is reported, and no word is shuffled.
     """
     tracked, reported = math.ceil(14 / share), math.ceil(2 / share)
-    sketches = (
-        word_occurrences(df, text)
-        .withColumn("part", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+    sketch = F.expr(f"approx_top_k_accumulate(word, {tracked})")
+    return (
+        _partial_sketches(df, text, [], sketch)
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total")
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (word, n)", "total")
+        .where(F.col("n") >= 0.75 * share * F.col("total"))
     )
-    merged = sketches.groupBy(F.lit("all").alias("part")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS total")
-    )
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
-    return top.toDF("word", "n", "total").where(F.col("n") >= 0.75 * share * F.col("total"))
+
+
+def _partial_sketches(
+    df: DataFrame, text: Column | str, by: Sequence[str], sketch: Column
+) -> DataFrame:
+    """A bounded number of rows per group, each with a `sketch` of its `n` word occurrences."""
+    occurrences = word_occurrences(df, text, *by)
+    parts = occurrences.withColumn("part", F.spark_partition_id() % _SKETCH_GROUPS)
+    return parts.groupBy(*by, "part").agg(sketch.alias("sketch"), F.count("*").alias("n"))

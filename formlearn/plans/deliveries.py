@@ -4,13 +4,13 @@ Wherever files are expected, pass a folder, or a table of `file_name` and `conte
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formlearn.form import QUESTION_HEADERS, SCORING_COLUMNS, TRAINING_COLUMNS
+from formlearn.form import QUESTION_HEADERS, TRAINING_COLUMNS
 from formlearn.models.encoders import AnswerEncoder
 from formlearn.plans.inputs import Screened, answer_encoder
 from formlearn.sources.batches import BatchFolder
@@ -24,8 +24,6 @@ POSITION = ("file_name", "record_no")
 RECORD_SCHEMA = f"{ANSWER_SCHEMA}, label string"
 LOADED_SCHEMA = f"file_name string, record_no bigint, kind string, {RECORD_SCHEMA}"
 
-_NEEDED_COLUMNS = {"training": TRAINING_COLUMNS, "scoring": SCORING_COLUMNS}
-
 
 def readable_records(spark: SparkSession, files: Files, columns: Sequence[str]) -> Screened:
     """The given columns of every record, however incomplete; broken records are quarantined."""
@@ -64,23 +62,21 @@ def check_files(
 
     The status is "empty", "missing_columns" or "ok". A bad file does not stop the run.
     """
-    reports = []
-    for kind, files in _by_kind(training, scoring).items():
-        records = _records(spark, files, _NEEDED_COLUMNS[kind])
-        counts = records.groupBy("file_name", "absent_columns").agg(
+    records = _delivered_records(spark, _delivery(spark, training, scoring), TRAINING_COLUMNS)
+    absent = "sort_array(filter(absent_columns, name -> kind = 'training' OR name != 'label'))"
+    status = """CASE WHEN n_records = 0 THEN 'empty'
+                     WHEN size(absent_columns) > 0 THEN 'missing_columns'
+                     ELSE 'ok' END"""
+    report = (
+        records.groupBy("file_name", "kind", "absent_columns")
+        .agg(
             F.expr("count_if(record_no > 0) AS n_records"),
             F.expr("count_if(shape = 'short') AS n_short"),
             F.expr("count_if(shape = 'overlong') AS n_overlong"),
             F.expr("count_if(complete) AS n_complete"),
         )
-        reports.append(counts)
-    report = reduce(DataFrame.unionByName, reports).selectExpr(
-        "file_name",
-        """CASE WHEN n_records = 0 THEN 'empty'
-                WHEN size(absent_columns) > 0 THEN 'missing_columns'
-                ELSE 'ok' END AS status""",
-        "sort_array(absent_columns) AS absent_columns",
-        "* EXCEPT (file_name, absent_columns)",
+        .withColumn("absent_columns", F.expr(absent))
+        .selectExpr("file_name", f"{status} AS status", "* EXCEPT (file_name, kind)")
     )
     return write_table(report, f"{output_folder(spark, output)}/report")
 
@@ -97,26 +93,39 @@ def load_files(
     and passes over the files of earlier batches. A rerun, even after a crash, adds nothing twice.
     """
     store = BatchFolder(spark, output_folder(spark, output))
-    loaded = store.read("files", "file_name string, kind string")
+    loaded = store.read("files", "file_name string, kind string").select(_qualified_name())
+    new = _delivery(spark, training, scoring).join(loaded, "file_name", "left_anti")
     columns = StructType.fromDDL(RECORD_SCHEMA).names
-    parts = []
-    for kind, files in _by_kind(training, scoring).items():
-        done = loaded.where(F.col("kind") == kind)
-        new = open_files(spark, files).join(done, "file_name", "left_anti")
-        parts.append(_records(spark, new, columns).withColumn("kind", F.lit(kind)))
-    parsed = _store(reduce(DataFrame.unionByName, parts), ["kind", *columns], _broken_shape())
-    records, quarantine = _screened(parsed.where("record_no > 0"))
+    parsed = _store(_delivered_records(spark, new, columns), ["kind", *columns], _broken_shape())
+    records, quarantine = _screened(parsed.where("record_no > 0"), "kind")
     with store.commit() as batch:
         names = parsed.where("record_no = 0").select("file_name", "kind")
         write_tables(batch.folder, records=records, quarantine=quarantine, files=names)
     return store.read("records", LOADED_SCHEMA)
 
 
-def _by_kind(training: Files | None, scoring: Files | None) -> dict[str, Files]:
-    given = {kind: f for kind, f in [("training", training), ("scoring", scoring)] if f is not None}
+def _delivery(spark: SparkSession, training: Files | None, scoring: Files | None) -> DataFrame:
+    """Both kinds of files as one set, named `<kind>/<name>` so that equal names stay apart."""
+    given = [
+        open_files(spark, files).withColumn("kind", F.lit(kind))
+        for kind, files in [("training", training), ("scoring", scoring)]
+        if files is not None
+    ]
     if not given:
         raise ValueError("Give training files, scoring files or both")
-    return given
+    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), given)
+    return both.withColumn("file_name", _qualified_name())
+
+
+def _qualified_name() -> Column:
+    return F.concat_ws("/", "kind", "file_name").alias("file_name")
+
+
+def _delivered_records(
+    spark: SparkSession, delivery: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    parts = F.split("file_name", "/", 2)
+    return _records(spark, delivery, columns).withColumns({"kind": parts[0], "file_name": parts[1]})
 
 
 def _records(spark: SparkSession, files: Files, columns: Sequence[str]) -> DataFrame:
@@ -138,8 +147,8 @@ def _store(records: DataFrame, columns: Sequence[str], reason: Column) -> DataFr
     return materialize(judged.select(*POSITION, *columns, "reason", raw))
 
 
-def _screened(stored: DataFrame) -> Screened:
+def _screened(stored: DataFrame, *context: str) -> Screened:
     return Screened(
         stored.where("reason IS NULL").drop("reason", "record"),
-        stored.where("reason IS NOT NULL").select(*POSITION, "reason", "record"),
+        stored.where("reason IS NOT NULL").select(*POSITION, *context, "reason", "record"),
     )

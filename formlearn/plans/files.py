@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formlearn.form import CLASSES, FREE_TEXTS, NEUTRAL_RATING, SCORING_COLUMNS
+from formlearn.form import CLASSES, FREE_TEXTS, NEUTRAL_RATING
 from formlearn.functions.text import answer_text
 from formlearn.models.baselines import FunctionPredictor, RandomClassifier
-from formlearn.models.encoders import TargetCoder
+from formlearn.models.encoders import AnswerEncoder, TargetCoder
 from formlearn.models.knn import KnnClassifier
 from formlearn.operators.neighbours.search import SearchSpec
 from formlearn.operators.splitting import ranked_split
@@ -34,10 +34,17 @@ Predictor = Callable[[pd.DataFrame], Sequence[str]]
 
 
 def evaluate_files(
-    spark: SparkSession, folder: Files, output: str | None = None, k: int = 3
+    spark: SparkSession,
+    folder: Files,
+    output: str | None = None,
+    k: int = 3,
+    encoder: AnswerEncoder | None = None,
 ) -> DataFrame:
-    """Report the baseline's train and test accuracy on training files, split in file order."""
-    examples = training_examples(spark, folder)
+    """Report the baseline's train and test accuracy on training files, split in file order.
+
+    For another questionnaire, pass an encoder whose columns are named like its headers.
+    """
+    examples = training_examples(spark, folder, encoder)
     split = ranked_split(examples.rows, POSITION)
     scores = split_accuracy(split, SearchSpec(k, tie_break=["position"]))
     return report_accuracy(scores, output_folder(spark, output), quarantine=examples.quarantine)
@@ -89,17 +96,18 @@ def score_files(
     folder: Files,
     model: Transformer | str,
     output: str | None = None,
-    columns: Sequence[str] = SCORING_COLUMNS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write one prediction per record, by `file_name` and `record_no`, which restore input order.
 
-    `model` is the folder of a saved pipeline, or any transformer that adds `prediction` to the
-    given columns. Incomplete records are predicted too; only broken ones are quarantined.
+    `model` is the folder of a saved pipeline, or any transformer that adds `prediction`. It gets
+    a unique `row_id` and the given `columns`: by default those that its encoder reads, or else
+    all answers. Incomplete records are predicted too; only broken ones are quarantined.
     """
     if isinstance(model, str):
         model = PipelineModel.load(model)
-    records = readable_records(spark, folder, columns)
-    scored = model.transform(records.rows)
+    records = readable_records(spark, folder, _input_columns(model) if columns is None else columns)
+    scored = model.transform(records.rows.withColumn("row_id", F.struct(*POSITION)))
     outputs = [name for name in ("prediction", "fallback") if name in scored.columns]
     tables = {"predictions": scored.select(*POSITION, *outputs), "quarantine": records.quarantine}
     return write_tables(output_folder(spark, output), **tables)["predictions"]
@@ -121,8 +129,8 @@ def score_files_with(
     It gets batches of records as pandas DataFrames with all answer columns; see `rule_of_thumb`.
     """
     predict = pkgutil.resolve_name(predictor) if isinstance(predictor, str) else predictor
-    columns = StructType.fromDDL(ANSWER_SCHEMA).names
-    return score_files(spark, folder, FunctionPredictor(predict), output, columns)
+    model = FunctionPredictor(predict, StructType.fromDDL(ANSWER_SCHEMA).names)
+    return score_files(spark, folder, model, output)
 
 
 def rule_of_thumb(records: pd.DataFrame) -> Sequence[str]:
@@ -197,3 +205,10 @@ def vocabulary_from_files(
 ) -> DataFrame:
     """Run `build_file_vocabulary` on the packed training files."""
     return build_file_vocabulary(spark, packed_files(spark, data_dir, "training"), output)
+
+
+def _input_columns(model: Transformer) -> list[str]:
+    first = model.stages[0] if isinstance(model, PipelineModel) else model
+    if hasattr(first, "input_columns"):
+        return first.input_columns()
+    return StructType.fromDDL(ANSWER_SCHEMA).names

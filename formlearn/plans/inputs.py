@@ -1,7 +1,7 @@
 """The inputs that jobs share: encoded responses, well-formed vectors and stored networks."""
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +30,14 @@ class Screened(NamedTuple):
 def answer_encoder(
     rating_cols: Sequence[str] = BASELINE_RATINGS,
     options: Sequence[str] = TARGET_OPTIONS,
-    **settings: Any,
+    fill_rating: int | None = None,
+    value_type: str = "bigint",
 ) -> AnswerEncoder:
     """The baseline's encoding: two ratings, then four flags for each multi-select question."""
     flagged = dict.fromkeys(SELECTIONS, sorted(options))
-    return AnswerEncoder(rating_cols=rating_cols, options=flagged, **settings)
+    return AnswerEncoder(
+        rating_cols=rating_cols, options=flagged, fill_rating=fill_rating, value_type=value_type
+    )
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:

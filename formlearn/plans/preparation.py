@@ -108,11 +108,11 @@ def decode_class_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_responses(
     spark: SparkSession, data_dir: str, output: str | None = None, error: float = 0.0
 ) -> DataFrame:
-    """Write the first 70% of the usable responses as `split=train` and the rest as `split=test`."""
+    """Write the first 70% of the usable responses as the table `train`, and the rest as `test`."""
     usable = usable_responses(read_table(spark, data_dir, "responses"))
     split = ordered_split(materialize(usable.select("row_id")), error=error).applied_to(usable)
-    folder = f"{output_folder(spark, output)}/responses"
-    return write_table(split.rows, folder, partition_by="split").select("row_id", "split")
+    stored = write_tables(output_folder(spark, output), train=split.train, test=split.test)
+    return split.applied_to(stored["train"].union(stored["test"])).rows.select("row_id", "split")
 
 
 def split_responses_roughly(

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.form import SCORING_COLUMNS
+from formlearn.models.encoders import AnswerEncoder
 from formlearn.models.knn import KnnClassifier, KnnModel
 from formlearn.operators.evaluation import accuracy, precision_recall
 from formlearn.operators.labels import current_labels, latest_report
 from formlearn.operators.neighbours.voting import require_quorum, tally, vote_on_tally
 from formlearn.plans.inputs import (
     answer_encoder,
-    baseline_examples,
     baseline_split,
+    encode_responses,
     usable_responses,
 )
 from formlearn.session import run_together
@@ -25,20 +26,25 @@ from formlearn.sources.tables import read_table
 
 # `origin` is "added" or "original"; in this order it also settles equal distances.
 _TRAINING_SCHEMA = (
-    "row_id bigint, origin string, features array<double>, label string, labelled_at timestamp_ntz"
+    "row_id bigint, origin string, features array<bigint>, label string, labelled_at timestamp_ntz"
 )
 
 
-def fit_on_responses(spark: SparkSession, data_dir: str, **settings: Any) -> PipelineModel:
-    """Fit the encoder and nearest-neighbour vote on all usable labelled responses."""
+def fit_on_responses(
+    spark: SparkSession, data_dir: str, encoder: AnswerEncoder | None = None, **settings: Any
+) -> PipelineModel:
+    """Fit the nearest-neighbour vote on all usable labelled responses, with its encoder."""
+    encoder = encoder or answer_encoder()
+    examples = encode_responses(read_table(spark, data_dir, "responses"), encoder)
     classifier = KnnClassifier(fallback_col="fallback", **settings)
-    return PipelineModel([answer_encoder(), classifier.fit(baseline_examples(spark, data_dir))])
+    return PipelineModel([encoder, classifier.fit(examples.rows)])
 
 
 def knn_compact_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export a small model that predicts exactly like all responses, and list what it holds."""
     folder = f"{output_folder(spark, output)}/model"
-    fit_on_responses(spark, data_dir, count_alike=True).save(folder)
+    encoder = answer_encoder(value_type="double")
+    fit_on_responses(spark, data_dir, encoder, count_alike=True).save(folder)
     _, model = PipelineModel.load(folder).stages
     return model.examples.select("row_id", "features", "label", "n_alike")
 

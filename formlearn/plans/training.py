@@ -20,6 +20,7 @@ from formlearn.session import run_together
 from formlearn.sources.batches import write_once
 from formlearn.sources.storage import output_folder, small_table, write_table
 from formlearn.sources.tables import FEATURE_SIZE, read_table
+from formlearn.training.newton import NotConvergedError
 from formlearn.training.optimizers import OPTIMIZERS
 
 # The schedules that `train_schedules` compares, shortened to suit a run of ten epochs.
@@ -131,10 +132,16 @@ def train_to_convergence(
 ) -> DataFrame:
     """Train a regularized linear model until no derivative exceeds 1e-5; return its weights.
 
-    Raises `NotConvergedError` if that is not reached.
+    If that is not reached, only the history is written and `NotConvergedError` is raised.
     """
+    output = output_folder(spark, output)
     regression = SoftmaxRegression(classes=CLASSES, regularization=0.01, tolerance=1e-5)
-    model = regression.fit(_train_rows(spark, data_dir))
+    try:
+        model = regression.fit(_train_rows(spark, data_dir))
+    except NotConvergedError as failure:
+        lines = [step._asdict() for step in failure.progress.history]
+        write_table(small_table(spark, lines, HISTORY_SCHEMA), f"{output}/history")
+        raise
     _save(spark, model, output)
     loss = F.lit(model.progress.history[-1].loss).alias("loss")
     return model.weight_table(spark).select("i", "j", "weight", loss)

@@ -19,7 +19,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from formlearn.functions.answers import MISSING_MARKS, null_if_missing, quoted
 from formlearn.operators.joins import SizedTable, lookup_join
@@ -41,6 +41,7 @@ _SHAPE = """CASE WHEN first_no + offset = 0 THEN 'header'
 
 _PACKED_FILE_BYTES = 2 * 2**20
 _RUN_RECORDS = 1000
+_MAX_COLUMNS = 2000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -67,7 +68,7 @@ def open_files(spark: SparkSession, files: str | DataFrame) -> DataFrame:
 
 
 def read_records(
-    files: DataFrame, schema: StructType | str, headers: Mapping[str, str] = {}
+    files: DataFrame, schema: StructType | str, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Parse files into the columns of `schema`, found by exact header text in any order.
 
@@ -83,7 +84,7 @@ def read_records(
     - `record`: the raw text.
     """
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    texts = (headers.get(field.name, field.name) for field in fields)
+    texts = ((headers or {}).get(field.name, field.name) for field in fields)
     places = F.array(*(F.array_position("header", text) for text in texts)).cast("array<int>")
     names = F.lit([field.name for field in fields]).cast("array<string>")
     runs = _record_runs(files).withColumn("header", F.expr(_cells(_raw_fields("header"))))
@@ -114,10 +115,21 @@ def read_records(
 
 
 def read_csv(
-    spark: SparkSession, files: str | DataFrame, schema: str, headers: Mapping[str, str] = {}
+    spark: SparkSession,
+    files: str | DataFrame,
+    schema: StructType | str | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Just the readable records: `file_name`, `record_no` and the columns of `schema`."""
-    records = read_records(open_files(spark, files), schema, headers)
+    """Just the readable records: `file_name`, `record_no` and the columns of `schema`.
+
+    Without a schema, a first pass finds all columns that any file has, and they stay text.
+    """
+    files, headers = open_files(spark, files), headers or {}
+    if schema is None:
+        names = {text: name for name, text in headers.items()}
+        columns = (names.get(text, text) for text in _header_texts(files))
+        schema = StructType([StructField(name, StringType()) for name in columns])
+    records = read_records(files, schema, headers)
     readable = records.where("shape IN ('regular', 'short')")
     return readable.drop("absent_columns", "shape", "complete", "record")
 
@@ -130,6 +142,17 @@ def _as_files(scan: DataFrame) -> DataFrame:
     return small.unionByName(large, allowMissingColumns=True)
 
 
+def _header_texts(files: DataFrame) -> list[str]:
+    """The distinct headers of all files, in the order in which they usually stand."""
+    heads = _record_runs(files).where("first_no = 0")
+    cells = heads.selectExpr(f"posexplode({_cells(_raw_fields('header'))}) AS (place, text)")
+    places = cells.where("text != ''").groupBy("text").agg(F.avg("place").alias("place"))
+    found = places.orderBy("place", "text").limit(_MAX_COLUMNS + 1).collect()
+    if len(found) > _MAX_COLUMNS:
+        raise ValueError(f"The files have over {_MAX_COLUMNS} different headers; declare a schema")
+    return [row.text for row in found]
+
+
 def _record_runs(files: DataFrame) -> DataFrame:
     """Runs of consecutive `records` from number `first_no` on, with their file's raw `header`."""
     if "path" not in files.columns:

@@ -42,9 +42,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark)}/formlearn-output/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a scan of it. An existing path is an error."""
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

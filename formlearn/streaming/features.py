@@ -8,6 +8,7 @@ from formlearn.functions.text import answer_text, words
 from formlearn.operators.joins import within_key_range
 from formlearn.operators.vocabulary import next_word_id, number_words
 from formlearn.plans.deliveries import training_examples
+from formlearn.plans.inputs import answer_encoder
 from formlearn.session import spread
 from formlearn.sources.batches import Batch, BatchFolder, KeyedTable
 from formlearn.sources.csv_files import stream_folder
@@ -29,7 +30,7 @@ def watch_training_files(
     store = BatchFolder(spark, output_folder(spark, output))
 
     def append(files: DataFrame, batch: Batch) -> None:
-        examples = training_examples(spark, files)
+        examples = training_examples(spark, files, answer_encoder(value_type="double"))
         write_tables(batch.folder, features=examples.rows, quarantine=examples.quarantine)
 
     run_stream(stream_folder(spark, folder), store, append, poll_seconds)

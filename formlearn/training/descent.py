@@ -1,6 +1,7 @@
 """Gradient descent for several networks at once, which share every pass over the examples."""
 
 import copy
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -12,6 +13,8 @@ from formlearn.training.blocks import Block, TrainingBlocks
 from formlearn.training.network import Network
 from formlearn.training.optimizers import Moments, Sgd
 
+_log = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """One line of a training history. `loss` includes the penalty and precedes the update."""
@@ -82,6 +85,7 @@ class Run:
         if not np.isfinite(self.network.weights).all():
             raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
         self.progress.history.append(Step(epoch, batch, float(n), self.rate, float(loss)))
+        _log.info("epoch %d, batch %d: loss %.6f at rate %.4g", epoch, batch, loss, self.rate)
 
 
 def descend_in_step(blocks: TrainingBlocks, runs: Sequence[Run]) -> None:

@@ -54,6 +54,13 @@ def test_selections(spark):
     assert dict(selected.collect()) == expected
 
 
+def test_options_are_taken_literally(spark):
+    options = ["Don't know", "C:\\temp\\", '5" by 7"', "100%"]
+    table = answers(spark, [", ".join(options), "100 or so"])
+    selected = with_selections(table, {QUESTION: "options"}, options)
+    assert [row.options for row in selected.collect()] == [options, []]
+
+
 def test_a_missing_mark_holds_no_option(spark):
     selected = with_selections(answers(spark, ["None", "No"]), {QUESTION: "options"}, ["No"])
     assert dict(selected.collect()) == {"None": [], "No": ["No"]}

@@ -117,3 +117,14 @@ def test_long_headers_and_declared_types(spark, tmp_path, cell, value):
     (tmp_path / "one.csv").write_text(f'"How much, e.g. in kg?"\n{cell}')
     parsed = read_csv(spark, str(tmp_path), "amount double", {"amount": "How much, e.g. in kg?"})
     assert parsed.collect() == [("one.csv", 1, value)]
+
+
+def test_columns_are_found_when_no_schema_is_given(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("Why? (e.g. cost),long name\nx,NA\n")
+    (tmp_path / "2.csv").write_text("z,long name,extra\n1,2,3\n")
+    parsed = read_csv(spark, str(tmp_path), headers={"short": "long name"})
+    assert parsed.columns[2:] == ["Why? (e.g. cost)", "z", "short", "extra"]
+    assert sorted(parsed.collect()) == [
+        ("1.csv", 1, "x", None, None, None),
+        ("2.csv", 1, None, "1", "2", "3"),
+    ]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from formlearn.form import CLASSES, SCORING_COLUMNS, TRAINING_COLUMNS
-from formlearn.plans import deliveries, files
+from formlearn.plans import deliveries, files, text
 from formlearn.plans.inputs import packed_files
 from formlearn.sources import batches
 from tests import brute_force as plain
@@ -145,6 +145,15 @@ def test_custom_predictor_sees_each_record(spark, data_dir, folders):
     assert {row["prediction"] for row in by_rule} == set(CLASSES)
 
 
+def test_a_text_model_saved_by_a_table_job_scores_files(spark, awkward_dir, output):
+    text.text_classifier(spark, awkward_dir, output)
+    packed = packed_files(spark, awkward_dir, "scoring")
+    predicted = rows_of(files.score_files(spark, packed, f"{output}/model"))
+    records = plain.readable_records(awkward_dir, "scoring")
+    assert sorted(map(position, predicted)) == list(map(position, records))
+    assert all(row["prediction"] for row in predicted)
+
+
 def test_vocabulary(spark, data_dir):
     used = {
         word

@@ -53,7 +53,7 @@ def test_rough_split(spark, data_dir, duck, output):
     rows = sorted(preparation.split_responses_roughly(spark, data_dir, output).collect())
     usable = duck.sql(f"{WITH_BASELINE_SPLIT} SELECT row_id FROM examples ORDER BY 1").fetchall()
     assert [(row.row_id,) for row in rows] == usable
-    n_train = len(rows_of(f"{output}/responses/split=train"))
+    n_train = len(rows_of(f"{output}/train"))
     assert abs(n_train - 0.7 * len(rows)) <= 0.001 * len(rows) + 1
     assert [row.split for row in rows] == ["train"] * n_train + ["test"] * (len(rows) - n_train)
 
