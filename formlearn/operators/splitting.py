@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.operators.ordering import KeyRanks, with_position
+from formlearn.sources.storage import materialize
 
 TRAIN_FRACTION = 0.7
 
@@ -56,6 +57,11 @@ def ordered_split(
     return Split(df, F.col(key) <= last_train)
 
 
+def ordered_split_of_wide_rows(df: DataFrame, key: str = "row_id", **options: float) -> Split:
+    """`ordered_split` for rows that are costly to select: their keys alone are stored first."""
+    return ordered_split(materialize(df.select(key)), key, **options).applied_to(df)
+
+
 def ranked_split(
     df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), fraction: float = TRAIN_FRACTION
 ) -> Split:

@@ -2,5 +2,5 @@
 
 A job takes `(spark, data_dir)` and returns its result as a DataFrame. Jobs that write tables or
 models also take `output`, a new folder; without it they write under `spark.checkpoint.dir`.
-Beside each module, a `*_sql` module states its exact results in plain DuckDB SQL for the tests.
+Where SQL can state the results of a module, a `*_sql` module beside it does so for the tests.
 """

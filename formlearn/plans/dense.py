@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formlearn.functions.vectors import is_finite_vector
 from formlearn.models.knn import KnnClassifier
 from formlearn.operators.neighbours.search import knn_join
-from formlearn.operators.splitting import ordered_split
+from formlearn.operators.splitting import ordered_split_of_wide_rows
 from formlearn.plans.inputs import in_set, labelled
 from formlearn.sources.tables import EMBEDDING_SIZE, read_table
 
@@ -35,6 +35,6 @@ def knn_embedding_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     well_formed = embeddings.where(is_finite_vector("embedding", EMBEDDING_SIZE))
     usable = well_formed.where("label IS NOT NULL")
-    split = ordered_split(usable, "vec_id")
+    split = ordered_split_of_wide_rows(usable, "vec_id")
     model = KnnClassifier(features_col="embedding", tie_break=["vec_id"]).fit(split.train)
     return model.transform(split.rows).select("vec_id", "split", "label", "prediction")

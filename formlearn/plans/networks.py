@@ -11,6 +11,7 @@ from formlearn.operators.networks import (
     unit_activity,
 )
 from formlearn.plans.inputs import has_features, has_target, in_set, labelled, stored_networks
+from formlearn.session import spread
 from formlearn.sources.storage import output_folder, write_table
 from formlearn.sources.tables import read_table
 from formlearn.training.network import Network
@@ -21,7 +22,7 @@ def network_scores(spark: SparkSession, data_dir: str, output: str | None = None
     networks = _networks(spark, data_dir)
     by_network = (class_probabilities("features", networks[name]).alias(name) for name in networks)
     scores = (
-        read_table(spark, data_dir, "feature_vectors")
+        spread(read_table(spark, data_dir, "feature_vectors"))
         .select("row_id", *by_network)
         .unpivot("row_id", None, "model_name", "probability")
         .select("model_name", "row_id", "probability")
@@ -33,7 +34,7 @@ def network_scores(spark: SparkSession, data_dir: str, output: str | None = None
 def network_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the loss and accuracy of every network on every set of feature rows."""
     examples = read_table(spark, data_dir, "feature_vectors").where(has_features() & has_target())
-    return evaluate_networks(examples, _networks(spark, data_dir), by=["set_name"])
+    return evaluate_networks(spread(examples), _networks(spark, data_dir), by=["set_name"])
 
 
 def network_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +42,13 @@ def network_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     train = labelled(read_table(spark, data_dir, "feature_vectors"), "train")
     if train.isEmpty():
         raise ValueError("There are no training rows")
-    return loss_gradients(train, _networks(spark, data_dir))
+    return loss_gradients(spread(train), _networks(spark, data_dir))
 
 
 def hidden_unit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dead or saturated hidden units from their output and slope over the training set."""
     train = in_set(read_table(spark, data_dir, "feature_vectors"), "train")
-    return unit_activity(train, _networks(spark, data_dir))
+    return unit_activity(spread(train), _networks(spark, data_dir))
 
 
 def _networks(spark: SparkSession, data_dir: str) -> dict[str, Network]:

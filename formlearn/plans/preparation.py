@@ -14,7 +14,7 @@ from formlearn.models.encoders import (
 )
 from formlearn.operators.cleaning import complete_rows, missing_report
 from formlearn.operators.encoding import with_ratings, with_selections
-from formlearn.operators.splitting import ordered_split
+from formlearn.operators.splitting import ordered_split_of_wide_rows
 from formlearn.plans.inputs import (
     answer_encoder,
     baseline_split,
@@ -110,7 +110,7 @@ def split_responses(
 ) -> DataFrame:
     """Write the first 70% of the usable responses as the table `train`, and the rest as `test`."""
     usable = usable_responses(read_table(spark, data_dir, "responses"))
-    split = ordered_split(materialize(usable.select("row_id")), error=error).applied_to(usable)
+    split = ordered_split_of_wide_rows(usable, error=error)
     stored = write_tables(output_folder(spark, output), train=split.train, test=split.test)
     return split.applied_to(stored["train"].union(stored["test"])).rows.select("row_id", "split")
 

@@ -25,6 +25,7 @@ from formlearn.functions.answers import MISSING_MARKS, null_if_missing, quoted
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.session import WHOLE_FILE_BYTES, parallelism
 from formlearn.sources.storage import materialize, small_table
+from formlearn.sources.tables import file_stream
 
 # A record runs to the first line end outside quotes; empty lines match nothing.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
@@ -57,9 +58,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The non-empty `*.csv` files that appear in a folder. Move them in once they are whole."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
-    return _as_files(reader.load(folder))
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
+    return _as_files(reader.option("pathGlobFilter", "*.csv").load(folder))
 
 
 def open_files(spark: SparkSession, files: str | DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables of the ready-made jobs: `<data_dir>/<name>.parquet`, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 ANSWER_SCHEMA = (
     "respondent_id bigint, cohort string, submitted_at timestamp_ntz, usage_text string, "
@@ -46,6 +47,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a table's files as a stream, including those that are added to it later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes it as a glob.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    glob = table_path(data_dir, "{" + name + "}")
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(glob)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, also takes week-old ones."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from formlearn.arrays import rows_by_value, to_matrix
@@ -15,7 +15,7 @@ from formlearn.session import parallelism
 
 _BLOCK_ROWS = 2048
 _MIN_TASK_ROWS = 20_000
-_MAX_TASK_ROWS = 200_000
+_MAX_TASK_BYTES = 128 * 2**20
 # No task, and not the submitting process either, adds up more partial sums than this.
 _FAN_IN = 64
 
@@ -65,15 +65,16 @@ class TrainingBlocks:
         """Batches of consecutive rows in key order, each of them dealt over all tasks."""
         numbered = with_position(rows, [key])
         busy_tasks = min(parallelism(rows.sparkSession), batch_size // _MIN_TASK_ROWS)
-        n_tasks = max(2, busy_tasks, math.ceil(numbered.count() / _MAX_TASK_ROWS))
+        n_tasks = max(busy_tasks, _measure(numbered).min_tasks)
         batched = numbered.withColumn("batch", F.expr(f"position div {batch_size}"))
         return cls(batched.repartition(n_tasks, "position").sortWithinPartitions("position"))
 
     @classmethod
     def shards(cls, rows: DataFrame, key: str, seed: int) -> "TrainingBlocks":
         """Random shards of bounded size, which depend on the rows but not on the cluster."""
-        n_rows = rows.count()
-        n_shards = max(2, math.isqrt(n_rows // 1000), math.ceil(n_rows / _MAX_TASK_ROWS))
+        size = _measure(rows)
+        # More shards use more cores but take fewer steps each, so both grow with the rows.
+        n_shards = max(math.isqrt(size.n_rows // 1000), size.min_tasks)
         draw = F.xxhash64(key, F.lit(seed))
         dealt = rows.repartition(n_shards, draw).sortWithinPartitions(draw, key)
         return cls(dealt.withColumn("batch", F.lit(0)))
@@ -110,6 +111,13 @@ class TrainingBlocks:
         return sum(np.frombuffer(row.vector) for row in sums.collect())
 
 
+def _measure(rows: DataFrame) -> Row:
+    """`n_rows`, and the `min_tasks` at which each task's share fits its memory."""
+    n_bytes = "8 * sum(size(features) + size(target))"
+    min_tasks = f"greatest(2, ceil({n_bytes} / {_MAX_TASK_BYTES})) AS min_tasks"
+    return rows.selectExpr("count(*) AS n_rows", min_tasks).first()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         features, targets = to_matrix(rows["features"]), to_matrix(rows["target"])

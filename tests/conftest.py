@@ -37,7 +37,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
-    session = get_session("local[4]", **settings)
+    session = get_session("local[4,2]", **settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

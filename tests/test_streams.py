@@ -1,7 +1,10 @@
 """Streams and rerunnable jobs: arrival order, batch boundaries and crashes change nothing."""
 
+import os
 import shutil
+import time
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +24,7 @@ from tests.helpers import assert_same_rows, duck_tables, rows_of, share_correct
 
 
 class Feed:
-    """A copy of the tables in which some are delivered in three shuffled parts."""
+    """A copy of the tables in which some come in three shuffled parts, the oldest last."""
 
     def __init__(self, source, folder, *streamed):
         self.source, self.folder = Path(source), folder
@@ -34,7 +37,10 @@ class Feed:
     def deliver(self, name, part):
         table = pq.read_table(self.source / f"{name}.parquet")
         rows = np.random.default_rng(0).permutation(len(table))[part::3]
-        pq.write_table(table.take(rows), self.folder / f"{name}.parquet" / f"part-{part}.parquet")
+        path = self.folder / f"{name}.parquet" / f"part-{part}.parquet"
+        pq.write_table(table.take(rows), path)
+        written_at = time.time() - part * timedelta(days=30).total_seconds()
+        os.utime(path, (written_at, written_at))
 
 
 @pytest.fixture
