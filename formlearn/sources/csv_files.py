@@ -44,6 +44,7 @@ _PACKED_FILE_BYTES = 2 * 2**20
 _RUN_RECORDS = 1000
 _MAX_COLUMNS = 2000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_NAME = "substring_index(path, '/', -1) AS file_name"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Scans pass over empty files, so these are taken from the listing that Spark already holds.
     listed = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
     names = small_table(spark, {"file_name": listed}, "file_name string")
-    empty = names.join(scan.select(_file_name("path")), "file_name", "left_anti")
+    empty = names.join(scan.selectExpr(_FILE_NAME), "file_name", "left_anti")
     return _as_files(scan).unionByName(empty, allowMissingColumns=True)
 
 
@@ -137,8 +138,8 @@ def read_csv(
 def _as_files(scan: DataFrame) -> DataFrame:
     # Spark applies this filter to the listing, so no large file is opened here.
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(scan.sparkSession)
-    small = scan.where(is_small).select(_file_name("path"), F.col("content").cast("string"))
-    large = scan.where(~is_small).select(_file_name("path"), "path")
+    small = scan.where(is_small).selectExpr(_FILE_NAME, "string(content) AS content")
+    large = scan.where(~is_small).selectExpr(_FILE_NAME, "_metadata.file_path AS path")
     return small.unionByName(large, allowMissingColumns=True)
 
 
@@ -164,12 +165,14 @@ def _record_runs(files: DataFrame) -> DataFrame:
         return _split_whole_files(small)
 
     records = _split_large_files(files.sparkSession, paths)
-    first_records = records.where("record_no = 0").selectExpr("file_name", "record AS header")
-    heads = SizedTable.compute(first_records)
-    singles = records.selectExpr("file_name", "record_no AS first_no", "array(record) AS records")
-    only_blank_lines = large.join(heads.rows, "file_name", "left_anti")
-    whole = _split_whole_files(small.unionByName(only_blank_lines))
-    return whole.unionByName(lookup_join(singles, heads, ["file_name"], "inner"))
+    first_records = records.where("record_no = 0").selectExpr("path", "record AS header")
+    heads = SizedTable.compute(
+        large.select("file_name", "path").join(first_records, "path", "left")
+    )
+    singles = records.selectExpr("path", "record_no AS first_no", "array(record) AS records")
+    only_blank_lines = heads.rows.where("header IS NULL").drop("header")
+    whole = _split_whole_files(small.unionByName(only_blank_lines, allowMissingColumns=True))
+    return whole.unionByName(lookup_join(singles, heads, ["path"], "inner").drop("path"))
 
 
 def _split_whole_files(files: DataFrame) -> DataFrame:
@@ -206,44 +209,40 @@ def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     cannot know whether it begins inside quotes, so it counts its records for both cases; one
     summary row per split then settles which case holds and how many records came before.
     """
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
         "make_valid_utf8(value) AS line",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
         r"value NOT IN ('', '\r') AS filled",
     )
-    so_far = Window.partitionBy("file_name", "split").orderBy("serial")
+    so_far = Window.partitionBy("path", "split").orderBy("serial")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = (F.expr(f"count_if(filled AND parity = {case})").over(so_far) for case in (0, 1))
     lines = lines.withColumn("parity", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
     lines = materialize(lines.withColumn("starts", F.array(*starts)))
 
-    earlier = Window.partitionBy("file_name").orderBy("split")
+    earlier = Window.partitionBy("path").orderBy("split")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        lines.groupBy("file_name", "split")
+        lines.groupBy("path", "split")
         .agg(F.expr("sum(odd) AS odd"), F.expr("array(max(starts[0]), max(starts[1])) AS starts"))
         .withColumn("quoted", (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2).cast("int"))
         .withColumn("before", F.coalesce(F.expr("sum(starts[quoted])").over(earlier), F.lit(0)))
         .drop("odd", "starts")
     )
-    numbered = lookup_join(lines, splits, ["file_name", "split"], "inner")
+    numbered = lookup_join(lines, splits, ["path", "split"], "inner")
     numbered = numbered.withColumn("record_no", F.expr("before + starts[quoted] - 1"))
 
     is_fragment = F.expr("odd = 1 OR parity != quoted")
-    whole = numbered.where(~is_fragment).where("filled").select("file_name", "record_no", "line")
+    whole = numbered.where(~is_fragment).where("filled").select("path", "record_no", "line")
     in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "line")))["line"]
-    mended = numbered.where(is_fragment).groupBy("file_name", "record_no")
+    mended = numbered.where(is_fragment).groupBy("path", "record_no")
     mended = mended.agg(F.array_join(in_order, "\n").alias("line"))
     record = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
-    return whole.unionByName(mended).select("file_name", "record_no", record)
-
-
-def _file_name(path: str) -> Column:
-    return F.substring_index(path, "/", -1).alias("file_name")
+    return whole.unionByName(mended).select("path", "record_no", record)
 
 
 def _raw_fields(record: str) -> str:

@@ -55,6 +55,18 @@ def test_loading_survives_a_crash_and_a_rerun(spark, data_dir, folders, output,
     assert sorted(map(position, quarantine)) == overlong_positions(data_dir, *folders)
 
 
+def test_training_and_scoring_files_may_share_a_name(spark, any_strategy, tmp_path):
+    for kind, content in [("training", "label\na\nb"), ("scoring", "cohort\nc")]:
+        (tmp_path / kind).mkdir()
+        (tmp_path / kind / "export.csv").write_text(content)
+    loaded = deliveries.load_files(spark, str(tmp_path / "training"), str(tmp_path / "scoring"))
+    assert sorted(loaded.select("kind", "record_no", "cohort", "label").collect()) == [
+        ("scoring", 1, "c", None),
+        ("training", 1, None, "a"),
+        ("training", 2, None, "b"),
+    ]
+
+
 def test_checking(spark, data_dir, folders):
     expected = []
     for file in plain.table(data_dir, "response_files"):
