@@ -143,8 +143,8 @@ def _broken_shape() -> Column:
 def _store(records: DataFrame, columns: Sequence[str], reason: Column) -> DataFrame:
     """Parse once for both outputs. The raw text is kept only where there is a reason to."""
     raw = F.expr("if(reason IS NULL, NULL, record) AS record")
-    judged = records.withColumn("reason", reason)
-    return materialize(judged.select(*POSITION, *columns, "reason", raw))
+    marked = records.withColumn("reason", reason)
+    return materialize(marked.select(*POSITION, *columns, "reason", raw))
 
 
 def _screened(stored: DataFrame, *context: str) -> Screened:

@@ -129,7 +129,7 @@ def _file(rng, number):
         )
         cells = [answers.get(name, rng.choice(["fine"] * 9 + [""])) for name in columns]
         writer.writerow(rng.choice([cells] * 16 + [cells[:-2], cells + [""], [], [" "]]))
-    content = "﻿" * (number % 5 < 2) + (
+    content = "\ufeff" * (number % 5 < 2) + (
         text.getvalue().rstrip("\r\n") if number % 2 else text.getvalue()
     )
     name = f"{'Za'[number % 2]}_{number}.csv"

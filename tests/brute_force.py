@@ -71,7 +71,7 @@ def knn_predict(examples, queries, k=3):
 
 def split_csv(content):
     """A file's short column names and its records, as lists of fields."""
-    lines = io.StringIO((content or "").removeprefix("﻿"), newline="")
+    lines = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     header, *records = [fields for fields in csv.reader(lines) if fields] or [[]]
     names = {text: name for name, text in QUESTION_HEADERS.items()}
     return [names.get(text, text) for text in header], records

@@ -62,14 +62,12 @@ def test_a_large_file_is_read_in_splits_that_start_anywhere(spark, tmp_path):
         for _ in range(300)
     ]
     records[150] = ["a field that spans\n\nwhole splits\n" * 50, "y", "z"]
-    content = "﻿" + as_csv(["c", "a", "b"], records, "\r\n")
+    content = "\ufeff" + as_csv(["c", "a", "b"], records, "\r\n")
     (tmp_path / "wave 2+ [draft].csv").write_bytes(content.encode())
-    with large_scale_strategies(spark), temporary_settings(
-        spark, {"spark.sql.files.maxPartitionBytes": 331}
-    ):
-        assert sorted(read_csv(spark, str(tmp_path), SCHEMA).collect()) == expected_rows(
-            "wave 2+ [draft].csv", content
-        )
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 331}
+    with large_scale_strategies(spark), temporary_settings(spark, tiny_splits):
+        parsed = read_csv(spark, str(tmp_path), SCHEMA).collect()
+    assert sorted(parsed) == expected_rows("wave 2+ [draft].csv", content)
 
 
 def test_an_oversized_packed_file_is_parsed_by_many_tasks(spark):

@@ -24,9 +24,8 @@ def test_lookup_equals_a_plain_join(spark, any_strategy, skewed, how):
 
 
 def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed):
-    with large_scale_strategies(spark), temporary_settings(
-        spark, {"spark.sql.shuffle.partitions": 16}
-    ):
+    many_tasks = {"spark.sql.shuffle.partitions": 16}
+    with large_scale_strategies(spark), temporary_settings(spark, many_tasks):
         joined = lookup_join(skewed, spark.range(3000).toDF("key"), ["key"])
         loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(load for _, load in loads) < 500

@@ -18,9 +18,7 @@ def test_approximate_neighbours(spark, data_dir):
     train, test = (plain.vectors(data_dir, name, labelled=False) for name in ("train", "test"))
     by_id = {row["row_id"]: np.array(row["features"]) for row in train}
     vectors, found, n_true = np.array(list(by_id.values())), defaultdict(list), 0
-    for row in sorted(
-        rows_of(dense.approx_dense_neighbours(spark, data_dir)), key=lambda r: r["rank"]
-    ):
+    for row in rows_of(dense.approx_dense_neighbours(spark, data_dir).orderBy("rank")):
         found[row["row_id"]].append((row["dist2"], row["neighbour_id"]))
     assert set(found) == {row["row_id"] for row in test}
     for row in test:
@@ -34,9 +32,8 @@ def test_approximate_neighbours(spark, data_dir):
 
 
 def test_approximate_vote(spark, data_dir):
-    train, held_out = plain.vectors(data_dir, "train"), plain.vectors(
-        data_dir, "validation", "test"
-    )
+    train = plain.vectors(data_dir, "train")
+    held_out = plain.vectors(data_dir, "validation", "test")
     exact = plain.knn_predict(train, [row["features"] for row in held_out])
     predicted = sorted(
         rows_of(dense.approx_knn_predictions(spark, data_dir)), key=lambda r: r["row_id"]

@@ -4,6 +4,7 @@ import os
 import shutil
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -37,10 +38,11 @@ class Feed:
     def deliver(self, name, part):
         table = pq.read_table(self.source / f"{name}.parquet")
         rows = np.random.default_rng(0).permutation(len(table))[part::3]
-        path = self.folder / f"{name}.parquet" / f"part-{part}.parquet"
+        path = self.folder / f"part-{part}.parquet"
         pq.write_table(table.take(rows), path)
         written_at = time.time() - part * timedelta(days=30).total_seconds()
         os.utime(path, (written_at, written_at))
+        path.rename(self.folder / f"{name}.parquet" / path.name)
 
 
 @pytest.fixture
@@ -87,6 +89,21 @@ def test_labels(awkward_dir, replay):
     assert_same_rows(final, duck_tables(awkward_dir).sql(results_sql.LABEL_PER_RESPONSE))
 
 
+def test_a_polling_stream_takes_up_files_while_it_runs(spark, awkward_dir, tmp_path, output):
+    feed, store = Feed(awkward_dir, tmp_path, "late_labels"), BatchFolder(spark, output)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(grading.stream_label_upsert, spark, str(tmp_path), output, 1)
+        deadline = time.monotonic() + 120
+        for part in range(3):
+            feed.deliver("late_labels", part)
+            while not (store.has(part) or running.done()) and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result(), duck_tables(awkward_dir).sql(results_sql.LABEL_PER_RESPONSE))
+
+
 def test_knn_scoring(awkward_dir, replay):
     *_, final = replay(predicting.stream_knn_scoring, awkward_dir, "new_responses")
     assert_same_rows(final, duck_tables(awkward_dir).sql(results_sql.PREDICTION_PER_RESPONSE))
