@@ -8,9 +8,14 @@ from formlearn.functions.answers import null_if_missing
 _WORD = r"[\p{L}\p{N}]++"
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower-case by Unicode's own rules. Plain `lower` would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters and numbers in the lower-cased text, in order; never null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
 def answer_text(*answers: str) -> Column:

@@ -1,18 +1,21 @@
 """Lookup joins that measure before they broadcast and salt hot keys when they cannot."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from formlearn.functions.answers import quoted
-from formlearn.session import BROADCAST_BYTES, ROWS_PER_KEY
-from formlearn.sources.storage import checkpoint
+from formlearn.session import BROADCAST_BYTES, ROWS_PER_KEY, temporary_settings
+from formlearn.sources.storage import checkpoint, materialize
 
 # A key outside the hottest 100,000 holds under 1/100,000 of the rows, so it needs no salt.
 _MAX_HOT_KEYS = 100_000
+# What a broadcast hash table adds to each row.
+_ENTRY_BYTES = 48
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,13 @@ class SizedTable:
         size = Observation()
         return cls(checkpoint(df.observe(size, *_size_aggregates(df))), **size.get)
 
+    @classmethod
+    def store(cls, df: DataFrame) -> "SizedTable":
+        """Write a large result as compressed scratch Parquet, and free its shuffle files."""
+        size = Observation()
+        with temporary_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+            return cls(materialize(df.observe(size, *_size_aggregates(df))), **size.get)
+
     @classmethod
     def of_stored(cls, df: DataFrame) -> "SizedTable":
         """Measure a table that already lies in storage."""
@@ -37,7 +47,12 @@ class SizedTable:
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor may hold a copy."""
-        return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+        needed = self.n_bytes + _ENTRY_BYTES * self.n_rows
+        return needed <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    def named(self, *columns: str) -> "SizedTable":
+        """The same table under other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
 
 
 def lookup_join(
