@@ -1,13 +1,18 @@
 """Each corpus operator as a job over a folder of Parquet tables, with its default parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.llm.columns import is_held_out
 from formlearn.llm.decontamination import find_contamination
 from formlearn.llm.exact_dedup import exact_duplicates
+from formlearn.llm.html_examples import labelled_pages
+from formlearn.llm.html_extraction import TextExtractor
+from formlearn.llm.identifiers import IDENTIFIERS
 from formlearn.llm.language_id import LanguageModel
+from formlearn.llm.line_dedup import dedup_lines
 from formlearn.llm.mixing import mix_sources, temperature_weights
+from formlearn.llm.sanitisation import sanitise
 from formlearn.llm.simhash import near_duplicates
 from formlearn.llm.toxicity import ToxicityModel
 from formlearn.operators.joins import SizedTable, lookup_join
@@ -32,6 +37,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, temperature_weights(docs))
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the lines that come earlier, exactly or nearly."""
+    return dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each document repeats benchmark items, and which ones."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -46,6 +56,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, with a tree trained on the built-in examples."""
+    extractor = TextExtractor.fit(labelled_pages(spark))
+    return extractor.extract(read_corpus_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict all of them."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", is_held_out())
@@ -67,6 +85,26 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data of every document, and give its sanitised text."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(places, ",")
+
+    return sanitise(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(count(found.kind).alias(f"n_{found.kind}") for found in IDENTIFIERS),
+        F.sha2(listed(F.filter("spans", lambda s: s.kind != "term")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        count("term").alias("n_term"),
+        "sanitised",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Learn toxicity from three quarters of the labels, and score every document."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")

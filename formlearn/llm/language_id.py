@@ -120,7 +120,7 @@ class LanguageModel:
         return with_fields(docs, self._prediction(docs))
 
     def keep_identified(
-        self, docs: DataFrame, min_score: float = 0.3, languages: Sequence[str] | None = None
+        self, docs: DataFrame, min_score: float = 0.25, languages: Sequence[str] | None = None
     ) -> DataFrame:
         """Keep the rows predicted as one of `languages` (any, by default) with `min_score`."""
         wanted = F.col("found.lang_pred").isin(*(languages or self.languages))
