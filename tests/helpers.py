@@ -2,15 +2,17 @@
 
 import json
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from formlearn.session import (
     BROADCAST_BYTES,
@@ -60,6 +62,27 @@ def plan_of(df):
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_plans():
+    """List the plan of every table that a block checkpoints, writes or fetches.
+
+    A result's own plan starts at its last stored table, and so shows little of the work.
+    """
+    plans = []
+
+    def recording(action):
+        def record(df, *arguments, **options):
+            plans.append(plan_of(df))
+            return action(df, *arguments, **options)
+
+        return record
+
+    spies = {"write": property(recording(ClassicDataFrame.write.fget))}
+    spies |= {name: recording(getattr(ClassicDataFrame, name)) for name in ("checkpoint", "toArrow")}
+    with patch.multiple(ClassicDataFrame, **spies):
+        yield plans
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare column names and rows, in any row order and with a tolerance for doubles."""
     actual, expected = (sorted(rows_of(rows), key=_order) for rows in (actual, expected))
