@@ -41,7 +41,7 @@ class _PageWriter:
         before, after = self._draws.sample([sidebar, ""], 2)
         parts = [
             self._maybe(0.4, "notice", self._line(10, 30, link_words=2)),
-            self._maybe(0.8, "header", self._links(1, 3) + self._line(2, 9)),
+            self._maybe(0.8, "header", self._site_name() + self._line(2, 12)),
             self._part("menu", self._links(self._draws.randint(3, 9), 2)),
             self._maybe(0.5, "advert", self._line(3, 16)),
             before,
@@ -63,7 +63,9 @@ class _PageWriter:
             elif parts and kind < 0.25:
                 parts.append(f"<ul>{''.join(self._content('li', 1, 14) for _ in range(3))}</ul>")
             elif parts and kind < 0.35:
-                parts.append(self._part("advert", self._links(1, 9)))
+                is_marked = self._style in ("tags", "classes")
+                pitch = self._line(3, 40) if is_marked else self._links(1, 9)
+                parts.append(self._part("advert", pitch))
             parts.append(self._content("p", 1, 15) if draws.random() < 0.2 else self._paragraph())
         if draws.random() < 0.4:
             parts.append(self._line(1, 1, link_words=4) + self._links(draws.randint(0, 4), 8))
@@ -74,15 +76,24 @@ class _PageWriter:
     def _paragraph(self) -> str:
         start, link, end = self._words(4, 70), self._words(1, 7), self._words(4, 50)
         self._main.append(f"{start} {link} {end}")
-        return f"<p>{start} {f'<a href=/>{link}</a>' if self._draws.random() < 0.4 else link} {end}</p>"
+        middle = f"<a href=/>{link}</a>" if self._draws.random() < 0.4 else link
+        return f"<p>{start} {middle} {end}</p>"
+
+    def _site_name(self) -> str:
+        name = self._words(1, 3)
+        return self._draws.choice([f"<h1>{name}</h1>", f"<h1><a href=/>{name}</a></h1>", ""])
 
     def _content(self, tag: str, fewest: int, most: int) -> str:
         self._main.append(self._words(fewest, most))
         return f"<{tag}>{self._main[-1]}</{tag}>"
 
     def _comments(self) -> str:
-        count = self._draws.randint(1, 4)
-        comments = (self._line(1, 4, 1) + self._line(4, 45) + self._links(1, 1) for _ in range(count))
+        comments = (
+            self._line(1, 4, link_words=self._draws.randint(0, 1))
+            + self._line(4, 80)
+            + self._links(self._draws.randint(0, 1), 1)
+            for _ in range(self._draws.randint(1, 3))
+        )
         return self._line(1, 2) + "".join(map(self._box, comments))
 
     def _teasers(self) -> str:
