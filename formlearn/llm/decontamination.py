@@ -123,11 +123,11 @@ def _search(
         more = SizedTable.store(one_pass(shard).where("size(found.spans) > 0").drop("row")).rows
         hits = more if hits is None else hits.union(more)
     earlier = hits.distinct().groupBy("doc").agg(F.collect_list("found").alias("earlier"))
-    items, spans = (
+    ids, spans = (
         F.sort_array(F.array_union(f"found.{name}", F.flatten(f"earlier.{name}")))
         for name in ("items", "spans")
     )
-    merged = F.struct("found.n_words", items.alias("items"), let(spans, _runs).alias("spans"))
+    merged = F.struct("found.n_words", ids.alias("items"), let(spans, _runs).alias("spans"))
     return lookup_join(one_pass(0), SizedTable.store(earlier), ["doc"]).withColumn(
         "found", F.when(F.isnull("earlier"), F.col("found")).otherwise(merged)
     )
