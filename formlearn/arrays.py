@@ -1,5 +1,7 @@
 """Conversions between Arrow list columns and NumPy matrices, for code that runs in tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,3 +30,15 @@ def rows_by_value(values: np.ndarray | pa.Array) -> dict:
     codes = encoded.indices.to_numpy()
     runs = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
     return dict(zip(encoded.dictionary.to_pylist(), runs))
+
+
+def in_large_tables(batches: Iterator[pa.RecordBatch], n_rows: int = 100_000) -> Iterator[pa.Table]:
+    """Gather Arrow batches, since more rows at a time make for cheaper matrix products."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= n_rows:
+            yield pa.Table.from_batches(gathered).combine_chunks()
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered).combine_chunks()

@@ -1,5 +1,6 @@
 """Expressions over numeric arrays: shape checks, one-hot rows and decoding of class scores."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,10 +23,24 @@ def is_finite_vector(vector: str, size: int) -> Column:
     )
 
 
+def constant_array(values: Sequence) -> Column:
+    """An array literal. Strings reach Spark as one value, which stays quick for very many."""
+    if values and all(isinstance(value, str) for value in values):
+        return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return F.lit(list(values))
+
+
+def softmax(scores: Column) -> Column:
+    """Probabilities in proportion to the exponentials of the scores."""
+    powers = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
+    total = F.aggregate(powers, F.lit(0.0), lambda so_far, power: so_far + power)
+    return F.zip_with(powers, F.array_repeat(total, F.size(scores)), lambda p, t: p / t)
+
+
 def top_class(scores: Column | str, classes: Sequence) -> Column:
     """The class with the largest score; the earlier class wins a tie, and null scores give null."""
     first_maximum = F.array_position(scores, F.array_max(scores)).cast("int") - 1
-    return F.get(F.lit(list(classes)), first_maximum)
+    return F.get(constant_array(classes), first_maximum)
 
 
 def one_hot(index: Column, size: int) -> Column:

@@ -1,17 +1,16 @@
 """Networks that are kept as rows of shared tables instead of in folders of their own."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from formlearn.models.network import NetworkModel, weight_vectors
-from formlearn.session import run_together
+from formlearn.session import fetch, run_together
 from formlearn.training.descent import Progress
 
-# Every task holds the loaded networks, so they are refused beyond about 80 MB of weights.
-_MAX_ROWS = 10_000_000
 _SETTINGS = ("num_hidden_layers", "hidden_size", "activation", "regularization")
 
 
@@ -53,7 +52,4 @@ def _rows_of(table: pa.Table, model_name: str) -> pa.Table:
 
 
 def _fetch(*tables: DataFrame) -> list[pa.Table]:
-    fetched = run_together(tables[0].sparkSession, (t.limit(_MAX_ROWS + 1).toArrow for t in tables))
-    if max(map(len, fetched)) > _MAX_ROWS:
-        raise ValueError(f"These networks have over {_MAX_ROWS} weights; load fewer at a time")
-    return fetched
+    return run_together(tables[0].sparkSession, (partial(fetch, t, "weights") for t in tables))

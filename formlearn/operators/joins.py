@@ -13,6 +13,8 @@ from formlearn.sources.storage import checkpoint, materialize
 
 # A key outside the hottest 100,000 holds under 1/100,000 of the rows, so it needs no salt.
 _MAX_HOT_KEYS = 100_000
+# A batch's keys are described by at most 2**6 + 1 ranges.
+_KEY_RANGE_BITS = 6
 # What a broadcast hash table adds to each row.
 _ENTRY_BYTES = 48
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
@@ -73,13 +75,17 @@ def lookup_join(
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
-def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large stored table to the key range of a batch before joining the two.
+def within_key_ranges(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large stored table to the ranges of integer keys that a batch touches.
 
-    The range reaches the Parquet scan, which skips the files of older, lower keys.
+    The ranges reach the Parquet scan, which skips the files and pages between them. A stray old
+    key thus adds a range of its own instead of widening the others.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(low, high))
+    shift = max(0, ((high or 0) - (low or 0)).bit_length() - _KEY_RANGE_BITS)
+    ranges = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).dropna().collect()
+    conditions = (f"{quoted(key)} BETWEEN {first}L AND {last}L" for _, first, last in ranges)
+    return stored.where(" OR ".join(conditions) or "false")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Wherever files are expected, pass a folder, or a table of `file_name` and `content`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,16 +31,27 @@ def readable_records(spark: SparkSession, files: Files, columns: Sequence[str])
     return _screened(_store(records, columns, _broken_shape()))
 
 
+def whole_records(spark: SparkSession, files: Files) -> Screened:
+    """Every record as its file's `headers` and its `cells`; broken records are quarantined."""
+    records = _records(spark, files, []).where("record_no > 0")
+    return _screened(_store(records, ["headers", "cells"], _broken_shape()))
+
+
 def training_examples(
-    spark: SparkSession, files: Files, encoder: AnswerEncoder | None = None
+    spark: SparkSession,
+    files: Files,
+    encoder: AnswerEncoder | None = None,
+    keep: Sequence[str] = (),
 ) -> Screened:
-    """The `features` and `label` of every complete record.
+    """The `features` and `label` of every complete record, and its `keep` answers if it has them.
 
     Files that lack a needed column, broken records and unreadable ratings are quarantined. A
     skipped file is listed once, by its header.
     """
     encoder = encoder or answer_encoder()
-    records = _records(spark, files, [*encoder.input_columns(), "label"])
+    needed = F.lit([*encoder.input_columns(), "label"])
+    records = _records(spark, files, dict.fromkeys([*encoder.input_columns(), "label", *keep]))
+    records = records.withColumn("absent_columns", F.array_intersect("absent_columns", needed))
     skipped_file = F.expr("record_no = 0 AND size(absent_columns) > 0")
     example = F.expr("complete AND size(absent_columns) = 0")
     records = records.where(skipped_file | example | _broken_shape().isNotNull())
@@ -49,7 +60,7 @@ def training_examples(
         _broken_shape(),
         F.when(F.isnull("features"), "unreadable_rating"),
     )
-    return _screened(_store(encoder.transform(records), ["features", "label"], reason))
+    return _screened(_store(encoder.transform(records), ["features", "label", *keep], reason))
 
 
 def check_files(
@@ -93,8 +104,8 @@ def load_files(
     and passes over the files of earlier batches. A rerun, even after a crash, adds nothing twice.
     """
     store = BatchFolder(spark, output_folder(spark, output))
-    loaded = store.read("files", "file_name string, kind string").select(_qualified_name())
-    new = _delivery(spark, training, scoring).join(loaded, "file_name", "left_anti")
+    loaded = store.read("files", "file_name string, kind string") if store.committed() else None
+    new = _delivery(spark, training, scoring, loaded)
     columns = StructType.fromDDL(RECORD_SCHEMA).names
     parsed = _store(_delivered_records(spark, new, columns), ["kind", *columns], _broken_shape())
     records, quarantine = _screened(parsed.where("record_no > 0"), "kind")
@@ -104,10 +115,19 @@ def load_files(
     return store.read("records", LOADED_SCHEMA)
 
 
-def _delivery(spark: SparkSession, training: Files | None, scoring: Files | None) -> DataFrame:
-    """Both kinds of files as one set, named `<kind>/<name>` so that equal names stay apart."""
+def _delivery(
+    spark: SparkSession,
+    training: Files | None,
+    scoring: Files | None,
+    loaded: DataFrame | None = None,
+) -> DataFrame:
+    """The files not yet loaded as one set, named `<kind>/<name>` so that equal names stay apart."""
+
+    def skipped(kind: str) -> DataFrame | None:
+        return None if loaded is None else loaded.where(F.col("kind") == kind).select("file_name")
+
     given = [
-        open_files(spark, files).withColumn("kind", F.lit(kind))
+        open_files(spark, files, skipped(kind)).withColumn("kind", F.lit(kind))
         for kind, files in [("training", training), ("scoring", scoring)]
         if files is not None
     ]
@@ -128,7 +148,7 @@ def _delivered_records(
     return _records(spark, delivery, columns).withColumns({"kind": parts[0], "file_name": parts[1]})
 
 
-def _records(spark: SparkSession, files: Files, columns: Sequence[str]) -> DataFrame:
+def _records(spark: SparkSession, files: Files, columns: Iterable[str]) -> DataFrame:
     declared = {field.name: field.dataType for field in StructType.fromDDL(RECORD_SCHEMA)}
     schema = StructType()
     for name in columns:

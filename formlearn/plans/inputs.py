@@ -15,7 +15,6 @@ from formlearn.models.network import NetworkModel
 from formlearn.operators.cleaning import complete_rows, require_columns
 from formlearn.operators.encoding import readable_rows
 from formlearn.operators.splitting import Split, ordered_split
-from formlearn.session import spread
 from formlearn.sources.storage import materialize
 from formlearn.sources.tables import FEATURE_SIZE, read_table
 
@@ -88,7 +87,7 @@ def baseline_split(spark: SparkSession, data_dir: str) -> Split:
 def packed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The "training" or "scoring" files that are packed into the table `response_files`."""
     files = read_table(spark, data_dir, "response_files").where(F.col("kind") == kind)
-    return spread(files.select("file_name", "content"))
+    return files.select("file_name", "content")
 
 
 def has_features() -> Column:

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes strategy. Override it like any Spark setting."""
+    """A size that an operator keeps to. Override it like any Spark setting."""
 
     key: str
     default: int
@@ -34,6 +36,8 @@ ROWS_PER_KEY = Limit("spark.formlearn.rowsPerKey", 1_000_000)
 ROWS_PER_CELL = Limit("spark.formlearn.rowsPerCell", 50_000)
 # The largest CSV file that one task parses whole; larger files are split across tasks.
 WHOLE_FILE_BYTES = Limit("spark.formlearn.wholeFileBytes", 32 * 2**20)
+# The most weights, classes or column names that are fetched into a model or a schema.
+MODEL_ROWS = Limit("spark.formlearn.modelRows", 10_000_000)
 
 
 def get_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -72,8 +76,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan
 
 
+def fetch(table: DataFrame, what: str) -> pa.Table:
+    """Bring a model-sized table into this process, and refuse one that is larger."""
+    most = MODEL_ROWS.of(table.sparkSession)
+    rows = table.limit(most + 1).toArrow()
+    if len(rows) > most:
+        raise ValueError(f"There are over {most} {what}; raise {MODEL_ROWS.key} to allow that")
+    return rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

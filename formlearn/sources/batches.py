@@ -70,8 +70,8 @@ class KeyedTable:
     `merge` reduces any rows of the table to one per key, and must be associative. Most batches
     store only their own changes, which a read merges with the latest full snapshot, so an upsert
     costs as much as its batch and not as much as the table. Batches before that snapshot are no
-    longer read and can be archived. Files are sorted by the first column, so a lookup of a key
-    range skips most of their pages.
+    longer read and can be archived. A snapshot's files hold separate ranges of the first column
+    and all files are sorted by it, so a lookup of a few key ranges skips most files and pages.
     """
 
     batches: BatchFolder
@@ -92,8 +92,10 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Merge rows into the table as part of a batch. Every batch must call this once."""
         if _is_snapshot(batch.number):
-            changes = self.versions().unionByName(changes)
-        merged = self.merge(changes)
+            merged = self.merge(self.versions().unionByName(changes))
+            merged = merged.repartitionByRange(merged.columns[0])
+        else:
+            merged = self.merge(changes)
         merged.sortWithinPartitions(merged.columns[0]).write.parquet(f"{batch.folder}/{self.name}")
 
     def _live_batches(self) -> list[int]:

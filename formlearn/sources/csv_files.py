@@ -2,8 +2,8 @@
 
 Spark's CSV source cannot do this: it applies one column order to all files, reports neither
 record numbers nor field counts, and reads a file with quoted line breaks in a single task. Here
-records are cut out with regular expressions in the JVM. Small files are handled whole, with no
-shuffle. Large files are read in splits, and a running count of quotes tells where records start.
+records are cut out with regular expressions in the JVM. A folder's small files are handled whole,
+with no shuffle. Large ones are read in splits, and a count of quotes tells where records start.
 
 A set of files is a DataFrame of `file_name` and `content`. A folder yields one, and so does a
 table into which many small files were packed. Files too large to hold in a row have a `path`
@@ -23,8 +23,8 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType,
 
 from formlearn.functions.answers import MISSING_MARKS, null_if_missing, quoted
 from formlearn.operators.joins import SizedTable, lookup_join
-from formlearn.session import WHOLE_FILE_BYTES, parallelism
-from formlearn.sources.storage import materialize, small_table
+from formlearn.session import WHOLE_FILE_BYTES, fetch, parallelism
+from formlearn.sources.storage import listed_files, materialize
 from formlearn.sources.tables import file_stream
 
 # A record runs to the first line end outside quotes; empty lines match nothing.
@@ -40,21 +40,26 @@ _SHAPE = """CASE WHEN first_no + offset = 0 THEN 'header'
                  WHEN size(raw) < width THEN 'short'
                  ELSE 'regular' END"""
 
-_PACKED_FILE_BYTES = 2 * 2**20
 _RUN_RECORDS = 1000
-_MAX_COLUMNS = 2000
+_PATH_BUCKETS = 2**16
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = "substring_index(path, '/', -1) AS file_name"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `*.csv` files of a folder, or a single file, including files of zero bytes."""
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    # Scans pass over empty files, so these are taken from the listing that Spark already holds.
-    listed = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
-    names = small_table(spark, {"file_name": listed}, "file_name string")
-    empty = names.join(scan.selectExpr(_FILE_NAME), "file_name", "left_anti")
-    return _as_files(scan).unionByName(empty, allowMissingColumns=True)
+def read_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """The `*.csv` files of a folder, or a single file, including files of zero bytes.
+
+    Files whose `file_name` is in `skip` are left out, nearly always without being opened.
+    """
+    scan = _scan_folder(spark, folder)
+    wanted = scan if skip is None else _narrowed_to_others(scan, skip)
+    files = _as_files(wanted).unionByName(_empty_files(scan), allowMissingColumns=True)
+    return open_files(spark, files, skip)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each `*.csv` file of zero bytes, which scans and streams pass over."""
+    return _empty_files(_scan_folder(spark, folder))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -63,9 +68,13 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_0
     return _as_files(reader.option("pathGlobFilter", "*.csv").load(folder))
 
 
-def open_files(spark: SparkSession, files: str | DataFrame) -> DataFrame:
+def open_files(
+    spark: SparkSession, files: str | DataFrame, skip: DataFrame | None = None
+) -> DataFrame:
     """Accept a folder, or a table of `file_name` and `content`, wherever files are expected."""
-    return read_folder(spark, files) if isinstance(files, str) else files
+    if isinstance(files, str):
+        return read_folder(spark, files, skip)
+    return files if skip is None else files.join(skip, "file_name", "left_anti")
 
 
 def read_records(
@@ -83,6 +92,7 @@ def read_records(
     - `shape`: "header", "regular", "short", "overlong" or "malformed" (a stray quote).
     - `complete`: a regular record without a missing cell, counting unknown columns too.
     - `record`: the raw text.
+    - `headers` and `cells`: all the file's headers, and the record's text or null under each.
     """
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     texts = ((headers or {}).get(field.name, field.name) for field in fields)
@@ -90,7 +100,7 @@ def read_records(
     names = F.lit([field.name for field in fields]).cast("array<string>")
     runs = _record_runs(files).withColumn("header", F.expr(_cells(_raw_fields("header"))))
     records = runs.withColumns({"places": places, "names": names}).selectExpr(
-        "* EXCEPT (header, names)",
+        "* EXCEPT (names)",
         "size(header) AS width",
         "filter(names, (name, i) -> places[i] = 0) AS absent_columns",
     )
@@ -106,6 +116,9 @@ def read_records(
             "shape",
             f"shape = 'regular' AND NOT exists(cells, cell -> cell IN {MISSING_MARKS}) AS complete",
             "record",
+            "header AS headers",
+            f"""transform(header, (_, i) -> if(get(cells, i) IN {MISSING_MARKS}, NULL, get(cells, i)))
+                AS cells""",
             *(
                 f"if(shape = 'header', NULL, get(cells, places[{i}] - 1)) AS {quoted(field.name)}"
                 for i, field in enumerate(fields)
@@ -132,7 +145,29 @@ def read_csv(
         schema = StructType([StructField(name, StringType()) for name in columns])
     records = read_records(files, schema, headers)
     readable = records.where("shape IN ('regular', 'short')")
-    return readable.drop("absent_columns", "shape", "complete", "record")
+    return readable.drop("absent_columns", "shape", "complete", "record", "headers", "cells")
+
+
+def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
+    listed = listed_files(scan).selectExpr(name)
+    return listed.join(scan.selectExpr(_FILE_NAME), "file_name", "left_anti")
+
+
+def _narrowed_to_others(scan: DataFrame, skip: DataFrame) -> DataFrame:
+    """Describe the wanted files by a filter of bounded size, which Spark applies to its listing."""
+    bucket = f"pmod(xxhash64(_metadata.file_path), {_PATH_BUCKETS})"
+    changed = "unix_micros(_metadata.file_modification_time)"
+    listed = scan.selectExpr(_FILE_NAME, f"{bucket} AS bucket", f"{changed} AS changed")
+    wanted = listed.join(skip, "file_name", "left_anti").groupBy("bucket").min("changed")
+    if not (oldest := dict(wanted.collect())):
+        return scan.where("false")
+    buckets = ", ".join(map(str, oldest))
+    return scan.where(f"{changed} >= {min(oldest.values())} AND {bucket} IN ({buckets})")
 
 
 def _as_files(scan: DataFrame) -> DataFrame:
@@ -148,10 +183,8 @@ def _header_texts(files: DataFrame) -> list[str]:
     heads = _record_runs(files).where("first_no = 0")
     cells = heads.selectExpr(f"posexplode({_cells(_raw_fields('header'))}) AS (place, text)")
     places = cells.where("text != ''").groupBy("text").agg(F.avg("place").alias("place"))
-    found = places.orderBy("place", "text").limit(_MAX_COLUMNS + 1).collect()
-    if len(found) > _MAX_COLUMNS:
-        raise ValueError(f"The files have over {_MAX_COLUMNS} different headers; declare a schema")
-    return [row.text for row in found]
+    found = fetch(places, "different headers")
+    return found.sort_by([("place", "ascending"), ("text", "ascending")])["text"].to_pylist()
 
 
 def _record_runs(files: DataFrame) -> DataFrame:
@@ -186,20 +219,15 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _split_packed_files(files: DataFrame) -> DataFrame:
-    """Deal the records of an oversized packed file over all tasks; other files stay in place."""
-    is_oversized = F.expr(f"coalesce(octet_length(content), 0) > {_PACKED_FILE_BYTES}")
-    runs = (
-        _split_whole_files(files.where(is_oversized))
+    """Cut packed files into runs in one scan, and deal these out, so no file is parsed alone."""
+    runs = f"transform(starts, i -> (bigint(i), slice(records, i + 1, {_RUN_RECORDS})))"
+    n_tasks = max(parallelism(files.sparkSession), files.rdd.getNumPartitions())
+    return (
+        _split_whole_files(files)
         .withColumn("starts", F.expr(f"sequence(0, size(records) - 1, {_RUN_RECORDS})"))
-        .selectExpr(
-            "file_name",
-            "header",
-            f"""inline(transform(starts, i -> (bigint(i), slice(records, i + 1, {_RUN_RECORDS}))))
-                AS (first_no, records)""",
-        )
-        .repartition(parallelism(files.sparkSession), "file_name", "first_no")
+        .selectExpr("file_name", "header", f"inline({runs}) AS (first_no, records)")
+        .repartition(n_tasks, "file_name", "first_no")
     )
-    return _split_whole_files(files.where(~is_oversized)).unionByName(runs)
 
 
 def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -69,7 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that a block materializes when it ends, so a long run piles none up."""
+    """Remove the tables and checkpoints that a block makes when it ends, so none pile up."""
     made: list[str] = []
     outer = _scoped_tables.set(made)
     try:
@@ -81,10 +81,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+@contextmanager
+def outside_scratch_scope() -> Iterator[None]:
+    """Keep what a block stores beyond any scope around it, because later work will reuse it."""
+    outer = _scoped_tables.set([])
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once into a reliable checkpoint, which keeps its partitions as they are."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _scoped_tables.get([]).append(folder)
+    return stored
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file in the listing that Spark holds for a scan, dealt over the cluster."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 def small_table(spark: SparkSession, rows: Mapping | list[Mapping], schema: str) -> DataFrame:

@@ -5,20 +5,29 @@ from pyspark.sql import functions as F
 
 from formlearn.form import FREE_TEXTS
 from formlearn.functions.text import answer_text, words
-from formlearn.operators.joins import within_key_range
-from formlearn.operators.vocabulary import next_word_id, number_words
+from formlearn.operators.joins import SizedTable, lookup_join, within_key_ranges
+from formlearn.operators.vocabulary import number_words
 from formlearn.plans.deliveries import training_examples
 from formlearn.plans.inputs import answer_encoder
 from formlearn.session import spread
 from formlearn.sources.batches import Batch, BatchFolder, KeyedTable
-from formlearn.sources.csv_files import stream_folder
-from formlearn.sources.storage import checkpoint, output_folder, write_tables
+from formlearn.sources.csv_files import empty_files, stream_folder
+from formlearn.sources.storage import (
+    checkpoint,
+    output_folder,
+    read_json,
+    write_json,
+    write_tables,
+)
 from formlearn.sources.tables import stream_table
 from formlearn.streaming.sink import run_stream
 
 FEATURES_SCHEMA = "file_name string, record_no bigint, features array<double>, label string"
 VOCABULARY_SCHEMA = "word string, word_id bigint, n_responses bigint"
 
+# Each batch notes here how many words there are, which is also the next free id.
+_SIZE_FILE = "vocabulary_size.json"
+
 
 def watch_training_files(
     spark: SparkSession, folder: str, output: str | None = None, poll_seconds: int | None = None
@@ -28,8 +37,13 @@ def watch_training_files(
     Files without the needed columns, broken records and unreadable ratings go to `quarantine`.
     """
     store = BatchFolder(spark, output_folder(spark, output))
+    reported = KeyedTable(store, "empty_files", "file_name string", merge=DataFrame.distinct)
 
     def append(files: DataFrame, batch: Batch) -> None:
+        # A file of zero bytes starts a batch but is not among its rows, so the folder is asked.
+        empty = checkpoint(empty_files(spark, folder).subtract(reported.versions()))
+        reported.upsert(empty, batch)
+        files = files.unionByName(empty, allowMissingColumns=True)
         examples = training_examples(spark, files, answer_encoder(value_type="double"))
         write_tables(batch.folder, features=examples.rows, quarantine=examples.quarantine)
 
@@ -49,16 +63,19 @@ def stream_vocabulary(
     seen = KeyedTable(store, "seen", "row_id bigint", merge=DataFrame.distinct)
 
     def merge(responses: DataFrame, batch: Batch) -> None:
-        earlier = within_key_range(seen.versions(), responses, "row_id")
+        earlier = within_key_ranges(seen.versions(), responses, "row_id")
         fresh = checkpoint(responses.distinct().join(earlier, "row_id", "left_anti"))
         seen.upsert(fresh.select("row_id"), batch)
 
-        known = vocabulary.read().select("word", "word_id")
         used = spread(fresh).select(F.explode(F.array_distinct(words("text"))).alias("word"))
-        counts = used.groupBy("word").agg(F.count("*").alias("n_responses"))
-        matched = checkpoint(counts.join(known, "word", "left"))
-        added = number_words(matched.where("word_id IS NULL").drop("word_id"), next_word_id(known))
-        vocabulary.upsert(matched.where("word_id IS NOT NULL").unionByName(added), batch)
+        counts = SizedTable.compute(used.groupBy("word").agg(F.count("*").alias("n_responses")))
+        stored = vocabulary.versions().select("word", "word_id")
+        known = SizedTable.compute(lookup_join(stored, counts, ["word"], "inner").distinct())
+        last_size = f"{store.path(batch.number - 1)}/{_SIZE_FILE}"
+        n_before = read_json(spark, last_size) if batch.number else 0
+        added = number_words(counts.rows.join(known.rows, "word", "left_anti"), n_before)
+        vocabulary.upsert(known.rows.unionByName(added), batch)
+        write_json(spark, f"{batch.folder}/{_SIZE_FILE}", n_before + counts.n_rows - known.n_rows)
 
     stream = stream_table(spark, data_dir, "new_responses")
     texts = stream.select("row_id", answer_text(*FREE_TEXTS).alias("text"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.form import SCORING_COLUMNS
-from formlearn.operators.joins import within_key_range
+from formlearn.operators.joins import within_key_ranges
 from formlearn.operators.labels import current_labels, latest_report, reported_labels
 from formlearn.sources.batches import Batch, BatchFolder, KeyedTable
 from formlearn.sources.storage import checkpoint, output_folder
@@ -47,7 +47,7 @@ def stream_daily_accuracy(
         scored = model.transform(events.where("label IS NULL"))
         news = scored.unionByName(events.where("label IS NOT NULL"), allowMissingColumns=True)
         news = checkpoint(_merge_responses(news))
-        touched = within_key_range(responses.versions(), news, "row_id")
+        touched = within_key_ranges(responses.versions(), news, "row_id")
         before = _merge_responses(touched.join(news, "row_id", "left_semi"))
         after = _merge_responses(before.unionByName(news))
         days.upsert(_contributions(after, 1).union(_contributions(before, -1)), batch)

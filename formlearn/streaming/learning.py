@@ -35,7 +35,7 @@ def train_online(
                 optimizer="adam",
                 learning_rate=0.01,
                 n_epochs=model.progress.epochs_done + epochs_per_batch,
-                batching="sharded",
+                batch_size=16,
                 max_gradient_norm=1.0,
             ).fit(rows)
         model.save(batch.folder)

@@ -35,7 +35,10 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Jobs this small never pay back the time that the optimising compiler takes.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
     }
     session = get_session("local[4,2]", **settings)
     session.sparkContext.setLogLevel("ERROR")

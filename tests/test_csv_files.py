@@ -126,3 +126,13 @@ def test_columns_are_found_when_no_schema_is_given(spark, tmp_path):
         ("1.csv", 1, "x", None, None, None),
         ("2.csv", 1, None, "1", "2", "3"),
     ]
+
+
+def test_skipped_files_are_not_opened(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("a\n" + "1\n" * 99)
+    (tmp_path / "new.csv").write_text("a\n2")
+    skip = small_table(spark, {"file_name": ["old.csv"]}, "file_name string")
+    # Spark fails when asked for the content of a file over this length.
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 9}):
+        files = read_folder(spark, str(tmp_path), skip)
+        assert read_csv(spark, files, "a int").collect() == [("new.csv", 1, 2)]

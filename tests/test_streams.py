@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 
 from formlearn.form import CLASSES
 from formlearn.models.network import NetworkModel
-from formlearn.plans import scoring, text
+from formlearn.operators.joins import within_key_ranges
+from formlearn.plans import deliveries, scoring, text
 from formlearn.sources import batches
 from formlearn.sources.batches import BatchFolder, KeyedTable
+from formlearn.sources.storage import list_names, shared_folder
 from formlearn.streaming import features, grading, learning, predicting, results_sql
 from tests import brute_force as plain
-from tests.helpers import assert_same_rows, duck_tables, rows_of, share_correct
+from tests.helpers import (
+    assert_same_rows,
+    duck_tables,
+    large_scale_strategies,
+    rows_of,
+    share_correct,
+)
 
 
 class Feed:
@@ -126,8 +134,11 @@ def test_daily_accuracy_with_early_late_and_corrected_labels(
     assert_same_rows(final, duck_tables(awkward_dir).sql(results_sql.DAILY_ACCURACY))
 
 
-def test_vocabulary_keeps_its_ids(awkward_dir, replay):
+def test_vocabulary_keeps_its_ids_and_leaves_no_checkpoints(spark, awkward_dir, replay):
+    checkpoints = f"{shared_folder(spark)}/*/rdd-*"
+    before = list_names(spark, checkpoints)
     *earlier, final = replay(features.stream_vocabulary, awkward_dir, "new_responses")
+    assert list_names(spark, checkpoints) == before
     responses = {row["row_id"]: row for row in plain.table(awkward_dir, "new_responses")}
     counts = Counter(word for row in responses.values() for word in set(plain.answer_words(row)))
     assert sorted((row["word"], row["n_responses"]) for row in final) == sorted(counts.items())
@@ -182,6 +193,7 @@ def test_arriving_files(spark, awkward_dir, any_strategy, tmp_path, output, cras
     def deliver(part):
         for file in files[part::3]:
             (folder / file["file_name"]).write_bytes(file["content"].encode())
+        (folder / f"nothing {part}+.csv").touch()
 
     *_, final = in_three_runs(
         deliver, crash, features.watch_training_files, spark, str(folder), output
@@ -195,6 +207,11 @@ def test_arriving_files(spark, awkward_dir, any_strategy, tmp_path, output, cras
     )
     assert reasons["missing_columns: academic_use"] == 1 and reasons["unreadable_rating"]
 
+    (folder / "nothing_else.csv").touch()
+    features.watch_training_files(spark, str(folder), output)
+    in_one_go = deliveries.training_examples(spark, str(folder)).quarantine
+    assert_same_rows(spark.read.parquet(f"{output}/batch-*/quarantine"), in_one_go)
+
 
 def test_a_keyed_table_needs_no_batch_before_its_latest_snapshot(spark, output):
     store = BatchFolder(spark, output)
@@ -212,6 +229,17 @@ def test_a_keyed_table_needs_no_batch_before_its_latest_snapshot(spark, output):
     assert {Path(file).parts[-3][-1] for file in totals.read().inputFiles()} == set("345")
 
 
+def test_one_very_old_key_does_not_make_a_batch_read_the_state_in_between(spark, output):
+    store = BatchFolder(spark, output)
+    state = KeyedTable(store, "state", "id long", merge=lambda rows: rows.distinct())
+    with large_scale_strategies(spark), store.commit() as batch:
+        state.upsert(spark.range(4000), batch)
+    touched = within_key_ranges(state.versions(), spark.range(3, 4000, 3990), "id")
+    assert sorted(touched.collect()) == [(3,), (3993,)]
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2400
+
+
 def test_extending_a_vocabulary_again_changes_no_id(awkward_dir, replay, spark, tmp_path, output):
     first, _, final = replay(text.vocabulary_extend, awkward_dir, "responses")
     assert all(row in final for row in first)
