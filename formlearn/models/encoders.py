@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.functions.answers import holds, null_if_missing, option_flags, rating
-from formlearn.functions.text import words
-from formlearn.functions.vectors import is_finite_vector, one_hot, top_class
+from formlearn.functions.text import word_flags, words
+from formlearn.functions.vectors import constant_array, is_finite_vector, one_hot, top_class
 from formlearn.models.stage import Setting, Stage
 from formlearn.operators.encoding import assemble, feature_names
-
-# Every target row has one entry per class, so a column with more labels is surely the wrong one.
-MAX_CLASSES = 10_000
+from formlearn.session import fetch
 
 
 class AnswerEncoder(Stage, Transformer):
@@ -38,6 +36,89 @@ class AnswerEncoder(Stage, Transformer):
         )
 
 
+class QuestionEncoder(Stage, Estimator):
+    """Learn one feature vector for any choice of ratings, multi-select answers and free texts.
+
+    A free text gets a flag for each of the words that say most about the label, by chi-squared.
+    """
+
+    rating_cols = Setting("rating answers", ())
+    options = Setting("for each multi-select column, the options that get a flag", {})
+    text_cols = Setting("free-text answers", ())
+    required_cols = Setting("the ratings and multi-select answers that training insists on", ())
+    fill_rating = Setting("stand-in for an unreadable rating", 3)
+    n_words = Setting("the number of word flags, over all free texts", 300)
+    label_col = Setting("the labels", "label")
+
+    def input_columns(self) -> list[str]:
+        """The answer columns that the encoder reads."""
+        s = self.settings
+        return [*s.rating_cols, *s.options, *s.text_cols]
+
+    def required_answers(self) -> AnswerEncoder:
+        """An encoder of just the required answers, which gives null where one is unreadable."""
+        s = self.settings
+        return AnswerEncoder(
+            rating_cols=[name for name in s.rating_cols if name in s.required_cols],
+            options={name: s.options[name] for name in s.options if name in s.required_cols},
+        )
+
+    def _fit(self, dataset: DataFrame) -> "QuestionModel":
+        s = self.settings
+        vocabulary = {answer: [] for answer in s.text_cols}
+        for answer, word in sorted(self._telling_words(dataset)) if s.text_cols else ():
+            vocabulary[answer].append(word)
+        return QuestionModel(
+            rating_cols=s.rating_cols,
+            options=s.options,
+            fill_rating=s.fill_rating,
+            vocabulary=vocabulary,
+        )
+
+    def _telling_words(self, dataset: DataFrame) -> list[tuple[str, str]]:
+        s = self.settings
+        if not (totals := class_counts(dataset, s.label_col)):
+            return []
+        n_rows = sum(totals.values())
+        shares = F.lit([n / n_rows for n in totals.values()])
+        share = F.map_from_arrays(constant_array(list(totals)), shares)[F.col(s.label_col)]
+        chi_squared = F.sum(F.pow("count", 2) / share) / F.sum("count") - F.sum("count")
+        return (
+            TermEncoder(text_cols=s.text_cols)
+            .transform(dataset)
+            .select(s.label_col, F.explode("terms").alias("answer", "words"))
+            .select(s.label_col, "answer", F.explode("words").alias("word"))
+            .groupBy("answer", "word", s.label_col)
+            .count()
+            .groupBy("answer", "word")
+            .agg(F.round(chi_squared, 6).alias("merit"))
+            .orderBy(F.desc("merit"), "answer", "word")
+            .limit(s.n_words)
+            .drop("merit")
+            .collect()
+        )
+
+
+class QuestionModel(AnswerEncoder, Model):
+    """Encode ratings and options, followed by a flag for each word of the vocabulary."""
+
+    vocabulary = Setting("for each free-text column, the words that get a flag", {})
+
+    def input_columns(self) -> list[str]:
+        """The answer columns that the encoder reads."""
+        return [*super().input_columns(), *self.settings.vocabulary]
+
+    def feature_names(self) -> list[str]:
+        """The name of each feature, in vector order."""
+        return super().feature_names() + feature_names((), self.settings.vocabulary)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        s = self.settings
+        flags = (word_flags(null_if_missing(name), known) for name, known in s.vocabulary.items())
+        features = F.concat(s.features_col, *flags).cast(f"array<{s.value_type}>")
+        return super()._transform(dataset).withColumn(s.features_col, features)
+
+
 class MultiHotEncoder(Stage, Estimator):
     """Learn which options occur in each multi-select column."""
 
@@ -130,7 +211,7 @@ class TargetModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
-        position = F.array_position(F.lit(list(s.classes)), F.col(s.label_col))
+        position = F.array_position(constant_array(s.classes), F.col(s.label_col))
         indexed = dataset.withColumn("class_index", (F.nullifzero(position) - 1).cast("int"))
         return indexed.withColumn("target", one_hot(F.col("class_index"), len(s.classes)))
 
@@ -138,7 +219,4 @@ class TargetModel(Stage, Model):
 def class_counts(dataset: DataFrame, label_col: str, weight: str | None = None) -> dict:
     """The rows, or the summed weight, of each class in ascending order. Null is not a class."""
     totals = dataset.groupBy(label_col).agg(F.sum(weight or F.lit(1))).dropna()
-    counts = dict(totals.orderBy(label_col).limit(MAX_CLASSES + 1).collect())
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label_col} has more than {MAX_CLASSES} distinct labels")
-    return counts
+    return dict(sorted(zip(*fetch(totals, "classes").to_pydict().values())))

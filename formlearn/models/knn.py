@@ -6,27 +6,28 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlearn.models.baselines import commonest_label
+from formlearn.models.encoders import class_counts
 from formlearn.models.stage import Setting, Stage
 from formlearn.operators.joins import SizedTable
 from formlearn.operators.neighbours.search import NeighbourSearch, SearchSpec, compact_examples
-from formlearn.operators.neighbours.voting import majority_label, require_quorum
+from formlearn.operators.neighbours.voting import majority_label, require_quorum, vote_shares
 from formlearn.session import run_together
 
 
 class _KnnStage(Stage):
     k = Setting("the number of neighbours that vote", 3)
-    recall = Setting("the share of voters that must be true neighbours; 1 searches exactly", 1.0)
+    effort = Setting("None searches exactly; a number sets the effort of the approximate search")
     features_col = Setting("the vectors", "features")
     label_col = Setting("the labels, as strings or integers", "label")
     tie_break = Setting("columns that identify an example and order equal distances", ("row_id",))
     prediction_col = Setting("the column to add", "prediction")
+    probability_col = Setting("if set, a column for each class's share of the neighbours")
     votes_col = Setting("if set, a column for the number of neighbours with the predicted label")
     fallback_col = Setting("if set, a column that says whether the row had no vector")
 
     def _spec(self) -> SearchSpec:
         s = self.settings
-        return SearchSpec(s.k, s.features_col, s.tie_break, carry=(s.label_col,))
+        return SearchSpec(s.k, s.features_col, s.tie_break, carry=(s.label_col,), effort=s.effort)
 
 
 class KnnClassifier(_KnnStage, Estimator):
@@ -44,23 +45,25 @@ class KnnClassifier(_KnnStage, Estimator):
         if settings.pop("count_alike"):
             alike = dataset.groupBy(settings["features_col"]).agg(F.count("*").alias("n_alike"))
             examples = examples.join(alike, settings["features_col"], "left")
-        stored, fallback_label = run_together(
+        stored, counts = run_together(
             dataset.sparkSession,
             [
                 lambda: SizedTable.compute(_refuse_null(examples, settings["features_col"])),
-                lambda: commonest_label(dataset, settings["label_col"]),
+                lambda: class_counts(dataset, settings["label_col"]),
             ],
         )
-        return KnnModel(stored, fallback_label=fallback_label, **settings)
+        commonest = max(counts, key=counts.get, default=None)
+        return KnnModel(stored, classes=list(counts), fallback_label=commonest, **settings)
 
 
 class KnnModel(_KnnStage, Model):
     """Predict by unweighted majority vote; the smallest label wins a tied vote.
 
-    Every row gets a prediction: one without a vector gets the commonest training label.
-    Predicting from fewer than k examples is an error.
+    Every row gets a prediction: one without a vector gets the commonest training label, and
+    null scores. Predicting from fewer than k examples is an error.
     """
 
+    classes = Setting("the training labels in ascending order, which is that of the scores", ())
     fallback_label = Setting("the prediction for a row without a vector")
 
     def __init__(self, examples: DataFrame | SizedTable, **settings: Any):
@@ -83,13 +86,15 @@ class KnnModel(_KnnStage, Model):
         labels = F.col("neighbours")[s.label_col]
         winner = majority_label(labels)
         answers = [winner.alias(s.prediction_col)]
+        if s.probability_col:
+            answers.append(vote_shares(s.classes, labels).alias(s.probability_col))
         if s.votes_col:
             answers.append((s.k - F.size(F.array_remove(labels, winner))).alias(s.votes_col))
         added = {s.prediction_col: F.coalesce(s.prediction_col, F.lit(s.fallback_label))}
         if s.fallback_col:
             added[s.fallback_col] = F.isnull(s.features_col)
         search = require_quorum(self.search)
-        return search.annotate(dataset, *answers, recall=s.recall).withColumns(added)
+        return search.annotate(dataset, *answers).withColumns(added)
 
 
 def _refuse_null(examples: DataFrame, features_col: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Nearest-neighbour search that never forms all pairs of queries and examples.
 
-`search` is the entry point. It collapses repeated vectors and then broadcasts the examples if
-they are few, or hands them to `partitioned`. `block` is the search within one task, `cells` the
-spatial partitioning behind both, and `voting` turns neighbours into predictions.
+`search` is the entry point. It collapses repeated vectors, and for an exact search broadcasts the
+examples if they are few, or hands them to `partitioned`. `inverted` is the approximate search.
+`tiles` brings queries and stored examples together for both, `block` is the search within one
+task, `cells` the spatial partitioning, and `voting` turns neighbours into predictions.
 """

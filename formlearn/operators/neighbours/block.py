@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from formlearn.arrays import rows_by_value, to_lists, to_matrix
 from formlearn.operators.neighbours.cells import Cells
 
-QUERY_COLUMNS = ["_group", "_vector", "_owner", "_limit", "_slack"]
+QUERY_COLUMNS = ["_group", "_vector", "_owner", "_limit"]
 
 _CELL_ROWS = 512
 _MATRIX_ENTRIES = 2**17
@@ -42,19 +42,16 @@ class ExampleBlock:
     def nearest(self, queries: pa.Table, k: int) -> pa.ListArray:
         """For each query, up to `k` structs of `dist2` and the example's fields, nearest first.
 
-        Examples beyond a query's `_limit` or with its `_owner` are left out. A cell is skipped
-        unless it could be `1 + _slack` times nearer than the neighbours found so far.
+        Examples beyond a query's `_limit` or with its `_owner` are left out.
         """
         owners = pc.index_in(queries["_owner"], self.owner_names, skip_nulls=True).fill_null(-1)
-        asked = np.column_stack(
-            [queries["_limit"], queries["_slack"], owners, to_matrix(queries["_vector"])]
-        )
+        asked = np.column_stack([queries["_limit"], owners, to_matrix(queries["_vector"])])
         # Equal queries are searched once.
         as_bytes = np.ascontiguousarray(asked).view(f"V{asked[0].nbytes}").ravel()
         _, distinct, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-        limits, slack, owners = asked[distinct, :3].T
-        best = _Shortlist(self, asked[distinct, 3:], limits, owners, k)
-        self._search(best, slack)
+        limits, owners = asked[distinct, :2].T
+        best = _Shortlist(self, asked[distinct, 2:], limits, owners, k)
+        self._search(best)
 
         distances, rows = best.distances[copy_of], best.rows[copy_of]
         found = rows != _NOBODY
@@ -64,7 +61,7 @@ class ExampleBlock:
         )
         return to_lists(neighbours, found.sum(axis=1))
 
-    def _search(self, best: "_Shortlist", slack: np.ndarray) -> None:
+    def _search(self, best: "_Shortlist") -> None:
         """Scan each query's own cell, then the cells that could still improve on it."""
         homes = self.cells.locate(best.queries)
         for cell, askers in rows_by_value(homes).items():
@@ -72,7 +69,7 @@ class ExampleBlock:
         # Adjacent cells go first: they tighten the limits, which rules out most farther ones.
         covered = np.full(len(homes), -1.0)
         for share in (1 / 8, 1):
-            reach = best.limits() * np.minimum(share, (1 + slack) ** -2)
+            reach = best.limits() * share
             open_reach = np.where(reach > covered, reach, -1)
             for cell, askers, distances in self.cells.within(best.queries, open_reach):
                 fresh = (distances > covered[askers]) & (homes[askers] != cell)

@@ -17,6 +17,7 @@ class Cells:
     """Space cut in two along one axis at a time, until each part holds few vectors of a sample.
 
     Parts are numbered from 0, the whole space. Those that are not cut further are the cells.
+    `places` numbers the cells again, so that those of any one part follow each other.
     """
 
     def __init__(self, sample: np.ndarray, cell_rows: float):
@@ -30,6 +31,12 @@ class Cells:
         self.axis, self.threshold, self.first_half = (np.array(column) for column in zip(*cuts))
         self.low = np.full((len(parts), sample.shape[1]), np.inf)
         self.high = -self.low
+        self.places, pending, n_cells = np.zeros(len(parts), int), [0], 0
+        while pending:
+            if first := self.first_half[part := pending.pop()]:
+                pending += [first, first + 1]
+            else:
+                self.places[part], n_cells = n_cells, n_cells + 1
 
     def locate(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector falls into."""

@@ -1,115 +1,48 @@
-"""Neighbour search among examples too many to broadcast.
+"""Exact neighbour search among examples too many to broadcast.
 
-Examples are partitioned into spatial cells. Each query first visits its own cell, which gives an
-upper limit on the distance of its k-th neighbour, and then only the other cells whose bounding
-box lies within that limit. This is the two-phase scheme of Lu et al., "Efficient Processing of
-k Nearest Neighbor Joins using MapReduce" (VLDB 2012), with boxes in place of Voronoi cells.
+Examples are partitioned into spatial cells. Each query first visits its own cell, which limits the
+distance of its k-th neighbour, and then ever wider circles of cells, but only those whose bounding
+box lies within its limit so far. This follows Lu et al., "Efficient Processing of k Nearest
+Neighbor Joins using MapReduce" (VLDB 2012), with boxes in place of Voronoi cells.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField
 
-from formlearn.arrays import rows_by_value, to_lists, to_matrix
-from formlearn.operators.joins import SizedTable, lookup_join
-from formlearn.operators.neighbours.block import QUERY_COLUMNS, ExampleBlock
+from formlearn.arrays import rows_by_value, to_matrix
+from formlearn.operators.joins import SizedTable
 from formlearn.operators.neighbours.cells import Cells
-from formlearn.session import ROWS_PER_CELL, parallelism
-from formlearn.sources.storage import checkpoint
+from formlearn.operators.neighbours.tiles import CELL, TiledExamples
+from formlearn.session import ROWS_PER_CELL
 
 # Cells are drawn from a sample of at most this size, which also bounds what tasks are sent.
 _SAMPLE_BYTES = 64 * 2**20
 _SAMPLES_PER_CELL = 512
 _MIN_SAMPLES_PER_CELL = 8
-_TASKS_PER_CORE = 8
-
-_CELL = ["_group", "_cell"]
-_TILE = [*_CELL, "_block", "_chunk"]
+# Each wave reaches 2**5 times as many cells as the one before.
+_WAVE_BITS = 5
 
 
 class PartitionedExamples:
     """Examples stored by cell. A group too small to be cut is the single cell 0."""
 
     def __init__(self, examples: SizedTable, k: int, tie_break: Sequence[str], result: StructField):
-        self._k, self._tie_break, self._result = k, tie_break, result
-        cell_rows = ROWS_PER_CELL.of(examples.rows.sparkSession)
-        self._chunk_rows = cell_rows
-        self._cells = _draw_cells(examples, cell_rows)
-        self._examples = checkpoint(examples.rows.withColumn("_cell", _home_cell(self._cells)))
-        self._blocks = checkpoint(_pieces(self._examples, 2 * cell_rows, "_blocks"))
-        _measure_boxes(self._examples, self._cells)
+        self._cells = _draw_cells(examples, ROWS_PER_CELL.of(examples.rows.sparkSession))
+        locate = partial(_home_cells, self._cells)
+        self._tiled = TiledExamples(examples.rows, locate, k, tie_break, result)
+        _measure_boxes(self._tiled.rows, self._cells)
 
     def attach(self, queries: DataFrame) -> DataFrame:
         """Replace the query columns by `neighbours`."""
-        points = queries.withColumns(
-            {
-                "_point": F.monotonically_increasing_id(),
-                "neighbours": F.array().cast(self._result.dataType),
-            }
-        )
-        points = self._visit(points, F.array(_home_cell(self._cells)))
-        if self._cells:
-            points = self._visit(points, _other_cells(self._cells))
-        return points.drop("_point", *QUERY_COLUMNS)
-
-    def _visit(self, points: DataFrame, cells: Column) -> DataFrame:
-        """Search the given cells for each point, and tighten its `neighbours` and `_limit`."""
-        points = checkpoint(points.withColumn("_cells", cells))
-        visits = points.select("_point", *QUERY_COLUMNS, F.explode("_cells").alias("_cell"))
-        found = self._search_tiles(visits).groupBy("_point")
-        found = found.agg(F.flatten(F.collect_list("neighbours")).alias("_found"))
-        merged = F.slice(F.sort_array(F.concat("neighbours", "_found")), 1, self._k)
-        return (
-            points.join(found.hint("merge"), "_point", "left")
-            .withColumn("neighbours", F.coalesce(merged, "neighbours"))
-            .withColumn("_limit", F.coalesce(F.get("neighbours.dist2", self._k - 1), "_limit"))
-            .drop("_cells", "_found")
-        )
-
-    def _search_tiles(self, visits: DataFrame) -> DataFrame:
-        """Meet visitors and examples cell by cell, in tiles of bounded size on both sides.
-
-        A crowded cell's examples are hashed into blocks and a popular cell's visitors into
-        chunks. A tile reports at most k examples per visitor, and only those within its limit.
-        """
-        k, tie_break = self._k, self._tie_break
-        layout = _pieces(visits, self._chunk_rows, "_chunks").join(self._blocks, _CELL)
-        layout = SizedTable.compute(layout)
-        visits = lookup_join(visits, layout, _CELL, "inner").selectExpr(
-            *visits.columns,
-            "explode(sequence(0L, _blocks - 1)) AS _block",
-            "pmod(xxhash64(_point), _chunks) AS _chunk",
-        )
-        examples = lookup_join(self._examples, layout, _CELL, "inner").selectExpr(
-            *self._examples.columns,
-            "pmod(xxhash64(_example), _blocks) AS _block",
-            "explode(sequence(0L, _chunks - 1)) AS _chunk",
-        )
-
-        def search(chunk: pa.Table, block: pa.Table) -> pa.Table:
-            if not (len(chunk) and len(block)):
-                return pa.table({})
-            neighbours = ExampleBlock(block, tie_break).nearest(chunk, k)
-            found = pa.table({"_point": chunk["_point"], "neighbours": neighbours})
-            return found.filter(pc.greater(pc.list_value_length(neighbours), 0))
-
-        schema = StructType([StructField("_point", LongType()), self._result])
-        # Tiles are heavy for their size, so few of them should hash to the same task.
-        n_tasks = max(1, min(4 * layout.n_rows, _TASKS_PER_CORE * parallelism(visits.sparkSession)))
-        chunks, blocks = (
-            side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (visits, examples)
-        )
-        return chunks.cogroup(blocks).applyInArrow(search, schema)
-
-
-def _pieces(rows: DataFrame, piece_rows: int, name: str) -> DataFrame:
-    """The number of pieces that each cell's rows must be cut into."""
-    return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / piece_rows).alias(name))
+        last_place = max((int(cells.places.max()) for cells in self._cells.values()), default=0)
+        waves = range(1 + math.ceil(last_place.bit_length() / _WAVE_BITS))
+        return self._tiled.attach(queries, (partial(_route, self._cells, wave) for wave in waves))
 
 
 def _draw_cells(examples: SizedTable, cell_rows: int) -> dict[str, Cells]:
@@ -128,8 +61,8 @@ def _measure_boxes(examples: DataFrame, cells: dict[str, Cells]) -> None:
     """Give the cells the bounding boxes of all their examples, not just of the sampled ones."""
     boxes = (
         examples.where("_cell > 0")
-        .select(*_CELL, F.posexplode("_vector").alias("axis", "value"))
-        .groupBy(*_CELL, "axis")
+        .select(*CELL, F.posexplode("_vector").alias("axis", "value"))
+        .groupBy(*CELL, "axis")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
         .toArrow()
         .sort_by([("_cell", "ascending"), ("axis", "ascending")])
@@ -141,35 +74,19 @@ def _measure_boxes(examples: DataFrame, cells: dict[str, Cells]) -> None:
         cells[group].set_boxes(ids[:, 0], low, high)
 
 
-def _home_cell(cells: dict[str, Cells]) -> Column:
-    """The cell that a row's vector falls into."""
-
-    def locate(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        homes = np.zeros(len(vectors), np.int32)
-        for group, rows in rows_by_value(groups).items():
-            if group in cells:
-                homes[rows] = cells[group].locate(to_matrix(vectors.take(rows)))
-        return pa.array(homes)
-
-    return F.arrow_udf(locate, "int")("_group", "_vector")
-
-
-def _other_cells(cells: dict[str, Cells]) -> Column:
-    """The cells besides its own that could hold something nearer than a query's limit."""
+def _home_cells(cells: dict[str, Cells], group: str, vectors: np.ndarray) -> np.ndarray:
+    return cells[group].locate(vectors) if group in cells else np.zeros(len(vectors), np.int32)
 
-    def reach(groups: pa.Array, vectors: pa.Array, limits: pa.Array) -> pa.Array:
-        visitors, visited = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-        for group, rows in rows_by_value(groups).items():
-            if group not in cells:
-                continue
-            queries = to_matrix(vectors.take(rows))
-            homes = cells[group].locate(queries)
-            for cell, askers, _ in cells[group].within(queries, limits.to_numpy()[rows]):
-                visitors.append(rows[askers[homes[askers] != cell]])
-                visited.append(np.full(len(visitors[-1]), cell, np.int32))
-        visitors, visited = np.concatenate(visitors), np.concatenate(visited)
-        n_visits = np.bincount(visitors, minlength=len(vectors))
-        return to_lists(visited[np.argsort(visitors)], n_visits)
 
-    limit = F.expr("_limit / pow(1 + _slack, 2)")
-    return F.arrow_udf(reach, "array<int>")("_group", "_vector", limit)
+def _route(
+    cells: dict[str, Cells], wave: int, group: str, queries: np.ndarray, limits: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Wave 0 leads home. Later ones lead to the cells within reach that no earlier one covered."""
+    homes = _home_cells(cells, group, queries)
+    if wave == 0:
+        yield from rows_by_value(homes).items()
+    elif group in cells:
+        places = cells[group].places >> _WAVE_BITS * (wave - 1)
+        for cell, askers, _ in cells[group].within(queries, limits):
+            apart = places[homes[askers]] ^ places[cell]
+            yield cell, askers[(apart > 0) & (apart < 2**_WAVE_BITS)]

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from formlearn.arrays import rows_by_value, to_lists
+from formlearn.arrays import in_large_tables, rows_by_value, to_lists
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.operators.neighbours.block import QUERY_COLUMNS, ExampleBlock
+from formlearn.operators.neighbours.inverted import InvertedExamples
 from formlearn.operators.neighbours.partitioned import PartitionedExamples
-from formlearn.session import ROWS_PER_CELL, parallelism
-from formlearn.sources.storage import checkpoint
+from formlearn.session import parallelism
+from formlearn.sources.storage import outside_scratch_scope
 
-_QUERIES_PER_BATCH = 100_000
-_CALIBRATION_QUERIES = 500
-_SLACK_CHOICES = (0.0, 0.5, 0.75, 1.0, 1.5, 2.0)
+# Bounds on a task that searches broadcast examples: its queries, and its queries times examples.
+_MIN_TASK_QUERIES = 250
+_MAX_TASK_PAIRS = 10**10
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ class SearchSpec:
         by: Columns in which a neighbour must equal the query, such as a cohort or a fold.
         owner: A column in which a neighbour must differ from the query, such as a respondent.
             A query whose owner is null excludes nobody.
+        effort: None for the exact search. A number selects the approximate one, which finds more
+            of the true neighbours the larger it is; see `inverted`.
     """
 
     k: int = 3
@@ -43,10 +46,13 @@ class SearchSpec:
     carry: Sequence[str] = ("label",)
     by: Sequence[str] = ()
     owner: str | None = None
+    effort: float | None = None
 
     def __post_init__(self):
         if self.k < 1:
             raise ValueError(f"k must be at least 1, not {self.k}")
+        if self.effort is not None and (self.by or self.owner):
+            raise ValueError("Only the exact search takes groups or an owner")
 
     @property
     def point(self) -> list[str]:
@@ -89,49 +95,22 @@ class NeighbourSearch:
         """Compact, store and measure a table of examples."""
         return cls(SizedTable.compute(compact_examples(examples, spec)), spec)
 
-    def attach(self, points: DataFrame, slack: float | Column = 0.0) -> DataFrame:
+    def attach(self, points: DataFrame) -> DataFrame:
         """Add `neighbours`, an array of up to k structs, nearest first, to every row.
 
         Rows with equal vectors meet in one task, so pass distinct or pre-aggregated rows;
-        `annotate` takes raw ones. With `slack` above 0 the search is approximate, and a
-        neighbour may be up to `1 + slack` times as far as the true one of its rank.
+        `annotate` takes raw ones.
         """
-        queries = points.withColumns(
-            {**self._keys(), "_limit": F.lit(np.inf), "_slack": F.lit(slack).cast("double")}
-        )
-        return self._strategy.attach(queries)
+        return self._strategy.attach(points.withColumns({**self._keys(), "_limit": F.lit(np.inf)}))
 
-    def annotate(self, rows: DataFrame, *answers: Column | str, recall: float = 1.0) -> DataFrame:
+    def annotate(self, rows: DataFrame, *answers: Column | str) -> DataFrame:
         """Add expressions over `neighbours` to every row, searching each distinct vector once.
 
-        They are null where a row's vector, group or owner is null. With `recall` below 1, only
-        about that share of the neighbours need be the true ones. Examples that fit one cell are
-        searched exactly even so, as that costs less than finding out what can be skipped.
+        They are null where a row's vector, group or owner is null.
         """
         point = self.spec.point
         points = rows.groupBy(*point).agg(F.count(self.spec.features).alias("_n")).where("_n > 0")
-        slack = F.lit(0.0)
-        if recall < 1 and self.examples.n_rows > ROWS_PER_CELL.of(rows.sparkSession):
-            points = checkpoint(points)
-            # A miss on a vector that many rows share would count many times, so it gets no slack.
-            slack = F.when(F.col("_n") == 1, self._slack_for(points, recall)).otherwise(slack)
-        return lookup_join(rows, self.attach(points, slack).select(*point, *answers), point)
-
-    def _slack_for(self, points: DataFrame, recall: float) -> float:
-        """The largest slack that keeps the recall on a sample, searched exactly and with each."""
-        point = self.spec.point
-        sample = points.orderBy(F.xxhash64(*point)).limit(_CALIBRATION_QUERIES)
-        trials = sample.withColumn("slack", F.explode(F.lit(list(_SLACK_CHOICES))))
-        true_limit = F.min(F.array_max("neighbours.dist2")).over(Window.partitionBy(*point))
-        recalls = (
-            self.attach(trials, F.col("slack"))
-            .withColumn("true_limit", true_limit)
-            .withColumn("n_true", F.expr("size(filter(neighbours, n -> n.dist2 <= true_limit))"))
-            .groupBy("slack")
-            .agg(F.expr("try_divide(sum(n_true), sum(size(neighbours)))"))
-            .collect()
-        )
-        return max((slack for slack, share in recalls if (share or 0) >= recall), default=0.0)
+        return lookup_join(rows, self.attach(points).select(*point, *answers), point)
 
     def _keys(self) -> dict[str, Column]:
         spec = self.spec
@@ -142,22 +121,25 @@ class NeighbourSearch:
         }
 
     @cached_property
-    def _strategy(self) -> "_BroadcastExamples | PartitionedExamples":
+    def _strategy(self) -> "_BroadcastExamples | PartitionedExamples | InvertedExamples":
         columns = {**self._keys(), "_example": F.struct(*self.spec.reported)}
         examples = self.examples.rows.withColumns(columns).select(*columns)
         fields = [StructField("dist2", DoubleType()), *examples.schema["_example"].dataType]
         result = StructField("neighbours", ArrayType(StructType(fields)).toNullable())
-        if self.examples.fits_broadcast:
-            return _BroadcastExamples(examples, self.spec.k, self.spec.tie_break, result)
         sized = SizedTable(examples, self.examples.n_rows, self.examples.n_bytes)
-        return PartitionedExamples(sized, self.spec.k, self.spec.tie_break, result)
+        arguments = (sized, self.spec.k, self.spec.tie_break, result)
+        with outside_scratch_scope():
+            if self.spec.effort is not None and sized.n_rows:
+                return InvertedExamples(*arguments, self.spec.effort)
+            return (_BroadcastExamples if sized.fits_broadcast else PartitionedExamples)(*arguments)
 
 
 class _BroadcastExamples:
     """Examples that were measured to be few, so that every task searches all of them."""
 
-    def __init__(self, examples: DataFrame, k: int, tie_break: Sequence[str], result: StructField):
-        self._examples = examples.sparkSession.sparkContext.broadcast(examples.toArrow())
+    def __init__(self, examples: SizedTable, k: int, tie_break: Sequence[str], result: StructField):
+        self._examples = examples.rows.sparkSession.sparkContext.broadcast(examples.rows.toArrow())
+        self._n_examples = examples.n_rows
         self._k, self._tie_break, self._result = k, tie_break, result
 
     def attach(self, queries: DataFrame) -> DataFrame:
@@ -168,7 +150,7 @@ class _BroadcastExamples:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             examples, blocks = shared.value, {}
             members = rows_by_value(examples["_group"].combine_chunks())
-            for table in _in_large_tables(batches):
+            for table in in_large_tables(batches):
                 for group, rows in rows_by_value(table["_group"].combine_chunks()).items():
                     asked = table.take(rows)
                     if group in members and group not in blocks:
@@ -181,8 +163,10 @@ class _BroadcastExamples:
                     yield from answered.to_batches()
 
         schema = StructType([*queries.drop(*QUERY_COLUMNS).schema, self._result])
-        dealt = queries.repartition(parallelism(queries.sparkSession), "_group", "_vector")
-        return dealt.mapInArrow(search, schema)
+        sized = SizedTable.compute(queries)
+        busy_cores = min(parallelism(queries.sparkSession), sized.n_rows // _MIN_TASK_QUERIES)
+        n_tasks = max(1, busy_cores, sized.n_rows * self._n_examples // _MAX_TASK_PAIRS)
+        return sized.rows.repartition(n_tasks, "_group", "_vector").mapInArrow(search, schema)
 
 
 def knn_join(
@@ -192,16 +176,16 @@ def knn_join(
     key: str = "row_id",
     features: str = "features",
     carry: Sequence[str] = (),
-    recall: float = 1.0,
+    effort: float | None = None,
 ) -> DataFrame:
     """Pair every query row with its `k` nearest examples, or with all if there are fewer.
 
     Returns `key`, `rank` (from 1), `neighbour_id`, `neighbour_<column>` for each `carry` column
-    and the squared distance `dist2`. Equal distances prefer the smaller key. With `recall` below
-    1 the search is approximate, and tuned so that about that share of neighbours are true ones.
+    and the squared distance `dist2`. Equal distances prefer the smaller key. With an `effort`
+    the search is approximate, but distances are still true ones.
     """
-    search = NeighbourSearch.over(examples, SearchSpec(k, features, (key,), carry))
-    found = search.annotate(queries.select(key, features), "neighbours", recall=recall)
+    search = NeighbourSearch.over(examples, SearchSpec(k, features, (key,), carry, effort=effort))
+    found = search.annotate(queries.select(key, features), "neighbours")
     return found.select(key, F.posexplode("neighbours").alias("place", "neighbour")).select(
         key,
         F.expr("place + 1 AS rank"),
@@ -209,15 +193,3 @@ def knn_join(
         *(F.col("neighbour")[name].alias(f"neighbour_{name}") for name in carry),
         "neighbour.dist2",
     )
-
-
-def _in_large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather Arrow batches, since more queries per cell make for cheaper matrix products."""
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= _QUERIES_PER_BATCH:
-            yield pa.Table.from_batches(gathered)
-            gathered = []
-    if gathered:
-        yield pa.Table.from_batches(gathered)

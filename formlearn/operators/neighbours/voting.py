@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formlearn.functions.vectors import constant_array
 from formlearn.operators.joins import lookup_join
 from formlearn.operators.neighbours.search import NeighbourSearch, SearchSpec
 
@@ -22,8 +23,10 @@ def majority_label(labels: Column | str = "neighbours.label") -> Column:
 
 def vote_shares(classes: Sequence, labels: Column | str = "neighbours.label") -> Column:
     """The share of an array's labels that each class has, in the order of `classes`."""
-    votes = (F.size(labels) - F.size(F.array_remove(labels, name)) for name in classes)
-    return F.array(*(count / F.size(labels) for count in votes))
+    n = F.size(labels)
+    return F.transform(
+        constant_array(classes), lambda name: (n - F.size(F.array_remove(labels, name))) / n
+    )
 
 
 def require_quorum(search: NeighbourSearch) -> NeighbourSearch:

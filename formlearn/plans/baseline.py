@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from formlearn.form import ALL_OPTIONS, ALL_RATINGS, CLASSES
 from formlearn.models.baselines import RandomClassifier
 from formlearn.models.encoders import AnswerEncoder
-from formlearn.models.knn import KnnClassifier
+from formlearn.models.knn import KnnClassifier, KnnModel
 from formlearn.operators.evaluation import accuracy, confusion_matrix
 from formlearn.operators.neighbours.search import NeighbourSearch, SearchSpec, knn_join
-from formlearn.operators.neighbours.voting import (
-    knn_outcomes,
-    require_quorum,
-    tally,
-    vote_on_tally,
-    vote_shares,
-)
+from formlearn.operators.neighbours.voting import knn_outcomes, tally, vote_on_tally
 from formlearn.operators.splitting import TRAIN_FRACTION, Split, ordered_split, ranked_split
 from formlearn.plans.inputs import (
     answer_encoder,
@@ -102,11 +96,13 @@ def knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_join(split.test, split.train, carry=["label"])
 
 
-def knn_class_scores(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Give every test response one score per assistant, as networks do: its share of the votes."""
-    split = baseline_split(spark, data_dir)
-    search = require_quorum(NeighbourSearch.over(split.train, SearchSpec(k)))
-    return search.annotate(split.test, vote_shares(CLASSES).alias("scores")).drop("features")
+def knn_class_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3
+) -> DataFrame:
+    """Give every test response each training label's share of its votes, from the saved `model`."""
+    folder, split = f"{output_folder(spark, output)}/model", baseline_split(spark, data_dir)
+    KnnClassifier(k=k, probability_col="scores").fit(split.train).save(folder)
+    return KnnModel.load(folder).transform(split.test).select("row_id", "label", "scores")
 
 
 def knn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The expected results of the jobs in `baseline`, as DuckDB SQL."""
 
-from formlearn.form import ALL_OPTIONS, ALL_RATINGS, CLASSES
+from formlearn.form import ALL_OPTIONS, ALL_RATINGS
 from formlearn.plans.inputs_sql import (
     WITH_BASELINE_SPLIT,
     accuracy,
@@ -35,9 +35,13 @@ NEIGHBOURS = f"""{WITH_BASELINE_SPLIT}
     FROM {neighbours("test", "train")}"""
 
 CLASS_SCORES = f"""{WITH_BASELINE_SPLIT}
-    SELECT q.row_id, q.label,
-        [{", ".join(f"avg((neighbour_label = '{name}')::INT)" for name in CLASSES)}] AS scores
-    FROM {neighbours("test", "train")} GROUP BY ALL"""
+    SELECT row_id, label, list(share ORDER BY class) AS scores
+    FROM (
+        SELECT row_id, label, class, avg((voted = class)::INT) AS share
+        FROM (SELECT q.row_id, q.label, neighbour_label AS voted FROM {neighbours("test", "train")}),
+            (SELECT DISTINCT label AS class FROM train)
+        GROUP BY ALL)
+    GROUP BY ALL"""
 
 CONFUSION_MATRIX = f"""{WITH_BASELINE_SPLIT}
     SELECT label, prediction, count(*) AS n,

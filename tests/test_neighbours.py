@@ -9,9 +9,9 @@ from formlearn.models.knn import KnnClassifier, KnnModel
 from formlearn.operators.neighbours.block import ExampleBlock
 from formlearn.operators.neighbours.search import knn_join
 from formlearn.operators.neighbours.voting import predict_from_others
-from formlearn.session import ROWS_PER_CELL, temporary_settings
 from formlearn.sources.storage import small_table
 from tests import brute_force as plain
+from tests.helpers import large_scale_strategies
 
 CLOUDS = {
     "gaussian": lambda rng, n: rng.normal(size=(n, 6)),
@@ -32,14 +32,13 @@ def vector_table(spark, vectors):
     return small_table(spark, rows, "row_id bigint, features array<double>")
 
 
-def arrow_rows(vectors, owners, slack=0.0):
+def arrow_rows(vectors, owners):
     return pa.table(
         {
             "_vector": vectors.tolist(),
             "_owner": pa.array(owners, pa.int64()),
             "_example": [{"row": row} for row in range(len(vectors))],
             "_limit": np.full(len(vectors), np.inf),
-            "_slack": np.full(len(vectors), slack),
         }
     )
 
@@ -60,15 +59,6 @@ def test_block_search_is_exact(cloud, k):
         )
 
 
-def test_slack_bounds_how_much_farther_a_neighbour_can_be():
-    rng = np.random.default_rng(2)
-    examples, queries = rng.normal(size=(20_000, 6)), rng.normal(size=(300, 6))
-    block = ExampleBlock(arrow_rows(examples, [None] * 20_000), ["row"])
-    found = (block.nearest(arrow_rows(queries, [None] * 300, slack), 3) for slack in (0.0, 2.0))
-    exact, rough = (neighbours.flatten().field("dist2").to_numpy() for neighbours in found)
-    assert (exact <= rough).all() and (exact < rough).any() and (rough <= 9 * exact).all()
-
-
 @pytest.mark.parametrize("cloud", ["gaussian", "lattice", "some huge"])
 def test_join_is_exact_with_a_hot_vector(spark, any_strategy, cloud):
     rng = np.random.default_rng(3)
@@ -86,21 +76,25 @@ def test_join_is_exact_with_a_hot_vector(spark, any_strategy, cloud):
 
 
 @pytest.mark.parametrize("cloud", ["gaussian", "lattice"])
-def test_approximate_join_keeps_its_recall(spark, any_strategy, cloud):
+def test_approximate_join_keeps_its_recall_whatever_the_size_limits(spark, cloud):
     rng = np.random.default_rng(4)
     examples, queries = CLOUDS[cloud](rng, 3000), CLOUDS[cloud](rng, 1500)
     tables = vector_table(spark, queries), vector_table(spark, examples)
-    with temporary_settings(spark, {ROWS_PER_CELL.key: 500}):
-        found = knn_join(*tables, recall=0.95).collect()
+    found = sorted(knn_join(*tables, effort=1.0).collect())
+    with large_scale_strategies(spark):
+        assert sorted(knn_join(tables[0], tables[1].repartition(3), effort=1.0).collect()) == found
     limits = [plain.nearest(examples, query)[1][-1] for query in queries]
     assert len(found) == 3 * len(queries)
     assert np.mean([row.dist2 <= limits[row.row_id] for row in found]) >= 0.93
+    assert found != sorted(knn_join(*tables).collect())
 
 
 @pytest.mark.parametrize(("n_queries", "n_examples"), [(3, 2), (3, 0), (0, 5)])
 def test_join_with_few_rows(spark, any_strategy, n_queries, n_examples):
     queries, examples = (vector_table(spark, np.eye(5)[:n]) for n in (n_queries, n_examples))
+    effort = 1.0 if any_strategy == "small" else None
     assert knn_join(queries, examples).count() == n_queries * min(3, n_examples)
+    assert not effort or knn_join(queries, examples, effort=effort).count() == n_queries * n_examples
 
 
 @pytest.fixture

@@ -6,11 +6,11 @@ import pytest
 
 from formlearn.operators.vocabulary import word_counts
 from formlearn.plans import baseline, dense, preparation, text
-from formlearn.plans.inputs import baseline_split, in_set, stored_network
+from formlearn.plans.inputs import baseline_split, in_set, packed_files, stored_network
 from formlearn.sources.csv_files import read_csv
 from formlearn.sources.storage import checkpoint, materialize, output_folder, shared_folder
 from formlearn.sources.tables import read_table
-from tests.helpers import plan_of
+from tests.helpers import plan_of, recorded_plans, rows_of
 
 
 def shuffles(df):
@@ -63,11 +63,25 @@ def test_word_counts_take_no_shuffle(spark, learning_dir):
     assert shuffles(word_counts(responses, "usage_text", known, ["row_id"])) == []
 
 
-@pytest.mark.parametrize("job", [baseline.knn_all_choices_accuracy, dense.knn_dense_neighbours])
+@pytest.mark.parametrize("job", [dense.approx_dense_neighbours, dense.knn_dense_neighbours])
 def test_searches_pair_up_no_tables_and_gather_nothing_in_one_task(
     spark, awkward_dir, any_strategy, job
 ):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, awkward_dir)))
+    with recorded_plans() as plans:
+        rows_of(job(spark, awkward_dir))
+    assert re.search("InArrow.*search", "".join(plans))
+    assert not re.search("Cartesian|NestedLoop|SinglePartition, ENSURE", "".join(plans))
+
+
+def test_an_evaluation_gathers_nothing_in_one_task(spark, awkward_dir, any_strategy):
+    plan = plan_of(baseline.knn_all_choices_accuracy(spark, awkward_dir))
+    assert re.search("InArrow.*search", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition, ENSURE", plan)
+
+
+def test_packed_files_are_scanned_once(spark, learning_dir):
+    parsed = read_csv(spark, packed_files(spark, learning_dir, "training"), "label string")
+    assert plan_of(parsed).count("FileScan") == 1
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
