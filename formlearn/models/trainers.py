@@ -1,9 +1,12 @@
 """Estimators that train a `NetworkModel` on a table of feature and target vectors."""
 
 import copy
-from collections.abc import Iterator, Sequence
-from typing import Any
+import json
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +14,27 @@ from pyspark.sql import functions as F
 from formlearn.models.network import NetworkModel, NetworkStage
 from formlearn.models.stage import Setting
 from formlearn.sources.batches import BatchFolder
-from formlearn.training.blocks import TrainingBlocks
+from formlearn.training.blocks import Block, TrainingBlocks
 from formlearn.training.descent import Run, descend_in_shards, descend_in_step
-from formlearn.training.newton import minimize
+from formlearn.training.lbfgs import minimize
+from formlearn.training.network import Network
 from formlearn.training.optimizers import make_optimizer
 from formlearn.training.schedules import epoch_rates
 
 _EPOCH_RUNNERS = {"consecutive": descend_in_step, "sharded": descend_in_shards}
+# What decides a run's updates. It is saved with the model, and a resumed run must agree in it.
+_TRAINING_SETTINGS = (
+    "activation leak regularization classes optimizer learning_rate batch_size batching "
+    "shard_rows seed max_gradient_norm"
+).split()
+
+
+class EarlyStop(NamedTuple):
+    """The model after its best epoch, and each epoch's `loss` and `validation_loss`."""
+
+    model: NetworkModel
+    best_epoch: int
+    history: list[dict]
 
 
 class _NetworkEstimator(NetworkStage, Estimator):
@@ -45,19 +62,20 @@ class _NetworkEstimator(NetworkStage, Estimator):
 class NetworkClassifier(_NetworkEstimator):
     """Train a network by gradient descent.
 
-    With "consecutive" batching, batches follow `id_col` and each is an exact step and a Spark job
-    of its own. That suits large batches, and without a `batch_size` all rows form one.
+    Without a `batch_size`, each epoch is one exact step over all rows. With one, random shards of
+    `shard_rows` step through their own batches side by side, and are averaged once per epoch.
+    Either way an epoch is one Spark job, at any size.
 
-    With "sharded" batching, random shards step through their own batches side by side and are
-    averaged once per epoch. That suits small batches, and without a `batch_size` each shard picks
-    one that fits its size.
+    Choose "consecutive" `batching` for a few large batches that follow `id_col`. Each is then an
+    exact step, and a Spark job of its own.
     """
 
     optimizer = Setting("an update rule's name, or a mapping of name and options", "sgd")
     learning_rate = Setting("a number, a named schedule or a function of epoch and epochs", 0.001)
     n_epochs = Setting("the number of epochs, including those a continued model has done", 10)
-    batch_size = Setting("rows per update")
-    batching = Setting("consecutive or sharded", "consecutive")
+    batch_size = Setting("rows per update; None for all")
+    batching = Setting("sharded or consecutive", "sharded")
+    shard_rows = Setting("rows that one copy of the model learns from between averagings", 4096)
     id_col = Setting("identifies a row; only needed for mini-batches", "row_id")
     seed = Setting("decides the starting weights and the shards", 0)
     max_gradient_norm = Setting("if set, longer gradients are scaled down to this length")
@@ -78,6 +96,26 @@ class NetworkClassifier(_NetworkEstimator):
         """Train one model per parameter map, in shared passes over the rows."""
         return enumerate(fit_together([self.copy(params) for params in paramMaps], dataset))
 
+    def fit_early_stopping(self, train: DataFrame, validation: DataFrame, patience: int) -> EarlyStop:
+        """Train until `patience` epochs have followed the one with the least validation loss.
+
+        That loss leaves out the penalty, and the earliest epoch wins a tie.
+        """
+        history, best, best_loss = [], None, np.inf
+        with self._blocks(train) as blocks, TrainingBlocks.whole(self._examples(validation)) as held:
+            training = _Training(train.sparkSession, self, blocks)
+            model, run = training.model, training.run
+            while not run.finished and not (best and history[-1]["epoch"] >= best[0] + patience):
+                self._epoch_runner()(blocks, [run])
+                n, loss_sum = held.sum_blocks(partial(_cross_entropy, run.network))
+                history.append(model.epoch_history()[-1] | {"validation_loss": float(loss_sum / n)})
+                if loss_sum / n < best_loss:
+                    best = history[-1]["epoch"], copy.deepcopy((model.weights, model.progress))
+                    best_loss = loss_sum / n
+        if best is None:
+            raise ValueError("No epoch was left to run")
+        return EarlyStop(NetworkModel(*best[1], **vars(model.settings)), best[0], history)
+
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         return fit_together([self], dataset)[0]
 
@@ -88,23 +126,34 @@ class NetworkClassifier(_NetworkEstimator):
             raise ValueError(f"Unknown batching {s.batching!r}; use one of {list(_EPOCH_RUNNERS)}")
         if s.batch_size is not None and s.batch_size < 1:
             raise ValueError(f"A batch needs at least one row, not {s.batch_size}")
-        arrangement = s.seed if s.batching == "sharded" else s.batch_size
-        return s.features_col, s.target_col, s.weight_col, s.id_col, s.batching, arrangement
+        in_shards = self._epoch_runner() is descend_in_shards
+        arrangement = (s.seed, s.shard_rows) if in_shards else s.batch_size
+        return s.features_col, s.target_col, s.weight_col, s.id_col, arrangement
+
+    def _epoch_runner(self) -> Callable[[TrainingBlocks, Sequence[Run]], None]:
+        s = self.settings
+        return descend_in_step if s.batch_size is None else _EPOCH_RUNNERS[s.batching]
 
     def _blocks(self, dataset: DataFrame) -> TrainingBlocks:
         s = self.settings
-        if s.batching == "sharded":
-            return TrainingBlocks.shards(self._examples(dataset, s.id_col), s.id_col, s.seed)
         if s.batch_size is None:
             return TrainingBlocks.whole(self._examples(dataset))
-        return TrainingBlocks.consecutive(self._examples(dataset, s.id_col), s.id_col, s.batch_size)
+        examples = self._examples(dataset, s.id_col)
+        if s.batching == "sharded":
+            return TrainingBlocks.shards(examples, s.id_col, s.seed, s.shard_rows)
+        return TrainingBlocks.consecutive(examples, s.id_col, s.batch_size)
+
+    def _training_settings(self) -> dict[str, Any]:
+        """As they come back from JSON. A schedule given as a function is noted as "custom"."""
+        chosen = {name: self.getOrDefault(name) for name in _TRAINING_SETTINGS}
+        return json.loads(json.dumps(chosen, default=lambda function: "custom"))
 
 
 class SoftmaxRegression(_NetworkEstimator):
     """Train a linear model all the way to its optimum, or raise `NotConvergedError`."""
 
     tolerance = Setting("training ends once no derivative of the loss exceeds this", 1e-5)
-    max_passes = Setting("the passes over the rows after which training fails", 100)
+    max_passes = Setting("the passes over the rows after which training fails", 500)
 
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         s = self.settings
@@ -120,7 +169,7 @@ def fit_together(estimators: Sequence[NetworkClassifier], dataset: DataFrame) ->
     models = {}
     for layout in dict.fromkeys(estimator._layout() for estimator in estimators):
         group = [estimator for estimator in estimators if estimator._layout() == layout]
-        run_epoch = _EPOCH_RUNNERS[group[0].settings.batching]
+        run_epoch = group[0]._epoch_runner()
         with group[0]._blocks(dataset) as blocks:
             trainings = [_Training(dataset.sparkSession, estimator, blocks) for estimator in group]
             while going := [training for training in trainings if not training.run.finished]:
@@ -135,16 +184,19 @@ class _Training:
     """One estimator's model and the run that updates its weights and progress in place."""
 
     def __init__(self, spark: SparkSession, estimator: NetworkClassifier, blocks: TrainingBlocks):
-        s, start = estimator.settings, estimator._start
+        s, start, asked = estimator.settings, estimator._start, estimator._training_settings()
         self._epochs = BatchFolder(spark, s.progress_folder) if s.progress_folder else None
         if self._epochs and (saved := self._epochs.committed()):
             start = NetworkModel.load(self._epochs.path(saved[-1]))
+            if changed := [n for n, value in start.progress.settings.items() if asked[n] != value]:
+                raise ValueError(f"{s.progress_folder} holds a run that differs in {changed}")
 
         self.model = NetworkModel.untrained(s.seed, **estimator._model_settings(blocks))
         if start is not None:
             if start.sizes != self.model.sizes:
                 raise ValueError(f"Cannot continue layers of {start.sizes} as {self.model.sizes}")
             self.model.weights, self.model.progress = copy.deepcopy((start.weights, start.progress))
+        self.model.progress.settings = asked
         self.run = Run(
             self.model.network,
             self.model.progress,
@@ -159,3 +211,9 @@ class _Training:
         if self._epochs:
             with self._epochs.commit(self.model.progress.epochs_done) as batch:
                 self.model.save(batch.folder)
+
+
+def _cross_entropy(network: Network, block: Block) -> np.ndarray:
+    """A block's size and summed loss."""
+    log_probabilities = network.forward(block.features)[0]
+    return np.array([block.weights.sum(), -(block.targets * log_probabilities).sum()])

@@ -84,7 +84,7 @@ def grid_search(
 
     scored = validation
     for index, model in enumerate(models):
-        hit = F.col("prediction").eqNullSafe(F.col(label_col)).alias(f"_hit_{index}")
+        hit = F.col(_prediction_column(model)).eqNullSafe(F.col(label_col)).alias(f"_hit_{index}")
         scored = model.transform(scored).select(*scored.columns, hit)
     hits = (f"count_if(_hit_{index})" for index in range(len(models)))
     n, *n_correct = scored.selectExpr("count(*)", *hits).first()
@@ -104,3 +104,9 @@ def search_k(choices: Sequence[int], train: DataFrame, validation: DataFrame) ->
     )
     scores = sorted(accuracy(outcomes, ["k"], weight="n").collect())
     return SearchResult([Trial({"k": row.k}, row.n, row.n_correct) for row in scores])
+
+
+def _prediction_column(model: Model) -> str:
+    """The column that a model of this library or of Spark's own writes its prediction to."""
+    names = filter(model.hasParam, ["prediction_col", "predictionCol"])
+    return next(map(model.getOrDefault, names), "prediction")

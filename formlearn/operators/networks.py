@@ -19,6 +19,8 @@ from formlearn.training.network import Network, weight_coordinates
 # Matrix products may take another code path, with other last digits, for leftover rows. Scoring
 # in full slices of one size gives equal rows equal results wherever they stand.
 _SLICE_ROWS = 512
+# Longer vectors are scaled down to this, where sums cannot overflow and outputs are long saturated.
+_LARGEST_INPUT = 1e280
 
 
 def class_probabilities(features: str, network: Network) -> Column:
@@ -29,7 +31,9 @@ def class_probabilities(features: str, network: Network) -> Column:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
         values = np.empty(0)
         if present.any():
-            values = np.exp(_log_probabilities(network, to_matrix(vectors.drop_null()))).ravel()
+            rows = to_matrix(vectors.drop_null())
+            rows = rows / np.maximum(1, np.abs(rows).max(axis=1, keepdims=True) / _LARGEST_INPUT)
+            values = np.exp(_log_probabilities(network, rows)).ravel()
         offsets = pa.array(n_classes * np.concatenate([[0], np.cumsum(present)]), pa.int32())
         return pa.ListArray.from_arrays(offsets, values, mask=vectors.is_null())
 

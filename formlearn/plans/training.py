@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from formlearn.form import CLASSES
 from formlearn.models.catalog import load_stopped_run
-from formlearn.models.network import HISTORY_SCHEMA, NetworkModel
+from formlearn.models.network import COORDINATES, HISTORY_SCHEMA, NetworkModel
 from formlearn.models.trainers import NetworkClassifier, SoftmaxRegression, fit_together
 from formlearn.plans.inputs import labelled, stored_network, stored_networks
 from formlearn.session import run_together
 from formlearn.sources.batches import write_once
 from formlearn.sources.storage import output_folder, small_table, write_table
 from formlearn.sources.tables import FEATURE_SIZE, read_table
-from formlearn.training.newton import NotConvergedError
+from formlearn.training.lbfgs import NotConvergedError
 from formlearn.training.optimizers import OPTIMIZERS
 
 # The schedules that `train_schedules` compares, shortened to suit a run of ten epochs.
@@ -97,6 +97,7 @@ def train_mini_batch(
         learning_rate=0.01,
         n_epochs=3,
         batch_size=max(1, math.ceil(train.count() / n_batches)),
+        batching="consecutive",
     )
     model = classifier.fit(train)
     _save(spark, model, output)
@@ -147,6 +148,38 @@ def train_to_convergence(
     return model.weight_table(spark).select("i", "j", "weight", loss)
 
 
+def train_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    patience: int = 3,
+    max_epochs: int = 200,
+) -> DataFrame:
+    """Train the deep ReLU network with Adam until its validation loss stops falling.
+
+    Saves the `model` of the best epoch and the `history` of both losses, and returns its weights.
+    """
+    output = output_folder(spark, output)
+    classifier = NetworkClassifier.continuing(
+        stored_network(spark, data_dir, "relu_deep"),
+        optimizer="adam",
+        learning_rate=0.03,
+        n_epochs=max_epochs,
+    )
+    validation = labelled(read_table(spark, data_dir, "feature_vectors"), "validation")
+    stop = classifier.fit_early_stopping(_train_rows(spark, data_dir), validation, patience)
+    stop.model.save(f"{output}/model")
+    history = small_table(spark, stop.history, f"{HISTORY_SCHEMA}, validation_loss double")
+    write_table(history, f"{output}/history")
+    return stop.model.weight_table(spark).select(
+        *COORDINATES,
+        "weight",
+        F.lit(stop.best_epoch).alias("best_epoch"),
+        F.lit(stop.history[-1]["epoch"]).alias("last_epoch"),
+        F.lit(stop.history[stop.best_epoch]["validation_loss"]).alias("validation_loss"),
+    )
+
+
 def network_train_save_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

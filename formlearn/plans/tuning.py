@@ -33,7 +33,7 @@ def standard_network(**settings: Any) -> NetworkClassifier:
         "optimizer": "adam",
         "learning_rate": {"name": "cosine", "initial": 0.03},
         "n_epochs": 6,
-        "batching": "sharded",
+        "batch_size": 32,
         "max_gradient_norm": 1.0,
     }
     return NetworkClassifier(**defaults | settings)
@@ -59,7 +59,7 @@ def tune_rate_and_batch(spark: SparkSession, data_dir: str, output: str | None =
     """Choose the linear model's schedule and batch size, and write every trial's `histories`."""
     output = output_folder(spark, output)
     start = stored_network(spark, data_dir, "linear")
-    classifier = NetworkClassifier.continuing(start, n_epochs=3, batching="sharded")
+    classifier = NetworkClassifier.continuing(start, n_epochs=3)
     schedules = [{"name": "constant", "initial": 0.01}, {"name": "exponential", "initial": 0.03}]
     grid = {"learning_rate": schedules, "batch_size": [32, 64]}
     result = grid_search(classifier, grid, *_train_and_validation(spark, data_dir))

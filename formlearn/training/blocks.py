@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -70,14 +72,15 @@ class TrainingBlocks:
         return cls(batched.repartition(n_tasks, "position").sortWithinPartitions("position"))
 
     @classmethod
-    def shards(cls, rows: DataFrame, key: str, seed: int) -> "TrainingBlocks":
-        """Random shards of bounded size, which depend on the rows but not on the cluster."""
+    def shards(cls, rows: DataFrame, key: str, seed: int, shard_rows: int) -> "TrainingBlocks":
+        """Random shards of up to about `shard_rows`, which do not depend on the cluster."""
         size = _measure(rows)
-        # More shards use more cores but take fewer steps each, so both grow with the rows.
-        n_shards = max(math.isqrt(size.n_rows // 1000), size.min_tasks)
+        n_shards = max(1, math.ceil(size.n_rows / shard_rows))
+        n_tasks = max(min(n_shards, parallelism(rows.sparkSession)), size.min_tasks)
         draw = F.xxhash64(key, F.lit(seed))
-        dealt = rows.repartition(n_shards, draw).sortWithinPartitions(draw, key)
-        return cls(dealt.withColumn("batch", F.lit(0)))
+        sharded = rows.withColumn("batch", F.pmod(draw, n_shards))
+        dealt = sharded.repartitionById(n_tasks, (F.col("batch") % n_tasks).cast("int"))
+        return cls(dealt.sortWithinPartitions("batch", draw, key))
 
     def __enter__(self) -> "TrainingBlocks":
         return self
@@ -88,14 +91,14 @@ class TrainingBlocks:
     def sum_blocks(self, term: Callable[[Block], np.ndarray], batch: int = 0) -> np.ndarray:
         """Add up a vector over all blocks of a batch."""
         blocks = self._blocks.where(f"batch = {batch}") if self.n_batches > 1 else self._blocks
-        return self._sum(blocks, lambda found: map(term, found))
+        return self._sum(blocks, lambda found: (term(block) for _, block in found))
 
     def sum_shards(self, term: Callable[[Block], np.ndarray]) -> np.ndarray:
         """Add up a vector over the shards, each of which is passed as one block."""
 
-        def terms(found: Iterator[Block]) -> Iterator[np.ndarray]:
-            if parts := list(found):
-                yield term(Block(*map(np.concatenate, zip(*parts))))
+        def terms(found: Iterator[tuple[int, Block]]) -> Iterator[np.ndarray]:
+            for _, shard in groupby(found, itemgetter(0)):
+                yield term(Block(*map(np.concatenate, zip(*map(itemgetter(1), shard)))))
 
         return self._sum(self._blocks, terms)
 
@@ -136,11 +139,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
     for blocks in batches:
-        for n_rows, width, packed in zip(blocks["n_rows"], blocks["n_features"], blocks["matrix"]):
-            matrix = np.frombuffer(packed.as_buffer()).reshape(n_rows.as_py(), -1)
-            yield Block(matrix[:, : width.as_py()], matrix[:, width.as_py() : -1], matrix[:, -1])
+        shapes = blocks.select(["batch", "n_rows", "n_features"]).to_pydict().values()
+        for batch, n_rows, width, packed in zip(*shapes, blocks["matrix"]):
+            matrix = np.frombuffer(packed.as_buffer()).reshape(n_rows, -1)
+            yield batch, Block(matrix[:, :width], matrix[:, width:-1], matrix[:, -1])
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

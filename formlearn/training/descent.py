@@ -28,12 +28,13 @@ class Step(NamedTuple):
 
 @dataclass
 class Progress:
-    """All that a run needs, besides its weights, to go on after a stop."""
+    """All that a run needs, besides its weights, to go on after a stop, and how it was trained."""
 
     epochs_done: int = 0
     n_updates: int = 0
     moments: Moments = field(default_factory=dict)
     history: list[Step] = field(default_factory=list)
+    settings: dict = field(default_factory=dict)
 
 
 @dataclass
@@ -127,7 +128,7 @@ def _descend_locally(runs: Sequence[Run], shard: Block) -> np.ndarray:
     for run in copy.deepcopy(runs):
         order = np.random.default_rng(run.progress.epochs_done).permutation(len(shard.weights))
         features, targets, weights = (values[order] for values in shard)
-        loss, batch_size = 0.0, run.batch_size or _fitting_batch_size(len(order))
+        loss, batch_size = 0.0, run.batch_size
         for start in range(0, len(order), batch_size):
             batch = slice(start, start + batch_size)
             size = weights[batch].sum()
@@ -136,10 +137,5 @@ def _descend_locally(runs: Sequence[Run], shard: Block) -> np.ndarray:
     return n * np.concatenate(results)
 
 
-def _fitting_batch_size(n_rows: int) -> int:
-    """Small shards still take dozens of steps, and large ones get efficient matrix products."""
-    return min(max(n_rows // 64, 16), 512)
-
-
 def _cut(vector: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return np.split(vector, np.cumsum(sizes)[:-1])

@@ -1,9 +1,12 @@
-"""Newton's method for linear softmax models.
+"""Limited-memory BFGS for linear softmax models.
 
-Unscaled features can make gradient descent take thousands of passes to reach the optimum. Using
-the curvature takes about ten, and on a large table the passes are what costs.
+Unscaled features can make gradient descent take thousands of passes to reach the optimum, and on a
+large table the passes are what costs. L-BFGS learns the curvature from its last steps, starting
+from the curvature along each single weight. Its memory is linear in the number of weights.
 """
 
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,12 +14,12 @@ import numpy as np
 
 from formlearn.training.blocks import Block, TrainingBlocks
 from formlearn.training.descent import Progress, Step
-from formlearn.training.network import Network, weight_coordinates
+from formlearn.training.network import Network
 
-# Each task returns a matrix of this many weights squared per step length.
-_MAX_WEIGHTS = 500
-# One pass tries all these lengths of the Newton step, so the line search costs no further pass.
+_REMEMBERED_STEPS = 30
+# One pass tries all these lengths of a step, so the line search costs no further pass.
 _STEP_LENGTHS = np.array([4.0, 2.0, 1.0, 0.5, 0.125])
+_LEAST_CURVATURE = 1e-10
 
 
 class NotConvergedError(RuntimeError):
@@ -37,28 +40,31 @@ def minimize(
 
     The history has one line per pass: the step length chosen and the loss reached.
     """
-    size = len(network.weights)
-    if len(network.sizes) > 2 or size > _MAX_WEIGHTS:
-        raise ValueError(f"Newton's method takes linear models of up to {_MAX_WEIGHTS} weights")
-    ridge = np.diag(network.regularization * (weight_coordinates(network.sizes)["i"] > 0))
-    progress, direction, lengths = Progress(), np.zeros(size), np.zeros(1)
+    if len(network.sizes) > 2:
+        raise ValueError("Only a model without hidden layers has a single optimum")
+    size, memory = len(network.weights), deque(maxlen=_REMEMBERED_STEPS)
+    progress, lengths = Progress(), np.zeros(1)
+    direction, gradient = np.zeros(size), np.zeros(size)
     loss = steepest = np.inf
 
     while steepest > tolerance:
         if progress.epochs_done == max_passes:
             raise NotConvergedError(steepest, progress)
         trials = [replace(network, weights=network.weights + step * direction) for step in lengths]
-        total = blocks.sum_blocks(partial(_second_order_sums, trials))
+        total = blocks.sum_blocks(partial(_trial_sums, trials))
         means = total[1:].reshape(len(trials), -1) / total[0]
         objectives = means[:, : 1 + size] + [trial.penalty() for trial in trials]
         slopes = np.abs(objectives[:, 1:]).max(axis=1)
         best = np.lexsort((objectives[:, 0], slopes > tolerance))[0]
 
         if objectives[best, 0] < loss or slopes[best] <= tolerance:
-            network, loss, steepest = trials[best], objectives[best, 0], slopes[best]
-            hessian = means[best, 1 + size :].reshape(size, size) + ridge
-            # Shifting all biases alike changes nothing, so the matrix is singular.
-            direction = -np.linalg.lstsq(hessian, objectives[best, 1:])[0]
+            step, change = lengths[best] * direction, objectives[best, 1:] - gradient
+            if step @ change > 0:
+                memory.append((step, change))
+            network, steepest = trials[best], slopes[best]
+            loss, gradient = objectives[best, 0], objectives[best, 1:]
+            curvature = means[best, 1 + size :] + network.regularization + _LEAST_CURVATURE
+            direction = -_divide_by_curvature(gradient, memory, curvature)
             taken, lengths = lengths[best], _STEP_LENGTHS
         else:
             taken, lengths = 0.0, lengths / 64
@@ -68,17 +74,25 @@ def minimize(
     return network, progress
 
 
-def _second_order_sums(networks: list[Network], block: Block) -> np.ndarray:
-    """The block's size, then each network's summed loss, gradient and Hessian."""
-    inputs = np.column_stack([np.ones(len(block.features)), block.features])
-    mass = block.targets.sum(axis=1)
-    n_inputs, n_classes = inputs.shape[1], block.targets.shape[1]
+def _divide_by_curvature(vector: np.ndarray, memory: Sequence, diagonal: np.ndarray) -> np.ndarray:
+    """The two-loop recursion of Nocedal (1980)."""
+    shares = []
+    for step, change in reversed(memory):
+        shares.append(step @ vector / (step @ change))
+        vector = vector - shares[-1] * change
+    vector = vector / diagonal
+    for step, change in memory:
+        vector = vector + (shares.pop() - change @ vector / (step @ change)) * step
+    return vector
+
+
+def _trial_sums(networks: list[Network], block: Block) -> np.ndarray:
+    """The block's size, then each network's summed loss, gradient and Hessian diagonal."""
+    squares = np.column_stack([np.ones(len(block.features)), np.square(block.features)])
+    mass = block.targets.sum(axis=1, keepdims=True)
     sums = [[block.weights.sum()]]
     for network in networks:
         shares = np.exp(network.forward(block.features)[0])
-        hessian = np.empty((n_inputs, n_classes, n_inputs, n_classes))
-        for one, other in zip(*np.triu_indices(n_classes)):
-            curvature = mass * shares[:, one] * ((one == other) - shares[:, other])
-            hessian[:, one, :, other] = hessian[:, other, :, one] = (inputs.T * curvature) @ inputs
-        sums += [network.loss_sums(block.features, block.targets), hessian.ravel()]
+        diagonal = squares.T @ (mass * shares * (1 - shares))
+        sums += [network.loss_sums(block.features, block.targets), diagonal.ravel()]
     return np.concatenate(sums)

@@ -8,7 +8,8 @@ from formlearn.models.trainers import NetworkClassifier
 from formlearn.operators.joins import SizedTable
 from formlearn.operators.neighbours.search import knn_join
 from formlearn.operators.ordering import with_position
-from formlearn.sources.storage import list_names, materialize, scratch_scope
+from formlearn.session import run_together
+from formlearn.sources.storage import checkpoint, list_names, materialize, scratch_scope
 from formlearn.training.blocks import TrainingBlocks
 from tests.helpers import assert_same_rows
 
@@ -36,7 +37,7 @@ def flaky(df):
 
 
 def test_retried_rows_are_measured_once(rows):
-    assert SizedTable.compute(flaky(rows)).n_rows == 300
+    assert SizedTable.compute(flaky(rows)).n_rows == SizedTable.store(flaky(rows)).n_rows == 300
 
 
 def test_positions_survive_retries(rows):
@@ -49,7 +50,7 @@ def test_neighbours_survive_retries(rows):
 
 
 def test_training_rebuilds_lost_blocks(spark, rows, monkeypatch):
-    classifier = NetworkClassifier(learning_rate=0.1, n_epochs=3, batching="sharded")
+    classifier = NetworkClassifier(learning_rate=0.1, n_epochs=3, batch_size=16, shard_rows=100)
     undisturbed, sum_shards = classifier.fit(rows), TrainingBlocks.sum_shards
 
     def lose_the_cache_and_sum(blocks, term):
@@ -61,8 +62,12 @@ def test_training_rebuilds_lost_blocks(spark, rows, monkeypatch):
 
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
-    kept = materialize(spark.range(1))
+    kept = checkpoint(materialize(spark.range(1)))
+    checkpoints = f"{spark.sparkContext.getCheckpointDir()}/*"
+    before = list_names(spark, checkpoints)
     with scratch_scope(spark):
+        run_together(spark, [lambda: checkpoint(spark.range(1))])
         [scoped] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert list_names(spark, scoped) == []
+    assert list_names(spark, checkpoints) == before
     assert kept.count() == 1

@@ -270,3 +270,20 @@ def test_life_cycle(spark, learning_dir, output):
     assert {"best_settings.json", "history", "model"} <= {
         path.name for path in Path(output).iterdir()
     }
+
+
+def test_early_stopping(spark, data_dir, output):
+    net, losses, layers = Net.stored(data_dir)["relu_deep"], [], []
+    train, validation = train_set(data_dir), plain.matrices(plain.vectors(data_dir, "validation"))
+    m, v = ([np.zeros_like(layer) for layer in net.layers] for _ in range(2))
+    while not losses or len(losses) < min(np.argmin(losses) + 4, 200):
+        net.train(*train, [0.03], "adam", len(losses), m, v)
+        losses.append(Net(net.layers, net.activation).loss(*validation))
+        layers.append(list(net.layers))
+    best = int(np.argmin(losses))
+    facts = {"best_epoch": best, "last_epoch": len(losses) - 1, "validation_loss": losses[best]}
+    expected = [row | facts for row in plain.as_rows("", layers[best], "weight")]
+    weights = training.train_early_stopping(spark, data_dir, output)
+    assert_same_rows(weights.selectExpr("'' AS model_name", "*"), expected, tolerance=1e-6)
+    history = rows_of(f"{output}/history")
+    assert [line["validation_loss"] for line in history] == pytest.approx(losses)

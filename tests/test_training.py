@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from formlearn.models.trainers import NetworkClassifier, SoftmaxRegression
 from formlearn.sources.storage import small_table
+from formlearn.training.lbfgs import NotConvergedError
 from formlearn.training.network import ACTIVATIONS, Network, initial_weights
-from formlearn.training.newton import NotConvergedError
 from formlearn.training.optimizers import make_optimizer
 from formlearn.training.schedules import epoch_rates
 
@@ -112,14 +112,14 @@ def test_a_row_weight_equals_that_many_copies(examples):
 
 def test_shards_of_one_batch_each_average_to_a_full_step(examples):
     full = NetworkClassifier(learning_rate=0.5, n_epochs=2, regularization=0.1)
-    sharded, whole = full.fit(examples, [{full.batching: "sharded", full.batch_size: 200}, {}])
+    sharded, whole = full.fit(examples, [{full.shard_rows: 40, full.batch_size: 200}, {}])
     np.testing.assert_allclose(sharded.weights, whole.weights, atol=1e-12)
     np.testing.assert_allclose(sharded.progress.history, whole.progress.history)
 
 
 def test_sharded_training_ignores_how_rows_are_stored(examples):
     classifier = NetworkClassifier(
-        num_hidden_layers=1, optimizer="adam", batch_size=8, batching="sharded", n_epochs=2
+        num_hidden_layers=1, optimizer="adam", batch_size=8, shard_rows=25, n_epochs=2
     )
     one, other = classifier.fit(examples), classifier.fit(examples.repartition(3, "features"))
     np.testing.assert_array_equal(one.weights, other.weights)
@@ -170,3 +170,21 @@ def test_convergence_with_a_class_that_never_occurs(examples):
     padded = examples.withColumn("target", F.array_append("target", 0.0))
     model = SoftmaxRegression(regularization=0.01).fit(padded)
     assert model.transform(padded).agg(F.avg(F.col("probability")[2])).first()[0] <= 1e-5
+
+
+def test_a_run_is_resumed_only_with_the_settings_that_it_was_saved_with(examples, output):
+    shared = {"num_hidden_layers": 1, "batch_size": 16, "progress_folder": output}
+    NetworkClassifier(n_epochs=1, **shared).fit(examples)
+    with pytest.raises(ValueError, match=r"differs in \['activation', 'optimizer'\]"):
+        NetworkClassifier(activation="tanh", optimizer="adam", **shared).fit(examples)
+    resumed = NetworkClassifier(n_epochs=2, **shared).fit(examples).progress
+    assert [step.epoch for step in resumed.history] == [0, 1]
+    assert (resumed.settings["batch_size"], resumed.settings["shard_rows"]) == (16, 4096)
+
+
+def test_a_linear_model_may_have_many_weights(spark):
+    rows = spark.range(200, numPartitions=1).selectExpr(
+        "transform(sequence(1, 64), i -> sin(id * i) / 4) AS features",
+        "transform(sequence(0, 7), c -> double(id % 8 = c)) AS target",
+    )
+    assert len(SoftmaxRegression(regularization=0.1).fit(rows).weights) == 65 * 8
