@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from formlearn.plans import (
     baseline,
+    blending,
     deliveries,
     dense,
     experiments,
@@ -36,6 +37,7 @@ _BATCH_MODULES = (
     training,
     tuning,
     text,
+    blending,
 )
 _STREAM_MODULES = (features, predicting, grading, learning)
 

@@ -7,7 +7,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlearn.functions.vectors import top_class
+from formlearn.functions.vectors import softmax, top_class
 from formlearn.models.encoders import class_counts
 from formlearn.models.stage import Setting, Stage
 from formlearn.operators.joins import SizedTable, lookup_join
@@ -23,6 +23,7 @@ class _BayesStage(Stage):
     terms_col = Setting("a map from each question to its terms", "terms")
     id_col = Setting("identifies a row; rows with equal ids must be copies", "row_id")
     prediction_col = Setting("the column to add", "prediction")
+    probability_col = Setting("if set, a column for the class probabilities")
 
 
 class NaiveBayesClassifier(_BayesStage, Estimator):
@@ -75,10 +76,15 @@ class NaiveBayesModel(_BayesStage, Model):
         occurrences = _term_occurrences(dataset, s.terms_col, s.id_col, *keep)
         vocabulary = SizedTable.of_stored(self.vocabulary.drop("n"))
         sums = F.array(*(F.expr(f"sum(evidence[{place}])") for place in range(len(s.classes))))
+        answers = [top_class(sums, s.classes).alias(s.prediction_col)]
+        if s.probability_col:
+            n_copies = F.count_if(F.col("question") == PRIOR_QUESTION)
+            scores = F.transform(sums, lambda evidence: evidence / (n_copies * EVIDENCE_UNIT))
+            answers.append(softmax(scores).alias(s.probability_col))
         return (
             lookup_join(occurrences, vocabulary, ["question", "term"], "inner")
             .groupBy(s.id_col, *keep)
-            .agg(top_class(sums, s.classes).alias(s.prediction_col))
+            .agg(*answers)
         )
 
     def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:

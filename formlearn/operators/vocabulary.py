@@ -1,10 +1,10 @@
 """Vocabularies as tables of `word` and `word_id`, so that they can grow without limit."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,14 +68,18 @@ def encode_words(df: DataFrame, text: Column | str, vocabulary: DataFrame) -> Da
     A vocabulary within the broadcast limit is applied in place. With a larger one, words are
     joined one by one and gathered again by row.
     """
-    sized = SizedTable.of_stored(vocabulary.select("word", "word_id"))
+    sized = SizedTable.of_stored(vocabulary.select("word", "word_id").dropna(subset="word"))
     if sized.fits_broadcast:
         shared = df.sparkSession.sparkContext.broadcast(sized.rows.toArrow())
 
-        def look_up(texts: pa.Array) -> pa.Array:
-            places = pc.index_in(texts.flatten(), shared.value["word"])
-            ids = shared.value["word_id"].take(places).combine_chunks().cast(pa.int64())
-            return to_lists(ids, texts.value_lengths().to_numpy())
+        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            index = pd.Index(shared.value["word"].to_pandas())
+            ids = shared.value["word_id"].combine_chunks().cast(pa.int64())
+            for texts in batches:
+                found = texts.flatten().dictionary_encode()
+                places = index.get_indexer(found.dictionary.to_pandas())
+                found_ids = ids.take(pa.array(places, mask=places < 0)).take(found.indices)
+                yield to_lists(found_ids, texts.value_lengths().to_numpy())
 
         return df.withColumn("word_ids", F.arrow_udf(look_up, "array<bigint>")(words(text)))
 

@@ -108,7 +108,7 @@ def softmax_predictions(spark: SparkSession, data_dir: str, output: str | None =
     """Train and save a softmax model on the baseline's features, and predict the test responses."""
     output = output_folder(spark, output)
     split = baseline_split(spark, data_dir)
-    model = _fit_softmax(split.train)
+    model = fit_softmax(split.train)
     write_table(model.history(spark), f"{output}/history")
     PipelineModel([answer_encoder(), model]).save(f"{output}/model")
     confidence = F.array_max("probability").alias("confidence")
@@ -122,7 +122,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: knn_outcomes(split.test, split.train).withColumnRenamed("prediction", "knn"),
-            lambda: _fit_softmax(split.train, prediction_col="softmax"),
+            lambda: fit_softmax(split.train, prediction_col="softmax"),
             lambda: MajorityClassifier(prediction_col="majority").fit(split.train),
         ],
     )
@@ -134,7 +134,7 @@ def _compacted(train: DataFrame) -> DataFrame:
     return require_quorum(NeighbourSearch.over(train)).examples.rows
 
 
-def _fit_softmax(train: DataFrame, prediction_col: str = "prediction") -> NetworkModel:
+def fit_softmax(train: DataFrame, **columns: str) -> NetworkModel:
     """Take 20 Adam steps. Equal rows are counted once and weighted, which gives the same sums."""
     counted = checkpoint(tally(train, "features", "label"))
     coder = TargetCoder().fit(counted)
@@ -144,6 +144,6 @@ def _fit_softmax(train: DataFrame, prediction_col: str = "prediction") -> Networ
         learning_rate=0.05,
         n_epochs=20,
         weight_col="n",
-        prediction_col=prediction_col,
+        **columns,
     )
     return classifier.fit(coder.transform(counted))

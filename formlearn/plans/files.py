@@ -14,23 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formlearn.form import CLASSES, FREE_TEXTS, NEUTRAL_RATING
+from formlearn.form import (
+    ALL_OPTIONS,
+    ALL_RATINGS,
+    CLASSES,
+    FREE_TEXTS,
+    NEUTRAL_RATING,
+    SCORING_COLUMNS,
+    SELECTIONS,
+)
 from formlearn.functions.text import answer_text
 from formlearn.models.baselines import FunctionPredictor, RandomClassifier
-from formlearn.models.encoders import AnswerEncoder, TargetCoder
+from formlearn.models.encoders import AnswerEncoder, QuestionEncoder, TargetCoder
 from formlearn.models.knn import KnnClassifier
+from formlearn.operators.evaluation import accuracy
 from formlearn.operators.neighbours.search import SearchSpec
 from formlearn.operators.splitting import ranked_split
 from formlearn.operators.vocabulary import build_vocabulary
 from formlearn.plans.baseline import report_accuracy, split_accuracy
-from formlearn.plans.deliveries import POSITION, Files, readable_records, training_examples
-from formlearn.plans.inputs import answer_encoder, packed_files
+from formlearn.plans.deliveries import (
+    POSITION,
+    Files,
+    readable_records,
+    training_examples,
+    whole_records,
+)
+from formlearn.plans.inputs import Screened, answer_encoder, packed_files
 from formlearn.plans.tuning import standard_network
-from formlearn.session import run_together
-from formlearn.sources.storage import output_folder, write_table, write_tables
+from formlearn.session import run_together, spread
+from formlearn.sources.storage import materialize, output_folder, write_table, write_tables
 from formlearn.sources.tables import ANSWER_SCHEMA
 
 Predictor = Callable[[pd.DataFrame], Sequence[str]]
+RecordPredictor = Callable[[dict[str, str | None]], str]
+Encoder = AnswerEncoder | QuestionEncoder
 
 
 def evaluate_files(
@@ -50,42 +67,62 @@ def evaluate_files(
     return report_accuracy(scores, output_folder(spark, output), quarantine=examples.quarantine)
 
 
-def fit_knn(spark: SparkSession, folder: Files, output: str, k: int = 3) -> str:
-    """Fit the nearest-neighbour model on training files; return the folder it is saved in."""
-    examples = training_examples(spark, folder)
+def fit_knn(
+    spark: SparkSession, folder: Files, output: str, k: int = 3, encoder: Encoder | None = None
+) -> str:
+    """Fit the nearest-neighbour model on training files; return the folder it is saved in.
+
+    `encoder` chooses the questions and options, by default the baseline's.
+    """
+    encoder = encoder or answer_encoder()
+    examples = _examples(spark, folder, encoder)
+    fitted, rows = _encode(encoder, examples.rows, examples.rows)
     classifier = KnnClassifier(k=k, tie_break=POSITION, fallback_col="fallback")
     model, _ = run_together(
         spark,
         [
-            lambda: classifier.fit(examples.rows),
+            lambda: classifier.fit(rows),
             lambda: write_table(examples.quarantine, f"{output}/quarantine"),
         ],
     )
-    PipelineModel([answer_encoder(), model]).save(f"{output}/model")
+    PipelineModel([fitted, model]).save(f"{output}/model")
     return f"{output}/model"
 
 
-def fit_network(spark: SparkSession, folder: Files, output: str, hidden_size: int = 16) -> str:
+def fit_network(
+    spark: SparkSession,
+    folder: Files,
+    output: str,
+    hidden_size: int = 16,
+    encoder: Encoder | None = None,
+) -> str:
     """Train a network on the first 70% of the training records; return the folder it is saved in.
 
-    Also writes the `history` and the saved model's `test_predictions` for the other records. The
-    model takes a missing or unreadable rating to be the middle of the scale.
+    `encoder` chooses the questions and options, by default the baseline's. Also writes the
+    `history`, and the saved model's `accuracy` and `test_predictions`. Unless the encoder says
+    otherwise, the model takes a missing or unreadable rating to be the middle of the scale.
     """
-    examples = training_examples(spark, folder)
+    encoder = encoder or answer_encoder()
+    examples = _examples(spark, folder, encoder)
     split = ranked_split(examples.rows, POSITION)
+    fitted, rows = _encode(encoder, split.train, split.source)
+    if fitted.settings.fill_rating is None:
+        fitted = fitted.copy({fitted.fill_rating: NEUTRAL_RATING})
+    split = split.applied_to(rows)
     coder = TargetCoder().fit(split.train)
     classifier = standard_network(
         classes=coder.settings.classes, hidden_size=hidden_size, id_col="position"
     )
-    trained = classifier.fit(coder.transform(split.train))
-    PipelineModel([answer_encoder(fill_rating=NEUTRAL_RATING), trained]).save(f"{output}/model")
+    PipelineModel([fitted, classifier.fit(coder.transform(split.train))]).save(f"{output}/model")
 
     network = PipelineModel.load(f"{output}/model").stages[-1]
-    held_out = network.transform(split.test).select(*POSITION, "label", "prediction")
-    write_tables(
+    graded = network.transform(split.rows).select(*POSITION, "split", "label", "prediction")
+    graded = materialize(graded)
+    report_accuracy(
+        accuracy(graded, ["split"]),
         output,
         history=network.history(spark),
-        test_predictions=held_out,
+        test_predictions=graded.where("split = 'test'").drop("split"),
         quarantine=examples.quarantine,
     )
     return f"{output}/model"
@@ -140,6 +177,29 @@ def rule_of_thumb(records: pd.DataFrame) -> Sequence[str]:
     return np.select([codes, studies], ["Claude", "ChatGPT"], "Gemini")
 
 
+def score_whole_records(
+    spark: SparkSession, folder: Files, predictor: RecordPredictor | str, output: str | None = None
+) -> DataFrame:
+    """Predict every record with a function that may read any of its columns, known or not.
+
+    The function, which can also be named as `module:function`, gets a dict from each of the file's
+    own headers to the cell's text or None. The `predictions` show these `headers` and `cells`.
+    """
+    predict = pkgutil.resolve_name(predictor) if isinstance(predictor, str) else predictor
+    model = FunctionPredictor.per_row(
+        lambda row: predict(dict(zip(row["headers"], row["cells"]))), ["headers", "cells"]
+    )
+    records = whole_records(spark, folder)
+    tables = {"predictions": model.transform(records.rows), "quarantine": records.quarantine}
+    return write_tables(output_folder(spark, output), **tables)["predictions"]
+
+
+def most_named_assistant(record: dict[str, str | None]) -> str:
+    """An example predictor of whole records: the assistant that any cells name most often."""
+    text = " ".join(filter(None, record.values())).lower()
+    return max(CLASSES, key=lambda name: text.count(name.lower()))
+
+
 def build_file_vocabulary(
     spark: SparkSession, folder: Files, output: str | None = None
 ) -> DataFrame:
@@ -188,16 +248,31 @@ def network_predictions_from_files(
 
     Returns the predictions of both steps, with the `role` "test" or "scoring".
     """
-    output = output_folder(spark, output)
-    training, scoring = (packed_files(spark, data_dir, kind) for kind in ("training", "scoring"))
-    model = fit_network(spark, training, f"{output}/training")
-    scored = score_files(spark, scoring, model, f"{output}/scoring")
-    held_out = spark.read.schema(scored.schema).parquet(f"{output}/training/test_predictions")
-    return (
-        held_out.withColumn("role", F.lit("test"))
-        .union(scored.withColumn("role", F.lit("scoring")))
-        .select(*POSITION, "role", "prediction")
+    return _held_out_and_scored(spark, data_dir, output, answer_encoder()).drop("label")
+
+
+def chosen_features_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Like `network_predictions_from_files`, but from every rating, option and free text."""
+    encoder = QuestionEncoder(
+        rating_cols=ALL_RATINGS,
+        options=dict.fromkeys(SELECTIONS, ALL_OPTIONS),
+        text_cols=FREE_TEXTS,
+        required_cols=SCORING_COLUMNS,
+        fill_rating=NEUTRAL_RATING,
     )
+    return _held_out_and_scored(spark, data_dir, output, encoder)
+
+
+def whole_records_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    predictor: RecordPredictor | str = most_named_assistant,
+) -> DataFrame:
+    """Run `score_whole_records` on the packed scoring files."""
+    return score_whole_records(spark, packed_files(spark, data_dir, "scoring"), predictor, output)
 
 
 def vocabulary_from_files(
@@ -207,6 +282,36 @@ def vocabulary_from_files(
     return build_file_vocabulary(spark, packed_files(spark, data_dir, "training"), output)
 
 
+def _examples(spark: SparkSession, folder: Files, encoder: Encoder) -> Screened:
+    """The usable records. For an encoder that has yet to learn, they keep their raw answers."""
+    if isinstance(encoder, QuestionEncoder):
+        return training_examples(spark, folder, encoder.required_answers(), encoder.input_columns())
+    return training_examples(spark, folder, encoder)
+
+
+def _encode(encoder: Encoder, train: DataFrame, rows: DataFrame) -> tuple[AnswerEncoder, DataFrame]:
+    """The encoder once it has learned from `train`, and the rows of `_examples` in its encoding."""
+    if not isinstance(encoder, QuestionEncoder):
+        return encoder, rows
+    fitted = encoder.fit(train)
+    return fitted, materialize(fitted.transform(spread(rows)).drop(*encoder.input_columns()))
+
+
+def _held_out_and_scored(
+    spark: SparkSession, data_dir: str, output: str | None, encoder: Encoder
+) -> DataFrame:
+    output = output_folder(spark, output)
+    training, scoring = (packed_files(spark, data_dir, kind) for kind in ("training", "scoring"))
+    model = fit_network(spark, training, f"{output}/training", encoder=encoder)
+    scored = score_files(spark, scoring, model, f"{output}/scoring")
+    return (
+        spark.read.parquet(f"{output}/training/test_predictions")
+        .withColumn("role", F.lit("test"))
+        .unionByName(scored.withColumn("role", F.lit("scoring")), allowMissingColumns=True)
+        .select(*POSITION, "role", "label", "prediction")
+    )
+
+
 def _input_columns(model: Transformer) -> list[str]:
     first = model.stages[0] if isinstance(model, PipelineModel) else model
     if hasattr(first, "input_columns"):

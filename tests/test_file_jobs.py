@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from formlearn.form import CLASSES, SCORING_COLUMNS, TRAINING_COLUMNS
+from formlearn.form import CLASSES, QUESTION_HEADERS, SCORING_COLUMNS, TRAINING_COLUMNS
+from formlearn.models.encoders import QuestionEncoder
 from formlearn.plans import deliveries, files, text
 from formlearn.plans.inputs import packed_files
 from formlearn.sources import batches
@@ -208,3 +209,43 @@ def test_training_quarantine_names_every_kind_of_fault(spark, awkward_dir):
     ]
     set_aside = [position(row) for row in quarantine if row["reason"] == "unreadable_rating"]
     assert sorted(set_aside) == unreadable
+
+
+def test_a_predictor_sees_whole_records(spark, data_dir, output):
+    expected = []
+    for file in plain.table(data_dir, "response_files"):
+        columns, records = plain.split_csv(file["content"])
+        headers = [QUESTION_HEADERS.get(name, name) for name in columns]
+        for number, fields in enumerate(records if file["kind"] == "scoring" else [], start=1):
+            cells = [*map(plain.value_of, fields), *[None] * (len(headers) - len(fields))]
+            row = {"file_name": file["file_name"], "record_no": number, "headers": headers}
+            row |= {"cells": cells, "prediction": repr(dict(zip(headers, cells)))}
+            expected += [row] if len(cells) == len(headers) else []
+    assert_same_rows(files.whole_records_from_files(spark, data_dir, output, repr), expected)
+    quarantine = rows_of(f"{output}/quarantine")
+    assert sorted(map(position, quarantine)) == overlong_positions(data_dir, "scoring")
+
+
+@pytest.mark.parametrize("fit", [files.fit_knn, files.fit_network])
+def test_models_learn_from_the_questions_that_the_caller_chooses(spark, tmp_path, output, fit):
+    lines = (f"{n % 5},the {['red,a', 'blue,b'][n % 2]}\n" for n in range(400))
+    (tmp_path / "train.csv").write_text("mood,colour,label\n" + "".join(lines))
+    (tmp_path / "new.csv").write_text("colour\nBlue!\nred or new")
+    encoder = QuestionEncoder(rating_cols=["mood"], text_cols=["colour"])
+    model = fit(spark, f"{tmp_path}/train.csv", output, encoder=encoder)
+    scored = sorted(files.score_files(spark, f"{tmp_path}/new.csv", model).collect())
+    assert [row.prediction for row in scored] == ["b", "a"]
+
+
+def test_all_questions_together_name_the_assistant(spark, tables_root):
+    data_dir = str(tables_root / "sf0.1")
+    rows = sorted(rows_of(files.chosen_features_from_files(spark, data_dir)), key=position)
+    held_out, scored = ([row for row in rows if row["role"] == role] for role in ("test", "scoring"))
+    examples = plain.file_examples(data_dir)
+    expected = examples[int(0.7 * len(examples)) :]
+    assert [(*position(r), r["label"]) for r in held_out] == [
+        (*position(r), r["label"]) for r in expected
+    ]
+    assert len(scored) == len(plain.readable_records(data_dir, "scoring"))
+    print("ACC", share_correct(held_out), len(examples))
+    assert share_correct(held_out) >= 0.78

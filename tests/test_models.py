@@ -8,10 +8,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from formlearn.form import CLASSES
+from formlearn.functions.text import words
 from formlearn.models.baselines import FunctionPredictor, MajorityClassifier, RandomClassifier
 from formlearn.models.bayes import NaiveBayesClassifier
 from formlearn.models.catalog import load_networks, load_stopped_run
-from formlearn.models.encoders import TermEncoder
+from formlearn.models.encoders import TargetCoder, TermEncoder
 from formlearn.models.knn import KnnClassifier, KnnModel
 from formlearn.models.network import NetworkModel
 from formlearn.models.trainers import NetworkClassifier
@@ -75,7 +76,7 @@ def test_generic_grid_search_agrees_with_the_shared_search_for_k(spark):
         "int(sin(id) > 0 OR id % 7 = 0) AS label",
     )
     train, validation = rows.where("row_id < 60"), rows.where("row_id >= 60")
-    searched = grid_search(KnnClassifier(), {"k": [1, 5]}, train, validation)
+    searched = grid_search(KnnClassifier(prediction_col="vote"), {"k": [1, 5]}, train, validation)
     assert searched.scores() == search_k([5, 1], train, validation).scores()
     with pytest.raises(ValueError, match="no validation rows"):
         grid_search(MajorityClassifier(), {}, train, validation.limit(0))
@@ -108,10 +109,35 @@ def test_naive_bayes_is_not_misled_by_a_tiny_class(spark, any_strategy, output):
     train = spark.createDataFrame(
         [(i, *row) for i, row in enumerate(texts)], ["row_id", "text", "label"]
     )
-    pipeline = Pipeline(stages=[TermEncoder(text_cols=["text"]), NaiveBayesClassifier()])
+    classifier = NaiveBayesClassifier(probability_col="scores")
+    pipeline = Pipeline(stages=[TermEncoder(text_cols=["text"]), classifier])
     pipeline.fit(train).save(output)
     asked = [(1, "RED red"), (1, "RED red"), (2, "blue odd"), (3, "unheard of"), (4, None)]
     predicted = PipelineModel.load(output).transform(
         spark.createDataFrame(asked, ["row_id", "text"])
     )
     assert [row.prediction for row in predicted.orderBy("row_id").collect()] == list("aabbb")
+    assert predicted.where("row_id = 4").first().scores == pytest.approx([30 / 71, 40 / 71, 1 / 71])
+
+
+def test_scores_stay_finite_for_the_largest_features(spark, network):
+    rows = spark.range(1).select(F.lit([1.7e308, -1.7e308] * 2 + [1.7e308]).alias("features"))
+    network.weights *= 100
+    assert sum(network.transform(rows).first().probability) == pytest.approx(1)
+
+
+def test_labels_may_be_many(spark):
+    labels = spark.range(10_001).selectExpr("format_string('%05d', id) AS label")
+    last = TargetCoder().fit(labels).transform(labels).where("label = '10000'").first()
+    assert (last.class_index, len(last.target), last.target[-1]) == (10_000, 10_001, 1)
+
+
+def test_words_do_not_depend_on_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        found = spark.range(1).select(words(F.lit("TITLE I café"))).first()[0]
+    finally:
+        locales.setDefault(usual)
+    assert found == ["title", "i", "café"]
