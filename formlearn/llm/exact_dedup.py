@@ -96,7 +96,7 @@ def exact_duplicates(
         texts = texts.union(_texts(index.history))
 
     winners = SizedTable.store(index.resolve(_winners(digests.rows), digests.n_rows))
-    claims = _checked(lookup_join(digests.rows, winners, ["digest"]), texts)
+    claims = _checked(SizedTable.store(lookup_join(digests.rows, winners, ["digest"])).rows, texts)
     sizes = SizedTable.store(claims.groupBy("winner").agg(F.sum("n_rows").alias("group_size")))
     return lookup_join(claims, sizes, ["winner"]).selectExpr(
         "doc.doc_id",
@@ -168,18 +168,20 @@ def _as_words(digests: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _checked(claims: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare each repeat's text with its winner's, and regroup by text those that differ."""
-    claims = SizedTable.store(claims).rows
-    repeats = claims.where("doc <> winner").select("doc", "winner")
-    involved = SizedTable.store(repeats.selectExpr("explode(array(doc, winner)) AS doc").distinct())
-    texts = SizedTable.store(lookup_join(texts, involved, ["doc"], "inner").distinct())
-    pairs = lookup_join(repeats, texts.named("winner", "winner_text"), ["winner"])
-    unequal = lookup_join(pairs, texts, ["doc"]).where("NOT text <=> winner_text")
-    unequal = SizedTable.store(unequal.select("doc", "text"))
+    """Compare the bytes of repeats and winners, and give texts that differ winners of their own.
+
+    Grouping by text makes the comparison, and collapses a task's copies before they are shuffled.
+    """
+    repeats = claims.where("doc <> winner")
+    involved = repeats.selectExpr("explode(array(doc, winner)) AS doc", "winner").distinct()
+    texts = lookup_join(texts, SizedTable.store(involved), ["doc"], "inner")
+    variants = texts.groupBy("winner", "text").agg(
+        F.max("doc").alias("own"), F.expr("bool_or(doc = winner) AS is_the_winners")
+    )
+    unequal = SizedTable.store(variants.where("NOT is_the_winners").select("text", "own"))
     if not unequal.n_rows:
         return claims
-    own = SizedTable.store(unequal.rows.groupBy("text").agg(F.max("doc").alias("own")))
-    regrouped = SizedTable.store(lookup_join(unequal.rows, own, ["text"]).drop("text"))
-    return lookup_join(claims, regrouped, ["doc"]).withColumns(
+    regrouped = lookup_join(texts, unequal, ["text"], "inner").select("doc", "own").distinct()
+    return lookup_join(claims, SizedTable.store(regrouped), ["doc"]).withColumns(
         {"winner": F.coalesce("own", "winner"), "in_history": F.expr("in_history AND own IS NULL")}
     )
