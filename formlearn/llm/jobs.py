@@ -16,6 +16,7 @@ from formlearn.llm.sanitisation import sanitise
 from formlearn.llm.simhash import near_duplicates
 from formlearn.llm.toxicity import ToxicityModel
 from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.session import spread
 from formlearn.sources.tables import table_path
 
 _SCHEMAS = {
@@ -59,7 +60,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page, with a tree trained on the built-in examples."""
     extractor = TextExtractor.fit(labelled_pages(spark))
-    return extractor.extract(read_corpus_table(spark, data_dir, "pages")).select(
+    return extractor.extract(spread(read_corpus_table(spark, data_dir, "pages"))).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
@@ -68,7 +69,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict all of them."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", is_held_out())
     model = LanguageModel.fit(docs.where("NOT held_out"))
-    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+    return model.predict(spread(docs)).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +113,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     labels = SizedTable.store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     model = ToxicityModel.fit(lookup_join(docs, labels, ["doc_id"], "inner"))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    scored = model.score(spread(docs))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
