@@ -66,4 +66,6 @@ def unpacked(df: DataFrame, **added: Column) -> DataFrame:
     """Undo `packed`, and add columns in place of any that have the same names."""
     kept = (name for name in df.schema["row"].dataType.names if name.lower() not in added)
     columns = {name: F.col("row")[name] for name in kept} | added
-    return df.select(*(column.alias(name) for name, column in columns.items()))
+    # Named only afterwards, or Spark could resolve one expression against another's alias.
+    numbered = (column.alias(f"_{place}") for place, column in enumerate(columns.values()))
+    return df.select(*numbered).toDF(*columns)

@@ -26,7 +26,9 @@ ROWS = [
     (3, prose(3, 20), None, "b"),
     (-(2**63), "x", "de", "b"),
 ]
-CLASHING = "row doc key found kept n_rows lane rank count root bits form toxic _key _salt a.b".split()
+CLASHING = (
+    "row doc key found kept n_rows lane rank count root bits form toxic _key _salt _1 a.b".split()
+)
 
 ADDING_COLUMNS = {
     "mixing": lambda docs: mix_sources(docs, temperature_weights(docs)),
@@ -64,7 +66,7 @@ def test_operators_keep_every_row_and_foreign_column(docs, name):
     assert plans and not [node for node in banned for plan in plans if node in plan]
 
 
-@pytest.mark.parametrize("stage, n_kept", zip(range(5), [7, 6, 6, 9, 9]))
+@pytest.mark.parametrize("stage, n_kept", list(enumerate([7, 6, 6, 9, 9])))
 def test_stages_keep_their_columns(spark, tables_root, docs, stage, n_kept):
     result = corpus_pipeline.STAGES[stage][1](spark, docs, str(tables_root / "sf0.001"))
     rows = rows_of(result)
