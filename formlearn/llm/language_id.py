@@ -60,7 +60,7 @@ class _Vocabulary:
                 low, high = places.searchsorted([first, first + len(tile)])
                 row[places[low:high] - first] = 1
             total = total + presence @ tile
-        return total / np.sqrt([[len(grams)] for grams in spectra])
+        return total / np.sqrt([[len(grams) or 1] for grams in spectra])
 
 
 @dataclass(frozen=True)
@@ -143,9 +143,10 @@ def spectrum(text: str, longest_gram: int) -> np.ndarray:
         found, hashes = [slots], np.zeros(len(piece) + 1, np.uint32)
         for skip in range(min(longest_gram, len(piece))):
             hashes = (hashes[:-1] ^ piece[skip:]) * _ODD_MULTIPLIER
-            found.append(hashes >> 32 - _SLOT_BITS)
+            # A gap alone occurs in every text, and would make unknown scripts look familiar.
+            found.append((hashes if skip else hashes[piece != ord(" ")]) >> 32 - _SLOT_BITS)
         slots = np.sort(np.concatenate(found))
-        slots = slots[np.append(True, slots[1:] != slots[:-1])]
+        slots = np.concatenate([slots[:1], slots[1:][slots[1:] != slots[:-1]]])
     return slots.view(np.int32)
 
 

@@ -37,7 +37,7 @@ def test_a_spectrum_covers_the_whole_text(monkeypatch):
     text = prose(0, 40)
     grams = {f" {text} "[i : i + n] for n in range(1, 5) for i in range(len(text) + 2)}
     whole = spectrum(text, 4)
-    assert len(whole) == len(grams)
+    assert len(whole) == len(grams - {" "})
     monkeypatch.setattr(language_id, "_CHARACTERS_AT_ONCE", 7)
     assert spectrum(text.upper().replace(" ", ", "), 4).tolist() == whole.tolist()
 
