@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.llm.columns import text_of, uniform_draw, with_fields
@@ -34,8 +34,8 @@ ADDRESSING_WORDS = frozenset(
 )
 
 _PER_EDIT = 0.8
-# The part of a hit that still counts as abuse inside quotation marks, and near a reporting word.
-_IF_QUOTED, _IF_REPORTED = 0.2, 0.4
+# The part of a hit that still counts as abuse inside quotation marks, or near a reporting word.
+_IF_MENTIONED = 0.2
 # What is assumed of the weights where the labels say nothing: of the bias, of abuse, of the part
 # of it that is misspelled, of what quotations would add, of addressing someone, and of length.
 _PRIOR_WEIGHTS = (-3.0, 6.0, 0.0, 0.0, 4.0, 0.0)
@@ -171,9 +171,9 @@ class _Scanner:
             context = {words[i] for i in near if bisect_right(stops, starts[i]) == sentence}
             abuse = severity
             if bisect_right(quote_edges, starts[at]) % 2:
-                abuse *= _IF_QUOTED
+                abuse *= _IF_MENTIONED
             if context & REPORTING_WORDS:
-                abuse *= _IF_REPORTED
+                abuse *= _IF_MENTIONED
             evidence.terms.add(term)
             evidence.abuse += abuse
             evidence.quotation += severity - abuse

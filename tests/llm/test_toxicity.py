@@ -14,7 +14,8 @@ from tests.llm.corpora import by_id, frame, numbered, prose
 def distance(a, b):
     table = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1)}
     for i, j in ((i, j) for i, j in table if i and j):
-        ways = [table[i - 1, j] + 1, table[i, j - 1] + 1, table[i - 1, j - 1] + (a[i - 1] != b[j - 1])]
+        ways = [table[i - 1, j] + 1, table[i, j - 1] + 1]
+        ways.append(table[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
         if min(i, j) > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
             ways.append(table[i - 2, j - 2] + 1)
         table[i, j] = min(ways)
@@ -29,7 +30,8 @@ def distance(a, b):
 def test_the_automata_find_exactly_the_terms_within_reach(terms, words, draws):
     for term in sorted(terms):
         at = draws.randrange(len(term))
-        words += [term[:at] + term[at : at + 2][::-1] + term[at + 2 :], f"a{term[:at]}{term[at + 1 :]}"]
+        words.append(term[:at] + term[at : at + 2][::-1] + term[at + 2 :])
+        words.append("a" + term[:at] + term[at + 1 :])
     distances = [(n, term, distance(word, term)) for n, word in enumerate(words) for term in terms]
     expected = [match for match in distances if match[2] <= allowed_edits(match[1])]
     assert sorted(LexiconTrie(terms).matches(words)) == sorted(expected)
@@ -62,5 +64,6 @@ def test_held_out_quality_does_not_come_from_held_out_labels(spark, tables_root,
     flipped = "if(crc32(binary(string(doc_id))) % 4 = 2, 1 - toxic, toxic) AS toxic"
     labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     rows = by_id(jobs.toxicity_scores(spark, str(tmp_path)))
-    pairs = [(rows[n]["predicted"], r["toxic"]) for n, r in by_id(labels).items() if rows[n]["held_out"]]
+    graded = (rows[doc_id] | label for doc_id, label in by_id(labels).items())
+    pairs = [(row["predicted"], row["toxic"]) for row in graded if row["held_out"]]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= 0.9
