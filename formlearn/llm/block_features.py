@@ -30,7 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "comment comments complementary consent contentinfo cookie cookies copyright discussion "
     "disqus foot footer form gdpr legal login masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo recommended related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe tags topbar widget".split()
+    "share sharing side sidebar signup social sponsor sponsored subscribe tags topbar "
+    "widget".split()
 )
 _BODY_WORDS = frozenset("article content entry main post story".split())
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role"])
@@ -44,7 +45,8 @@ _CHARACTERS_PER_WORD = 16
 
 def block_features(page: Page) -> list[tuple[float, ...]]:
     """The `FEATURES` of each block. The first and the last have an empty neighbour."""
-    shallow = [(0, 0.0), *((_n_words(block), block.link_density) for block in page.blocks), (0, 0.0)]
+    measured = ((_n_words(block), block.link_density) for block in page.blocks)
+    shallow = [(0, 0.0), *measured, (0, 0.0)]
     furniture = _furniture(page)
     body = _body(page, [block for block in page.blocks if block.box not in furniture])
     rows = []
@@ -52,7 +54,8 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
         in_furniture = block.box in furniture
         in_body = block.box in body and not in_furniture
         beside_body = bool(body) and block.box not in body
-        rows.append((*own, *before, *after, _is_headline(block), in_furniture, in_body, beside_body))
+        placement = (_is_headline(block), in_furniture, in_body, beside_body)
+        rows.append(own + before + after + placement)
     return rows
 
 
@@ -105,7 +108,8 @@ def _furniture(page: Page) -> set[Element]:
         if box.name in _WHOLE_PAGE or wrappers[box] or holds_the_page and box.name in _CONTAINERS:
             return False
         is_page_header = "header" in _labels(box) and box.box not in in_article
-        return box.name in _FURNITURE_TAGS or is_page_header or bool(_labels(box) & _FURNITURE_WORDS)
+        is_named_so = bool(_labels(box) & _FURNITURE_WORDS)
+        return box.name in _FURNITURE_TAGS or is_page_header or is_named_so
 
     return _with_descendants(page, set(filter(is_furniture, prose)))
 
@@ -120,7 +124,8 @@ def _body(page: Page, blocks: list[Block]) -> set[Element]:
         outer = containers[box.box]
         is_part = outer.name == "article" or box.name == "section" and outer.name not in _WHOLE_PAGE
         holds_several = n_blocks[box] > 1 or _labels(box) & _BODY_WORDS
-        containers[box] = box if box.name in _CONTAINERS and holds_several and not is_part else outer
+        is_container = box.name in _CONTAINERS and holds_several and not is_part
+        containers[box] = box if is_container else outer
 
     prose = Counter()
     for block in blocks:
@@ -132,4 +137,6 @@ def _body(page: Page, blocks: list[Block]) -> set[Element]:
 
     best = max(prose, key=merit, default=root)
     holds_everything = n_blocks[best] == len(page.blocks) and not _labels(best) & _BODY_WORDS
-    return set() if best.name in _WHOLE_PAGE or holds_everything else _with_descendants(page, {best})
+    if best.name in _WHOLE_PAGE or holds_everything:
+        return set()
+    return _with_descendants(page, {best})

@@ -35,7 +35,8 @@ def _digits(match: Column) -> Column:
 
 
 def _is_address(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: (part.try_cast("int") < 256).eqNullSafe(True))
+    parts = F.split(match, r"\.")
+    return F.forall(parts, lambda part: (part.try_cast("int") < 256).eqNullSafe(True))
 
 
 def _is_card(match: Column) -> Column:

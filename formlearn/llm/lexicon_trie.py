@@ -47,7 +47,7 @@ class LexiconTrie:
 
     def matches(self, words: Sequence[str]) -> Iterator[tuple[int, str, int]]:
         """Yield a word's index, a term and their distance, wherever the term allows that many."""
-        # A word that fills the width is too long for every term, so its further characters are moot.
+        # A word that fills the width is too long for every term, so the rest of it is moot.
         padded = np.array(words, f"<U{self._width}")
         codes = padded.view(np.uint32).reshape(len(words), self._width).T.copy()
         final_states = 1 << np.strings.str_len(padded).astype(np.int64)

@@ -84,8 +84,9 @@ def _holders(texts: DataFrame, identifiers: Sequence[Identifier], min_support: i
     """
     found = F.array_distinct(find_identifiers(F.col("text"), identifiers).entity)
     # A generator keeps the filter from being pushed down, which would search each text twice.
-    holders = texts.select("text", F.explode(F.array(found)).alias("found")).where("size(found) > 0")
-    holders = holders.groupBy("text", "found").agg(F.count("*").alias("n_rows"))
+    holders = texts.select("text", F.explode(F.array(found)).alias("found"))
+    holders = holders.where("size(found) > 0").groupBy("text", "found")
+    holders = holders.agg(F.count("*").alias("n_rows"))
     holders = SizedTable.store(holders.withColumn("key", _key())).rows
 
     mentions = holders.select("key", "n_rows", F.explode("found").alias("name"))

@@ -8,6 +8,8 @@ from formlearn.llm.tasks import map_bytes
 from formlearn.llm.warc_records import compose_record, record_id
 from formlearn.llm.warc_responses import RESPONSE, parse_response
 
+_PLAIN_TEXT = "text/plain; charset=utf-8"
+
 
 def derive_records(records: DataFrame, max_inflated_bytes: int = 64 * 2**20) -> DataFrame:
     """Replace each response in `record` by a metadata record and a conversion record.
@@ -50,12 +52,11 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 64 * 2**20) ->
         ),
         "WARC-Target-URI": source.target_uri,
         "WARC-Date": source.date,
-        "Content-Type": F.when(is_metadata, "application/json").otherwise("text/plain; charset=utf-8"),
+        "Content-Type": F.when(is_metadata, "application/json").otherwise(_PLAIN_TEXT),
     }
     derived = parsed.where(F.isnotnull(source)).withColumn("warc_type", F.explode(kinds))
-    derived = derived.withColumn("block", F.when(is_metadata, _metadata(source)).otherwise(source.text))
     return unpacked(
-        derived,
+        derived.withColumn("block", F.when(is_metadata, _metadata(source)).otherwise(source.text)),
         warc_type=kind,
         record_id=F.when(F.isnotnull(kind), id_of(kind)),
         refers_to=source.record_id,

@@ -83,7 +83,8 @@ def _split_message(message: bytes) -> tuple[str, Headers, bytes]:
         text = head.decode("latin-1")
     first, *lines = re.sub(r"\r?\n[ \t]+", " ", text).split("\n")
     fields = (line.partition(":") for line in lines if ":" in line)
-    return first.strip(), [(name.strip(), value.strip()) for name, _, value in fields], b"".join(body)
+    headers = [(name.strip(), value.strip()) for name, _, value in fields]
+    return first.strip(), headers, b"".join(body)
 
 
 def _value(headers: Headers, wanted: str) -> str | None:

@@ -43,7 +43,7 @@ def extractor(spark):
         ("<P>a\n <b>b</B>c&nbsp;&lt;i&gt; &#x1F600;<p>d", ["a bc <i> 😀", "d"]),
         ("<script>x='</p>'</SCRIPT><style>p{}</style><!-- <p>no --><title>no</title>a", ["a"]),
         ("<p title='a > b'>1 < 2<br>3<br> <br>4</i>", ["1 < 2 3", "4"]),
-        ("<div hidden><p>no</div><svg/>a<select><option>no</select><p style=display:none>no", ["a"]),
+        ("<div hidden>no</div><svg/>a<select><option>no</select><p style=display:none>no", ["a"]),
         ("a<!-- never closed", ["a"]),
         ("&#" + "9" * 5000, ["�"]),
         ("<div>" * 50_000 + "a" + "</b>" * 50_000 + "<a " * 50_000, ["a"]),

@@ -53,7 +53,8 @@ def found_in(spark, texts):
 
 
 def test_patterns_match_like_their_plain_forms(spark):
-    pieces = [*"@.. -+_(é😀\n", "a", "b.c", "1.2", "256", "007", "4111 1111 1111 1111", "+1 555 0100"]
+    pieces = [*"@.. -+_(é😀\n", "a", "b.c", "1.2", "256", "007"]
+    pieces += ["4111 1111 1111 1111", "+1 555 0100"]
     draws = random.Random(0)
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "1.2.3.99999999999999999999"]
     texts += ["".join(draws.choices(pieces, k=60)) for _ in range(500)]
@@ -100,7 +101,8 @@ def test_terms_are_those_whose_mutual_information_is_too_high(spark):
 
     protected = [*IDENTIFIERS, listed_terms("illness", ["Gout", "flu"])]
     result = by_id(sanitise(numbered(spark, map(" ".join, rows)), protected, max_disclosure=0.45))
-    hidden = [[s["start"] // 3 for s in result[n]["spans"] if s["kind"] == "term"] for n in range(60)]
+    spans = (places(result[n]["spans"]) for n in range(60))
+    hidden = [[start // 3 for kind, start, _ in found if kind == "term"] for found in spans]
     assert any(hidden) and hidden == [
         [n for n in range(3) if row[3] != "well" and reveals(row[n], row[3])] for row in rows
     ]

@@ -29,7 +29,8 @@ def plain_groups(bits, radius=3):
 
 def test_odd_texts(spark):
     long = prose(0, 70_000)
-    texts = [None, "", " \n", "One", "one\ttwo", "ÉA é\xa0b c\x1cd", "a b c " * 9, long, long + " x"]
+    texts = [None, "", " \n", "One", "one\ttwo", "ÉA é\xa0b c\x1cd", "a b c " * 9]
+    texts += [long, long + " x"]
     rows = by_id(near_duplicates(numbered(spark, texts)))
     bits = dict(enumerate(map(plain_fingerprint, texts)))
     assert {n: row["fingerprint"] % 2**64 for n, row in rows.items()} == bits

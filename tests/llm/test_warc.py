@@ -38,7 +38,8 @@ def opened(record):
 
 def derive(spark, records, **settings):
     table = frame(spark, records.items(), "source string, record binary")
-    return {(row["source"], row["warc_type"]): row for row in rows_of(derive_records(table, **settings))}
+    rows = rows_of(derive_records(table, **settings))
+    return {(row["source"], row["warc_type"]): row for row in rows}
 
 
 def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
@@ -52,7 +53,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     metadata, described = opened(rows["p", "metadata"]["record"])
     conversion, text = opened(rows["p", "conversion"]["record"])
     assert text == "Crème brûlée\ntwo"
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+    assert conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
     for headers in (metadata, conversion):
         assert headers["WARC-Refers-To"] == "<urn:x:p>"
         assert headers["WARC-Target-URI"] == "http://example.org/p"
