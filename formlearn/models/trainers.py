@@ -96,13 +96,16 @@ class NetworkClassifier(_NetworkEstimator):
         """Train one model per parameter map, in shared passes over the rows."""
         return enumerate(fit_together([self.copy(params) for params in paramMaps], dataset))
 
-    def fit_early_stopping(self, train: DataFrame, validation: DataFrame, patience: int) -> EarlyStop:
+    def fit_early_stopping(
+        self, train: DataFrame, validation: DataFrame, patience: int
+    ) -> EarlyStop:
         """Train until `patience` epochs have followed the one with the least validation loss.
 
         That loss leaves out the penalty, and the earliest epoch wins a tie.
         """
         history, best, best_loss = [], None, np.inf
-        with self._blocks(train) as blocks, TrainingBlocks.whole(self._examples(validation)) as held:
+        validation = self._examples(validation)
+        with self._blocks(train) as blocks, TrainingBlocks.whole(validation) as held:
             training = _Training(train.sparkSession, self, blocks)
             model, run = training.model, training.run
             while not run.finished and not (best and history[-1]["epoch"] >= best[0] + patience):

@@ -25,6 +25,7 @@ BIAS_WORD = ""
 
 _BLOCK_ROWS = 20_000
 _BLOCK_SCHEMA = "block bigint, words array<string>, entries binary, lengths binary, classes binary"
+_PACKED = ("entries", "lengths", "classes")
 _GRADIENT_SCHEMA = "word string, gradient array<double>, loss double"
 
 
@@ -60,7 +61,7 @@ class WordSoftmax(_WordStage, Estimator):
         zeros = F.array_repeat(F.lit(0.0), len(classes))
         start = uses.select("word").distinct().withColumns({"weights": zeros, "velocity": zeros})
         state = SizedTable.compute(start)
-        blocks = packed.selectExpr("block AS number", "entries", "lengths", "classes")
+        blocks = packed.selectExpr("block AS number", *_PACKED)
         blocks = blocks.repartition(n_blocks, "number").persist()
         try:
             for _ in range(s.n_epochs):
@@ -136,12 +137,12 @@ def _block(rows: pa.Table) -> pa.Table:
     """Rows as their distinct words, and each row's positions among these."""
     words = rows["words"].combine_chunks()
     encoded = words.flatten().dictionary_encode()
-    numbers = {"entries": encoded.indices, "lengths": words.value_lengths(), "classes": rows["class"]}
+    numbers = zip(_PACKED, [encoded.indices, words.value_lengths(), rows["class"]])
     return pa.table(
         {
             "block": rows["block"][:1],
             "words": to_lists(encoded.dictionary, [len(encoded.dictionary)]),
-            **{name: [np.asarray(values, np.int32).tobytes()] for name, values in numbers.items()},
+            **{name: [np.asarray(values, np.int32).tobytes()] for name, values in numbers},
         }
     )
 
@@ -149,7 +150,7 @@ def _block(rows: pa.Table) -> pa.Table:
 def _sums(sent: pa.Table, block: pa.Table) -> pa.Table:
     """A block's summed gradient for each of its words. The first word carries the summed loss."""
     entries, lengths, classes = (
-        np.frombuffer(block[name][0].as_py(), np.int32) for name in ("entries", "lengths", "classes")
+        np.frombuffer(block[name][0].as_py(), np.int32) for name in _PACKED
     )
     sent, rows = sent.sort_by("place"), np.arange(len(classes))
     owners = np.repeat(rows, lengths)

@@ -37,8 +37,8 @@ NEIGHBOURS = f"""{WITH_BASELINE_SPLIT}
 CLASS_SCORES = f"""{WITH_BASELINE_SPLIT}
     SELECT row_id, label, list(share ORDER BY class) AS scores
     FROM (
-        SELECT row_id, label, class, avg((voted = class)::INT) AS share
-        FROM (SELECT q.row_id, q.label, neighbour_label AS voted FROM {neighbours("test", "train")}),
+        SELECT row_id, label, class, avg((vote = class)::INT) AS share
+        FROM (SELECT q.row_id, q.label, neighbour_label AS vote FROM {neighbours("test", "train")}),
             (SELECT DISTINCT label AS class FROM train)
         GROUP BY ALL)
     GROUP BY ALL"""

@@ -34,6 +34,7 @@ _FIELD = r'\G((?:"[^"]*+")++|[^",]*+),'
 _BYTE_ORDER_MARK = "\ufeff"
 _INTEGER = r"^[+-]?\d+\z"
 _TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_CELL_OR_NULL = f"if(get(cells, i) IN {MISSING_MARKS}, NULL, get(cells, i))"
 _SHAPE = """CASE WHEN first_no + offset = 0 THEN 'header'
                  WHEN size(raw) = 0 OR concat_ws(',', raw) != record THEN 'malformed'
                  WHEN size(raw) > width THEN 'overlong'
@@ -117,8 +118,7 @@ def read_records(
             f"shape = 'regular' AND NOT exists(cells, cell -> cell IN {MISSING_MARKS}) AS complete",
             "record",
             "header AS headers",
-            f"""transform(header, (_, i) -> if(get(cells, i) IN {MISSING_MARKS}, NULL, get(cells, i)))
-                AS cells""",
+            f"transform(header, (_, i) -> {_CELL_OR_NULL}) AS cells",
             *(
                 f"if(shape = 'header', NULL, get(cells, places[{i}] - 1)) AS {quoted(field.name)}"
                 for i, field in enumerate(fields)

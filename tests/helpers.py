@@ -78,7 +78,8 @@ def recorded_plans():
         return record
 
     spies = {"write": property(recording(ClassicDataFrame.write.fget))}
-    spies |= {name: recording(getattr(ClassicDataFrame, name)) for name in ("checkpoint", "toArrow")}
+    for name in ("checkpoint", "toArrow"):
+        spies[name] = recording(getattr(ClassicDataFrame, name))
     with patch.multiple(ClassicDataFrame, **spies):
         yield plans
 

@@ -240,12 +240,11 @@ def test_models_learn_from_the_questions_that_the_caller_chooses(spark, tmp_path
 def test_all_questions_together_name_the_assistant(spark, tables_root):
     data_dir = str(tables_root / "sf0.1")
     rows = sorted(rows_of(files.chosen_features_from_files(spark, data_dir)), key=position)
-    held_out, scored = ([row for row in rows if row["role"] == role] for role in ("test", "scoring"))
+    held_out, scored = ([r for r in rows if r["role"] == role] for role in ("test", "scoring"))
     examples = plain.file_examples(data_dir)
     expected = examples[int(0.7 * len(examples)) :]
     assert [(*position(r), r["label"]) for r in held_out] == [
         (*position(r), r["label"]) for r in expected
     ]
     assert len(scored) == len(plain.readable_records(data_dir, "scoring"))
-    print("ACC", share_correct(held_out), len(examples))
     assert share_correct(held_out) >= 0.78

@@ -92,9 +92,8 @@ def test_approximate_join_keeps_its_recall_whatever_the_size_limits(spark, cloud
 @pytest.mark.parametrize(("n_queries", "n_examples"), [(3, 2), (3, 0), (0, 5)])
 def test_join_with_few_rows(spark, any_strategy, n_queries, n_examples):
     queries, examples = (vector_table(spark, np.eye(5)[:n]) for n in (n_queries, n_examples))
-    effort = 1.0 if any_strategy == "small" else None
-    assert knn_join(queries, examples).count() == n_queries * min(3, n_examples)
-    assert not effort or knn_join(queries, examples, effort=effort).count() == n_queries * n_examples
+    for effort in (None, 1.0):
+        assert knn_join(queries, examples, effort=effort).count() == n_queries * min(3, n_examples)
 
 
 @pytest.fixture
