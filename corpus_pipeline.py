@@ -18,8 +18,14 @@ from formlearn.sources.storage import output_folder, scratch_scope, write_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
-    return LanguageModel.fit(docs.where(~is_held_out())).keep_identified(docs)
+    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+
+    Without any label to learn from, no text can be called unfamiliar, so all with a letter stay.
+    """
+    model = LanguageModel.fit(docs.where(~is_held_out()))
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\pL"))
+    return model.keep_identified(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
