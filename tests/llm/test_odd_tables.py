@@ -73,3 +73,9 @@ def test_stages_keep_their_columns(spark, tables_root, docs, stage, n_kept):
     assert len(rows) == (0 if docs.isEmpty() else n_kept)
     assert result.dtypes == docs.dtypes or stage == 4
     assert all(row[column] == "mine" for row in rows for column in CLASHING)
+
+
+def test_an_unlabelled_corpus_loses_only_texts_without_letters(spark, tables_root):
+    docs = frame(spark, [(1, "word", None, "a"), (2, "42", None, "a")], SCHEMA)
+    kept = corpus_pipeline.identify_language(spark, docs, str(tables_root))
+    assert [row["doc_id"] for row in rows_of(kept)] == [1]
