@@ -21,7 +21,7 @@ from formlearn.plans.inputs import (
 )
 from formlearn.session import run_together
 from formlearn.sources.batches import BatchFolder, KeyedTable
-from formlearn.sources.storage import output_folder, write_table
+from formlearn.sources.storage import materialize, output_folder, write_table
 from formlearn.sources.tables import read_table
 
 # `origin` is "added" or "original"; in this order it also settles equal distances.
@@ -58,7 +58,9 @@ def knn_score_new_responses(
     """
     output = output_folder(spark, output)
     fit_on_responses(spark, data_dir).save(f"{output}/model")
-    predicted = PipelineModel.load(f"{output}/model").transform(_new_answers(spark, data_dir))
+    encoder, model = PipelineModel.load(f"{output}/model").stages
+    encoded = encoder.transform(_new_answers(spark, data_dir)).select("row_id", "features")
+    predicted = model.transform(materialize(encoded))
     return write_table(
         predicted.select("row_id", "prediction", "fallback"), f"{output}/predictions"
     )
