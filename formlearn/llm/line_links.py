@@ -6,6 +6,9 @@ their bucket's largest component. A few strays are compared with the whole bucke
 a prefix filter, which pairs only lines that share one of their rarest shingles and still misses no
 alike pair (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). The
 components are thus exactly those that verifying all pairs of all buckets would give.
+
+Lines of larger buckets take part in many pairs. They get bitmaps of their shingles, which rule
+out most unlike pairs at a small part of the cost of verifying them.
 """
 
 from pyspark.sql import DataFrame
@@ -41,19 +44,27 @@ class Buckets:
         self, texts: DataFrame, similarity: LineSimilarity, few_strays: int = FEW_STRAYS
     ) -> SizedTable:
         """The forest of verified links, given `node`, `line` and `bands` for all of `nodes`."""
-        sized = SizedTable.of_stored(texts.select("node", "line", "bands"))
-        forest = connected_components(_verified(self._with_first, sized, similarity))
+        texts = SizedTable.of_stored(texts.select("node", "line", "bands"))
+        members = SizedTable.store(texts.rows.join(self._members, "node", "left_semi"))
+        bitmaps = SizedTable.store(similarity.bitmaps(members.rows))
+
+        def links(pairs: DataFrame, lines: SizedTable) -> DataFrame:
+            is_open = similarity.may_be_alike(F.col("bitmap_a"), F.col("bitmap_b"))
+            pairs = SizedTable.store(_on_both_sides(pairs, bitmaps).where(is_open)["a", "b"]).rows
+            pairs = _on_both_sides(pairs, lines).where(F.arrays_overlap("bands_a", "bands_b"))
+            return similarity.verified(pairs)
+
+        forest = connected_components(links(self._with_first, texts))
         unsettled = self._unsettled(forest)
         if not unsettled.n_rows:
             return forest
         is_crowded = F.col("n_strays") > few_strays
         pairs = _with_each_stray(unsettled.rows.where(~is_crowded)).union(
-            _sharing_a_rare_shingle(unsettled.rows.where(is_crowded), sized, similarity)
+            _sharing_a_rare_shingle(unsettled.rows.where(is_crowded), members, similarity)
         )
         pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        pairs = SizedTable.store(pairs.subtract(self._with_first)).rows
-        links = SizedTable.store(_verified(pairs, sized, similarity)).rows
-        return connected_components(links, forest)
+        pairs = SizedTable.store(pairs.distinct()).rows
+        return connected_components(SizedTable.store(links(pairs, members)).rows, forest)
 
     def _unsettled(self, forest: SizedTable) -> SizedTable:
         """The members, bar the first, of the buckets in which these span several components."""
@@ -73,10 +84,12 @@ class Buckets:
         return SizedTable.store(members.withColumn("is_stray", F.expr("root <> largest")))
 
 
-def _verified(pairs: DataFrame, texts: SizedTable, similarity: LineSimilarity) -> DataFrame:
+def _on_both_sides(pairs: DataFrame, table: SizedTable) -> DataFrame:
+    """Add the columns of a table of nodes to pairs, once ending in `_a` and once in `_b`."""
     for side in "ab":
-        pairs = lookup_join(pairs, texts.named(side, f"line_{side}", f"bands_{side}"), [side])
-    return similarity.verified(pairs.where(F.arrays_overlap("bands_a", "bands_b")))
+        names = (f"{name}_{side}" for name in table.rows.columns[1:])
+        pairs = lookup_join(pairs, table.named(side, *names), [side])
+    return pairs
 
 
 def _with_each_stray(members: DataFrame) -> DataFrame:

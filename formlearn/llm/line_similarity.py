@@ -7,9 +7,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formlearn.session import temporary_settings
+
 # Hashing this many shingles in each exploded row spreads the cost of updating the minima.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 _CHARACTER_BYTES = 4
+_SHINGLES_PER_BITMAP_WORD = 12
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class LineSimilarity:
 
     def shingles(self, line: Column | str) -> Column:
         """A line's shingles, repeats included."""
-        pattern = rf"(?s)(?=(.{{{self.shingle_chars}}}))"
+        pattern = rf"(?s)(?=(.{{{self.shingle_chars}}}))."
         is_short = F.char_length(line) < self.shingle_chars
         return F.when(is_short, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(pattern)))
 
@@ -53,31 +56,51 @@ class LineSimilarity:
         The other columns must identify a row. If rows are partitioned by some of them already,
         nothing is shuffled.
         """
-        keys, width = lines.drop("line").columns, self.shingle_chars * _CHARACTER_BYTES
-        encoded = lines.selectExpr(*keys, "encode(line, 'UTF-32') AS chars").selectExpr(
-            "*", f"greatest(length(chars) - {width - 1}, 1) AS last"
-        )
-        runs = f"explode(sequence(1, last, {_SHINGLES_PER_ROW * _CHARACTER_BYTES})) AS first"
-        places = range(0, _SHINGLES_PER_ROW * _CHARACTER_BYTES, _CHARACTER_BYTES)
-        hashes = (
-            f"xxhash64(substring(chars, least(first + {place}, last), {width})) >>> 32 AS h{place}"
-            for place in places
-        )
+        keys = lines.drop("line").columns
+        runs = f"explode(sequence(0, last, {_SHINGLES_PER_ROW})) AS first"
+        places = range(_SHINGLES_PER_ROW)
+        hashes = (f"{self._hash_at(f'least(first + {n}, last)')} AS h{n}" for n in places)
 
-        # Multiplying by an odd number permutes the 32-bit hashes.
+        # Multiplying by an odd number, and letting the product wrap around, permutes the hashes.
         def minimum(factor: int) -> str:
-            permuted = (f"h{place} * {factor}L & {2**32 - 1}L" for place in places)
-            return f"min(least({', '.join(permuted)}))"
+            return f"min(least({', '.join(f'h{n} * {factor}L' for n in places)}))"
 
         draws = random.Random(self.seed)
         bands = (
             f"xxhash64({band}, "
-            + ", ".join(minimum(draws.getrandbits(31) | 1) for _ in range(self.band_rows))
+            + ", ".join(minimum(draws.getrandbits(63) | 1) for _ in range(self.band_rows))
             + ")"
             for band in range(self.n_bands)
         )
-        shingled = encoded.selectExpr("*", runs).selectExpr(*keys, *hashes)
-        return shingled.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
+        with temporary_settings(lines.sparkSession, {"spark.sql.ansi.enabled": False}):
+            shingled = self._encoded(lines).selectExpr("*", runs).selectExpr(*keys, *hashes)
+            return shingled.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
+
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """For each `node`, a `bitmap` with a bit set for each shingle, and their number `n`."""
+        n_words = f"shiftleft(2, int(log2(last div {_SHINGLES_PER_BITMAP_WORD} + 1))) AS n_words"
+        # Negative places stand for no shingle; they make sure that every word gets a row.
+        words = (
+            self._encoded(lines)
+            .selectExpr("node", "chars", "last", n_words)
+            .selectExpr("*", "explode(sequence(-n_words, last)) AS place")
+            .selectExpr("*", f"{self._hash_at('place')} AS hash")
+            .groupBy("node", "last", F.expr("if(place < 0, place, hash) & n_words - 1 AS word"))
+            .agg(F.expr("bit_or(shiftleft(bigint(place >= 0), int(hash >>> 58))) AS bits"))
+        )
+        bitmap = "struct(last + 1 AS n, sort_array(collect_list(struct(word, bits))).bits AS words)"
+        return words.groupBy("node", "last").agg(F.expr(bitmap).alias("bitmap")).drop("last")
+
+    def may_be_alike(self, one: Column, other: Column) -> Column:
+        """False only if two bitmaps prove their lines unlike. Either may be null.
+
+        Each bit that only one of them has stands for a shingle that only one of the lines has.
+        """
+        counts = F.zip_with(one.words, other.words, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+        most = (one.n + other.n) * ((1 - self.threshold) / (1 + self.threshold))
+        comparable = F.array_size(one.words) == F.array_size(other.words)
+        return F.when(comparable, differing <= F.ceil(most)).otherwise(True)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) whose texts `line_a` and `line_b` are alike."""
@@ -90,3 +113,13 @@ class LineSimilarity:
             "explode(array(size(array_union(set_a, set_b)))) AS either",
         )
         return counted.where(self.reaches(F.expr("both - either"), F.col("either")))["a", "b"]
+
+    def _encoded(self, lines: DataFrame) -> DataFrame:
+        """Add `chars`, in which a shingle is found without counting, and the `last` one's place."""
+        length = f"int(length(chars) / {_CHARACTER_BYTES})"
+        last = f"greatest({length} - {self.shingle_chars}, 0) AS last"
+        return lines.selectExpr("*", "encode(line, 'UTF-32') AS chars").selectExpr("*", last)
+
+    def _hash_at(self, place: str) -> str:
+        width = self.shingle_chars * _CHARACTER_BYTES
+        return f"xxhash64(substring(chars, {_CHARACTER_BYTES} * {place} + 1, {width}))"
