@@ -13,6 +13,7 @@ from formlearn.models.encoders import AnswerEncoder, MultiHotEncoder, MultiHotMo
 from formlearn.operators.cleaning import complete_rows, missing_report
 from formlearn.operators.encoding import with_ratings, with_selections
 from formlearn.plans.baseline import evaluate_responses
+from formlearn.session import MODEL_ROWS, temporary_settings
 from tests.helpers import rows_of
 
 MATH, CODE = TARGET_OPTIONS[:2]
@@ -131,8 +132,9 @@ def test_targets_decode_to_their_labels(spark, labels):
     ]
 
 
-def test_a_column_of_ids_is_refused_as_labels(spark):
-    with pytest.raises(ValueError, match="distinct labels"):
+def test_more_labels_than_a_model_may_hold_are_refused(spark):
+    lowered = temporary_settings(spark, {MODEL_ROWS.key: 10_000})
+    with lowered, pytest.raises(ValueError, match="over 10000 classes"):
         TargetCoder(label_col="id").fit(spark.range(10_001))
 
 
