@@ -16,13 +16,13 @@ def knn_dense_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_join(in_set(vectors, "test"), in_set(vectors, "train"))
 
 
-def approx_dense_neighbours(spark: SparkSession, data_dir: str, effort: float = 2.0) -> DataFrame:
+def approx_dense_neighbours(spark: SparkSession, data_dir: str, effort: float = 1.0) -> DataFrame:
     """Find three near training vectors of every test vector, nearly all of them the nearest."""
     vectors = read_table(spark, data_dir, "feature_vectors")
     return knn_join(in_set(vectors, "test"), in_set(vectors, "train"), effort=effort)
 
 
-def approx_knn_predictions(spark: SparkSession, data_dir: str, effort: float = 2.0) -> DataFrame:
+def approx_knn_predictions(spark: SparkSession, data_dir: str, effort: float = 1.0) -> DataFrame:
     """Classify validation and test vectors by a vote that rarely differs from the exact one."""
     vectors = read_table(spark, data_dir, "feature_vectors")
     model = KnnClassifier(effort=effort).fit(labelled(vectors, "train"))
