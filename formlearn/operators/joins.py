@@ -90,7 +90,8 @@ def within_key_ranges(stored: DataFrame, batch: DataFrame, key: str) -> DataFram
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     rows_per_key = ROWS_PER_KEY.of(rows.sparkSession)
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    fields = rows.schema.toNullable()
+    key = F.xxhash64(*(F.col(name).try_cast(fields[name].dataType) for name in on))
     hot = checkpoint(
         rows.groupBy(key.alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_key).alias("_salts"))

@@ -43,3 +43,9 @@ def test_size_counts_nested_values(spark):
 def test_size_of_an_empty_result(spark):
     sized = SizedTable.compute(spark.range(10).groupBy("id").count().where("count > 1"))
     assert (sized.n_rows, sized.n_bytes) == (0, 0)
+
+
+def test_a_key_may_be_a_struct_that_was_stored_on_one_side_only(spark, any_strategy):
+    rows = spark.range(4).selectExpr("struct(id % 2 AS a, nullif(id % 2, 1) AS b) AS key")
+    sizes = SizedTable.store(rows.groupBy("key").count())
+    assert [row["count"] for row in lookup_join(rows, sizes, ["key"]).collect()] == [2] * 4
