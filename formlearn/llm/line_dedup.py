@@ -12,11 +12,14 @@ from formlearn.llm.columns import document_key, let, packed, text_of, unpacked
 from formlearn.llm.components import to_roots
 from formlearn.llm.line_links import FEW_STRAYS, Buckets
 from formlearn.llm.line_similarity import LineSimilarity
+from formlearn.llm.line_similarity_arrow import ArrowLineSimilarity
 from formlearn.operators.joins import SizedTable, lookup_join
 
 
 def dedup_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), few_strays: int = FEW_STRAYS
+    docs: DataFrame,
+    similarity: LineSimilarity = ArrowLineSimilarity(),
+    few_strays: int = FEW_STRAYS,
 ) -> DataFrame:
     """Remove from `text` each line that is not the first of its component, by id and position.
 
@@ -24,7 +27,10 @@ def dedup_lines(
     Lines end at line feeds and are compared without the white space around them; blank ones
     always stay, and a null text stays null. A null id comes after all others, and texts with the
     same id are ordered by their hashes. Rows equal in id and text are one document, and get the
-    same result. `few_strays` chooses between two ways to the same result; see `line_links`.
+    same result.
+
+    Pass a plain `LineSimilarity` to run no Python on the executors, which takes longer.
+    `few_strays` chooses between two ways to the same result; see `line_links`.
     """
     lines = _distinct_lines(docs, similarity)
     buckets = Buckets(lines)

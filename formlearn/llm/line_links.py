@@ -44,15 +44,12 @@ class Buckets:
         self, texts: DataFrame, similarity: LineSimilarity, few_strays: int = FEW_STRAYS
     ) -> SizedTable:
         """The forest of verified links, given `node`, `line` and `bands` for all of `nodes`."""
-        texts = SizedTable.of_stored(texts.select("node", "line", "bands"))
-        members = SizedTable.store(texts.rows.join(self._members, "node", "left_semi"))
-        bitmaps = SizedTable.store(similarity.bitmaps(members.rows))
+        texts = texts.select("node", "line", "bands")
+        members = SizedTable.store(texts.join(self._members, "node", "left_semi")).rows
+        bitmaps = SizedTable.store(similarity.bitmaps(members))
 
-        def links(pairs: DataFrame, lines: SizedTable) -> DataFrame:
-            is_open = similarity.may_be_alike(F.col("bitmap_a"), F.col("bitmap_b"))
-            pairs = SizedTable.store(_on_both_sides(pairs, bitmaps).where(is_open)["a", "b"]).rows
-            pairs = _on_both_sides(pairs, lines).where(F.arrays_overlap("bands_a", "bands_b"))
-            return similarity.verified(pairs)
+        def links(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+            return similarity.verified(_with_lines(_plausible(pairs, bitmaps, similarity), lines))
 
         forest = connected_components(links(self._with_first, texts))
         unsettled = self._unsettled(forest)
@@ -84,12 +81,22 @@ class Buckets:
         return SizedTable.store(members.withColumn("is_stray", F.expr("root <> largest")))
 
 
-def _on_both_sides(pairs: DataFrame, table: SizedTable) -> DataFrame:
-    """Add the columns of a table of nodes to pairs, once ending in `_a` and once in `_b`."""
+def _plausible(pairs: DataFrame, bitmaps: SizedTable, similarity: LineSimilarity) -> DataFrame:
     for side in "ab":
-        names = (f"{name}_{side}" for name in table.rows.columns[1:])
-        pairs = lookup_join(pairs, table.named(side, *names), [side])
-    return pairs
+        pairs = lookup_join(pairs, bitmaps.named(side, f"bitmap_{side}"), [side])
+    is_open = similarity.may_be_alike(F.col("bitmap_a"), F.col("bitmap_b"))
+    return SizedTable.store(pairs.where(is_open)["a", "b"]).rows
+
+
+def _with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the texts of the pairs that share a band.
+
+    Texts grow with the corpus, so they are always shuffled. The first line of a large bucket is in
+    very many pairs; it is joined first, where adaptive execution splits it over tasks.
+    """
+    for side in "ab":
+        pairs = pairs.join(lines.toDF(side, f"line_{side}", f"bands_{side}").hint("merge"), side)
+    return pairs.where(F.arrays_overlap("bands_a", "bands_b"))
 
 
 def _with_each_stray(members: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def _with_each_stray(members: DataFrame) -> DataFrame:
 
 
 def _sharing_a_rare_shingle(
-    members: DataFrame, texts: SizedTable, similarity: LineSimilarity
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Pair strays with those lines of other components that the prefix filter cannot rule out.
 
@@ -109,7 +116,7 @@ def _sharing_a_rare_shingle(
     either from their first shared shingle on.
     """
     nodes = members.groupBy("node", "root").agg(F.bool_or("is_stray").alias("is_stray"))
-    lines = lookup_join(texts.rows, SizedTable.store(nodes), ["node"], "inner").drop("bands")
+    lines = lookup_join(texts, SizedTable.store(nodes), ["node"], "inner").drop("bands")
     shingles = F.explode(F.array_distinct(similarity.shingles("line"))).alias("shingle")
     entries = SizedTable.store(lines.hint("rebalance")).rows.select(*nodes.columns, shingles)
     repeated = SizedTable.store(entries.groupBy("shingle").count().where("count > 1"))

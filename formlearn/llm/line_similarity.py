@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from formlearn.session import temporary_settings
 
+SHINGLES_PER_BITMAP_WORD = 12
+
 # Hashing this many shingles in each exploded row spreads the cost of updating the minima.
 _SHINGLES_PER_ROW = 32
 _CHARACTER_BYTES = 4
-_SHINGLES_PER_BITMAP_WORD = 12
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two lines are alike, and how such pairs are found.
+    """When two lines are alike, and how such pairs are found with DataFrame functions alone.
 
     A pair of similarity s shares a band with probability 1 - (1 - s ** band_rows) ** n_bands. By
     default that is 99.8% at the threshold and 99.99% at 0.86.
@@ -37,6 +38,11 @@ class LineSimilarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.n_bands, self.band_rows) < 1:
             raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the decimal fraction that it was written as."""
+        return Fraction(str(self.threshold))
+
     def shingles(self, line: Column | str) -> Column:
         """A line's shingles, repeats included."""
         pattern = rf"(?s)(?=(.{{{self.shingle_chars}}}))."
@@ -45,10 +51,8 @@ class LineSimilarity:
 
     def reaches(self, overlap: Column, union: Column) -> Column:
         """Whether the ratio of two counts reaches the threshold, in exact arithmetic."""
-        threshold = Fraction(str(self.threshold))
-        return overlap.cast("long") * threshold.denominator >= (
-            union.cast("long") * threshold.numerator
-        )
+        numerator, denominator = self.exact_threshold.as_integer_ratio()
+        return overlap.cast("long") * denominator >= union.cast("long") * numerator
 
     def with_bands(self, lines: DataFrame) -> DataFrame:
         """Replace `line` by `bands`, the hashes of its signature's bands.
@@ -78,7 +82,7 @@ class LineSimilarity:
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
         """For each `node`, a `bitmap` with a bit set for each shingle, and their number `n`."""
-        n_words = f"shiftleft(2, int(log2(last div {_SHINGLES_PER_BITMAP_WORD} + 1))) AS n_words"
+        n_words = f"shiftleft(2, int(log2(last div {SHINGLES_PER_BITMAP_WORD} + 1))) AS n_words"
         # Negative places stand for no shingle; they make sure that every word gets a row.
         words = (
             self._encoded(lines)

@@ -1,0 +1,98 @@
+"""`LineSimilarity` with the work on single characters done by NumPy, at a third of the cost."""
+
+import random
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formlearn.llm.line_similarity import SHINGLES_PER_BITMAP_WORD, LineSimilarity
+from formlearn.llm.tasks import map_texts
+
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LINES_AT_ONCE = 256
+
+
+class ArrowLineSimilarity(LineSimilarity):
+    """The same measure, with the same recall, for clusters that run Python on their executors."""
+
+    def with_bands(self, lines: DataFrame) -> DataFrame:
+        draws = random.Random(self.seed)
+        factors = [draws.getrandbits(32) | 1 for _ in range(self.n_bands * self.band_rows)]
+        sign = partial(_bands, self.shingle_chars, np.uint32(factors).reshape(self.n_bands, -1))
+        bands = map_texts("line", lambda: sign, "array<bigint>")
+        return lines.withColumn("bands", bands).drop("line")
+
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        draw = partial(_bitmaps, self.shingle_chars)
+        bitmap = map_texts("line", lambda: draw, "struct<n int, words array<bigint>>")
+        return lines.select("node", bitmap.alias("bitmap"))
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        verify = partial(_are_alike, self.shingle_chars, *self.exact_threshold.as_integer_ratio())
+        both = F.concat_ws("\n", "line_a", "line_b")
+        return pairs.where(map_texts(both, lambda: verify, "boolean"))["a", "b"]
+
+
+def _shingle_hashes(width: int, lines: list[str]) -> list[np.ndarray]:
+    """The 64-bit hashes of each line's shingles. Line feeds fill up a line that is too short."""
+    found = []
+    for first in range(0, len(lines), _LINES_AT_ONCE):
+        padded = [line.ljust(width, "\n") for line in lines[first : first + _LINES_AT_ONCE]]
+        codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
+        hashes, start = np.zeros(len(codes) - width + 1, np.uint64), 0
+        for skip in range(width):
+            hashes ^= codes[skip : skip + len(hashes)]
+            hashes *= _ODD_MULTIPLIER
+        for line in padded:
+            found.append(hashes[start : start + len(line) - width + 1])
+            start += len(line)
+    return found
+
+
+def _bands(width: int, factors: np.ndarray, lines: list[str]) -> list[list[int]]:
+    """Multiplying by an odd number, and letting the product wrap around, permutes the hashes."""
+    found = []
+    for first in range(0, len(lines), _LINES_AT_ONCE):
+        shingles = _shingle_hashes(width, lines[first : first + _LINES_AT_ONCE])
+        hashes = (np.concatenate(shingles) >> 32).astype(np.uint32)
+        starts = np.cumsum([0, *map(len, shingles[:-1])])
+        bands = np.arange(len(factors), dtype=np.uint64)[:, None] << 32
+        for row in factors.T:
+            minima = [np.minimum.reduceat(hashes * factor, starts) for factor in row]
+            bands = (bands ^ bands >> 31 ^ np.array(minima)) * _ODD_MULTIPLIER
+        found += bands.T.view(np.int64).tolist()
+    return found
+
+
+def _bitmaps(width: int, lines: list[str]) -> list[tuple[int, np.ndarray]]:
+    def bitmap(hashes: np.ndarray) -> tuple[int, np.ndarray]:
+        bits = np.zeros(64 << (len(hashes) // SHINGLES_PER_BITMAP_WORD + 1).bit_length(), bool)
+        bits[(hashes >> 32) % len(bits)] = True
+        return len(hashes), np.packbits(bits).view(np.int64)
+
+    return list(map(bitmap, _shingle_hashes(width, lines)))
+
+
+def _are_alike(width: int, numerator: int, denominator: int, pairs: list[str]) -> list[bool]:
+    """Compare the hashes of two lines' shingles, and if they agree enough, the shingles too."""
+    lines = "\n".join(pairs).split("\n")
+    hashes = _shingle_hashes(width, lines)
+
+    def reaches(one: int, other: int, either: int) -> bool:
+        return (one + other - either) * denominator >= either * numerator
+
+    def is_alike(at: int) -> bool:
+        a, b = hashes[at : at + 2]
+        if not reaches(*map(_count_distinct, (a, b, np.concatenate([a, b])))):
+            return False
+        a, b = ({lines[n][i : i + width] for i in range(len(hashes[n]))} for n in (at, at + 1))
+        return reaches(len(a), len(b), len(a) + len(b - a))
+
+    return list(map(is_alike, range(0, len(lines), 2)))
+
+
+def _count_distinct(values: np.ndarray) -> int:
+    ordered = np.sort(values)
+    return 1 + int(np.count_nonzero(ordered[1:] != ordered[:-1]))

@@ -10,11 +10,13 @@ from formlearn.llm.decontamination import find_contamination
 from formlearn.llm.html_extraction import TextExtractor
 from formlearn.llm.language_id import LanguageModel
 from formlearn.llm.line_dedup import dedup_lines
+from formlearn.llm.line_similarity import LineSimilarity
 from formlearn.llm.mixing import mix_sources, temperature_weights
 from formlearn.llm.sanitisation import sanitise
 from formlearn.llm.toxicity import ToxicityModel
-from tests.helpers import recorded_plans, rows_of
+from tests.helpers import assert_same_rows, large_scale_strategies, recorded_plans, rows_of
 from tests.llm.corpora import frame, prose
+from tests.test_failures import flaky
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 ROWS = [
@@ -32,7 +34,8 @@ CLASHING = (
 
 ADDING_COLUMNS = {
     "mixing": lambda docs: mix_sources(docs, temperature_weights(docs)),
-    "lines": dedup_lines,
+    "lines": lambda docs: dedup_lines(docs, LineSimilarity()),
+    "lines_in_python": dedup_lines,
     "sanitisation": sanitise,
     "contamination": lambda docs: find_contamination(
         docs, docs.selectExpr("doc_id AS item_id", "text")
@@ -79,3 +82,11 @@ def test_an_unlabelled_corpus_loses_only_texts_without_letters(spark, tables_roo
     docs = frame(spark, [(1, "word", None, "a"), (2, "42", None, "a")], SCHEMA)
     kept = corpus_pipeline.identify_language(spark, docs, str(tables_root))
     assert [row["doc_id"] for row in rows_of(kept)] == [1]
+
+
+@pytest.mark.parametrize("stage", [function for _, function in corpus_pipeline.STAGES[1:3]])
+def test_copies_go_alike_without_broadcasts_and_with_failing_tasks(spark, stage):
+    docs = frame(spark, ROWS, SCHEMA)
+    expected = rows_of(stage(spark, docs, ""))
+    with large_scale_strategies(spark):
+        assert_same_rows(stage(spark, flaky(docs), ""), expected)
