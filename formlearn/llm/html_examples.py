@@ -2,6 +2,7 @@
 
 The pages are composed from filler words. They have the usual parts of a news or blog page, marked
 up in four ways: with semantic tags, with telling class names, with bare boxes, and without boxes.
+The last kind stands for hand-written pages, which have no comments.
 """
 
 import random
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from formlearn.sources.storage import small_table
 
 _STYLES = ("tags", "classes", "boxes", "flat")
+# The most words in a paragraph or a comment; length alone must not tell the two apart.
+_PROSE_LENGTHS = (30, 80, 200)
 # The parts of a page, with the tag and the class name that mark each.
 _MARKS = {
     "article": ("article", "post"),
@@ -25,7 +28,7 @@ _MARKS = {
 }
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 200, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 400, seed: int = 0) -> DataFrame:
     """Made-up pages as `html`, each with the `main_text` that should be extracted."""
     draws = random.Random(seed)
     pages = [_PageWriter(draws, _STYLES[n % len(_STYLES)]).page() for n in range(n_pages)]
@@ -38,25 +41,27 @@ class _PageWriter:
 
     def page(self) -> dict[str, str]:
         sidebar = self._maybe(0.7, "sidebar", self._teasers())
+        footer = self._links(self._draws.randint(0, 4), 2) + self._line(4, 22)
         before, after = self._draws.sample([sidebar, ""], 2)
         parts = [
             self._maybe(0.4, "notice", self._line(10, 30, link_words=2)),
             self._maybe(0.8, "header", self._site_name() + self._line(2, 12)),
-            self._part("menu", self._links(self._draws.randint(3, 9), 2)),
+            self._maybe(0.9, "menu", self._links(self._draws.randint(3, 9), 2)),
             self._maybe(0.5, "advert", self._line(3, 16)),
             before,
             self._article(),
-            self._maybe(0.5, "comments", self._comments()),
+            self._maybe(0 if self._style == "flat" else 0.6, "comments", self._comments()),
             after,
             self._maybe(0.3, "form", self._line(2, 12)),
-            self._part("footer", self._links(self._draws.randint(0, 4), 2) + self._line(4, 22)),
+            self._maybe(0.6, "footer", footer),
         ]
         html = f"<html><body>{''.join(parts)}</body></html>"
         return {"html": html, "main_text": "\n".join(self._main)}
 
     def _article(self) -> str:
-        draws, headline, parts = self._draws, self._content("h1", 2, 14), []
-        for _ in range(draws.randint(1, 10)):
+        draws, parts = self._draws, []
+        headline = self._content("h1", 2, 14) if draws.random() < 0.7 else ""
+        for _ in range(draws.choice([1, 1, 2, 3, 5, 8, 12])):
             kind = draws.random()
             if parts and kind < 0.15:
                 parts.append(self._content("h2", 1, 8))
@@ -74,7 +79,8 @@ class _PageWriter:
         return self._part("article", headline + "".join(parts))
 
     def _paragraph(self) -> str:
-        start, link, end = self._words(4, 70), self._words(1, 7), self._words(4, 50)
+        most = self._draws.choice(_PROSE_LENGTHS) // 2
+        start, link, end = self._words(4, most), self._words(1, 5), self._words(4, most)
         self._main.append(f"{start} {link} {end}")
         middle = f"<a href=/>{link}</a>" if self._draws.random() < 0.4 else link
         return f"<p>{start} {middle} {end}</p>"
@@ -90,7 +96,7 @@ class _PageWriter:
     def _comments(self) -> str:
         comments = (
             self._line(1, 4, link_words=self._draws.randint(0, 1))
-            + self._line(4, 80)
+            + self._line(4, self._draws.choice(_PROSE_LENGTHS))
             + self._links(self._draws.randint(0, 1), 1)
             for _ in range(self._draws.randint(1, 3))
         )
@@ -98,7 +104,8 @@ class _PageWriter:
 
     def _teasers(self) -> str:
         about = self._line(8, 35) if self._draws.random() < 0.5 else ""
-        return self._line(1, 3) + about + self._links(self._draws.randint(2, 6), 9)
+        heading = self._draws.choice([self._line(1, 3), ""])
+        return heading + about + self._links(self._draws.randint(2, 6), 9)
 
     def _maybe(self, chance: float, role: str, inner: str) -> str:
         return self._part(role, inner) if self._draws.random() < chance else ""

@@ -22,7 +22,7 @@ class TextExtractor:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = 2_000, depth: int = 8, min_leaf: int = 5
+        cls, labelled: DataFrame, max_pages: int = 2_000, depth: int = 8, min_leaf: int = 20
     ) -> "TextExtractor":
         """Learn from `html` and its `main_text`, whose lines are the blocks to keep.
 

@@ -1,5 +1,7 @@
 """The pipeline stage by stage, and the jobs that have SQL."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -19,13 +21,19 @@ def test_jobs_match_their_sql(spark, learning_dir, job):
     assert_same_rows(job(spark, learning_dir), duck_tables(learning_dir).sql(EXPECTED[job]))
 
 
-def test_each_stage_drops_just_what_it_should(spark, learning_dir, output):
-    mixed = rows_of(corpus_pipeline.run(spark, learning_dir, output))
+def test_each_stage_drops_just_what_it_should(spark, learning_dir, tmp_path, output):
     docs = by_id(f"{learning_dir}/documents.parquet")
+    longest = max(docs.values(), key=lambda doc: doc["n_chars"])
+    for doc_id, text in [(-1, longest["text"] + " more"), (-2, "1234 ?!")]:
+        docs[doc_id] = longest | {"doc_id": doc_id, "text": text}
+    pq.write_table(pa.Table.from_pylist(list(docs.values())), tmp_path / "documents.parquet")
+    (tmp_path / "benchmark.parquet").symlink_to(f"{learning_dir}/benchmark.parquet")
+
+    mixed = rows_of(corpus_pipeline.run(spark, str(tmp_path), output))
     identified, unique, dissimilar, clean, written = (
         by_id(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES
     )
-    assert len(identified) >= 0.99 * len(docs)
+    assert len(identified) >= 0.99 * len(docs) and -2 not in identified
     assert set(unique) == set({identified[n]["text"]: n for n in sorted(identified)}.values())
     groups = plain_groups({n: plain_fingerprint(doc["text"]) for n, doc in unique.items()})
     assert set(dissimilar) == set(groups.values())
