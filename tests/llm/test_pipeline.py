@@ -37,7 +37,7 @@ def test_each_stage_drops_just_what_it_should(spark, learning_dir, tmp_path, out
     assert set(unique) == set({identified[n]["text"]: n for n in sorted(identified)}.values())
     groups = plain_groups({n: plain_fingerprint(doc["text"]) for n, doc in unique.items()})
     assert set(dissimilar) == set(groups.values())
-    leaks = by_id(duck_tables(learning_dir).sql(jobs_sql.BENCHMARK_CONTAMINATION))
+    leaks = by_id(duck_tables(str(tmp_path)).sql(jobs_sql.BENCHMARK_CONTAMINATION))
     assert clean == {n: docs[n] for n in dissimilar if not leaks[n]["contaminated"]}
     assert len(mixed) == len(clean) < len(dissimilar) < len(unique) < len(identified)
     assert [row["position"] for row in written.values()] == list(range(len(clean)))
