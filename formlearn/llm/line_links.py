@@ -1,17 +1,18 @@
 """From MinHash buckets to components of alike lines, without comparing all pairs of a bucket.
 
-Each line is first compared with the first line of each of its buckets. That unites nearly every
-bucket, and pairs inside one component need no check. What is left are strays: members outside
-their bucket's largest component. A few strays are compared with the whole bucket. Many go through
-a prefix filter, which pairs only lines that share one of their rarest shingles and still misses no
-alike pair (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). The
-components are thus exactly those that verifying all pairs of all buckets would give.
+Each line is first compared with the centre of each of its buckets: the member whose buckets are
+largest in total, which in a family of variants is the one nearest to their original. That unites
+nearly every bucket, and pairs inside one component need no check. What is left are strays: members
+outside their bucket's largest component. A few strays are compared with the whole bucket. Many go
+through a prefix filter, which pairs only lines that share one of their rarest shingles and still
+misses no alike pair (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+The components are thus exactly those that verifying all pairs of all buckets would give.
 
 Lines of larger buckets take part in many pairs. They get bitmaps of their shingles, which rule
 out most unlike pairs at a small part of the cost of verifying them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlearn.llm.components import connected_components, to_roots
@@ -31,14 +32,19 @@ class Buckets:
         )
         shared = SizedTable.store(shared.where("size > 1")).rows
         # Its two ends describe a bucket of two, so only larger ones need their members listed.
-        larger = SizedTable.store(shared.where("size > 2").select("band", "a"))
-        self._members = SizedTable.store(lookup_join(postings, larger, ["band"], "inner")).rows
-        with_first = self._members.select("a", "node").where("a <> node")
-        self._with_first = SizedTable.store(shared["a", "b"].union(with_first).distinct()).rows
+        larger = SizedTable.store(shared.where("size > 2").select("band", "size"))
+        members = SizedTable.store(lookup_join(postings, larger, ["band"], "inner")).rows
+        rated = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
+        centres = rated.groupBy("band").agg(F.expr("max(struct(company, node)).node AS a"))
+        members = lookup_join(members.drop("size"), SizedTable.store(centres), ["band"])
+        self._members = SizedTable.store(members).rows
+        pairs = self._members.where("a <> node").selectExpr("a", "node AS b")
+        pairs = pairs.union(shared.where("size = 2")["a", "b"])
+        self._with_centre = SizedTable.store(pairs.distinct()).rows
 
     def nodes(self) -> DataFrame:
         """The lines that share a band with another."""
-        return self._with_first.selectExpr("explode(array(a, b)) AS node").distinct()
+        return self._with_centre.selectExpr("explode(array(a, b)) AS node").distinct()
 
     def components(
         self, texts: DataFrame, similarity: LineSimilarity, few_strays: int = FEW_STRAYS
@@ -51,7 +57,7 @@ class Buckets:
         def links(pairs: DataFrame, lines: DataFrame) -> DataFrame:
             return similarity.verified(_with_lines(_plausible(pairs, bitmaps, similarity), lines))
 
-        forest = connected_components(links(self._with_first, texts))
+        forest = connected_components(links(self._with_centre, texts))
         unsettled = self._unsettled(forest)
         if not unsettled.n_rows:
             return forest
@@ -64,7 +70,7 @@ class Buckets:
         return connected_components(SizedTable.store(links(pairs, members)).rows, forest)
 
     def _unsettled(self, forest: SizedTable) -> SizedTable:
-        """The members, bar the first, of the buckets in which these span several components."""
+        """The members, bar the centre, of the buckets in which these span several components."""
         rest = self._members.where("a <> node").selectExpr("band", "node", "node AS root")
         rest = to_roots(rest, "root", forest)
         divided = (
@@ -91,7 +97,7 @@ def _plausible(pairs: DataFrame, bitmaps: SizedTable, similarity: LineSimilarity
 def _with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the texts of the pairs that share a band.
 
-    Texts grow with the corpus, so they are always shuffled. The first line of a large bucket is in
+    Texts grow with the corpus, so they are always shuffled. The centre of a large bucket is in
     very many pairs; it is joined first, where adaptive execution splits it over tasks.
     """
     for side in "ab":
