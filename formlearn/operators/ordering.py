@@ -85,6 +85,33 @@ class KeyRanks:
         return narrowed
 
 
+class GroupRanks:
+    """Which group holds a given rank, when groups such as files follow each other by name.
+
+    Only one count per group is sorted, and only one total per task is fetched.
+    """
+
+    def __init__(self, df: DataFrame, group: str):
+        counts = df.groupBy(F.col(group).alias("name")).count().repartitionByRange("name")
+        self._counts = checkpoint(counts.withColumn("task", F.spark_partition_id()))
+        self._totals = sorted(self._counts.groupBy("task").sum("count").collect())
+
+    def __len__(self) -> int:
+        return sum(total for _, total in self._totals)
+
+    def locate(self, rank: int) -> tuple[object, int]:
+        """The name of the group that holds a rank, and the rank within it. Both count from 1."""
+        if not 1 <= rank <= len(self):
+            raise ValueError(f"The rank must lie between 1 and {len(self)}, not {rank}")
+        for task, total in self._totals:
+            if rank <= total:
+                break
+            rank -= total
+        before = F.sum("count").over(Window.partitionBy("task").orderBy("name")) - F.col("count")
+        groups = self._counts.where(F.col("task") == task).withColumn("rank", rank - before)
+        return tuple(groups.where("rank BETWEEN 1 AND count").select("name", "rank").first())
+
+
 def with_position(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's `position`, from 0, within its group and the `group_size`.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlearn.operators.ordering import KeyRanks, with_position
+from formlearn.operators.ordering import GroupRanks, KeyRanks, with_position
 from formlearn.sources.storage import materialize
 
 TRAIN_FRACTION = 0.7
@@ -62,6 +62,25 @@ def ordered_split_of_wide_rows(df: DataFrame, key: str = "row_id", **options: fl
     return ordered_split(materialize(df.select(key)), key, **options).applied_to(df)
 
 
+def file_order_split(
+    df: DataFrame, file: str = "file_name", key: str = "record_no", fraction: float = TRAIN_FRACTION
+) -> Split:
+    """Split like `ordered_split`, by file name and then by an integer that is unique in a file.
+
+    Counts per file tell which file holds the boundary, and only that one is searched. No row
+    moves. Rows without a file name come first.
+    """
+    _check_fraction(fraction)
+    files = GroupRanks(df, file)
+    n_train = int(fraction * len(files))
+    if n_train == 0:
+        return Split(df, F.lit(False))
+    last_file, rank = files.locate(n_train)
+    [last_key] = KeyRanks(df.where(F.col(file).eqNullSafe(last_file)), key).keys_at([rank])
+    last_train = F.struct(F.lit(last_file).alias(file), F.lit(last_key).alias(key))
+    return Split(df, F.struct(file, key) <= last_train)
+
+
 def ranked_split(
     df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), fraction: float = TRAIN_FRACTION
 ) -> Split:

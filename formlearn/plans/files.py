@@ -29,7 +29,7 @@ from formlearn.models.encoders import AnswerEncoder, QuestionEncoder, TargetCode
 from formlearn.models.knn import KnnClassifier
 from formlearn.operators.evaluation import accuracy
 from formlearn.operators.neighbours.search import SearchSpec
-from formlearn.operators.splitting import ranked_split
+from formlearn.operators.splitting import file_order_split, ranked_split
 from formlearn.operators.vocabulary import build_vocabulary
 from formlearn.plans.baseline import report_accuracy, split_accuracy
 from formlearn.plans.deliveries import (
@@ -62,8 +62,8 @@ def evaluate_files(
     For another questionnaire, pass an encoder whose columns are named like its headers.
     """
     examples = training_examples(spark, folder, encoder)
-    split = ranked_split(examples.rows, POSITION)
-    scores = split_accuracy(split, SearchSpec(k, tie_break=["position"]))
+    split = file_order_split(examples.rows, *POSITION)
+    scores = split_accuracy(split, SearchSpec(k, tie_break=POSITION))
     return report_accuracy(scores, output_folder(spark, output), quarantine=examples.quarantine)
 
 

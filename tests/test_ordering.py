@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formlearn.operators.ordering import KeyRanks, with_position
-from formlearn.operators.splitting import ordered_split, ranked_split
+from formlearn.operators.splitting import file_order_split, ordered_split, ranked_split
+from formlearn.session import temporary_settings
 from formlearn.sources.storage import small_table
 from tests.helpers import assert_same_rows
 
@@ -51,3 +52,17 @@ def test_positions_within_a_hot_group_and_a_null_group(spark, any_strategy):
         }
     )
     assert_same_rows(with_position(rows, ["name"], by=["team"]), expected)
+
+
+@pytest.mark.parametrize("fraction", [0, 0.01, 0.3, 0.7, 1])
+def test_the_file_order_split_cuts_inside_a_file_and_moves_no_row(spark, fraction):
+    sizes = {None: 5, "B.csv": 1, "a.csv": 120, "é.csv": 2} | {f"f{n}.csv": n for n in range(20)}
+    rows = [(name, 3 * n + 1) for name, size in sizes.items() for n in range(size)]
+    records = spark.createDataFrame(rows[::-1], "file_name string, record_no bigint")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        split = file_order_split(records, fraction=fraction)
+    rows.sort(key=lambda row: (row[0] or "", row[1]))
+    n_train = int(fraction * len(rows))
+    assert set(split.train.collect()) == set(rows[:n_train])
+    assert set(split.test.collect()) == set(rows[n_train:])
+    assert split.source is records
