@@ -38,7 +38,14 @@ def test_fit_and_score_as_separate_commands(spark, awkward_dir, tmp_path, output
 
 
 def test_readme_examples_run(spark, tables_root, tmp_path):
-    responses = read_table(spark, str(tables_root / "sf0.001"), "responses")
-    examples = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
-    exec("\n".join(examples), {"responses": responses, "models": str(tmp_path)})
-    assert {path.name for path in tmp_path.iterdir()} == {"knn", "network"}
+    data_dir = str(tables_root / "sf0.001")
+    for file in plain.table(data_dir, "response_files"):
+        folder = tmp_path / "exports" / ("training" if file["kind"] == "training" else "new")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / file["file_name"]).write_bytes((file["content"] or "").encode())
+    given = {name: str(tmp_path / name) for name in ("exports", "models", "runs")}
+    given |= {"spark": spark, "responses": read_table(spark, data_dir, "responses")}
+    exec("\n".join(re.findall(r"```python\n(.*?)```", README, re.DOTALL)), given)
+    assert {path.name for path in (tmp_path / "models").iterdir()} == {"knn", "network"}
+    scored = rows_of(str(tmp_path / "runs" / "scored" / "predictions"))
+    assert len(scored) == len(list(plain.readable_records(data_dir, "scoring")))
