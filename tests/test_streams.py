@@ -20,7 +20,7 @@ from formlearn.operators.joins import within_key_ranges
 from formlearn.plans import deliveries, scoring, text
 from formlearn.sources import batches
 from formlearn.sources.batches import BatchFolder, KeyedTable
-from formlearn.sources.storage import list_names, shared_folder
+from formlearn.sources.storage import checkpoint, list_names
 from formlearn.streaming import features, grading, learning, predicting, results_sql
 from tests import brute_force as plain
 from tests.helpers import (
@@ -135,8 +135,11 @@ def test_daily_accuracy_with_early_late_and_corrected_labels(
 
 
 def test_vocabulary_keeps_its_ids_and_leaves_no_checkpoints(spark, awkward_dir, replay):
-    checkpoints = f"{shared_folder(spark)}/*/rdd-*"
+    checkpoint(spark.range(1))
+    # Other sessions may write to the shared folder meanwhile, so only this one's part is listed.
+    checkpoints = f"{spark.sparkContext.getCheckpointDir()}/rdd-*"
     before = list_names(spark, checkpoints)
+    assert before
     *earlier, final = replay(features.stream_vocabulary, awkward_dir, "new_responses")
     assert list_names(spark, checkpoints) == before
     responses = {row["row_id"]: row for row in plain.table(awkward_dir, "new_responses")}
