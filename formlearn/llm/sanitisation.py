@@ -31,22 +31,22 @@ def sanitise(
     docs: DataFrame,
     identifiers: Sequence[Identifier] = IDENTIFIERS,
     max_disclosure: float = 0.9,
-    min_support: int = 2,
     generalise: Callable[[Column], Column] = word_start,
 ) -> DataFrame:
     """Add `spans`, the places of all that is hidden, and the `sanitised` text.
 
     A span has `start`, `end` (code points from 0, end exclusive), `kind` and `replacement`. Its
     kind is an identifier's, or `term` for a word that discloses at least `max_disclosure` of the
-    information of one of the document's entities, and occurs with it in `min_support` rows.
+    information of one of the document's entities.
     `generalise` maps a lower-case term to a broader one, or to null if there is none.
 
-    Counts are over all rows, repeated ones included; ids are not used. A text without an
-    identifier is left as it is, and a null text stays null.
+    Counts are over all rows, repeated ones included; ids are not used. An entity in a single row
+    is judged like any other, so a word that no other row has discloses all of it. A text without
+    an identifier is left as it is, and a null text stays null.
     """
     texts = docs.select(text_of().alias("text"))
-    holders = _holders(texts, identifiers, min_support)
-    revealing = _revealing_forms(texts, holders, max_disclosure, min_support, generalise)
+    holders = _holders(texts, identifiers)
+    revealing = _revealing_forms(texts, holders, max_disclosure, generalise)
     added = _term_spans(holders, revealing, generalise, rank=len(identifiers))
 
     def masked(found: Column) -> Column:
@@ -76,8 +76,8 @@ def _forms(generalise: Callable[[Column], Column]) -> Column:
     )
 
 
-def _holders(texts: DataFrame, identifiers: Sequence[Identifier], min_support: int) -> DataFrame:
-    """The distinct texts that have `entities` frequent enough to be estimated, with `n_rows`.
+def _holders(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
+    """The distinct texts that have `entities`, with `n_rows`.
 
     Entities that occur in the very same texts are disclosed alike, so they are merged. A list of
     thousands of addresses is thus paired with its words once, not thousands of times.
@@ -91,7 +91,7 @@ def _holders(texts: DataFrame, identifiers: Sequence[Identifier], min_support: i
 
     mentions = holders.select("key", "n_rows", F.explode("found").alias("name"))
     entity = F.expr("struct(sum(n_rows) AS n_rows, bit_xor(xxhash64(key)) AS texts) AS entity")
-    entities = mentions.groupBy("name").agg(entity).where(F.col("entity.n_rows") >= min_support)
+    entities = mentions.groupBy("name").agg(entity)
     held = lookup_join(mentions, SizedTable.store(entities), ["name"], "inner")
     held = SizedTable.store(held.groupBy("key").agg(F.collect_set("entity").alias("entities")))
     return SizedTable.store(lookup_join(holders.drop("found"), held, ["key"], "inner")).rows
@@ -101,7 +101,6 @@ def _revealing_forms(
     texts: DataFrame,
     holders: DataFrame,
     max_disclosure: float,
-    min_support: int,
     generalise: Callable[[Column], Column],
 ) -> SizedTable:
     """Each text's `key` with the terms and generalisations that disclose one of its entities."""
@@ -109,9 +108,9 @@ def _revealing_forms(
     pairs = holders.select("key", "n_rows", "entities", form)
     pairs = pairs.select("key", "n_rows", "form", F.explode("entities").alias("entity"))
     together = pairs.groupBy("entity", "form").agg(F.sum("n_rows").alias("n_both"))
-    together = SizedTable.store(together.where(F.col("n_both") >= min_support)).rows
+    together = SizedTable.store(together).rows
     counts = texts.select(form).groupBy("form").agg(F.count("*").alias("n_form"))
-    counts = SizedTable.store(counts.where(F.col("n_form") >= min_support))
+    counts = SizedTable.store(counts)
 
     information = F.log(texts.count() / F.col("entity.n_rows"))
     mutual_information = information + F.log(F.expr("n_both / n_form"))

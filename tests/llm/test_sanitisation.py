@@ -82,12 +82,19 @@ def test_revealing_terms_are_generalised_or_removed(spark, any_strategy):
     assert [rows[n]["sanitised"] for n in range(len(texts))] == [
         "😀 [REMOVED] of the ha* writes from [EMAIL]",
         "ask the ha* or [REMOVED] at [EMAIL]",
-        "the lone [EMAIL]",
+        "the [REMOVED] [EMAIL]",
         *texts[3:],
     ]
     assert places(rows[0]["spans"]) == [("term", 2, 7), ("term", 15, 22), ("email", 35, 49)]
 
 
+def test_an_identifier_that_occurs_once_is_judged_too(spark):
+    texts = ["Quirin of the harbour: q@example.org", *["the hat of the cook"] * 20]
+    rows = by_id(sanitise(numbered(spark, texts)))
+    assert rows[0]["sanitised"] == "[REMOVED] of the ha*: [EMAIL]"
+    assert [rows[n]["sanitised"] for n in range(1, 21)] == texts[1:]
+
+
 def test_terms_are_those_whose_mutual_information_is_too_high(spark):
     draws, vocabulary = random.Random(1), [f"w{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
     rows = [draws.sample(vocabulary, 3) + draws.choices(["gout", "flu", "well"]) for _ in range(60)]
@@ -97,7 +104,7 @@ def test_terms_are_those_whose_mutual_information_is_too_high(spark):
 
     def reveals(word, entity):
         mutual = math.log(share(word, entity) / share(word) / share(entity))
-        return share(word, entity) > 1 / len(rows) and mutual >= 0.45 * -math.log(share(entity))
+        return mutual >= 0.45 * -math.log(share(entity))
 
     protected = [*IDENTIFIERS, listed_terms("illness", ["Gout", "flu"])]
     result = by_id(sanitise(numbered(spark, map(" ".join, rows)), protected, max_disclosure=0.45))
