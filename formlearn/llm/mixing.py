@@ -5,8 +5,9 @@ floor(j / w) and due by ceil((j + 1) / w), and each slot goes to the released bl
 earliest deadline. After any t slots, every source has then had w * t blocks, give or take less
 than one (Baruah et al., "Proportionate progress", 1996).
 
-Rational weights make the schedule periodic. One period is worked out once, from the weights alone,
-and every row finds its own slot from it by arithmetic.
+Weights in a table, which may be any number, are never fetched: all blocks are scheduled as a table
+too. A few weights given by name make the schedule periodic. One period is then worked out once, and
+every row finds its own slot from it by arithmetic.
 """
 
 import json
@@ -19,43 +20,51 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formlearn.llm.columns import let, packed, unpacked
+from formlearn.llm.deadlines import with_slots
 from formlearn.operators.joins import SizedTable, lookup_join
 
 Weights = Mapping[str | None, float]
 
 _ROWS_PER_RANGE = 100_000
+# The decimal digits that a double holds for certain.
+_WEIGHT_DIGITS = 15
 
 
-def temperature_weights(docs: DataFrame, exponent: float = 0.5, parts: int = 1000) -> Weights:
-    """Weights in proportion to a power of each source's size, as whole numbers out of `parts`.
+def temperature_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every `source`, the null one included, with a power of its size as its `weight`.
 
-    An exponent below 1 evens the sources out. Sources worth less than one part are pooled with
-    the null source under `None`, so at most `parts` + 1 weights are returned.
+    An exponent below 1 evens the sources out.
     """
-    sizes = docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("mass"))
-    sizes = SizedTable.store(sizes).rows
-    share = F.col("mass") * parts / F.lit(sizes.agg(F.sum("mass")).first()[0])
-    pooled = sizes.groupBy(F.when(share >= 1, F.col("source"))).agg(F.sum(share))
-    return {source: max(1, round(weight)) for source, weight in pooled.collect()}
+    return docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("weight"))
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = 8, seed: int = 0, max_period: int = 10_000
+    docs: DataFrame,
+    weights: DataFrame | Weights,
+    block_rows: int = 8,
+    seed: int = 0,
+    max_period: int = 10_000,
 ) -> DataFrame:
     """Give every row its `position`, from 0, in a stream that mixes the sources at `weights`.
 
     Also adds `target_weight`, the row's `block` within its source, and the block's `release`,
-    `deadline` and `slot`. A source that has run out leaves its slots empty, and the others go on
+    `deadline` and `slot`. Once a source has run out, some slots stay empty, and the others go on
     in their proportions; `on_target` marks the rows before the first block that is not full.
 
-    Weights need not sum to 1, and are rounded to parts of `max_period` if they are finer. The
-    weight of `None` is shared by the null source and all sources that are not named. A source
-    without a positive weight is left out, and the weight of one without rows is ignored. Equal
-    deadlines go to the first source by name. Rows with equal or null ids follow one another
+    Weights need not sum to 1. In a table of `source` and `weight`, each source has its own, to 15
+    digits of the largest. Those of a mapping are rounded to parts of `max_period` if they are
+    finer, and that of `None` is shared by the null source and all sources that are not named.
+
+    A source without a positive weight is left out, and the weight of one without rows is ignored.
+    Equal deadlines go to the first source by name. Rows with equal or null ids follow one another
     within their source, in the order of their texts, which are not read otherwise.
     """
-    if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_rows must be positive, and weights finite and not negative")
+    if block_rows < 1:
+        raise ValueError("block_rows must be positive")
+    if isinstance(weights, DataFrame):
+        return _mix_by_table(docs, weights, block_rows, seed)
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative")
     names = [None, *sorted(name for name in weights if name is not None)]
     by_name = F.coalesce(F.array_position(_array(names[1:], "string"), F.col("source")), F.lit(0))
     counted = dict(docs.groupBy(by_name.alias("name")).count().collect())
@@ -70,10 +79,9 @@ def mix_sources(
         lane=F.array_position(_array(used), by_name).cast("int") - 1,
         draw=F.xxhash64("doc_id", F.lit(seed)),
     ).where("lane >= 0")
-    ties = [F.col("row")[name] for name in ("doc_id", "text") if name in docs.columns]
     lane, rank, block, slot = map(F.col, ["lane", "rank", "block", "slot"])
     placed = (
-        _with_rank(rows, ties, max(sizes))
+        _with_rank(rows, _ties(docs), max(sizes))
         .withColumn("block", _div(rank, block_rows))
         .withColumn("slot", schedule.slot(lane, block))
     )
@@ -95,6 +103,79 @@ def mix_sources(
     )
 
 
+def _mix_by_table(docs: DataFrame, weights: DataFrame, block_rows: int, seed: int) -> DataFrame:
+    """Schedule the blocks of all sources, and let every row look up its own."""
+    lanes = _lanes(docs, weights)
+    largest, longest_wait, n_slots = lanes.selectExpr(
+        "coalesce(max(size), 0)",
+        "coalesce(max(period div share), 0) + 2",
+        f"coalesce(max((size div {block_rows}) * period div share), 0)",
+    ).first()
+    # The root keeps both the stretches and their number small.
+    stretch = max(longest_wait, math.isqrt(n_slots))
+    blocks = SizedTable.store(with_slots(_blocks(lanes, block_rows), stretch)).rows
+    first_gap = blocks.where(F.col("n_rows") < block_rows).agg(F.min("slot")).first()[0]
+
+    rows = packed(docs, lane=F.struct("source"), draw=F.xxhash64("doc_id", F.lit(seed)))
+    rank = F.col("rank")
+    ranked = _with_rank(rows, _ties(docs), largest).withColumn("block", _div(rank, block_rows))
+    return unpacked(
+        lookup_join(ranked, _with_start(blocks, stretch), ["lane", "block"], "inner"),
+        **{name: F.col(name) for name in ("target_weight", "block", "release", "deadline", "slot")},
+        position=F.col("start") + rank % block_rows,
+        on_target=F.col("slot") < F.lit(first_gap),
+    )
+
+
+def _lanes(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each weighted source as a `lane` of `size` rows, due a whole `share` of every `period`."""
+    # As a struct, the null source is a join key like any other.
+    lane, weight = F.struct("source").alias("lane"), F.col("weight").cast("double")
+    is_valid = F.coalesce((weight >= 0) & (weight < math.inf), F.lit(True))
+    given = weights.groupBy(lane).agg(F.sum(weight).alias("weight"), F.every(is_valid).alias("ok"))
+    given = SizedTable.store(given)
+    if not given.rows.where("NOT ok").isEmpty():
+        raise ValueError("Weights must be finite and not negative")
+    sizes = docs.groupBy(lane).agg(F.count("*").alias("size"))
+    lanes = SizedTable.store(lookup_join(sizes, given, ["lane"], "inner").where(weight > 0)).rows
+
+    # Whole numbers make releases and deadlines exact, and their sum independent of its order.
+    heaviest = lanes.agg(F.max(weight)).first()[0] or 1
+    scaled = weight / 10.0 ** math.floor(math.log10(heaviest)) * 10 ** (_WEIGHT_DIGITS - 1)
+    lanes = lanes.withColumn("share", F.greatest(scaled, F.lit(1)).cast("decimal(38, 0)"))
+    period = lanes.agg(F.sum("share")).first()[0]
+    return lanes.withColumn("period", F.lit(period).cast("decimal(38, 0)"))
+
+
+def _blocks(lanes: DataFrame, block_rows: int) -> DataFrame:
+    """The blocks of every lane, up to the first that is not full, even if that one is empty."""
+    last, step = f"size div {block_rows}", _ROWS_PER_RANGE
+    runs = lanes.selectExpr("*", f"explode(sequence(0L, {last}, {step}L)) AS first")
+    blocks = runs.repartition("lane", "first").selectExpr(
+        "*", f"explode(sequence(first, least(first + {step - 1}, {last}))) AS block"
+    )
+    blocks = blocks.selectExpr(
+        "lane",
+        "block",
+        f"least({block_rows}, size - block * {block_rows}) AS n_rows",
+        "double(share) / double(period) AS target_weight",
+        "block * period div share AS release",
+        "((block + 1) * period - 1) div share + 1 AS deadline",
+    )
+    return SizedTable.store(blocks).rows
+
+
+def _with_start(blocks: DataFrame, stretch: int) -> SizedTable:
+    """Add `start`, the rows in all earlier slots. Stretches are summed apart, then offset."""
+    blocks, n_rows = blocks.withColumn("stretch", _div(F.col("slot"), stretch)), F.col("n_rows")
+    totals = blocks.groupBy("stretch").agg(F.sum(n_rows).alias("n_rows"))
+    earlier = F.sum(n_rows).over(Window.orderBy("stretch")) - n_rows
+    offsets = SizedTable.store(totals.select("stretch", earlier.alias("start")))
+    within = F.sum(n_rows).over(Window.partitionBy("stretch").orderBy("slot")) - n_rows
+    placed = lookup_join(blocks, offsets, ["stretch"]).withColumn("start", F.col("start") + within)
+    return SizedTable.store(placed.drop("stretch", "n_rows"))
+
+
 class _Schedule:
     """The earliest-deadline-first schedule of lanes that get `shares` slots in every period."""
 
@@ -141,6 +222,10 @@ class _Schedule:
         return F.aggregate(F.sequence(F.lit(0), F.lit(self.period - 1)), start, fill).lanes
 
 
+def _ties(docs: DataFrame) -> list[Column]:
+    return [F.col("row")[name] for name in ("doc_id", "text") if name in docs.columns]
+
+
 def _with_rank(rows: DataFrame, ties: Sequence[Column], largest_lane: int) -> DataFrame:
     """Number each lane's rows by `draw`. Ranges of draws are numbered apart, then offset."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,6 @@
 """The mixture against a slot-by-slot earliest-deadline-first schedule."""
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -69,6 +70,56 @@ def test_unnamed_sources_share_a_weight_and_weightless_ones_are_left_out(spark):
     assert {row["target_weight"] for row in rows} == {0.5}
 
 
-def test_tiny_sources_are_pooled_so_that_the_weights_stay_few(spark):
-    sizes = {"large": 400} | {f"tiny{n}": 1 for n in range(80)}
-    assert temperature_weights(corpus(spark, sizes), parts=10) == {"large": 2, None: 8}
+def assert_scheduled_by_deadline(rows, sizes, weights, block_rows):
+    total = sum(map(Fraction, weights.values()))
+    shares = {name: Fraction(weight) / total for name, weight in weights.items()}
+    blocks = [
+        (math.floor(block / share), math.ceil((block + 1) / share), name or "", block)
+        for name, share in shares.items()
+        for block in range(sizes[name] // block_rows + 1)
+    ]
+    coming, waiting, slot, expected = sorted(blocks, reverse=True), [], 0, {}
+    while coming or waiting:
+        while coming and coming[-1][0] <= slot:
+            release, *urgency = coming.pop()
+            heapq.heappush(waiting, (*urgency, release))
+        if waiting:
+            deadline, name, block, release = heapq.heappop(waiting)
+            expected[name or None, block] = (release, slot, deadline)
+        slot += 1
+
+    assert [row["position"] for row in rows] == list(range(sum(map(sizes.get, shares))))
+    assert [row["slot"] for row in rows] == sorted(row["slot"] for row in rows)
+    first_gap = min(expected[name, sizes[name] // block_rows][1] for name in shares)
+    seen = Counter()
+    for n, row in enumerate(rows):
+        name, share = row["source"], shares[row["source"]]
+        assert math.isclose(row["target_weight"], share)
+        assert (row["release"], row["slot"], row["deadline"]) == expected[name, row["block"]]
+        assert row["release"] <= row["slot"] < row["deadline"]
+        assert row["on_target"] == (row["slot"] < first_gap)
+        behind, ahead = n * share - seen[name], seen[name] + 1 - (n + 1) * share
+        assert max(behind, ahead) < block_rows or not row["on_target"]
+        seen[name] += 1
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {"hot": 20_000, None: 1_500} | {f"s{n}": 6 + 900 // (n + 1) + n % 7 for n in range(1_200)},
+        {f"s{n}": 5 for n in range(1_100)},
+    ],
+    ids=["skewed", "equal"],
+)
+def test_each_of_very_many_sources_keeps_to_its_own_weight(spark, sizes):
+    docs = corpus(spark, sizes)
+    rows = stream(mix_sources(docs, temperature_weights(docs), block_rows=2))
+    assert_scheduled_by_deadline(rows, sizes, {name: n**0.5 for name, n in sizes.items()}, 2)
+
+
+def test_a_table_of_weights_is_followed_until_the_last_source_runs_out(spark, any_strategy):
+    weights = {"a": 47, None: 11} | dict.fromkeys("bcdefghij", 6)
+    sizes = {name: 9 * weight + 20 * n for n, (name, weight) in enumerate(weights.items())}
+    table = frame(spark, (weights | {"off": 0, "absent": 9}).items(), "source string, weight int")
+    rows = stream(mix_sources(corpus(spark, sizes | {"off": 5}), table, block_rows=3))
+    assert_scheduled_by_deadline(rows, sizes, weights, 3)
