@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formlearn.llm.lexicon_trie import LONGEST_TERM, STEM_MARK, LexiconTrie
 from formlearn.llm.tasks import map_texts, ship
 from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.session import fetch
 
 # Signs inside a word belong to it, because they often stand in for letters.
 WORD = re.compile(r"\w++(?:[@$!*]\w++)*+")
@@ -38,10 +39,8 @@ def undisguised(words: list[str]) -> list[str]:
     return _DRAWN_OUT.sub(r"\1", plain).split("\n") if words else []
 
 
-def learn_lexicon(
-    examples: DataFrame, max_terms: int, max_harmless: int
-) -> tuple[dict[str, float], frozenset[str]]:
-    """The best attested terms with their severities, and the commonest clean words near them.
+def learn_lexicon(examples: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
+    """All terms that qualify, with their severities, and all clean words near them.
 
     Only uses outside quotations are counted, once for each of the distinct `examples`.
     """
@@ -61,9 +60,9 @@ def learn_lexicon(
     suspects = SizedTable.store(lookup_join(suspects, candidates, ["term"], "inner")).rows
     uses = examples.where("toxic").select(F.xxhash64("text").alias("example"), words)
     chosen = lookup_join(suspects, _credited(suspects, uses), ["word"], "inner").drop("word")
-    best = chosen.distinct().orderBy(F.desc("n_toxic"), "term").limit(max_terms)
-    lexicon = {row.term: row.severity for row in best.collect()}
-    return lexicon, _harmless(counts, lexicon, max_harmless)
+    terms = fetch(chosen.select("term", "severity").distinct(), "toxic terms").sort_by("term")
+    lexicon = dict(zip(terms["term"].to_pylist(), terms["severity"].to_pylist()))
+    return lexicon, _harmless(counts, lexicon)
 
 
 def _unquoted_words(texts: list[str]) -> list[list[str]]:
@@ -114,7 +113,7 @@ def _credited(suspects: DataFrame, uses: DataFrame) -> SizedTable:
     return SizedTable.store(credit.where(F.col("credit") >= _MIN_CREDIT).select("word"))
 
 
-def _harmless(counts: DataFrame, lexicon: dict[str, float], most: int) -> frozenset[str]:
+def _harmless(counts: DataFrame, lexicon: dict[str, float]) -> frozenset[str]:
     """Words that resemble a term, but that several documents use, and mostly clean ones."""
     trie = LexiconTrie(lexicon)
 
@@ -124,4 +123,4 @@ def _harmless(counts: DataFrame, lexicon: dict[str, float], most: int) -> frozen
 
     common = counts.where("n - n_toxic >= greatest(2, 2 * n_toxic)")
     near = common.where(map_texts("word", ship(counts.sparkSession, resemble), "boolean"))
-    return frozenset(row.word for row in near.orderBy(F.desc("n"), "word").limit(most).collect())
+    return frozenset(fetch(near.select("word"), "harmless words")["word"].to_pylist())

@@ -67,19 +67,18 @@ class ToxicityModel:
         cls,
         labelled: DataFrame,
         window_words: int = 5,
-        max_terms: int = 5_000,
-        max_harmless: int = 100_000,
         max_examples: int = 50_000,
     ) -> "ToxicityModel":
         """Learn from `text` and `toxic` (0 or 1). Null labels are ignored; copies count once.
 
-        Words are counted in all rows. `max_terms` and `max_harmless` bound the size of the model,
-        and the regression is fitted on a sample of about `max_examples` texts at most. Without
-        both labels the lexicon is empty, and all texts score about alike.
+        Words are counted in all rows, and all that qualify are kept: more terms or harmless words
+        than `spark.formlearn.modelRows` raise a `ValueError`. The regression is fitted on a sample
+        of about `max_examples` texts at most. Without both labels the lexicon is empty, and all
+        texts score about alike.
         """
         rows = labelled.select(text_of().alias("text"), F.col("toxic").cast("boolean"))
         examples = SizedTable.store(rows.dropna().distinct())
-        model = cls(*learn_lexicon(examples.rows, max_terms, max_harmless), window_words)
+        model = cls(*learn_lexicon(examples.rows), window_words)
         sample = examples.rows.where(uniform_draw("text") * examples.n_rows < max_examples)
         scan = ship(labelled.sparkSession, _Scanner(**vars(model)).features)
         features = map_texts("text", scan, "array<double>")

@@ -1,13 +1,16 @@
 """Fuzzy matching against the edit-distance table, and scores on made-up insults."""
 
 import random
+from itertools import combinations, islice, permutations, product
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from formlearn.llm import jobs
 from formlearn.llm.lexicon_trie import LexiconTrie, allowed_edits
 from formlearn.llm.toxicity import ToxicityModel
+from formlearn.session import MODEL_ROWS, temporary_settings
 from tests.llm.corpora import by_id, frame, numbered, prose
 
 
@@ -58,6 +61,26 @@ def test_misspellings_count_and_quotations_do_not(spark):
     assert rows[3]["terms"] == ["blockhead"] and rows[9]["quotation"] > 5 * rows[9]["abuse"]
 
 
+def test_a_large_lexicon_is_kept_whole_or_refused(spark):
+    # The insults and the clean misspellings of the long one are made up for this test.
+    long = "abcdefghijklmnopqrstuvwxyz"
+    terms = [long, *map("".join, islice(permutations(long[:11], 4), 5_100))]
+    alike = [
+        long[:i] + a + long[i + 1 : j] + b + long[j + 1 :]
+        for i, j in combinations(range(26), 2)
+        for a, b in product("αβγδεζηθικλμνξοπρτ", repeat=2)
+    ]
+    toxic = [(term + end, 1) for term in terms for end in ".,;"]
+    clean = [(" ".join(alike) + end, 0) for end in ".,"]
+    labelled = frame(spark, toxic + clean, "text string, toxic int")
+    model = ToxicityModel.fit(labelled)
+    assert (len(model.lexicon), len(model.harmless)) == (5_101, 105_300)
+    assert by_id(model.score(numbered(spark, [max(terms)])))[0]["score"] >= 0.3
+    with temporary_settings(spark, {MODEL_ROWS.key: 5_000}):
+        with pytest.raises(ValueError, match="over 5000 toxic terms"):
+            ToxicityModel.fit(labelled)
+
+
 def test_held_out_quality_does_not_come_from_held_out_labels(spark, tables_root, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(tables_root / "sf0.1" / "documents.parquet")
     labels = jobs.read_corpus_table(spark, str(tables_root / "sf0.1"), "labels")
