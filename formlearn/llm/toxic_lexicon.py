@@ -1,6 +1,7 @@
 """Learning which words and stems mark toxic documents, from counts over all labelled rows."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +13,18 @@ from formlearn.session import fetch
 
 # Signs inside a word belong to it, because they often stand in for letters.
 WORD = re.compile(r"\w++(?:[@$!*]\w++)*+")
-# Passages in straight, curly, low or angle quotes, and lines quoted as in mail.
-QUOTATION = re.compile(
-    r"""
-    "[^"\n]{1,500}" | [“„][^“”\n]{1,500}[“”] | «[^»\n]{1,500}» | ‘[^’\n]{1,500}’
-    | '(?<!\w')[^'\n]{1,500}'(?!\w) | >(?<![^\n]>).*
-    """,
-    re.VERBOSE,
-)
+
+# What opens a passage in straight, curly, low or angle quotes, or a line quoted as in mail.
+_OPENING = re.compile(r""" " | “ | „ | « | ‘ | '(?<!\w') | >(?<![^\n]>) """, re.VERBOSE)
+# What follows each opening mark on its line. The group is missing if the passage is not closed.
+_PASSAGE = {
+    '"': re.compile(r'[^"\n]*+(")?'),
+    **dict.fromkeys("“„", re.compile(r"[^“”\n]*+([“”])?")),
+    "«": re.compile(r"[^»\n]*+(»)?"),
+    "‘": re.compile(r"[^’\n]*+(’)?"),
+    "'": re.compile(r"[^'\n]*+('(?!\w))?"),
+    ">": re.compile(r"(.*)"),
+}
 
 # Digits and signs, and the letters that they are used for.
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
@@ -33,6 +38,20 @@ _DOUBT = 5.0
 _MIN_CREDIT = 0.03
 
 
+def quotations(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each quoted passage, of any length within a line, in linear time."""
+    # A search that found no closing mark is not repeated from the like marks that it passed.
+    at, searched = 0, {}
+    while opening := _OPENING.search(text, at):
+        mark, at = opening[0], opening.end()
+        if at > searched.get(mark, 0):
+            passage = _PASSAGE[mark].match(text, at)
+            searched[mark] = passage.end()
+            if passage[1] is not None:
+                at = passage.end()
+                yield opening.start(), at
+
+
 def undisguised(words: list[str]) -> list[str]:
     """The words with look-alike signs read as letters, and drawn-out letters written once."""
     plain = "\n".join(words).encode().translate(_LOOKALIKES).decode()
@@ -65,8 +84,13 @@ def learn_lexicon(examples: DataFrame) -> tuple[dict[str, float], frozenset[str]
     return lexicon, _harmless(counts, lexicon)
 
 
+def _unquoted(text: str) -> str:
+    edges = [0, *(edge for span in quotations(text) for edge in span), len(text)]
+    return " ".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def _unquoted_words(texts: list[str]) -> list[list[str]]:
-    found = [set(WORD.findall(QUOTATION.sub(" ", text.lower()))) for text in texts]
+    found = [set(WORD.findall(_unquoted(text.lower()))) for text in texts]
     vocabulary = list(set().union(*found))
     plain = dict(zip(vocabulary, undisguised(vocabulary)))
     return [list(set(map(plain.get, words))) for words in found]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from formlearn.llm.columns import text_of, uniform_draw, with_fields
 from formlearn.llm.lexicon_trie import LexiconTrie
 from formlearn.llm.tasks import map_texts, ship
-from formlearn.llm.toxic_lexicon import QUOTATION, WORD, learn_lexicon, undisguised
+from formlearn.llm.toxic_lexicon import WORD, learn_lexicon, quotations, undisguised
 from formlearn.operators.joins import SizedTable
 
 # Words in English, German, French and Spanish that report speech or talk about a word.
@@ -161,7 +161,7 @@ class _Scanner:
         if self._hits.keys().isdisjoint(words):
             return evidence
         starts = [match.start() for match in WORD.finditer(text)]
-        quote_edges = [edge for match in QUOTATION.finditer(text) for edge in match.span()]
+        quote_edges = [edge for span in quotations(text) for edge in span]
         stops = [match.start() for match in re.finditer(r"[.?!]\s|\n", text)]
         for at in (at for at, word in enumerate(words) if word in self._hits):
             severity, term, edits = self._hits[words[at]]

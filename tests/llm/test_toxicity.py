@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from formlearn.llm import jobs
 from formlearn.llm.lexicon_trie import LexiconTrie, allowed_edits
+from formlearn.llm.toxic_lexicon import quotations
 from formlearn.llm.toxicity import ToxicityModel
 from formlearn.session import MODEL_ROWS, temporary_settings
 from tests.llm.corpora import by_id, frame, numbered, prose
@@ -81,6 +82,20 @@ def test_a_large_lexicon_is_kept_whole_or_refused(spark):
             ToxicityModel.fit(labelled)
 
 
+def test_a_long_quotation_is_discounted_and_the_abuse_after_it_is_not(spark):
+    # The quotations and the abuse are made up for this test.
+    filler = "and so on " * 60
+    texts = [f"{a}{filler}dunce{b}" for a, b in ['""', "“”", "„“", "«»", "‘’", "''"]]
+    texts.append(f'"{filler}" you dunce "and so on"')
+    rows = by_id(ToxicityModel({"dunce": 1.0}).score(numbered(spark, texts)))
+    assert [rows[n]["abuse"] for n in range(7)] == [0.2] * 6 + [1.0]
+
+
+def test_unclosed_marks_neither_stall_nor_hide_later_quotations():
+    text = "«„‘" * 200_000 + ' "a" it\'s\n«b»\n> c'
+    assert [text[start:end] for start, end in quotations(text)] == ['"a"', "«b»", "> c"]
+
+
 def test_held_out_quality_does_not_come_from_held_out_labels(spark, tables_root, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(tables_root / "sf0.1" / "documents.parquet")
     labels = jobs.read_corpus_table(spark, str(tables_root / "sf0.1"), "labels")
