@@ -1,8 +1,11 @@
 """Each corpus operator as a job over a folder of Parquet tables, with its default parameters."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formlearn.llm.clustering import cluster_vectors
 from formlearn.llm.columns import is_held_out
 from formlearn.llm.decontamination import find_contamination
 from formlearn.llm.exact_dedup import exact_duplicates
@@ -14,10 +17,13 @@ from formlearn.llm.line_dedup import dedup_lines
 from formlearn.llm.mixing import mix_sources, temperature_weights
 from formlearn.llm.sanitisation import sanitise
 from formlearn.llm.simhash import near_duplicates
+from formlearn.llm.source_divergence import audit_sources
+from formlearn.llm.substring_dedup import remove_repeated_strings
 from formlearn.llm.toxicity import ToxicityModel
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.session import spread
-from formlearn.sources.tables import table_path
+from formlearn.sources.storage import small_table
+from formlearn.sources.tables import EMBEDDING_SIZE, table_path
 
 _SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -27,7 +33,7 @@ _SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Scan `documents`, `labels`, `pages` or `benchmark`, whose ids may be of any type."""
+    """Scan `documents`, `labels` or `pages`, or `benchmark` or `embeddings` in their own types."""
     reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
@@ -115,3 +121,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     scored = model.score(spread(docs))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every well-formed embedding its cluster, with the inertia and a digest of the centroid.
+
+    An inertia that exceeds 64 bits is null.
+    """
+    result = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), EMBEDDING_SIZE)
+    too_large = 2**63
+    inertia = F.expr(f"sum(coalesce(cast(distance AS decimal(28)), {too_large}))")
+    sums = {k: int(n) for k, n in result.assignments.groupBy("cluster").agg(inertia).collect()}
+    total = sum(sums.values())
+    clusters = [
+        {
+            "cluster": cluster,
+            "cluster_inertia": sums[cluster] if sums[cluster] < too_large else None,
+            "inertia": total if total < too_large else None,
+            "centroid_sha256": sha256(",".join(map(str, centroid)).encode()).hexdigest(),
+        }
+        for cluster, centroid in enumerate(result.centroids)
+        if cluster in sums
+    ]
+    schema = "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
+    return lookup_join(result.assignments, small_table(spark, clusters, schema), ["cluster"])
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how far each source is from the others of its language, and its most telling terms."""
+    return audit_sources(read_corpus_table(spark, data_dir))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what every document loses to strings of 200 bytes that occur more than once."""
+    return remove_repeated_strings(read_corpus_table(spark, data_dir)["doc_id", "text"]).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -13,6 +13,7 @@ from tests.llm.test_simhash import plain_fingerprint, plain_groups
 EXPECTED = {
     jobs.benchmark_contamination: jobs_sql.BENCHMARK_CONTAMINATION,
     jobs.exact_copies: jobs_sql.EXACT_COPIES,
+    jobs.source_divergences: jobs_sql.SOURCE_DIVERGENCES,
 }
 
 
