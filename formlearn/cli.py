@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_value_type(parameter),
-                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+                nargs="+" if _takes_several(parameter) else None,
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
                 help=f"default: {parameter.default}" if has_plain_default else None,
@@ -99,6 +99,10 @@ def _is_job(function: Callable) -> bool:
     return first.name == "spark" and returns_result and all(map(_value_type, needed))
 
 
+def _takes_several(parameter: inspect.Parameter) -> bool:
+    return Sequence in map(get_origin, [parameter.annotation, *get_args(parameter.annotation)])
+
+
 def _value_type(parameter: inspect.Parameter) -> type | None:
     """The type that an option's text is converted to; None if text cannot express it."""
     accepted = get_args(parameter.annotation) or (parameter.annotation,)

@@ -1,6 +1,7 @@
 """Take in deliveries of CSV files: check them, load them and sort out what cannot be used.
 
-Wherever files are expected, pass a folder, or a table of `file_name` and `content`.
+Wherever files are expected, pass a folder, a file of any name, plain or compressed, a list of such
+paths, or a table of `file_name` and `content`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,12 +15,10 @@ from formlearn.form import QUESTION_HEADERS, TRAINING_COLUMNS
 from formlearn.models.encoders import AnswerEncoder
 from formlearn.plans.inputs import Screened, answer_encoder
 from formlearn.sources.batches import BatchFolder
-from formlearn.sources.csv_files import open_files, read_records
+from formlearn.sources.csv_files import Files, open_files, read_records
 from formlearn.sources.storage import materialize, output_folder, write_table, write_tables
 from formlearn.sources.tables import ANSWER_SCHEMA
 
-Files = str | DataFrame
-
 POSITION = ("file_name", "record_no")
 RECORD_SCHEMA = f"{ANSWER_SCHEMA}, label string"
 LOADED_SCHEMA = f"file_name string, record_no bigint, kind string, {RECORD_SCHEMA}"
@@ -71,11 +70,14 @@ def check_files(
 ) -> DataFrame:
     """Write a report on each delivered file: its `status`, absent columns and record counts.
 
-    The status is "empty", "missing_columns" or "ok". A bad file does not stop the run.
+    The status is "unreadable" (it cannot be unpacked to its end), "empty", "missing_columns" or
+    "ok". A bad file does not stop the run.
     """
-    records = _delivered_records(spark, _delivery(spark, training, scoring), TRAINING_COLUMNS)
+    delivery = _delivery(spark, training, scoring)
+    records = _delivered_records(spark, delivery, TRAINING_COLUMNS, report_unreadable=True)
     absent = "sort_array(filter(absent_columns, name -> kind = 'training' OR name != 'label'))"
-    status = """CASE WHEN n_records = 0 THEN 'empty'
+    status = """CASE WHEN broken THEN 'unreadable'
+                     WHEN n_records = 0 THEN 'empty'
                      WHEN size(absent_columns) > 0 THEN 'missing_columns'
                      ELSE 'ok' END"""
     report = (
@@ -85,9 +87,10 @@ def check_files(
             F.expr("count_if(shape = 'short') AS n_short"),
             F.expr("count_if(shape = 'overlong') AS n_overlong"),
             F.expr("count_if(complete) AS n_complete"),
+            F.expr("bool_or(shape = 'unreadable') AS broken"),
         )
         .withColumn("absent_columns", F.expr(absent))
-        .selectExpr("file_name", f"{status} AS status", "* EXCEPT (file_name, kind)")
+        .selectExpr("file_name", f"{status} AS status", "* EXCEPT (file_name, kind, broken)")
     )
     return write_table(report, f"{output_folder(spark, output)}/report")
 
@@ -142,18 +145,20 @@ def _qualified_name() -> Column:
 
 
 def _delivered_records(
-    spark: SparkSession, delivery: DataFrame, columns: Sequence[str]
+    spark: SparkSession, delivery: DataFrame, columns: Sequence[str], **options: bool
 ) -> DataFrame:
-    parts = F.split("file_name", "/", 2)
-    return _records(spark, delivery, columns).withColumns({"kind": parts[0], "file_name": parts[1]})
+    records, parts = _records(spark, delivery, columns, **options), F.split("file_name", "/", 2)
+    return records.withColumns({"kind": parts[0], "file_name": parts[1]})
 
 
-def _records(spark: SparkSession, files: Files, columns: Iterable[str]) -> DataFrame:
+def _records(
+    spark: SparkSession, files: Files, columns: Iterable[str], **options: bool
+) -> DataFrame:
     declared = {field.name: field.dataType for field in StructType.fromDDL(RECORD_SCHEMA)}
     schema = StructType()
     for name in columns:
         schema.add(name, declared.get(name, "string"))
-    return read_records(open_files(spark, files), schema, QUESTION_HEADERS)
+    return read_records(open_files(spark, files), schema, QUESTION_HEADERS, **options)
 
 
 def _broken_shape() -> Column:

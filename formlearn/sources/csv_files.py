@@ -1,31 +1,30 @@
 """Read CSV exports by their own headers, keeping each record's position in its file.
 
 Spark's CSV source cannot do this: it applies one column order to all files, reports neither
-record numbers nor field counts, and reads a file with quoted line breaks in a single task. Here
-records are cut out with regular expressions in the JVM. A folder's small files are handled whole,
-with no shuffle. Large ones are read in splits, and a count of quotes tells where records start.
+record numbers nor field counts, reads a file with quoted line breaks in a single task, and passes
+over names that start with an underscore.
 
-A set of files is a DataFrame of `file_name` and `content`. A folder yields one, and so does a
-table into which many small files were packed. Files too large to hold in a row have a `path`
-instead of their content.
+A set of files is a DataFrame with a `file_name`, of one of two kinds. A manifest (see `manifest`)
+has the `path` and `size` of files in storage, which `record_runs` streams. A table into which many
+small files were packed has their `content`. Fields are cut out by regular expressions in the JVM.
 
 Files are UTF-8 with RFC 4180 quoting. A quote that is never closed makes everything up to the next
 quote one malformed record, and a single record has to fit in a task's memory.
 """
 
-import re
-from collections.abc import Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from formlearn.functions.answers import MISSING_MARKS, null_if_missing, quoted
-from formlearn.operators.joins import SizedTable, lookup_join
-from formlearn.session import WHOLE_FILE_BYTES, fetch, parallelism
-from formlearn.sources.storage import listed_files, materialize
-from formlearn.sources.tables import file_stream
+from formlearn.session import fetch, parallelism
+from formlearn.sources.manifest import list_files
+from formlearn.sources.record_runs import RUN_RECORDS, UNREADABLE, read_runs
+
+# The path of a folder or file, several such paths, a manifest, or a table of packed files.
+Files = str | Sequence[str] | DataFrame
 
 # A record runs to the first line end outside quotes; empty lines match nothing.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
@@ -35,51 +34,26 @@ _BYTE_ORDER_MARK = "\ufeff"
 _INTEGER = r"^[+-]?\d+\z"
 _TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _CELL_OR_NULL = f"if(get(cells, i) IN {MISSING_MARKS}, NULL, get(cells, i))"
-_SHAPE = """CASE WHEN first_no + offset = 0 THEN 'header'
-                 WHEN size(raw) = 0 OR concat_ws(',', raw) != record THEN 'malformed'
-                 WHEN size(raw) > width THEN 'overlong'
-                 WHEN size(raw) < width THEN 'short'
-                 ELSE 'regular' END"""
-
-_RUN_RECORDS = 1000
-_PATH_BUCKETS = 2**16
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_NAME = "substring_index(path, '/', -1) AS file_name"
-
-
-def read_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """The `*.csv` files of a folder, or a single file, including files of zero bytes.
-
-    Files whose `file_name` is in `skip` are left out, nearly always without being opened.
-    """
-    scan = _scan_folder(spark, folder)
-    wanted = scan if skip is None else _narrowed_to_others(scan, skip)
-    files = _as_files(wanted).unionByName(_empty_files(scan), allowMissingColumns=True)
-    return open_files(spark, files, skip)
-
+_SHAPE = f"""CASE
+    WHEN first_no = {UNREADABLE} THEN 'unreadable'
+    WHEN first_no + offset = 0 THEN 'header'
+    WHEN size(raw) = 0 OR concat_ws(',', raw) != record THEN 'malformed'
+    WHEN size(raw) > width THEN 'overlong'
+    WHEN size(raw) < width THEN 'short'
+    ELSE 'regular' END"""
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of each `*.csv` file of zero bytes, which scans and streams pass over."""
-    return _empty_files(_scan_folder(spark, folder))
 
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The non-empty `*.csv` files that appear in a folder. Move them in once they are whole."""
-    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return _as_files(reader.option("pathGlobFilter", "*.csv").load(folder))
-
-
-def open_files(
-    spark: SparkSession, files: str | DataFrame, skip: DataFrame | None = None
-) -> DataFrame:
-    """Accept a folder, or a table of `file_name` and `content`, wherever files are expected."""
-    if isinstance(files, str):
-        return read_folder(spark, files, skip)
-    return files if skip is None else files.join(skip, "file_name", "left_anti")
+def open_files(spark: SparkSession, files: Files, skip: DataFrame | None = None) -> DataFrame:
+    """Turn paths into their manifest. Files whose `file_name` is in `skip` are never opened."""
+    listed = files if isinstance(files, DataFrame) else list_files(spark, files)
+    return listed if skip is None else listed.join(skip, "file_name", "left_anti")
 
 
 def read_records(
-    files: DataFrame, schema: StructType | str, headers: Mapping[str, str] | None = None
+    files: DataFrame,
+    schema: StructType | str,
+    headers: Mapping[str, str] | None = None,
+    report_unreadable: bool = False,
 ) -> DataFrame:
     """Parse files into the columns of `schema`, found by exact header text in any order.
 
@@ -94,12 +68,16 @@ def read_records(
     - `complete`: a regular record without a missing cell, counting unknown columns too.
     - `record`: the raw text.
     - `headers` and `cells`: all the file's headers, and the record's text or null under each.
+
+    A file that cannot be read or unpacked is an error. With `report_unreadable`, it ends instead in
+    a row of the shape "unreadable", whose `record_no` is negative and whose `record` says why.
     """
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     texts = ((headers or {}).get(field.name, field.name) for field in fields)
     places = F.array(*(F.array_position("header", text) for text in texts)).cast("array<int>")
     names = F.lit([field.name for field in fields]).cast("array<string>")
-    runs = _record_runs(files).withColumn("header", F.expr(_cells(_raw_fields("header"))))
+    runs = _record_runs(files, report_unreadable)
+    runs = runs.withColumn("header", F.expr(_cells(_raw_fields("header"))))
     records = runs.withColumns({"places": places, "names": names}).selectExpr(
         "* EXCEPT (names)",
         "size(header) AS width",
@@ -130,7 +108,7 @@ def read_records(
 
 def read_csv(
     spark: SparkSession,
-    files: str | DataFrame,
+    files: Files,
     schema: StructType | str | None = None,
     headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -148,36 +126,6 @@ def read_csv(
     return readable.drop("absent_columns", "shape", "complete", "record", "headers", "cells")
 
 
-def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-
-
-def _empty_files(scan: DataFrame) -> DataFrame:
-    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
-    listed = listed_files(scan).selectExpr(name)
-    return listed.join(scan.selectExpr(_FILE_NAME), "file_name", "left_anti")
-
-
-def _narrowed_to_others(scan: DataFrame, skip: DataFrame) -> DataFrame:
-    """Describe the wanted files by a filter of bounded size, which Spark applies to its listing."""
-    bucket = f"pmod(xxhash64(_metadata.file_path), {_PATH_BUCKETS})"
-    changed = "unix_micros(_metadata.file_modification_time)"
-    listed = scan.selectExpr(_FILE_NAME, f"{bucket} AS bucket", f"{changed} AS changed")
-    wanted = listed.join(skip, "file_name", "left_anti").groupBy("bucket").min("changed")
-    if not (oldest := dict(wanted.collect())):
-        return scan.where("false")
-    buckets = ", ".join(map(str, oldest))
-    return scan.where(f"{changed} >= {min(oldest.values())} AND {bucket} IN ({buckets})")
-
-
-def _as_files(scan: DataFrame) -> DataFrame:
-    # Spark applies this filter to the listing, so no large file is opened here.
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(scan.sparkSession)
-    small = scan.where(is_small).selectExpr(_FILE_NAME, "string(content) AS content")
-    large = scan.where(~is_small).selectExpr(_FILE_NAME, "_metadata.file_path AS path")
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def _header_texts(files: DataFrame) -> list[str]:
     """The distinct headers of all files, in the order in which they usually stand."""
     heads = _record_runs(files).where("first_no = 0")
@@ -187,25 +135,14 @@ def _header_texts(files: DataFrame) -> list[str]:
     return found.sort_by([("place", "ascending"), ("text", "ascending")])["text"].to_pylist()
 
 
-def _record_runs(files: DataFrame) -> DataFrame:
+def _record_runs(files: DataFrame, report_unreadable: bool = False) -> DataFrame:
     """Runs of consecutive `records` from number `first_no` on, with their file's raw `header`."""
     if "path" not in files.columns:
         return _split_packed_files(files)
-    small, large = files.where("path IS NULL"), files.where("path IS NOT NULL")
-    # One short string per file of many megabytes, which planning a scan needs anyway.
-    paths = [row.path for row in large.select("path").collect()]
-    if not paths:
-        return _split_whole_files(small)
-
-    records = _split_large_files(files.sparkSession, paths)
-    first_records = records.where("record_no = 0").selectExpr("path", "record AS header")
-    heads = SizedTable.compute(
-        large.select("file_name", "path").join(first_records, "path", "left")
-    )
-    singles = records.selectExpr("path", "record_no AS first_no", "array(record) AS records")
-    only_blank_lines = heads.rows.where("header IS NULL").drop("header")
-    whole = _split_whole_files(small.unionByName(only_blank_lines, allowMissingColumns=True))
-    return whole.unionByName(lookup_join(singles, heads, ["path"], "inner").drop("path"))
+    stored = read_runs(files.where("path IS NOT NULL"), report_unreadable)
+    if "content" not in files.columns:
+        return stored
+    return stored.unionByName(_split_packed_files(files.where("path IS NULL")))
 
 
 def _split_whole_files(files: DataFrame) -> DataFrame:
@@ -220,59 +157,16 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
 
 def _split_packed_files(files: DataFrame) -> DataFrame:
     """Cut packed files into runs in one scan, and deal these out, so no file is parsed alone."""
-    runs = f"transform(starts, i -> (bigint(i), slice(records, i + 1, {_RUN_RECORDS})))"
+    runs = f"transform(starts, i -> (bigint(i), slice(records, i + 1, {RUN_RECORDS})))"
     n_tasks = max(parallelism(files.sparkSession), files.rdd.getNumPartitions())
     return (
         _split_whole_files(files)
-        .withColumn("starts", F.expr(f"sequence(0, size(records) - 1, {_RUN_RECORDS})"))
+        .withColumn("starts", F.expr(f"sequence(0, size(records) - 1, {RUN_RECORDS})"))
         .selectExpr("file_name", "header", f"inline({runs}) AS (first_no, records)")
         .repartition(n_tasks, "file_name", "first_no")
     )
 
 
-def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Number the records of files that many tasks read, each a split of the lines.
-
-    A line starts a record if it is not empty and an even number of quotes precede it. A split
-    cannot know whether it begins inside quotes, so it counts its records for both cases; one
-    summary row per split then settles which case holds and how many records came before.
-    """
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS serial",
-        "make_valid_utf8(value) AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-        r"value NOT IN ('', '\r') AS filled",
-    )
-    so_far = Window.partitionBy("path", "split").orderBy("serial")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = (F.expr(f"count_if(filled AND parity = {case})").over(so_far) for case in (0, 1))
-    lines = lines.withColumn("parity", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
-    lines = materialize(lines.withColumn("starts", F.array(*starts)))
-
-    earlier = Window.partitionBy("path").orderBy("split")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.expr("sum(odd) AS odd"), F.expr("array(max(starts[0]), max(starts[1])) AS starts"))
-        .withColumn("quoted", (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2).cast("int"))
-        .withColumn("before", F.coalesce(F.expr("sum(starts[quoted])").over(earlier), F.lit(0)))
-        .drop("odd", "starts")
-    )
-    numbered = lookup_join(lines, splits, ["path", "split"], "inner")
-    numbered = numbered.withColumn("record_no", F.expr("before + starts[quoted] - 1"))
-
-    is_fragment = F.expr("odd = 1 OR parity != quoted")
-    whole = numbered.where(~is_fragment).where("filled").select("path", "record_no", "line")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "line")))["line"]
-    mended = numbered.where(is_fragment).groupBy("path", "record_no")
-    mended = mended.agg(F.array_join(in_order, "\n").alias("line"))
-    record = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
-    return whole.unionByName(mended).select("path", "record_no", record)
-
-
 def _raw_fields(record: str) -> str:
     """SQL for the fields of a record, still in their quotes."""
     return f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"

@@ -95,17 +95,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once into a reliable checkpoint, which keeps its partitions as they are."""
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
-    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    _scoped_tables.get([]).append(folder)
+    _scoped_tables.get([]).append(_checkpoint_folder(stored))
     return stored
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file in the listing that Spark holds for a scan, dealt over the cluster."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+class LatestCheckpoint:
+    """The state of an iteration, as `rows`. Only its newest checkpoint is kept in storage."""
+
+    def __init__(self, start: DataFrame):
+        self.rows, self._folder = start, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Compute the next state, which may derive from the present one, and drop that."""
+        stored = checkpoint(df)
+        self.discard()
+        self.rows, self._folder = stored, _checkpoint_folder(stored)
+        return stored
+
+    def discard(self) -> None:
+        """Remove the checkpoint that `replace` made last."""
+        if self._folder:
+            file_system, path = _locate(self.rows.sparkSession, self._folder)
+            file_system.delete(path, True)
 
 
 def small_table(spark: SparkSession, rows: Mapping | list[Mapping], schema: str) -> DataFrame:
@@ -130,16 +141,21 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_text(spark, path, json.dumps(value) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
     file_system, source = _locate(spark, path)
     stream = file_system.open(source)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     file_system, path = _locate(spark, pattern)
@@ -154,6 +170,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def _checkpoint_folder(stored: DataFrame) -> str:
+    return stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
 @cache
 def _scratch_folder(shared: str) -> str:
     """This process's own folder for intermediate tables; it is removed when Spark exits."""

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from formlearn.form import FREE_TEXTS
 from formlearn.functions.text import answer_text, words
-from formlearn.operators.joins import SizedTable, lookup_join, within_key_ranges
 from formlearn.operators.vocabulary import number_words
 from formlearn.plans.deliveries import training_examples
 from formlearn.plans.inputs import answer_encoder
-from formlearn.session import spread
 from formlearn.sources.batches import Batch, BatchFolder, KeyedTable
-from formlearn.sources.csv_files import empty_files, stream_folder
 from formlearn.sources.storage import (
     checkpoint,
     output_folder,
@@ -20,7 +17,8 @@ from formlearn.sources.storage import (
     write_tables,
 )
 from formlearn.sources.tables import stream_table
-from formlearn.streaming.sink import run_stream
+from formlearn.streaming.arrivals import arrived_files, watch_folder
+from formlearn.streaming.sink import run_stream, stream_checkpoint
 
 FEATURES_SCHEMA = "file_name string, record_no bigint, features array<double>, label string"
 VOCABULARY_SCHEMA = "word string, word_id bigint, n_responses bigint"
@@ -34,20 +32,17 @@ def watch_training_files(
 ) -> DataFrame:
     """Append the complete records of arriving CSV files to a table of encoded `features`.
 
-    Files without the needed columns, broken records and unreadable ratings go to `quarantine`.
+    Files may be plain or compressed. Those without the needed columns, broken records and
+    unreadable ratings go to `quarantine`.
     """
     store = BatchFolder(spark, output_folder(spark, output))
-    reported = KeyedTable(store, "empty_files", "file_name string", merge=DataFrame.distinct)
 
-    def append(files: DataFrame, batch: Batch) -> None:
-        # A file of zero bytes starts a batch but is not among its rows, so the folder is asked.
-        empty = checkpoint(empty_files(spark, folder).subtract(reported.versions()))
-        reported.upsert(empty, batch)
-        files = files.unionByName(empty, allowMissingColumns=True)
+    def append(_: DataFrame, batch: Batch) -> None:
+        files = arrived_files(spark, stream_checkpoint(store), batch.number)
         examples = training_examples(spark, files, answer_encoder(value_type="double"))
         write_tables(batch.folder, features=examples.rows, quarantine=examples.quarantine)
 
-    run_stream(stream_folder(spark, folder), store, append, poll_seconds)
+    run_stream(watch_folder(spark, folder), store, append, poll_seconds)
     return store.read("features", FEATURES_SCHEMA)
 
 
@@ -56,32 +51,35 @@ def stream_vocabulary(
 ) -> DataFrame:
     """Grow a vocabulary with stable ids from new responses, and count the responses per word.
 
-    The ids of the responses seen so far are stored too, so a repeated delivery counts once.
+    The ids of the responses seen so far and the count of every word are keyed state in Spark's
+    state store, so a repeated delivery counts once, and a batch looks up its own words only. A word
+    gets its id in the batch that is both the first and the latest to have it.
     """
     store = BatchFolder(spark, output_folder(spark, output))
-    vocabulary = KeyedTable(store, "vocabulary", VOCABULARY_SCHEMA, _add_counts)
-    seen = KeyedTable(store, "seen", "row_id bigint", merge=DataFrame.distinct)
-
-    def merge(responses: DataFrame, batch: Batch) -> None:
-        earlier = within_key_ranges(seen.versions(), responses, "row_id")
-        fresh = checkpoint(responses.distinct().join(earlier, "row_id", "left_anti"))
-        seen.upsert(fresh.select("row_id"), batch)
-
-        used = spread(fresh).select(F.explode(F.array_distinct(words("text"))).alias("word"))
-        counts = SizedTable.compute(used.groupBy("word").agg(F.count("*").alias("n_responses")))
-        stored = vocabulary.versions().select("word", "word_id")
-        known = SizedTable.compute(lookup_join(stored, counts, ["word"], "inner").distinct())
+    vocabulary = KeyedTable(store, "vocabulary", VOCABULARY_SCHEMA, _latest_counts)
+
+    def merge(changed: DataFrame, batch: Batch) -> None:
+        changed = checkpoint(changed)
+        new, known = changed.where("is_new"), changed.where("NOT is_new")
         last_size = f"{store.path(batch.number - 1)}/{_SIZE_FILE}"
         n_before = read_json(spark, last_size) if batch.number else 0
-        added = number_words(counts.rows.join(known.rows, "word", "left_anti"), n_before)
-        vocabulary.upsert(known.rows.unionByName(added), batch)
-        write_json(spark, f"{batch.folder}/{_SIZE_FILE}", n_before + counts.n_rows - known.n_rows)
+        rows = number_words(new, n_before).unionByName(known, allowMissingColumns=True)
+        vocabulary.upsert(rows.drop("is_new"), batch)
+        write_json(spark, f"{batch.folder}/{_SIZE_FILE}", n_before + new.count())
 
     stream = stream_table(spark, data_dir, "new_responses")
     texts = stream.select("row_id", answer_text(*FREE_TEXTS).alias("text"))
-    run_stream(texts, store, merge, poll_seconds)
+    # In a stream the current time is that of the batch, and stays the same when it is replayed.
+    uses = texts.dropDuplicates(["row_id"]).select(
+        F.explode(F.array_distinct(words("text"))).alias("word"), F.now().alias("batch_time")
+    )
+    counts = uses.groupBy("word").agg(
+        F.expr("count(*) AS n_responses"), F.expr("min(batch_time) = max(batch_time) AS is_new")
+    )
+    run_stream(counts, store, merge, poll_seconds, stateful=True)
     return vocabulary.read()
 
 
-def _add_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("word", "word_id").agg(F.sum("n_responses").alias("n_responses"))
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """Only a word's first row has its id, and its count never falls."""
+    return rows.groupBy("word").agg(*(F.max(n).alias(n) for n in ("word_id", "n_responses")))

@@ -3,35 +3,57 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from formlearn.session import parallelism, temporary_settings
 from formlearn.sources.batches import Batch, BatchFolder
 from formlearn.sources.storage import scratch_scope
 
+# State lies on the executors' disks rather than their heaps, and only its changes are uploaded.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
+
+def stream_checkpoint(store: BatchFolder) -> str:
+    """Where Spark keeps the logs and the state of the stream that writes to a folder."""
+    return f"{store.folder}/checkpoint"
+
 
 def run_stream(
     stream: DataFrame,
     store: BatchFolder,
     write_batch: Callable[[DataFrame, Batch], object],
     poll_seconds: int | None = None,
-) -> None:
+    stateful: bool = False,
+) -> StreamingQuery:
     """Have `write_batch` write each micro-batch's tables, and commit them under its number.
 
     After a crash Spark replays the last micro-batch with the same number and rows. If that number
     was committed the replay is skipped, and otherwise nothing of the first attempt is visible.
+
+    A `stateful` stream aggregates in Spark's state store, and a batch holds the rows that changed.
     """
 
     def process(rows: DataFrame, number: int) -> None:
         if not store.has(number):
             with scratch_scope(store.spark), store.commit(number) as batch:
                 write_batch(rows, batch)
+        elif stateful:
+            # The state advances only if the rows are computed.
+            rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(process)
+    writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(process)
     if poll_seconds:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
     # By default Spark spends one task on each file of a batch just to look up its size.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(store.spark)}
-    with temporary_settings(store.spark, listing):
-        writer.option("checkpointLocation", f"{store.folder}/checkpoint").start().awaitTermination()
+    with temporary_settings(store.spark, listing | _STATE_STORE if stateful else listing):
+        query = writer.option("checkpointLocation", stream_checkpoint(store)).start()
+        query.awaitTermination()
+    return query

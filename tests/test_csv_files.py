@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formlearn.session import temporary_settings
-from formlearn.sources.csv_files import read_csv, read_folder, read_records
+from formlearn.sources.csv_files import open_files, read_csv, read_records
 from formlearn.sources.storage import small_table
 from tests import brute_force as plain
 from tests.helpers import large_scale_strategies
@@ -94,7 +94,7 @@ def test_bad_files_are_described_and_stop_nothing(spark, tmp_path, any_strategy)
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    records = read_records(read_folder(spark, str(tmp_path)), "a int")
+    records = read_records(open_files(spark, str(tmp_path)), "a int")
     described = records.select("file_name", "record_no", "absent_columns", "shape")
     assert sorted(described.collect()) == [
         ("binary.csv", 0, ["a"], "header"),
@@ -129,10 +129,9 @@ def test_columns_are_found_when_no_schema_is_given(spark, tmp_path):
 
 
 def test_skipped_files_are_not_opened(spark, tmp_path):
-    (tmp_path / "old.csv").write_text("a\n" + "1\n" * 99)
+    # Opening this one would fail, as it is not what its name says.
+    (tmp_path / "old.csv.gz").write_text("a\n1")
     (tmp_path / "new.csv").write_text("a\n2")
-    skip = small_table(spark, {"file_name": ["old.csv"]}, "file_name string")
-    # Spark fails when asked for the content of a file over this length.
-    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 9}):
-        files = read_folder(spark, str(tmp_path), skip)
-        assert read_csv(spark, files, "a int").collect() == [("new.csv", 1, 2)]
+    skip = small_table(spark, {"file_name": ["old.csv.gz"]}, "file_name string")
+    files = open_files(spark, str(tmp_path), skip)
+    assert read_csv(spark, files, "a int").collect() == [("new.csv", 1, 2)]

@@ -1,5 +1,6 @@
 """Streams and rerunnable jobs: arrival order, batch boundaries and crashes change nothing."""
 
+import gzip
 import os
 import shutil
 import time
@@ -9,6 +10,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,12 +23,13 @@ from formlearn.plans import deliveries, scoring, text
 from formlearn.sources import batches
 from formlearn.sources.batches import BatchFolder, KeyedTable
 from formlearn.sources.storage import checkpoint, list_names
-from formlearn.streaming import features, grading, learning, predicting, results_sql
+from formlearn.streaming import arrivals, features, grading, learning, predicting, results_sql
 from tests import brute_force as plain
 from tests.helpers import (
     assert_same_rows,
     duck_tables,
     large_scale_strategies,
+    recorded_plans,
     rows_of,
     share_correct,
 )
@@ -150,6 +153,29 @@ def test_vocabulary_keeps_its_ids_and_leaves_no_checkpoints(spark, awkward_dir,
     assert all(ids[row["word"]] == row["word_id"] for rows in earlier for row in rows)
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_vocabulary(
+    spark, tmp_path, output, monkeypatch
+):
+    def deliver(row_id, text):
+        rows = pa.table({"row_id": [row_id], "usage_text": [text]})
+        pq.write_to_dataset(rows, tmp_path / "new_responses.parquet")
+        return features.stream_vocabulary(spark, str(tmp_path), output)
+
+    run, queries = features.run_stream, []
+    monkeypatch.setattr(features, "run_stream", lambda *a, **k: queries.append(run(*a, **k)))
+    deliver(1, " ".join(f"w{n}" for n in range(20_000)))
+    deliver(2, "w7")
+    with recorded_plans() as plans:
+        vocabulary = deliver(3, "w7 w19999 new")
+    states = queries[-1].lastProgress.stateOperators
+    assert sum(state.numRowsTotal for state in states) == 20_001 + 3
+    assert 3 <= sum(state.customMetrics["rocksdbGetCount"] for state in states) < 50
+    assert not sum(state.customMetrics["rocksdbTotalBytesReadThroughIterator"] for state in states)
+    assert plans and not [plan for plan in plans if "FileScan" in plan and "word_id" in plan]
+    changed = vocabulary.where("n_responses > 1 OR word_id = 20000").drop("word_id")
+    assert sorted(changed.collect()) == [("new", 1), ("w19999", 2), ("w7", 3)]
+
+
 def test_network_scoring(spark, awkward_dir, replay, output):
     *_, final = replay(predicting.stream_network_scoring, awkward_dir, "feature_vectors")
     table = plain.table(awkward_dir, "feature_vectors")
@@ -197,6 +223,8 @@ def test_arriving_files(spark, awkward_dir, any_strategy, tmp_path, output, cras
         for file in files[part::3]:
             (folder / file["file_name"]).write_bytes(file["content"].encode())
         (folder / f"nothing {part}+.csv").touch()
+        (folder / f"packed {part}.csv.gz").write_bytes(gzip.compress(b"label\na,b"))
+        (folder / f"partial {part}.csv.tmp").write_text("label\na,b")
 
     *_, final = in_three_runs(
         deliver, crash, features.watch_training_files, spark, str(folder), output
@@ -205,7 +233,7 @@ def test_arriving_files(spark, awkward_dir, any_strategy, tmp_path, output, cras
     reasons = Counter(
         row.reason for row in spark.read.parquet(f"{output}/batch-*/quarantine").collect()
     )
-    assert reasons["overlong"] == sum(
+    assert reasons["overlong"] == 3 + sum(
         row["overlong"] for row in plain.file_records(awkward_dir, "training")
     )
     assert reasons["missing_columns: academic_use"] == 1 and reasons["unreadable_rating"]
@@ -216,6 +244,22 @@ def test_arriving_files(spark, awkward_dir, any_strategy, tmp_path, output, cras
     assert_same_rows(spark.read.parquet(f"{output}/batch-*/quarantine"), in_one_go)
 
 
+def test_a_batch_finds_its_own_files_in_the_stream_log(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(arrivals, "_FILES_PER_BATCH", 1)
+    folder, names = tmp_path / "in 100%", [f"{n} é+%20.CSV.gz" for n in range(11)]
+    folder.mkdir()
+    for written_at, name in enumerate(names, int(time.time()) - 100):
+        (folder / name).write_bytes(gzip.compress(b"a\n1") if name != names[9] else b"")
+        os.utime(folder / name, (written_at, written_at))
+    writer = arrivals.watch_folder(spark, str(folder)).writeStream.foreachBatch(lambda *_: None)
+    writer.trigger(availableNow=True).start(checkpointLocation=output).awaitTermination()
+    # A listing would also find this file, and those of the other batches.
+    (folder / "later.csv").touch()
+    for number in (0, 9, 10):
+        [file] = arrivals.arrived_files(spark, output, number).collect()
+        assert (file.file_name, file.size == 0) == (names[number], number == 9)
+
+
 def test_a_keyed_table_needs_no_batch_before_its_latest_snapshot(spark, output):
     store = BatchFolder(spark, output)
     totals = KeyedTable(
