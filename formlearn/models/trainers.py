@@ -2,7 +2,9 @@
 
 import copy
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -21,11 +23,11 @@ from formlearn.training.network import Network
 from formlearn.training.optimizers import make_optimizer
 from formlearn.training.schedules import epoch_rates
 
-_EPOCH_RUNNERS = {"consecutive": descend_in_step, "sharded": descend_in_shards}
+_BATCHINGS = ["consecutive", "sharded"]
 # What decides a run's updates. It is saved with the model, and a resumed run must agree in it.
 _TRAINING_SETTINGS = (
     "activation leak regularization classes optimizer learning_rate batch_size batching "
-    "shard_rows seed max_gradient_norm"
+    "shard_rows rounds_per_epoch seed max_gradient_norm"
 ).split()
 
 
@@ -63,8 +65,10 @@ class NetworkClassifier(_NetworkEstimator):
     """Train a network by gradient descent.
 
     Without a `batch_size`, each epoch is one exact step over all rows. With one, random shards of
-    `shard_rows` step through their own batches side by side, and are averaged once per epoch.
-    Either way an epoch is one Spark job, at any size.
+    `shard_rows` step through their own batches side by side, and are then averaged. By default that
+    is one Spark job per epoch, at any size, in which more rows make for steadier steps but not for
+    more of them. With `rounds_per_epoch`, the shards take turns in that many jobs, each starting
+    from the average of the one before. As many rounds as shards are plain sequential descent.
 
     Choose "consecutive" `batching` for a few large batches that follow `id_col`. Each is then an
     exact step, and a Spark job of its own.
@@ -76,6 +80,7 @@ class NetworkClassifier(_NetworkEstimator):
     batch_size = Setting("rows per update; None for all")
     batching = Setting("sharded or consecutive", "sharded")
     shard_rows = Setting("rows that one copy of the model learns from between averagings", 4096)
+    rounds_per_epoch = Setting("the groups in which the shards of an epoch take turns", 1)
     id_col = Setting("identifies a row; only needed for mini-batches", "row_id")
     seed = Setting("decides the starting weights and the shards", 0)
     max_gradient_norm = Setting("if set, longer gradients are scaled down to this length")
@@ -104,17 +109,16 @@ class NetworkClassifier(_NetworkEstimator):
         That loss leaves out the penalty, and the earliest epoch wins a tie.
         """
         history, best, best_loss = [], None, np.inf
-        validation = self._examples(validation)
-        with self._blocks(train) as blocks, TrainingBlocks.whole(validation) as held:
-            training = _Training(train.sparkSession, self, blocks)
-            model, run = training.model, training.run
-            while not run.finished and not (best and history[-1]["epoch"] >= best[0] + patience):
-                self._epoch_runner()(blocks, [run])
-                n, loss_sum = held.sum_blocks(partial(_cross_entropy, run.network))
-                history.append(model.epoch_history()[-1] | {"validation_loss": float(loss_sum / n)})
-                if loss_sum / n < best_loss:
-                    best = history[-1]["epoch"], copy.deepcopy((model.weights, model.progress))
-                    best_loss = loss_sum / n
+        with Cohort([self], train, validation) as cohort:
+            [model] = cohort.models
+            for epoch in range(model.progress.epochs_done, self.settings.n_epochs):
+                cohort.train([0], epoch + 1)
+                [loss] = cohort.validation_losses([0])
+                history.append(model.epoch_history()[-1] | {"validation_loss": loss})
+                if loss < best_loss:
+                    best, best_loss = (epoch, copy.deepcopy((model.weights, model.progress))), loss
+                if best and epoch >= best[0] + patience:
+                    break
         if best is None:
             raise ValueError("No epoch was left to run")
         return EarlyStop(NetworkModel(*best[1], **vars(model.settings)), best[0], history)
@@ -125,17 +129,21 @@ class NetworkClassifier(_NetworkEstimator):
     def _layout(self) -> tuple:
         """Estimators with the same layout can train on the same blocks."""
         s = self.settings
-        if s.batching not in _EPOCH_RUNNERS:
-            raise ValueError(f"Unknown batching {s.batching!r}; use one of {list(_EPOCH_RUNNERS)}")
+        if s.batching not in _BATCHINGS:
+            raise ValueError(f"Unknown batching {s.batching!r}; use one of {_BATCHINGS}")
         if s.batch_size is not None and s.batch_size < 1:
             raise ValueError(f"A batch needs at least one row, not {s.batch_size}")
-        in_shards = self._epoch_runner() is descend_in_shards
-        arrangement = (s.seed, s.shard_rows) if in_shards else s.batch_size
+        if s.rounds_per_epoch < 1:
+            raise ValueError(f"An epoch needs at least one round, not {s.rounds_per_epoch}")
+        in_shards = s.batch_size is not None and s.batching == "sharded"
+        arrangement = (s.seed, s.shard_rows, s.rounds_per_epoch) if in_shards else s.batch_size
         return s.features_col, s.target_col, s.weight_col, s.id_col, arrangement
 
     def _epoch_runner(self) -> Callable[[TrainingBlocks, Sequence[Run]], None]:
         s = self.settings
-        return descend_in_step if s.batch_size is None else _EPOCH_RUNNERS[s.batching]
+        if s.batch_size is None or s.batching == "consecutive":
+            return descend_in_step
+        return partial(descend_in_shards, n_rounds=s.rounds_per_epoch)
 
     def _blocks(self, dataset: DataFrame) -> TrainingBlocks:
         s = self.settings
@@ -169,18 +177,61 @@ class SoftmaxRegression(_NetworkEstimator):
 
 def fit_together(estimators: Sequence[NetworkClassifier], dataset: DataFrame) -> list[NetworkModel]:
     """Train several networks in shared passes: each Spark job advances all of them."""
-    models = {}
-    for layout in dict.fromkeys(estimator._layout() for estimator in estimators):
-        group = [estimator for estimator in estimators if estimator._layout() == layout]
-        run_epoch = group[0]._epoch_runner()
-        with group[0]._blocks(dataset) as blocks:
-            trainings = [_Training(dataset.sparkSession, estimator, blocks) for estimator in group]
-            while going := [training for training in trainings if not training.run.finished]:
+    with Cohort(estimators, dataset) as cohort:
+        cohort.train(range(len(estimators)))
+    return cohort.models
+
+
+class Cohort(ExitStack):
+    """The `models` of several estimators while they train. Members are given by their positions.
+
+    Use it as a context manager: entering packs and caches the rows, once for all members that
+    arrange them alike, and leaving frees them.
+    """
+
+    def __init__(
+        self,
+        estimators: Sequence[NetworkClassifier],
+        train: DataFrame,
+        validation: DataFrame | None = None,
+    ):
+        super().__init__()
+        self._estimators, self._train, self._validation = estimators, train, validation
+        self._layouts = [estimator._layout() for estimator in estimators]
+
+    def __enter__(self) -> "Cohort":
+        with ExitStack() as cached:
+            self._passes = {
+                layout: (one._epoch_runner(), cached.enter_context(one._blocks(self._train)))
+                for layout, one in dict(zip(self._layouts, self._estimators)).items()
+            }
+            self._trainings = [
+                _Training(self._train.sparkSession, estimator, self._passes[layout][1])
+                for layout, estimator in zip(self._layouts, self._estimators)
+            ]
+            if self._validation is not None:
+                if self._validation.isEmpty():
+                    raise ValueError("There are no validation rows")
+                held = TrainingBlocks.whole(self._estimators[0]._examples(self._validation))
+                self._held = cached.enter_context(held)
+            self.push(cached.pop_all())
+        self.models = [training.model for training in self._trainings]
+        return self
+
+    def train(self, members: Sequence[int], n_epochs: float = math.inf) -> None:
+        """Advance some members until they are finished, or have done `n_epochs` in total."""
+        for layout, (run_epoch, blocks) in self._passes.items():
+            going = [self._trainings[n] for n in members if self._layouts[n] == layout]
+            while going := [training for training in going if training.is_short_of(n_epochs)]:
                 run_epoch(blocks, [training.run for training in going])
                 for training in going:
                     training.save_epoch()
-        models |= {estimator: training.model for estimator, training in zip(group, trainings)}
-    return [models[estimator] for estimator in estimators]
+
+    def validation_losses(self, members: Sequence[int]) -> list[float]:
+        """Some members' mean cross-entropy on the validation rows, from a single pass."""
+        networks = [self._trainings[n].run.network for n in members]
+        sums = self._held.sum_blocks(partial(_cross_entropies, networks))
+        return (sums[1:] / sums[0]).tolist()
 
 
 class _Training:
@@ -209,6 +260,10 @@ class _Training:
             s.max_gradient_norm,
         )
 
+    def is_short_of(self, n_epochs: float) -> bool:
+        """Whether the run has epochs left, and has done fewer than the given number."""
+        return not self.run.finished and self.model.progress.epochs_done < n_epochs
+
     def save_epoch(self) -> None:
         """Commit weights, moments and history as one unit, if a progress folder is set."""
         if self._epochs:
@@ -216,7 +271,7 @@ class _Training:
                 self.model.save(batch.folder)
 
 
-def _cross_entropy(network: Network, block: Block) -> np.ndarray:
-    """A block's size and summed loss."""
-    log_probabilities = network.forward(block.features)[0]
-    return np.array([block.weights.sum(), -(block.targets * log_probabilities).sum()])
+def _cross_entropies(networks: Sequence[Network], block: Block) -> np.ndarray:
+    """A block's size, followed by each network's summed loss."""
+    sums = (-(block.targets * network.forward(block.features)[0]).sum() for network in networks)
+    return np.array([block.weights.sum(), *sums])

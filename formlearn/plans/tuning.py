@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from formlearn.form import CLASSES
 from formlearn.functions.vectors import is_finite_vector, top_class
+from formlearn.models.halving import successive_halving
 from formlearn.models.network import HISTORY_SCHEMA, NetworkModel
 from formlearn.models.trainers import NetworkClassifier
 from formlearn.models.tuning import SearchResult, Trial, grid_search, search_k
 from formlearn.operators.networks import evaluate_networks
-from formlearn.plans.inputs import Screened, labelled, stored_network
+from formlearn.plans.inputs import Screened, labelled, stored_network, stored_networks
 from formlearn.sources.storage import (
     output_folder,
     small_table,
+    write_json,
     write_table,
     write_tables,
     write_text,
@@ -96,6 +98,38 @@ def tune_regularization(
     return report_search(spark, SearchResult(trials), schema, output_folder(spark, output))
 
 
+def tune_successive_halving(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rates: Sequence[float] = (0.001, 0.003, 0.01, 0.03),
+    first_epochs: int = 5,
+) -> DataFrame:
+    """Choose a stored network and a rate for Adam, training only the better half further each time.
+
+    Returns each candidate's validation loss at every judging that it reaches. Also writes
+    `best_settings.json` and saves the best `model`. Ties go to the first name, then the first rate.
+    """
+    output = output_folder(spark, output)
+    candidates = {
+        (name, index, rate): NetworkClassifier.continuing(
+            model, optimizer="adam", learning_rate=rate
+        )
+        for name, model in stored_networks(spark, data_dir).items()
+        for index, rate in enumerate(rates)
+    }
+    result = successive_halving(candidates, *_train_and_validation(spark, data_dir), first_epochs)
+    names = ("model_name", "rate_index", "learning_rate", "epochs", "validation_loss", "kept")
+    best, *rows = (dict(zip(names, (*j[0], *j[1:]))) for j in [result.best, *result.judgings])
+    write_json(spark, f"{output}/best_settings.json", best)
+    result.models[result.best.candidate].save(f"{output}/model")
+    schema = (
+        "model_name string, rate_index int, learning_rate double, epochs int, "
+        "validation_loss double, kept boolean"
+    )
+    return write_table(small_table(spark, rows, schema), f"{output}/scores")
+
+
 def tune_dense_knn_k(
     spark: SparkSession,
     data_dir: str,

@@ -93,25 +93,30 @@ class TrainingBlocks:
         blocks = self._blocks.where(f"batch = {batch}") if self.n_batches > 1 else self._blocks
         return self._sum(blocks, lambda found: (term(block) for _, block in found))
 
-    def sum_shards(self, term: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """Add up a vector over the shards, each of which is passed as one block."""
+    def sum_shards(self, term: Callable[[Block], np.ndarray], shards: range) -> np.ndarray:
+        """Add up a vector over some shards, each passed as one block; 0 if they have no rows."""
 
         def terms(found: Iterator[tuple[int, Block]]) -> Iterator[np.ndarray]:
             for _, shard in groupby(found, itemgetter(0)):
                 yield term(Block(*map(np.concatenate, zip(*map(itemgetter(1), shard)))))
 
-        return self._sum(self._blocks, terms)
+        chosen = self._blocks.where(F.col("batch").between(shards[0], shards[-1]))
+        return self._sum(chosen if len(shards) < self.n_batches else self._blocks, terms)
 
     def _sum(self, blocks: DataFrame, terms: Callable) -> np.ndarray:
-        """Each task sends on one vector; many of them are added up in a tree of tasks."""
+        """Each task sends on one vector."""
         sums = blocks.mapInArrow(lambda batches: _total(terms(_unpack(batches))), "vector binary")
-        n_sums = self._n_tasks
-        while n_sums > _FAN_IN:
-            n_sums = math.ceil(n_sums / _FAN_IN)
-            sums = sums.repartition(n_sums).mapInArrow(
-                lambda batches: _total(_vectors(batches)), "vector binary"
-            )
-        return sum(np.frombuffer(row.vector) for row in sums.collect())
+        return add_up(sums, self._n_tasks)
+
+
+def add_up(sums: DataFrame, n_sums: int) -> np.ndarray:
+    """Add up about `n_sums` rows of a packed `vector`, in a tree of tasks if they are many."""
+    while n_sums > _FAN_IN:
+        n_sums = math.ceil(n_sums / _FAN_IN)
+        sums = sums.repartition(n_sums).mapInArrow(
+            lambda batches: _total(_vectors(batches)), "vector binary"
+        )
+    return sum(np.frombuffer(row.vector) for row in sums.collect())
 
 
 def _measure(rows: DataFrame) -> Row:

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -100,19 +101,26 @@ def descend_in_step(blocks: TrainingBlocks, runs: Sequence[Run]) -> None:
         run.progress.epochs_done += 1
 
 
-def descend_in_shards(blocks: TrainingBlocks, runs: Sequence[Run]) -> None:
-    """Run one epoch as a single Spark job, however small the batches are.
+def descend_in_shards(blocks: TrainingBlocks, runs: Sequence[Run], n_rounds: int = 1) -> None:
+    """Run one epoch as one Spark job per round, however small the batches are.
 
-    Every shard steps through its own mini-batches from the same starting point, and weights and
-    moments are then averaged by shard size (Zinkevich et al. 2010; McDonald et al. 2010).
+    Each round has its own part of the shards. They all step through their mini-batches from the
+    same starting point, and weights and moments are then averaged by shard size (Zinkevich et al.
+    2010; McDonald et al. 2010). The history gets one line per round.
     """
-    total = blocks.sum_shards(partial(_descend_locally, runs))
-    n, sizes = total[0], [2 + sum(map(len, run.state)) for run in runs]
-    for run, mean in zip(runs, _cut(total[1:] / n, sizes)):
-        run.progress.n_updates = int(np.rint(mean[1]))
-        for vector, averaged in zip(run.state, np.split(mean[2:], len(run.state))):
-            vector[:] = averaged
-        run.record(0, n, mean[0])
+    n_rounds = min(n_rounds, blocks.n_batches)
+    bounds = (number * blocks.n_batches // n_rounds for number in range(n_rounds + 1))
+    for number, shards in enumerate(pairwise(bounds)):
+        total = blocks.sum_shards(partial(_descend_locally, runs), range(*shards))
+        if not np.any(total):
+            continue
+        n, sizes = total[0], [2 + sum(map(len, run.state)) for run in runs]
+        for run, mean in zip(runs, _cut(total[1:] / n, sizes)):
+            run.progress.n_updates = int(np.rint(mean[1]))
+            for vector, averaged in zip(run.state, np.split(mean[2:], len(run.state))):
+                vector[:] = averaged
+            run.record(number, n, mean[0])
+    for run in runs:
         run.progress.epochs_done += 1
 
 

@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from formlearn.models.network import NetworkModel
 from formlearn.models.trainers import NetworkClassifier, SoftmaxRegression
 from formlearn.sources.storage import small_table
 from formlearn.training.lbfgs import NotConvergedError
 from formlearn.training.network import ACTIVATIONS, Network, initial_weights
 from formlearn.training.optimizers import make_optimizer
 from formlearn.training.schedules import epoch_rates
+from tests.brute_force import Net, matrices
+from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +128,32 @@ def test_sharded_training_ignores_how_rows_are_stored(examples):
     np.testing.assert_array_equal(one.weights, other.weights)
 
 
+@pytest.mark.parametrize(
+    ("n_rounds", "turns"), [(2, [[0, 1], [2, 3, 4]]), (99, [[0], [1], [2], [3], [4]])]
+)
+def test_shards_take_turns_like_a_sequential_loop(examples, output, n_rounds, turns):
+    draw = F.xxhash64("row_id", F.lit(0))
+    rows = rows_of(examples.withColumn("shard", F.pmod(draw, 5)).orderBy(draw))
+    weights = np.zeros((4, 2))
+    for epoch in range(2):
+        for turn in turns:
+            copies, sizes = [Net([weights]) for _ in turn], []
+            for shard, net in zip(turn, copies):
+                x, t = matrices([row for row in rows if row["shard"] == shard])
+                order = np.random.default_rng(epoch).permutation(len(x))
+                for batch in np.split(order, range(8, len(x), 8)):
+                    net.train(x[batch], t[batch], [0.3])
+                sizes.append(len(x))
+            weights = np.average([net.layers[0] for net in copies], axis=0, weights=sizes)
+
+    settings = {"batch_size": 8, "shard_rows": 40, "rounds_per_epoch": n_rounds}
+    NetworkClassifier(learning_rate=0.3, n_epochs=2, **settings).fit(examples).save(output)
+    model = NetworkModel.load(output)
+    np.testing.assert_allclose(model.weights, weights.ravel(), atol=1e-12)
+    assert [step.batch for step in model.progress.history] == [*range(len(turns))] * 2
+    assert model.progress.settings["rounds_per_epoch"] == n_rounds
+
+
 def test_continuing_equals_training_in_one_go(examples):
     settings = {"optimizer": "momentum", "learning_rate": {"name": "exponential", "initial": 0.2}}
     halfway = NetworkClassifier(n_epochs=2, **settings).fit(examples)
@@ -143,6 +172,7 @@ def test_continuing_equals_training_in_one_go(examples):
         ({"num_hidden_layers": 1, "activation": "none"}, "Unknown activation"),
         ({"batching": "random"}, "Unknown batching"),
         ({"batch_size": 0}, "at least one row"),
+        ({"rounds_per_epoch": 0}, "at least one round"),
         ({"classes": ["a", "b", "c"]}, "3 classes"),
     ],
 )
