@@ -1,6 +1,6 @@
 """Conversions between Arrow list columns and NumPy matrices, for code that runs in tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,3 +42,12 @@ def in_large_tables(batches: Iterator[pa.RecordBatch], n_rows: int = 100_000) ->
             gathered = []
     if gathered:
         yield pa.Table.from_batches(gathered).combine_chunks()
+
+
+def per_group(function: Callable[..., pa.Table], *arguments: object) -> Callable:
+    """Bind a function's leading arguments for `applyInArrow`, which does not take a `partial`."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(*arguments, group)
+
+    return apply

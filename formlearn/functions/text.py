@@ -1,12 +1,9 @@
 """The tokeniser shared by every vocabulary and text model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formlearn.functions.answers import null_if_missing
-from formlearn.functions.vectors import constant_array
 
 _WORD = r"[\p{L}\p{N}]++"
 
@@ -21,17 +18,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
-def word_flags(text: Column | str, vocabulary: Sequence[str]) -> Column:
-    """For each word of a small vocabulary, 1 if the text has it and else 0."""
-    known = constant_array(vocabulary).cast("array<string>")
-
-    def flags(present: Column) -> Column:
-        return F.transform(known, lambda word: F.array_contains(present, word).cast("int"))
-
-    # Mapping over a single item finds the text's words once, not once for each flag.
-    return F.transform(F.array(F.array_intersect(known, words(text))), flags)[0]
-
-
 def answer_text(*answers: str) -> Column:
     """Free-text answers as one text. Missing ones are left out and no word spans two answers."""
     return F.concat_ws(" ", *(null_if_missing(answer) for answer in answers))

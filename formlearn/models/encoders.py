@@ -1,11 +1,14 @@
 """Stages that turn answers into features and labels into targets."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formlearn.arrays import to_lists
 from formlearn.functions.answers import holds, null_if_missing, option_flags, rating
-from formlearn.functions.text import word_flags, words
+from formlearn.functions.text import answer_text, words
 from formlearn.functions.vectors import constant_array, is_finite_vector, one_hot, top_class
 from formlearn.models.stage import Setting, Stage
 from formlearn.operators.encoding import assemble, feature_names
@@ -36,24 +39,22 @@ class AnswerEncoder(Stage, Transformer):
         )
 
 
-class QuestionEncoder(Stage, Estimator):
-    """Learn one feature vector for any choice of ratings, multi-select answers and free texts.
+class QuestionEncoder(AnswerEncoder):
+    """Encode any choice of questions: ratings and options as a vector, free texts as their words.
 
-    A free text gets a flag for each of the words that say most about the label, by chi-squared.
+    Every word is passed on. A `WordNetworkClassifier` gives each one an input of its own, and a
+    `WordHasher` folds them all into the vector.
     """
 
-    rating_cols = Setting("rating answers", ())
-    options = Setting("for each multi-select column, the options that get a flag", {})
     text_cols = Setting("free-text answers", ())
+    pool_texts = Setting("whether a word is the same in every text, or `<column>:<word>`", False)
     required_cols = Setting("the ratings and multi-select answers that training insists on", ())
     fill_rating = Setting("stand-in for an unreadable rating", 3)
-    n_words = Setting("the number of word flags, over all free texts", 300)
-    label_col = Setting("the labels", "label")
+    words_col = Setting("the column of distinct words to add", "words")
 
     def input_columns(self) -> list[str]:
         """The answer columns that the encoder reads."""
-        s = self.settings
-        return [*s.rating_cols, *s.options, *s.text_cols]
+        return [*super().input_columns(), *self.settings.text_cols]
 
     def required_answers(self) -> AnswerEncoder:
         """An encoder of just the required answers, which gives null where one is unreadable."""
@@ -63,60 +64,43 @@ class QuestionEncoder(Stage, Estimator):
             options={name: s.options[name] for name in s.options if name in s.required_cols},
         )
 
-    def _fit(self, dataset: DataFrame) -> "QuestionModel":
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
-        vocabulary = {answer: [] for answer in s.text_cols}
-        for answer, word in sorted(self._telling_words(dataset)) if s.text_cols else ():
-            vocabulary[answer].append(word)
-        return QuestionModel(
-            rating_cols=s.rating_cols,
-            options=s.options,
-            fill_rating=s.fill_rating,
-            vocabulary=vocabulary,
-        )
 
-    def _telling_words(self, dataset: DataFrame) -> list[tuple[str, str]]:
-        s = self.settings
-        if not (totals := class_counts(dataset, s.label_col)):
-            return []
-        n_rows = sum(totals.values())
-        shares = F.lit([n / n_rows for n in totals.values()])
-        share = F.map_from_arrays(constant_array(list(totals)), shares)[F.col(s.label_col)]
-        chi_squared = F.sum(F.pow("count", 2) / share) / F.sum("count") - F.sum("count")
-        return (
-            TermEncoder(text_cols=s.text_cols)
-            .transform(dataset)
-            .select(s.label_col, F.explode("terms").alias("answer", "words"))
-            .select(s.label_col, "answer", F.explode("words").alias("word"))
-            .groupBy("answer", "word", s.label_col)
-            .count()
-            .groupBy("answer", "word")
-            .agg(F.round(chi_squared, 6).alias("merit"))
-            .orderBy(F.desc("merit"), "answer", "word")
-            .limit(s.n_words)
-            .drop("merit")
-            .collect()
-        )
+        def tagged(answer: str) -> Column:
+            found = words(null_if_missing(answer))
+            return F.transform(found, lambda word: F.concat(F.lit(f"{answer}:"), word))
 
+        is_pooled = s.pool_texts or not s.text_cols
+        used = words(answer_text(*s.text_cols)) if is_pooled else F.concat(*map(tagged, s.text_cols))
+        return super()._transform(dataset).withColumn(s.words_col, F.array_distinct(used))
 
-class QuestionModel(AnswerEncoder, Model):
-    """Encode ratings and options, followed by a flag for each word of the vocabulary."""
 
-    vocabulary = Setting("for each free-text column, the words that get a flag", {})
+class WordHasher(Stage, Transformer):
+    """Append all words to the feature vector, for models that need one of a fixed length.
 
-    def input_columns(self) -> list[str]:
-        """The answer columns that the encoder reads."""
-        return [*super().input_columns(), *self.settings.vocabulary]
+    Each word adds 1 or -1 to a bucket that its hash picks (Weinberger et al., 2009). No word is
+    left out, and squared distances are on average those that one flag per word would give.
+    """
 
-    def feature_names(self) -> list[str]:
-        """The name of each feature, in vector order."""
-        return super().feature_names() + feature_names((), self.settings.vocabulary)
+    n_buckets = Setting("the values to append; more of them keep distances more exactly", 256)
+    words_col = Setting("each row's distinct words", "words")
+    features_col = Setting("the vectors", "features")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
-        flags = (word_flags(null_if_missing(name), known) for name, known in s.vocabulary.items())
-        features = F.concat(s.features_col, *flags).cast(f"array<{s.value_type}>")
-        return super()._transform(dataset).withColumn(s.features_col, features)
+        n_buckets = s.n_buckets
+
+        def fold(hashes: pa.Array) -> pa.Array:
+            values = hashes.flatten().to_numpy()
+            rows = np.repeat(np.arange(len(hashes)), hashes.value_lengths())
+            sums = np.zeros((len(hashes), n_buckets))
+            np.add.at(sums, (rows, values % n_buckets), np.where(values < 0, -1, 1))
+            return to_lists(sums.ravel(), np.full(len(hashes), n_buckets))
+
+        hashes = F.transform(F.coalesce(s.words_col, F.array()), lambda word: F.xxhash64(word))
+        buckets = F.arrow_udf(fold, "array<double>")(hashes)
+        return dataset.withColumn(s.features_col, F.concat(s.features_col, buckets))
 
 
 class MultiHotEncoder(Stage, Estimator):

@@ -1,7 +1,8 @@
 """Jobs that go all the way from raw CSV files to accuracies, models, predictions or a vocabulary.
 
-The entry points take a folder of CSV files. The `*_from_files` jobs at the end run them on the
-same files packed into a table, which is how millions of small files are best delivered.
+The entry points take a folder of CSV files, a file of any name, plain or compressed, or a list of
+such paths. The `*_from_files` jobs at the end run them on the same files packed into a table, which
+is how millions of small files are best delivered.
 """
 
 import pkgutil
@@ -25,11 +26,12 @@ from formlearn.form import (
 )
 from formlearn.functions.text import answer_text
 from formlearn.models.baselines import FunctionPredictor, RandomClassifier
-from formlearn.models.encoders import AnswerEncoder, QuestionEncoder, TargetCoder
+from formlearn.models.encoders import AnswerEncoder, QuestionEncoder, TargetCoder, WordHasher
 from formlearn.models.knn import KnnClassifier
+from formlearn.models.word_network import WordNetworkClassifier
 from formlearn.operators.evaluation import accuracy
 from formlearn.operators.neighbours.search import SearchSpec
-from formlearn.operators.splitting import file_order_split, ranked_split
+from formlearn.operators.splitting import file_order_split
 from formlearn.operators.vocabulary import build_vocabulary
 from formlearn.plans.baseline import report_accuracy, split_accuracy
 from formlearn.plans.deliveries import (
@@ -47,7 +49,6 @@ from formlearn.sources.tables import ANSWER_SCHEMA
 
 Predictor = Callable[[pd.DataFrame], Sequence[str]]
 RecordPredictor = Callable[[dict[str, str | None]], str]
-Encoder = AnswerEncoder | QuestionEncoder
 
 
 def evaluate_files(
@@ -68,15 +69,21 @@ def evaluate_files(
 
 
 def fit_knn(
-    spark: SparkSession, folder: Files, output: str, k: int = 3, encoder: Encoder | None = None
+    spark: SparkSession,
+    folder: Files,
+    output: str,
+    k: int = 3,
+    encoder: AnswerEncoder | None = None,
 ) -> str:
     """Fit the nearest-neighbour model on training files; return the folder it is saved in.
 
-    `encoder` chooses the questions and options, by default the baseline's.
+    `encoder` chooses the questions and options, by default the baseline's. The words of free texts
+    all count towards distances, through a `WordHasher`.
     """
     encoder = encoder or answer_encoder()
     examples = _examples(spark, folder, encoder)
-    fitted, rows = _encode(encoder, examples.rows, examples.rows)
+    folding = [WordHasher()] if _has_words(encoder) else []
+    rows = PipelineModel(folding).transform(examples.rows)
     classifier = KnnClassifier(k=k, tie_break=POSITION, fallback_col="fallback")
     model, _ = run_together(
         spark,
@@ -85,7 +92,7 @@ def fit_knn(
             lambda: write_table(examples.quarantine, f"{output}/quarantine"),
         ],
     )
-    PipelineModel([fitted, model]).save(f"{output}/model")
+    PipelineModel([encoder, *folding, model]).save(f"{output}/model")
     return f"{output}/model"
 
 
@@ -94,26 +101,28 @@ def fit_network(
     folder: Files,
     output: str,
     hidden_size: int = 16,
-    encoder: Encoder | None = None,
+    encoder: AnswerEncoder | None = None,
 ) -> str:
     """Train a network on the first 70% of the training records; return the folder it is saved in.
 
-    `encoder` chooses the questions and options, by default the baseline's. Also writes the
-    `history`, and the saved model's `accuracy` and `test_predictions`. Unless the encoder says
-    otherwise, the model takes a missing or unreadable rating to be the middle of the scale.
+    `encoder` chooses the questions and options, by default the baseline's. Every word of the free
+    texts of those records becomes an input. Also writes the `history`, and the saved model's
+    `accuracy` and `test_predictions`. Unless the encoder says otherwise, the model takes a missing
+    or unreadable rating to be the middle of the scale.
     """
     encoder = encoder or answer_encoder()
     examples = _examples(spark, folder, encoder)
-    split = ranked_split(examples.rows, POSITION)
-    fitted, rows = _encode(encoder, split.train, split.source)
-    if fitted.settings.fill_rating is None:
-        fitted = fitted.copy({fitted.fill_rating: NEUTRAL_RATING})
-    split = split.applied_to(rows)
+    split = file_order_split(examples.rows, *POSITION)
     coder = TargetCoder().fit(split.train)
-    classifier = standard_network(
-        classes=coder.settings.classes, hidden_size=hidden_size, id_col="position"
-    )
-    PipelineModel([fitted, classifier.fit(coder.transform(split.train))]).save(f"{output}/model")
+    shape = {"classes": coder.settings.classes, "num_hidden_layers": 1, "hidden_size": hidden_size}
+    if _has_words(encoder):
+        classifier = WordNetworkClassifier(**shape, activation="tanh", regularization=0.003)
+    else:
+        classifier = standard_network(**shape)
+    trained = classifier.fit(coder.transform(split.train).withColumn("row_id", F.struct(*POSITION)))
+    if encoder.settings.fill_rating is None:
+        encoder = encoder.copy({encoder.fill_rating: NEUTRAL_RATING})
+    PipelineModel([encoder, trained]).save(f"{output}/model")
 
     network = PipelineModel.load(f"{output}/model").stages[-1]
     graded = network.transform(split.rows).select(*POSITION, "split", "label", "prediction")
@@ -282,23 +291,21 @@ def vocabulary_from_files(
     return build_file_vocabulary(spark, packed_files(spark, data_dir, "training"), output)
 
 
-def _examples(spark: SparkSession, folder: Files, encoder: Encoder) -> Screened:
-    """The usable records. For an encoder that has yet to learn, they keep their raw answers."""
-    if isinstance(encoder, QuestionEncoder):
-        return training_examples(spark, folder, encoder.required_answers(), encoder.input_columns())
-    return training_examples(spark, folder, encoder)
+def _examples(spark: SparkSession, folder: Files, encoder: AnswerEncoder) -> Screened:
+    """The usable records in an encoding. A `QuestionEncoder` insists on some answers only."""
+    if not isinstance(encoder, QuestionEncoder):
+        return training_examples(spark, folder, encoder)
+    answers = encoder.input_columns()
+    raw = training_examples(spark, folder, encoder.required_answers(), answers)
+    return raw._replace(rows=materialize(encoder.transform(spread(raw.rows)).drop(*answers)))
 
 
-def _encode(encoder: Encoder, train: DataFrame, rows: DataFrame) -> tuple[AnswerEncoder, DataFrame]:
-    """The encoder once it has learned from `train`, and the rows of `_examples` in its encoding."""
-    if not isinstance(encoder, QuestionEncoder):
-        return encoder, rows
-    fitted = encoder.fit(train)
-    return fitted, materialize(fitted.transform(spread(rows)).drop(*encoder.input_columns()))
+def _has_words(encoder: AnswerEncoder) -> bool:
+    return isinstance(encoder, QuestionEncoder) and bool(encoder.settings.text_cols)
 
 
 def _held_out_and_scored(
-    spark: SparkSession, data_dir: str, output: str | None, encoder: Encoder
+    spark: SparkSession, data_dir: str, output: str | None, encoder: AnswerEncoder
 ) -> DataFrame:
     output = output_folder(spark, output)
     training, scoring = (packed_files(spark, data_dir, kind) for kind in ("training", "scoring"))

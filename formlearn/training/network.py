@@ -1,7 +1,7 @@
 """A dense softmax network, as the matrix arithmetic that a task applies to its block of rows."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -66,24 +66,38 @@ class Network:
             start = end
         return matrices
 
-    def forward(self, features: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    def with_inputs(self, rows: np.ndarray) -> "Network":
+        """A copy with further inputs before the present ones, given as their rows of weights."""
+        weights = np.insert(self.weights, self.sizes[1], rows.ravel())
+        return replace(self, sizes=(len(rows) + self.sizes[0], *self.sizes[1:]), weights=weights)
+
+    def forward(
+        self, features: np.ndarray, extra: np.ndarray | float = 0.0
+    ) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
         """The log-probabilities, and each hidden layer's z, output and slope.
 
-        Working with logarithms keeps the loss exact where a probability would underflow.
+        `extra` is what inputs whose weights are kept elsewhere add to the first layer's z. Working
+        with logarithms keeps the loss exact where a probability would underflow.
         """
         *hidden_layers, output_layer = self.layers(self.weights)
         signal, hidden = features, []
         for layer in hidden_layers:
-            z = signal @ layer[1:] + layer[0]
+            z, extra = signal @ layer[1:] + (layer[0] + extra), 0.0
             signal, slope = ACTIVATIONS[self.activation](z, self.leak)
             hidden.append((z, signal, slope))
-        scores = signal @ output_layer[1:] + output_layer[0]
+        scores = signal @ output_layer[1:] + (output_layer[0] + extra)
         scores -= scores.max(axis=1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), hidden
 
     def loss_sums(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The summed cross-entropy of some rows, followed by its gradient. Targets may be soft."""
-        log_probabilities, hidden = self.forward(features)
+        return self.backward(features, targets)[0]
+
+    def backward(
+        self, features: np.ndarray, targets: np.ndarray, extra: np.ndarray | float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `loss_sums`, and the derivative of each row's loss by the first layer's z."""
+        log_probabilities, hidden = self.forward(features, extra)
         sums = np.empty(1 + len(self.weights))
         sums[0] = -(targets * log_probabilities).sum()
         layers, gradients = self.layers(self.weights), self.layers(sums[1:])
@@ -94,7 +108,7 @@ class Network:
             gradients[depth][1:] = inputs.T @ error
             if depth:
                 error = (error @ layers[depth][1:].T) * slope
-        return sums
+        return sums, error
 
     def penalty(self) -> np.ndarray:
         """The L2 penalty on all weights but the biases, followed by its gradient."""
