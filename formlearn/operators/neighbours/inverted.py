@@ -1,33 +1,58 @@
-"""Approximate neighbour search with an inverted file (Sivic and Zisserman, 2003).
+"""Approximate neighbour search with a two-level inverted file.
 
-Every example is listed under its nearest centre, of which there are about the square root of the
-number of examples. A query visits only the lists of its nearest centres, and ranks their examples
-by true distance. The method is the same at every size, and its results depend on nothing but the
-examples, the query and the effort.
+The first level divides the examples into regions around centres that every task knows. The second
+is built by each region's own task: lists of product-quantised codes (`quantised`), stored with the
+region's vectors as a single row. Queries are routed once, in packets, to their nearest region and
+to those whose border is close. A batch of queries then gathers its own answers.
+
+The method is the same at every size, and its results depend on nothing but the examples, the query
+and the effort. Only the first level is fitted in the submitting process, on a bounded sample.
 """
 
 import math
+import pickle
+import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from formlearn.arrays import rows_by_value, to_matrix
-from formlearn.operators.joins import SizedTable
-from formlearn.operators.neighbours.tiles import TiledExamples
+from formlearn.arrays import in_large_tables, per_group, rows_by_value, to_lists, to_matrix
+from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.operators.neighbours.block import QUERY_COLUMNS
+from formlearn.operators.neighbours.quantised import (
+    CodedLists,
+    among_first,
+    fit_centres,
+    n_visits,
+    nearest_centres,
+)
+from formlearn.session import parallelism
+from formlearn.sources.storage import checkpoint, small_table
 
-# The centres are fitted on a sample of this many vectors each, and of this size at most.
-_SAMPLES_PER_CENTRE = 32
+# A region, a batch of queries and a tile's visitors each aim at this size, whichever is less.
+_GROUP_ROWS = 2**15
+_GROUP_BYTES = 32 * 2**20
 _SAMPLE_BYTES = 64 * 2**20
-_FITTING_PASSES = 6
-_MATRIX_ENTRIES = 2**20
+_MIN_SAMPLES_PER_REGION = 16
+_MIN_SAMPLE_ROWS = 4096
+
+_PACKET_SCHEMA = "region int, block int, batch string, n_rows bigint, content binary"
+# The packet under this region number keeps a batch's own columns until its answers are in.
+_WAITING = -1
 
 
 class InvertedExamples:
-    """Examples stored by centre. A query visits `effort` lists for each doubling of the centres."""
+    """Examples stored by region. A crowded region is hashed into blocks, each with its own lists.
+
+    The larger the `effort`, the more regions and lists a query visits.
+    """
 
     def __init__(
         self,
@@ -37,58 +62,189 @@ class InvertedExamples:
         result: StructField,
         effort: float,
     ):
-        centres = _fit_centres(examples)
-        self._tiled = TiledExamples(
-            examples.rows, lambda _, vectors: _nearest(centres, vectors)[:, 0], k, tie_break, result
+        spark = examples.rows.sparkSession
+        self._k, self._tie_break, self._result, self._effort = k, tie_break, result, effort
+        self._group_rows = min(_GROUP_ROWS, _GROUP_BYTES * examples.n_rows // examples.n_bytes + 1)
+        drawn = examples.rows.selectExpr("_example", "_vector", "xxhash64(_example) >>> 11 AS draw")
+        centres, n_blocks = _fit_regions(drawn, examples, self._group_rows)
+
+        layout = spark.sparkContext.broadcast((centres, n_blocks))
+        packets = drawn.mapInArrow(partial(_deal, layout, self._group_rows), _PACKET_SCHEMA)
+        blocks = packets.repartition(int(n_blocks.sum()), "region", "block")
+        self._index = checkpoint(
+            blocks.groupBy("region", "block").applyInArrow(
+                per_group(_build_block, tie_break),
+                "region int, block int, n_rows bigint, radius double, content binary",
+            )
         )
-        # Visiting at least k lists that are not empty finds k examples for every query.
-        lists = np.sort(self._tiled.sizes.toArrow()["_cell"].to_numpy())
-        n_visits = min(len(lists), max(k, math.ceil(effort * math.log2(len(lists)))))
-        self._waves = [
-            partial(_route, lists, centres[lists], n_visits, ranks)
-            for ranks in (slice(1), slice(1, None))
-        ]
+        sizes = self._index.drop("content").toArrow().group_by("region", use_threads=False)
+        sizes = sizes.aggregate([("n_rows", "sum"), ("radius", "max"), ("block", "max")])
+        regions, n_rows, radii, last = (c.to_numpy() for c in sizes.sort_by("region").columns)
+        self._n_blocks = dict(zip(regions.tolist(), (last + 1).tolist()))
+        self._regions = spark.sparkContext.broadcast((regions, centres[regions], n_rows, radii))
 
     def attach(self, queries: DataFrame) -> DataFrame:
         """Replace the query columns by `neighbours`."""
-        return self._tiled.attach(queries, self._waves)
+        k, effort = self._k, self._effort
+        route = partial(_route, self._regions, self._group_rows, k, effort)
+        packets = checkpoint(queries.mapInArrow(route, _PACKET_SCHEMA))
+        visits = packets.where("region >= 0").drop("block")
+        chunks, n_tiles = self._chunks(visits)
+        visits = lookup_join(visits, chunks, ["region"], "inner").selectExpr(
+            "region",
+            "explode(sequence(0, n_blocks - 1)) AS block",
+            "int(pmod(xxhash64(batch), n_chunks)) AS chunk",
+            "batch",
+            "n_rows",
+            "content",
+        )
+        blocks = lookup_join(self._index, chunks, ["region"], "inner").selectExpr(
+            "region", "block", "explode(sequence(0, n_chunks - 1)) AS chunk", "content"
+        )
 
+        def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_block(k, effort, visitors, block)
 
-def _fit_centres(examples: SizedTable) -> np.ndarray:
-    """A few passes of k-means over a sample that is drawn and ordered by hashes."""
-    n_wanted = _SAMPLES_PER_CENTRE * math.sqrt(examples.n_rows)
-    rate = min(n_wanted / examples.n_rows, _SAMPLE_BYTES / examples.n_bytes)
-    drawn = examples.rows.withColumn("draw", F.pmod(F.xxhash64("_example", "_vector"), 2**53))
+        tile = ("region", "block", "chunk")
+        left, right = (s.repartition(n_tiles, *tile).groupBy(*tile) for s in (visits, blocks))
+        answers = left.cogroup(right).applyInArrow(search, _PACKET_SCHEMA)
+        returned = answers.union(packets.where(F.col("region") == _WAITING))
+        schema = StructType([*queries.drop(*QUERY_COLUMNS).schema, self._result])
+        gather = per_group(_gather, k, self._tie_break)
+        return returned.groupBy("batch").applyInArrow(gather, schema)
+
+    def _chunks(self, visits: DataFrame) -> tuple[SizedTable, int]:
+        """Each visited region's `n_blocks` and `n_chunks` of visitors, and the tasks for them."""
+        rows = [
+            {
+                "region": region,
+                "n_blocks": self._n_blocks[region],
+                "n_chunks": math.ceil(n_visitors / self._group_rows),
+            }
+            for region, n_visitors in visits.groupBy("region").sum("n_rows").collect()
+        ]
+        table = small_table(visits.sparkSession, rows, "region int, n_blocks int, n_chunks int")
+        n_tiles = sum(row["n_blocks"] * row["n_chunks"] for row in rows)
+        n_tasks = max(1, min(n_tiles, 2 * parallelism(visits.sparkSession)), n_tiles // 4)
+        return SizedTable(table, len(rows), 8 * len(table.columns) * len(rows)), n_tasks
+
+
+def _fit_regions(
+    drawn: DataFrame, size: SizedTable, group_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centre of each region, and the blocks that its share of the sample calls for."""
+    if size.n_rows <= group_rows:
+        return np.zeros((1, 0)), np.ones(1, int)
+    n_regions = math.ceil(size.n_rows / group_rows)
+    n_wanted = max(_MIN_SAMPLE_ROWS, _MIN_SAMPLES_PER_REGION * n_regions)
+    rate = min(n_wanted / size.n_rows, _SAMPLE_BYTES / size.n_bytes)
     sample = drawn.where(F.col("draw") < rate * 2**53).select("draw", "_vector").toArrow()
     vectors = to_matrix(sample.sort_by("draw")["_vector"])
-    centres = vectors[: math.ceil(rate * examples.n_rows / _SAMPLES_PER_CENTRE)].copy()
-    for _ in range(_FITTING_PASSES):
-        for centre, members in rows_by_value(_nearest(centres, vectors)[:, 0]).items():
-            centres[centre] = vectors[members].mean(axis=0)
-    return centres
+    centres = fit_centres(vectors, min(n_regions, len(vectors) // _MIN_SAMPLES_PER_REGION + 1))
+    shares = np.bincount(_home_regions(centres, vectors), minlength=len(centres)) / len(vectors)
+    return centres, (shares * size.n_rows // (2 * group_rows)).astype(int) + 1
+
+
+def _home_regions(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    if len(centres) == 1:
+        return np.zeros(len(vectors), int)
+    return nearest_centres(centres, vectors)[:, 0]
 
 
-def _nearest(centres: np.ndarray, vectors: np.ndarray, count: int = 1) -> np.ndarray:
-    """Each vector's `count` nearest centres, the very nearest first."""
-    origin = np.median(centres, axis=0)
-    centres, found = centres - origin, []
-    half_lengths = np.square(centres).sum(axis=1) / 2
-    for some in np.array_split(vectors, len(vectors) * len(centres) // _MATRIX_ENTRIES + 1):
-        scores = half_lengths - (some - origin) @ centres.T
-        best = scores.argpartition(count - 1)[:, :count] if count > 1 else scores.argmin(1)[:, None]
-        found.append(np.take_along_axis(best, np.take_along_axis(scores, best, 1).argsort(), 1))
-    return np.vstack(found)
+def _packet(region: int, block: int, batch: str, rows: pa.Table) -> pa.RecordBatch:
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, rows.schema) as writer:
+        writer.write_table(rows)
+    columns = [*np.int32([[region], [block]]), [batch], [len(rows)], [bytes(content.getvalue())]]
+    return pa.record_batch(columns, names=["region", "block", "batch", "n_rows", "content"])
+
+
+def _contents(packets: pa.Table) -> pa.Table:
+    readers = (pa.ipc.open_stream(content.as_py()) for content in packets["content"])
+    return pa.concat_tables(reader.read_all() for reader in readers).combine_chunks()
+
+
+def _deal(
+    layout: Broadcast, group_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    centres, n_blocks = layout.value
+    for examples in in_large_tables(batches, group_rows):
+        regions = _home_regions(centres, to_matrix(examples["_vector"]))
+        blocks = examples["draw"].to_numpy() % n_blocks[regions]
+        for rows in rows_by_value(blocks * len(centres) + regions).values():
+            dealt = examples.drop_columns("draw").take(rows)
+            yield _packet(regions[rows[0]], blocks[rows[0]], "", dealt)
+
+
+def _build_block(tie_break: Sequence[str], packets: pa.Table) -> pa.Table:
+    examples = _contents(packets)
+    reported = examples["_example"].combine_chunks()
+    order = pc.sort_indices(reported, [(name, "ascending") for name in tie_break])
+    vectors = to_matrix(examples["_vector"])[order]
+    lists = CodedLists.build(vectors)
+    content = pickle.dumps((tuple(lists), vectors, reported.take(order)))
+    facts = {"n_rows": [len(vectors)], "radius": [lists.radius], "content": [content]}
+    return pa.table({"region": packets["region"][:1], "block": packets["block"][:1], **facts})
 
 
 def _route(
-    lists: np.ndarray,
+    regions: Broadcast, group_rows: int, k: int, effort: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    numbers, *described = regions.value
+    for queries in in_large_tables(batches, group_rows):
+        batch = uuid.uuid4().hex
+        yield _packet(_WAITING, 0, batch, queries.drop_columns(QUERY_COLUMNS))
+        askers, places = _visits(*described, to_matrix(queries["_vector"]), k, effort)
+        for place, visits in rows_by_value(places).items():
+            sent = {"asker": askers[visits], "vector": queries["_vector"].take(askers[visits])}
+            yield _packet(numbers[place], 0, batch, pa.table(sent))
+
+
+def _visits(
     centres: np.ndarray,
-    n_visits: int,
-    ranks: slice,
-    _group: str,
+    sizes: np.ndarray,
+    radii: np.ndarray,
     queries: np.ndarray,
-    _limits: np.ndarray,
-) -> Iterator[tuple[int, np.ndarray]]:
-    visited = lists[_nearest(centres, queries, n_visits)[:, ranks]]
-    for cell, visits in rows_by_value(visited.ravel()).items():
-        yield cell, visits // visited.shape[1]
+    k: int,
+    effort: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a region: the nearest ones until they hold `k`, and the close ones.
+
+    A region is close if its border with the query's own is near, as that one's lists measure it.
+    """
+    if len(centres) == 1:
+        return np.arange(len(queries)), np.zeros(len(queries), int)
+    near = nearest_centres(centres, queries, n_visits(len(centres), k, effort))
+    is_visited = sizes[near].cumsum(axis=1) - sizes[near] < k
+    home, reach = centres[near[:, 0]], radii[near[:, 0]] * effort / 4
+    for rank in range(1, near.shape[1]):
+        away = centres[near[:, rank]] - home
+        to_border = np.einsum("ij,ij->i", home + away / 2 - queries, away)
+        is_visited[:, rank] |= to_border <= reach * np.linalg.norm(away, axis=1)
+    return is_visited.nonzero()[0], near[is_visited]
+
+
+def _search_block(k: int, effort: float, packets: pa.Table, block: pa.Table) -> pa.Table:
+    """Answer each packet with the best examples of this block for each of its queries."""
+    if not (len(packets) and len(block)):
+        return pa.table({})
+    lists, vectors, reported = pickle.loads(block["content"][0].as_py())
+    visitors = _contents(packets)
+    queries = to_matrix(visitors["vector"])
+    askers, rows, distances = CodedLists(*lists).nearest(queries, vectors, k, effort)
+    fields = [distances, *reported.take(rows).flatten()]
+    neighbours = pa.StructArray.from_arrays(fields, ["dist2", *reported.type.names])
+    found = pa.table({"asker": visitors["asker"].take(askers), "neighbour": neighbours})
+    cuts = askers.searchsorted(np.cumsum([0, *packets["n_rows"].to_pylist()]))
+    answered = zip(packets["batch"].to_pylist(), cuts, cuts[1:])
+    return pa.Table.from_batches(_packet(0, 0, batch, found[a:b]) for batch, a, b in answered)
+
+
+def _gather(k: int, tie_break: Sequence[str], packets: pa.Table) -> pa.Table:
+    is_waiting = pc.equal(packets["region"], _WAITING)
+    queries, found = (_contents(packets.filter(m)) for m in (is_waiting, pc.invert(is_waiting)))
+    keys = ["asker", *(pc.field("neighbour", name) for name in ("dist2", *tie_break))]
+    found = found.sort_by([(key, "ascending") for key in keys])
+    best = found.filter(among_first(found["asker"].to_numpy(), k))
+    neighbours = to_lists(best["neighbour"].combine_chunks(), np.bincount(best["asker"]))
+    return queries.append_column("neighbours", neighbours)

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from formlearn.models.knn import KnnClassifier, KnnModel
+from formlearn.operators.neighbours import inverted, quantised
 from formlearn.operators.neighbours.block import ExampleBlock
+from formlearn.operators.neighbours.quantised import CodedLists
 from formlearn.operators.neighbours.search import knn_join
 from formlearn.operators.neighbours.voting import predict_from_others
 from formlearn.sources.storage import small_table
 from tests import brute_force as plain
 from tests.helpers import large_scale_strategies
+from tests.test_failures import flaky
 
 CLOUDS = {
     "gaussian": lambda rng, n: rng.normal(size=(n, 6)),
@@ -89,6 +92,44 @@ def test_approximate_join_keeps_its_recall_whatever_the_size_limits(spark, cloud
     assert found != sorted(knn_join(*tables).collect())
 
 
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_codes_lead_to_nearly_all_true_neighbours(cloud):
+    rng = np.random.default_rng(2)
+    examples, queries = CLOUDS[cloud](rng, 4000), CLOUDS[cloud](rng, 200)
+    askers, _, distances = CodedLists.build(examples).nearest(queries, examples, 3, effort=2.0)
+    assert askers.tolist() == np.repeat(np.arange(200), 3).tolist()
+    limits = np.array([plain.nearest(examples, query)[1][-1] for query in queries])
+    assert np.mean(distances <= limits[askers]) >= 0.9
+
+
+def test_codes_are_small_and_spare_most_exact_distances(monkeypatch):
+    rng, measure, sizes = np.random.default_rng(2), quantised._measure, []
+    monkeypatch.setattr(quantised, "_measure", lambda *a: sizes.append(len(a[-1])) or measure(*a))
+    examples = rng.normal(size=(20_000, 16))
+    lists = CodedLists.build(examples)
+    assert lists.codes.nbytes == 4 * 20_000 and sorted(lists.members) == list(range(20_000))
+    lists.nearest(rng.normal(size=(100, 16)), examples, 3, effort=2.0)
+    assert 3 <= sum(sizes) / 100 < 0.01 * 20_000
+
+
+def test_approximate_join_over_many_regions_blocks_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr(inverted, "_GROUP_ROWS", 300)
+    monkeypatch.setattr(inverted, "_MIN_SAMPLES_PER_REGION", 700)
+    rng = np.random.default_rng(5)
+    examples, queries = CLOUDS["gaussian"](rng, 6000), CLOUDS["gaussian"](rng, 2000)
+    examples[::3], examples[1], queries[1] = queries[0], 1e3, -1e3
+    tables = vector_table(spark, queries), vector_table(spark, examples)
+    found = sorted(knn_join(*tables, effort=2.0).collect())
+    with large_scale_strategies(spark):
+        assert sorted(knn_join(*map(flaky, tables), effort=2.0).collect()) == found
+    assert [row[:2] for row in found] == [(n, rank) for n in range(2000) for rank in (1, 2, 3)]
+    assert len({(row.row_id, row.neighbour_id) for row in found}) == len(found)
+    true = [np.square(examples[row.neighbour_id] - queries[row.row_id]).sum() for row in found]
+    assert [row.dist2 for row in found] == true
+    limits = [plain.nearest(examples, query)[1][-1] for query in queries]
+    assert np.mean([row.dist2 <= limits[row.row_id] for row in found]) >= 0.95
+
+
 @pytest.mark.parametrize(("n_queries", "n_examples"), [(3, 2), (3, 0), (0, 5)])
 def test_join_with_few_rows(spark, any_strategy, n_queries, n_examples):
     queries, examples = (vector_table(spark, np.eye(5)[:n]) for n in (n_queries, n_examples))
