@@ -3,101 +3,97 @@
 Equal lines are collapsed first, so a line that a third of all documents hold counts once. Distinct
 lines get MinHash signatures, lines that share a band are verified by their exact Jaccard
 similarity, and of each component of verified links only the first line in the corpus stays.
+
+Most lines occur once and share no band. Only the others are ever looked up in their documents.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlearn.llm.columns import document_key, let, packed, text_of, unpacked
+from formlearn.llm.columns import document_key, packed, text_of, unpacked
 from formlearn.llm.components import to_roots
 from formlearn.llm.line_links import FEW_STRAYS, Buckets
 from formlearn.llm.line_similarity import LineSimilarity
-from formlearn.llm.line_similarity_arrow import ArrowLineSimilarity
+from formlearn.llm.sparse_joins import sparse_join
 from formlearn.operators.joins import SizedTable, lookup_join
 
+_DIGEST = ["digest_high", "digest_low"]
+
 
 def dedup_lines(
-    docs: DataFrame,
-    similarity: LineSimilarity = ArrowLineSimilarity(),
-    few_strays: int = FEW_STRAYS,
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), few_strays: int = FEW_STRAYS
 ) -> DataFrame:
     """Remove from `text` each line that is not the first of its component, by id and position.
 
-    Adds `n_lines`, `n_removed` and `kept_lines`, the positions from 0 of the lines that stay.
     Lines end at line feeds and are compared without the white space around them; blank ones
     always stay, and a null text stays null. A null id comes after all others, and texts with the
     same id are ordered by their hashes. Rows equal in id and text are one document, and get the
-    same result.
+    same result. An empty table stays empty.
 
-    Pass a plain `LineSimilarity` to run no Python on the executors, which takes longer.
-    `few_strays` chooses between two ways to the same result; see `line_links`.
+    Adds, in place of any columns so named: `n_lines`, `n_removed` and `kept_lines`, the positions
+    from 0 of the lines that stay. `few_strays` chooses between two ways to the same result; see
+    `line_links`.
     """
     lines = _distinct_lines(docs, similarity)
     buckets = Buckets(lines)
-    suspects = lookup_join(lines, SizedTable.store(buckets.nodes()), ["node"], "inner")
-    suspects = _with_texts(suspects, docs)
-    forest = buckets.components(suspects, similarity, few_strays)
+    suspects = SizedTable.store(buckets.nodes().withColumn("is_suspect", F.lit(True)))
+    contested = lookup_join(lines, suspects, ["node"]).where("is_suspect OR is_repeated")
+    contested = SizedTable.store(contested).rows
+    places = _places(docs, contested)
 
-    rooted = to_roots(suspects.selectExpr("node", "place", "node AS root"), "root", forest)
+    texts = places.select("node", "line").dropna().dropDuplicates(["node"])
+    texts = texts.join(contested.where("is_suspect").select("node", "bands"), "node")
+    forest = buckets.components(SizedTable.store(texts).rows, similarity, few_strays)
+
+    rooted = to_roots(places.selectExpr("place", "node AS root"), "root", forest)
     firsts = SizedTable.store(rooted.groupBy("root").agg(F.min("place").alias("first")))
-    later = lookup_join(rooted, firsts, ["root"]).where("place <> first").select("node", "root")
-    staying = lookup_join(lines.drop("bands"), SizedTable.store(later), ["node"])
-    staying = staying.where("root IS NULL").groupBy("place.doc")
-    return _rewrite(docs, staying.agg(F.collect_list("place.line_no").alias("staying")))
+    later = lookup_join(rooted, firsts, ["root"]).where("place <> first").groupBy("place.doc")
+    return _rewrite(docs, later.agg(F.collect_set("place.line_no").alias("removed")))
 
 
 def _split(text: str = "text") -> Column:
     return F.split(text_of(text), "\n")
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
-
-
-def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line, a `node` number, the `place` where it first occurs, and `bands`."""
-    occurrences = (
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Each trimmed `line`, with its `doc`, its `line_no` and a 128-bit digest."""
+    digest = (F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST)
+    return (
         docs.select(document_key().alias("doc"), _split().alias("lines"))
-        .select("doc", F.posexplode("lines").alias("line_no", "line"))
-        .withColumn("line", _trimmed("line"))
-        .where("line <> ''")
-    )
-    place = F.struct(F.isnull("doc.doc_id").alias("lacks_id"), "doc", "line_no")
-    digest = [F.xxhash64(F.lit(half), "line").alias(f"digest{half}") for half in (0, 1)]
-    distinct = occurrences.groupBy(*digest).agg(
-        F.min(place).alias("place"), F.first("line").alias("line")
+        # An inner generator would make Spark split each text again, to filter by the size.
+        .select("doc", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("line", F.btrim("line", F.lit(" \t\r")))
+        .select("*", *digest)
     )
-    banded = similarity.with_bands(distinct).withColumn("node", F.monotonically_increasing_id())
-    return SizedTable.store(banded.select("node", "place", "bands")).rows
 
 
-def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add `line`, fetched from its place."""
-    wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("*")).alias("wanted"))
-    texts = docs.select(document_key().alias("doc"), "text")
-
-    def fetch(all_lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda one: one.withField("line", _trimmed(all_lines[one.place.line_no]))
-        )
-
-    fetched = lookup_join(texts, SizedTable.store(wanted), ["doc"], "inner")
-    fetched = fetched.select(F.inline(let(_split(), fetch)))
-    return SizedTable.store(fetched.dropDuplicates(["node"])).rows
-
-
-def _rewrite(docs: DataFrame, staying: DataFrame) -> DataFrame:
-    rows = lookup_join(packed(docs, doc=document_key()), SizedTable.store(staying), ["doc"])
-    lines, kept = F.col("lines"), F.col("kept")
-    blank = F.array_compact(F.transform(lines, lambda line, i: F.when(_trimmed(line) == "", i)))
-    rows = rows.withColumn("lines", _split("row.text")).withColumn(
-        "kept", F.sort_array(F.concat(F.coalesce("staying", F.array()), blank))
-    )
+def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each distinct line: its digest, a `node` number, `bands`, and if it `is_repeated`."""
+    distinct = _occurrences(docs).groupBy(*_DIGEST)
+    distinct = distinct.agg(F.expr("count(*) > 1 AS is_repeated"), F.first("line").alias("line"))
+    banded = similarity.with_bands(distinct.where("line <> ''"))
+    return SizedTable.store(banded.withColumn("node", F.monotonically_increasing_id())).rows
+
+
+def _places(docs: DataFrame, contested: DataFrame) -> DataFrame:
+    """Every `place` of the contested lines, by `node`. Those of suspects hold the `line` too."""
+    wanted = SizedTable.of_stored(contested.select(*_DIGEST, "node", "is_suspect"))
+    place = F.struct(F.isnull("doc.doc_id").alias("lacks_id"), "doc", "line_no").alias("place")
+    line = F.when(F.col("is_suspect"), F.col("line")).alias("line")
+    found = sparse_join(_occurrences(docs), wanted, _DIGEST, "inner")
+    return SizedTable.store(found.select("node", place, line)).rows
+
+
+def _rewrite(docs: DataFrame, removals: DataFrame) -> DataFrame:
+    rows = sparse_join(packed(docs, doc=document_key()), SizedTable.store(removals), ["doc"])
+    lines, kept, removed = F.col("lines"), F.col("kept"), F.coalesce("removed", F.array())
+    rows = rows.withColumn("lines", _split("row.text"))
+    rows = rows.withColumn("kept", F.array_except(F.expr("sequence(0, size(lines) - 1)"), removed))
     rewritten = F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
     return unpacked(
         rows,
-        text=F.when(F.isnotnull("row.text"), rewritten),
+        text=F.when(F.size(removed) > 0, rewritten).otherwise(F.col("row.text")),
         n_lines=F.size(lines),
-        n_removed=F.size(lines) - F.size(kept),
+        n_removed=F.size(removed),
         kept_lines=kept,
     )

@@ -123,10 +123,10 @@ def _sharing_a_rare_shingle(
     """
     nodes = members.groupBy("node", "root").agg(F.bool_or("is_stray").alias("is_stray"))
     lines = lookup_join(texts, SizedTable.store(nodes), ["node"], "inner").drop("bands")
-    shingles = F.explode(F.array_distinct(similarity.shingles("line"))).alias("shingle")
+    shingles = F.explode_outer(similarity.shingle_set("line")).alias("shingle")
     entries = SizedTable.store(lines.hint("rebalance")).rows.select(*nodes.columns, shingles)
     repeated = SizedTable.store(entries.groupBy("shingle").count().where("count > 1"))
-    entry = F.when(F.isnotnull("count"), F.struct("count", F.xxhash64("shingle").alias("shingle")))
+    entry = F.when(F.isnotnull("count"), F.struct("count", "shingle"))
     postings = (
         lookup_join(entries, repeated, ["shingle"])
         .groupBy(*nodes.columns)

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formlearn.llm.columns import let
 from formlearn.session import temporary_settings
 
 SHINGLES_PER_BITMAP_WORD = 12
@@ -38,20 +39,20 @@ class LineSimilarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.n_bands, self.band_rows) < 1:
             raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive")
 
-    @property
-    def exact_threshold(self) -> Fraction:
-        """The threshold as the decimal fraction that it was written as."""
-        return Fraction(str(self.threshold))
+    def shingle_set(self, line: Column | str) -> Column:
+        """The distinct 64-bit hashes of a line's shingles."""
+        width = self.shingle_chars * _CHARACTER_BYTES
+
+        def hashes(chars: Column) -> Column:
+            last = F.greatest(F.length(chars) - width + 1, F.lit(1))
+            starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+            return F.transform(starts, lambda start: F.xxhash64(chars.substr(start, F.lit(width))))
 
-    def shingles(self, line: Column | str) -> Column:
-        """A line's shingles, repeats included."""
-        pattern = rf"(?s)(?=(.{{{self.shingle_chars}}}))."
-        is_short = F.char_length(line) < self.shingle_chars
-        return F.when(is_short, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(pattern)))
+        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
     def reaches(self, overlap: Column, union: Column) -> Column:
         """Whether the ratio of two counts reaches the threshold, in exact arithmetic."""
-        numerator, denominator = self.exact_threshold.as_integer_ratio()
+        numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
         return overlap.cast("long") * denominator >= union.cast("long") * numerator
 
     def with_bands(self, lines: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ class LineSimilarity:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) whose texts `line_a` and `line_b` are alike."""
-        sets = (F.array_distinct(self.shingles(f"line_{s}")).alias(f"set_{s}") for s in "ab")
+        sets = (self.shingle_set(f"line_{side}").alias(f"set_{side}") for side in "ab")
         counted = pairs.select("a", "b", *sets).selectExpr(
             "a",
             "b",

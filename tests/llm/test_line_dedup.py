@@ -5,10 +5,10 @@ from itertools import combinations
 
 import pytest
 
+from formlearn.llm import jobs
 from formlearn.llm.line_dedup import dedup_lines
 from formlearn.llm.line_similarity import LineSimilarity
-from formlearn.llm.line_similarity_arrow import ArrowLineSimilarity
-from tests.helpers import large_scale_strategies, rows_of
+from tests.helpers import large_scale_strategies, recorded_plans, rows_of
 from tests.llm.corpora import by_id, components, frame, numbered, prose
 
 
@@ -52,13 +52,24 @@ def assert_like_plain(spark, texts, **settings):
     assert [rows[n]["text"] for n in range(len(texts))] == plain_dedup(texts)
 
 
-@pytest.mark.parametrize(
-    "kind, few_strays", [(LineSimilarity, 0), (LineSimilarity, 1000), (ArrowLineSimilarity, 2)]
-)
-def test_components_are_those_of_all_pairs(spark, kind, few_strays):
+def odd_texts():
     long = prose(9, 20_000)
-    odd = [None, "", "\n \n", "a\na\r\n\n a", "short\nshorts", long, f"{long} more"]
-    assert_like_plain(spark, odd + families(), similarity=kind(), few_strays=few_strays)
+    return [None, "", "\n \n", "a\na\r\n\n a", "short\nshorts", long, f"{long} more"]
+
+
+@pytest.mark.parametrize("few_strays", [0, 1000])
+def test_components_are_those_of_all_pairs(spark, few_strays):
+    assert_like_plain(spark, odd_texts() + families(), few_strays=few_strays)
+
+
+def test_the_job_equals_all_pairs_and_runs_no_python(spark, tmp_path):
+    texts = odd_texts() + families()
+    numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    with recorded_plans() as plans:
+        rows = by_id(jobs.documents_without_repeated_lines(spark, str(tmp_path)))
+    assert [rows[n]["text"] for n in range(len(texts))] == plain_dedup(texts)
+    assert (rows[3]["n_lines"], rows[3]["n_removed"], rows[3]["kept_lines"]) == (4, 2, [0, 2])
+    assert plans and not [plan for plan in plans if "Python" in plan or "Arrow" in plan]
 
 
 def test_without_broadcasts(spark):
@@ -75,11 +86,10 @@ def test_the_threshold_itself_counts_and_ids_may_be_null_or_repeat(spark):
     )
 
 
-@pytest.mark.parametrize("kind", [LineSimilarity, ArrowLineSimilarity])
-def test_nearly_all_pairs_at_the_threshold_share_a_band(spark, kind):
+def test_nearly_all_pairs_at_the_threshold_share_a_band(spark):
     lines = [prose(seed, 40)[:107] for seed in range(1000)]
     rows = [(n, cut, line[:cut]) for n, line in enumerate(lines) for cut in (87, 107)]
-    banded = kind().with_bands(frame(spark, rows, "pair int, cut int, line string"))
+    banded = LineSimilarity().with_bands(frame(spark, rows, "pair int, cut int, line string"))
     bands = {(row["pair"], row["cut"]): set(row["bands"]) for row in rows_of(banded)}
     assert sum(bool(bands[n, 87] & bands[n, 107]) for n in range(1000)) >= 990
     assert not any(bands[n, 107] & bands[n + 1, 107] for n in range(999))
