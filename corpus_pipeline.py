@@ -1,8 +1,8 @@
 """From raw documents to an ordered training stream, in five stages.
 
 A stage takes the session, the documents that the previous stage kept, and the folder of input
-tables. All stages but the last return the columns that they were given, and give an empty table
-for an empty one.
+tables. All give an empty table for an empty one, and all but the last return exactly the columns
+that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +29,33 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows with the same text, keep one with the largest id."""
+    """Of rows with the same text, keep one with the largest id. A null text is the empty one."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows whose fingerprints are linked, keep one with the smallest id."""
+    """Of rows whose fingerprints are linked, keep one with the smallest id.
+
+    Null texts and those without words all have the fingerprint zero, so one of them stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop texts that hold ten consecutive words of a benchmark item, or a whole shorter one.
+
+    Null and empty texts hold none and stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sort all rows into a stream that weights each source by the root of its size."""
-    return mix_sources(docs, temperature_weights(docs)).orderBy("position")
+    """Sort all rows into a stream that weights each source by the root of its size.
+
+    Null texts and repeated rows are placed like any other, and the null source is one of its own.
+    The columns of the schedule, such as `position`, replace any that have the same names.
+    """
+    return mix_sources(docs, temperature_weights(docs))
 
 
 STAGES = [

@@ -1,68 +1,117 @@
 """The earliest-deadline-first schedule of a table of blocks, without a walk from slot to slot.
 
 The slots that a set of blocks keeps busy do not depend on the order in which they are served, and
-less urgent blocks never delay them. So the distant past matters only by when its work ends, which
-lets stretches of time be scheduled apart. Within one, running sums tell which slots go to the more
-urgent half of the blocks, then to the more urgent half of each half, and so on.
+less urgent blocks never delay them. So every block first gets its `turn` in the order of release,
+and stretches of time then swap these turns among their own blocks, each apart from the others.
+Running sums tell which turns go to the more urgent half, then to that of each half, and so on.
+
+A patient block, whose window is longer than a stretch, can only take slots that the others leave
+spare, until its deadline draws near. Patient blocks are therefore first scheduled on the spare
+slots alone, in longer stretches, and that narrows each window to the stretch in which it is served.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.operators.ordering import with_position
+from formlearn.sources.storage import checkpoint
+
+_KEY = ["lane", "block"]
 
 
-def with_slots(blocks: DataFrame, stretch: int) -> DataFrame:
+def with_slots(blocks: DataFrame, stretches: Sequence[int]) -> DataFrame:
     """Add each block's `slot`. Every slot goes to the released block with the earliest deadline.
 
-    Blocks have a `release` and a `deadline`, at most `stretch` slots apart, and a `lane` that
-    decides between equal deadlines. A slot stays empty if no block is waiting. They are read
-    several times, and one task sorts those that are released in two successive stretches.
+    Blocks are known by `lane` and `block`, and have a `release` and a `deadline` that can all be
+    kept. The first lane wins between equal deadlines, and a slot stays empty if no block waits.
+
+    `stretches` are ascending lengths, the last of which covers every window. They do not change
+    the result. A task sorts two stretches' worth of the blocks that the next shorter one misses.
+    """
+    queue = with_running_sum(blocks, ["release", *_KEY], F.lit(1), less=F.col("release"))
+    queue = queue.select(
+        *_KEY,
+        "release",
+        "deadline",
+        F.expr("greatest(release, total - lowest) AS turn"),
+        F.struct(*blocks.columns).alias("given"),
+    )
+    return _served(queue, stretches).select("given.*", "slot")
+
+
+def with_running_sum(
+    rows: DataFrame, order: Sequence[str], change: Column, less: Column | int = 0
+) -> DataFrame:
+    """Add the `total` of `change` so far, and the `lowest` of total minus `less` in earlier rows.
+
+    Ranges of the order are summed apart, and only one row for each of them meets in a task.
     """
-    urgency = F.row_number().over(Window.partitionBy("stretch").orderBy("deadline", "lane")) - 1
-    rivals = SizedTable.store(_rivals(blocks, stretch).withColumn("urgency", urgency)).rows
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    within = Window.partitionBy("range").orderBy(*order)
+    so_far, before = (within.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    summed = checkpoint(ranged).withColumn("total", F.sum(change).over(so_far))
+    level = F.col("total") - less
+
+    ranges = summed.groupBy("range").agg(F.sum(change).alias("sum"), F.min(level).alias("low"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("carry", F.coalesce(F.sum("sum").over(earlier), F.lit(0)))
+    ranges = ranges.withColumn("low", F.min(F.expr("carry + low")).over(earlier)).drop("sum")
+    joined = lookup_join(summed.withColumn("lowest", F.min(level).over(before)), ranges, ["range"])
+    return joined.select(
+        *rows.columns, F.expr("carry + total AS total"), F.expr("least(carry + lowest, low) lowest")
+    )
+
+
+def _served(queue: DataFrame, stretches: Sequence[int]) -> DataFrame:
+    """Deal the turns out by deadline. A `slot` that misses its deadline is only known to do so."""
+    stretch, *longer = stretches
+    if longer:
+        queue = _narrowed(checkpoint(queue), stretch, longer)
+    first = F.expr(f"release div {stretch}")
+    rivals = queue.withColumn("stretch", F.explode(F.array(first, first + 1)))
+    urgency = F.row_number().over(Window.partitionBy("stretch").orderBy("deadline", *_KEY)) - 1
+    rivals = checkpoint(rivals.withColumn("urgency", urgency))
     n_bits = (rivals.agg(F.max("urgency")).first()[0] or 0).bit_length()
     due = rivals.where(f"(deadline - 1) div {stretch} = stretch")
-    slots = SizedTable.store(_winners(rivals, n_bits))
-    return lookup_join(due, slots, ["stretch", "urgency"]).select(*blocks.columns, "slot")
-
-
-def _rivals(blocks: DataFrame, stretch: int) -> DataFrame:
-    """The blocks released in each `stretch` or the one before, `ready` once older ones are done."""
-    blocks = blocks.withColumn("stretch", F.expr(f"release div {stretch}"))
-    from_here = F.count("*").over(Window.partitionBy("stretch").orderBy(F.desc("release")))
-    loads = blocks.withColumn("end", F.col("release") + from_here).groupBy("stretch")
-    loads = loads.agg(F.count("*").alias("n"), F.max("end").alias("end"))
-    # A stretch without releases can still have blocks that fall due.
-    loads = loads.union(loads.selectExpr("stretch + 1", "0", "0")).groupBy("stretch")
-    loads = loads.agg(F.sum("n").alias("n"), F.max("end").alias("end"))
-
-    in_order = Window.orderBy("stretch")
-    older = in_order.rangeBetween(Window.unboundedPreceding, -2)
-    loads = loads.withColumn("idle", F.col("end") - F.sum("n").over(in_order))
-    free = F.sum("n").over(older) + F.max("idle").over(older)
-    starts = SizedTable.store(loads.select("stretch", free.alias("free")))
-    twice = blocks.withColumn("stretch", F.explode(F.expr("array(stretch, stretch + 1)")))
-    rivals = lookup_join(twice, starts, ["stretch"])
-    return rivals.withColumn("ready", F.greatest("release", "free"))
+    return checkpoint(due.join(_winners(rivals, n_bits), ["stretch", "urgency"]))
 
 
-def _winners(rivals: DataFrame, n_bits: int) -> DataFrame:
-    """Each busy `slot` of a `stretch`, with the `urgency` of its block, found bit by bit."""
-    queue = Window.partitionBy("stretch").orderBy("ready", "urgency")
-    busy = rivals.withColumn("place", F.row_number().over(queue))
-    busy = busy.withColumn("slot", F.col("place") + F.max(F.expr("ready - place")).over(queue))
-    events = busy.selectExpr(
-        "stretch", "urgency", "0L AS bits", "stack(2, ready, false, slot, true) AS (time, is_slot)"
+def _narrowed(queue: DataFrame, stretch: int, longer: Sequence[int]) -> DataFrame:
+    """A queue with the same schedule, in which no window is longer than `stretch`."""
+    is_patient = F.expr(f"deadline - release > {stretch}")
+    turns, pressed = queue.select("turn"), queue.where(~is_patient).drop("turn")
+    events = pressed.selectExpr("release AS time", "false AS is_slot").union(
+        turns.selectExpr("turn", "true")
     )
+    # The balance of blocks and slots reaches a new low just when no block waits.
+    balance = with_running_sum(events, events.columns, F.expr("if(is_slot, -1, 1)"))
+    spare = balance.where("total < least(lowest, 0)").selectExpr("time AS turn")
+    patient = _served(_queued(queue.where(is_patient).drop("turn"), spare), longer)
+    opening = F.least("slot", F.col("deadline") - stretch)
+    patient = patient.withColumns({"release": opening, "deadline": opening + stretch})
+    return _queued(pressed.union(patient.select(*pressed.columns)), turns)
+
 
+def _queued(blocks: DataFrame, turns: DataFrame) -> DataFrame:
+    """Give equally many blocks and turns to each other, first come, first served."""
+    blocks, turns = with_position(blocks, ["release", *_KEY]), with_position(turns, ["turn"])
+    return blocks.join(turns, ["position", "group_size"]).drop("position", "group_size")
+
+
+def _winners(rivals: DataFrame, n_bits: int) -> DataFrame:
+    """Each `slot` of a `stretch`, with the `urgency` of its block, found bit by bit."""
+    events = rivals.selectExpr(
+        "stretch", "urgency", "0L bits", "stack(2, release, false, turn, true) AS (time, is_slot)"
+    )
     group = Window.partitionBy("stretch", "bits").orderBy("time", "is_slot")
     so_far, before = (group.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
     is_slot = F.col("is_slot")
     for place in reversed(range(n_bits)):
         bit = F.getbit("urgency", F.lit(place))
         balance = F.sum(F.when(is_slot, -1).otherwise(1 - bit)).over(so_far)
-        # The balance of urgent blocks and slots reaches a new low just when none of them waits.
         is_spare = F.col("balance") < F.least(F.min("balance").over(before), F.lit(0))
         bits = 2 * F.col("bits") + F.when(is_slot, is_spare.cast("int")).otherwise(bit)
         events = events.withColumn("balance", balance).withColumn("bits", bits)

@@ -5,27 +5,29 @@ floor(j / w) and due by ceil((j + 1) / w), and each slot goes to the released bl
 earliest deadline. After any t slots, every source has then had w * t blocks, give or take less
 than one (Baruah et al., "Proportionate progress", 1996).
 
-Weights in a table, which may be any number, are never fetched: all blocks are scheduled as a table
-too. A few weights given by name make the schedule periodic. One period is then worked out once, and
-every row finds its own slot from it by arithmetic.
+The schedule is worked out from counts alone, as a table of blocks. A source's rows fall into cells
+by their random draws, and the schedule says which part of the stream each cell lies in. So rows are
+sent straight to their part, and learn their exact position there.
 """
 
-import json
 import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import accumulate
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formlearn.llm.columns import let, packed, unpacked
-from formlearn.llm.deadlines import with_slots
+from formlearn.llm.columns import packed, unpacked
+from formlearn.llm.deadlines import with_running_sum, with_slots
 from formlearn.operators.joins import SizedTable, lookup_join
-
-Weights = Mapping[str | None, float]
-
-_ROWS_PER_RANGE = 100_000
+from formlearn.session import parallelism
+from formlearn.sources.storage import small_table
+
+_BLOCKS_PER_RUN = 100_000
+# A cell that straddles two parts is sent to both, so about one row in this many travels twice.
+_CELLS_PER_PART = 16
+_PARTS_PER_CORE = 4
+# A stretch holds at least this many blocks per lane, which leaves few blocks to longer stretches.
+_BLOCKS_PER_LANE = 16
 # The decimal digits that a double holds for certain.
 _WEIGHT_DIGITS = 15
 
@@ -40,103 +42,81 @@ def temperature_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame,
-    weights: DataFrame | Weights,
+    weights: DataFrame | Mapping[str | None, float],
     block_rows: int = 8,
     seed: int = 0,
-    max_period: int = 10_000,
+    part_rows: int = 100_000,
+    stretch_blocks: int = 500,
 ) -> DataFrame:
-    """Give every row its `position`, from 0, in a stream that mixes the sources at `weights`.
+    """Sort the rows into a stream that mixes the sources at `weights`.
 
-    Also adds `target_weight`, the row's `block` within its source, and the block's `release`,
-    `deadline` and `slot`. Once a source has run out, some slots stay empty, and the others go on
-    in their proportions; `on_target` marks the rows before the first block that is not full.
+    Adds, in place of any columns so named: the row's `position` from 0, `target_weight`, its
+    `block` within its source, and the block's `release`, `deadline` and `slot`. Once a source has
+    run out, some slots stay empty, and the others go on in their proportions; `on_target` marks
+    the rows before the first block that is not full.
 
-    Weights need not sum to 1. In a table of `source` and `weight`, each source has its own, to 15
-    digits of the largest. Those of a mapping are rounded to parts of `max_period` if they are
-    finer, and that of `None` is shared by the null source and all sources that are not named.
+    Weights need not sum to 1, and count to 15 digits of the largest. They are a table of `source`
+    and `weight`, or a mapping, in which `None` stands for the null source and all unnamed ones
+    together. A source without a positive weight is left out, and the weight of one without rows is
+    ignored. Equal deadlines go to the first source by name. Rows with the same id follow one
+    another within their source, in the order of their texts; those without an id are shuffled by
+    their texts. An empty table stays empty.
 
-    A source without a positive weight is left out, and the weight of one without rows is ignored.
-    Equal deadlines go to the first source by name. Rows with equal or null ids follow one another
-    within their source, in the order of their texts, which are not read otherwise.
+    The last two sizes bound a task's rows and blocks, and do not change the result.
     """
-    if block_rows < 1:
-        raise ValueError("block_rows must be positive")
-    if isinstance(weights, DataFrame):
-        return _mix_by_table(docs, weights, block_rows, seed)
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative")
-    names = [None, *sorted(name for name in weights if name is not None)]
-    by_name = F.coalesce(F.array_position(_array(names[1:], "string"), F.col("source")), F.lit(0))
-    counted = dict(docs.groupBy(by_name.alias("name")).count().collect())
-    used = [index for index in sorted(counted) if weights.get(names[index], 0) > 0]
-    # Without any row, one idle lane stands in, so that the result still has all its columns.
-    shares = _whole_shares([weights[names[index]] for index in used] or [1], max_period)
-    sizes = [counted[index] for index in used] or [0]
-    schedule = _Schedule(docs.sparkSession, shares)
-
-    rows = packed(
-        docs,
-        lane=F.array_position(_array(used), by_name).cast("int") - 1,
-        draw=F.xxhash64("doc_id", F.lit(seed)),
-    ).where("lane >= 0")
-    lane, rank, block, slot = map(F.col, ["lane", "rank", "block", "slot"])
-    placed = (
-        _with_rank(rows, _ties(docs), max(sizes))
-        .withColumn("block", _div(rank, block_rows))
-        .withColumn("slot", schedule.slot(lane, block))
-    )
-    rows_before = F.transform(
-        _array(sizes), lambda size, other: F.least(size, block_rows * schedule.served(other, slot))
-    )
-    first_gaps = F.transform(
-        _array(sizes), lambda size, other: schedule.slot(other, _div(size, block_rows))
+    if min(block_rows, part_rows, stretch_blocks) < 1:
+        raise ValueError("All sizes must be positive")
+    spark, source = docs.sparkSession, F.col("source")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+        columns = {"source": list(weights), "weight": list(weights.values())}
+        weights = small_table(spark, columns, "source string, weight double")
+    rows = packed(docs, lane=_lane(source), draw=_draw(docs, seed))
+    lanes = _lanes(rows, weights)
+    blocks = with_slots(_blocks(lanes, block_rows), _stretches(lanes, stretch_blocks))
+
+    n_rows = lanes.agg(F.sum("size")).first()[0] or 1
+    part_rows = min(part_rows, math.ceil(n_rows / (_PARTS_PER_CORE * parallelism(spark))))
+    n_parts = math.ceil(n_rows / part_rows)
+    blocks = with_running_sum(blocks, ["slot"], F.col("n_rows")).selectExpr(
+        "* EXCEPT (total, lowest)", "total - n_rows AS start", f"int(start div {part_rows}) AS part"
     )
-    return unpacked(
-        placed,
-        target_weight=schedule.shares[lane] / schedule.period,
-        block=block,
-        release=schedule.release(lane, block),
-        deadline=schedule.deadline(lane, block),
-        slot=slot,
-        position=F.aggregate(rows_before, rank % block_rows, lambda total, n: total + n),
-        on_target=slot < F.array_min(first_gaps),
-    )
-
-
-def _mix_by_table(docs: DataFrame, weights: DataFrame, block_rows: int, seed: int) -> DataFrame:
-    """Schedule the blocks of all sources, and let every row look up its own."""
-    lanes = _lanes(docs, weights)
-    largest, longest_wait, n_slots = lanes.selectExpr(
-        "coalesce(max(size), 0)",
-        "coalesce(max(period div share), 0) + 2",
-        f"coalesce(max((size div {block_rows}) * period div share), 0)",
-    ).first()
-    # The root keeps both the stretches and their number small.
-    stretch = max(longest_wait, math.isqrt(n_slots))
-    blocks = SizedTable.store(with_slots(_blocks(lanes, block_rows), stretch)).rows
+    blocks = SizedTable.store(blocks).rows
     first_gap = blocks.where(F.col("n_rows") < block_rows).agg(F.min("slot")).first()[0]
 
-    rows = packed(docs, lane=F.struct("source"), draw=F.xxhash64("doc_id", F.lit(seed)))
-    rank = F.col("rank")
-    ranked = _with_rank(rows, _ties(docs), largest).withColumn("block", _div(rank, block_rows))
+    ranked = _rank_in_parts(rows, blocks, block_rows, n_parts)
+    own_blocks = blocks.repartitionById(n_parts, "part").hint("shuffle_hash")
     return unpacked(
-        lookup_join(ranked, _with_start(blocks, stretch), ["lane", "block"], "inner"),
+        ranked.join(own_blocks, ["part", "lane", "block"]),
         **{name: F.col(name) for name in ("target_weight", "block", "release", "deadline", "slot")},
-        position=F.col("start") + rank % block_rows,
+        position=F.col("start") + F.col("rank") % block_rows,
         on_target=F.col("slot") < F.lit(first_gap),
-    )
+    ).sortWithinPartitions("position")
 
 
-def _lanes(docs: DataFrame, weights: DataFrame) -> DataFrame:
+def _lane(source: Column) -> Column:
+    """As a struct, the null source is a join key like any other."""
+    return F.struct(source.alias("source"))
+
+
+def _draw(docs: DataFrame, seed: int) -> Column:
+    """A row's place in the shuffle of its source. Texts are read only if some id is null."""
+    by_id = F.xxhash64("doc_id", F.lit(seed))
+    if "text" not in docs.columns or docs.where("doc_id IS NULL").isEmpty():
+        return by_id
+    return F.when(F.isnull("doc_id"), F.xxhash64("text", F.lit(seed))).otherwise(by_id)
+
+
+def _lanes(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Each weighted source as a `lane` of `size` rows, due a whole `share` of every `period`."""
-    # As a struct, the null source is a join key like any other.
-    lane, weight = F.struct("source").alias("lane"), F.col("weight").cast("double")
+    weight = F.col("weight").cast("double")
     is_valid = F.coalesce((weight >= 0) & (weight < math.inf), F.lit(True))
-    given = weights.groupBy(lane).agg(F.sum(weight).alias("weight"), F.every(is_valid).alias("ok"))
+    given = weights.groupBy(_lane(F.col("source")).alias("lane"))
+    given = given.agg(F.sum(weight).alias("weight"), F.every(is_valid).alias("ok"))
     given = SizedTable.store(given)
     if not given.rows.where("NOT ok").isEmpty():
         raise ValueError("Weights must be finite and not negative")
-    sizes = docs.groupBy(lane).agg(F.count("*").alias("size"))
+    sizes = rows.groupBy("lane").agg(F.count("*").alias("size"))
     lanes = SizedTable.store(lookup_join(sizes, given, ["lane"], "inner").where(weight > 0)).rows
 
     # Whole numbers make releases and deadlines exact, and their sum independent of its order.
@@ -149,7 +129,7 @@ def _lanes(docs: DataFrame, weights: DataFrame) -> DataFrame:
 
 def _blocks(lanes: DataFrame, block_rows: int) -> DataFrame:
     """The blocks of every lane, up to the first that is not full, even if that one is empty."""
-    last, step = f"size div {block_rows}", _ROWS_PER_RANGE
+    last, step = f"size div {block_rows}", _BLOCKS_PER_RUN
     runs = lanes.selectExpr("*", f"explode(sequence(0L, {last}, {step}L)) AS first")
     blocks = runs.repartition("lane", "first").selectExpr(
         "*", f"explode(sequence(first, least(first + {step - 1}, {last}))) AS block"
@@ -165,91 +145,45 @@ def _blocks(lanes: DataFrame, block_rows: int) -> DataFrame:
     return SizedTable.store(blocks).rows
 
 
-def _with_start(blocks: DataFrame, stretch: int) -> SizedTable:
-    """Add `start`, the rows in all earlier slots. Stretches are summed apart, then offset."""
-    blocks, n_rows = blocks.withColumn("stretch", _div(F.col("slot"), stretch)), F.col("n_rows")
-    totals = blocks.groupBy("stretch").agg(F.sum(n_rows).alias("n_rows"))
-    earlier = F.sum(n_rows).over(Window.orderBy("stretch")) - n_rows
-    offsets = SizedTable.store(totals.select("stretch", earlier.alias("start")))
-    within = F.sum(n_rows).over(Window.partitionBy("stretch").orderBy("slot")) - n_rows
-    placed = lookup_join(blocks, offsets, ["stretch"]).withColumn("start", F.col("start") + within)
-    return SizedTable.store(placed.drop("stretch", "n_rows"))
-
-
-class _Schedule:
-    """The earliest-deadline-first schedule of lanes that get `shares` slots in every period."""
-
-    def __init__(self, spark: SparkSession, shares: Sequence[int]):
-        self.period, self.shares = sum(shares), _array(shares)
-        lanes = spark.range(1).select(self._one_period(len(shares))).first()[0]
-        self._turns = _array(sorted(range(self.period), key=lanes.__getitem__))
-        self._first_turn = _array([0, *accumulate(shares)])
-
-    def release(self, lane: Column, block: Column) -> Column:
-        """The first slot that a block may take."""
-        return _div(block * self.period, self.shares[lane])
-
-    def deadline(self, lane: Column, block: Column) -> Column:
-        """The first slot that is too late for a block."""
-        return _div((block + 1) * self.period - 1, self.shares[lane]) + 1
+def _stretches(lanes: DataFrame, stretch_blocks: int) -> list[int]:
+    """Ever longer stretches, each with about `stretch_blocks` of the lanes that the last missed.
 
-    def slot(self, lane: Column, block: Column) -> Column:
-        """The slot that a block gets."""
-        turn = (self._first_turn[lane] + block % self.shares[lane]).cast("int")
-        return _div(block, self.shares[lane]) * self.period + self._turns[turn]
-
-    def served(self, lane: Column, slot: Column) -> Column:
-        """A lane's blocks before a slot: all that are due by then, and perhaps the next one."""
-        due = _div(slot * self.shares[lane], self.period)
-        return due + (self.slot(lane, due) < slot).cast("int")
-
-    def _one_period(self, n_lanes: int) -> Column:
-        """The lane of each slot in a period."""
-
-        def fill(state: Column, slot: Column) -> Column:
-            def urgency(block: Column, lane: Column) -> Column:
-                released = self.release(lane, block) <= slot
-                return F.when(released, self.deadline(lane, block) * n_lanes + lane)
-
-            def advance(winner: Column) -> Column:
-                blocks = F.transform(state.blocks, lambda n, lane: n + (lane == winner).cast("int"))
-                lanes = F.concat(state.lanes, F.array(winner))
-                return F.struct(blocks.alias("blocks"), lanes.alias("lanes"))
-
-            return let(F.array_min(F.transform(state.blocks, urgency)) % n_lanes, advance)
-
-        start = F.struct(_array([0] * n_lanes).alias("blocks"), _array([]).alias("lanes"))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(self.period - 1)), start, fill).lanes
-
-
-def _ties(docs: DataFrame) -> list[Column]:
-    return [F.col("row")[name] for name in ("doc_id", "text") if name in docs.columns]
-
-
-def _with_rank(rows: DataFrame, ties: Sequence[Column], largest_lane: int) -> DataFrame:
-    """Number each lane's rows by `draw`. Ranges of draws are numbered apart, then offset."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = max(n_tasks, largest_lane // _ROWS_PER_RANGE).bit_length()
-    rows = rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
-    earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    offsets = rows.groupBy("lane", "range").count().select("lane", "range", earlier.alias("offset"))
-    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw", *ties))
-    placed = lookup_join(rows, SizedTable.store(offsets), ["lane", "range"])
-    return placed.withColumn("rank", F.col("offset") + within - 1)
-
-
-def _whole_shares(weights: Sequence[float], max_period: int) -> list[int]:
-    """The smallest whole numbers in the proportions of the weights, none below 1."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), max_period)
-    return [max(1, round(weight / total * period)) for weight in exact]
-
-
-def _array(values: Sequence, item_type: str = "bigint") -> Column:
-    """An array constant, passed to Spark as one value instead of one for each item."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{item_type}>")
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+    Lanes are classed by the power of two above their windows, so at most 64 rows are fetched.
+    """
+    window = F.expr("period div share + 2")
+    classes = lanes.groupBy(F.ceil(F.log2(window))).agg(
+        F.max(window).alias("window"),
+        F.count("*").alias("n_lanes"),
+        F.expr("sum(double(share) / double(period)) AS weight"),
+    )
+    classes, stretches = classes.collect(), []
+    while classes:
+        n_blocks = max(stretch_blocks, _BLOCKS_PER_LANE * sum(kind.n_lanes for kind in classes))
+        stretches.append(math.ceil(n_blocks / sum(kind.weight for kind in classes)))
+        classes = [kind for kind in classes if kind.window > stretches[-1]]
+    return stretches or [1]
+
+
+def _rank_in_parts(rows: DataFrame, blocks: DataFrame, block_rows: int, n_parts: int) -> DataFrame:
+    """Send each cell whole to every `part` with some of it, and there add `rank` and `block`."""
+    cell = ["lane", "cell"]
+    n_bits = (_CELLS_PER_PART * n_parts).bit_length()
+    rows = rows.withColumn("cell", F.shiftright("draw", 64 - n_bits))
+    earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("cell")) - F.col("count")
+    spanned = f"sequence(offset div {block_rows}, (offset + count - 1) div {block_rows})"
+    routes = (
+        rows.groupBy(*cell)
+        .count()
+        .withColumn("offset", earlier)
+        .selectExpr(*cell, "offset", f"explode({spanned}) AS block")
+        .join(blocks.select("lane", "block", "part"), ["lane", "block"])
+        .groupBy(*cell, "offset")
+        .agg(F.collect_set("part").alias("parts"))
+    )
+    routed = lookup_join(rows, SizedTable.store(routes), cell, "inner")
+    routed = routed.withColumn("part", F.explode("parts")).repartitionById(n_parts, "part")
+    names = rows.schema["row"].dataType.names
+    ties = [F.col("row")[name] for name in ("doc_id", "text") if name in names]
+    within = F.row_number().over(Window.partitionBy("part", *cell).orderBy("draw", *ties))
+    ranked = routed.withColumn("rank", F.col("offset") + within - 1)
+    return ranked.withColumn("block", F.expr(f"rank div {block_rows}"))

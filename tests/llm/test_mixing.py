@@ -7,9 +7,11 @@ from fractions import Fraction
 
 import pytest
 
+from formlearn.llm import deadlines, jobs
 from formlearn.llm.mixing import mix_sources, temperature_weights
 from formlearn.session import temporary_settings
-from tests.helpers import rows_of
+from formlearn.sources.storage import materialize
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import frame
 
 
@@ -19,7 +21,9 @@ def corpus(spark, sizes):
 
 
 def stream(mixed):
-    return sorted(rows_of(mixed), key=lambda row: row["position"])
+    rows = rows_of(mixed)
+    assert [row["position"] for row in rows] == list(range(len(rows)))
+    return rows
 
 
 def plain_schedule(shares, n_slots):
@@ -123,3 +127,35 @@ def test_a_table_of_weights_is_followed_until_the_last_source_runs_out(spark, an
     table = frame(spark, (weights | {"off": 0, "absent": 9}).items(), "source string, weight int")
     rows = stream(mix_sources(corpus(spark, sizes | {"off": 5}), table, block_rows=3))
     assert_scheduled_by_deadline(rows, sizes, weights, 3)
+
+
+def test_tiny_weights_are_kept_and_leave_the_stretches_short(spark, monkeypatch):
+    weights = {"a": 61 * 10**4, "b": 38 * 10**4, "c": 4100, "d": 3300, "e": 2300, "f": 299, "g": 1}
+    sizes = {"a": 3000, "b": 2500, "c": 400, "d": 25, "e": 300, "f": 7, "g": 3}
+    winners, largest = deadlines._winners, []
+
+    def measuring(rivals, n_bits):
+        largest.append(2**n_bits)
+        return winners(rivals, n_bits)
+
+    monkeypatch.setattr(deadlines, "_winners", measuring)
+    rows = stream(mix_sources(corpus(spark, sizes), weights, block_rows=1, stretch_blocks=1))
+    assert_scheduled_by_deadline(rows, sizes, weights, 1)
+    assert {row["target_weight"] for row in rows if row["source"] == "g"} == {1e-6}
+    assert len(largest) == 3 and max(largest) <= 256
+
+
+def test_texts_are_shuffled_once_and_rows_without_ids_by_their_texts(spark):
+    rows = [(None if n % 3 else n, f"text {n}", "ab"[n % 2]) for n in range(300)]
+    docs = materialize(frame(spark, rows, "doc_id bigint, text string, source string"))
+    mixed = mix_sources(docs, {"a": 2, "b": 1})
+    assert sorted(row["text"] for row in stream(mixed)) == sorted(text for _, text, _ in rows)
+    plan = plan_of(mixed.select("*"))
+    # One exchange moves the rows, and the other the blocks that they meet.
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 2
+
+
+def test_the_job(spark, learning_dir):
+    sizes = Counter(doc["source"] for doc in rows_of(f"{learning_dir}/documents.parquet"))
+    rows = stream(jobs.source_mixture(spark, learning_dir))
+    assert_scheduled_by_deadline(rows, sizes, {name: n**0.5 for name, n in sizes.items()}, 8)
