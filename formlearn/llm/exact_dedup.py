@@ -18,6 +18,7 @@ from formlearn.arrays import to_lists
 from formlearn.llm.columns import document_key, text_of
 from formlearn.llm.perfect_hash import NO_SLOT, PerfectHash
 from formlearn.llm.selection import keep_winners
+from formlearn.llm.sparse_joins import sparse_join
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.sources.storage import read_json, write_json, write_table
 
@@ -83,7 +84,8 @@ def exact_duplicates(
     against which all are looked up, so the largest id stays throughout.
 
     Null and empty texts are equal, and a null id loses to any other. Rows equal in id and text
-    are one document, reported once with their number `n_rows` and their key `doc`.
+    are one document, reported once with their number `n_rows` and their key `doc`. Other columns
+    are ignored, whatever their names, and an empty table gives no rows.
     """
     digests = _digests(docs)
     texts = _texts(docs)
@@ -174,7 +176,7 @@ def _checked(claims: DataFrame, texts: DataFrame) -> DataFrame:
     """
     repeats = claims.where("doc <> winner")
     involved = repeats.selectExpr("explode(array(doc, winner)) AS doc", "winner").distinct()
-    texts = lookup_join(texts, SizedTable.store(involved), ["doc"], "inner")
+    texts = sparse_join(texts, SizedTable.store(involved), ["doc"], "inner")
     variants = texts.groupBy("winner", "text").agg(
         F.max("doc").alias("own"), F.expr("bool_or(doc = winner) AS is_the_winners")
     )

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.llm.columns import document_key, packed, unpacked
-from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.llm.sparse_joins import sparse_join
+from formlearn.operators.joins import SizedTable
 
 
 def keep_winners(docs: DataFrame, report: DataFrame) -> DataFrame:
     """Keep one row of each document that a report of `doc`, `n_rows` and `kept` lets stay.
 
-    Only the exceptions are joined to the texts. Of rows equal in id and text, a hash of their
-    other columns picks the one that stays.
+    Only the exceptions are looked up, so other texts are not shuffled. Of rows equal in id and
+    text, a hash of their other columns picks the one that stays.
     """
     exceptions = SizedTable.store(report.where("NOT kept OR n_rows > 1").select("doc", "kept"))
-    marked = lookup_join(packed(docs, doc=document_key()), exceptions, ["doc"])
+    marked = sparse_join(packed(docs, doc=document_key()), exceptions, ["doc"])
     kept = marked.where("kept IS NULL").select("row")
     if not exceptions.rows.where("kept").isEmpty():
         choice = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")

@@ -53,9 +53,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     """Group documents whose fingerprints are connected by steps of at most `radius` bits.
 
     Returns `doc_id`, `fingerprint`, `component_id` (the group's smallest id) and `kept`, which is
-    true for that one document. Texts without words form a group like any other, and a null id
+    true for that one document. Null and wordless texts form a group like any other, and a null id
     comes after all others. Rows equal in id and text are one document, reported once with their
-    number `n_rows` and their key `doc`.
+    number `n_rows` and their key `doc`. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     keyed = docs.select(document_key().alias("doc"), simhash("text", shingle_words).alias("bits"))
     keyed = SizedTable.store(keyed.groupBy("doc", "bits").agg(F.count("*").alias("n_rows"))).rows
