@@ -1,20 +1,19 @@
 """Finding passages of benchmark items in a corpus, by a multi-pattern search where texts lie."""
 
 import string
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Iterable
-from itertools import accumulate
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formlearn.arrays import rows_by_value
 from formlearn.llm.columns import document_key, let, packed, running, text_of, unpacked
-from formlearn.llm.tasks import map_bytes, ship
+from formlearn.llm.tasks import map_bytes, ship, spans_to_items
 from formlearn.llm.wu_manber import WuManber
 from formlearn.operators.joins import SizedTable, lookup_join
 
-SHARD_BYTES = 2 * 2**20
+SHARD_BYTES = 32 * 2**20
 
 _FOUND = "struct<n_words bigint, items array<string>, spans array<struct<start int, end int>>>"
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -30,13 +29,16 @@ def find_contamination(
     """Mark where a text has `window_words` consecutive words of an item (`item_id`, `text`).
 
     Words are runs of ASCII letters and digits and of all other scripts, with A to Z lower-cased.
-    A shorter item is one window, and one without words matches nothing. Adds `n_words`,
-    `hit_spans` (maximal runs of hit words, from 0, end exclusive), `n_hit`, `item_ids` (sorted
-    strings, each once, with a null id as the empty one) and `contaminated`. Every row is judged
-    by its text alone, so null and repeated ids do not matter.
+    A shorter item is one window, and a null text has no words and matches nothing. Every row is
+    judged by its text alone, so null and repeated ids do not matter. An empty table stays empty,
+    and an empty benchmark hits nothing.
 
-    The benchmark is measured and sent to the tasks in shards of about `shard_bytes`. Each shard
-    costs one pass over the corpus; the result does not depend on their number.
+    Adds, in place of any columns so named: `n_words`, `hit_spans` (maximal runs of hit words, from
+    0, end exclusive), `n_hit`, `item_ids` (sorted strings, each once, with a null id as the empty
+    one) and `contaminated`.
+
+    The benchmark is measured and sent to the tasks in shards of about `shard_bytes`. A shard takes
+    about eight times that in memory, and one pass over the corpus; the result is always the same.
     """
     spans = F.col("found.spans")
     return unpacked(
@@ -58,46 +60,52 @@ def drop_contaminated(
 
 
 class _Windows:
-    """The distinct windows of some items, as patterns that start and end with a space."""
-
-    def __init__(self, items: Iterable[tuple[str, bytes]], window_words: int):
-        owners = defaultdict(list)
-        for item_id, text in items:
-            words = _words(bytes(text))
-            size = min(window_words, len(words))
-            for first in range(len(words) - size + 1 if words else 0):
-                owners[_spaced(words[first : first + size])].append(item_id)
-        self._search, self._owners = WuManber(list(owners)), list(owners.values())
+    """The windows of some items, as patterns that start and end with a space."""
+
+    def __init__(self, item_ids: Sequence[str], texts: Sequence[bytes], window_words: int):
+        data, n_words, _ = _spaced(texts)
+        spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" ")).astype(np.int32)
+        sizes, firsts = np.minimum(n_words, window_words), np.cumsum(n_words + 1) - n_words - 1
+        items, places = spans_to_items(firsts, firsts + n_words - sizes + (n_words > 0))
+        self._sizes = sizes[items].astype(np.min_scalar_type(window_words))
+        starts = spaces[places]
+        self._search = WuManber(data, starts, spaces[places + self._sizes] - starts + 1)
+        order = self._search.representatives.argsort()
+        self._owned = self._search.representatives[order]
+        self._owners, self._item_ids = items[order].astype(np.int32), item_ids
 
     def __call__(self, texts: list[bytes]) -> list[tuple]:
-        spaced, n_words = zip(*((_spaced(words), len(words)) for words in map(_words, texts)))
-        # Two spaces meet between texts, so no pattern can reach from one into the next.
-        offsets, hits = [0, *accumulate(map(len, spaced))], defaultdict(list)
-        for offset, pattern in self._search.find(b"".join(spaced)):
-            row = bisect_right(offsets, offset) - 1
-            hits[row].append((offset - offsets[row], pattern))
-        return [(n_words[row], *self._summary(text, hits[row])) for row, text in enumerate(spaced)]
-
-    def _summary(self, text: bytes, hits: list[tuple[int, int]]) -> tuple[list, list]:
-        """The items that were hit, and the runs of words that the hits cover."""
-        spans, word, counted = [], 0, 0
-        for offset, pattern in sorted(hits):
-            word, counted = word + text.count(b" ", counted, offset), offset
-            end = word + self._search.patterns[pattern].count(b" ") - 1
-            if spans and word <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], max(spans[-1][1], end))
-            else:
-                spans.append((word, end))
-        patterns = {pattern for _, pattern in hits}
-        return sorted({item for pattern in patterns for item in self._owners[pattern]}), spans
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_FOLDING).split()
-
-
-def _spaced(words: list[bytes]) -> bytes:
-    return b" " + b" ".join(words) + b" "
+        data, n_words, ends = _spaced(texts)
+        found = [(n, [], []) for n in n_words.tolist()]
+        offsets, patterns = np.hstack([np.empty((2, 0), int), *self._search.find(data)])
+        order = offsets.argsort()
+        for row, hits in rows_by_value(ends.searchsorted(offsets[order], "right")).items():
+            start, hits = ends[row - 1] if row else 0, order[hits]
+            spans = self._spans(data[start : ends[row]], offsets[hits] - start, patterns[hits])
+            found[row] = found[row][0], self._items(np.unique(patterns[hits])), spans
+        return found
+
+    def _spans(self, text: bytes, offsets: np.ndarray, patterns: np.ndarray) -> list[tuple]:
+        """The runs of words that the ascending hits of a text cover."""
+        starts = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")).searchsorted(offsets)
+        reach = np.maximum.accumulate(starts + self._sizes[patterns])
+        is_first = np.append(True, starts[1:] > reach[:-1])
+        return list(zip(starts[is_first].tolist(), reach[np.roll(is_first, -1)].tolist()))
+
+    def _items(self, patterns: np.ndarray) -> list[str]:
+        ranges = (self._owned.searchsorted(patterns.astype(np.int32), s) for s in ("left", "right"))
+        owners = np.unique(self._owners[spans_to_items(*ranges)[1]])
+        return sorted({self._item_ids[owner] for owner in owners.tolist()})
+
+
+def _spaced(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts in one string, with a space around every word; their word counts; their ends.
+
+    Two spaces meet between texts, so no pattern can reach from one into the next.
+    """
+    spaced = [b" ".join([b"", *text.translate(_FOLDING).split(), b""]) for text in texts]
+    n_words = np.array([text.count(b" ") - 1 for text in spaced], np.int64)
+    return b"".join(spaced), n_words, np.cumsum(list(map(len, spaced)))
 
 
 def _search(
@@ -113,7 +121,8 @@ def _search(
 
     def one_pass(shard: int) -> DataFrame:
         some = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        windows = ship(docs.sparkSession, _Windows(some.collect(), window_words))
+        columns = some.toArrow().to_pydict().values()
+        windows = ship(docs.sparkSession, _Windows(*columns, window_words))
         return packed(docs, doc=document_key(), found=map_bytes("text", windows, _FOUND))
 
     if n_shards == 1:

@@ -13,17 +13,24 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from formlearn.llm.columns import text_of
+from formlearn.session import Limit
 
 T = TypeVar("T")
 BatchFunction = Callable[[list], Sequence]
 
+# The largest model, as it is serialised, that every Python worker may hold a copy of.
+MODEL_BYTES = Limit("spark.formlearn.modelBytes", 2**30)
+
 _BATCH_BYTES = 2 * 2**20
 
 
 def ship(spark: SparkSession, model: T) -> Callable[[], T]:
-    """Broadcast a model of bounded size with its code, and return what loads it in a task."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: cloudpickle.loads(pickled.value)
+    """Measure a model and broadcast it with its code, and return what loads it in a task."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > MODEL_BYTES.of(spark):
+        raise ValueError(f"The model has {len(pickled)} bytes; raise {MODEL_BYTES.key} to allow it")
+    shared = spark.sparkContext.broadcast(pickled)
+    return lambda: cloudpickle.loads(shared.value)
 
 
 def map_texts(column: Column | str, start: Callable[[], BatchFunction], result: str) -> Column:

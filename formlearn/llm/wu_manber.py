@@ -4,13 +4,16 @@ A window as long as the shortest pattern slides over the text. A table says how
 skip, given the block of bytes at its end. Where it may not, that block's hash selects a bucket of
 patterns, a hash of the first block narrows it, and direct comparison decides. The text is cut
 into lanes whose windows all advance together, as array operations.
+
+Patterns from a template all fall into one bucket. So a bucket lists only its patterns' lengths, and
+a hash of that many bytes picks the one to compare. Patterns are ranges of one byte string, which
+they may share, and take about 40 bytes each however long they are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 
-from formlearn.arrays import rows_by_value
 from formlearn.llm.tasks import spans_to_items
 
 _LANE_BYTES = 256
@@ -20,62 +23,105 @@ _MAX_TABLE_BITS = 25
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Patterns below each of these lengths are searched apart, or they would shorten every skip.
 _LENGTH_CLASSES = (10, 24)
+# The text, the candidates and their bytes are all worked through this many items at a time.
+_ITEMS_AT_ONCE = 2**21
+# Entry n keeps the first n bytes of a little-endian word.
+_PREFIX_MASKS = np.array([256**n - 1 for n in range(_WORD_BYTES + 1)], "<u8")
 
 
 class WuManber:
-    """A search for non-empty patterns."""
-
-    def __init__(self, patterns: Sequence[bytes]):
-        self.patterns = patterns
-        classes = np.searchsorted(_LENGTH_CLASSES, [len(p) for p in patterns], side="right")
-        self._tables = [_Tables(patterns, members) for members in rows_by_value(classes).values()]
-
-    def find(self, text: bytes) -> Iterator[tuple[int, int]]:
-        """Yield the offset and the pattern's index of every occurrence, overlapping ones too."""
-        words = _word_at_each_byte(text)
+    """A search for non-empty patterns, given by their `starts` and `lengths` in `data`.
+
+    Equal patterns are searched once. `representatives` names for each the one that is reported.
+    """
+
+    def __init__(self, data: bytes, starts: np.ndarray, lengths: np.ndarray):
+        self._data = data + bytes(_WORD_BYTES)
+        self._starts, self._lengths = starts.astype(np.int32), lengths.astype(np.int32)
+        words = _word_at_each_byte(self._data)
+        hashes = _hashes(words, starts, lengths)
+        self.representatives = self._first_equals(hashes)
+        distinct = np.flatnonzero(self.representatives == np.arange(len(starts)))
+        self._by_hash = distinct[hashes[distinct].argsort()].astype(np.int32)
+        self._hashes = hashes[self._by_hash]
+        classes = np.searchsorted(_LENGTH_CLASSES, lengths[distinct], side="right")
+        members = (distinct[classes == number] for number in np.unique(classes))
+        self._tables = [_Tables(words, starts[some], lengths[some]) for some in members]
+
+    def find(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the offsets and the patterns of all occurrences, overlapping ones too, in lots."""
+        words = _word_at_each_byte(text + bytes(_WORD_BYTES))
         for tables in self._tables:
-            for offset, index in tables.candidates(words):
-                if text.startswith(self.patterns[index], offset):
-                    yield offset, index
+            for offsets, lengths in tables.candidates(words):
+                for asked, entries in _entries(self._hashes, _hashes(words, offsets, lengths)):
+                    patterns = self._by_hash[entries]
+                    occurs = self._equals(patterns, words, offsets[asked], lengths[asked])
+                    yield offsets[asked[occurs]], patterns[occurs]
+
+    def _equals(
+        self, patterns: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Compare patterns with ranges of a text, byte for byte."""
+        is_equal = self._lengths[patterns] == lengths
+        rows = np.flatnonzero(is_equal)
+        own = _contents(_word_at_each_byte(self._data), self._starts[patterns[rows]], lengths[rows])
+        theirs = _contents(words, starts[rows], lengths[rows])
+        for (lot, firsts, _, one), (*_, other) in zip(own, theirs):
+            is_equal[rows[lot]] = np.logical_and.reduceat(one == other, firsts)
+        return is_equal
+
+    def _first_equals(self, hashes: np.ndarray) -> np.ndarray:
+        """For each pattern, the first with the same hash if that one is equal, and else itself."""
+        _, firsts, groups = np.unique(hashes, return_index=True, return_inverse=True)
+        firsts = firsts[groups].astype(np.int32)
+        later = np.flatnonzero(firsts != np.arange(len(firsts)))
+        ranges = _word_at_each_byte(self._data), self._starts[later], self._lengths[later]
+        unequal = later[~self._equals(firsts[later], *ranges)]
+        firsts[unequal] = unequal
+        return firsts
 
 
 class _Tables:
     """The shift table and the buckets of some of the patterns."""
 
-    def __init__(self, patterns: Sequence[bytes], members: np.ndarray):
-        self.window = min(_LONGEST_WINDOW, min(len(patterns[i]) for i in members))
+    def __init__(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        self.window = min(_LONGEST_WINDOW, int(lengths.min()))
         self.block = min(_WORD_BYTES, self.window // 2 + 1)
         self.last_block = self.window - self.block
-        n_blocks = len(members) * (self.last_block + 1)
+        n_blocks = len(starts) * (self.last_block + 1)
         self.n_bits = min(_MAX_TABLE_BITS, (16 * n_blocks).bit_length())
 
-        words = _word_at_each_byte(b"".join(patterns[i][: self.window] for i in members))
-        starts = np.arange(len(members)) * self.window
         self.shifts = np.full(2**self.n_bits, self.last_block + 1, np.uint8)
         for place in range(self.last_block + 1):
             self.shifts[self._hash(words[starts + place])] = self.last_block - place
         keys = self._bucket_keys(words, starts)
-        order = np.argsort(keys)
-        self.keys, self.members = keys[order], members[order]
+        order = np.lexsort((lengths, keys))
+        order = order[(np.diff(keys[order], prepend=-1) | np.diff(lengths[order], prepend=0)) != 0]
+        self.keys, self.lengths = keys[order], lengths[order].astype(np.int32)
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The offsets at which the window cannot skip, each with the patterns of its bucket."""
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The offsets at which the window cannot skip, once for each length in their bucket."""
         n_starts = len(words) - self.window + 1
-        starts = np.arange(0, n_starts, _LANE_BYTES)
-        ends, stops = np.minimum(starts + _LANE_BYTES, n_starts), [starts[:0]]
+        for first in range(0, n_starts, _ITEMS_AT_ONCE):
+            stops = self._stops(words, first, min(first + _ITEMS_AT_ONCE, n_starts))
+            for asked, entries in _entries(self.keys, self._bucket_keys(words, stops)):
+                offsets, lengths = stops[asked], self.lengths[entries]
+                fits = offsets + lengths <= len(words)
+                yield offsets[fits], lengths[fits]
+
+    def _stops(self, words: np.ndarray, first: int, end: int) -> np.ndarray:
+        starts = np.arange(first, end, _LANE_BYTES)
+        ends, stops = np.minimum(starts + _LANE_BYTES, end), []
         while len(starts):
             shifts = self.shifts[self._hash(words[starts + self.last_block])]
             stops.append(starts[shifts == 0])
             starts = starts + np.maximum(shifts, 1)
             running = starts < ends
             starts, ends = starts[running], ends[running]
-        stops = np.concatenate(stops)
-        keys = self._bucket_keys(words, stops)
-        stop, entry = spans_to_items(*(self.keys.searchsorted(keys, s) for s in ("left", "right")))
-        return zip(stops[stop].tolist(), self.members[entry].tolist())
+        return np.concatenate(stops)
 
     def _hash(self, words: np.ndarray) -> np.ndarray:
-        blocks = words & (2 ** (8 * self.block) - 1)
+        blocks = words & _PREFIX_MASKS[self.block]
         return (blocks * _ODD_MULTIPLIER >> 64 - self.n_bits).view(np.int64)
 
     def _bucket_keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -83,6 +129,42 @@ class _Tables:
         return suffixes << self.n_bits | prefixes
 
 
-def _word_at_each_byte(data: bytes) -> np.ndarray:
+def _word_at_each_byte(padded: bytes) -> np.ndarray:
     """A view whose item i is the eight bytes from offset i on, the first being the lowest."""
-    return np.ndarray(len(data), "<u8", data + bytes(_WORD_BYTES), strides=(1,))
+    return np.ndarray(len(padded) - _WORD_BYTES, "<u8", padded, strides=(1,))
+
+
+def _lots(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of items whose sizes, but for the first, add up to no more than `_ITEMS_AT_ONCE`."""
+    numbers = np.cumsum(sizes, dtype=np.int64) // _ITEMS_AT_ONCE
+    cuts = [*np.flatnonzero(np.diff(numbers, prepend=-1)), len(sizes)]
+    return map(slice, cuts, cuts[1:])
+
+
+def _entries(table: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lots of pairs of a key's index and a place where a sorted table has that key."""
+    firsts = table.searchsorted(keys)
+    asked = np.flatnonzero(table.take(firsts, mode="clip") == keys)
+    firsts, ends = firsts[asked], table.searchsorted(keys[asked], "right")
+    for lot in _lots(ends - firsts):
+        owners, entries = spans_to_items(firsts[lot], ends[lot])
+        yield asked[lot][owners], entries
+
+
+def _contents(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+    """Read lots of ranges as words: the lot, each range's first word, the bytes left, the words."""
+    for lot in _lots(lengths):
+        n_words = (lengths[lot].astype(np.int64) - 1) // _WORD_BYTES + 1
+        owners, places = spans_to_items(np.zeros_like(n_words), n_words)
+        left = lengths[lot][owners] - places * _WORD_BYTES
+        read = words[starts[lot][owners] + places * _WORD_BYTES]
+        yield lot, n_words.cumsum() - n_words, left, read & _PREFIX_MASKS.take(left, mode="clip")
+
+
+def _hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    hashes = np.empty(len(starts), np.uint64)
+    for lot, firsts, left, mixed in _contents(words, starts, lengths):
+        for _ in range(2):
+            mixed = (mixed ^ mixed >> 32) * _ODD_MULTIPLIER + left.view(np.uint64)
+        hashes[lot] = np.add.reduceat(mixed ^ mixed >> 32, firsts)
+    return hashes

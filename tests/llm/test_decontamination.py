@@ -2,13 +2,17 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from formlearn.llm.decontamination import SHARD_BYTES, find_contamination
+from formlearn.llm import wu_manber
+from formlearn.llm.decontamination import SHARD_BYTES, _Windows, find_contamination
 from formlearn.llm.wu_manber import WuManber
+from tests.helpers import plan_of
 from tests.llm.corpora import by_id, frame, numbered, prose
 
 
@@ -29,6 +33,14 @@ def plain_report(text, items):
     return len(found), sorted(hit), sorted(item_ids)
 
 
+def occurrences(patterns, text):
+    lengths = np.array(list(map(len, patterns)), int)
+    search = WuManber(b"".join(patterns), lengths.cumsum() - lengths, lengths)
+    found = [pair for lot in search.find(text) for pair in zip(*lot)]
+    stand_ins = list(enumerate(search.representatives))
+    return sorted((at, n) for at, pattern in found for n, own in stand_ins if own == pattern)
+
+
 @given(st.lists(st.text("ab", min_size=1, max_size=40), max_size=8), st.randoms())
 def test_every_occurrence_is_found(patterns, draws):
     patterns = [pattern.encode() for pattern in patterns]
@@ -39,7 +51,38 @@ def test_every_occurrence_is_found(patterns, draws):
         for index, pattern in enumerate(patterns)
         if text.startswith(pattern, offset)
     ]
-    assert sorted(WuManber(patterns).find(text)) == expected
+    assert occurrences(patterns, text) == expected
+
+
+def test_neither_equal_hashes_nor_small_lots_change_what_is_found(monkeypatch):
+    patterns = [b"abab", b"abba", b"abab", b"ab", b"abba" * 9, b"abba" * 8 + b"abab"]
+    text = b"abba" * 12 + b"abab"
+    expected = occurrences(patterns, text)
+    monkeypatch.setattr(wu_manber, "_hashes", lambda _, starts, __: np.zeros(len(starts), "u8"))
+    monkeypatch.setattr(wu_manber, "_ITEMS_AT_ONCE", 5)
+    assert occurrences(patterns, text) == expected and {n for _, n in expected} == set(range(6))
+
+
+def test_a_templated_benchmark_needs_little_memory():
+    opening = "which of the following statements about"
+    items = [f"{opening} {prose(n, 12)}" for n in range(8000)] + ["what is the capital of peru"]
+    text = " ".join(f"{opening} {prose(n + 10**6, 25)}" for n in range(2000)) + " " + items[7]
+    tracemalloc.start()
+    search = _Windows(list(map(str, range(8001))), [item.encode() for item in items], 10)
+    found = search([text.encode()])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(62_018, ["7"], [(62_000, 62_018)])] and peak < 100 * 2**20
+
+
+def test_a_large_benchmark_takes_one_scan(spark):
+    words = "transform(sequence(1, 40), n -> sha2(concat(id, ' ', n), 256))"
+    benchmark = spark.range(8000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    leaked = benchmark.where("item_id = 4321").first().text[65 * 3 : 65 * 14]
+    report = find_contamination(numbered(spark, [f"a b {leaked} c", "a b c"]), benchmark)
+    assert plan_of(report).count("ArrowEvalPython") == 1 and "Join" not in plan_of(report)
+    rows = by_id(report)
+    assert [(rows[n]["n_hit"], rows[n]["item_ids"]) for n in (0, 1)] == [(11, ["4321"]), (0, [])]
 
 
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 600])
