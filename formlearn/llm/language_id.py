@@ -26,6 +26,7 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 2**20
 _TILE_TEXTS, _TILE_GRAMS = 128, 2**14
 _EXAMPLES_PER_TASK = 1000
+_FEWEST_LANDMARKS = 4
 # The output of an imagined class "none of these", which keeps unfamiliar texts from scoring high.
 _UNKNOWN_OUTPUT = 0.02
 _PREDICTION = "struct<lang_pred string, score double>"
@@ -84,15 +85,15 @@ class LanguageModel:
 
         The regression is fitted on a sample of about `max_examples` distinct texts at most, with
         an equal allowance for each language. The landmarks are drawn from it, equally many for
-        each language, so `n_landmarks` must be at least the number of languages.
+        each language: its share of `n_landmarks`, but four at least. An empty table gives a model
+        that knows no language.
         """
         examples, n_languages = _sample(labelled, max_examples)
-        if n_languages > n_landmarks:
-            raise ValueError(f"{n_languages} languages need more than {n_landmarks} landmarks")
         if not examples.n_rows:
             return cls([], _Vocabulary(np.empty(0, np.int32), longest_gram), np.empty((0, 0)))
 
-        languages, spectra = _landmarks(examples.rows, n_landmarks // n_languages, longest_gram)
+        per_language = max(_FEWEST_LANDMARKS, n_landmarks // n_languages)
+        languages, spectra = _landmarks(examples.rows, per_language, longest_gram)
         vocabulary, size = _Vocabulary(np.unique(np.hstack(spectra)), longest_gram), len(spectra)
         holders = np.zeros((len(vocabulary.slots), size // 8 + 1), np.uint8)
         for landmark, grams in enumerate(spectra):
@@ -115,7 +116,8 @@ class LanguageModel:
 
         The score is the language's share of the positive regression outputs; the first language
         by name wins a tie. A null text, one without a letter, and every text if the model saw no
-        example, gets `und` and 0.
+        example, gets `und` and 0. Input columns of these names are replaced, repeated rows get
+        the same answer, and an empty table stays empty.
         """
         return with_fields(docs, self._prediction(docs))
 
@@ -165,11 +167,16 @@ def _classify(
 
 
 def _sample(labelled: DataFrame, max_examples: int) -> tuple[SizedTable, int]:
-    """Training texts, drawn by their hashes, and the number of languages."""
+    """Training texts, drawn by their hashes, and the number of languages.
+
+    Only distinct texts with a letter are counted, so neither junk nor copies thin the sample.
+    """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL")
-    sizes = SizedTable.store(rows.groupBy("lang").count())
+    has_letter = F.col("text").rlike(r"\pL")
+    distinct = rows.where(has_letter).select("lang", F.xxhash64("text")).distinct()
+    sizes = SizedTable.store(distinct.groupBy("lang").count())
     is_drawn = uniform_draw("text") * F.col("count") * sizes.n_rows < max_examples
-    drawn = lookup_join(rows, sizes, ["lang"]).where(F.when(is_drawn, F.col("text").rlike(r"\pL")))
+    drawn = lookup_join(rows, sizes, ["lang"]).where(F.when(is_drawn, has_letter))
     drawn = drawn.select("lang", F.make_valid_utf8("text").alias("text"))
     return SizedTable.store(drawn.distinct()), sizes.n_rows
 

@@ -1,12 +1,16 @@
 """Language identification against plain kernel ridge regression, and on held-out documents."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from formlearn.llm import jobs, language_id
 from formlearn.llm.language_id import LanguageModel, spectrum
+from formlearn.llm.tasks import MODEL_BYTES
+from formlearn.session import temporary_settings
+from tests.helpers import rows_of
 from tests.llm.corpora import by_id, frame, numbered, prose
 
 ALPHABETS = {"a": "aeiostn", "b": "aeukzrn", "c": "αεικλμν"}
@@ -33,6 +37,30 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
     assert sorted(by_id(model.keep_identified(docs))) == list(range(6))
 
 
+def test_there_may_be_more_languages_than_landmarks(spark):
+    scripts = {f"l{n}": [chr(0x4E00 + 4 * n + step) for step in range(4)] for n in range(257)}
+    labelled, unseen = (
+        frame(spark, [(prose(seed, 9, scripts[n]), n) for n in scripts], "text string, lang string")
+        for seed in (0, 1)
+    )
+    rows = rows_of(LanguageModel.fit(labelled).predict(unseen))
+    assert len(rows) == 257 and all(row["lang_pred"] == row["lang"] for row in rows)
+
+
+def test_junk_and_copies_do_not_push_a_language_out_of_the_sample(spark):
+    texts = [(prose(n, 30, ALPHABETS[lang]), lang) for lang in "ac" for n in range(5)]
+    real = frame(spark, texts, "text string, lang string")
+    junk = spark.range(300_000).selectExpr("elt(int(id % 3 + 1), NULL, string(id), 'α')", "'c'")
+    model = LanguageModel.fit(real.union(junk), max_examples=20)
+    assert model.languages == ["a", "c"] and model.keep_identified(real).count() == 10
+
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    assert {row["lang_pred"] for row in rows_of(undecided.predict(real))} == {"a"}
+    with temporary_settings(spark, {MODEL_BYTES.key: 1000}):
+        with pytest.raises(ValueError, match=MODEL_BYTES.key):
+            model.predict(real)
+
+
 def test_a_spectrum_covers_the_whole_text(monkeypatch):
     text = prose(0, 40)
     grams = {f" {text} "[i : i + n] for n in range(1, 5) for i in range(len(text) + 2)}
