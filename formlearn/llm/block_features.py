@@ -1,142 +1,147 @@
 """What the block classifier gets to see of each text block.
 
 Word counts and link densities of a block and its neighbours tell prose from navigation
-(Kohlschütter et al., "Boilerplate detection using shallow text features", 2010). They cannot tell
-a reader's comment from a paragraph, so a few features also say where in the page a block lies.
+(Kohlschütter et al., "Boilerplate detection using shallow text features", 2010). Neighbours are the
+block before, the block after, and all blocks in the same box. Plain facts about the tags around a
+block follow, and how often their names marked boilerplate in the labelled pages.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 from formlearn.llm.html_blocks import Block, Element, Page
 
-FEATURES = (
-    "words",
-    "link_density",
+
+class _Surroundings(NamedTuple):
+    """What the elements around a block say. One that wraps the headline is rated apart."""
+
+    in_article: bool = False
+    in_header: bool = False
+    name_suspicion: float = 0.0
+    word_suspicion: float = 0.0
+    wrapper_suspicion: float = 0.0
+
+
+NEIGHBOUR_FEATURES = (
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_headline",
-    "in_furniture",
-    "in_body",
-    "beside_body",
+    "box_words",
+    "box_link_density",
+    "box_first_words",
+    "box_share_of_words",
+    "outer_box_share_of_blocks",
 )
-
-# Tags, and words of class names, ids and roles, that commonly mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies copyright discussion "
-    "disqus foot footer form gdpr legal login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe tags topbar "
-    "widget".split()
+FEATURES = (
+    "words",
+    "link_density",
+    *NEIGHBOUR_FEATURES,
+    "box_tag_rank",
+    "tag_rank",
+    "beside_article",
+    *_Surroundings._fields,
 )
-_BODY_WORDS = frozenset("article content entry main post story".split())
-_NAMING_ATTRIBUTES = frozenset(["class", "id", "role"])
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Elements that can hold a whole article, unlike paragraphs, lists and the like.
-_CONTAINERS = frozenset("article body center div form html main section td".split())
-_WHOLE_PAGE = ("html", "body")
+
+# Tags by how plainly they announce running text; all others rank 0.
+_TAG_RANKS = {
+    **dict.fromkeys("caption dd dt figcaption li td th".split(), 1),
+    **dict.fromkeys("blockquote p pre".split(), 2),
+    **dict.fromkeys("h2 h3 h4 h5 h6".split(), 3),
+    "h1": 4,
+}
+# Elements that the HTML standard means for what lies beside the main content.
+_MARGINS = frozenset("aside dialog footer form menu nav".split())
+# Elements that lay out a page, unlike paragraphs, lists and the like.
+_BOXES = _MARGINS | frozenset("article center div header main section td".split())
+_NAMING_ATTRIBUTES = ("class", "id", "role")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Words of names are cut to this length, which unites `comment`, `comments` and `commentlist`.
+_STEM_LETTERS = 7
 # Stands in for word breaks in scripts that are written without spaces.
 _CHARACTERS_PER_WORD = 16
 
 
-def block_features(page: Page) -> list[tuple[float, ...]]:
-    """The `FEATURES` of each block. The first and the last have an empty neighbour."""
-    measured = ((_n_words(block), block.link_density) for block in page.blocks)
-    shallow = [(0, 0.0), *measured, (0, 0.0)]
-    furniture = _furniture(page)
-    body = _body(page, [block for block in page.blocks if block.box not in furniture])
-    rows = []
-    for before, own, after, block in zip(shallow, shallow[1:], shallow[2:], page.blocks):
-        in_furniture = block.box in furniture
-        in_body = block.box in body and not in_furniture
-        beside_body = bool(body) and block.box not in body
-        placement = (_is_headline(block), in_furniture, in_body, beside_body)
-        rows.append(own + before + after + placement)
-    return rows
+def block_features(page: Page, suspicion: Mapping[str, float]) -> list[tuple[float, ...]]:
+    """The `FEATURES` of each block. The first and the last have an empty neighbour.
 
+    `suspicion` rates the stems of names from 0 to 1, and an unknown one counts as 0.
+    """
+    shallow = [(0, 0.0), *((_n_words(b), b.link_density) for b in page.blocks), (0, 0.0)]
+    surroundings = _surroundings(page, suspicion)
+    has_article = any(around.in_article for around in surroundings)
+    rows = zip(shallow[1:], shallow, shallow[2:], _box_features(page), page.blocks, surroundings)
+    return [
+        (*own, *before, *after, *box, _rank(block), has_article and not around.in_article, *around)
+        for own, before, after, box, block, around in rows
+    ]
 
-def _n_words(block: Block) -> int:
-    return max(block.text.count(" ") + 1, len(block.text) // _CHARACTERS_PER_WORD)
+
+def named_elements(page: Page, main_blocks: Iterable[Block]) -> Iterator[tuple[str, bool]]:
+    """Each stem in the names of an element with text, and whether all that text is boilerplate."""
+    holds_main_text = _count_inside(page, main_blocks)
+    for element in _count_inside(page, page.blocks):
+        for stem in {stem for name in _names(element) for stem in name}:
+            yield stem, element not in holds_main_text
 
 
-def _prose(block: Block) -> float:
-    return _n_words(block) * (1 - block.link_density)
+def _n_words(block: Block) -> int:
+    return max(block.text.count(" ") + 1, len(block.text) // _CHARACTERS_PER_WORD)
 
 
-def _is_headline(block: Block) -> bool:
-    return block.box.name == "h1"
+def _rank(block: Block) -> int:
+    return _TAG_RANKS.get(block.box.name, 0)
 
 
-def _labels(element: Element) -> set[str]:
-    """An element's tag, and the words of its class, id and role."""
-    names = (element.attributes[key] for key in element.attributes.keys() & _NAMING_ATTRIBUTES)
-    return {element.name, *(word.lower() for name in names for word in _NAME_PART.findall(name))}
+def _names(element: Element) -> list[list[str]]:
+    """The stems of each of an element's classes, its id, its role, and its tag if a margin's."""
+    names = " ".join(element.attributes.get(key, "") for key in _NAMING_ATTRIBUTES).split()
+    stems = ([word[:_STEM_LETTERS].lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return [*filter(None, stems), *[[f"<{element.name}>"]] * (element.name in _MARGINS)]
 
 
-def _totals(page: Page, own: list[tuple[Element, float]]) -> Counter:
-    """Sum amounts over each element and all that lie inside it."""
-    totals = Counter()
-    for element, amount in own:
-        totals[element] += amount
+def _count_inside(page: Page, blocks: Iterable[Block]) -> Counter:
+    """How many of some blocks each element holds, at any depth."""
+    counts = Counter(block.box for block in blocks)
     for element in reversed(page.elements[1:]):
-        if element in totals:
-            totals[element.box] += totals[element]
-    return totals
-
-
-def _with_descendants(page: Page, chosen: set[Element]) -> set[Element]:
-    for element in page.elements:
-        if element.box in chosen:
-            chosen.add(element)
-    return chosen
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements marked as surroundings, bar wrappers of the article such as `has-sidebar`."""
-    prose = _totals(page, [(block.box, _prose(block)) for block in page.blocks])
-    headlines = _totals(page, [(block.box, 1) for block in page.blocks if _is_headline(block)])
-    cores = {box for box in prose if box.name == "main" or box.name == "article" and headlines[box]}
-    wrappers = _totals(page, [(core, 1) for core in cores])
-    in_article = _with_descendants(page, {box for box in prose if _labels(box) & _BODY_WORDS})
-
-    def is_furniture(box: Element) -> bool:
-        holds_the_page = headlines[box] and 2 * prose[box] > prose[page.elements[0]]
-        if box.name in _WHOLE_PAGE or wrappers[box] or holds_the_page and box.name in _CONTAINERS:
-            return False
-        is_page_header = "header" in _labels(box) and box.box not in in_article
-        is_named_so = bool(_labels(box) & _FURNITURE_WORDS)
-        return box.name in _FURNITURE_TAGS or is_page_header or is_named_so
-
-    return _with_descendants(page, set(filter(is_furniture, prose)))
-
-
-def _body(page: Page, blocks: list[Block]) -> set[Element]:
-    """The elements of the container with the most prose of its own; none if that is the page."""
-    n_blocks = _totals(page, [(block.box, 1) for block in blocks])
-    headlines = _totals(page, [(block.box, 1) for block in blocks if _is_headline(block)])
-    root = page.elements[0]
-    containers = {root: root}
-    for box in (element for element in page.elements[1:] if element in n_blocks):
-        outer = containers[box.box]
-        is_part = outer.name == "article" or box.name == "section" and outer.name not in _WHOLE_PAGE
-        holds_several = n_blocks[box] > 1 or _labels(box) & _BODY_WORDS
-        is_container = box.name in _CONTAINERS and holds_several and not is_part
-        containers[box] = box if is_container else outer
-
-    prose = Counter()
-    for block in blocks:
-        prose[containers[block.box]] += _prose(block)
-
-    def merit(box: Element) -> float:
-        is_marked = box.name not in _WHOLE_PAGE and bool(_labels(box) & _BODY_WORDS)
-        return prose[box] * (3 if is_marked else 1) * (3 if headlines[box] else 1)
-
-    best = max(prose, key=merit, default=root)
-    holds_everything = n_blocks[best] == len(page.blocks) and not _labels(best) & _BODY_WORDS
-    if best.name in _WHOLE_PAGE or holds_everything:
-        return set()
-    return _with_descendants(page, {best})
+        if element in counts:
+            counts[element.box] += counts[element]
+    return counts
+
+
+def _box_features(page: Page) -> list[tuple[float, ...]]:
+    """Describe each block's box: the innermost layout element that it shares with another."""
+    n_blocks, root = _count_inside(page, page.blocks), page.elements[0]
+    boxes, members = {root: root}, defaultdict(list)
+    for element in filter(n_blocks.__contains__, page.elements[1:]):
+        is_box = element.name in _BOXES and n_blocks[element] > 1
+        boxes[element] = element if is_box else boxes[element.box]
+    for block in page.blocks:
+        members[boxes[block.box]].append(block)
+    page_words = sum(map(_n_words, page.blocks))
+
+    def describe(box: Element, blocks: list[Block]) -> tuple[float, ...]:
+        words = list(map(_n_words, blocks))
+        density = sum(n * block.link_density for n, block in zip(words, blocks)) / sum(words)
+        shares = sum(words) / page_words, n_blocks[boxes[box.box or root]] / len(page.blocks)
+        return sum(words), density, words[0], *shares, max(map(_rank, blocks))
+
+    described = {box: describe(box, blocks) for box, blocks in members.items()}
+    return [described[boxes[block.box]] for block in page.blocks]
+
+
+def _surroundings(page: Page, suspicion: Mapping[str, float]) -> list[_Surroundings]:
+    wrappers = _count_inside(page, (block for block in page.blocks if block.box.name == "h1"))
+    found = {page.elements[0]: _Surroundings()}
+    for element in filter(_count_inside(page, page.blocks).__contains__, page.elements[1:]):
+        ratings = [[suspicion.get(stem, 0.0) for stem in name] for name in _names(element)]
+        as_name = max((sum(name) / len(name) for name in ratings), default=0.0)
+        as_word, tag = max(map(max, ratings), default=0.0), element.name
+        marks = (0, 0, as_name) if element in wrappers else (as_name, as_word, 0)
+        own = (tag in ("article", "main"), tag == "header", *marks)
+        # The standard lets nothing but wrappers lie around the main content.
+        outer = _Surroundings() if tag == "main" else found[element.box]
+        found[element] = _Surroundings(*map(max, own, outer))
+    return [found[block.box] for block in page.blocks]

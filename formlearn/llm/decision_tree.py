@@ -1,4 +1,4 @@
-"""A classification tree for two classes, grown by Gini impurity on a small table."""
+"""A classification tree for two classes, grown on a small table and then pruned."""
 
 from dataclasses import dataclass
 
@@ -15,23 +15,27 @@ class Split:
     high: "Split | bool"
 
 
-def grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """Fit a tree. Ties go to the first feature, the lowest threshold and the label False."""
-    n, n_true = len(labels), labels.sum()
-    if depth == 0 or n_true in (0, n):
-        return bool(2 * n_true > n)
-    order = np.argsort(features, axis=0, kind="stable")
-    values = np.take_along_axis(features, order, axis=0)
-    n_low, true_low = np.arange(1, n)[:, None], np.cumsum(labels[order], axis=0)[:-1]
-    purity = true_low**2 / n_low + (n_true - true_low) ** 2 / (n - n_low)
-    allowed = (values[:-1] < values[1:]) & (np.minimum(n_low, n - n_low) >= min_leaf)
-    if not allowed.any():
-        return bool(2 * n_true > n)
-    feature, place = divmod(int(np.where(allowed, purity, -1).T.argmax()), n - 1)
-    threshold = float(values[place : place + 2, feature].mean())
-    is_low = features[:, feature] <= threshold
-    low, high = (grow(features[s], labels[s], depth - 1, min_leaf) for s in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
+def grow(
+    features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int, split_cost: float = 5.0
+) -> Split | bool:
+    """Fit a tree, and prune each branch that mends no more than `split_cost` errors per split.
+
+    Ties go to the first feature, the lowest threshold and the label False.
+    """
+
+    def branch(rows: np.ndarray, depth: int) -> tuple[Split | bool, float]:
+        n_true = labels[rows].sum()
+        leaf = bool(2 * n_true > len(rows)), min(n_true, len(rows) - n_true)
+        if depth == 0 or leaf[1] <= split_cost:
+            return leaf
+        if not (split := _best_split(features[rows], labels[rows], min_leaf)):
+            return leaf
+        is_low = features[rows, split[0]] <= split[1]
+        sides, costs = zip(*(branch(rows[side], depth - 1) for side in (is_low, ~is_low)))
+        cost = sum(costs) + split_cost
+        return (Split(*split, *sides), cost) if cost < leaf[1] else leaf
+
+    return branch(np.arange(len(labels)), depth)[0]
 
 
 def decide(tree: Split | bool, features: tuple[float, ...]) -> bool:
@@ -39,3 +43,28 @@ def decide(tree: Split | bool, features: tuple[float, ...]) -> bool:
     while not isinstance(tree, bool):
         tree = tree.low if features[tree.feature] <= tree.threshold else tree.high
     return tree
+
+
+def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple | None:
+    """The feature and the threshold that tell most about the labels.
+
+    A feature pays for having many thresholds to choose from, or chance alone would favour it.
+    """
+    n, order = len(labels), np.argsort(features, axis=0, kind="stable")
+    values = np.take_along_axis(features, order, axis=0)
+    places, columns = np.nonzero((values[:-1] < values[1:])[min_leaf - 1 : max(n - min_leaf, 0)])
+    n_low = places + min_leaf
+    n_true, true_low = labels.sum(), np.cumsum(labels[order], axis=0)[n_low - 1, columns]
+    left = _impurity(true_low, n_low) + _impurity(n_true - true_low, n - n_low)
+    gains = _impurity(n_true, n) - left
+    gains -= np.log(np.bincount(columns)[columns])
+    if not (gains > 0).any():
+        return None
+    best = np.lexsort((columns, -gains))[0]
+    feature, cut = int(columns[best]), n_low[best]
+    return feature, float(values[cut - 1 : cut + 1, feature].mean())
+
+
+def _impurity(n_true: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The measure of Kearns and Mansour (1996), which is quick to split off a side that is pure."""
+    return 2 * np.sqrt(n_true * (n - n_true))

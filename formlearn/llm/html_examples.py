@@ -1,34 +1,44 @@
 """A small table of labelled pages, for training the extractor where no other is at hand.
 
 The pages are composed from filler words. They have the usual parts of a news or blog page, marked
-up in four ways: with semantic tags, with telling class names, with bare boxes, and without boxes.
-The last kind stands for hand-written pages, which have no comments.
+up in five ways: with semantic tags, with telling names, with bare boxes, with table cells, and
+without boxes. The last kind stands for hand-written pages, which have no comments. Some pages mark
+up their article alone, and some have few other parts.
 """
 
 import random
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formlearn.sources.storage import small_table
 
-_STYLES = ("tags", "classes", "boxes", "flat")
+_STYLES = ("tags", "names", "tags", "boxes", "names", "cells", "tags", "boxes", "cells", "flat")
 # The most words in a paragraph or a comment; length alone must not tell the two apart.
-_PROSE_LENGTHS = (30, 80, 200)
-# The parts of a page, with the tag and the class name that mark each.
-_MARKS = {
-    "article": ("article", "post"),
-    "advert": ("div class=ad", "advert"),
-    "comments": ("section id=comments", "comments"),
-    "footer": ("footer", "footer"),
-    "form": ("form", "newsletter"),
-    "header": ("header", "header"),
-    "menu": ("nav", "menu"),
-    "notice": ("dialog", "cookie-notice"),
-    "sidebar": ("aside", "sidebar"),
+_PROSE_LENGTHS = (12, 30, 30, 80, 80, 80, 300)
+# The parts of a page, with the tag that marks each and the names that sites give it.
+_PARTS = {
+    "article": ("article", "post entry-content story article-body content beitrag texte"),
+    "advert": ("div", "ad ads ad-slot advert advertisement banner promo sponsored werbung"),
+    "comments": (
+        "section",
+        "comments commentlist comments-area disqus_thread replies responses kommentare "
+        "leserkommentare comentarios reacties",
+    ),
+    "footer": ("footer", "footer site-footer foot contentinfo copyright legal"),
+    "form": ("form", "newsletter subscribe signup login search form"),
+    "header": ("header", "header site-header masthead topbar"),
+    "links": ("div", "related related-posts recommended share social sharing tags pagination"),
+    "menu": ("nav", "menu nav navbar navigation main-menu breadcrumbs"),
+    "notice": ("dialog", "cookie-notice cookies consent gdpr alert modal popup notice"),
+    "sidebar": ("aside", "sidebar side aside widget complementary"),
 }
+# Words of those names that also turn up in the topics of articles and their sections.
+_TOPICS = "side social legal related search share cookie menu form foot alert consent notice".split()
+_WRAPPERS = "page container wrapper has-sidebar layout-with-menu comments-open".split()
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 400, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 1800, seed: int = 0) -> DataFrame:
     """Made-up pages as `html`, each with the `main_text` that should be extracted."""
     draws = random.Random(seed)
     pages = [_PageWriter(draws, _STYLES[n % len(_STYLES)]).page() for n in range(n_pages)]
@@ -38,95 +48,160 @@ def labelled_pages(spark: SparkSession, n_pages: int = 400, seed: int = 0) -> Da
 class _PageWriter:
     def __init__(self, draws: random.Random, style: str):
         self._draws, self._style, self._main = draws, style, []
+        self._fullness = draws.choice([1, 1, 1, 0.3])
+        self._paragraph_tag = "div" if draws.random() < 0.15 else "p"
+        self._filler = map("w{}".format, count())
+
+    @property
+    def _is_marked(self) -> bool:
+        return self._style in ("tags", "names")
 
     def page(self) -> dict[str, str]:
-        sidebar = self._maybe(0.7, "sidebar", self._teasers())
-        footer = self._links(self._draws.randint(0, 4), 2) + self._line(4, 22)
-        before, after = self._draws.sample([sidebar, ""], 2)
+        comments = self._maybe(0 if self._style == "flat" else 0.6, "comments", self._comments())
+        inner, outer = (comments, "") if self._is_marked and self._chance(0.5) else ("", comments)
+        middle = self._article(inner) + self._maybe(0.3, "advert", self._aside(8, 40)) + outer
+        if self._style == "tags" and self._chance(0.4):
+            middle = f"<main>{middle}</main>"
+        if self._is_marked and self._chance(0.25):
+            self._style = "boxes"
+        before, after = self._draws.sample([self._maybe(0.7, "sidebar", self._teasers()), ""], 2)
+        footer = self._links(self._draws.choice([0, 0, 2, 4]), 2) + self._aside(4, 22)
         parts = [
-            self._maybe(0.4, "notice", self._line(10, 30, link_words=2)),
-            self._maybe(0.8, "header", self._site_name() + self._line(2, 12)),
-            self._maybe(0.9, "menu", self._links(self._draws.randint(3, 9), 2)),
-            self._maybe(0.5, "advert", self._line(3, 16)),
-            before,
-            self._article(),
-            self._maybe(0 if self._style == "flat" else 0.6, "comments", self._comments()),
-            after,
-            self._maybe(0.3, "form", self._line(2, 12)),
-            self._maybe(0.6, "footer", footer),
+            self._maybe(0.4, "notice", self._aside(10, 30, link_words=2)),
+            self._maybe(0.8, "header", self._site_name() + self._aside(2, 12)),
+            self._maybe(0.9 / self._fullness, "menu", self._links(self._draws.randint(3, 9), 2)),
+            self._maybe(0.5, "advert", self._aside(3, 16)),
+            before + middle + after,
+            self._maybe(0.3, "form", self._aside(2, 12)),
+            self._maybe(0.7, "footer", footer),
         ]
-        html = f"<html><body>{''.join(parts)}</body></html>"
-        return {"html": html, "main_text": "\n".join(self._main)}
-
-    def _article(self) -> str:
-        draws, parts = self._draws, []
-        headline = self._content("h1", 2, 14) if draws.random() < 0.7 else ""
-        for _ in range(draws.choice([1, 1, 2, 3, 5, 8, 12])):
-            kind = draws.random()
-            if parts and kind < 0.15:
+        body = "".join(parts)
+        if self._is_marked and "<h1" in middle and self._chance(0.4):
+            tag = self._draws.choice(["div", "div", "form"])
+            body = f"<{tag} class={self._draws.choice(_WRAPPERS)}>{body}</{tag}>"
+        return {"html": f"<html><body>{body}</body></html>", "main_text": "\n".join(self._main)}
+
+    def _article(self, comments: str) -> str:
+        if self._chance(0.07):
+            return self._part("article", self._content("p", 50, 500) + comments)
+        headline = self._content("h1", 1, 25) if self._chance(0.65) else ""
+        if headline and self._style == "tags" and self._chance(0.25):
+            headline = f"<header>{headline}{self._content('p', 5, 40)}</header>"
+        elif self._chance(0.3):
+            return headline + self._part("article", self._sections() + comments)
+        return self._part("article", headline + self._sections() + comments)
+
+    def _sections(self) -> str:
+        if self._style == "flat" or self._chance(0.55):
+            body = self._prose(self._draws.choice([1, 1, 2, 3, 5, 8, 12]))
+        else:
+            has_headings = self._chance(0.5)
+            body = "".join(self._section(has_headings) for _ in range(self._draws.randint(2, 4)))
+        label = self._line(1, 3) if self._chance(0.5) else ""
+        links = self._links(self._draws.randint(2, 5), 8)
+        return body + self._maybe(0.4, "links", label + links)
+
+    def _section(self, has_heading: bool) -> str:
+        heading = self._content("h2", 1, 8) if has_heading else ""
+        inner = heading + self._paragraph(20) + self._prose(self._draws.randint(0, 2))
+        tag = self._draws.choice(["section", "div"]) if self._style == "tags" else "div"
+        name = self._draws.choice(["text", self._topic(), self._topic()]) if self._is_marked else ""
+        figure = self._content("figcaption", 1, 15) if self._chance(0.3) else ""
+        return f'<{tag} id="{name}">{inner}</{tag}><figure>{figure}</figure>'
+
+    def _prose(self, n_paragraphs: int) -> str:
+        parts = []
+        for _ in range(n_paragraphs):
+            kind = self._draws.random() if parts else 1
+            if kind < 0.15:
                 parts.append(self._content("h2", 1, 8))
-            elif parts and kind < 0.25:
+            elif kind < 0.23:
                 parts.append(f"<ul>{''.join(self._content('li', 1, 14) for _ in range(3))}</ul>")
-            elif parts and kind < 0.35:
-                is_marked = self._style in ("tags", "classes")
-                pitch = self._line(3, 40) if is_marked else self._links(1, 9)
-                parts.append(self._part("advert", pitch))
-            parts.append(self._content("p", 1, 15) if draws.random() < 0.2 else self._paragraph())
-        if draws.random() < 0.4:
-            parts.append(self._line(1, 1, link_words=4) + self._links(draws.randint(0, 4), 8))
-        if self._style != "tags" and draws.random() < 0.3:
-            return headline + self._part("article", "".join(parts))
-        return self._part("article", headline + "".join(parts))
-
-    def _paragraph(self) -> str:
-        most = self._draws.choice(_PROSE_LENGTHS) // 2
-        start, link, end = self._words(4, most), self._words(1, 5), self._words(4, most)
+            elif kind < 0.27:
+                cells = "".join(self._content("td", 1, 4) for _ in range(4))
+                parts.append(f"<table><tr>{cells}</table>")
+            elif kind < 0.4:
+                pitch = self._aside(3, 40) if self._is_marked else self._links(1, 9)
+                role = self._draws.choice(["advert", "advert", "form", "sidebar", "footer"])
+                parts.append(self._part(role, pitch))
+            parts.append(self._content("p", 1, 8) if self._chance(0.2) else self._paragraph())
+        return "".join(parts)
+
+    def _paragraph(self, fewest: int = 8) -> str:
+        half = fewest // 2, max(fewest, self._draws.choice(_PROSE_LENGTHS)) // 2
+        start, link, end = self._words(*half), self._words(1, 8), self._words(*half)
         self._main.append(f"{start} {link} {end}")
-        middle = f"<a href=/>{link}</a>" if self._draws.random() < 0.4 else link
-        return f"<p>{start} {middle} {end}</p>"
-
-    def _site_name(self) -> str:
-        name = self._words(1, 3)
-        return self._draws.choice([f"<h1>{name}</h1>", f"<h1><a href=/>{name}</a></h1>", ""])
+        link = f"<a href=/>{link}</a>" if self._chance(0.4) else link
+        return f"<{self._paragraph_tag}>{start} {link} {end}</{self._paragraph_tag}>"
 
     def _content(self, tag: str, fewest: int, most: int) -> str:
         self._main.append(self._words(fewest, most))
         return f"<{tag}>{self._main[-1]}</{tag}>"
 
+    def _site_name(self) -> str:
+        name = self._words(1, 3)
+        return self._draws.choice([f"<h1>{name}</h1>", f"<h1><a href=/>{name}</a></h1>", ""])
+
     def _comments(self) -> str:
+        is_signed = not self._is_marked or self._chance(0.6)
+        tag = self._draws.choice(["div", "li", "article"]) if self._is_marked else "div"
         comments = (
-            self._line(1, 4, link_words=self._draws.randint(0, 1))
+            self._line(1, 4, link_words=self._draws.randint(0, 1)) * is_signed
             + self._line(4, self._draws.choice(_PROSE_LENGTHS))
             + self._links(self._draws.randint(0, 1), 1)
             for _ in range(self._draws.randint(1, 3))
         )
-        return self._line(1, 2) + "".join(map(self._box, comments))
+        heading = self._draws.choice([f"<h3>{self._words(1, 3)}</h3>", self._line(1, 2), ""])
+        return heading + "".join(f"<{tag}>{comment}</{tag}>" for comment in comments)
 
     def _teasers(self) -> str:
-        about = self._line(8, 35) if self._draws.random() < 0.5 else ""
-        heading = self._draws.choice([self._line(1, 3), ""])
+        if self._chance(0.3):
+            return self._aside(8, 35)
+        about = self._aside(8, 35) if self._chance(0.4) else ""
+        heading = self._draws.choice([self._line(1, 3), f"<h3>{self._words(1, 3)}</h3>", ""])
         return heading + about + self._links(self._draws.randint(2, 6), 9)
 
     def _maybe(self, chance: float, role: str, inner: str) -> str:
-        return self._part(role, inner) if self._draws.random() < chance else ""
+        return self._part(role, inner) if self._chance(chance * self._fullness) else ""
 
     def _part(self, role: str, inner: str) -> str:
-        tag, name = _MARKS[role]
-        if self._style == "tags":
-            return f"<{tag}>{inner}</{tag.split()[0]}>"
-        return f"<div class={name}>{inner}</div>" if self._style == "classes" else self._box(inner)
-
-    def _box(self, inner: str) -> str:
-        return inner if self._style == "flat" else f"<div>{inner}</div>"
-
-    def _links(self, count: int, most_words: int) -> str:
-        items = (f"<li><a href=/>{self._words(1, most_words)}</a></li>" for _ in range(count))
+        if self._style == "flat":
+            return inner
+        if self._style == "cells":
+            return f"<table><tr><td>{inner}</table>"
+        tag, names = _PARTS[role]
+        tag, name = tag if self._style == "tags" else "div", self._draws.choice(names.split())
+        may_lack_name = tag not in ("div", "section") or role == "links"
+        if self._style == "boxes" or may_lack_name and self._chance(0.5):
+            name = ""
+        elif role == "article" and self._chance(0.5):
+            name += f" {self._topic()}"
+        tag = "main" if tag == "article" and self._chance(0.3) else tag
+        return f'<{tag} class="{name}">{inner}</{tag}>'
+
+    def _topic(self) -> str:
+        other = "".join(self._draws.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+        return f"{self._draws.choice(_TOPICS)}-{other}"
+
+    def _aside(self, fewest: int, most: int, link_words: int = 0) -> str:
+        """Text beside the article. Where markup sets it apart, it may be as long as any prose."""
+        if self._is_marked and self._chance(0.4):
+            return self._line(fewest, 120)
+        if self._style == "cells":
+            return self._words(fewest, most)
+        return self._line(fewest, most, link_words)
+
+    def _links(self, n_links: int, most_words: int) -> str:
+        items = (f"<li><a href=/>{self._words(1, most_words)}</a></li>" for _ in range(n_links))
         return f"<ul>{''.join(items)}</ul>"
 
     def _line(self, fewest: int, most: int, link_words: int = 0) -> str:
         link = f" <a href=/>{self._words(link_words, link_words)}</a>" if link_words else ""
-        return f"<p>{self._words(fewest, most)}{link}</p>"
+        tag = self._draws.choice(["p", "p", "div", "div", "dd"])
+        return f"<{tag}>{self._words(fewest, most)}{link}</{tag}>"
 
     def _words(self, fewest: int, most: int) -> str:
-        count = self._draws.randint(fewest, most)
-        return " ".join(f"w{self._draws.randrange(10**5)}" for _ in range(count))
+        return " ".join(islice(self._filler, self._draws.randint(fewest, most)))
+
+    def _chance(self, probability: float) -> bool:
+        return self._draws.random() < probability

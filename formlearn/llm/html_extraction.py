@@ -1,65 +1,95 @@
 """The main text of web pages: flat text blocks, kept or dropped by a decision tree."""
 
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from formlearn.llm.block_features import FEATURES, block_features
+from formlearn.llm.block_features import FEATURES, block_features, named_elements
 from formlearn.llm.decision_tree import Split, decide, grow
-from formlearn.llm.html_blocks import parse_page
-from formlearn.llm.tasks import map_texts
+from formlearn.llm.html_blocks import Page, parse_page
+from formlearn.llm.tasks import map_texts, ship
+from formlearn.session import fetch, parallelism
+from formlearn.sources.storage import checkpoint
+
+# A name is rated as if this many more elements with main text had borne it.
+_DOUBT = 1
 
 
 @dataclass(frozen=True)
 class TextExtractor:
-    """A tree over `block_features.FEATURES` that says whether a block is main text."""
+    """A tree over `block_features.FEATURES` that says whether a block is main text.
+
+    Attributes:
+        suspicion: For each stem of a class name, the share of its elements without main text.
+    """
 
     tree: Split | bool
+    suspicion: Mapping[str, float]
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = 2_000, depth: int = 8, min_leaf: int = 20
+        cls, labelled: DataFrame, max_pages: int = 2_000, depth: int = 30, min_leaf: int = 10
     ) -> "TextExtractor":
         """Learn from `html` and its `main_text`, whose lines are the blocks to keep.
 
         At most `max_pages` pages are used, drawn by their hashes. Rows with a null are ignored,
-        and a tree that has seen no main text keeps nothing.
+        and a tree that has seen no main text, as from an empty table, keeps nothing.
         """
         pages = labelled.select("html", "main_text").dropna()
         pages = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-        blocks = F.arrow_udf(_labelled_blocks, "array<array<double>>")("html", "main_text")
-        rows = pages.select(F.explode_outer(blocks).alias("block")).dropna().toArrow()["block"]
-        table = np.reshape(rows.to_pylist(), (-1, len(FEATURES) + 1))
-        return cls(grow(table[:, :-1], table[:, -1] == 1, depth, min_leaf))
+        pages = checkpoint(pages.repartition(parallelism(labelled.sparkSession), "html"))
+
+        def names(page: Page, wanted: Collection[str]) -> list[tuple]:
+            return list(named_elements(page, (b for b in page.blocks if b.text in wanted)))
+
+        named = _per_page(pages, names, "struct<stem string, is_boilerplate boolean>")
+        share = F.count_if("found.is_boilerplate") / (F.count("*") + _DOUBT)
+        ratings = fetch(named.groupBy("found.stem").agg(share), "stems of class names")
+        suspicion = {stem: rating for stem, rating in zip(*ratings.to_pydict().values()) if rating}
+
+        def blocks(page: Page, wanted: Collection[str]) -> list[list[float]]:
+            rows = zip(block_features(page, suspicion), page.blocks)
+            return [list(map(float, (*features, block.text in wanted))) for features, block in rows]
+
+        rows = fetch(_per_page(pages, blocks, "array<double>"), "labelled blocks")["found"]
+        table = np.reshape(pc.list_flatten(rows).to_numpy(), (-1, len(FEATURES) + 1))
+        return cls(grow(table[:, :-1], table[:, -1] == 1, depth, min_leaf), suspicion)
 
     def extract(self, pages: DataFrame) -> DataFrame:
-        """Add `text`: the main blocks of `html` in page order, one on each line.
+        """Add `text`, in place of any such column: the main blocks of `html`, one on each line.
 
         Character references are decoded and white space becomes single spaces. A null or empty
-        page gives the empty text. Every row is judged by its whole `html` alone, where it lies.
+        page gives the empty text. Every row, repeated or not, is judged by its whole `html` alone,
+        where it lies, and an empty table stays empty.
         """
-        main_texts = partial(_main_texts, self.tree)
-        return pages.withColumn("text", map_texts("html", lambda: main_texts, "string"))
+        main_texts = ship(pages.sparkSession, partial(_main_texts, self.tree, self.suspicion))
+        return pages.withColumn("text", map_texts("html", main_texts, "string"))
+
 
+def _main_texts(tree: Split | bool, suspicion: Mapping[str, float], pages: list[str]) -> list[str]:
+    def main_text(page: Page) -> str:
+        rows = zip(block_features(page, suspicion), page.blocks)
+        return "\n".join(block.text for features, block in rows if decide(tree, features))
 
-def _labelled_blocks(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
-    def label(html: str, main_text: str) -> list[list[float]]:
-        page, wanted = parse_page(html), set(main_text.split("\n"))
-        rows = zip(block_features(page), page.blocks)
-        return [list(map(float, (*features, block.text in wanted))) for features, block in rows]
+    return [main_text(parse_page(html)) for html in pages]
 
-    rows = list(map(label, pages.to_pylist(), main_texts.to_pylist()))
-    return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
+def _per_page(labelled: DataFrame, describe: Callable, item_type: str) -> DataFrame:
+    """One row for each item `found` by a function of a parsed page and its main blocks' texts."""
+    result = DataType.fromDDL(f"array<{item_type}>")
+    arrow_type = to_arrow_type(result)
 
-def _main_texts(tree: Split | bool, pages: list[str]) -> list[str]:
-    def main_text(html: str) -> str:
-        page = parse_page(html)
-        rows = zip(block_features(page), page.blocks)
-        return "\n".join(block.text for features, block in rows if decide(tree, features))
+    def run(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
+        rows = zip(map(parse_page, pages.to_pylist()), main_texts.to_pylist())
+        return pa.array([describe(page, set(text.split("\n"))) for page, text in rows], arrow_type)
 
-    return list(map(main_text, pages))
+    found = F.explode_outer(F.arrow_udf(run, result)("html", "main_text"))
+    return labelled.select(found.alias("found")).dropna()

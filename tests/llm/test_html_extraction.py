@@ -2,11 +2,14 @@
 
 import html
 import re
+from html.parser import HTMLParser
+from itertools import product
 
 import numpy as np
 import pytest
 
 from formlearn.llm import jobs
+from formlearn.llm.block_features import FEATURES, NEIGHBOUR_FEATURES, block_features
 from formlearn.llm.decision_tree import decide, grow
 from formlearn.llm.html_blocks import parse_page
 from formlearn.llm.html_examples import labelled_pages
@@ -31,6 +34,22 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{NOISE}<tr><td>&copy; Site</table>",
 }
 
+# Layouts that the training pages do not have. Each `{}` is a paragraph of the article.
+REPLY = f"<b>Ann</b> wrote:<p>{prose(6, 70)}</p>"
+UNSEEN_LAYOUTS = {
+    "text around a figure": """<main><div class=text>{}{}{}</div><figure><img src=a.png></figure>
+        <div class=text>{}{}</div></main>""",
+    "sections named like furniture": """<article>{}<section id=side-effects>{}{}</section>
+        <section id=social-impact>{}</section></article>""",
+    "a category named like furniture": '<article class="post category-legal">{}{}</article>',
+    "a list of comments": f"<article>{{}}{{}}<ol class=commentlist><li>{REPLY}<li>{REPLY}</ol>",
+    "German comments": f"<article>{{}}{{}}<div class=kommentare><p>{NOISE}<p>{NOISE}</div>",
+    "a paragraph in each box": "<article>" + "<div><div>{}</div></div>" * 4 + "</article>",
+    "a teaser in the sidebar": f"<main>{{}}{{}}</main><aside><article>{REPLY}</article></aside>",
+    "unnamed columns": f"<div><div>{{}}{{}}{{}}</div><div><p>Also read</p>{LINKS}</div></div>",
+    "unnamed comments": "<div>{}{}{}</div>" + f"<div>{REPLY}<a href=/r>Reply</a></div>" * 3,
+}
+
 
 @pytest.fixture(scope="module")
 def extractor(spark):
@@ -54,6 +73,35 @@ def test_blocks(page, blocks):
     assert [block.text for block in parse_page(page).blocks] == blocks
 
 
+class PlainBlocks(HTMLParser):
+    """The text between any two tags other than links, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.pieces, self.in_link = [["", ""]], False
+        self.feed(page)
+
+    def handle_starttag(self, tag, attributes):
+        self.in_link = tag == "a" and bool(attributes)
+        self.pieces += [["", ""]] * (tag != "a")
+
+    def handle_endtag(self, tag):
+        self.handle_starttag(tag, [])
+
+    def handle_data(self, data):
+        self.pieces[-1][0] += data
+        self.pieces[-1][1] += data * self.in_link
+
+
+def test_blocks_equal_those_of_the_standard_parser(spark):
+    for row in rows_of(labelled_pages(spark, 90)):
+        assert [(block.text, block.link_density) for block in parse_page(row["html"]).blocks] == [
+            (text, len(linked.replace(" ", "")) / len(text.replace(" ", "")))
+            for text, linked in PlainBlocks(row["html"]).pieces
+            if text
+        ]
+
+
 def test_link_density_counts_linked_characters():
     [block] = parse_page("<p><a href=x>ab</a> <a name=y>cd</a> efgh").blocks
     assert block.link_density == 0.25
@@ -75,6 +123,31 @@ def test_layouts(spark, extractor):
     assert {name: row["text"] for name, row in rows.items()} == expected
 
 
+def test_unseen_layouts_at_several_lengths(spark, extractor):
+    pages = []
+    for (name, layout), n_words in product(UNSEEN_LAYOUTS.items(), (30, 60, 150)):
+        paragraphs = [prose(10 + n, n_words + 3 * n) for n in range(layout.count("{}"))]
+        body = layout.format(*(f"<p>{paragraph}</p>" for paragraph in paragraphs))
+        page = f"<div>{LINKS}</div>{body}</article><div>&copy; Site</div>"
+        pages.append((f"{name}, {n_words}", page, "\n".join(paragraphs)))
+    rows = rows_of(extractor.extract(frame(spark, pages, "name string, html string, main string")))
+    assert [row["name"] for row in rows if row["text"] != row["main"]] == []
+
+
+def test_the_tree_depends_on_the_neighbours(spark, extractor):
+    features, labels = [], []
+    for row in rows_of(labelled_pages(spark, 200, seed=2)):
+        page = parse_page(row["html"])
+        features += block_features(page, extractor.suspicion)
+        labels += [block.text in row["main_text"].split("\n") for block in page.blocks]
+    blinded = np.where(np.isin(FEATURES, NEIGHBOUR_FEATURES), 0, features)
+    n_wrong, n_wrong_blinded = (
+        sum(decide(extractor.tree, block) != label for block, label in zip(table, labels))
+        for table in (features, blinded)
+    )
+    assert n_wrong < 0.02 * len(labels) and n_wrong_blinded > 5 * n_wrong
+
+
 def test_held_out_pages(spark, extractor):
     rows = rows_of(extractor.extract(labelled_pages(spark, seed=1)))
     found, wanted = ([set(row[name].split()) for row in rows] for name in ("text", "main_text"))
