@@ -11,39 +11,46 @@ from functools import lru_cache
 
 import numpy as np
 
-# A term that ends in this mark stands for all words that start with exactly the rest of it.
+# A term that ends in this mark stands for all words that start with the rest of it.
 STEM_MARK = "*"
-# The states of an automaton must fit 64 bits.
-LONGEST_TERM = 56
 
 _MOST_EDITS = 2
+# The states of an automaton must fit 64 bits, so longer terms are matched as they are written.
+_LONGEST_FUZZY_TERM = 56
 
 
 def allowed_edits(term: str) -> int:
-    """None below five characters, where every neighbour is another word; two from nine on."""
-    return 0 if term.endswith(STEM_MARK) else (len(term) >= 5) + (len(term) >= 9)
+    """None below five characters, where every neighbour is another word; two from nine on.
+
+    A stem fits many more words, so it needs one character more for each.
+    """
+    letters = term.removesuffix(STEM_MARK)
+    length = len(letters) - (letters != term)
+    return (length >= 5) + (length >= 9) if len(letters) <= _LONGEST_FUZZY_TERM else 0
 
 
 @dataclass
 class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
     terms: list[str] = field(default_factory=list)
+    longer_terms: list[str] = field(default_factory=list)
     most_edits: int = 0
 
 
 class LexiconTrie:
-    """Terms and stems of up to `LONGEST_TERM` characters, arranged by their common prefixes."""
+    """Terms and stems of any length, arranged by their common prefixes."""
 
     def __init__(self, terms: Iterable[str]):
         self._root, self._width = _Node(), 1
         for term in terms:
-            if not 0 < len(term.removesuffix(STEM_MARK)) <= LONGEST_TERM:
-                raise ValueError(f"A term must have 1 to {LONGEST_TERM} characters: {term!r}")
-            node, self._width = self._root, max(self._width, len(term) + _MOST_EDITS + 1)
-            for character in term.removesuffix(STEM_MARK):
+            if not (letters := term.removesuffix(STEM_MARK)):
+                raise ValueError("A term must have at least one character")
+            path = letters[:_LONGEST_FUZZY_TERM]
+            node, self._width = self._root, max(self._width, len(path) + _MOST_EDITS + 1)
+            for character in path:
                 node = node.children.setdefault(character, _Node())
                 node.most_edits = max(node.most_edits, allowed_edits(term))
-            node.terms.append(term)
+            (node.terms if path == letters else node.longer_terms).append(term)
 
     def matches(self, words: Sequence[str]) -> Iterator[tuple[int, str, int]]:
         """Yield a word's index, a term and their distance, wherever the term allows that many."""
@@ -64,10 +71,13 @@ class LexiconTrie:
         while pending:
             node, alive, states, swaps = pending.pop()
             for term in node.terms:
-                accepting = -1 if term.endswith(STEM_MARK) else final_states[alive]
+                final = final_states[alive]
+                accepting = 2 * final - 1 if term.endswith(STEM_MARK) else final
                 accepted = states[: allowed_edits(term) + 1] & accepting != 0
                 for at in np.flatnonzero(accepted.any(axis=0)):
                     yield int(alive[at]), term, int(accepted[:, at].argmax())
+            for term in node.longer_terms:
+                yield from ((at, term, 0) for at in alive.tolist() if _spells(words[at], term))
             for character, child in node.children.items():
                 entered, rows = states_after(character)[alive], slice(child.most_edits + 1)
                 after = _step(states[rows], swaps[rows], entered)
@@ -76,6 +86,10 @@ class LexiconTrie:
                     pending.append((child, alive[stay], after[:, stay], begun_swaps))
 
 
+def _spells(word: str, term: str) -> bool:
+    return word.startswith(term[:-1]) if term.endswith(STEM_MARK) else word == term
+
+
 def _step(states: np.ndarray, swaps: np.ndarray, entered: np.ndarray) -> np.ndarray:
     """Read one character of a term. Bit i of row e: i characters of the word used, e edits made."""
     after = states << 1 & entered

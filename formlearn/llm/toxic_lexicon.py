@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formlearn.llm.lexicon_trie import LONGEST_TERM, STEM_MARK, LexiconTrie
+from formlearn.llm.lexicon_trie import STEM_MARK, LexiconTrie
 from formlearn.llm.tasks import map_texts, ship
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.session import fetch
@@ -101,7 +101,7 @@ def _word_and_stems(word: Column) -> Column:
         F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(STEM_MARK)))
         for length in _STEM_LENGTHS
     )
-    return F.array_compact(F.array(F.when(F.length(word) <= LONGEST_TERM, word), *stems))
+    return F.array_compact(F.array(word, *stems))
 
 
 def _candidates(forms: DataFrame, usual_rate: float) -> DataFrame:

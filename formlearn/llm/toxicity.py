@@ -6,8 +6,6 @@ quoted or reported, and a small logistic regression turns the sums into a probab
 """
 
 import math
-import re
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,24 +16,11 @@ from pyspark.sql import functions as F
 from formlearn.llm.columns import text_of, uniform_draw, with_fields
 from formlearn.llm.lexicon_trie import LexiconTrie
 from formlearn.llm.tasks import map_texts, ship
-from formlearn.llm.toxic_lexicon import WORD, learn_lexicon, quotations, undisguised
+from formlearn.llm.toxic_context import ContextWindow
+from formlearn.llm.toxic_lexicon import WORD, learn_lexicon, undisguised
 from formlearn.operators.joins import SizedTable
 
-# Words in English, German, French and Spanish that report speech or talk about a word.
-REPORTING_WORDS = frozenset(
-    "said says wrote writes called quoted quotes quote reported word words term slur insult "
-    "sagte schrieb nannte zitierte wort begriff beleidigung "
-    "dit écrit traité cité mot terme insulte "
-    "dijo escribió llamó citó palabra término insulto".split()
-)
-# Second-person words of the same languages.
-ADDRESSING_WORDS = frozenset(
-    "you your yours yourself bist dich dein deine euch tu toi vous tú eres usted".split()
-)
-
 _PER_EDIT = 0.8
-# The part of a hit that still counts as abuse inside quotation marks, or near a reporting word.
-_IF_MENTIONED = 0.2
 # What is assumed of the weights where the labels say nothing: of the bias, of abuse, of the part
 # of it that is misspelled, of what quotations would add, of addressing someone, and of length.
 _PRIOR_WEIGHTS = (-3.0, 6.0, 0.0, 0.0, 4.0, 0.0)
@@ -54,19 +39,19 @@ class ToxicityModel:
         lexicon: Lower-case terms with their severity, from 0 to 1. `stem*` stands for all words
             with that start.
         harmless: Words that are never taken for a misspelling or an inflection of a term.
-        window_words: How many words on each side of a hit, within its sentence, are its context.
+        context: What tells the use of a term from its mention.
     """
 
     lexicon: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
-    window_words: int = 5
+    context: ContextWindow = ContextWindow()
     weights: Sequence[float] = _PRIOR_WEIGHTS
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
-        window_words: int = 5,
+        context: ContextWindow = ContextWindow(),
         max_examples: int = 50_000,
     ) -> "ToxicityModel":
         """Learn from `text` and `toxic` (0 or 1). Null labels are ignored; copies count once.
@@ -78,7 +63,7 @@ class ToxicityModel:
         """
         rows = labelled.select(text_of().alias("text"), F.col("toxic").cast("boolean"))
         examples = SizedTable.store(rows.dropna().distinct())
-        model = cls(*learn_lexicon(examples.rows), window_words)
+        model = cls(*learn_lexicon(examples.rows), context)
         sample = examples.rows.where(uniform_draw("text") * examples.n_rows < max_examples)
         scan = ship(labelled.sparkSession, _Scanner(**vars(model)).features)
         features = map_texts("text", scan, "array<double>")
@@ -90,7 +75,8 @@ class ToxicityModel:
         """Add `score`, the probability of toxicity, judging each row by its whole text alone.
 
         Also adds the `terms` found, and their severities summed as `abuse` and as `quotation`.
-        A null or empty text gets the low score of a text without hits.
+        Input columns of these names are replaced. A null or empty text gets the low score of a
+        text without hits, repeated rows score alike, and an empty table stays empty.
         """
         scan = ship(docs.sparkSession, _Scanner(**vars(self)).results)
         return with_fields(docs, map_texts("text", scan, _RESULT))
@@ -123,9 +109,11 @@ class _Evidence:
 class _Scanner:
     """Applies a model in one task, and remembers which words it has already looked up."""
 
-    def __init__(self, lexicon: Mapping, harmless: frozenset, window_words: int, weights: Sequence):
+    def __init__(
+        self, lexicon: Mapping, harmless: frozenset, context: ContextWindow, weights: Sequence
+    ):
         self._lexicon, self._trie, self._harmless = lexicon, LexiconTrie(lexicon), harmless
-        self._window_words, self._weights = window_words, weights
+        self._context, self._weights = context, weights
         self._seen, self._hits = set(), {}
 
     def features(self, texts: list[str]) -> list[list[float]]:
@@ -157,27 +145,18 @@ class _Scanner:
                 self._hits[new[at]] = max(hit, self._hits.get(new[at], hit))
 
     def _weigh(self, text: str, words: list[str]) -> _Evidence:
-        evidence, window = _Evidence(len(words), set()), self._window_words
+        evidence = _Evidence(len(words), set())
         if self._hits.keys().isdisjoint(words):
             return evidence
-        starts = [match.start() for match in WORD.finditer(text)]
-        quote_edges = [edge for span in quotations(text) for edge in span]
-        stops = [match.start() for match in re.finditer(r"[.?!]\s|\n", text)]
-        for at in (at for at, word in enumerate(words) if word in self._hits):
+        hits = [at for at, word in enumerate(words) if word in self._hits]
+        for at, usage in zip(hits, self._context.usages(text, hits)):
             severity, term, edits = self._hits[words[at]]
-            sentence = bisect_right(stops, starts[at])
-            near = range(max(0, at - window), min(len(words), at + window + 1))
-            context = {words[i] for i in near if bisect_right(stops, starts[i]) == sentence}
-            abuse = severity
-            if bisect_right(quote_edges, starts[at]) % 2:
-                abuse *= _IF_MENTIONED
-            if context & REPORTING_WORDS:
-                abuse *= _IF_MENTIONED
+            abuse = severity * usage.abuse
             evidence.terms.add(term)
             evidence.abuse += abuse
             evidence.quotation += severity - abuse
             evidence.misspelled += abuse if edits else 0.0
-            evidence.addressed += abuse if context & ADDRESSING_WORDS else 0.0
+            evidence.addressed += abuse * usage.address
         return evidence
 
 

@@ -1,15 +1,16 @@
 """Fuzzy matching against the edit-distance table, and scores on made-up insults."""
 
+import math
 import random
 from itertools import combinations, islice, permutations, product
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formlearn.llm import jobs
 from formlearn.llm.lexicon_trie import LexiconTrie, allowed_edits
-from formlearn.llm.toxic_lexicon import quotations
+from formlearn.llm.toxic_lexicon import learn_lexicon, quotations
 from formlearn.llm.toxicity import ToxicityModel
 from formlearn.session import MODEL_ROWS, temporary_settings
 from tests.llm.corpora import by_id, frame, numbered, prose
@@ -46,6 +47,79 @@ def test_a_stem_matches_the_words_that_start_with_it():
     assert sorted(LexiconTrie(["dolt*"]).matches(words)) == [(1, "dolt*", 0), (2, "dolt*", 0)]
 
 
+@settings(deadline=None)
+@given(
+    st.sets(st.text("ab", min_size=4, max_size=11), max_size=5),
+    st.lists(st.text("ab", max_size=16), max_size=8),
+)
+def test_a_stem_is_as_far_from_a_word_as_from_its_nearest_start(stems, words):
+    found = [
+        (n, f"{stem}*", min(distance(word[:end], stem) for end in range(len(word) + 1)))
+        for n, word in enumerate(words)
+        for stem in stems
+    ]
+    expected = [match for match in found if match[2] <= allowed_edits(match[1])]
+    assert sorted(LexiconTrie(f"{stem}*" for stem in stems).matches(words)) == sorted(expected)
+
+
+def test_terms_of_any_length_match():
+    long = "abcdef" * 10
+    found = LexiconTrie([long, f"{long}x*"]).matches([long, long[:-1], f"{long}xyz", f"{long}y"])
+    assert sorted(found) == [(0, long, 0), (2, f"{long}x*", 0)]
+
+
+def test_address_and_own_speech_outweigh_signs_of_a_mention(spark):
+    abusive = ["I said you are a dunce", "one word for you: dunce", 'you are a "dunce"']
+    abusive += ['I said "dunce"', "we called him a dunce", "nincompops, all of them"]
+    harmless = ['He said "you dunce"', "she called him a dunce", "You left. The word dunce is rude"]
+    model = ToxicityModel({"dunce": 1.0, "nincompoop*": 1.0})
+    rows = by_id(model.score(numbered(spark, abusive + harmless)))
+    assert [rows[n]["score"] >= 0.3 for n in sorted(rows)] == [True] * 6 + [False] * 3
+
+
+def plain_score(words, lexicon):
+    abuse = addressed = 0.0
+    for hit, word in enumerate(words):
+        edits = {term: distance(word, term) for term in lexicon}
+        near = [lexicon[term] * 0.8**n for term, n in edits.items() if n <= allowed_edits(term)]
+        cues = {n: 0.9 ** (abs(n - hit) - 1) for n in range(len(words)) if 0 < abs(n - hit) <= 5}
+        address = max((cues[at] for at in cues if words[at] == "you"), default=0)
+        reports = [at for at in cues if words[at] == "said" and "i" not in words[:at][-2:]]
+        share = 1 - 0.8 * max(map(cues.get, reports), default=0) * (1 - address)
+        abuse += max(near, default=0) * share
+        addressed += max(near, default=0) * share * address
+    return 1 / (1 + math.exp(3 - 2 * math.log1p(abuse) - 4 * math.log1p(abuse + addressed)))
+
+
+def test_scores_equal_comparing_every_word_with_every_term(spark):
+    lexicon, draws = {"dunce": 0.6, "blockhead": 0.9, "oaf": 0.3}, random.Random(0)
+    vocabulary = [*lexicon, "dunec", "blokhed", "oat", "you", "said", "said", "i", *["and"] * 12]
+    texts = [draws.choices(vocabulary, k=draws.randrange(14)) for _ in range(300)]
+    rows = by_id(ToxicityModel(lexicon).score(numbered(spark, map(" ".join, texts))))
+    expected = [plain_score(words, lexicon) for words in texts]
+    assert [rows[n]["score"] for n in range(300)] == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_lexicon_equals_counting_by_hand(spark):
+    draws, long = random.Random(0), "abcdef" * 10
+    chances = {"oaf": 1.0, "cad": 0.7, long: 0.9, "ash": 0.02, "elm": 0.02, "fir": 0.0, "yew": 0.2}
+    marks = draws.choices(list(chances), [1, 1, 1, 4, 4, 4, 4], k=600)
+    fillers = map("".join, product("bdgkmnprt", "aeiou", "bcdfghjklmnpqr"))
+    examples = [([mark, f"{next(fillers)}é"], draws.random() < chances[mark]) for mark in marks]
+    usual, expected = sum(toxic for _, toxic in examples) / len(examples), {}
+    for word in chances:
+        labels = [toxic for words, toxic in examples if word in words]
+        rate = sum(labels) / len(labels)
+        odds = math.prod(rate / usual if toxic else (1 - rate) / (1 - usual) for toxic in labels)
+        odds /= (len(labels) + 1) * math.exp(5)
+        if (severity := (rate - usual) / (1 - usual) * odds / (1 + odds)) >= 0.1:
+            expected[word] = severity
+    texts = [(" ".join(words), toxic) for words, toxic in examples]
+    table = frame(spark, texts, "text string, toxic boolean")
+    assert set(expected) == {"oaf", "cad", long}
+    assert learn_lexicon(table)[0] == pytest.approx(expected, abs=1e-6)
+
+
 def test_misspellings_count_and_quotations_do_not(spark):
     draws, filler = random.Random(0), [*prose(0, 60).split(), "dance"]
     clean = [(" ".join(draws.sample(filler, 12)), 0) for _ in range(300)]
