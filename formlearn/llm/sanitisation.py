@@ -1,9 +1,8 @@
-"""Masking personal identifiers, and the words around them that would give them away.
+"""Masking personal identifiers, and the terms that would give them away.
 
-An entity in n of N documents carries log(N / n) of information. A term's pointwise mutual
-information with it, estimated from the documents that hold both, is how much of that the term
-discloses (Sánchez and Batet, "C-sanitized", 2016). In a document that holds the entity, a term
-that discloses too much is replaced by a more general one, or removed if that does so too.
+Patterns find the identifiers (`identifiers`), and the corpus tells which terms disclose too much
+about one of them (`disclosure`). Such a term is hidden wherever it occurs: it is replaced by a
+more general one, or removed if that discloses too much as well.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,41 +12,32 @@ from pyspark.sql import functions as F
 
 from formlearn.functions.text import lower_case
 from formlearn.llm.columns import let, packed, running, text_of, unpacked
+from formlearn.llm.disclosure import TERM, Disclosure, distinct_terms
 from formlearn.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers, located_matches
-from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.llm.sparse_joins import sparse_join
+from formlearn.operators.joins import SizedTable
 
-REMOVED = "[REMOVED]"
-
-_TERM = r"[\pL\pN]++"
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
-def word_start(term: Column) -> Column:
-    """Generalise a term to the class of all terms with the same first two characters."""
-    return F.concat(F.left(term, F.lit(2)), F.lit("*"))
-
-
 def sanitise(
     docs: DataFrame,
     identifiers: Sequence[Identifier] = IDENTIFIERS,
-    max_disclosure: float = 0.9,
-    generalise: Callable[[Column], Column] = word_start,
+    disclosure: Disclosure = Disclosure(),
 ) -> DataFrame:
     """Add `spans`, the places of all that is hidden, and the `sanitised` text.
 
     A span has `start`, `end` (code points from 0, end exclusive), `kind` and `replacement`. Its
-    kind is an identifier's, or `term` for a word that discloses at least `max_disclosure` of the
-    information of one of the document's entities.
-    `generalise` maps a lower-case term to a broader one, or to null if there is none.
+    kind is an identifier's, or `term` for a word that discloses too much about some identifier.
 
-    Counts are over all rows, repeated ones included; ids are not used. An entity in a single row
-    is judged like any other, so a word that no other row has discloses all of it. A text without
-    an identifier is left as it is, and a null text stays null.
+    Counts are over all rows, repeated ones included; ids are not used. An identifier in a single
+    row is judged like any other. A text without identifiers and revealing terms is left as it is,
+    a null text stays null, and an empty table stays empty. Input columns with the names of the
+    added ones are replaced.
     """
     texts = docs.select(text_of().alias("text"))
-    holders = _holders(texts, identifiers)
-    revealing = _revealing_forms(texts, holders, max_disclosure, generalise)
-    added = _term_spans(holders, revealing, generalise, rank=len(identifiers))
+    revealing = disclosure.revealing_terms(texts, _holders(texts, identifiers))
+    added = _term_spans(texts, revealing, rank=len(identifiers))
 
     def masked(found: Column) -> Column:
         mask = F.format_string("[%s]", F.upper(F.collate(found.kind, "UNICODE")))
@@ -55,7 +45,7 @@ def sanitise(
 
     base = F.transform(find_identifiers(text_of("row.text"), identifiers), masked)
     spans = let(F.sort_array(F.concat(base, F.coalesce("added", F.array()))), _without_hidden_terms)
-    rows = lookup_join(packed(docs, key=_key()), added, ["key"]).withColumn("spans", spans)
+    rows = sparse_join(packed(docs, key=_key()), added, ["key"]).withColumn("spans", spans)
     return unpacked(
         rows,
         spans=F.transform("spans", lambda span: span.dropFields("rank")),
@@ -64,116 +54,71 @@ def sanitise(
 
 
 def _key() -> Column:
-    return F.unhex(F.sha2(text_of(), 256))
+    return F.struct(*(F.xxhash64(F.lit(half), text_of()).alias(half) for half in ("high", "low")))
 
 
-def _forms(generalise: Callable[[Column], Column]) -> Column:
-    """The distinct terms of a text, and their generalisations."""
-    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
-    return let(
-        F.transform(spellings, lambda spelling: lower_case(spelling)),
-        lambda terms: F.array_union(terms, F.transform(terms, lambda term: generalise(term))),
+def _holders(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
+    """Each distinct `text` with identifiers: `n_rows`, `entities`, and the `gaps` around them."""
+    # A generator keeps the filter from being pushed down, which would search each text twice.
+    found = F.explode(F.array(find_identifiers(F.col("text"), identifiers))).alias("found")
+    holders = texts.select("text", found).where("size(found) > 0").groupBy("text", "found")
+    holders = holders.agg(F.count("*").alias("n_rows")).select(
+        "text",
+        "n_rows",
+        F.col("found.entity").alias("entities"),
+        _gaps(F.col("text"), F.col("found")).alias("gaps"),
     )
+    return SizedTable.store(holders).rows
 
 
-def _holders(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
-    """The distinct texts that have `entities`, with `n_rows`.
+def _term_spans(texts: DataFrame, revealing: SizedTable, rank: int) -> SizedTable:
+    """Each text's `key` with the spans that are `added` for its revealing terms.
 
-    Entities that occur in the very same texts are disclosed alike, so they are merged. A list of
-    thousands of addresses is thus paired with its words once, not thousands of times.
+    Locating words is slow, so the few texts that have such a term are picked out first.
     """
-    found = F.array_distinct(find_identifiers(F.col("text"), identifiers).entity)
-    # A generator keeps the filter from being pushed down, which would search each text twice.
-    holders = texts.select("text", F.explode(F.array(found)).alias("found"))
-    holders = holders.where("size(found) > 0").groupBy("text", "found")
-    holders = holders.agg(F.count("*").alias("n_rows"))
-    holders = SizedTable.store(holders.withColumn("key", _key())).rows
-
-    mentions = holders.select("key", "n_rows", F.explode("found").alias("name"))
-    entity = F.expr("struct(sum(n_rows) AS n_rows, bit_xor(xxhash64(key)) AS texts) AS entity")
-    entities = mentions.groupBy("name").agg(entity)
-    held = lookup_join(mentions, SizedTable.store(entities), ["name"], "inner")
-    held = SizedTable.store(held.groupBy("key").agg(F.collect_set("entity").alias("entities")))
-    return SizedTable.store(lookup_join(holders.drop("found"), held, ["key"], "inner")).rows
-
-
-def _revealing_forms(
-    texts: DataFrame,
-    holders: DataFrame,
-    max_disclosure: float,
-    generalise: Callable[[Column], Column],
-) -> SizedTable:
-    """Each text's `key` with the terms and generalisations that disclose one of its entities."""
-    form = F.explode_outer(_forms(generalise)).alias("form")
-    pairs = holders.select("key", "n_rows", "entities", form)
-    pairs = pairs.select("key", "n_rows", "form", F.explode("entities").alias("entity"))
-    together = pairs.groupBy("entity", "form").agg(F.sum("n_rows").alias("n_both"))
-    together = SizedTable.store(together).rows
-    counts = texts.select(form).groupBy("form").agg(F.count("*").alias("n_form"))
-    counts = SizedTable.store(counts)
-
-    information = F.log(texts.count() / F.col("entity.n_rows"))
-    mutual_information = information + F.log(F.expr("n_both / n_form"))
-    reveals = F.try_divide(mutual_information, information) >= max_disclosure
-    risky = lookup_join(together, counts, ["form"], "inner").where(reveals)["entity", "form"]
-    revealing = lookup_join(pairs, SizedTable.store(risky), ["entity", "form"], "inner")
-    return SizedTable.store(revealing.selectExpr("key", "form", "true AS reveals").distinct())
-
-
-def _term_spans(
-    holders: DataFrame, revealing: SizedTable, generalise: Callable[[Column], Column], rank: int
-) -> SizedTable:
-    """Each text's `key` with the spans that are `added` for its revealing terms."""
-    words = holders.select("key", F.inline_outer(located_matches(F.col("text"), _TERM)))
-    words = words.withColumn("form", lower_case("value"))
-    terms = SizedTable.store(lookup_join(words, revealing, ["key", "form"], "inner")).rows
-    broader = terms.select("key", "start", "end", generalise(F.col("form")).alias("form"))
-    replacement = F.coalesce(F.when(F.isnull("reveals"), F.col("form")), F.lit(REMOVED))
-    span = F.struct(
-        "start",
-        F.lit(rank).alias("rank"),
-        "end",
-        F.lit("term").alias("kind"),
-        replacement.alias("replacement"),
+    texts = texts.withColumn("key", _key())
+    uses = texts.select("key", F.explode_outer(distinct_terms(F.col("text"))).alias("term"))
+    affected = SizedTable.store(sparse_join(uses, revealing, ["term"], "inner")[["key"]].distinct())
+    texts = SizedTable.store(sparse_join(texts, affected, ["key"], "inner").distinct()).rows
+    words = texts.select("key", F.inline_outer(located_matches(F.col("text"), TERM)))
+    words = sparse_join(words.withColumn("term", lower_case("value")), revealing, ["term"], "inner")
+    fields = ["start", F.lit(rank).alias("rank"), "end", F.lit("term").alias("kind"), "replacement"]
+    added = F.collect_list(F.struct(fields)).alias("added")
+    return SizedTable.store(words.groupBy("key").agg(added))
+
+
+def _with_reach(spans: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """Give `body` a function that says how far the sorted spans before an index reach."""
+    return let(
+        running(spans.end, F.greatest),
+        lambda reach: body(lambda index: F.coalesce(F.get(reach, index - 1), F.lit(0))),
     )
-    spans = lookup_join(broader, revealing, ["key", "form"]).groupBy("key")
-    return SizedTable.store(spans.agg(F.collect_list(span).alias("added")))
 
 
 def _without_hidden_terms(spans: Column) -> Column:
     """Drop the terms that lie inside an identifier."""
+    return _with_reach(
+        spans, lambda reach: F.filter(spans, lambda s, i: (s.kind != "term") | (s.end > reach(i)))
+    )
 
-    def visible(reach: Column) -> Column:
-        return F.filter(
-            spans, lambda span, i: (span.kind != "term") | (span.end > _before(reach, i))
-        )
-
-    return let(running(spans.end, F.greatest), visible)
-
-
-def _before(reach: Column, index: Column) -> Column:
-    """How far the spans before a given one reach."""
-    return F.coalesce(F.get(reach, index - 1), F.lit(0))
 
+def _gaps(text: Column, spans: Column) -> Column:
+    """The text before each sorted span, and after the last. UTF-32 can be cut without counting."""
 
-def _replace(text: Column, spans: Column) -> Column:
-    """Replace sorted spans. In UTF-32, a piece can be cut without counting from the start."""
+    def cut(chars: Column, reach: Callable[[Column], Column]) -> Column:
+        def gap(end: Column, index: Column) -> Column:
+            piece = F.substring(chars, 4 * reach(index) + 1, 4 * (end - reach(index)))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
-    def rebuild(chars: Column, reach: Column) -> Column:
-        def piece(start: Column, end: Column) -> Column:
-            cut = F.substring(chars, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32")
+        return F.transform(F.array_append(spans.start, F.length(text)), gap)
 
-        def up_to(span: Column, index: Column) -> Column:
-            done = _before(reach, index)
-            gap = piece(done, F.greatest(done, span.start))
-            return F.when(span.end > done, F.concat(gap, span.replacement))
+    return let(F.encode(text, "UTF-32"), lambda chars: _with_reach(spans, lambda r: cut(chars, r)))
 
-        rest = piece(F.element_at(reach, -1), F.length(text))
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    replaced = let(
-        F.encode(text, "UTF-32"),
-        lambda chars: let(running(spans.end, F.greatest), lambda reach: rebuild(chars, reach)),
+def _replace(text: Column, spans: Column) -> Column:
+    """Replace sorted spans. One that lies inside earlier ones leaves no trace."""
+    marks = _with_reach(
+        spans, lambda done: F.transform(spans, lambda s, i: F.when(s.end > done(i), s.replacement))
     )
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+    pieces = F.zip_with(_gaps(text, spans), marks, lambda gap, mark: F.concat_ws("", gap, mark))
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)

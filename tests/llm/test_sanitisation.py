@@ -7,10 +7,12 @@ import hashlib
 import math
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
 from formlearn.llm import jobs
+from formlearn.llm.disclosure import Disclosure
 from formlearn.llm.identifiers import IDENTIFIERS, find_identifiers, listed_terms
 from formlearn.llm.sanitisation import sanitise
 from tests.llm.corpora import by_id, numbered
@@ -70,49 +72,59 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
     assert many[4] == [("email", 6 * n, 6 * n + 5) for n in range(20_000)]
 
 
-def test_revealing_terms_are_generalised_or_removed(spark, any_strategy):
-    texts = [
-        "😀 Zofia of the harbour writes from zk@example.org",
-        "ask the harbour or ZOFIA at ZK@example.org",
-        "the lone bob@example.org",
-        *(f"the hat of the {word}" for word in ["ask", "at", "from", "writes", "or"] * 4),
+FILLER = [f"Max is at the {word} of the hat" for word in ["ask", "from", "writes", "or"] * 30]
+
+
+def sanitised(spark, texts, **settings):
+    rows = by_id(sanitise(numbered(spark, texts + FILLER), **settings))
+    result = [rows[n]["sanitised"] for n in range(len(rows))]
+    assert result[len(texts) :] == FILLER
+    return result[: len(texts)], rows
+
+
+def test_a_name_is_hidden_everywhere_while_rare_words_stay(spark, any_strategy):
+    letter = "😀 Zofia Kowalczyk of the harbour writes from zofia@example.org"
+    far = f"Quirin {'of the ' * 5}lone bob@example.org or 77x"
+    texts, rows = sanitised(spark, [letter, letter, "ask ZOFIA", far, "a lone Quokka", None])
+    assert texts == [
+        *["😀 [NAME] [NAME] of the harbour writes from [EMAIL]"] * 2,
+        "ask [NAME]",
+        f"Quirin {'of the ' * 5}lone [EMAIL] or [REMOVED]",
+        "a lone Quokka",
         None,
     ]
-    rows = by_id(sanitise(numbered(spark, texts)))
-    assert [rows[n]["sanitised"] for n in range(len(texts))] == [
-        "😀 [REMOVED] of the ha* writes from [EMAIL]",
-        "ask the ha* or [REMOVED] at [EMAIL]",
-        "the [REMOVED] [EMAIL]",
-        *texts[3:],
-    ]
-    assert places(rows[0]["spans"]) == [("term", 2, 7), ("term", 15, 22), ("email", 35, 49)]
+    assert places(rows[0]["spans"]) == [("term", 2, 7), ("term", 8, 17), ("email", 45, 62)]
 
 
-def test_an_identifier_that_occurs_once_is_judged_too(spark):
-    texts = ["Quirin of the harbour: q@example.org", *["the hat of the cook"] * 20]
-    rows = by_id(sanitise(numbered(spark, texts)))
-    assert rows[0]["sanitised"] == "[REMOVED] of the ha*: [EMAIL]"
-    assert [rows[n]["sanitised"] for n in range(1, 21)] == texts[1:]
+def test_an_identifier_that_occurs_once_is_judged_and_a_taxonomy_is_used(spark):
+    def country(term):
+        return F.when(term.isin("tromsø", "oslo"), "Norway").when(term == "vaduz", "Liechtenstein")
 
+    texts = ["Quirin of Tromsø or Vaduz: q@example.org", *["from Oslo"] * 9]
+    texts, _ = sanitised(spark, texts, disclosure=Disclosure(generalise=country))
+    assert texts == ["[NAME] of Norway or [REMOVED]: [EMAIL]", *["from Oslo"] * 9]
 
-def test_terms_are_those_whose_mutual_information_is_too_high(spark):
-    draws, vocabulary = random.Random(1), [f"w{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
-    rows = [draws.sample(vocabulary, 3) + draws.choices(["gout", "flu", "well"]) for _ in range(60)]
 
-    def share(*words):
-        return sum(set(words) <= set(row) for row in rows) / len(rows)
+def test_terms_are_those_whose_mutual_information_is_too_high(spark):
+    draws, vocabulary = random.Random(1), [a + b for a in "vW" for b in string.ascii_lowercase]
+    rows = [draws.sample(vocabulary, 3) + draws.choices(["gout", "flu", "12"]) for _ in range(50)]
+    rows += rows[:10]
 
     def reveals(word, entity):
-        mutual = math.log(share(word, entity) / share(word) / share(entity))
-        return mutual >= 0.45 * -math.log(share(entity))
+        meetings = [tuple(row[1:]) for row in rows if word in row[1:3] and entity in row]
+        belief = len(set(meetings)) / (len(set(meetings)) + 0.5) if word.islower() else 1
+        given_word = belief * len(meetings) / sum(word in row for row in rows)
+        prior = sum(entity in row for row in rows) / len(rows)
+        return bool(meetings) and math.log(given_word / prior) >= 0.45 * -math.log(prior)
 
     protected = [*IDENTIFIERS, listed_terms("illness", ["Gout", "flu"])]
-    result = by_id(sanitise(numbered(spark, map(" ".join, rows)), protected, max_disclosure=0.45))
+    settings = Disclosure(threshold=0.45, window_words=2, doubt=0.5)
+    result = by_id(sanitise(numbered(spark, map(" ".join, rows)), protected, settings))
     spans = (places(result[n]["spans"]) for n in range(60))
     hidden = [[start // 3 for kind, start, _ in found if kind == "term"] for found in spans]
-    assert any(hidden) and hidden == [
-        [n for n in range(3) if row[3] != "well" and reveals(row[n], row[3])] for row in rows
-    ]
+    revealing = {w for row in rows for w in row[:3] if reveals(w, "gout") or reveals(w, "flu")}
+    assert {word[0] for word in revealing} == {"v", "W"}
+    assert hidden == [[n for n in range(3) if row[n] in revealing] for row in rows]
 
 
 def test_the_job(spark, learning_dir):
