@@ -20,6 +20,8 @@ from formlearn.llm.simhash import near_duplicates
 from formlearn.llm.source_divergence import audit_sources
 from formlearn.llm.substring_dedup import remove_repeated_strings
 from formlearn.llm.toxicity import ToxicityModel
+from formlearn.llm.warc_derivatives import derive_records
+from formlearn.llm.warc_records import read_warc
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.session import spread
 from formlearn.sources.storage import small_table
@@ -44,6 +46,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, temperature_weights(docs))
 
 
+def archive_derivatives(spark: SparkSession, archives: str) -> DataFrame:
+    """Give every response in a folder of WARC files its metadata and plain-text records."""
+    return derive_records(read_warc(spark, archives))
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines that come earlier, exactly or nearly."""
     return dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
@@ -107,6 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(found.kind).alias(f"n_{found.kind}") for found in IDENTIFIERS),
         F.sha2(listed(F.filter("spans", lambda s: s.kind != "term")), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
         count("term").alias("n_term"),
         "sanitised",
     )

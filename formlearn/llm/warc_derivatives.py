@@ -24,7 +24,8 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 64 * 2**20) ->
     short or fails its digests is still converted, with the problem named. One whose encoding
     cannot be undone within `max_inflated_bytes` gets metadata only. A null or malformed record
     gives one row with nothing but the problem, and a record of another type gives none. Repeated
-    responses give repeated rows with equal ids.
+    responses give repeated rows with equal ids, and an empty table stays empty. Other columns are
+    kept on both rows, unless they have the name of an added one, which replaces them.
     """
 
     def parse(batch: list[bytes]) -> list[dict | None]:

@@ -3,8 +3,11 @@
 import base64
 import gzip
 import hashlib
+import html
 import json
+import re
 
+from formlearn.llm import jobs
 from formlearn.llm.warc_derivatives import derive_records
 from formlearn.llm.warc_records import read_warc, write_warc
 from tests.helpers import rows_of
@@ -116,3 +119,33 @@ def test_files_round_trip(spark, tmp_path):
     write_warc(derived, str(tmp_path / "out"))
     again = rows_of(read_warc(spark, str(tmp_path / "out")))
     assert [row["record"].decode() for row in again] == [row["record"] for row in rows_of(derived)]
+
+
+def test_repeated_responses_and_clashing_columns(spark):
+    row = (response("p", b"text", "Content-Type: text/plain"), *["mine"] * 4)
+    schema = "record binary, source string, row string, block string, Problem string"
+    rows = rows_of(derive_records(frame(spark, [row] * 2, schema)))
+    assert len(rows) == 4 and len({row["record"] for row in rows}) == 2
+    kept = {(row["source"], row["row"], row["block"], row["problem"]) for row in rows}
+    assert kept == {("mine", "mine", "mine", None)} and "Problem" not in rows[0]
+
+
+def test_the_job_against_stripping_tags(spark, learning_dir, tmp_path):
+    pages = {row["page_id"]: row["html"] for row in rows_of(f"{learning_dir}/pages.parquet")}
+    records = {n: response(n, pages[n].encode(), "Content-Type: text/html") for n in pages}
+    (tmp_path / "crawl.warc").write_bytes(b"\r\n\r\n".join([*records.values(), b""]))
+    rows = rows_of(jobs.archive_derivatives(spark, str(tmp_path)))
+    found = {(row["refers_to"], row["warc_type"]): row for row in rows}
+    assert len(rows) == len(found) == 2 * len(pages)
+    for n, page in pages.items():
+        conversion, metadata = (found[f"<urn:x:{n}>", kind] for kind in ("conversion", "metadata"))
+        pieces = re.split("<[^>]*>", page.partition("<body>")[2])
+        blocks = (" ".join(html.unescape(piece).split()) for piece in pieces)
+        assert opened(conversion["record"])[1] == "\n".join(filter(None, blocks))
+        payload = json.loads(opened(metadata["record"])[1])["Envelope"]["Payload-Metadata"]
+        links = payload["HTTP-Response-Metadata"]["HTML-Metadata"]["Links"]
+        addresses = map(html.unescape, re.findall('href="([^"]*)"', page))
+        assert [link["url"] for link in links] == list(addresses)
+        for row in (conversion, metadata):
+            assert row["source_block_digest"] == sha1(records[n].partition(b"\r\n\r\n")[2])
+            assert (row["source_payload_digest"], row["problem"]) == (sha1(page.encode()), None)
