@@ -72,7 +72,8 @@ class QuestionEncoder(AnswerEncoder):
             return F.transform(found, lambda word: F.concat(F.lit(f"{answer}:"), word))
 
         is_pooled = s.pool_texts or not s.text_cols
-        used = words(answer_text(*s.text_cols)) if is_pooled else F.concat(*map(tagged, s.text_cols))
+        lists = [words(answer_text(*s.text_cols))] if is_pooled else map(tagged, s.text_cols)
+        used = F.concat(*lists)
         return super()._transform(dataset).withColumn(s.words_col, F.array_distinct(used))
 
 

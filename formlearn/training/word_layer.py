@@ -11,7 +11,7 @@ Every epoch ends in a reliable checkpoint, so a lost executor costs a part of th
 
 import math
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from formlearn.arrays import in_large_tables, per_group, to_lists, to_matrix
+from formlearn.arrays import in_large_tables, per_group, rows_by_value, to_lists, to_matrix
 from formlearn.operators.joins import SizedTable
 from formlearn.session import parallelism
 from formlearn.sources.storage import LatestCheckpoint, materialize
@@ -38,18 +38,22 @@ _MAX_TASK_BYTES = 64 * 2**20
 _BLOCK_SCHEMA = "n_rows bigint, words array<string>, examples binary"
 # A packet holds one row of `values` for each of some `slots` of a shard's vocabulary.
 _PACKET_SCHEMA = "shard bigint, block bigint, slots binary, values binary"
+# A request names the words that a block needs, or brings a shard the `values` that they start from.
+_REQUEST_SCHEMA = "shard bigint, block bigint, words array<string>, values binary"
 # Two block numbers mark other contents: a shard's own state, and sums for the dense weights.
 _STATE, _DENSE_SUMS = -1, -2
 
 
 class WordLayer:
-    """The word weights of a network in training, which start at zero.
+    """The word weights of a network in training.
 
-    `rows` has `features`, `target` and the distinct `words` of each example. Use the layer as a
+    `rows` has `features`, `target` and the distinct `words` of each example. `start` is an earlier
+    `table` to go on from; other words, and moments that it lacks, start at zero. Use the layer as a
     context manager, which frees its cache and its last checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, run: Run):
+    def __init__(self, rows: DataFrame, run: Run, start: DataFrame | None = None):
+        self._columns = ["weights", *run.optimizer.moment_names]
         spark, self._run, self._width = rows.sparkSession, run, run.network.sizes[1]
         packed = rows.mapInArrow(_pack, _BLOCK_SCHEMA)
         packed = SizedTable.store(packed.withColumn("block", F.monotonically_increasing_id()))
@@ -61,10 +65,16 @@ class WordLayer:
             busy_cores = min(parallelism(spark), n_bytes // _MIN_TASK_BYTES)
             return max(1, busy_cores, math.ceil(n_bytes / _MAX_TASK_BYTES))
 
-        self._n_tasks, self._n_shards = n_tasks(packed.n_bytes), n_tasks(8 * self._width * n_uses)
-        requests = packed.rows.select("block", "words").mapInArrow(
-            partial(_requests, self._n_shards), "shard bigint, block bigint, words array<string>"
-        )
+        n_values = self._width * (n_uses + (0 if start is None else start.count()))
+        self._n_tasks, self._n_shards = n_tasks(packed.n_bytes), n_tasks(8 * n_values)
+        requests = packed.rows.select("block", "words")
+        requests = requests.mapInArrow(partial(_requests, self._n_shards), _REQUEST_SCHEMA)
+        if start is not None:
+            zeros = F.lit([0.0] * self._width)
+            state = F.concat(*(name if name in start.columns else zeros for name in self._columns))
+            held = start.select("word", state.alias("state"))
+            held = held.mapInArrow(partial(_hand_in, self._n_shards), _REQUEST_SCHEMA)
+            requests = requests.union(held)
         opened = self._by_shard(requests).applyInArrow(
             per_group(_open_shard, self._width, len(run.state)),
             f"{_PACKET_SCHEMA}, words array<string>",
@@ -99,20 +109,21 @@ class WordLayer:
         run.record(0, self._n_rows, run.update(add_up(sums, self._n_shards), self._n_rows))
         run.progress.epochs_done += 1
 
-    def weights(self) -> DataFrame:
-        """Store and return every `word` with its `weights`, one for each unit of the layer."""
-        width = self._width
+    def table(self) -> DataFrame:
+        """Store and return every `word` with its `weights` into the layer, and their moments."""
+        width, names = self._width, self._columns
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shards in batches:
                 for words, state in zip(shards["words"], shards["values"]):
-                    weights = np.frombuffer(state.as_py(), count=len(words) * width)
-                    rows = to_lists(weights, np.full(len(words), width))
-                    yield pa.record_batch({"word": words.values, "weights": rows})
+                    matrices = np.frombuffer(state.as_py()).reshape(len(names), -1)
+                    rows = (to_lists(matrix, np.full(len(words), width)) for matrix in matrices)
+                    yield pa.record_batch([words.values, *rows], names=["word", *names])
 
         states = self._packets.rows.where(F.col("block") == _STATE).select("shard", "values")
         joined = states.join(self._vocabularies.hint("merge"), "shard")
-        return materialize(joined.mapInArrow(unpack, "word string, weights array<double>"))
+        schema = ", ".join(["word string", *(f"{name} array<double>" for name in names)])
+        return materialize(joined.mapInArrow(unpack, schema))
 
     def _by_shard(self, rows: DataFrame) -> GroupedData:
         return rows.repartition(self._n_shards, "shard").groupBy("shard")
@@ -134,10 +145,10 @@ class _ShardStep:
         shard, answers = packets[0]["shard"], [p for p in packets if p["block"] >= 0]
         dense = (np.frombuffer(p["values"]) for p in packets if p["block"] == _DENSE_SUMS)
         sums = sum(dense, np.zeros(1 + len(self.network.weights)))
-        if not answers:
+        stored = b"".join(p["values"] for p in packets if p["block"] == _STATE)
+        if not stored:
             return _packet_table([(shard, _DENSE_SUMS, b"", sums)])
 
-        [stored] = (p["values"] for p in packets if p["block"] == _STATE)
         names, width = self.optimizer.moment_names, self.network.sizes[1]
         state = np.frombuffer(stored).reshape(1 + len(names), -1, width).copy()
         weights, gradient = state[0], np.zeros_like(state[0])
@@ -174,13 +185,28 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["n_rows", "words", "examples"])
 
 
+def _shards_of(words: pa.Array, n_shards: int) -> np.ndarray:
+    return (_word_hashes(words) * n_shards >> 32).astype(np.int64)
+
+
 def _requests(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for blocks in batches:
         for block, words in zip(blocks["block"], blocks["words"]):
-            owners = (_word_hashes(words.values) * n_shards >> 32).astype(np.int64)
-            shards, sizes = np.unique(owners, return_counts=True)
-            columns = [shards, pa.repeat(block, len(shards)), to_lists(words.values, sizes)]
-            yield pa.record_batch(columns, names=["shard", "block", "words"])
+            shards, sizes = np.unique(_shards_of(words.values, n_shards), return_counts=True)
+            yield _request_batch(shards, block, to_lists(words.values, sizes), [b""] * len(shards))
+
+
+def _hand_in(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in batches:
+        shards, rows = zip(*rows_by_value(_shards_of(held["word"], n_shards)).items())
+        words = to_lists(held["word"].take(np.concatenate(rows)), list(map(len, rows)))
+        states = to_matrix(held["state"])
+        yield _request_batch(shards, _STATE, words, [states[some].tobytes() for some in rows])
+
+
+def _request_batch(shards: Sequence, block: int, words: pa.Array, values: list) -> pa.RecordBatch:
+    columns = [pa.array(shards), pa.repeat(block, len(shards)), words, values]
+    return pa.record_batch(columns, names=["shard", "block", "words", "values"])
 
 
 def _open_shard(width: int, n_matrices: int, requests: pa.Table) -> pa.Table:
@@ -188,11 +214,14 @@ def _open_shard(width: int, n_matrices: int, requests: pa.Table) -> pa.Table:
     shard, words = requests["shard"][0].as_py(), requests["words"].combine_chunks()
     encoded = words.flatten().dictionary_encode()
     slots = np.split(encoded.indices.to_numpy(), np.cumsum(words.value_lengths())[:-1])
-    packets = [(shard, _STATE, b"", np.zeros((n_matrices, len(encoded.dictionary), width)))]
-    for block, used in zip(requests["block"].to_pylist(), slots):
-        packets.append((shard, block, used.tobytes(), np.zeros((len(used), width))))
-    vocabulary = to_lists(encoded.dictionary, [len(encoded.dictionary), *[0] * len(slots)])
-    return _packet_table(packets).append_column("words", vocabulary)
+    asked = list(zip(requests["block"].to_pylist(), slots, requests["values"].to_pylist()))
+    state = np.zeros((n_matrices, len(encoded.dictionary), width))
+    for block, used, values in asked:
+        if block == _STATE:
+            state[:, used] = np.frombuffer(values).reshape(-1, n_matrices, width).swapaxes(0, 1)
+    sent = [(shard, to, used.tobytes(), state[0, used]) for to, used, _ in asked if to != _STATE]
+    vocabulary = to_lists(encoded.dictionary, [len(encoded.dictionary), *[0] * len(sent)])
+    return _packet_table([(shard, _STATE, b"", state), *sent]).append_column("words", vocabulary)
 
 
 def _block_gradients(network: Network, n_shards: int, sent: pa.Table, block: pa.Table) -> pa.Table:

@@ -9,10 +9,11 @@ from formlearn.models.encoders import WordHasher
 from formlearn.models.word_network import WordNetworkClassifier, WordNetworkModel
 from formlearn.plans import text
 from formlearn.sources.storage import checkpoint, list_names, small_table
+from formlearn.streaming.results_sql import LABEL_PER_RESPONSE
 from formlearn.training import word_layer
 from formlearn.training.network import Network, initial_weights
 from tests import brute_force as plain
-from tests.helpers import assert_same_rows, large_scale_strategies, rows_of
+from tests.helpers import assert_same_rows, duck_tables, large_scale_strategies, rows_of
 from tests.test_failures import flaky
 
 SCHEMA = "row_id bigint, features array<double>, target array<double>, words array<string>"
@@ -68,6 +69,29 @@ def test_sharded_training_equals_dense_training(spark, monkeypatch, output, dept
         np.testing.assert_allclose(row["probability"], expected[row["row_id"]], atol=1e-9)
 
 
+def test_a_loaded_network_keeps_its_moments_and_takes_in_new_words(spark, monkeypatch, output):
+    monkeypatch.setattr(word_layer, "_MAX_TASK_BYTES", 1500)
+    old, new = examples(60, 0), examples(40, 1)
+    vocabulary = sorted({word for row in old + new for word in row["words"] or () if word})
+    first, last = Network((2, 4, 3), None).layers(initial_weights((2, 4, 3), 0))
+    net = plain.Net([np.pad(first, [(0, len(vocabulary)), (0, 0)]), last], "tanh", 0.01)
+    m, v = ([np.zeros_like(layer) for layer in net.layers] for _ in "mv")
+    history = []
+    for rows in (old, new):
+        inputs = with_flags(rows, vocabulary), plain.matrices(rows)[1]
+        history += net.train(*inputs, [0.1] * 2, "adam", len(history), m, v)
+
+    shape = {"num_hidden_layers": 1, "hidden_size": 4, "activation": "tanh", "regularization": 0.01}
+    classifier = WordNetworkClassifier(**shape, learning_rate=0.1, n_epochs=2)
+    classifier.fit(small_table(spark, old, SCHEMA)).save(output)
+    saved = WordNetworkModel.load(output)
+    model = WordNetworkClassifier.continuing(saved, n_epochs=4).fit(small_table(spark, new, SCHEMA))
+    learned = [{"word": w, "weights": v.tolist()} for w, v in zip(vocabulary, net.layers[0][3:])]
+    assert_same_rows(model.word_weights, learned)
+    assert_same_rows(model.history(spark), history)
+    assert saved.progress.epochs_done == 2 and saved.word_weights.count() < len(vocabulary)
+
+
 def test_rows_without_words_train_a_dense_network_and_no_rows_are_an_error(spark):
     table = small_table(spark, examples(8, 0), SCHEMA).where("row_id % 4 > 1")
     model = WordNetworkClassifier(n_epochs=1).fit(table)
@@ -86,13 +110,17 @@ def test_hashing_leaves_out_no_word_and_keeps_distances_on_average(spark):
     assert np.square(np.diff(vectors[1000:], axis=0)).sum(axis=1).mean() == pytest.approx(40, 0.05)
 
 
-def test_the_job_learns_from_every_rating_option_and_word(spark, data_dir, output):
-    table = sorted(plain.table(data_dir, "responses"), key=lambda row: row["row_id"])
+def encoded(table):
     rows = [r for r in table if None not in map(plain.value_of, r.values()) and plain.features(r)]
     for row in rows:
         flags = [option in row[name] for name in SELECTIONS for option in sorted(ALL_OPTIONS)]
         row["features"] = flags + [plain.rating(row[name]) or 0 for name in ALL_RATINGS]
         row["words"] = set(plain.answer_words(row))
+    return sorted({row["row_id"]: row for row in rows}.values(), key=lambda row: row["row_id"])
+
+
+def test_the_job_learns_from_every_rating_option_and_word(spark, data_dir, output):
+    rows = encoded(plain.table(data_dir, "responses"))
     train, test = np.split(rows, [int(0.7 * len(rows))])
     vocabulary = sorted(set().union(*(row["words"] for row in train)))
     train = [row for row in train if row["label"] in CLASSES]
@@ -111,3 +139,35 @@ def test_the_job_learns_from_every_rating_option_and_word(spark, data_dir, outpu
     saved = PipelineModel.load(f"{output}/model").stages[-1].word_weights
     assert sorted(row.word for row in saved.collect()) == vocabulary
     assert {row["split"] for row in rows_of(f"{output}/accuracy")} == {"train", "test"}
+
+
+def test_late_labels_are_learned_on_top_of_the_saved_network(spark, awkward_dir, output):
+    rows = encoded(plain.table(awkward_dir, "responses"))
+    train, test = map(list, np.split(rows, [int(0.7 * len(rows))]))
+    reports = rows_of(duck_tables(awkward_dir).sql(LABEL_PER_RESPONSE))
+    labels = {report["row_id"]: report["label"] for report in reports}
+    new = encoded(plain.table(awkward_dir, "new_responses"))
+    new = [row | {"label": labels.get(row["row_id"])} for row in new]
+    vocabulary = sorted(set().union(*(row["words"] for row in train + new)))
+    net = plain.Net.stored(awkward_dir)["tanh_small"]
+    net.layers[0] = np.pad(net.layers[0], [(0, 3 + len(vocabulary)), (0, 0)])
+    m, v = ([np.zeros_like(layer) for layer in net.layers] for _ in "mv")
+    expected = []
+    for name, taught, first_epoch in [("before", train, 0), ("after", train + new, 2)]:
+        taught = [row for row in taught if row["label"] in CLASSES]
+        targets = np.array([[row["label"] == label for label in CLASSES] for row in taught], float)
+        inputs = with_flags(taught, vocabulary).astype(float)
+        net.train(inputs, targets, [0.03] * 2, "adam", first_epoch, m, v)
+        best = net.log_probabilities(with_flags(test, vocabulary).astype(float)).argmax(axis=1)
+        n_correct = sum(CLASSES[place] == row["label"] for place, row in zip(best, test))
+        expected.append(
+            {"model": name, "epochs": first_epoch + 2, "n_examples": len(taught)}
+            | {"n_words": len(set().union(*(row["words"] for row in taught))), "n": len(test)}
+            | {"n_correct": n_correct, "accuracy": n_correct / len(test)}
+        )
+    epochs = {"first_epochs": 2, "more_epochs": 2}
+    report = text.word_network_with_late_labels(spark, awkward_dir, output, **epochs)
+    assert_same_rows(report, expected)
+    assert expected[1]["n_examples"] > expected[0]["n_examples"]
+    last_layer = PipelineModel.load(f"{output}/after").stages[-1].weights[-net.layers[-1].size :]
+    np.testing.assert_allclose(last_layer, net.layers[-1].ravel(), atol=1e-7)
