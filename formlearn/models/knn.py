@@ -61,15 +61,20 @@ class KnnModel(_KnnStage, Model):
 
     Every row gets a prediction: one without a vector gets the commonest training label, and
     null scores. Predicting from fewer than k examples is an error.
+
+    An approximate model is saved with its index, so a loaded one answers without building it
+    again. Its `effort` can be changed at any time.
     """
 
     classes = Setting("the training labels in ascending order, which is that of the scores", ())
     fallback_label = Setting("the prediction for a row without a vector")
 
-    def __init__(self, examples: DataFrame | SizedTable, **settings: Any):
+    def __init__(
+        self, examples: DataFrame | SizedTable, index: DataFrame | None = None, **settings: Any
+    ):
         super().__init__(**settings)
         sized = examples if isinstance(examples, SizedTable) else SizedTable.of_stored(examples)
-        self.search = NeighbourSearch(sized, self._spec())
+        self.search = NeighbourSearch(sized, self._spec(), index)
 
     @property
     def examples(self) -> DataFrame:
@@ -77,10 +82,13 @@ class KnnModel(_KnnStage, Model):
         return self.search.examples.rows
 
     def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        return {"examples": self.examples}
+        index = self.search.index
+        return {"examples": self.examples} | ({} if index is None else {"index": index})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.settings
+        if s.effort != self.search.spec.effort:
+            self.search = self.search.with_effort(s.effort)
         if self._spec() != self.search.spec:
             raise ValueError("k and the input columns are fixed by fitting; fit a new model")
         labels = F.col("neighbours")[s.label_col]

@@ -10,7 +10,6 @@ and the effort. Only the first level is fitted in the submitting process, on a b
 """
 
 import math
-import pickle
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -33,7 +32,7 @@ from formlearn.operators.neighbours.quantised import (
     n_visits,
     nearest_centres,
 )
-from formlearn.session import parallelism
+from formlearn.session import fetch, parallelism
 from formlearn.sources.storage import checkpoint, small_table
 
 # A region, a batch of queries and a tile's visitors each aim at this size, whichever is less.
@@ -44,15 +43,32 @@ _MIN_SAMPLES_PER_REGION = 16
 _MIN_SAMPLE_ROWS = 4096
 
 _PACKET_SCHEMA = "region int, block int, batch string, n_rows bigint, content binary"
+_INDEX_SCHEMA = (
+    "region int, block int, n_rows bigint, content binary, "
+    "centre array<double>, radius double, lists binary"
+)
 # The packet under this region number keeps a batch's own columns until its answers are in.
 _WAITING = -1
 
 
-class InvertedExamples:
-    """Examples stored by region. A crowded region is hashed into blocks, each with its own lists.
+def build_index(examples: SizedTable, tie_break: Sequence[str]) -> DataFrame:
+    """Store rows of `_example` and `_vector` as a table with one row per `region` and `block`.
 
-    The larger the `effort`, the more regions and lists a query visits.
+    A crowded region is hashed into several blocks, each with its own `lists`. The table serves any
+    k and effort, and can be written and read like any other.
     """
+    group_rows = _group_rows(examples)
+    drawn = examples.rows.selectExpr("_example", "_vector", "xxhash64(_example) >>> 11 AS draw")
+    centres, n_blocks = _fit_regions(drawn, examples, group_rows)
+    layout = examples.rows.sparkSession.sparkContext.broadcast((centres, n_blocks))
+    packets = drawn.mapInArrow(partial(_deal, layout, group_rows), _PACKET_SCHEMA)
+    blocks = packets.repartition(int(n_blocks.sum()), "region", "block").groupBy("region", "block")
+    build = per_group(_build_block, layout, tie_break)
+    return checkpoint(blocks.applyInArrow(build, _INDEX_SCHEMA))
+
+
+class InvertedExamples:
+    """Examples behind their index. The larger the `effort`, the more of it a query visits."""
 
     def __init__(
         self,
@@ -60,28 +76,21 @@ class InvertedExamples:
         k: int,
         tie_break: Sequence[str],
         result: StructField,
+        index: DataFrame,
         effort: float,
     ):
-        spark = examples.rows.sparkSession
         self._k, self._tie_break, self._result, self._effort = k, tie_break, result, effort
-        self._group_rows = min(_GROUP_ROWS, _GROUP_BYTES * examples.n_rows // examples.n_bytes + 1)
-        drawn = examples.rows.selectExpr("_example", "_vector", "xxhash64(_example) >>> 11 AS draw")
-        centres, n_blocks = _fit_regions(drawn, examples, self._group_rows)
-
-        layout = spark.sparkContext.broadcast((centres, n_blocks))
-        packets = drawn.mapInArrow(partial(_deal, layout, self._group_rows), _PACKET_SCHEMA)
-        blocks = packets.repartition(int(n_blocks.sum()), "region", "block")
-        self._index = checkpoint(
-            blocks.groupBy("region", "block").applyInArrow(
-                per_group(_build_block, tie_break),
-                "region int, block int, n_rows bigint, radius double, content binary",
-            )
+        self._index, self._group_rows = index, _group_rows(examples)
+        blocks = fetch(index.drop("lists", "content"), "blocks in the index").sort_by("region")
+        regions, firsts = np.unique(blocks["region"], return_index=True)
+        n_blocks = np.maximum.reduceat(blocks["block"].to_numpy(), firsts) + 1
+        self._n_blocks = dict(zip(regions.tolist(), n_blocks.tolist()))
+        described = (
+            to_matrix(blocks["centre"])[firsts],
+            np.add.reduceat(blocks["n_rows"].to_numpy(), firsts),
+            np.maximum.reduceat(blocks["radius"].to_numpy(), firsts),
         )
-        sizes = self._index.drop("content").toArrow().group_by("region", use_threads=False)
-        sizes = sizes.aggregate([("n_rows", "sum"), ("radius", "max"), ("block", "max")])
-        regions, n_rows, radii, last = (c.to_numpy() for c in sizes.sort_by("region").columns)
-        self._n_blocks = dict(zip(regions.tolist(), (last + 1).tolist()))
-        self._regions = spark.sparkContext.broadcast((regions, centres[regions], n_rows, radii))
+        self._regions = index.sparkSession.sparkContext.broadcast((regions, *described))
 
     def attach(self, queries: DataFrame) -> DataFrame:
         """Replace the query columns by `neighbours`."""
@@ -99,7 +108,7 @@ class InvertedExamples:
             "content",
         )
         blocks = lookup_join(self._index, chunks, ["region"], "inner").selectExpr(
-            "region", "block", "explode(sequence(0, n_chunks - 1)) AS chunk", "content"
+            "region", "block", "explode(sequence(0, n_chunks - 1)) AS chunk", "content", "lists"
         )
 
         def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
@@ -129,6 +138,10 @@ class InvertedExamples:
         return SizedTable(table, len(rows), 8 * len(table.columns) * len(rows)), n_tasks
 
 
+def _group_rows(examples: SizedTable) -> int:
+    return min(_GROUP_ROWS, _GROUP_BYTES * examples.n_rows // examples.n_bytes + 1)
+
+
 def _fit_regions(
     drawn: DataFrame, size: SizedTable, group_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -176,15 +189,17 @@ def _deal(
             yield _packet(regions[rows[0]], blocks[rows[0]], "", dealt)
 
 
-def _build_block(tie_break: Sequence[str], packets: pa.Table) -> pa.Table:
+def _build_block(layout: Broadcast, tie_break: Sequence[str], packets: pa.Table) -> pa.Table:
     examples = _contents(packets)
-    reported = examples["_example"].combine_chunks()
-    order = pc.sort_indices(reported, [(name, "ascending") for name in tie_break])
-    vectors = to_matrix(examples["_vector"])[order]
-    lists = CodedLists.build(vectors)
-    content = pickle.dumps((tuple(lists), vectors, reported.take(order)))
-    facts = {"n_rows": [len(vectors)], "radius": [lists.radius], "content": [content]}
-    return pa.table({"region": packets["region"][:1], "block": packets["block"][:1], **facts})
+    examples = examples.sort_by([(pc.field("_example", name), "ascending") for name in tie_break])
+    lists = CodedLists.build(to_matrix(examples["_vector"]))
+    region, block = (packets[name][0].as_py() for name in ("region", "block"))
+    centres, _ = layout.value
+    described = {"centre": centres[region], "radius": lists.radius, "lists": lists.to_bytes()}
+    stored = pa.table(_packet(region, block, "", examples)).drop_columns("batch")
+    for name, value in described.items():
+        stored = stored.append_column(name, pa.array([value]))
+    return stored
 
 
 def _route(
@@ -228,10 +243,11 @@ def _search_block(k: int, effort: float, packets: pa.Table, block: pa.Table) ->
     """Answer each packet with the best examples of this block for each of its queries."""
     if not (len(packets) and len(block)):
         return pa.table({})
-    lists, vectors, reported = pickle.loads(block["content"][0].as_py())
-    visitors = _contents(packets)
-    queries = to_matrix(visitors["vector"])
-    askers, rows, distances = CodedLists(*lists).nearest(queries, vectors, k, effort)
+    examples, visitors = _contents(block), _contents(packets)
+    queries, vectors = to_matrix(visitors["vector"]), to_matrix(examples["_vector"])
+    lists = CodedLists.from_bytes(block["lists"][0].as_py())
+    reported = examples["_example"].combine_chunks()
+    askers, rows, distances = lists.nearest(queries, vectors, k, effort)
     fields = [distances, *reported.take(rows).flatten()]
     neighbours = pa.StructArray.from_arrays(fields, ["dist2", *reported.type.names])
     found = pa.table({"asker": visitors["asker"].take(askers), "neighbour": neighbours})

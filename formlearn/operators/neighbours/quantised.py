@@ -5,6 +5,7 @@ left of it beyond that centre is coded in one byte per four dimensions. A query
 its nearest lists. Only the examples that look near are then ranked by their true distance.
 """
 
+import io
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -69,6 +70,19 @@ class CodedLists(NamedTuple):
         errors = _squared_lengths(rest)
         return cls(centres[used], bounds, members, np.array(codes), errors, codebooks, radius)
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "CodedLists":
+        """Read what `to_bytes` wrote."""
+        radius, *arrays = np.load(io.BytesIO(stored)).values()
+        n_plain = cls._fields.index("codebooks")
+        return cls(*arrays[:n_plain], arrays[n_plain:], float(radius))
+
+    def to_bytes(self) -> bytes:
+        """The lists as a NumPy archive, which holds numbers only and no code."""
+        *arrays, codebooks, radius = self
+        np.savez(stored := io.BytesIO(), radius, *arrays, *codebooks)
+        return stored.getvalue()
+
     def nearest(self, queries: np.ndarray, vectors: np.ndarray, k: int, effort: float) -> Pairs:
         """`k` near vectors for each query, or all if there are fewer.
 
@@ -78,7 +92,8 @@ class CodedLists(NamedTuple):
         probed = nearest_centres(self.centres, queries, n_visits(len(self.centres), k, effort))
         found = []
         for askers, listed, rest, decoded in self._visits(queries, probed[:, :1]):
-            estimates = _squared_lengths(decoded) + self.coding_errors[listed] - 2 * rest @ decoded.T
+            lengths = _squared_lengths(decoded) + self.coding_errors[listed]
+            estimates = lengths - 2 * rest @ decoded.T
             n_best = min(2 * k, len(decoded))
             rows = self.members[listed][estimates.argpartition(n_best - 1)[:, :n_best]]
             found.append(_measure(queries, vectors, askers.repeat(n_best), rows.ravel()))
@@ -150,7 +165,9 @@ def nearest_centres(centres: np.ndarray, vectors: np.ndarray, count: int = 1) ->
     return np.vstack(found)
 
 
-def _measure(queries: np.ndarray, vectors: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> Pairs:
+def _measure(
+    queries: np.ndarray, vectors: np.ndarray, askers: np.ndarray, rows: np.ndarray
+) -> Pairs:
     differences = vectors.take(rows, axis=0) - queries.take(askers, axis=0)
     return Pairs(askers, rows, np.square(differences).sum(axis=1))
 

@@ -1,7 +1,7 @@
 """The k-nearest-neighbour join."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from formlearn.arrays import in_large_tables, rows_by_value, to_lists
 from formlearn.operators.joins import SizedTable, lookup_join
 from formlearn.operators.neighbours.block import QUERY_COLUMNS, ExampleBlock
-from formlearn.operators.neighbours.inverted import InvertedExamples
+from formlearn.operators.neighbours.inverted import InvertedExamples, build_index
 from formlearn.operators.neighbours.partitioned import PartitionedExamples
 from formlearn.session import parallelism
 from formlearn.sources.storage import outside_scratch_scope
@@ -51,6 +51,8 @@ class SearchSpec:
     def __post_init__(self):
         if self.k < 1:
             raise ValueError(f"k must be at least 1, not {self.k}")
+        if self.effort is not None and not self.effort > 0:
+            raise ValueError(f"The effort must be positive, not {self.effort}")
         if self.effort is not None and (self.by or self.owner):
             raise ValueError("Only the exact search takes groups or an owner")
 
@@ -85,16 +87,31 @@ def compact_examples(examples: DataFrame, spec: SearchSpec) -> DataFrame:
 
 
 class NeighbourSearch:
-    """Compacted examples, prepared once and searched by any number of query tables."""
+    """Compacted examples, prepared once and searched by any number of query tables.
 
-    def __init__(self, examples: SizedTable, spec: SearchSpec):
-        self.examples, self.spec = examples, spec
+    Pass the `index` of an earlier search over the same examples to spare building it again.
+    """
+
+    def __init__(self, examples: SizedTable, spec: SearchSpec, index: DataFrame | None = None):
+        self.examples, self.spec, self._index = examples, spec, index
 
     @classmethod
     def over(cls, examples: DataFrame, spec: SearchSpec = SearchSpec()) -> "NeighbourSearch":
         """Compact, store and measure a table of examples."""
         return cls(SizedTable.compute(compact_examples(examples, spec)), spec)
 
+    @property
+    def index(self) -> DataFrame | None:
+        """The table behind the approximate search, which builds it on first use."""
+        if self._index is None and self.spec.effort is not None and self.examples.n_rows:
+            with outside_scratch_scope():
+                self._index = build_index(self._keyed_examples(), self.spec.tie_break)
+        return self._index
+
+    def with_effort(self, effort: float | None) -> "NeighbourSearch":
+        """A search of the same examples and index at another effort, or the exact one for None."""
+        return NeighbourSearch(self.examples, replace(self.spec, effort=effort), self.index)
+
     def attach(self, points: DataFrame) -> DataFrame:
         """Add `neighbours`, an array of up to k structs, nearest first, to every row.
 
@@ -120,17 +137,19 @@ class NeighbourSearch:
             "_owner": F.col(spec.owner) if spec.owner else F.lit(None).cast("int"),
         }
 
+    def _keyed_examples(self) -> SizedTable:
+        columns = {**self._keys(), "_example": F.struct(*self.spec.reported)}
+        return replace(self.examples, rows=self.examples.rows.withColumns(columns).select(*columns))
+
     @cached_property
     def _strategy(self) -> "_BroadcastExamples | PartitionedExamples | InvertedExamples":
-        columns = {**self._keys(), "_example": F.struct(*self.spec.reported)}
-        examples = self.examples.rows.withColumns(columns).select(*columns)
-        fields = [StructField("dist2", DoubleType()), *examples.schema["_example"].dataType]
+        sized = self._keyed_examples()
+        fields = [StructField("dist2", DoubleType()), *sized.rows.schema["_example"].dataType]
         result = StructField("neighbours", ArrayType(StructType(fields)).toNullable())
-        sized = SizedTable(examples, self.examples.n_rows, self.examples.n_bytes)
         arguments = (sized, self.spec.k, self.spec.tie_break, result)
+        if self.spec.effort is not None and sized.n_rows:
+            return InvertedExamples(*arguments, self.index, self.spec.effort)
         with outside_scratch_scope():
-            if self.spec.effort is not None and sized.n_rows:
-                return InvertedExamples(*arguments, self.spec.effort)
             return (_BroadcastExamples if sized.fits_broadcast else PartitionedExamples)(*arguments)
 
 

@@ -1,12 +1,16 @@
 """Nearest neighbours among continuous vectors, exactly and approximately."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formlearn.functions.vectors import is_finite_vector
 from formlearn.models.knn import KnnClassifier
+from formlearn.operators.neighbours.recall import recall_by_effort
 from formlearn.operators.neighbours.search import knn_join
 from formlearn.operators.splitting import ordered_split_of_wide_rows
 from formlearn.plans.inputs import in_set, labelled
+from formlearn.sources.storage import small_table
 from formlearn.sources.tables import EMBEDDING_SIZE, read_table
 
 
@@ -30,6 +34,25 @@ def approx_knn_predictions(spark: SparkSession, data_dir: str, effort: float = 2
     return model.transform(held_out).select("row_id", "set_name", "label", "prediction")
 
 
+def tune_search_effort(
+    spark: SparkSession,
+    data_dir: str,
+    efforts: Sequence[float] = (0.5, 1.0, 2.0, 4.0),
+    min_recall: float = 0.95,
+) -> DataFrame:
+    """Measure the approximate search on all validation vectors, to choose its effort.
+
+    The least effort that reaches `min_recall`, if any does, is marked as `chosen`.
+    """
+    vectors = read_table(spark, data_dir, "feature_vectors")
+    tables = in_set(vectors, "validation"), labelled(vectors, "train")
+    report = recall_by_effort(*tables, sorted(set(efforts)))
+    rows = [row.asDict() for row in report.collect()]
+    chosen = min((r["effort"] for r in rows if (r["recall"] or 0) >= min_recall), default=None)
+    marked = [row | {"chosen": row["effort"] == chosen} for row in rows]
+    return small_table(spark, marked, f"{report.schema.toNullable().toDDL()}, chosen boolean")
+
+
 def knn_embedding_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ordered split and the vote on wide embeddings with integer labels."""
     embeddings = read_table(spark, data_dir, "embeddings")

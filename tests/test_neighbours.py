@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from formlearn.models.knn import KnnClassifier, KnnModel
-from formlearn.operators.neighbours import inverted, quantised
+from formlearn.operators.neighbours import inverted, quantised, search
 from formlearn.operators.neighbours.block import ExampleBlock
 from formlearn.operators.neighbours.quantised import CodedLists
+from formlearn.operators.neighbours.recall import recall_by_effort
 from formlearn.operators.neighbours.search import knn_join
 from formlearn.operators.neighbours.voting import predict_from_others
+from formlearn.plans import dense
 from formlearn.sources.storage import small_table
 from tests import brute_force as plain
 from tests.helpers import large_scale_strategies
@@ -130,6 +132,43 @@ def test_approximate_join_over_many_regions_blocks_and_chunks(spark, monkeypatch
     assert np.mean([row.dist2 <= limits[row.row_id] for row in found]) >= 0.95
 
 
+def test_a_saved_index_is_searched_as_it_is_at_any_effort(spark, monkeypatch, output):
+    monkeypatch.setattr(inverted, "_GROUP_ROWS", 500)
+    rng = np.random.default_rng(6)
+    examples, queries = (vector_table(spark, rng.normal(size=(n, 8))) for n in (1500, 400))
+    examples = examples.withColumn("label", F.col("row_id") % 7)
+    model = KnnClassifier(effort=0.5).fit(examples)
+    expected = sorted(model.transform(queries).collect())
+    model.save(output)
+
+    monkeypatch.delattr(search, "build_index")
+    loaded = KnnModel.load(output)
+    assert loaded.search.index.count() > 1
+    assert sorted(loaded.transform(queries).collect()) == expected
+    exact = sorted(KnnClassifier().fit(examples).transform(queries).collect())
+    assert sorted(loaded.transform(queries, {loaded.effort: 50.0}).collect()) == exact != expected
+
+
+def test_recall_equals_counting_by_hand(spark):
+    rng = np.random.default_rng(7)
+    examples, queries = rng.normal(size=(1500, 8)), rng.normal(size=(100, 8)).repeat(2, axis=0)[1:]
+    tables = vector_table(spark, queries), vector_table(spark, examples)
+    found = np.reshape(sorted(knn_join(*tables, effort=0.5).collect()), (-1, 3, 4))[:, :, 2:]
+    true_ids, true_distances = map(np.array, zip(*(plain.nearest(examples, q) for q in queries)))
+    # Every example has a label of its own, so the smallest id among the neighbours wins the vote.
+    recall = np.mean(found[:, :, 1] <= true_distances[:, -1:])
+    agreement = np.mean(found[:, :, 0].min(axis=1) == true_ids.min(axis=1))
+    report = recall_by_effort(tables[0], tables[1].withColumn("label", F.col("row_id")), [0.5, 50])
+    assert 0.5 < recall < 1
+    assert report.collect() == [(0.5, 199, recall, agreement), (50.0, 199, 1.0, 1.0)]
+
+
+def test_the_least_sufficient_effort_is_chosen(spark, awkward_dir):
+    rows = dense.tune_search_effort(spark, awkward_dir, [50, 0.1], min_recall=1.0).collect()
+    assert [row.effort for row in rows] == [0.1, 50.0] and rows[1].recall == 1.0
+    assert [row.chosen for row in rows] == [rows[0].recall == 1.0, rows[0].recall < 1.0]
+
+
 @pytest.mark.parametrize(("n_queries", "n_examples"), [(3, 2), (3, 0), (0, 5)])
 def test_join_with_few_rows(spark, any_strategy, n_queries, n_examples):
     queries, examples = (vector_table(spark, np.eye(5)[:n]) for n in (n_queries, n_examples))
