@@ -5,7 +5,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from formlearn.functions.answers import quoted
 from formlearn.session import BROADCAST_BYTES, ROWS_PER_KEY, temporary_settings
@@ -104,9 +112,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         tagged = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
         return tagged.withColumn("_salt", salt).drop("_key", "_salts")
 
-    # The input partition separates even identical rows, and a retried task finds the same one.
+    # Rows are told apart by their input partition and their integers, such as ids. Unlike a random
+    # number, both are the same when a task is retried.
+    integers = (quoted(f.name) for f in fields if isinstance(f.dataType, IntegralType))
+    draw = F.spark_partition_id() + F.hash(F.lit(0), *integers).cast("long")
     n_salts = F.coalesce("_salts", F.lit(1))
-    left = salted(rows, F.pmod(F.spark_partition_id(), n_salts))
+    left = salted(rows, F.pmod(draw, n_salts))
     right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

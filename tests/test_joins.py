@@ -23,7 +23,9 @@ def test_lookup_equals_a_plain_join(spark, any_strategy, skewed, how):
     assert ("SortMergeJoin" in plan_of(joined)) == (any_strategy == "large")
 
 
-def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed):
+@pytest.mark.parametrize("n_partitions", [24, 1])
+def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, n_partitions):
+    skewed = skewed.coalesce(n_partitions)
     many_tasks = {"spark.sql.shuffle.partitions": 16}
     with large_scale_strategies(spark), temporary_settings(spark, many_tasks):
         joined = lookup_join(skewed, spark.range(3000).toDF("key"), ["key"])
