@@ -16,7 +16,7 @@ from formlearn.models.encoders import AnswerEncoder
 from formlearn.plans.inputs import Screened, answer_encoder
 from formlearn.sources.batches import BatchFolder
 from formlearn.sources.csv_files import Files, open_files, read_records
-from formlearn.sources.storage import materialize, output_folder, write_table, write_tables
+from formlearn.sources.storage import materialize, output_folder, write_apart, write_table
 from formlearn.sources.tables import ANSWER_SCHEMA
 
 POSITION = ("file_name", "record_no")
@@ -27,13 +27,13 @@ LOADED_SCHEMA = f"file_name string, record_no bigint, kind string, {RECORD_SCHEM
 def readable_records(spark: SparkSession, files: Files, columns: Sequence[str]) -> Screened:
     """The given columns of every record, however incomplete; broken records are quarantined."""
     records = _records(spark, files, columns).where("record_no > 0")
-    return _screened(_store(records, columns, _broken_shape()))
+    return _screened(records, columns, _broken_shape())
 
 
 def whole_records(spark: SparkSession, files: Files) -> Screened:
     """Every record as its file's `headers` and its `cells`; broken records are quarantined."""
     records = _records(spark, files, []).where("record_no > 0")
-    return _screened(_store(records, ["headers", "cells"], _broken_shape()))
+    return _screened(records, ["headers", "cells"], _broken_shape())
 
 
 def training_examples(
@@ -59,7 +59,7 @@ def training_examples(
         _broken_shape(),
         F.when(F.isnull("features"), "unreadable_rating"),
     )
-    return _screened(_store(encoder.transform(records), ["features", "label", *keep], reason))
+    return _screened(encoder.transform(records), ["features", "label", *keep], reason)
 
 
 def check_files(
@@ -110,11 +110,10 @@ def load_files(
     loaded = store.read("files", "file_name string, kind string") if store.committed() else None
     new = _delivery(spark, training, scoring, loaded)
     columns = StructType.fromDDL(RECORD_SCHEMA).names
-    parsed = _store(_delivered_records(spark, new, columns), ["kind", *columns], _broken_shape())
-    records, quarantine = _screened(parsed.where("record_no > 0"), "kind")
+    parsed = _marked(_delivered_records(spark, new, columns), ["kind", *columns], _broken_shape())
     with store.commit() as batch:
-        names = parsed.where("record_no = 0").select("file_name", "kind")
-        write_tables(batch.folder, records=records, quarantine=quarantine, files=names)
+        is_header, is_broken = F.col("record_no") == 0, F.isnotnull("reason")
+        write_apart(parsed, batch.folder, files=is_header, quarantine=is_broken, records=~is_broken)
     return store.read("records", LOADED_SCHEMA)
 
 
@@ -165,15 +164,16 @@ def _broken_shape() -> Column:
     return F.expr("if(shape IN ('overlong', 'malformed'), shape, NULL)")
 
 
-def _store(records: DataFrame, columns: Sequence[str], reason: Column) -> DataFrame:
-    """Parse once for both outputs. The raw text is kept only where there is a reason to."""
+def _marked(records: DataFrame, columns: Sequence[str], reason: Column) -> DataFrame:
+    """The raw text is kept only where there is a reason to."""
     raw = F.expr("if(reason IS NULL, NULL, record) AS record")
-    marked = records.withColumn("reason", reason)
-    return materialize(marked.select(*POSITION, *columns, "reason", raw))
+    return records.withColumn("reason", reason).select(*POSITION, *columns, "reason", raw)
 
 
-def _screened(stored: DataFrame, *context: str) -> Screened:
+def _screened(records: DataFrame, columns: Sequence[str], reason: Column) -> Screened:
+    """Parse once for both outputs."""
+    stored = materialize(_marked(records, columns, reason))
     return Screened(
         stored.where("reason IS NULL").drop("reason", "record"),
-        stored.where("reason IS NOT NULL").select(*POSITION, *context, "reason", "record"),
+        stored.where("reason IS NOT NULL").select(*POSITION, "reason", "record"),
     )

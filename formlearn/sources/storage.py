@@ -15,23 +15,29 @@ from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formlearn.session import run_together
+from formlearn.session import run_together, temporary_settings
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one.
+
+    It then gets a new temporary folder, which is removed when Spark exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="formlearn-")
+        _remove_on_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -55,6 +61,22 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def write_apart(df: DataFrame, folder: str, **conditions: Column) -> None:
+    """Write a new folder of tables in one pass, each row to the first whose condition holds."""
+    spark = df.sparkSession
+    table = F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+    sorted_out = df.withColumn("table", table).dropna(subset="table")
+    # With a file open for each table, a task need not sort its rows first.
+    with temporary_settings(spark, {_OPEN_FILES: len(conditions) + 1}):
+        sorted_out.write.partitionBy("table").parquet(folder)
+    for name in conditions:
+        file_system, written = _locate(spark, f"{folder}/table={name}")
+        if file_system.exists(written):
+            rename(spark, f"{folder}/table={name}", f"{folder}/{name}")
+        else:
+            write_table(df.limit(0), f"{folder}/{name}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into scratch Parquet, for later passes that read some columns only."""
     spark = df.sparkSession
@@ -62,8 +84,7 @@ def materialize(df: DataFrame) -> DataFrame:
     table = f"{scratch}/{uuid.uuid4().hex}"
     _scoped_tables.get([]).append(table)
     stored = write_table(df, table)
-    file_system, path = _locate(spark, scratch)
-    file_system.deleteOnExit(path)
+    _remove_on_exit(spark, scratch)
     return stored
 
 
@@ -170,6 +191,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _checkpoint_folder(stored: DataFrame) -> str:
     return stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
 
