@@ -78,7 +78,7 @@ def lookup_join(
     if sized.fits_broadcast:
         joined = rows.join(F.broadcast(sized.rows), list(on), how)
     else:
-        joined = _salted_join(rows, sized.rows, on, how)
+        joined = salted_join(rows, sized.rows, on, how)
     added = [name for name in sized.rows.columns if name not in on]
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
@@ -96,7 +96,8 @@ def within_key_ranges(stored: DataFrame, batch: DataFrame, key: str) -> DataFram
     return stored.where(" OR ".join(conditions) or "false")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """The shuffle behind `lookup_join`. The keys of `rows` are read twice, to find the hot ones."""
     rows_per_key = ROWS_PER_KEY.of(rows.sparkSession)
     fields = rows.schema.toNullable()
     key = F.xxhash64(*(F.col(name).try_cast(fields[name].dataType) for name in on))
