@@ -46,9 +46,11 @@ def dedup_lines(
     forest = buckets.components(SizedTable.store(texts).rows, similarity, few_strays)
 
     rooted = to_roots(places.selectExpr("place", "node AS root"), "root", forest)
-    firsts = SizedTable.store(rooted.groupBy("root").agg(F.min("place").alias("first")))
-    later = lookup_join(rooted, firsts, ["root"]).where("place <> first").groupBy("place.doc")
-    return _rewrite(docs, later.agg(F.collect_set("place.line_no").alias("removed")))
+    firsts = rooted.groupBy("root").agg(F.min("place").alias("place"))
+    marked = places.selectExpr("place", "false AS stays").union(firsts.selectExpr("place", "true"))
+    staying = F.collect_set(F.when(F.col("stays"), F.col("place.line_no")))
+    removed = F.array_except(F.collect_set("place.line_no"), staying).alias("removed")
+    return _rewrite(docs, marked.groupBy("place.doc").agg(removed).where("size(removed) > 0"))
 
 
 def _split(text: str = "text") -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from formlearn.llm.components import connected_components, to_roots
 from formlearn.llm.line_similarity import LineSimilarity
-from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.operators.joins import SizedTable, lookup_join, salted_join
 
 FEW_STRAYS = 8
 
@@ -52,10 +52,11 @@ class Buckets:
         """The forest of verified links, given `node`, `line` and `bands` for all of `nodes`."""
         texts = texts.select("node", "line", "bands")
         members = SizedTable.store(texts.join(self._members, "node", "left_semi")).rows
-        bitmaps = SizedTable.store(similarity.bitmaps(members))
+        bitmaps = SizedTable.store(similarity.bitmaps(members)).rows
 
         def links(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-            return similarity.verified(_with_lines(_plausible(pairs, bitmaps, similarity), lines))
+            pairs = _with_both_ends(_plausible(pairs, bitmaps, similarity), lines)
+            return similarity.verified(pairs.where(F.arrays_overlap("bands_a", "bands_b")))
 
         forest = connected_components(links(self._with_centre, texts))
         unsettled = self._unsettled(forest)
@@ -65,8 +66,10 @@ class Buckets:
         pairs = _with_each_stray(unsettled.rows.where(~is_crowded)).union(
             _sharing_a_rare_shingle(unsettled.rows.where(is_crowded), members, similarity)
         )
-        pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        pairs = SizedTable.store(pairs.distinct()).rows
+        # Each pair is kept once, with a stray as its `a`.
+        pairs = pairs.groupBy(F.expr("least(a, b) AS low"), F.expr("greatest(a, b) AS high"))
+        pairs = pairs.agg(F.min("a").alias("a"), F.max("b").alias("b"))
+        pairs = SizedTable.store(pairs["a", "b"]).rows
         return connected_components(SizedTable.store(links(pairs, members)).rows, forest)
 
     def _unsettled(self, forest: SizedTable) -> SizedTable:
@@ -87,22 +90,21 @@ class Buckets:
         return SizedTable.store(members.withColumn("is_stray", F.expr("root <> largest")))
 
 
-def _plausible(pairs: DataFrame, bitmaps: SizedTable, similarity: LineSimilarity) -> DataFrame:
-    for side in "ab":
-        pairs = lookup_join(pairs, bitmaps.named(side, f"bitmap_{side}"), [side])
+def _plausible(pairs: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity) -> DataFrame:
     is_open = similarity.may_be_alike(F.col("bitmap_a"), F.col("bitmap_b"))
-    return SizedTable.store(pairs.where(is_open)["a", "b"]).rows
+    return SizedTable.store(_with_both_ends(pairs, bitmaps).where(is_open)["a", "b"]).rows
 
 
-def _with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the texts of the pairs that share a band.
+def _with_both_ends(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the columns of both lines. They are wide and grow with the corpus, so they are shuffled.
 
-    Texts grow with the corpus, so they are always shuffled. The centre of a large bucket is in
-    very many pairs; it is joined first, where adaptive execution splits it over tasks.
+    A line that is in very many pairs, such as the centre of a large bucket, must be their `a`.
     """
-    for side in "ab":
-        pairs = pairs.join(lines.toDF(side, f"line_{side}", f"bands_{side}").hint("merge"), side)
-    return pairs.where(F.arrays_overlap("bands_a", "bands_b"))
+    ends = {
+        side: lines.toDF(*(side if name == "node" else f"{name}_{side}" for name in lines.columns))
+        for side in "ab"
+    }
+    return salted_join(pairs, ends["a"], ["a"], "left").join(ends["b"].hint("merge"), "b", "left")
 
 
 def _with_each_stray(members: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def _with_each_stray(members: DataFrame) -> DataFrame:
     strays = members.where("is_stray").groupBy("band")
     strays = SizedTable.store(strays.agg(F.expr("collect_list(struct(node, root)) AS strays")))
     met = lookup_join(members, strays, ["band"]).withColumn("stray", F.explode("strays"))
-    return met.where("root <> stray.root").selectExpr("node AS a", "stray.node AS b")
+    return met.where("root <> stray.root").selectExpr("stray.node AS a", "node AS b")
 
 
 def _sharing_a_rare_shingle(
@@ -144,8 +146,8 @@ def _sharing_a_rare_shingle(
         overlap = F.least("s.left", "l.left")
         could_reach = similarity.reaches(overlap, F.expr("s.size + l.size") - overlap)
         met = met.where(could_reach & F.expr("s.size <= l.size AND s.root <> l.root"))
-        return met.selectExpr("s.node AS a", "l.node AS b")
+        return met.select("s.node", "l.node")
 
-    return pairs(short_prefixes.where("is_stray"), prefixes).union(
-        pairs(short_prefixes.where("NOT is_stray"), prefixes.where("is_stray"))
-    )
+    smaller_strays = pairs(short_prefixes.where("is_stray"), prefixes)
+    larger_strays = pairs(short_prefixes.where("NOT is_stray"), prefixes.where("is_stray"))
+    return smaller_strays.toDF("a", "b").unionByName(larger_strays.toDF("b", "a"))

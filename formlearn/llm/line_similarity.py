@@ -86,7 +86,7 @@ class LineSimilarity:
         n_words = f"shiftleft(2, int(log2(last div {SHINGLES_PER_BITMAP_WORD} + 1))) AS n_words"
         # Negative places stand for no shingle; they make sure that every word gets a row.
         words = (
-            self._encoded(lines)
+            self._encoded(lines.select("node", "line").repartition("node"))
             .selectExpr("node", "chars", "last", n_words)
             .selectExpr("*", "explode(sequence(-n_words, last)) AS place")
             .selectExpr("*", f"{self._hash_at('place')} AS hash")
