@@ -97,7 +97,7 @@ class Disclosure:
         return described.where("n_term > 0 AND term <> ''")
 
     def _meetings(self, holders: DataFrame) -> DataFrame:
-        """For an `entity` in `n_entity` rows and a `term` close to it: `n_both` and `n_contexts`."""
+        """For an `entity` in `n_entity` rows and a `term` near it: `n_both` and `n_contexts`."""
         window = self.window_words
         before = f"slice(words[place], greatest(size(words[place]) - {window}, 0) + 1, {window})"
         near = f"{before} || slice(words[place + 1], 1, {window}) AS near"

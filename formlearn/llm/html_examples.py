@@ -34,7 +34,9 @@ _PARTS = {
     "sidebar": ("aside", "sidebar side aside widget complementary"),
 }
 # Words of those names that also turn up in the topics of articles and their sections.
-_TOPICS = "side social legal related search share cookie menu form foot alert consent notice".split()
+_TOPICS = tuple(
+    "side social legal related search share cookie menu form foot alert consent notice".split()
+)
 _WRAPPERS = "page container wrapper has-sidebar layout-with-menu comments-open".split()
 
 

@@ -26,13 +26,14 @@ def stream(mixed):
     return rows
 
 
-def plain_schedule(shares, n_slots):
+def plain_schedule(shares, n_blocks, n_slots):
     served, slots = Counter(), {}
     for slot in range(n_slots):
-        released = [name for name in shares if math.floor(served[name] / shares[name]) <= slot]
-        name = min(sorted(released), key=lambda name: math.ceil((served[name] + 1) / shares[name]))
-        slots[name, served[name]] = slot
-        served[name] += 1
+        left = sorted(name for name in shares if served[name] < n_blocks[name])
+        if released := [name for name in left if math.floor(served[name] / shares[name]) <= slot]:
+            name = min(released, key=lambda name: math.ceil((served[name] + 1) / shares[name]))
+            slots[name, served[name]] = slot
+            served[name] += 1
     return slots
 
 
@@ -49,7 +50,8 @@ def test_blocks_follow_the_schedule_and_stay_within_one_of_their_share(spark, we
     assert [row["position"] for row in rows] == sorted(row["doc_id"] for row in rows)
     assert len(rows) == sum(sizes.values())
     assert [row["slot"] for row in rows] == sorted(row["slot"] for row in rows)
-    slots = plain_schedule(shares, rows[-1]["slot"] + 1)
+    n_blocks = {name: size // 3 + 1 for name, size in sizes.items()}
+    slots = plain_schedule(shares, n_blocks, rows[-1]["slot"] + 1)
     for row in rows:
         assert row["release"] <= row["slot"] == slots[row["source"], row["block"]] < row["deadline"]
 

@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows
 @pytest.mark.parametrize(
     "how, filter_bytes, most_shuffled", [("left", 2**20, 10_200), ("inner", 0, 17_000)]
 )
-def test_only_rows_that_may_match_are_shuffled(spark, monkeypatch, how, filter_bytes, most_shuffled):
+def test_only_suspected_rows_are_shuffled(spark, monkeypatch, how, filter_bytes, most_shuffled):
     rows = spark.range(40_000).selectExpr("id", "struct(nullif(id, 0) AS a, 'x' AS b) AS key")
     table = SizedTable.store(rows.where("id % 4 = 0").selectExpr("key", "-id AS found"))
     n_shuffled = []
