@@ -1,4 +1,4 @@
-"""Removal of repeated strings against counting every window, and the suffix array against sorting."""
+"""Removal of repeated strings against counting every window, and suffix arrays against sorting."""
 
 import random
 from collections import Counter
