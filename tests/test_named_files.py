@@ -1,4 +1,4 @@
-"""Manifests, and files of any name and packing. All contents are made up, some corrupt on purpose."""
+"""Manifests, and files of any name and packing. Contents are made up, some corrupt on purpose."""
 
 import bz2
 import gzip
