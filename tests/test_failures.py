@@ -53,9 +53,9 @@ def test_training_rebuilds_lost_blocks(spark, rows, monkeypatch):
     classifier = NetworkClassifier(learning_rate=0.1, n_epochs=3, batch_size=16, shard_rows=100)
     undisturbed, sum_shards = classifier.fit(rows), TrainingBlocks.sum_shards
 
-    def lose_the_cache_and_sum(blocks, term):
+    def lose_the_cache_and_sum(blocks, term, shards):
         spark.catalog.clearCache()
-        return sum_shards(blocks, term)
+        return sum_shards(blocks, term, shards)
 
     monkeypatch.setattr(TrainingBlocks, "sum_shards", lose_the_cache_and_sum)
     np.testing.assert_array_equal(classifier.fit(flaky(rows)).weights, undisturbed.weights)
