@@ -28,9 +28,11 @@ from formlearn.operators.neighbours.block import QUERY_COLUMNS
 from formlearn.operators.neighbours.quantised import (
     CodedLists,
     among_first,
+    centre_ranks,
     fit_centres,
     n_visits,
     nearest_centres,
+    share_to_find,
 )
 from formlearn.session import fetch, parallelism
 from formlearn.sources.storage import checkpoint, small_table
@@ -45,7 +47,7 @@ _MIN_SAMPLE_ROWS = 4096
 _PACKET_SCHEMA = "region int, block int, batch string, n_rows bigint, content binary"
 _INDEX_SCHEMA = (
     "region int, block int, n_rows bigint, content binary, "
-    "centre array<double>, radius double, lists binary"
+    "centre array<double>, radius double, ranks array<bigint>, lists binary"
 )
 # The packet under this region number keeps a batch's own columns until its answers are in.
 _WAITING = -1
@@ -81,14 +83,16 @@ class InvertedExamples:
     ):
         self._k, self._tie_break, self._result, self._effort = k, tie_break, result, effort
         self._index, self._group_rows = index, _group_rows(examples)
-        blocks = fetch(index.drop("lists", "content"), "blocks in the index").sort_by("region")
+        depth = F.element_at("ranks", F.ceil(F.size("ranks") * share_to_find(effort)).cast("int"))
+        blocks = index.select("region", "block", "centre", "n_rows", "radius", depth.alias("depth"))
+        blocks = fetch(blocks, "blocks in the index").sort_by("region")
         regions, firsts = np.unique(blocks["region"], return_index=True)
         n_blocks = np.maximum.reduceat(blocks["block"].to_numpy(), firsts) + 1
         self._n_blocks = dict(zip(regions.tolist(), n_blocks.tolist()))
         described = (
             to_matrix(blocks["centre"])[firsts],
             np.add.reduceat(blocks["n_rows"].to_numpy(), firsts),
-            np.maximum.reduceat(blocks["radius"].to_numpy(), firsts),
+            *(np.maximum.reduceat(blocks[name].to_numpy(), firsts) for name in ("radius", "depth")),
         )
         self._regions = index.sparkSession.sparkContext.broadcast((regions, *described))
 
@@ -192,12 +196,16 @@ def _deal(
 def _build_block(layout: Broadcast, tie_break: Sequence[str], packets: pa.Table) -> pa.Table:
     examples = _contents(packets)
     examples = examples.sort_by([(pc.field("_example", name), "ascending") for name in tie_break])
-    lists = CodedLists.build(to_matrix(examples["_vector"]))
+    vectors = to_matrix(examples["_vector"])
+    lists = CodedLists.build(vectors)
     region, block = (packets[name][0].as_py() for name in ("region", "block"))
     centres, _ = layout.value
-    described = {"centre": centres[region], "radius": lists.radius, "lists": lists.to_bytes()}
+    # Neighbours in other regions are unknown here, so mirror images of the known ones stand in.
+    origins, targets = vectors[lists.trial]
+    ranks = centre_ranks(centres, origins, 2 * origins - targets) if len(centres) > 1 else [1]
+    described = {"centre": centres[region], "radius": lists.radius, "ranks": ranks}
     stored = pa.table(_packet(region, block, "", examples)).drop_columns("batch")
-    for name, value in described.items():
+    for name, value in (described | {"lists": lists.to_bytes()}).items():
         stored = stored.append_column(name, pa.array([value]))
     return stored
 
@@ -219,6 +227,7 @@ def _visits(
     centres: np.ndarray,
     sizes: np.ndarray,
     radii: np.ndarray,
+    depths: np.ndarray,
     queries: np.ndarray,
     k: int,
     effort: float,
@@ -226,16 +235,19 @@ def _visits(
     """Pairs of a query and a region: the nearest ones until they hold `k`, and the close ones.
 
     A region is close if its border with the query's own is near, as that one's lists measure it.
+    The trial of the query's own region says how many are worth considering.
     """
     if len(centres) == 1:
         return np.arange(len(queries)), np.zeros(len(queries), int)
-    near = nearest_centres(centres, queries, n_visits(len(centres), k, effort))
+    most = np.array([n_visits(len(centres), max(k, depth), effort) for depth in depths])
+    near = nearest_centres(centres, queries, most.max())
     is_visited = sizes[near].cumsum(axis=1) - sizes[near] < k
     home, reach = centres[near[:, 0]], radii[near[:, 0]] * effort / 4
     for rank in range(1, near.shape[1]):
         away = centres[near[:, rank]] - home
         to_border = np.einsum("ij,ij->i", home + away / 2 - queries, away)
-        is_visited[:, rank] |= to_border <= reach * np.linalg.norm(away, axis=1)
+        is_close = to_border <= reach * np.linalg.norm(away, axis=1)
+        is_visited[:, rank] |= is_close & (rank < most[near[:, 0]])
     return is_visited.nonzero()[0], near[is_visited]
 
 

@@ -3,6 +3,9 @@
 After Jégou, Douze and Schmid (2011). An example is listed under its nearest centre, and what is
 left of it beyond that centre is coded in one byte per four dimensions. A query scans the codes of
 its nearest lists. Only the examples that look near are then ranked by their true distance.
+
+How many lists that takes depends on the vectors, and most of all on their dimensions. So a few
+examples are searched exactly while the lists are built, to see how far down their neighbours lie.
 """
 
 import io
@@ -20,6 +23,9 @@ _SAMPLES_PER_CENTRE = 16
 _FITTING_PASSES = 4
 # This share of a sample, the farthest from its middle, is kept from dragging the centres away.
 _OUTLYING_SHARE = 0.02
+_TRIAL_EXAMPLES, _TRIAL_NEIGHBOURS = 128, 4
+# Each unit of effort leaves out no more than this share of the trial's neighbours still missed.
+_MISSED_PER_EFFORT = 0.15
 _MATRIX_ENTRIES = 2**16
 # Rounding must not rule out an example that lies just at the bar.
 _TOLERANCE = 1e-9
@@ -43,13 +49,17 @@ class Pairs(NamedTuple):
 
 
 class CodedLists(NamedTuple):
-    """List `n` lies around `centres[n]`, and holds the `members` from `bounds[n]` to the next."""
+    """List `n` lies around `centres[n]`, and holds the `members` from `bounds[n]` to the next.
+
+    `trial` has two rows of positions, of some examples and of a true neighbour of each.
+    """
 
     centres: np.ndarray
     bounds: np.ndarray
     members: np.ndarray
     codes: np.ndarray
     coding_errors: np.ndarray
+    trial: np.ndarray
     codebooks: list[np.ndarray]
     radius: float
 
@@ -67,8 +77,8 @@ class CodedLists(NamedTuple):
             codes.append(nearest_centres(codebooks[-1], part)[:, 0].astype(np.uint8))
             part -= codebooks[-1][codes[-1]]
         bounds = np.append(0, np.cumsum(np.bincount(lists)))
-        errors = _squared_lengths(rest)
-        return cls(centres[used], bounds, members, np.array(codes), errors, codebooks, radius)
+        coded = np.array(codes), _squared_lengths(rest)
+        return cls(centres[used], bounds, members, *coded, _trial(vectors), codebooks, radius)
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "CodedLists":
@@ -89,7 +99,10 @@ class CodedLists(NamedTuple):
         The best few codes of a query's nearest list are measured first, which sets a bar. In all
         its lists, an example is then measured if its coding error could plausibly beat that bar.
         """
-        probed = nearest_centres(self.centres, queries, n_visits(len(self.centres), k, effort))
+        ranks = centre_ranks(self.centres, *vectors[self.trial])
+        depth = ranks[math.ceil(share_to_find(effort) * len(ranks)) - 1]
+        n_lists = n_visits(len(self.centres), max(k, depth), effort)
+        probed = nearest_centres(self.centres, queries, n_lists)
         found = []
         for askers, listed, rest, decoded in self._visits(queries, probed[:, :1]):
             lengths = _squared_lengths(decoded) + self.coding_errors[listed]
@@ -132,9 +145,23 @@ def among_first(ordered: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([np.ones(min(k, len(ordered)), bool), ordered[k:] != ordered[:-k]])
 
 
-def n_visits(n_centres: int, k: int, effort: float) -> int:
-    """`effort` visits per doubling of the centres. With `k` of them, `k` examples are sure."""
-    return min(n_centres, max(k, math.ceil(effort * math.log2(n_centres))))
+def n_visits(n_centres: int, fewest: int, effort: float) -> int:
+    """`effort` visits per doubling of the centres, unless more are known to be needed."""
+    return min(n_centres, max(fewest, math.ceil(effort * math.log2(n_centres))))
+
+
+def share_to_find(effort: float) -> float:
+    """The share of a trial's neighbours that the visits of one level of the index must reach."""
+    return 1 - _MISSED_PER_EFFORT**effort
+
+
+def centre_ranks(centres: np.ndarray, origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """How many of its nearest centres each origin must visit to reach its target's; sorted."""
+    homes, ranks = nearest_centres(centres, targets), []
+    for rows in _slices(np.arange(len(origins)), len(centres)):
+        order = nearest_centres(centres, origins[rows], len(centres))
+        ranks.append((order == homes[rows]).argmax(axis=1) + 1)
+    return np.sort(np.concatenate(ranks))
 
 
 def fit_centres(vectors: np.ndarray, n_centres: int) -> np.ndarray:
@@ -165,6 +192,14 @@ def nearest_centres(centres: np.ndarray, vectors: np.ndarray, count: int = 1) ->
     return np.vstack(found)
 
 
+def _trial(vectors: np.ndarray) -> np.ndarray:
+    """Pair a fixed draw of the vectors with their nearest others. A lone one has only itself."""
+    drawn = np.random.default_rng(1).permutation(len(vectors))[:_TRIAL_EXAMPLES]
+    near = nearest_centres(vectors, vectors[drawn], min(len(vectors), _TRIAL_NEIGHBOURS + 1))
+    others = near[:, len(vectors) > 1 :]
+    return np.array([drawn.repeat(others.shape[1]), others.ravel()])
+
+
 def _measure(
     queries: np.ndarray, vectors: np.ndarray, askers: np.ndarray, rows: np.ndarray
 ) -> Pairs:

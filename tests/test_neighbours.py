@@ -104,6 +104,14 @@ def test_codes_lead_to_nearly_all_true_neighbours(cloud):
     assert np.mean(distances <= limits[askers]) >= 0.9
 
 
+@pytest.mark.parametrize("n_dims", [16, 64])
+def test_vectors_without_structure_get_the_visits_that_they_need(n_dims):
+    examples, queries = np.split(np.random.default_rng(3).normal(size=(12_200, n_dims)), [12_000])
+    askers, _, distances = CodedLists.build(examples).nearest(queries, examples, 3, effort=2.0)
+    limits = np.array([plain.nearest(examples, query)[1][-1] for query in queries])
+    assert np.mean(distances <= limits[askers]) >= 0.92
+
+
 def test_codes_are_small_and_spare_most_exact_distances(monkeypatch):
     rng, measure, sizes = np.random.default_rng(2), quantised._measure, []
     monkeypatch.setattr(quantised, "_measure", lambda *a: sizes.append(len(a[-1])) or measure(*a))
