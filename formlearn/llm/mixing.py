@@ -73,11 +73,11 @@ def mix_sources(
         weights = small_table(spark, columns, "source string, weight double")
     rows = packed(docs, lane=_lane(source), draw=_draw(docs, seed))
     lanes = _lanes(rows, weights)
-    blocks = with_slots(_blocks(lanes, block_rows), _stretches(lanes, stretch_blocks))
-
     n_rows = lanes.agg(F.sum("size")).first()[0] or 1
     part_rows = min(part_rows, math.ceil(n_rows / (_PARTS_PER_CORE * parallelism(spark))))
     n_parts = math.ceil(n_rows / part_rows)
+
+    blocks = with_slots(_blocks(lanes, block_rows, n_rows), _stretches(lanes, stretch_blocks))
     blocks = with_running_sum(blocks, ["slot"], F.col("n_rows")).selectExpr(
         "* EXCEPT (total, lowest)", "total - n_rows AS start", f"int(start div {part_rows}) AS part"
     )
@@ -127,11 +127,11 @@ def _lanes(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return lanes.withColumn("period", F.lit(period).cast("decimal(38, 0)"))
 
 
-def _blocks(lanes: DataFrame, block_rows: int) -> DataFrame:
+def _blocks(lanes: DataFrame, block_rows: int, n_rows: int) -> DataFrame:
     """The blocks of every lane, up to the first that is not full, even if that one is empty."""
     last, step = f"size div {block_rows}", _BLOCKS_PER_RUN
     runs = lanes.selectExpr("*", f"explode(sequence(0L, {last}, {step}L)) AS first")
-    blocks = runs.repartition("lane", "first").selectExpr(
+    blocks = runs.repartition(n_rows // (block_rows * step) + 1, "lane", "first").selectExpr(
         "*", f"explode(sequence(first, least(first + {step - 1}, {last}))) AS block"
     )
     blocks = blocks.selectExpr(
@@ -175,6 +175,7 @@ def _rank_in_parts(rows: DataFrame, blocks: DataFrame, block_rows: int, n_parts:
         rows.groupBy(*cell)
         .count()
         .withColumn("offset", earlier)
+        .repartition(n_parts // block_rows + 1, *cell)
         .selectExpr(*cell, "offset", f"explode({spanned}) AS block")
         .join(blocks.select("lane", "block", "part"), ["lane", "block"])
         .groupBy(*cell, "offset")
