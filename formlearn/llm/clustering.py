@@ -113,7 +113,7 @@ class _Tiles:
         self._tiles.unpersist()
 
     def updated(self, slices: list[np.ndarray]) -> list[np.ndarray]:
-        """The slices of the centroids after one more round."""
+        """The slices of the centroids after one more round, whose shuffle files are then freed."""
         shared, shards = self._spark.sparkContext.broadcast(slices), range(self._n_shards)
         clusters = self._nearest(shared).flatMap(
             lambda found: (((found[0], shard), found[1][0]) for shard in shards)
@@ -128,6 +128,7 @@ class _Tiles:
             sums = branches.map(lambda branch: (branch[0][0], branch[1]))
         totals = sums.reduceByKey(_add, min(self._n_shards, self._n_tasks))
         moved = totals.map(partial(_moved_slice, shared)).collectAsMap()
+        totals.cleanShuffleDependencies()
         shared.unpersist()
         return [moved[shard] for shard in shards]
 
