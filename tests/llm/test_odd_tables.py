@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from formlearn.llm.clustering import cluster_vectors
 from formlearn.llm.decontamination import find_contamination
+from formlearn.llm.exact_dedup import exact_duplicates
 from formlearn.llm.html_extraction import TextExtractor
 from formlearn.llm.language_id import LanguageModel
 from formlearn.llm.line_dedup import dedup_lines
 from formlearn.llm.mixing import mix_sources, temperature_weights
 from formlearn.llm.sanitisation import sanitise
+from formlearn.llm.simhash import near_duplicates
+from formlearn.llm.source_divergence import audit_sources
+from formlearn.llm.substring_dedup import remove_repeated_strings
 from formlearn.llm.toxicity import ToxicityModel
 from tests.helpers import assert_same_rows, large_scale_strategies, recorded_plans, rows_of
 from tests.llm.corpora import frame, prose
@@ -28,12 +33,14 @@ ROWS = [
     (-(2**63), "x", "de", "b"),
 ]
 CLASHING = (
-    "row doc key found kept n_rows lane rank count root bits form toxic _key _salt _1 a.b".split()
+    "row doc key found kept n_rows lane rank count root bits form toxic _key _salt _1 a.b "
+    "id vector cluster digest term part cell anchor offset _block".split()
 )
 
 ADDING_COLUMNS = {
     "mixing": lambda docs: mix_sources(docs, temperature_weights(docs)),
     "lines": dedup_lines,
+    "strings": remove_repeated_strings,
     "sanitisation": sanitise,
     "contamination": lambda docs: find_contamination(
         docs, docs.selectExpr("doc_id AS item_id", "text")
@@ -46,6 +53,14 @@ ADDING_COLUMNS = {
         docs.selectExpr("text", "doc_id = 3 AS toxic")
     ).score(docs),
 }
+REPORTING = {
+    "exact": exact_duplicates,
+    "near": near_duplicates,
+    "audit": audit_sources,
+    "clusters": lambda docs: cluster_vectors(
+        docs.withColumn("embedding", F.expr("array(double(length(text)), 1d)")), 2, id_col="doc_id"
+    ).assignments,
+}
 WITHOUT_PYTHON = ("mixing", "lines", "sanitisation")
 
 
@@ -67,6 +82,13 @@ def test_operators_keep_every_row_and_foreign_column(docs, name):
     assert plans and not [node for node in banned for plan in plans if node in plan]
 
 
+@pytest.mark.parametrize("name", REPORTING)
+def test_reports_do_not_depend_on_foreign_columns(docs, name):
+    expected = rows_of(REPORTING[name](docs.select("doc_id", "text", "lang", "source")))
+    assert_same_rows(REPORTING[name](docs), expected)
+    assert bool(expected) != docs.isEmpty()
+
+
 @pytest.mark.parametrize("stage, n_kept", list(enumerate([7, 6, 6, 9, 9])))
 def test_stages_keep_their_columns(spark, tables_root, docs, stage, n_kept):
     result = corpus_pipeline.STAGES[stage][1](spark, docs, str(tables_root / "sf0.001"))
