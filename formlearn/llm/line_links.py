@@ -64,7 +64,7 @@ class Buckets:
             return forest
         is_crowded = F.col("n_strays") > few_strays
         pairs = _with_each_stray(unsettled.rows.where(~is_crowded)).union(
-            _sharing_a_rare_shingle(unsettled.rows.where(is_crowded), members, similarity)
+            _sharing_a_rare_shingle(unsettled.rows.where(is_crowded), members, bitmaps, similarity)
         )
         # Each pair is kept once, with a stray as its `a`.
         pairs = pairs.groupBy(F.expr("least(a, b) AS low"), F.expr("greatest(a, b) AS high"))
@@ -116,37 +116,45 @@ def _with_each_stray(members: DataFrame) -> DataFrame:
 
 
 def _sharing_a_rare_shingle(
-    members: DataFrame, texts: DataFrame, similarity: LineSimilarity
+    members: DataFrame, texts: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Pair strays with those lines of other components that the prefix filter cannot rule out.
 
     With shingles sorted from rare to common, two lines overlap in no more than what is `left` of
-    either from their first shared shingle on.
+    either from their first shared shingle on. Shingles that occur in the very same lines, as those
+    of one changed word do, count as one `token`, so that these lines meet once and not for each.
+    Bitmaps are compared right where lines meet, so that hardly any unlike pair is passed on.
     """
     nodes = members.groupBy("node", "root").agg(F.bool_or("is_stray").alias("is_stray"))
     lines = lookup_join(texts, SizedTable.store(nodes), ["node"], "inner").drop("bands")
     shingles = F.explode_outer(similarity.shingle_set("line")).alias("shingle")
     entries = SizedTable.store(lines.hint("rebalance")).rows.select(*nodes.columns, shingles)
-    repeated = SizedTable.store(entries.groupBy("shingle").count().where("count > 1"))
-    entry = F.when(F.isnotnull("count"), F.struct("count", "shingle"))
+    token = F.bit_xor(F.xxhash64("node")).alias("token")
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("count"), token)
+    repeated = SizedTable.store(counts.where("count > 1"))
+    entry = F.when(F.isnotnull("count"), F.struct("count", "token"))
     postings = (
         lookup_join(entries, repeated, ["shingle"])
         .groupBy(*nodes.columns)
         .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(entry), False).alias("shared"))
-        .selectExpr(*nodes.columns, "size", "posexplode(shared) AS (from_end, entry)")
-        .selectExpr(*nodes.columns, "size", "from_end + 1 AS left", "entry.shingle")
+        .selectExpr(*nodes.columns, "size", "shared.token AS tokens")
+        .selectExpr("*", "posexplode(tokens) AS (from_end, token)")
+        .where("NOT token <=> get(tokens, from_end + 1)")
+        .selectExpr(*nodes.columns, "size", "from_end + 1 AS left", "token")
     )
     size, left = F.col("size"), F.col("left")
-    prefixes = SizedTable.store(postings.where(similarity.reaches(left, size))).rows
+    prefixes = postings.where(similarity.reaches(left, size)).join(bitmaps.hint("merge"), "node")
+    prefixes = SizedTable.store(prefixes).rows
     # The smaller line of a pair must share a shingle from an even shorter prefix.
     short_prefixes = prefixes.where(similarity.reaches(left, 2 * size - left))
 
     def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        met = smaller.alias("s").join(larger.alias("l").hint("merge"), "shingle")
+        met = smaller.alias("s").join(larger.alias("l").hint("merge"), "token")
         overlap = F.least("s.left", "l.left")
         could_reach = similarity.reaches(overlap, F.expr("s.size + l.size") - overlap)
         met = met.where(could_reach & F.expr("s.size <= l.size AND s.root <> l.root"))
-        return met.select("s.node", "l.node")
+        is_open = similarity.may_be_alike(F.col("s.bitmap"), F.col("l.bitmap"))
+        return met.where(is_open).select("s.node", "l.node")
 
     smaller_strays = pairs(short_prefixes.where("is_stray"), prefixes)
     larger_strays = pairs(short_prefixes.where("NOT is_stray"), prefixes.where("is_stray"))

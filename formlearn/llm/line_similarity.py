@@ -100,11 +100,21 @@ class LineSimilarity:
         """False only if two bitmaps prove their lines unlike. Either may be null.
 
         Each bit that only one of them has stands for a shingle that only one of the lines has.
+        A bitmap of twice the other's size is folded in half first.
         """
-        counts = F.zip_with(one.words, other.words, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        sizes = F.array_size(one.words), F.array_size(other.words)
+        size = F.least(*sizes)
+
+        def folded(words: Column) -> Column:
+            halves = F.slice(words, 1, size), F.slice(words, size + 1, size)
+            united = F.zip_with(*halves, lambda low, high: low.bitwiseOR(high))
+            return F.when(F.array_size(words) > size, united).otherwise(words)
+
+        both = folded(one.words), folded(other.words)
+        counts = F.zip_with(*both, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
         most = (one.n + other.n) * ((1 - self.threshold) / (1 + self.threshold))
-        comparable = F.array_size(one.words) == F.array_size(other.words)
+        comparable = sizes[0] + sizes[1] <= 3 * size
         return F.when(comparable, differing <= F.ceil(most)).otherwise(True)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
