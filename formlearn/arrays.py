@@ -1,6 +1,9 @@
 """Conversions between Arrow list columns and NumPy matrices, for code that runs in tasks."""
 
+import math
+import pickle
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +35,32 @@ def rows_by_value(values: np.ndarray | pa.Array) -> dict:
     return dict(zip(encoded.dictionary.to_pylist(), runs))
 
 
-def in_large_tables(batches: Iterator[pa.RecordBatch], n_rows: int = 100_000) -> Iterator[pa.Table]:
+def summed_rows(matrix: np.ndarray, taken: np.ndarray, into: np.ndarray, n_sums: int) -> np.ndarray:
+    """Add row `taken[i]` of a matrix to sum number `into[i]`, for each i in turn."""
+    columns = np.ascontiguousarray(matrix.T)
+    sums = [np.bincount(into, column.take(taken), n_sums) for column in columns]
+    return np.stack(sums, axis=1, dtype=np.float64)
+
+
+def compressed(arrays: Any) -> bytes:
+    """Pack arrays into one binary cell of a scratch table."""
+    plain = pickle.dumps(arrays)
+    return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def decompressed(cell: bytes) -> Any:
+    """Undo `compressed`."""
+    return pickle.loads(pa.decompress(cell[8:], int.from_bytes(cell[:8]), "zstd"))
+
+
+def in_large_tables(
+    batches: Iterator[pa.RecordBatch], n_rows: int = 100_000, n_bytes: float = math.inf
+) -> Iterator[pa.Table]:
     """Gather Arrow batches, since more rows at a time make for cheaper matrix products."""
     gathered = []
     for batch in batches:
         gathered.append(batch)
-        if sum(map(len, gathered)) >= n_rows:
+        if sum(map(len, gathered)) >= n_rows or sum(held.nbytes for held in gathered) >= n_bytes:
             yield pa.Table.from_batches(gathered).combine_chunks()
             gathered = []
     if gathered:

@@ -15,6 +15,7 @@ from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -123,20 +124,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
 class LatestCheckpoint:
     """The state of an iteration, as `rows`. Only its newest checkpoint is kept in storage."""
 
-    def __init__(self, start: DataFrame):
-        self.rows, self._folder = start, None
+    def __init__(self, spark: SparkSession, start: RDD):
+        shared_folder(spark)
+        self._spark, self.rows, self._folder = spark, start, None
+        self.replace(start)
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def replace(self, rows: RDD) -> RDD:
         """Compute the next state, which may derive from the present one, and drop that."""
-        stored = checkpoint(df)
+        rows.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        rows.count()
         self.discard()
-        self.rows, self._folder = stored, _checkpoint_folder(stored)
-        return stored
+        self.rows, self._folder = rows, rows.getCheckpointFile()
+        return rows
 
     def discard(self) -> None:
         """Remove the checkpoint that `replace` made last."""
         if self._folder:
-            file_system, path = _locate(self.rows.sparkSession, self._folder)
+            self.rows.unpersist()
+            file_system, path = _locate(self._spark, self._folder)
             file_system.delete(path, True)
 
 

@@ -1,47 +1,59 @@
 """Gradient descent for a network that has one input for every word of an unbounded vocabulary.
 
-The words' rows of the first layer are a table, sharded by word hash, which no machine holds whole.
-Examples are packed once into sparse blocks that stay where they are. In an epoch, a shard sends
-each block the rows of the words that it uses, the block answers with their gradients, and the shard
-applies the update rule to its own rows. A word that every example has thus costs one row per block.
-The small dense rest of the network is summed and updated as in `descent`.
+The words' rows of the first layer are sharded by word hash, and no machine holds them whole.
+Examples are packed once into sparse blocks, which are dealt into a few large groups. In an epoch, a
+shard sends each group the rows of the words that it uses. The group goes through its blocks one by
+one and answers with their summed gradients, and the shard applies the update rule to its own rows.
+A word thus costs one row per group, however many blocks have it. The small dense rest of the
+network is summed and updated as in `descent`.
+
+Groups and shards are RDDs partitioned by their number. The union of equally partitioned RDDs gives
+a task its partition of each in turn, so only weights and gradients move, never blocks or moments.
 
 Every epoch ends in a reliable checkpoint, so a lost executor costs a part of that epoch only.
 """
 
 import math
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlearn.arrays import in_large_tables, per_group, rows_by_value, to_lists, to_matrix
+from formlearn.arrays import (
+    compressed,
+    decompressed,
+    in_large_tables,
+    rows_by_value,
+    summed_rows,
+    to_lists,
+    to_matrix,
+)
 from formlearn.operators.joins import SizedTable
 from formlearn.session import parallelism
 from formlearn.sources.storage import LatestCheckpoint, materialize
-from formlearn.training.blocks import add_up
 from formlearn.training.descent import Run
 from formlearn.training.network import Network
 from formlearn.training.optimizers import Sgd
 
 _BLOCK_ROWS = 20_000
-_MIN_TASK_BYTES = 4 * 2**20
-_MAX_TASK_BYTES = 64 * 2**20
+_MIN_TASK_BYTES = 2**20
+# What a task's words would take if no two blocks or groups shared one. Real texts need far less.
+_MAX_TASK_BYTES = 256 * 2**20
+# An update holds about this many matrices of a shard's size at once.
+_UPDATE_MATRICES = 12
+_WORDS_PER_PIECE = 10_000
 
-_BLOCK_SCHEMA = "n_rows bigint, words array<string>, examples binary"
-# A packet holds one row of `values` for each of some `slots` of a shard's vocabulary.
-_PACKET_SCHEMA = "shard bigint, block bigint, slots binary, values binary"
-# A request names the words that a block needs, or brings a shard the `values` that they start from.
-_REQUEST_SCHEMA = "shard bigint, block bigint, words array<string>, values binary"
-# Two block numbers mark other contents: a shard's own state, and sums for the dense weights.
-_STATE, _DENSE_SUMS = -1, -2
+_BLOCK_SCHEMA = "n_rows bigint, n_words bigint, turn bigint, words binary, examples binary"
+# Stands in place of a group's number where words bring the state that they start from.
+_START = -1
 
 
 class WordLayer:
@@ -52,61 +64,76 @@ class WordLayer:
     context manager, which frees its cache and its last checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, run: Run, start: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        run: Run,
+        start: DataFrame | None = None,
+        block_rows: int = _BLOCK_ROWS,
+    ):
         self._columns = ["weights", *run.optimizer.moment_names]
-        spark, self._run, self._width = rows.sparkSession, run, run.network.sizes[1]
-        packed = rows.mapInArrow(_pack, _BLOCK_SCHEMA)
-        packed = SizedTable.store(packed.withColumn("block", F.monotonically_increasing_id()))
+        self._spark, self._run, self._width = rows.sparkSession, run, run.network.sizes[1]
+        packed = rows.mapInArrow(partial(_pack, block_rows), _BLOCK_SCHEMA)
+        packed = SizedTable.store(packed.withColumn("turn", F.col("turn") + F.spark_partition_id()))
         if not packed.n_rows:
             raise ValueError("There are no training rows")
-        self._n_rows, n_uses = packed.rows.agg(F.sum("n_rows"), F.sum(F.size("words"))).first()
-
-        def n_tasks(n_bytes: int) -> int:
-            busy_cores = min(parallelism(spark), n_bytes // _MIN_TASK_BYTES)
-            return max(1, busy_cores, math.ceil(n_bytes / _MAX_TASK_BYTES))
-
-        n_values = self._width * (n_uses + (0 if start is None else start.count()))
-        self._n_tasks, self._n_shards = n_tasks(packed.n_bytes), n_tasks(8 * n_values)
-        requests = packed.rows.select("block", "words")
-        requests = requests.mapInArrow(partial(_requests, self._n_shards), _REQUEST_SCHEMA)
+        self._n_rows, n_uses = packed.rows.agg(F.sum("n_rows"), F.sum("n_words")).first()
+
+        def n_tasks(n_bytes: int, n_held: int) -> int:
+            busy_cores = min(parallelism(self._spark), n_bytes // _MIN_TASK_BYTES)
+            return max(1, busy_cores, math.ceil(n_held / _MAX_TASK_BYTES))
+
+        n_bytes = max(packed.n_bytes, 8 * self._width * n_uses)
+        self._n_groups = min(packed.n_rows, n_tasks(n_bytes, n_bytes))
+        dealt = packed.rows.rdd.map(lambda block: (block.turn, (block.words, block.examples)))
+        dealt = _by_number(dealt, self._n_groups)
+        self._vocabularies = dealt.mapPartitionsWithIndex(_vocabulary, preservesPartitioning=True)
+        self._vocabularies.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = self._vocabularies.union(dealt).mapPartitions(_number, preservesPartitioning=True)
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        # The caches are filled one after the other, which takes one Python worker per task.
+        n_words = self._vocabularies.values().map(len).sum()
+        self._blocks.count()
+
+        n_bytes = 8 * self._width * (n_words + (0 if start is None else start.count()))
+        self._n_shards = n_tasks(n_bytes, _UPDATE_MATRICES * n_bytes)
+        requests = self._vocabularies.flatMap(partial(_requests, self._n_shards))
+        requests = _by_number(requests, self._n_shards)
         if start is not None:
             zeros = F.lit([0.0] * self._width)
             state = F.concat(*(name if name in start.columns else zeros for name in self._columns))
             held = start.select("word", state.alias("state"))
-            held = held.mapInArrow(partial(_hand_in, self._n_shards), _REQUEST_SCHEMA)
-            requests = requests.union(held)
-        opened = self._by_shard(requests).applyInArrow(
-            per_group(_open_shard, self._width, len(run.state)),
-            f"{_PACKET_SCHEMA}, words array<string>",
+            held = held.mapInArrow(partial(_hand_in, self._n_shards), "shard bigint, words binary")
+            requests = requests.union(_by_number(held.rdd.mapValues(decompressed), self._n_shards))
+        opened = requests.mapPartitionsWithIndex(
+            partial(_open_shard, self._width, len(run.state)), preservesPartitioning=True
         )
-        opened = materialize(opened)
-        self._vocabularies = opened.where(F.col("block") == _STATE).select("shard", "words")
-        self._packets = LatestCheckpoint(opened.drop("words"))
-        blocks = packed.rows.selectExpr("block AS number", "examples")
-        self._blocks = blocks.repartition(self._n_tasks, "number").persist()
+        self._shards = LatestCheckpoint(self._spark, opened)
 
     def __enter__(self) -> "WordLayer":
         return self
 
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
-        self._packets.discard()
+        self._vocabularies.unpersist()
+        self._shards.discard()
 
     def descend(self) -> None:
         """Run one epoch: a single exact update of all weights, over all examples."""
-        run, packets = self._run, self._packets.rows
-        sent = packets.where("block >= 0").repartition(self._n_tasks, "block").groupBy("block")
-        answers = sent.cogroup(self._blocks.groupBy("number")).applyInArrow(
-            partial(_block_gradients, run.network, self._n_shards), _PACKET_SCHEMA
-        )
+        run, shards = self._run, self._shards.rows
+        sent = _by_number(shards.flatMap(_weights_by_group), self._n_groups)
+        gradients = partial(_group_gradients, run.network, self._n_shards)
+        answers = sent.union(self._blocks).mapPartitionsWithIndex(gradients)
+        answers = _by_number(answers, self._n_shards)
         count = run.progress.n_updates + 1
         step = _ShardStep(run.network, run.optimizer, run.rate, count, self._n_rows)
-        received = self._by_shard(answers.union(packets.where(F.col("block") == _STATE)))
-        updated = received.applyInArrow(per_group(step.apply), _PACKET_SCHEMA)
-        updated = self._packets.replace(updated)
+        updated = shards.union(answers).mapPartitions(step.apply, preservesPartitioning=True)
+        updated = self._shards.replace(updated)
+        answers.cleanShuffleDependencies()
 
-        sums = updated.where(F.col("block") == _DENSE_SUMS).select(F.col("values").alias("vector"))
-        run.record(0, self._n_rows, run.update(add_up(sums, self._n_shards), self._n_rows))
+        sums = updated.values().map(lambda shard: shard.sums)
+        sums = sums.treeReduce(np.add, depth=1 + int(math.log(self._n_shards, 64)))
+        run.record(0, self._n_rows, run.update(sums, self._n_rows))
         run.progress.epochs_done += 1
 
     def table(self) -> DataFrame:
@@ -114,24 +141,41 @@ class WordLayer:
         width, names = self._width, self._columns
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shards in batches:
-                for words, state in zip(shards["words"], shards["values"]):
+            for pieces in batches:
+                for words, state in zip(pieces["words"], pieces["values"]):
                     matrices = np.frombuffer(state.as_py()).reshape(len(names), -1)
                     rows = (to_lists(matrix, np.full(len(words), width)) for matrix in matrices)
                     yield pa.record_batch([words.values, *rows], names=["word", *names])
 
-        states = self._packets.rows.where(F.col("block") == _STATE).select("shard", "values")
-        joined = states.join(self._vocabularies.hint("merge"), "shard")
+        pieces = self._shards.rows.values().flatMap(_Shard.pieces)
+        pieces = self._spark.createDataFrame(pieces, "words array<string>, values binary")
         schema = ", ".join(["word string", *(f"{name} array<double>" for name in names)])
-        return materialize(joined.mapInArrow(unpack, schema))
+        return materialize(pieces.mapInArrow(unpack, schema))
+
 
-    def _by_shard(self, rows: DataFrame) -> GroupedData:
-        return rows.repartition(self._n_shards, "shard").groupBy("shard")
+@dataclass
+class _Shard:
+    """Some words, with their weights followed by the rule's moments as `state`.
+
+    `slots` has the places of the words that each group uses, and `sums` is the shard's part of the
+    last epoch's loss and dense gradient.
+    """
+
+    words: pa.Array
+    state: np.ndarray
+    slots: dict[int, np.ndarray]
+    sums: np.ndarray | None = None
+
+    def pieces(self) -> Iterator[tuple[list[str], bytes]]:
+        """A few thousand words at a time, with their state."""
+        for first in range(0, len(self.words), _WORDS_PER_PIECE):
+            some = slice(first, first + _WORDS_PER_PIECE)
+            yield self.words[some].to_pylist(), self.state[:, some].tobytes()
 
 
 @dataclass(frozen=True)
 class _ShardStep:
-    """One update of a shard, whose state is its weights followed by the rule's moments."""
+    """One update of a shard."""
 
     network: Network
     optimizer: Sgd
@@ -139,102 +183,118 @@ class _ShardStep:
     count: int
     n_rows: int
 
-    def apply(self, received: pa.Table) -> pa.Table:
-        """Turn gradients into the next weights. The penalty joins the loss in the dense sums."""
-        packets = received.sort_by([("block", "ascending"), ("values", "ascending")]).to_pylist()
-        shard, answers = packets[0]["shard"], [p for p in packets if p["block"] >= 0]
-        dense = (np.frombuffer(p["values"]) for p in packets if p["block"] == _DENSE_SUMS)
-        sums = sum(dense, np.zeros(1 + len(self.network.weights)))
-        stored = b"".join(p["values"] for p in packets if p["block"] == _STATE)
-        if not stored:
-            return _packet_table([(shard, _DENSE_SUMS, b"", sums)])
-
-        names, width = self.optimizer.moment_names, self.network.sizes[1]
-        state = np.frombuffer(stored).reshape(1 + len(names), -1, width).copy()
-        weights, gradient = state[0], np.zeros_like(state[0])
-        slots = [np.frombuffer(answer["slots"], np.int32) for answer in answers]
-        for used, answer in zip(slots, answers):
-            gradient[used] += np.frombuffer(answer["values"]).reshape(-1, width)
-        sums[0] += self.n_rows * self.network.regularization * np.square(weights).sum() / 2
+    def apply(self, received: Iterator[tuple]) -> Iterator[tuple[int, _Shard]]:
+        """Update a shard by the answers that follow it. The penalty joins the loss in its sums."""
+        number, shard = next(received)
+        weights, *moments = shard.state
+        gradient, shard.sums = np.zeros_like(weights), np.zeros(1 + len(self.network.weights))
+        for group, part, sums in sorted(answer for _, answer in received):
+            gradient[shard.slots[group]] += part
+            shard.sums += sums
+        shard.sums[0] += self.n_rows * self.network.regularization * np.square(weights).sum() / 2
         gradient = gradient / self.n_rows + self.network.regularization * weights
-        weights += self.optimizer.step(gradient, self.rate, dict(zip(names, state[1:])), self.count)
-        sent = ((shard, p["block"], p["slots"], weights[used]) for used, p in zip(slots, answers))
-        return _packet_table([(shard, _DENSE_SUMS, b"", sums), (shard, _STATE, b"", state), *sent])
+        moments = dict(zip(self.optimizer.moment_names, moments))
+        weights += self.optimizer.step(gradient, self.rate, moments, self.count)
+        yield number, shard
 
 
-def _packet_table(packets: list[tuple[int, int, bytes, np.ndarray]]) -> pa.Table:
-    shards, blocks, slots, matrices = map(list, zip(*packets))
-    values = [matrix.tobytes() for matrix in matrices]
-    return pa.table({"shard": shards, "block": blocks, "slots": slots, "values": values})
+def _by_number(pairs: RDD, n_partitions: int) -> RDD:
+    dealt = pairs.partitionBy(n_partitions)
+    # Both read the same batches, but a union would start a second Python worker to convert them.
+    dealt._jrdd_deserializer = dealt.context.serializer
+    return dealt
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) >> 32
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks that list their distinct words by hash, so that those of a shard lie together."""
-    for rows in in_large_tables(batches, _BLOCK_ROWS):
-        used = pc.list_flatten(rows["words"])
-        words = pc.unique(used)
-        words = words.take(_word_hashes(words).argsort(kind="stable"))
-        lengths = pc.list_value_length(rows["words"]).to_numpy()
-        entries = pc.index_in(used, words).to_numpy()
+def _shards_of(words: pa.Array, n_shards: int) -> np.ndarray:
+    return (_word_hashes(words) * n_shards >> 32).astype(np.int64)
+
+
+def _pack(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of examples, whose entries are places in the block's list of distinct words."""
+    for turn, rows in enumerate(in_large_tables(batches, block_rows)):
+        used = rows["words"].combine_chunks()
+        encoded, lengths = used.flatten().dictionary_encode(), used.value_lengths().to_numpy()
+        words, entries = encoded.dictionary, encoded.indices.to_numpy()
         examples = to_matrix(rows["features"]), to_matrix(rows["target"]), lengths, entries
-        columns = [[len(rows)], to_lists(words, [len(words)]), [pickle.dumps(examples)]]
-        yield pa.record_batch(columns, names=["n_rows", "words", "examples"])
+        columns = [[len(rows)], [len(words)], [turn], [compressed(words)], [compressed(examples)]]
+        yield pa.record_batch(columns, names=["n_rows", "n_words", "turn", "words", "examples"])
 
 
-def _shards_of(words: pa.Array, n_shards: int) -> np.ndarray:
-    return (_word_hashes(words) * n_shards >> 32).astype(np.int64)
+def _vocabulary(group: int, blocks: Iterator[tuple]) -> Iterator[tuple[int, pa.Array]]:
+    """A group's distinct words by hash, so that those of a shard lie together.
 
+    The order is the same however the blocks arrive, so a lost group is rebuilt to fit the shards.
+    """
+    used = pa.chunked_array([decompressed(words) for _, (words, _) in blocks], pa.string())
+    words = pc.unique(used).sort()
+    yield group, words.take(_word_hashes(words).argsort(kind="stable"))
+
+
+def _number(held: Iterator[tuple]) -> Iterator[tuple]:
+    """Replace the words of blocks by their places in the vocabulary that precedes them."""
+    group, vocabulary = next(held)
+    for _, (words, examples) in held:
+        yield group, (pc.index_in(decompressed(words), vocabulary).to_numpy(), examples)
 
-def _requests(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for blocks in batches:
-        for block, words in zip(blocks["block"], blocks["words"]):
-            shards, sizes = np.unique(_shards_of(words.values, n_shards), return_counts=True)
-            yield _request_batch(shards, block, to_lists(words.values, sizes), [b""] * len(shards))
+
+def _requests(n_shards: int, vocabulary: tuple[int, pa.Array]) -> Iterator[tuple]:
+    """Tell every shard which of its words a group needs, even if that is none."""
+    group, words = vocabulary
+    cuts = np.searchsorted(_shards_of(words, n_shards), np.arange(1, n_shards))
+    for shard, places in enumerate(np.split(np.arange(len(words)), cuts)):
+        yield shard, (group, words.take(places), None)
 
 
 def _hand_in(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in batches:
-        shards, rows = zip(*rows_by_value(_shards_of(held["word"], n_shards)).items())
-        words = to_lists(held["word"].take(np.concatenate(rows)), list(map(len, rows)))
-        states = to_matrix(held["state"])
-        yield _request_batch(shards, _STATE, words, [states[some].tobytes() for some in rows])
-
-
-def _request_batch(shards: Sequence, block: int, words: pa.Array, values: list) -> pa.RecordBatch:
-    columns = [pa.array(shards), pa.repeat(block, len(shards)), words, values]
-    return pa.record_batch(columns, names=["shard", "block", "words", "values"])
-
-
-def _open_shard(width: int, n_matrices: int, requests: pa.Table) -> pa.Table:
-    """A shard's vocabulary and state, and the first weights for each block that asked."""
-    shard, words = requests["shard"][0].as_py(), requests["words"].combine_chunks()
-    encoded = words.flatten().dictionary_encode()
-    slots = np.split(encoded.indices.to_numpy(), np.cumsum(words.value_lengths())[:-1])
-    asked = list(zip(requests["block"].to_pylist(), slots, requests["values"].to_pylist()))
-    state = np.zeros((n_matrices, len(encoded.dictionary), width))
-    for block, used, values in asked:
-        if block == _STATE:
-            state[:, used] = np.frombuffer(values).reshape(-1, n_matrices, width).swapaxes(0, 1)
-    sent = [(shard, to, used.tobytes(), state[0, used]) for to, used, _ in asked if to != _STATE]
-    vocabulary = to_lists(encoded.dictionary, [len(encoded.dictionary), *[0] * len(sent)])
-    return _packet_table([(shard, _STATE, b"", state), *sent]).append_column("words", vocabulary)
-
-
-def _block_gradients(network: Network, n_shards: int, sent: pa.Table, block: pa.Table) -> pa.Table:
-    """Answer each packet of weights with their summed gradients, and add the dense sums."""
-    features, targets, lengths, entries = pickle.loads(block["examples"][0].as_py())
-    packets, owners = sent.sort_by("shard").to_pylist(), np.repeat(np.arange(len(lengths)), lengths)
-    weights = np.frombuffer(b"".join(p["values"] for p in packets)).reshape(-1, network.sizes[1])
-    inputs = (np.bincount(owners, unit.take(entries), len(lengths)) for unit in weights.T)
-    sums, errors = network.backward(features, targets, np.column_stack(list(inputs)))
-    gradients = np.column_stack([np.bincount(entries, unit.take(owners)) for unit in errors.T])
-
-    sizes = [len(p["slots"]) // np.int32().itemsize for p in packets]
-    parts = zip(packets, np.split(gradients, np.cumsum(sizes[:-1], dtype=int)))
-    answers = [(p["shard"], p["block"], p["slots"], part) for p, part in parts]
-    collector = hash((block["number"][0].as_py(),)) % n_shards
-    return _packet_table([*answers, (collector, _DENSE_SUMS, b"", sums)])
+        words, states = held["word"], to_matrix(held["state"])
+        members = rows_by_value(_shards_of(words, n_shards))
+        parts = [compressed((_START, words.take(rows), states[rows])) for rows in members.values()]
+        yield pa.record_batch({"shard": list(members), "words": parts})
+
+
+def _open_shard(
+    width: int, n_matrices: int, number: int, requests: Iterator[tuple]
+) -> Iterator[tuple[int, _Shard]]:
+    groups, words, starts = zip(*(request for _, request in requests))
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    places = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, words)))[:-1])
+    state, slots = np.zeros((n_matrices, len(encoded.dictionary), width)), {}
+    for group, used, values in zip(groups, places, starts):
+        if group == _START:
+            state[:, used] = values.reshape(-1, n_matrices, width).swapaxes(0, 1)
+        else:
+            slots[group] = used
+    yield number, _Shard(encoded.dictionary, state, slots)
+
+
+def _weights_by_group(numbered: tuple[int, _Shard]) -> Iterator[tuple]:
+    number, shard = numbered
+    for group, used in shard.slots.items():
+        yield group, (number, shard.state[0, used])
+
+
+def _group_gradients(
+    network: Network, n_shards: int, group: int, held: Iterator[tuple]
+) -> Iterator[tuple]:
+    """Answer the weights from each shard with their gradients over the blocks that follow them.
+
+    One of the shards is also given the dense sums.
+    """
+    sent = [part for _, part in sorted(packet for _, packet in islice(held, n_shards))]
+    weights, cuts = np.concatenate(sent), np.cumsum(list(map(len, sent)))[:-1]
+    del sent
+    gradients, total = np.zeros_like(weights), np.zeros(1 + len(network.weights))
+    for _, (used, examples) in held:
+        features, targets, lengths, entries = decompressed(examples)
+        owners, entries = np.repeat(np.arange(len(lengths)), lengths), entries.astype(np.intp)
+        inputs = summed_rows(weights[used], entries, owners, len(lengths))
+        sums, errors = network.backward(features, targets, inputs)
+        gradients[used] += summed_rows(errors, owners, entries, len(used))
+        total += sums
+    for shard, part in enumerate(np.split(gradients, cuts)):
+        yield shard, (group, part, total if shard == group % n_shards else 0.0)

@@ -1,5 +1,7 @@
 """The network with a table of word weights against a dense network with one input per word."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,7 +13,9 @@ from formlearn.plans import text
 from formlearn.sources.storage import checkpoint, list_names, small_table
 from formlearn.streaming.results_sql import LABEL_PER_RESPONSE
 from formlearn.training import word_layer
+from formlearn.training.descent import Progress, Run
 from formlearn.training.network import Network, initial_weights
+from formlearn.training.optimizers import Sgd
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, duck_tables, large_scale_strategies, rows_of
 from tests.test_failures import flaky
@@ -171,3 +175,19 @@ def test_late_labels_are_learned_on_top_of_the_saved_network(spark, awkward_dir,
     assert expected[1]["n_examples"] > expected[0]["n_examples"]
     last_layer = PipelineModel.load(f"{output}/after").stages[-1].weights[-net.layers[-1].size :]
     np.testing.assert_allclose(last_layer, net.layers[-1].ravel(), atol=1e-7)
+
+
+def test_an_epoch_stores_a_word_once_however_many_blocks_have_it(spark):
+    n_words, sizes = 2000, (2, 8, 3)
+    rows = [row | {"words": [f"w{n}" for n in range(n_words)]} for row in examples(40, 0)]
+    table = checkpoint(small_table(spark, rows, SCHEMA).repartition(40))
+    start = spark.range(n_words).selectExpr(
+        "'w' || id AS word", "transform(sequence(1, 8), unit -> sin(8 * id + unit) / 99) AS weights"
+    )
+    run = Run(Network(sizes, initial_weights(sizes, 0), "tanh"), Progress(), Sgd(), [0.1])
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*/part-*"))
+    with word_layer.WordLayer(table, run, start) as layer:
+        layer.descend()
+        stored = sum(part.stat().st_size for part in set(folder.glob("rdd-*/part-*")) - before)
+    assert 0 < stored < 1.5 * n_words * 8 * sizes[1]
