@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from formlearn.functions.vectors import softmax, top_class
 from formlearn.models.encoders import class_counts
 from formlearn.models.stage import Setting, Stage
-from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.operators.joins import lookup_join
+from formlearn.operators.word_sums import with_word_sums
 from formlearn.sources.storage import checkpoint
 
 # Evidence is kept in whole millionths, so that sums don't depend on the order of their terms.
@@ -73,19 +74,22 @@ class NaiveBayesModel(_BayesStage, Model):
     def predict(self, dataset: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each id with its `keep` columns and prediction; cheaper than `transform` by a join."""
         s = self.settings
-        occurrences = _term_occurrences(dataset, s.terms_col, s.id_col, *keep)
-        vocabulary = SizedTable.of_stored(self.vocabulary.drop("n"))
-        sums = F.array(*(F.expr(f"sum(evidence[{place}])") for place in range(len(s.classes))))
+        width = len(s.classes)
+        keys = F.transform(
+            F.map_entries(_with_prior(s.terms_col)),
+            lambda asked: F.transform(asked["value"], lambda term: _key(asked["key"], term)),
+        )
+        keys = F.flatten(F.array_compact(keys))
+        vocabulary = self.vocabulary.select(_key(F.col("question"), F.col("term")), "evidence")
+        rows, kept = dataset.where(F.isnotnull(s.terms_col)), [s.id_col, *keep]
+        rows = with_word_sums(rows, keys, vocabulary, width, "_evidence", dict.fromkeys(kept))
+        sums = F.array(*(F.expr(f"sum(bigint(_evidence[{place}]))") for place in range(width)))
         answers = [top_class(sums, s.classes).alias(s.prediction_col)]
         if s.probability_col:
-            n_copies = F.count_if(F.col("question") == PRIOR_QUESTION)
+            n_copies = F.count("*")
             scores = F.transform(sums, lambda evidence: evidence / (n_copies * EVIDENCE_UNIT))
             answers.append(softmax(scores).alias(s.probability_col))
-        return (
-            lookup_join(occurrences, vocabulary, ["question", "term"], "inner")
-            .groupBy(s.id_col, *keep)
-            .agg(*answers)
-        )
+        return rows.groupBy(*kept).agg(*answers)
 
     def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {"vocabulary": self.vocabulary}
@@ -94,7 +98,15 @@ class NaiveBayesModel(_BayesStage, Model):
         return lookup_join(dataset, self.predict(dataset), [self.settings.id_col])
 
 
+def _with_prior(terms_col: str) -> Column:
+    return F.map_concat(terms_col, F.create_map(F.lit(PRIOR_QUESTION), F.lit([""])))
+
+
+def _key(question: Column, term: Column) -> Column:
+    """One string for both. The question's length keeps different pairs apart."""
+    return F.concat(F.octet_length(question).cast("string"), F.lit(":"), question, term)
+
+
 def _term_occurrences(dataset: DataFrame, terms_col: str, *keep: str) -> DataFrame:
-    terms = F.map_concat(terms_col, F.create_map(F.lit(PRIOR_QUESTION), F.lit([""])))
-    lists = dataset.select(*keep, F.explode(terms).alias("question", "listed"))
+    lists = dataset.select(*keep, F.explode(_with_prior(terms_col)).alias("question", "listed"))
     return lists.select(*keep, "question", F.explode("listed").alias("term"))
