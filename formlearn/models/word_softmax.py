@@ -1,32 +1,30 @@
 """A linear softmax model with weights for every word, kept as a table that no machine holds whole.
 
-Rows are packed once into sparse blocks, which stay where they are. In each update a block is sent
-the weights of just its own words, and sends back one gradient row for each. A word that every row
-has thus costs one row per block.
+It is trained as a network without hidden layers, whose word weights are a `WordLayer`.
 """
 
-from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlearn.arrays import to_lists, to_matrix
-from formlearn.functions.vectors import constant_array, softmax, top_class
+from formlearn.functions.vectors import constant_array, one_hot, softmax, top_class
 from formlearn.models.encoders import class_counts
 from formlearn.models.stage import Setting, Stage
 from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.sources.storage import small_table
+from formlearn.training.descent import Progress, Run
+from formlearn.training.network import Network
+from formlearn.training.optimizers import Momentum
+from formlearn.training.word_layer import WordLayer
 
 # Every row has the empty word; its weights are the biases.
 BIAS_WORD = ""
 
 _BLOCK_ROWS = 20_000
-_BLOCK_SCHEMA = "block bigint, words array<string>, entries binary, lengths binary, classes binary"
-_PACKED = ("entries", "lengths", "classes")
-_GRADIENT_SCHEMA = "word string, gradient array<double>, loss double"
+_WEIGHT_SCHEMA = "word string, weights array<double>"
 
 
 class _WordStage(Stage):
@@ -51,62 +49,31 @@ class WordSoftmax(_WordStage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> "WordSoftmaxModel":
         s = self.settings
-        counts = class_counts(dataset, s.label_col)
-        if not counts:
+        classes = list(class_counts(dataset, s.label_col))
+        if not classes:
             raise ValueError("There are no training rows")
-        classes, n_rows, losses = list(counts), sum(counts.values()), []
-        n_blocks = n_rows // _BLOCK_ROWS + 1
-        packed = self._pack(dataset, classes, n_blocks)
-        uses = packed.select("block", F.posexplode("words").alias("place", "word"))
-        zeros = F.array_repeat(F.lit(0.0), len(classes))
-        start = uses.select("word").distinct().withColumns({"weights": zeros, "velocity": zeros})
-        state = SizedTable.compute(start)
-        blocks = packed.selectExpr("block AS number", *_PACKED)
-        blocks = blocks.repartition(n_blocks, "number").persist()
-        try:
-            for _ in range(s.n_epochs):
-                sent = lookup_join(uses, state, ["word"]).drop("velocity")
-                met = sent.repartition(n_blocks, "block").groupBy("block")
-                sums = met.cogroup(blocks.groupBy("number")).applyInArrow(_sums, _GRADIENT_SCHEMA)
-                state, loss = self._update(state.rows, sums, n_rows, len(classes))
-                losses.append(loss)
-        finally:
-            blocks.unpersist()
+        # A network needs a dense input. This one is always zero, which leaves just the biases.
+        sizes, zeros = (1, len(classes)), np.zeros(2 * len(classes))
+        network = Network(sizes, zeros, regularization=s.regularization)
+        run = Run(network, Progress(), Momentum(s.momentum), [s.learning_rate] * s.n_epochs)
+        with WordLayer(self._examples(dataset, classes), run, block_rows=_BLOCK_ROWS) as layer:
+            while not run.finished:
+                layer.descend()
+            weights = layer.table().select("word", "weights")
+        biases = {"word": [BIAS_WORD], "weights": [network.weights[: len(classes)]]}
+        weights = weights.union(small_table(dataset.sparkSession, biases, _WEIGHT_SCHEMA))
+        losses = [step.loss for step in run.progress.history]
         shared = {name: value for name, value in vars(s).items() if hasattr(_WordStage, name)}
-        weights = state.rows.drop("velocity")
         return WordSoftmaxModel(weights, classes=classes, losses=losses, **shared)
 
-    def _pack(self, dataset: DataFrame, classes: Sequence, n_blocks: int) -> DataFrame:
+    def _examples(self, dataset: DataFrame, classes: list) -> DataFrame:
         label = F.col(self.settings.label_col)
-        rows = dataset.where(label.isNotNull()).select(
-            F.pmod(F.xxhash64(self.settings.id_col), n_blocks).alias("block"),
-            self._words().alias("words"),
-            (F.array_position(constant_array(classes), label) - 1).cast("int").alias("class"),
+        index = (F.array_position(constant_array(classes), label) - 1).cast("int")
+        return dataset.where(label.isNotNull()).select(
+            F.lit([0.0]).alias("features"),
+            one_hot(index, len(classes)).alias("target"),
+            F.array_remove(self._words(), BIAS_WORD).alias("words"),
         )
-        return SizedTable.store(rows.groupBy("block").applyInArrow(_block, _BLOCK_SCHEMA)).rows
-
-    def _update(
-        self, state: DataFrame, sums: DataFrame, n_rows: int, n_classes: int
-    ) -> tuple[SizedTable, float]:
-        """The state after one update, and the loss before it."""
-        s, total = self.settings, Observation()
-        weights, velocity, gradient = (
-            [F.sum(F.col(name)[place]) for place in range(n_classes)]
-            for name in ("weights", "velocity", "gradient")
-        )
-        penalty = F.when(F.col("word") == BIAS_WORD, 0.0).otherwise(s.regularization)
-        steps = [
-            s.momentum * u - s.learning_rate * (g / n_rows + penalty * w)
-            for w, u, g in zip(weights, velocity, gradient)
-        ]
-        loss = F.sum("loss") / n_rows + penalty / 2 * sum(w * w for w in weights)
-        updated = state.unionByName(sums, allowMissingColumns=True).groupBy("word").agg(
-            F.array(*(w + step for w, step in zip(weights, steps))).alias("weights"),
-            F.array(*steps).alias("velocity"),
-            loss.alias("loss"),
-        )
-        observed = updated.observe(total, F.sum("loss").alias("loss")).drop("loss")
-        return SizedTable.compute(observed), total.get["loss"]
 
 
 class WordSoftmaxModel(_WordStage, Model):
@@ -131,34 +98,3 @@ class WordSoftmaxModel(_WordStage, Model):
         scores = found.groupBy(s.id_col).agg(softmax(sums).alias(s.probability_col))
         scored = lookup_join(dataset, scores, [s.id_col])
         return scored.withColumn(s.prediction_col, top_class(s.probability_col, s.classes))
-
-
-def _block(rows: pa.Table) -> pa.Table:
-    """Rows as their distinct words, and each row's positions among these."""
-    words = rows["words"].combine_chunks()
-    encoded = words.flatten().dictionary_encode()
-    numbers = zip(_PACKED, [encoded.indices, words.value_lengths(), rows["class"]])
-    return pa.table(
-        {
-            "block": rows["block"][:1],
-            "words": to_lists(encoded.dictionary, [len(encoded.dictionary)]),
-            **{name: [np.asarray(values, np.int32).tobytes()] for name, values in numbers},
-        }
-    )
-
-
-def _sums(sent: pa.Table, block: pa.Table) -> pa.Table:
-    """A block's summed gradient for each of its words. The first word carries the summed loss."""
-    entries, lengths, classes = (
-        np.frombuffer(block[name][0].as_py(), np.int32) for name in _PACKED
-    )
-    sent, rows = sent.sort_by("place"), np.arange(len(classes))
-    owners = np.repeat(rows, lengths)
-    scores = np.array([np.bincount(owners, w[entries]) for w in to_matrix(sent["weights"]).T])
-    scores -= np.logaddexp.reduce(scores)
-    errors, loss = np.exp(scores), np.zeros(len(sent))
-    errors[classes, rows] -= 1
-    loss[0] = -scores[classes, rows].sum()
-    gradient = np.column_stack([np.bincount(entries, error[owners]) for error in errors])
-    gradient = to_lists(gradient.ravel(), np.full(len(sent), len(errors)))
-    return pa.table({"word": sent["word"], "gradient": gradient, "loss": loss})

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formlearn.models.word_softmax import WordSoftmaxModel
+from formlearn.models.word_softmax import WordSoftmax, WordSoftmaxModel
 from formlearn.plans import baseline_sql, blending, files, text, tuning
 from formlearn.plans.inputs_sql import WITH_BASELINE_SPLIT
 from tests import brute_force as plain
-from tests.helpers import assert_same_rows, duck_tables, rows_of, share_correct
+from tests.helpers import assert_same_rows, duck_tables, recorded_plans, rows_of, share_correct
 from tests.test_csv_files import as_csv
 
 
@@ -84,3 +84,12 @@ def test_test_labels_in_files_change_no_prediction(spark, tmp_path):
         files.fit_network(spark, f"{tmp_path}/one.csv", f"{tmp_path}/{name}")
     tables = (spark.read.parquet(f"{tmp_path}/{n}/test_predictions") for n in ("true", "flipped"))
     assert_same_rows(*(table.drop("label") for table in tables))
+
+
+def test_word_weights_are_not_joined_or_kept_anew_in_each_epoch(spark):
+    rows = [(1, ["red", ""], "a"), (2, ["blue", None], "b"), (3, None, "a"), (4, ["odd"], None)]
+    table = spark.createDataFrame(rows, "row_id int, words array<string>, label string")
+    with recorded_plans() as plans:
+        model = WordSoftmax(n_epochs=3).fit(table)
+    assert "Join" not in "".join(plans)
+    assert sorted(row.word for row in model.weights.collect()) == ["", "blue", "red"]
