@@ -14,6 +14,9 @@ QUERY_COLUMNS = ["_group", "_vector", "_owner", "_limit"]
 _CELL_ROWS = 512
 _MATRIX_ENTRIES = 2**17
 _PENDING_CANDIDATES = 2**13
+# The most vector components that are copied at once, of queries and of candidates.
+_QUERY_VALUES = 2**19
+_CANDIDATE_VALUES = 2**16
 _NOBODY = np.iinfo(np.int64).max
 
 
@@ -34,16 +37,19 @@ class ExampleBlock:
 
         self.cells = Cells(self.vectors, _CELL_ROWS)
         self.members = rows_by_value(self.cells.locate(self.vectors))
-        boxed = [self.vectors[rows] for rows in self.members.values()]
-        self.cells.set_boxes(
-            list(self.members), [box.min(0) for box in boxed], [box.max(0) for box in boxed]
-        )
+        boxed = (self.vectors[rows] for rows in self.members.values())
+        self.cells.set_boxes(list(self.members), *zip(*((box.min(0), box.max(0)) for box in boxed)))
 
     def nearest(self, queries: pa.Table, k: int) -> pa.ListArray:
         """For each query, up to `k` structs of `dist2` and the example's fields, nearest first.
 
         Examples beyond a query's `_limit` or with its `_owner` are left out.
         """
+        step = max(1, _QUERY_VALUES // self.vectors.shape[1])
+        portions = (queries.slice(first, step) for first in range(0, len(queries), step))
+        return pa.concat_arrays([self._nearest(portion, k) for portion in portions])
+
+    def _nearest(self, queries: pa.Table, k: int) -> pa.ListArray:
         owners = pc.index_in(queries["_owner"], self.owner_names, skip_nulls=True).fill_null(-1)
         asked = np.column_stack([queries["_limit"], owners, to_matrix(queries["_vector"])])
         # Equal queries are searched once.
@@ -131,8 +137,11 @@ class _Shortlist:
             return
         queries, rows = (np.concatenate(side) for side in zip(*self.candidates))
         self.candidates, self.n_candidates = [], 0
-        offsets = self.queries.take(queries, axis=0) - self.block.vectors.take(rows, axis=0)
-        distances = np.square(offsets, out=offsets).cumsum(axis=1, out=offsets)[:, -1]
+        distances, step = np.empty(len(rows)), max(1, _CANDIDATE_VALUES // self.queries.shape[1])
+        for first in range(0, len(rows), step):
+            some = slice(first, first + step)
+            offsets = self.queries.take(queries[some], 0) - self.block.vectors.take(rows[some], 0)
+            distances[some] = np.square(offsets, out=offsets).cumsum(axis=1, out=offsets)[:, -1]
         limits, last_rows = self.distances[queries, -1], self.rows[queries, -1]
         better = (distances < limits) | (distances == limits) & (rows < last_rows)
         better &= self.owners[queries] != self.block.owners[rows]

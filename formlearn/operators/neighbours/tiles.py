@@ -30,6 +30,7 @@ CELL = ["_group", "_cell"]
 _TILE = [*CELL, "_block", "_chunk"]
 _PACKET_SCHEMA = "_group string, _cell int, _size bigint, _first bigint, _packet binary"
 _PACKET_ROWS = 4096
+_ROUTED_BYTES = 4 * 2**20
 _ROWS_PER_TASK = 100_000
 
 
@@ -100,6 +101,8 @@ class TiledExamples:
         def search(chunk: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(chunk) and len(block)):
                 return pa.table({})
+            # Arrow keeps what earlier tiles freed, and NumPy cannot use that.
+            pa.default_memory_pool().release_unused()
             opened = (pa.ipc.open_stream(packet.as_buffer()) for packet in chunk["_packet"])
             visitors = pa.concat_tables(reader.read_all() for reader in opened)
             neighbours = ExampleBlock(block, tie_break).nearest(visitors, k)
@@ -127,7 +130,7 @@ def _packets(points: DataFrame, route: Route, filled: bool = True) -> DataFrame:
         return pa.record_batch([*columns, [content.getvalue().to_pybytes()]], names=names)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_large_tables(batches):
+        for table in in_large_tables(batches, n_bytes=_ROUTED_BYTES):
             sent = table.drop_columns("_group") if filled else table.select(["_point"])
             for group, rows in rows_by_value(table["_group"].combine_chunks()).items():
                 vectors = to_matrix(table["_vector"].take(rows))

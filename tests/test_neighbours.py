@@ -1,5 +1,7 @@
 """The neighbour search against brute force, within one task and across many."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -217,3 +219,17 @@ def test_an_owner_who_leaves_too_few_rows_gets_no_prediction(tied_examples, any_
     rows = tied_examples.withColumn("owner", F.expr("if(row_id < 5, 'guest', string(row_id))"))
     predicted = sorted(predict_from_others(rows, "owner").select("row_id", "prediction").collect())
     assert [label for _, label in predicted] == [None, None, None, None, "a", "a"]
+
+
+def test_a_search_copies_few_of_its_queries_at_once():
+    rng = np.random.default_rng(0)
+    examples, queries = rng.normal(size=(50, 64)), rng.normal(size=(60_000, 64))
+    block = ExampleBlock(arrow_rows(examples, [None] * len(examples)), ["row"])
+    asked = arrow_rows(queries, [None] * len(queries))
+    tracemalloc.start()
+    found = block.nearest(asked, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * queries.nbytes
+    nearest = (np.square(examples).sum(axis=1) - 2 * queries @ examples.T).argmin(axis=1)
+    assert found.flatten().field("row").to_pylist() == nearest.tolist()
