@@ -1,8 +1,10 @@
 """The network with a table of word weights against a dense network with one input per word."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -191,3 +193,23 @@ def test_an_epoch_stores_a_word_once_however_many_blocks_have_it(spark):
         layer.descend()
         stored = sum(part.stat().st_size for part in set(folder.glob("rdd-*/part-*")) - before)
     assert 0 < stored < 1.5 * n_words * 8 * sizes[1]
+
+
+def test_a_group_holds_one_block_at_a_time():
+    rows = [row | {"words": [f"w{n}" for n in range(500)]} for row in examples(50, 0)]
+    [block] = word_layer._pack(50, iter([pa.RecordBatch.from_pylist(rows)]))
+    network = Network((2, 16, 3), initial_weights((2, 16, 3), 0), "tanh")
+    weights = np.zeros((500, 16))
+
+    def gradients_and_peak(n_blocks):
+        blocks = [(0, (np.arange(500), block["examples"][0].as_py()))] * n_blocks
+        held = iter([(0, (0, weights)), *blocks])
+        tracemalloc.start()
+        [(_, answer)] = word_layer._group_gradients(network, 1, 0, held)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return answer[1], peak
+
+    (few, small_peak), (many, large_peak) = gradients_and_peak(2), gradients_and_peak(100)
+    np.testing.assert_allclose(many, 50 * few)
+    assert large_peak < 1.1 * small_peak
