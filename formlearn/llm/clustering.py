@@ -2,8 +2,8 @@
 
 Vectors are cut into tiles: a block of rows by a shard of columns. A squared distance is a sum over
 columns, so a tile needs only its own slice of the centroids. `reduceByKey` adds up a row block's
-partial distances and the nearest centroids go back to its tiles, from whose sums each shard updates
-its own slice. Tiles never move again, and a round ships no vector, however wide they are.
+partial distances and the nearest centroids go back to its tiles, from whose sums each shard's slice
+is updated. Tiles never move again, and a round ships no vector, however wide they are.
 
 Tiles are a stored table, and centroids are passed by value, so a lost executor costs no more than
 reading its tiles again.
@@ -30,6 +30,8 @@ from formlearn.sources.storage import materialize
 _BLOCK_DISTANCES = 2**20
 _MIN_TASK_BYTES = 4 * 2**20
 _MAX_TASK_BYTES = 64 * 2**20
+# Up to this many numbers, the sums of all tasks are fetched as they are, which spares a shuffle.
+_FETCHED_SUMS = 2**20
 # Two numbers below this can be added in 64 bits. Larger ones become Python's unbounded integers.
 _SAFE = 2**62
 
@@ -118,19 +120,17 @@ class _Tiles:
         clusters = self._nearest(shared).flatMap(
             lambda found: (((found[0], shard), found[1][0]) for shard in shards)
         )
-        sums = self._tiles.join(clusters, self._n_tasks).map(partial(_tile_sums, len(slices[0])))
-        # Each shard's sums meet in a tree, so that no task adds up one from every other task.
-        if (n_branches := math.isqrt(self._n_tasks) // 8) > 1:
-            branches = sums.mapPartitionsWithIndex(
-                lambda task, found: (((shard, task % n_branches), s) for shard, s in found)
-            )
-            branches = branches.reduceByKey(_add, n_branches * self._n_shards)
-            sums = branches.map(lambda branch: (branch[0][0], branch[1]))
-        totals = sums.reduceByKey(_add, min(self._n_shards, self._n_tasks))
-        moved = totals.map(partial(_moved_slice, shared)).collectAsMap()
-        totals.cleanShuffleDependencies()
+        # The union of equally partitioned RDDs gives a task its partition of each in turn.
+        assigned = clusters.partitionBy(self._n_tasks).union(self._tiles)
+        sums = assigned.mapPartitions(partial(_sums_by_tile, len(slices[0])))
+        if sums.getNumPartitions() * sum(part.size for part in slices) <= _FETCHED_SUMS:
+            totals = sums.reduceByKeyLocally(_add)
+        else:
+            sums = self._added_in_a_tree(sums)
+            totals = sums.collectAsMap()
+        sums.cleanShuffleDependencies()
         shared.unpersist()
-        return [moved[shard] for shard in shards]
+        return [_moved_slice(slices[shard], totals[shard]) for shard in shards]
 
     def assignments(self, slices: list[np.ndarray]) -> DataFrame:
         """The `id`, `cluster` and `distance` of every vector."""
@@ -147,6 +147,16 @@ class _Tiles:
             lambda distances: (distances.argmin(axis=1).astype(np.int32), distances.min(axis=1))
         )
 
+    def _added_in_a_tree(self, sums: RDD) -> RDD:
+        """Each shard's total, without any task adding up a sum from every other task."""
+        if (n_branches := math.isqrt(self._n_tasks) // 8) > 1:
+            branches = sums.mapPartitionsWithIndex(
+                lambda task, found: (((shard, task % n_branches), s) for shard, s in found)
+            )
+            branches = branches.reduceByKey(_add, n_branches * self._n_shards)
+            sums = branches.map(lambda branch: (branch[0][0], branch[1]))
+        return sums.reduceByKey(_add, min(self._n_shards, self._n_tasks))
+
 
 def _scaled(values: np.ndarray, scale: int) -> np.ndarray:
     """Whole numbers, still as doubles. A product beyond their range becomes the largest one."""
@@ -203,23 +213,31 @@ def _partial_distances(slices: Broadcast, keyed_tile: tuple) -> tuple[str, np.nd
     return block, distances.astype(np.min_scalar_type(-bound - 1))
 
 
-def _tile_sums(n_clusters: int, assigned_tile: tuple) -> tuple[int, np.ndarray]:
+def _sums_by_tile(n_clusters: int, held: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each tile's shard and sums. The lists of their rows' clusters come before the tiles."""
+    clusters = {}
+    for (block, shard), values in held:
+        if values.ndim == 1:
+            clusters[block, shard] = values
+        else:
+            yield shard, _tile_sums(n_clusters, values, clusters.pop((block, shard)))
+
+
+def _tile_sums(n_clusters: int, tile: np.ndarray, clusters: np.ndarray) -> np.ndarray:
     """For each cluster, the column sums of its rows in a tile, followed by their number."""
-    (_, shard), (tile, clusters) = assigned_tile
     [tile] = _widened(len(tile) * _magnitude(tile), tile)
     sums = np.zeros((n_clusters, tile.shape[1] + 1), tile.dtype)
     counts = np.bincount(clusters, minlength=n_clusters)
     firsts = (np.cumsum(counts) - counts)[counts > 0]
     sums[counts > 0, :-1] = np.add.reduceat(tile[clusters.argsort()], firsts)
     sums[:, -1] = counts
-    return shard, sums
+    return sums
 
 
-def _moved_slice(slices: Broadcast, shard_sums: tuple) -> tuple[int, np.ndarray]:
-    shard, sums = shard_sums
+def _moved_slice(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
     counts = sums[:, -1:]
     means = sums[:, :-1] // np.maximum(counts, 1)
-    return shard, np.where(counts > 0, means, slices.value[shard])
+    return np.where(counts > 0, means, centroids)
 
 
 def _as_lists(found: tuple) -> tuple[str, list[int], list[int | None]]:

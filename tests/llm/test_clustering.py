@@ -1,11 +1,13 @@
 """Dimension-sharded k-means against Lloyd's algorithm on Python integers."""
 
 import math
+import pickle
 import random
 from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark import RDD
 
 from formlearn.llm import clustering
 from formlearn.llm.clustering import cluster_vectors
@@ -78,6 +80,27 @@ def test_fewer_vectors_than_clusters(spark, n_rows):
     assert_like_plain(frame(spark, rows, SCHEMA), rows, 8, 10, 3)
 
 
+def test_sums_too_many_to_fetch_are_added_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_FETCHED_SUMS", 0)
+    assert_like_plain(frame(spark, odd_rows(), SCHEMA), odd_rows(), 8, 2, 2)
+
+
+def test_a_round_takes_two_shuffles_and_moves_no_vectors(spark, monkeypatch):
+    draws = random.Random(0)
+    rows = [(n, [draws.random() for _ in range(500)]) for n in range(100)]
+    partition_by, shuffles = RDD.partitionBy, []
+
+    def measured(pairs, *arguments):
+        shuffles.append(n_bytes := spark.sparkContext.accumulator(0))
+        counted = pairs.map(lambda pair: n_bytes.add(len(pickle.dumps(pair))) or pair)
+        return partition_by(counted, *arguments)
+
+    monkeypatch.setattr(RDD, "partitionBy", measured)
+    cluster_vectors(frame(spark, rows, SCHEMA), 500, n_clusters=2, n_rounds=1, shard_dims=250)
+    tiles, *one_round, _ = (n_bytes.value for n_bytes in shuffles)
+    assert len(one_round) == 2 and sum(one_round) < tiles / 5
+
+
 def test_the_job_on_the_embeddings(spark, tables_root):
     table = rows_of(tables_root / "sf0.001" / "embeddings.parquet")
     centroids, assigned = plain_lloyd([(row["vec_id"], row["embedding"]) for row in table], 64)
