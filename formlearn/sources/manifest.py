@@ -4,13 +4,14 @@ No list of files passes through the submitting process. Named files are looked u
 once, and folders are walked level by level, with those of a level dealt over the cluster.
 """
 
+import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,7 +79,7 @@ def _entries(paths: DataFrame, is_top: bool) -> DataFrame:
             yield name, address, info.size, "file" if info.is_file else "absent"
             return
         prefix = "" if is_top else f"{name}/"
-        for child in store.get_file_info(FileSelector(path)):
+        for child in _children(store, path):
             place = prefix + child.base_name, f"{address}/{child.base_name}"
             if child.type == FileType.Directory and not child.base_name.startswith((".", "_")):
                 yield *place, None, "folder"
@@ -93,3 +94,12 @@ def _entries(paths: DataFrame, is_top: bool) -> DataFrame:
             yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
 
     return paths.select("file_name", "path").mapInArrow(walk, schema)
+
+
+def _children(store: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What lies directly in a folder. Arrow lists it all at once, so a mounted one is streamed."""
+    if not isinstance(store, LocalFileSystem):
+        yield from store.get_file_info(FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        yield from (store.get_file_info(entry.path) for entry in entries)

@@ -15,6 +15,7 @@ import pytest
 
 from formlearn.plans.deliveries import check_files
 from formlearn.session import temporary_settings
+from formlearn.sources import manifest as manifests
 from formlearn.sources import record_runs
 from formlearn.sources.csv_files import read_csv
 from formlearn.sources.manifest import list_files
@@ -139,6 +140,26 @@ def test_a_manifest_has_the_size_of_every_csv_file_under_a_folder(spark, tmp_pat
         list_files(spark, [f"{tmp_path}/1", f"{tmp_path}/b.csv.gz"])
 
 
+def test_listing_a_folder_takes_no_more_memory_for_more_files(spark, tmp_path, monkeypatch):
+    paths = spark.sql("SELECT '' AS file_name, '' AS path")
+    monkeypatch.setattr(type(paths), "mapInArrow", lambda df, function, schema: function)
+    monkeypatch.setattr(manifests, "_BATCH_ROWS", 100)
+    walk = manifests._entries(paths, is_top=True)
+    folder = pa.record_batch({"file_name": [""], "path": [f"file://{tmp_path}"]})
+
+    def peak(n_files):
+        for number in range(n_files):
+            (tmp_path / f"{number}.csv").touch()
+        tracemalloc.start()
+        n_listed = sum(map(len, walk(iter([folder]))))
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert n_listed == n_files
+        return most
+
+    assert 2 * peak(300) > peak(6000)
+
+
 def test_no_files_give_no_records(spark, tmp_path):
     assert read_csv(spark, [], SCHEMA).count() == read_csv(spark, str(tmp_path)).count() == 0
 
