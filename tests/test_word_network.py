@@ -195,6 +195,27 @@ def test_an_epoch_stores_a_word_once_however_many_blocks_have_it(spark):
     assert 0 < stored < 1.5 * n_words * 8 * sizes[1]
 
 
+def test_a_shard_is_stored_a_piece_at_a_time(spark, monkeypatch):
+    n_words, sizes = 50_000, (2, 16, 3)
+    rows = [row | {"words": [f"w{n}" for n in range(n_words)]} for row in examples(1, 0)]
+    table = small_table(spark, rows, SCHEMA)
+    run = Run(Network(sizes, initial_weights(sizes, 0), "tanh"), Progress(), Sgd(), [0.1])
+    map_in_arrow = type(table).mapInArrow
+
+    def single(pieces):
+        if len(pieces) > 1:
+            raise MemoryError(f"{len(pieces)} pieces at once")
+        return pieces
+
+    def watched(df, function, schema):
+        return map_in_arrow(df, lambda batches: function(map(single, batches)), schema)
+
+    monkeypatch.setattr(word_layer, "parallelism", lambda spark: 1)
+    with word_layer.WordLayer(table, run) as layer:
+        monkeypatch.setattr(type(table), "mapInArrow", watched)
+        assert layer.table().count() == n_words
+
+
 def test_a_group_holds_one_block_at_a_time():
     rows = [row | {"words": [f"w{n}" for n in range(500)]} for row in examples(50, 0)]
     [block] = word_layer._pack(50, iter([pa.RecordBatch.from_pylist(rows)]))
