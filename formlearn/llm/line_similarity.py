@@ -41,14 +41,7 @@ class LineSimilarity:
 
     def shingle_set(self, line: Column | str) -> Column:
         """The distinct 64-bit hashes of a line's shingles."""
-        width = self.shingle_chars * _CHARACTER_BYTES
-
-        def hashes(chars: Column) -> Column:
-            last = F.greatest(F.length(chars) - width + 1, F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
-            return F.transform(starts, lambda start: F.xxhash64(chars.substr(start, F.lit(width))))
-
-        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+        return F.array_distinct(self._shingles(line))
 
     def reaches(self, overlap: Column, union: Column) -> Column:
         """Whether the ratio of two counts reaches the threshold, in exact arithmetic."""
@@ -119,15 +112,29 @@ class LineSimilarity:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) whose texts `line_a` and `line_b` are alike."""
-        sets = (self.shingle_set(f"line_{side}").alias(f"set_{side}") for side in "ab")
-        counted = pairs.select("a", "b", *sets).selectExpr(
-            "a",
-            "b",
-            "size(set_a) + size(set_b) AS both",
-            # A generator keeps the filter from being pushed down, which would shingle twice.
-            "explode(array(size(array_union(set_a, set_b)))) AS either",
-        )
-        return counted.where(self.reaches(F.expr("both - either"), F.col("either")))["a", "b"]
+        lists = (self._shingles(f"line_{side}").alias(f"all_{side}") for side in "ab")
+        # A generator keeps the filter from being pushed down, which would shingle twice.
+        union = "explode(array(size(array_union(all_a, all_b)))) AS either"
+        counted = pairs.select("a", "b", *lists).selectExpr("*", union)
+
+        def enough(both: str) -> Column:
+            return self.reaches(F.expr(f"{both} - either"), F.col("either"))
+
+        # Counting repeats too can only overstate the overlap, and settles most unlike pairs.
+        at_most = enough("size(all_a) + size(all_b)")
+        exactly = enough("size(array_distinct(all_a)) + size(array_distinct(all_b))")
+        return counted.where(at_most & exactly)["a", "b"]
+
+    def _shingles(self, line: Column | str) -> Column:
+        """The 64-bit hashes of a line's shingles, with repeats."""
+        width = self.shingle_chars * _CHARACTER_BYTES
+
+        def hashes(chars: Column) -> Column:
+            last = F.greatest(F.length(chars) - width + 1, F.lit(1))
+            starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+            return F.transform(starts, lambda start: F.xxhash64(chars.substr(start, F.lit(width))))
+
+        return let(F.encode(line, "UTF-32"), hashes)
 
     def _encoded(self, lines: DataFrame) -> DataFrame:
         """Add `chars`, in which a shingle is found without counting, and the `last` one's place."""

@@ -86,6 +86,15 @@ def test_the_threshold_itself_counts_and_ids_may_be_null_or_repeat(spark):
     )
 
 
+def test_repeated_shingles_count_once_in_verification(spark):
+    lines = ["abc" * 4, "abc" * 90, "abc" * 90 + "defgh", prose(0, 30), prose(0, 30) * 3, "a"]
+    pairs = [(a, b, lines[a], lines[b]) for a, b in combinations(range(len(lines)), 2)]
+    sets = list(map(shingles, lines))
+    alike = {(a, b) for a, b, *_ in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    table = frame(spark, pairs, "a int, b int, line_a string, line_b string")
+    assert set(map(tuple, LineSimilarity().verified(table).collect())) == alike == {(0, 1), (3, 4)}
+
+
 def test_nearly_all_pairs_at_the_threshold_share_a_band(spark):
     lines = [prose(seed, 40)[:107] for seed in range(1000)]
     rows = [(n, cut, line[:cut]) for n, line in enumerate(lines) for cut in (87, 107)]
