@@ -7,6 +7,9 @@ similarity, and of each component of verified links only the first line in the c
 Most lines occur once and share no band. Only the others are ever looked up in their documents.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from formlearn.llm.sparse_joins import sparse_join
 from formlearn.operators.joins import SizedTable, lookup_join
 
 _DIGEST = ["digest_high", "digest_low"]
+_BLANKS = " \t\r"
 
 
 def dedup_lines(
@@ -57,6 +61,12 @@ def _split(text: str = "text") -> Column:
     return F.split(text_of(text), "\n")
 
 
+def _trimmed(line: Column) -> Column:
+    """Spark walks a whole line to trim its end, so that is done only where there is a need."""
+    blanks, ends_blank = F.lit(_BLANKS), reduce(or_, map(line.endswith, _BLANKS))
+    return F.when(ends_blank, F.btrim(line, blanks)).otherwise(F.ltrim(line, blanks))
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Each trimmed `line`, with its `doc`, its `line_no` and a 128-bit digest."""
     digest = (F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST)
@@ -64,7 +74,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         docs.select(document_key().alias("doc"), _split().alias("lines"))
         # An inner generator would make Spark split each text again, to filter by the size.
         .select("doc", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\r")))
+        .withColumn("line", _trimmed(F.col("line")))
         .select("*", *digest)
     )
 

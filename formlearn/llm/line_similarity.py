@@ -13,7 +13,9 @@ from formlearn.session import temporary_settings
 SHINGLES_PER_BITMAP_WORD = 12
 
 # Hashing this many shingles in each exploded row spreads the cost of updating the minima.
-_SHINGLES_PER_ROW = 32
+_SHINGLES_PER_ROW = 40
+# With more products than this in a row, the generated method is too long for the JVM to compile.
+_PRODUCTS_PER_ROW = 160
 _CHARACTER_BYTES = 4
 
 
@@ -55,24 +57,34 @@ class LineSimilarity:
         nothing is shuffled.
         """
         keys = lines.drop("line").columns
-        runs = f"explode(sequence(0, last, {_SHINGLES_PER_ROW})) AS first"
-        places = range(_SHINGLES_PER_ROW)
+        bands, rows = range(self.n_bands), range(self.band_rows)
+        places = range(max(2, min(_SHINGLES_PER_ROW, _PRODUCTS_PER_ROW // self.band_rows)))
+        runs = f"explode(sequence(0, last, {len(places)})) AS first"
         hashes = (f"{self._hash_at(f'least(first + {n}, last)')} AS h{n}" for n in places)
 
         # Multiplying by an odd number, and letting the product wrap around, permutes the hashes.
-        def minimum(factor: int) -> str:
-            return f"min(least({', '.join(f'h{n} * {factor}L' for n in places)}))"
-
+        # The factors come as rows, so that all bands share one short loop over a run's hashes.
         draws = random.Random(self.seed)
-        bands = (
-            f"xxhash64({band}, "
-            + ", ".join(minimum(draws.getrandbits(63) | 1) for _ in range(self.band_rows))
-            + ")"
-            for band in range(self.n_bands)
-        )
+
+        def factors(band: int) -> str:
+            drawn = (f"{draws.getrandbits(63) | 1}L AS f{row}" for row in rows)
+            return f"struct({band} AS band, {', '.join(drawn)})"
+
+        def signature(band: int) -> str:
+            minima = (f"min(m{row}) FILTER (WHERE band = {band})" for row in rows)
+            return f"xxhash64({band}, {', '.join(minima)})"
+
+        least = (f"least({', '.join(f'h{n} * f{row}' for n in places)}) AS m{row}" for row in rows)
         with temporary_settings(lines.sparkSession, {"spark.sql.ansi.enabled": False}):
-            shingled = self._encoded(lines).selectExpr("*", runs).selectExpr(*keys, *hashes)
-            return shingled.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
+            return (
+                self._encoded(lines)
+                .selectExpr("*", runs)
+                .selectExpr(*keys, *hashes)
+                .selectExpr("*", f"inline(array({', '.join(map(factors, bands))}))")
+                .selectExpr(*keys, "band", *least)
+                .groupBy(*keys)
+                .agg(F.expr(f"array({', '.join(map(signature, bands))}) AS bands"))
+            )
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
         """For each `node`, a `bitmap` with a bit set for each shingle, and their number `n`."""

@@ -1,13 +1,17 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
 import random
+import re
+import struct
 from itertools import combinations
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from formlearn.llm import jobs
 from formlearn.llm.line_dedup import dedup_lines
 from formlearn.llm.line_similarity import LineSimilarity
+from formlearn.session import temporary_settings
 from tests.helpers import large_scale_strategies, recorded_plans, rows_of
 from tests.llm.corpora import by_id, components, frame, numbered, prose
 
@@ -102,3 +106,44 @@ def test_nearly_all_pairs_at_the_threshold_share_a_band(spark):
     bands = {(row["pair"], row["cut"]): set(row["bands"]) for row in rows_of(banded)}
     assert sum(bool(bands[n, 87] & bands[n, 107]) for n in range(1000)) >= 990
     assert not any(bands[n, 107] & bands[n + 1, 107] for n in range(999))
+
+
+def plain_bands(line, similarity):
+    hashes = [xxh64_intdigest(shingle.encode("utf-32-be"), 42) for shingle in shingles(line)]
+    draws, bands = random.Random(similarity.seed), []
+    for band in range(similarity.n_bands):
+        digest = xxh64_intdigest(struct.pack("<i", band), 42)
+        for _ in range(similarity.band_rows):
+            factor = draws.getrandbits(63) | 1
+            least = min((h * factor + 2**63) % 2**64 for h in hashes) - 2**63
+            digest = xxh64_intdigest(struct.pack("<q", least), digest)
+        bands.append(digest)
+    return bands
+
+
+@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(n_bands=2, band_rows=9)])
+def test_bands_hold_the_minima_of_all_shingles(spark, similarity):
+    lines = [("é😀" + prose(length, 200))[:length] for length in (1, 8, 9, 46, 47, 48, 87, 88, 500)]
+    banded = similarity.with_bands(frame(spark, list(enumerate(lines)), "n int, line string"))
+    found = {n: [band % 2**64 for band in bands] for n, bands in banded.collect()}
+    assert found == {n: plain_bands(line, similarity) for n, line in enumerate(lines)}
+
+
+def test_all_bands_share_one_loop_that_is_short_enough_to_be_compiled(spark):
+    lines = spark.range(1).selectExpr("id AS high", "-id AS low", "id > 0 AS on", "hex(id) AS line")
+
+    def n_products(similarity):
+        with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
+            code = similarity.with_bands(lines)._jdf.queryExecution().debug().codegenToSeq()
+        stages = [code.apply(n) for n in range(code.size())]
+        assert max(stage._3().maxMethodCodeSize() for stage in stages) < 8000
+        return sum(len(re.findall(r"= \w+ \* \w+;", stage._2())) for stage in stages)
+
+    assert n_products(LineSimilarity()) == n_products(LineSimilarity(n_bands=2)) > 0
+    assert n_products(LineSimilarity(band_rows=8)) > 0
+
+
+def test_blanks_at_either_end_of_a_line_are_ignored(spark):
+    ends = ["", " ", "\t", "\r", " \t\r "]
+    padded = [f"{start}é b{end}" for start in ends for end in ends]
+    assert_like_plain(spark, [*padded, "\n".join(ends), "é b\f", "é  b"])
