@@ -19,9 +19,16 @@ from formlearn.llm.line_links import FEW_STRAYS, Buckets
 from formlearn.llm.line_similarity import LineSimilarity
 from formlearn.llm.sparse_joins import sparse_join
 from formlearn.operators.joins import SizedTable, lookup_join
+from formlearn.session import temporary_settings
 
 _DIGEST = ["digest_high", "digest_low"]
 _BLANKS = " \t\r"
+# Hashes and lines hardly repeat, so Parquet's dictionaries and Spark's small first-level map of
+# groups would soon be full, and be filled and probed in vain.
+_FOR_DISTINCT_VALUES = {
+    "parquet.enable.dictionary": False,
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": False,
+}
 
 
 def dedup_lines(
@@ -38,6 +45,13 @@ def dedup_lines(
     from 0 of the lines that stay. `few_strays` chooses between two ways to the same result; see
     `line_links`.
     """
+    with temporary_settings(docs.sparkSession, _FOR_DISTINCT_VALUES):
+        removals = _removals(docs, similarity, few_strays)
+    return _rewrite(docs, removals)
+
+
+def _removals(docs: DataFrame, similarity: LineSimilarity, few_strays: int) -> SizedTable:
+    """For each `doc` that loses lines, the positions of those `removed`."""
     lines = _distinct_lines(docs, similarity)
     buckets = Buckets(lines)
     suspects = SizedTable.store(buckets.nodes().withColumn("is_suspect", F.lit(True)))
@@ -54,7 +68,7 @@ def dedup_lines(
     marked = places.selectExpr("place", "false AS stays").union(firsts.selectExpr("place", "true"))
     staying = F.collect_set(F.when(F.col("stays"), F.col("place.line_no")))
     removed = F.array_except(F.collect_set("place.line_no"), staying).alias("removed")
-    return _rewrite(docs, marked.groupBy("place.doc").agg(removed).where("size(removed) > 0"))
+    return SizedTable.store(marked.groupBy("place.doc").agg(removed).where("size(removed) > 0"))
 
 
 def _split(text: str = "text") -> Column:
@@ -81,10 +95,28 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct line: its digest, a `node` number, `bands`, and if it `is_repeated`."""
+    facts = "count(*) > 1 AS is_repeated", "coalesce(first(doc.text_hash), 0) AS home"
     distinct = _occurrences(docs).groupBy(*_DIGEST)
-    distinct = distinct.agg(F.expr("count(*) > 1 AS is_repeated"), F.first("line").alias("line"))
-    banded = similarity.with_bands(distinct.where("line <> ''"))
-    return SizedTable.store(banded.withColumn("node", F.monotonically_increasing_id())).rows
+    distinct = distinct.agg(*map(F.expr, facts), F.first("line").alias("line"))
+    banded = similarity.with_quick_bands(distinct.where("line <> ''"))
+    banded = banded.withColumns(
+        {"node": F.monotonically_increasing_id(), "is_signed": F.isnotnull("bands")}
+    )
+    lines = SizedTable.store(banded).rows
+    signed = lines.where("is_signed").drop("home", "is_signed")
+    unsigned = SizedTable.store(lines.where("NOT is_signed").drop("bands", "is_signed"))
+    if not unsigned.n_rows:
+        return signed
+    rest = similarity.with_bands(_with_line(unsigned, docs))
+    return signed.unionByName(SizedTable.store(rest).rows)
+
+
+def _with_line(wanted: SizedTable, docs: DataFrame) -> DataFrame:
+    """Replace `home`, the hash of a text that holds a line, by the `line`. No other is split."""
+    homes = SizedTable.store(wanted.rows.select("home").distinct())
+    texts = docs.select("doc_id", "text", document_key().text_hash.alias("home"))
+    lines = _occurrences(sparse_join(texts, homes, ["home"], "inner")).select(*_DIGEST, "line")
+    return sparse_join(lines, wanted, _DIGEST, "inner").drop("home").dropDuplicates(_DIGEST)
 
 
 def _places(docs: DataFrame, contested: DataFrame) -> DataFrame:
@@ -96,8 +128,8 @@ def _places(docs: DataFrame, contested: DataFrame) -> DataFrame:
     return SizedTable.store(found.select("node", place, line)).rows
 
 
-def _rewrite(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    rows = sparse_join(packed(docs, doc=document_key()), SizedTable.store(removals), ["doc"])
+def _rewrite(docs: DataFrame, removals: SizedTable) -> DataFrame:
+    rows = sparse_join(packed(docs, doc=document_key()), removals, ["doc"])
     lines, kept, removed = F.col("lines"), F.col("kept"), F.coalesce("removed", F.array())
     rows = rows.withColumn("lines", _split("row.text"))
     rows = rows.withColumn("kept", F.array_except(F.expr("sequence(0, size(lines) - 1)"), removed))

@@ -143,8 +143,11 @@ def _sharing_a_rare_shingle(
         .selectExpr(*nodes.columns, "size", "from_end + 1 AS left", "token")
     )
     size, left = F.col("size"), F.col("left")
-    prefixes = postings.where(similarity.reaches(left, size)).join(bitmaps.hint("merge"), "node")
-    prefixes = SizedTable.store(prefixes).rows
+    prefixes = postings.where(similarity.reaches(left, size)).groupBy(*nodes.columns, "size")
+    prefixes = prefixes.agg(F.collect_list(F.struct("left", "token")).alias("prefix"))
+    # Stored by line, so that a bitmap is written and read once and not with each token.
+    prefixes = SizedTable.store(prefixes.join(bitmaps.hint("merge"), "node")).rows
+    prefixes = prefixes.selectExpr(*nodes.columns, "size", "bitmap", "inline(prefix)")
     # The smaller line of a pair must share a shingle from an even shorter prefix.
     short_prefixes = prefixes.where(similarity.reaches(left, 2 * size - left))
 

@@ -16,7 +16,11 @@ SHINGLES_PER_BITMAP_WORD = 12
 _SHINGLES_PER_ROW = 40
 # With more products than this in a row, the generated method is too long for the JVM to compile.
 _PRODUCTS_PER_ROW = 160
+# So many of a line's values are expected under its ceiling. It bears on speed alone.
+_VALUES_UNDER_CEILING = 14
 _CHARACTER_BYTES = 4
+# The words of a bitmap that one group gathers. A group costs far more than a word in it.
+_BLOCK_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,18 @@ class LineSimilarity:
         The other columns must identify a row. If rows are partitioned by some of them already,
         nothing is shuffled.
         """
+        return self._banded(lines, has_ceiling=False)
+
+    def with_quick_bands(self, lines: DataFrame) -> DataFrame:
+        """Like `with_bands`, but `bands` is null for the few lines that have to go through that.
+
+        A search for a minimum is slow mainly where it finds a new one, which a processor cannot
+        predict. This one starts from a ceiling that few values stay under. A minimum found there
+        is the true one. Lines that lack one are rare, except among those that repeat themselves.
+        """
+        return self._banded(lines, has_ceiling=True)
+
+    def _banded(self, lines: DataFrame, has_ceiling: bool) -> DataFrame:
         keys = lines.drop("line").columns
         bands, rows = range(self.n_bands), range(self.band_rows)
         places = range(max(2, min(_SHINGLES_PER_ROW, _PRODUCTS_PER_ROW // self.band_rows)))
@@ -70,36 +86,61 @@ class LineSimilarity:
             drawn = (f"{draws.getrandbits(63) | 1}L AS f{row}" for row in rows)
             return f"struct({band} AS band, {', '.join(drawn)})"
 
-        def signature(band: int) -> str:
-            minima = (f"min(m{row}) FILTER (WHERE band = {band})" for row in rows)
-            return f"xxhash64({band}, {', '.join(minima)})"
+        def minima(band: int) -> str:
+            return ", ".join(f"min(m{row}) FILTER (WHERE band = {band})" for row in rows)
+
+        start, ceiling = [], []
+        signature = f"array({', '.join(f'xxhash64({band}, {minima(band)})' for band in bands)})"
+        if has_ceiling:
+            # The cast turns a share above 1 into the largest number.
+            share = f"{_VALUES_UNDER_CEILING} / (last + 1)"
+            ceiling_at = f"coalesce(bigint(({share} - 0.5) * pow(2, 64)), 0) AS ceiling"
+            start, ceiling = ["ceiling"], [ceiling_at]
+            highest = f"array_max(array({', '.join(map(minima, bands))}))"
+            signature = f"if({highest} < max(ceiling) FILTER (WHERE band = 0), {signature}, NULL)"
+
+        def least(row: int) -> str:
+            return f"least({', '.join([*start, *(f'h{n} * f{row}' for n in places)])}) AS m{row}"
 
-        least = (f"least({', '.join(f'h{n} * f{row}' for n in places)}) AS m{row}" for row in rows)
         with temporary_settings(lines.sparkSession, {"spark.sql.ansi.enabled": False}):
             return (
                 self._encoded(lines)
+                .selectExpr("*", *ceiling)
                 .selectExpr("*", runs)
-                .selectExpr(*keys, *hashes)
+                .selectExpr(*keys, *start, *hashes)
                 .selectExpr("*", f"inline(array({', '.join(map(factors, bands))}))")
-                .selectExpr(*keys, "band", *least)
+                .selectExpr(*keys, *start, "band", *map(least, rows))
                 .groupBy(*keys)
-                .agg(F.expr(f"array({', '.join(map(signature, bands))}) AS bands"))
+                .agg(F.expr(f"{signature} AS bands"))
             )
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
         """For each `node`, a `bitmap` with a bit set for each shingle, and their number `n`."""
         n_words = f"shiftleft(2, int(log2(last div {SHINGLES_PER_BITMAP_WORD} + 1))) AS n_words"
-        # Negative places stand for no shingle; they make sure that every word gets a row.
-        words = (
+        # Negative places stand for no shingle; they make sure that every block gets a row.
+        places = f"explode(sequence(-1 - int((n_words - 1) / {_BLOCK_WORDS}), last)) AS place"
+        word = f"int(if(place < 0, place * {_BLOCK_WORDS}, hash) & n_words - 1) AS word"
+        block = F.expr(f"shiftright(word, {_BLOCK_WORDS.bit_length() - 1}) AS block")
+        chosen = f"shiftleft(bigint(place >= 0), word & {_BLOCK_WORDS - 1}) AS chosen"
+        lanes = (f"shiftright(chosen, {n}) & 1" for n in range(_BLOCK_WORDS))
+        words = (f"bit_or(shiftleft({lane}, bit))" for lane in lanes)
+        blocks = (
             self._encoded(lines.select("node", "line").repartition("node"))
             .selectExpr("node", "chars", "last", n_words)
-            .selectExpr("*", "explode(sequence(-n_words, last)) AS place")
+            .selectExpr("*", places)
             .selectExpr("*", f"{self._hash_at('place')} AS hash")
-            .groupBy("node", "last", F.expr("if(place < 0, place, hash) & n_words - 1 AS word"))
-            .agg(F.expr("bit_or(shiftleft(bigint(place >= 0), int(hash >>> 58))) AS bits"))
+            .selectExpr("*", word, "int(hash >>> 58) AS bit")
+            .selectExpr("*", chosen)
+            .groupBy("node", "last", block)
+            .agg(F.expr(f"array({', '.join(words)}) AS bits"))
+        )
+        in_order = "flatten(sort_array(collect_list(struct(block, bits))).bits)"
+        return (
+            blocks.groupBy("node", "last")
+            .agg(F.expr(f"{in_order} AS bits"))
+            .selectExpr("*", n_words)
+            .selectExpr("node", "struct(last + 1 AS n, slice(bits, 1, n_words) AS words) AS bitmap")
         )
-        bitmap = "struct(last + 1 AS n, sort_array(collect_list(struct(word, bits))).bits AS words)"
-        return words.groupBy("node", "last").agg(F.expr(bitmap).alias("bitmap")).drop("last")
 
     def may_be_alike(self, one: Column, other: Column) -> Column:
         """False only if two bitmaps prove their lines unlike. Either may be null.

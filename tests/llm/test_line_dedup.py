@@ -147,3 +147,43 @@ def test_blanks_at_either_end_of_a_line_are_ignored(spark):
     ends = ["", " ", "\t", "\r", " \t\r "]
     padded = [f"{start}é b{end}" for start in ends for end in ends]
     assert_like_plain(spark, [*padded, "\n".join(ends), "é b\f", "é  b"])
+
+
+def test_quick_bands_are_the_true_ones_or_null(spark):
+    lines = [prose(seed, 80)[: 1 + seed * 2] for seed in range(150)] + ["abc" * 300]
+    table = frame(spark, list(enumerate(lines)), "n int, line string")
+    found = dict(LineSimilarity().with_quick_bands(table).collect())
+    signed = {n: [band % 2**64 for band in bands] for n, bands in found.items() if bands}
+    assert signed == {n: plain_bands(lines[n], LineSimilarity()) for n in signed}
+    assert len(found) == 151 and len(signed) >= 145 and found[150] is None
+
+
+def test_the_loop_of_quick_bands_is_short_enough_to_be_compiled(spark):
+    keys = "id AS high", "-id AS low", "id > 0 AS on", "id + 1 AS home"
+    lines = spark.range(1).selectExpr(*keys, "hex(id) AS line")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        code = LineSimilarity().with_quick_bands(lines)._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < max(code.apply(n)._3().maxMethodCodeSize() for n in range(code.size())) < 8000
+
+
+def test_lines_that_repeat_themselves_keep_their_links(spark, any_strategy):
+    once = prose(0, 30)
+    texts = ["abc" * 4, f"own\n{'abc' * 300}", None, f"{once * 40}\n{once}", "-" * 500, "-" * 500]
+    assert_like_plain(spark, texts)
+
+
+def plain_bitmap(line):
+    last = max(len(line) - 8, 0)
+    words = [0] * 2 ** (last // 12 + 1).bit_length()
+    for shingle in shingles(line):
+        digest = xxh64_intdigest(shingle.encode("utf-32-be"), 42)
+        words[digest % len(words)] |= 1 << (digest >> 58)
+    return last + 1, words
+
+
+def test_bitmaps_have_the_bits_of_all_shingles_and_no_other(spark):
+    lines = [prose(length, 600)[:length] for length in (1, 19, 20, 44, 92, 1500)] + ["a" * 900]
+    table = frame(spark, list(enumerate(lines)), "node int, line string")
+    bitmaps = LineSimilarity().bitmaps(table).collect()
+    found = {node: (n, [word % 2**64 for word in words]) for node, (n, words) in bitmaps}
+    assert found == dict(enumerate(map(plain_bitmap, lines)))
